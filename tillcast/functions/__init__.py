@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and ignore the session time zone."""
+"""Scalar and aggregate expressions. All use Spark's built-in functions and ignore the session time zone.
+
+They take and return Spark SQL text, so they nest, and fit into ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql``.
+Text also reaches the JVM in one call, whereas a tree of ``Column`` objects needs some twenty calls per node.
+"""

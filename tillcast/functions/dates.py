@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillcast.functions.sql import literal
 
 # Labels of the revenue breakdown. A season is a calendar quarter.
 SEASONS = "Winter Spring Summer Fall".split()
@@ -18,35 +15,39 @@ WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 CALENDAR_LEVELS = ("cal_year", "season", "month_name", "iso_week", "weekday_name")
 
 
-def calendar_columns(day: Column) -> dict[str, Column]:
+def calendar_columns(day: str) -> dict[str, str]:
     """The labels of a day, widest first. The year is the calendar year, even where the ISO week is another year's."""
     labels = (
-        F.year(day),
-        F.element_at(F.lit(SEASONS), F.quarter(day)),
-        F.element_at(F.lit(MONTHS), F.month(day)),
-        F.weekofyear(day),
-        F.element_at(F.lit(WEEKDAYS), F.weekday(day) + 1),
+        f"year({day})",
+        f"get({literal(SEASONS)}, quarter({day}) - 1)",
+        f"get({literal(MONTHS)}, month({day}) - 1)",
+        f"weekofyear({day})",
+        f"get({literal(WEEKDAYS)}, weekday({day}))",
     )
     return dict(zip(CALENDAR_LEVELS, labels))
 
 
-def day_anchor(time: Column, days: int = 0, hour: Column | int = 0) -> Column:
+def day_anchor(time: str, days: int = 0, hour: str | int = 0) -> str:
     """The full ``hour`` of the day that lies ``days`` after the date of ``time``."""
-    return F.date_add(time.cast("date"), days).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * hour
+    return f"(cast(date_add(date({time}), {days}) AS timestamp_ntz) + INTERVAL 1 HOUR * ({hour}))"
 
 
-def epoch_days(time: Column) -> Column:
+def epoch_days(time: str) -> str:
     """Days since 1970-01-01, with the time of day as a fraction."""
-    elapsed = time.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return elapsed.cast("bigint") / 86400
+    return f"(bigint(cast({time} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01 00:00:00') / 86400)"
 
 
-def lead_day(origin: Column | str, day: Column | str) -> Column:
+def lead_day(origin: str, day: str) -> str:
     """The place of ``day`` in a forecast that starts on ``origin``, from 1."""
-    return F.datediff(day, origin) + 1
+    return f"(datediff({day}, {origin}) + 1)"
 
 
-def flag_intervals(day: Column, intervals: Iterable[tuple[date, date]]) -> Column:
+def between_dates(day: str, first: date, last: date) -> str:
+    """Whether the day lies from ``first`` to ``last``."""
+    return f"({day} BETWEEN {literal(first)} AND {literal(last)})"
+
+
+def flag_intervals(day: str, intervals: Iterable[tuple[date, date]]) -> str:
     """1 if the day lies in any of the intervals, ends included, else 0. Overlapping intervals count once."""
-    inside = reduce(or_, (day.between(first, last) for first, last in intervals), F.lit(False))
-    return F.when(inside, 1).otherwise(0)
+    inside = " OR ".join(between_dates(day, first, last) for first, last in intervals)
+    return f"if({inside or 'false'}, 1, 0)"

@@ -2,47 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillcast.functions.sql import literal
 
 
-def sum_or_zero(amount: Column | str) -> Column:
-    """Aggregate: the sum of the non-null amounts, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0))
+def sum_or_zero(amount: str, where: str | None = None) -> str:
+    """Aggregate: the sum of the non-null amounts, on the rows ``where`` a condition holds. 0 if there are none."""
+    return f"coalesce(sum({amount}){f' FILTER (WHERE {where})' if where else ''}, 0)"
 
 
-def to_euros(cents: Column) -> Column:
+def to_euros(cents: str) -> str:
     """Whole cents as euros. Sum first and convert once, so that totals do not depend on the order of adding."""
-    return cents / 100
+    return f"(({cents}) / 100)"
 
 
-def to_cents(euros: Column) -> Column:
+def to_cents(euros: str) -> str:
     """The whole cents that an amount from ``to_euros`` was made of, for exact sums and comparisons."""
-    return F.rint(euros * 100).cast("bigint")
+    return f"bigint(rint(({euros}) * 100))"
 
 
-def expected_amount(amount: Column, probability: Column) -> Column:
+def expected_amount(amount: str, probability: str) -> str:
     """An uncertain amount, such as forecast rain, weighted by its probability."""
-    return amount * probability
+    return f"(({amount}) * ({probability}))"
 
 
-def round_half_even(value: Column, digits: int = 0) -> Column:
+def round_half_even(value: str, digits: int = 0) -> str:
     """Round with halves going to the even neighbour, giving the same digits as NumPy and pandas."""
-    return F.rint(value * 10**digits) / 10**digits if digits else F.rint(value)
+    return f"(rint(({value}) * {10**digits}) / {10**digits})"
 
 
-def truncate(value: Column) -> Column:
+def round_aggregate(value: str, digits: int = 0) -> str:
+    """``round_half_even`` for a sum or mean, whose last bits depend on the order in which the rows were added.
+
+    Those bits are rounded off first, so that a half is taken as a half on every run.
+    """
+    return f"(rint({round_half_even(f'({value}) * {10**digits}', 8)}) / {10**digits})"
+
+
+def truncate(value: str) -> str:
     """Cut toward zero to a whole number."""
-    return value.try_cast("bigint")
+    return f"try_cast({value} AS bigint)"
 
 
-def clip_lower(value: Column, lower: float) -> Column:
+def clip_lower(value: str, lower: float) -> str:
     """Raise to at least ``lower``. Unlike ``greatest``, this does not turn a missing value into the limit."""
-    return F.when(value < lower, lower).otherwise(value)
+    return f"if({value} < {literal(lower)}, {literal(lower)}, {value})"
 
 
-def error_columns(predicted: Column, actual: Column) -> dict[str, Column]:
+def error_columns(predicted: str, actual: str) -> dict[str, str]:
     """Signed and absolute errors, in units and in percent of the actual value. An actual of 0 has no percentage."""
-    error = predicted - actual
-    pct_error = F.try_divide(100 * error, actual)
-    return {"error": error, "abs_error": F.abs(error), "pct_error": pct_error, "abs_pct_error": F.abs(pct_error)}
+    error = f"({predicted} - ({actual}))"
+    pct_error = f"try_divide(100 * {error}, {actual})"
+    return {"error": error, "abs_error": f"abs({error})", "pct_error": pct_error, "abs_pct_error": f"abs({pct_error})"}

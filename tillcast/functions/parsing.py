@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillcast.functions.sql import literal, one_of
 
 ISO_DATE = "yyyy-MM-dd"
 DAY_FIRST_DATE = "dd/MM/yyyy"
@@ -15,55 +14,54 @@ _UTC_OFFSET = r"[+-]((0\d|1[0-7])[0-5]\d|1800)"
 _HOUR_SPELLINGS = sorted({spelling for hour in range(24) for spelling in (str(hour), f"{hour:02}")})
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: str, pattern: str) -> str:
     """Whether the whole text matches. Unlike ``$``, this does not overlook a trailing line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    whole = rf"\A(?:{pattern})\z"
+    return f"rlike({text}, {literal(whole)})"
 
 
-def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
+def parse_date(text: str, date_format: str = ISO_DATE) -> str:
     """A real date written exactly in ``date_format``, a layout of ``yyyy``, ``MM`` and ``dd``."""
     pattern = re.sub("[yMd]", "[0-9]", re.escape(date_format).replace("yyyy", "(?!0000)yyyy"))
-    iso_text = text
-    if date_format != ISO_DATE:
-        parts = [F.substring(text, date_format.index(part) + 1, len(part)) for part in ISO_DATE.split("-")]
-        iso_text = F.concat_ws("-", *parts)
-    return F.when(matches(text, pattern), iso_text.try_cast("date"))
+    parts = ", ".join(f"substr({text}, {date_format.index(part) + 1}, {len(part)})" for part in ISO_DATE.split("-"))
+    iso_text = text if date_format == ISO_DATE else f"concat_ws('-', {parts})"
+    return f"if({matches(text, pattern)}, try_cast({iso_text} AS date), NULL)"
 
 
-def parse_local_time(text: Column) -> Column:
+def parse_local_time(text: str) -> str:
     """The clock time in the first 19 characters (``yyyy-MM-dd HH:mm:ss``), whatever offset follows."""
-    return F.when(text.rlike(rf"\A{_CLOCK_TIME}"), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    clock = f"substr({text}, 1, 19)"
+    return f"if({matches(clock, _CLOCK_TIME)}, try_cast({clock} AS timestamp_ntz), NULL)"
 
 
-def parse_utc_time(text: Column, to_zone: str = "UTC") -> Column:
+def parse_utc_time(text: str, to_zone: str = "UTC") -> str:
     """The moment written as ``yyyy-MM-dd HH:mm:ss +HHmm``, as the clock in ``to_zone`` shows it."""
-    clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    offset = F.substring(text, 21, 5).try_cast("int")
-    utc = clock - F.make_dt_interval(hours=(offset / 100).cast("int"), mins=offset % 100)
-    moment = F.when(matches(text, f"{_CLOCK_TIME} {_UTC_OFFSET}"), utc)
-    return moment if to_zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(to_zone), moment)
+    offset = f"try_cast(substr({text}, 21) AS int)"
+    utc = f"try_cast(substr({text}, 1, 19) AS timestamp_ntz) - INTERVAL 1 MINUTE * ({offset} div 100 * 60 + {offset} % 100)"
+    moment = f"if({matches(text, f'{_CLOCK_TIME} {_UTC_OFFSET}')}, {utc}, NULL)"
+    return moment if to_zone == "UTC" else f"convert_timezone('UTC', {literal(to_zone)}, {moment})"
 
 
-def parse_hour(text: Column) -> Column:
+def parse_hour(text: str) -> str:
     """The hour of a till clock such as ``9:05:00``: one or two digits worth 0 to 23 before the first colon.
 
     This runs on every till line, so it looks the text up in a set instead of matching a pattern.
     """
-    hour = F.trim(F.substring_index(text, ":", 1))
-    return F.when(hour.isin(_HOUR_SPELLINGS), hour.try_cast("int"))
+    hour = f"trim(substring_index({text}, ':', 1))"
+    return f"if({one_of(hour, _HOUR_SPELLINGS)}, try_cast({hour} AS int), NULL)"
 
 
-def parse_cents(text: Column) -> Column:
+def parse_cents(text: str) -> str:
     """A whole amount of up to twelve digits, negative for a refund."""
-    return F.when(matches(text, r"-?\d{1,12}"), text.try_cast("bigint"))
+    return f"if({matches(text, '-?[0-9]{1,12}')}, try_cast({text} AS bigint), NULL)"
 
 
-def parse_decimal(text: Column, signed: bool = True) -> Column:
+def parse_decimal(text: str, signed: bool = True) -> str:
     """A plain number with a decimal point or a decimal comma."""
-    sign = "-?" if signed else ""
-    return F.when(matches(text, rf"{sign}\d+([.,]\d+)?"), F.translate(text, ",", ".").try_cast("double"))
+    pattern = ("-?" if signed else "") + "[0-9]+([.,][0-9]+)?"
+    return f"if({matches(text, pattern)}, try_cast(replace({text}, ',', '.') AS double), NULL)"
 
 
-def parse_percent(text: Column) -> Column:
+def parse_percent(text: str) -> str:
     """A percentage such as ``9,5``, possibly padded with spaces, as a fraction."""
-    return parse_decimal(F.trim(text), signed=False) / 100
+    return f"({parse_decimal(f'trim({text})', signed=False)} / 100)"

@@ -1,4 +1,4 @@
-"""Functions from DataFrames to DataFrames.
+"""Functions from DataFrames to DataFrames. Columns and conditions are given as Spark SQL text.
 
 A time series has the time column ``ds``, and ``keys`` name the columns that tell one series from another. An aggregated
 series has at most one row per day or hour, so the calendar bounds its length however much a shop sells. Operators that

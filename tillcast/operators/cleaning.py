@@ -6,10 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import time
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
+from tillcast.functions.sql import derive, literal, over, quoted
+
 
 def conform_columns(
     df: DataFrame,
@@ -18,46 +19,47 @@ def conform_columns(
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Strip white space around column names, then keep, drop and rename columns, in that order."""
-    stripped = df.toDF(*(name.strip() for name in df.columns))
-    kept = stripped if keep is None else stripped.select(*keep)
-    return kept.drop(*drop).withColumnsRenamed(dict(rename or {}))
+    original = {name.strip(): name for name in df.columns}
+    kept = [name for name in (original if keep is None else keep) if name not in drop]
+    return df.selectExpr(*(f"{quoted(original[name])} AS {quoted((rename or {}).get(name, name))}" for name in kept))
 
 
 def normalize_types(df: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Widen numbers to ``bigint`` or ``double`` and turn NaN into null. ``overrides`` sets single columns' types."""
-    columns = {}
+    columns = []
     for field in df.schema:
+        name = value = quoted(field.name)
         if isinstance(field.dataType, IntegralType):
-            columns[field.name] = F.col(field.name).cast("bigint")
+            value = f"bigint({name})"
         elif isinstance(field.dataType, (FloatType, DoubleType)):
-            columns[field.name] = F.nanvl(F.col(field.name).cast("double"), F.lit(None))
-    for name, kind in (overrides or {}).items():
-        columns[name] = columns.get(name, F.col(name)).cast(kind)
-    return df.withColumns(columns)
+            value = f"nanvl(double({name}), NULL)"
+        if overrides and field.name in overrides:
+            value = f"cast({value} AS {overrides[field.name]})"
+        columns.append(f"{value} AS {name}")
+    return df.selectExpr(*columns)
 
 
 def filter_outliers(
     df: DataFrame, column: str, low: float | None = None, high: float | None = None, inclusive: bool = True
 ) -> DataFrame:
     """Keep the rows whose value lies within the limits. Either limit may be left out."""
-    value = F.col(column)
+    below = "<=" if inclusive else "<"
     if low is not None:
-        df = df.where(value >= low if inclusive else value > low)
+        df = df.where(f"{literal(low)} {below} {column}")
     if high is not None:
-        df = df.where(value <= high if inclusive else value < high)
+        df = df.where(f"{column} {below} {literal(high)}")
     return df
 
 
 def filter_hours(df: DataFrame, first: int, last: int, column: str = "ds") -> DataFrame:
     """Keep the rows whose clock hour lies from ``first`` to ``last``."""
-    return df.where(F.hour(column).between(first, last))
+    return df.where(f"hour({column}) BETWEEN {first} AND {last}")
 
 
 def snapshot_at(df: DataFrame, at: time, column: str = "ds") -> DataFrame:
     """Keep the rows stamped exactly ``at`` that time of day, and reduce the stamp to its date."""
-    day = F.col(column).cast("date")
-    moment = day.cast("timestamp_ntz") + F.expr(f"INTERVAL '{at.isoformat()}' HOUR TO SECOND")
-    return df.where(F.col(column) == moment).withColumn(column, day)
+    moment = f"cast(date({column}) AS timestamp_ntz) + INTERVAL '{at.isoformat()}' HOUR TO SECOND"
+    return derive(df.where(f"{column} = {moment}"), **{column: f"date({column})"})
 
 
 def fill_missing(df: DataFrame, columns: Sequence[str] | None = None, value: float = 0) -> DataFrame:
@@ -65,15 +67,16 @@ def fill_missing(df: DataFrame, columns: Sequence[str] | None = None, value: flo
     return df.fillna(value, subset=None if columns is None else list(columns))
 
 
-def clean_records(df: DataFrame, types: Mapping[str, str], rules: Iterable[Column] = ()) -> DataFrame:
+def clean_records(df: DataFrame, types: Mapping[str, str], rules: Iterable[str] = ()) -> DataFrame:
     """The different rows of the columns in ``types`` that are complete, can be cast, and pass every rule."""
-    typed = df.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in types.items()))
-    return distinct_rows(reduce(lambda rows, rule: rows.where(rule), rules, typed.dropna()))
+    typed = df.selectExpr(*(f"try_cast({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()))
+    conditions = [*(f"{quoted(name)} IS NOT NULL" for name in types), *rules]
+    return distinct_rows(typed.where(" AND ".join(f"({condition})" for condition in conditions)))
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each different row once, over the given columns or over all."""
-    return (df if columns is None else df.select(*columns)).distinct()
+    return (df if columns is None else df.selectExpr(*columns)).distinct()
 
 
 def union_tables(tables: Iterable[DataFrame]) -> DataFrame:
@@ -83,6 +86,6 @@ def union_tables(tables: Iterable[DataFrame]) -> DataFrame:
 
 def require_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with a check that fails the consuming job if a key occurs twice. It needs no pass of its own."""
-    complaint = F.concat(F.lit("More than one row for "), F.to_json(F.struct(*keys)))
-    counted = df.withColumn("_copies", F.count("*").over(Window.partitionBy(*keys)))
-    return counted.where(F.assert_true(F.col("_copies") == 1, complaint).isNull()).drop("_copies")
+    complaint = f"concat('More than one row for ', to_json(struct({', '.join(keys)})))"
+    counted = derive(df, _copies=f"count(*) {over(keys)}")
+    return counted.where(f"if(_copies = 1, true, raise_error({complaint}))").drop("_copies")

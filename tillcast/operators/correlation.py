@@ -8,9 +8,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillcast.functions.sql import aggregate, literal, quoted
 from tillcast.operators.ranking import add_place
 from tillcast.operators.series import with_stats
 from tillcast.session import spread
@@ -22,9 +22,8 @@ _DIGITS = 9
 def correlation_matrix(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``(*keys, feature_a, feature_b, n, correlation)`` for every ordered pair of columns. One half is mirrored."""
     half = _correlate(df, keys, list(combinations_with_replacement(columns, 2)))
-    both_ways = F.array_distinct(F.array(F.array("feature_a", "feature_b"), F.array("feature_b", "feature_a")))
-    mirrored = half.withColumn("_names", F.explode(both_ways))
-    return mirrored.withColumns({"feature_a": F.col("_names")[0], "feature_b": F.col("_names")[1]}).drop("_names")
+    both_ways = "struct(_first AS feature_a, _second AS feature_b), struct(_second AS feature_a, _first AS feature_b)"
+    return half.selectExpr(*keys, f"inline(array_distinct(array({both_ways})))", "n", "correlation")
 
 
 def rank_features(
@@ -35,7 +34,7 @@ def rank_features(
     With ``digits``, a column counts as constant if its values agree to that many places, as sums in another order do.
     """
     pairs = _correlate(df, keys, [(name, target) for name in columns], digits)
-    return _rank(pairs.select(*keys, F.col("feature_a").alias("feature"), "n", "correlation"), keys, "feature")
+    return _rank(pairs.selectExpr(*keys, "_first AS feature", "n", "correlation"), keys, "feature")
 
 
 def rank_categories(df: DataFrame, keys: Sequence[str], target: str, column: str) -> DataFrame:
@@ -43,45 +42,53 @@ def rank_categories(df: DataFrame, keys: Sequence[str], target: str, column: str
 
     The correlation of a flag follows from the rows where it is 1, so the flags are never built and may be many.
     """
-    value, n, n_with = F.col(target), F.col("n"), F.count("*")
-    stats = {"n": F.count("*"), "_mean": F.avg(value), "_var": F.var_pop(value), "_lo": F.min(value), "_hi": F.max(value)}
-    rows = with_stats(df.where(value.isNotNull()), keys, stats).where(F.isnotnull(column))
-    pearson = F.try_divide(F.sum(value - F.col("_mean")), F.sqrt(n_with * (n - n_with) * F.max("_var")))
-    varies = F.bool_or(F.col("_lo") < F.col("_hi"))
-    flags = rows.groupBy(*keys, column, "n").agg(n_with.alias("n_with"), _settled(pearson, varies).alias("correlation"))
+    stats = {f"_{function}": f"{function}({target})" for function in ("avg", "var_pop", "min", "max")}
+    described = with_stats(df.where(f"{target} IS NOT NULL"), keys, n="count(*)", **stats)
+    pearson = f"try_divide(sum({target} - _avg), sqrt(count(*) * (n - count(*)) * max(_var_pop)))"
+    flags = aggregate(
+        described.where(f"{column} IS NOT NULL"),
+        [*keys, column, "n"],
+        n_with="count(*)",
+        correlation=_settled(pearson, "bool_or(_min < _max)"),
+    )
     return _rank(flags, keys, column)
 
 
 def _correlate(df: DataFrame, keys: Sequence[str], pairs: list[tuple[str, str]], digits: int | None = None) -> DataFrame:
-    """One row per series and pair of column names.
+    """One row per series and pair of column names ``_first`` and ``_second``.
 
     The pairs become rows rather than aggregates, which keeps the generated code small however many there are. Each
     series is gathered beforehand, so the repeated rows are folded in the task that makes them and are never shuffled.
     """
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    listed = ", ".join(f"struct({names.index(a)} AS _a, {names.index(b)} AS _b)" for a, b in pairs)
-    packed = df.select(*keys, F.array(*(F.col(name).cast("double") for name in names)).alias("_values"))
-    paired = spread(packed, keys).selectExpr("*", f"inline(array({listed}))")
-    a, b = F.get("_values", "_a"), F.get("_values", "_b")
-
-    def varies(value: Column, partner: Column) -> Column:
-        used = F.when(partner.isNotNull(), value)
-        low, high = F.min(used), F.max(used)
-        return low < high if digits is None else F.round(low, digits) < F.round(high, digits)
-
-    pearson = F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
-    correlated = paired.groupBy(*keys, "_a", "_b").agg(
-        F.regr_count(b, a).alias("n"), _settled(pearson, varies(a, b) & varies(b, a)).alias("correlation")
+    firsts, seconds = (literal(names.index(name) for name in side) for side in zip(*pairs))
+    packed = df.selectExpr(*keys, f"array({', '.join(f'double({quoted(name)})' for name in names)}) AS _values")
+    paired = (
+        spread(packed, keys)
+        .selectExpr("*", f"explode({literal(range(len(pairs)))}) AS _pair")
+        .selectExpr(*keys, "_pair", f"_values[{firsts}[_pair]] AS _a", f"_values[{seconds}[_pair]] AS _b")
+    )
+
+    def varies(value: str, partner: str) -> str:
+        low, high = (f"{extreme}(if({partner} IS NULL, NULL, {value}))" for extreme in ("min", "max"))
+        return f"{low} < {high}" if digits is None else f"round({low}, {digits}) < round({high}, {digits})"
+
+    pearson = "try_divide(regr_sxy(_b, _a), sqrt(regr_sxx(_b, _a) * regr_syy(_b, _a)))"
+    correlation = _settled(pearson, f"{varies('_a', '_b')} AND {varies('_b', '_a')}")
+    return aggregate(paired, [*keys, "_pair"], n="regr_count(_b, _a)", correlation=correlation).selectExpr(
+        *keys,
+        f"{literal(names)}[{firsts}[_pair]] AS _first",
+        f"{literal(names)}[{seconds}[_pair]] AS _second",
+        "n",
+        "correlation",
     )
-    labels = [F.get(F.lit(names), f"_{side}").alias(f"feature_{side}") for side in "ab"]
-    return correlated.select(*keys, *labels, "n", "correlation")
 
 
-def _settled(pearson: Column, varies: Column) -> Column:
+def _settled(pearson: str, varies: str) -> str:
     """Remove the traces of rounding: beside a constant column, around 0 and beyond 1."""
-    size = F.abs(pearson)
-    return F.when(varies, F.when(size < 10**-_DIGITS, 0.0).when(size > 1, F.signum(pearson)).otherwise(pearson))
+    bounded = f"if(abs({pearson}) > 1, sign({pearson}), {pearson})"
+    return f"if({varies}, if(abs({pearson}) < 1e-{_DIGITS}, 0, {bounded}), NULL)"
 
 
 def _rank(df: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
-    return add_place(df, keys, [F.round("correlation", _DIGITS).desc_nulls_last(), tie_break])
+    return add_place(df, keys, f"round(correlation, {_DIGITS}) DESC NULLS LAST, {tie_break}")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
+from tillcast.functions.sql import aggregate, derive, literal
 from tillcast.operators.joins import join_on_common
 from tillcast.operators.series import with_stats
 from tillcast.session import materialize, spread
@@ -16,6 +16,7 @@ from tillcast.session import materialize, spread
 _EDGE_SLACK = 1e-9
 # Merging values this close together changes a kernel by under 1% of its height, up to eight bandwidths away.
 _CELLS_PER_BANDWIDTH = 32
+_SCOTT_BANDWIDTH = "(_std * pow(n, -0.2D))"
 
 
 def histogram(df: DataFrame, keys: Sequence[str], columns: Sequence[str], bins: int) -> DataFrame:
@@ -23,29 +24,21 @@ def histogram(df: DataFrame, keys: Sequence[str], columns: Sequence[str], bins:
 
     A value on an inner edge goes to the upper bin, and a constant column to the first.
     """
-    binned = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.col(f"_lo_{name}").alias("lo"),
-            F.col(f"_hi_{name}").alias("hi"),
-            _bin_number(df, name, bins).alias("_bin"),
-        )
+    binned = ", ".join(
+        f"struct({literal(name)} AS feature, _lo_{name} AS lo, _hi_{name} AS hi, {_bin_number(df, name, bins)} AS _bin)"
         for name in columns
-    ]
-    counts = (
-        _with_extremes(df, keys, columns)
-        .select(*keys, F.inline(F.array(*binned)))
-        .groupBy(*keys, "feature", "lo", "hi")
-        .agg(F.array(*(F.count_if(F.col("_bin") == place + 1) for place in range(bins))).alias("_counts"))
     )
-    listed = counts.select("*", F.posexplode("_counts").alias("_place", "n"))
-    return listed.select(*keys, "feature", (F.col("_place") + 1).alias("bin"), "lo", "hi", "n")
+    cells = _with_extremes(df, keys, columns).selectExpr(*keys, f"inline(array({binned}))")
+    per_bin = ", ".join(f"struct({number} AS bin, count_if(_bin = {number}) AS n)" for number in range(1, bins + 1))
+    counts = aggregate(cells, [*keys, "feature"], lo="min(lo)", hi="max(hi)", _counts=f"array({per_bin})")
+    return counts.selectExpr("*", "inline(_counts)").selectExpr(*keys, "feature", "bin", "lo", "hi", "n")
 
 
 def density_grid(df: DataFrame, x: str, y: str, bins: tuple[int, int] = (50, 50)) -> DataFrame:
     """``(<x>_bin, <y>_bin, n)``: the occupied cells of a grid between the extremes of two numeric columns."""
-    cells = [_bin_number(df, name, count).alias(f"{name}_bin") for name, count in zip((x, y), bins)]
-    return _with_extremes(df, (), (x, y)).groupBy(*cells).agg(F.count("*").alias("n"))
+    cells = [f"{_bin_number(df, name, count)} AS {name}_bin" for name, count in zip((x, y), bins)]
+    points = df.where(f"{x} IS NOT NULL AND {y} IS NOT NULL")
+    return aggregate(_with_extremes(points, (), (x, y)), cells, n="count(*)")
 
 
 def kernel_density(df: DataFrame, keys: Sequence[str], column: str, points: int = 200) -> DataFrame:
@@ -53,9 +46,9 @@ def kernel_density(df: DataFrame, keys: Sequence[str], column: str, points: int
 
     The bandwidth follows Scott's rule. A series with fewer than two different values has no rows.
     """
-    values = df.where(F.isnotnull(column)).select(*keys, F.col(column).alias("_value"), F.lit(1).alias("_weight"))
-    stats = {"n": F.count("*"), "_std": F.stddev("_value"), "_lo": F.min("_value"), "_hi": F.max("_value")}
-    return _sum_kernels(with_stats(spread(values, keys), keys, stats), keys, points)
+    values = spread(df.where(f"{column} IS NOT NULL").selectExpr(*keys, f"{column} AS _value", "1 AS _weight"), keys)
+    described = with_stats(values, keys, n="count(*)", _std="stddev(_value)", _lo="min(_value)", _hi="max(_value)")
+    return _sum_kernels(described, keys, points)
 
 
 def binned_kernel_density(df: DataFrame, keys: Sequence[str], column: str, points: int = 200) -> DataFrame:
@@ -64,60 +57,48 @@ def binned_kernel_density(df: DataFrame, keys: Sequence[str], column: str, point
     Neighbouring values are first merged at their centre of mass, in cells far narrower than the bandwidth. The kernels
     are then summed over the cells, whose number grows only with the fifth root of the number of rows.
     """
-    value, weight = F.col("_value"), F.col("_weight")
-    counted = df.where(F.isnotnull(column)).groupBy(*keys, F.col(column).alias("_value"))
-    counts = materialize(counted.agg(F.count("*").alias("_weight")))
-    center = F.sum(value * weight) / F.sum(weight)
-    means = counts.groupBy(*keys).agg(center.alias("_mean"))
-    squares = F.sum(weight * (value - F.col("_mean")) ** 2)
-    stats = (
-        join_on_common(counts, means, "inner")
-        .groupBy(*keys)
-        .agg(
-            F.sum(weight).alias("n"),
-            F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("_std"),
-            F.min(value).alias("_lo"),
-            F.max(value).alias("_hi"),
-        )
-    )
-    cell = F.floor(F.try_divide(_CELLS_PER_BANDWIDTH * (value - F.col("_lo")), _bandwidth()))
-    cells = (
-        join_on_common(counts, stats, "inner")
-        .groupBy(*stats.columns, cell.alias("_cell"))
-        .agg(center.alias("_value"), F.sum(weight).alias("_weight"))
+    filled = df.where(f"{column} IS NOT NULL")
+    counts = materialize(aggregate(filled, [*keys, f"{column} AS _value"], _weight="count(*)"))
+    center = "sum(_value * _weight) / sum(_weight)"
+    stats = aggregate(
+        join_on_common(counts, aggregate(counts, keys, _mean=center), "inner"),
+        keys,
+        n="sum(_weight)",
+        _std="sqrt(try_divide(sum(_weight * pow(_value - _mean, 2)), sum(_weight) - 1))",
+        _lo="min(_value)",
+        _hi="max(_value)",
     )
+    cell = f"floor(try_divide({_CELLS_PER_BANDWIDTH} * (_value - _lo), {_SCOTT_BANDWIDTH})) AS _cell"
+    cells = aggregate(join_on_common(counts, stats, "inner"), [*stats.columns, cell], _value=center, _weight="sum(_weight)")
     return _sum_kernels(spread(cells, [*keys, "_cell"]), keys, points)
 
 
-def _bandwidth() -> Column:
-    return F.col("_std") * F.pow("n", -1 / 5)
-
-
 def _sum_kernels(values: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
     """Add up weighted kernels. The rows repeated per point are summed in the same task, before any shuffle."""
-    lo, hi, bandwidth = F.col("_lo"), F.col("_hi"), F.col("bandwidth")
-    on_grid = (
-        values.where(lo < hi)
-        .withColumn("bandwidth", _bandwidth())
-        .withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(points))))
-        .withColumn("x", lo + (hi - lo) * (F.col("point_no") - 1) / (points - 1))
+    kernels = derive(values.where("_lo < _hi"), bandwidth=_SCOTT_BANDWIDTH)
+    repeated = derive(kernels, point_no=f"explode(sequence(1, {points}))")
+    on_grid = derive(repeated, x=f"_lo + (_hi - _lo) * (point_no - 1) / {points - 1}")
+    height = "_weight * exp((x - _value) * (x - _value) / (-2 * bandwidth * bandwidth))"
+    return aggregate(
+        on_grid,
+        [*keys, "point_no"],
+        n="max(n)",
+        x="max(x)",
+        bandwidth="max(bandwidth)",
+        density=f"sum({height}) / (max(n) * max(bandwidth) * sqrt(2 * pi()))",
     )
-    distance = (F.col("x") - F.col("_value")) / bandwidth
-    height = F.col("_weight") * F.exp(-0.5 * distance * distance) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
-    carried = [F.max(name).alias(name) for name in ("n", "x", "bandwidth")]
-    return on_grid.groupBy(*keys, "point_no").agg(*carried, F.sum(height).alias("density"))
 
 
 def _with_extremes(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    extremes = {f"_lo_{name}": F.min(name) for name in columns} | {f"_hi_{name}": F.max(name) for name in columns}
-    return with_stats(df, keys, extremes)
+    lows = {f"_lo_{name}": f"min({name})" for name in columns}
+    return with_stats(df, keys, **lows, **{f"_hi_{name}": f"max({name})" for name in columns})
 
 
-def _bin_number(df: DataFrame, name: str, bins: int) -> Column:
+def _bin_number(df: DataFrame, name: str, bins: int) -> str:
     """The bin of a value, from 1. Whole numbers are binned in exact arithmetic."""
-    value, lo, hi = F.col(name), F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-    if dict(df.dtypes)[name] in ("int", "bigint"):
-        below = F.call_function("div", bins * (value.cast("bigint") - lo), hi.cast("bigint") - lo)
+    lo, hi = f"_lo_{name}", f"_hi_{name}"
+    if isinstance(df.schema[name].dataType, IntegralType):
+        below = f"{bins} * (bigint({name}) - {lo}) div (bigint({hi}) - {lo})"
     else:
-        below = F.floor(bins * (value - lo) / (hi - lo) + _EDGE_SLACK)
-    return F.when(value == lo, 1).when(value > lo, F.least(below + 1, F.lit(bins))).cast("int")
+        below = f"floor({bins} * ({name} - {lo}) / ({hi} - {lo}) + {literal(_EDGE_SLACK)})"
+    return f"CASE WHEN {name} = {lo} THEN 1 WHEN {name} > {lo} THEN int(least({below} + 1, {bins})) END"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillcast.functions.sql import aggregate, derive, quoted
 from tillcast.operators.ranking import running_total
 
 
@@ -16,18 +16,16 @@ def keep_first(df: DataFrame, subset: Sequence[str], order_by: str, count_as: st
     ``order_by`` must be filled and must tell the rows of a group apart. ``count_as`` names a column for the size of the
     group. This is an aggregation, so repeats are dropped before the shuffle and unused columns are never read.
     """
-    values = [F.min_by(name, order_by).alias(name) for name in df.columns if name not in subset]
-    count = [F.count("*").alias(count_as)] if count_as else []
-    return df.groupBy(*subset).agg(*values, *count)
+    values = {name: f"min_by({quoted(name)}, {order_by})" for name in df.columns if name not in subset}
+    return aggregate(df, subset, **values, **({count_as: "count(*)"} if count_as else {}))
 
 
 def flag_duplicates(df: DataFrame, subset: Sequence[str], order_by: str) -> DataFrame:
     """Add ``occurrence``, which numbers the rows that share ``subset`` from 1, and ``is_repeat`` after the first."""
-    numbered = running_total(df, subset, order_by, F.lit(1), "occurrence")
-    return numbered.withColumn("is_repeat", F.col("occurrence") > 1)
+    return derive(running_total(df, subset, order_by, "1", "occurrence"), is_repeat="occurrence > 1")
 
 
 def original_ids(df: DataFrame, id_column: str) -> DataFrame:
     """The lowest id of each set of rows that are equal in every other column."""
-    content = [name for name in df.columns if name != id_column]
-    return df.groupBy(*content).agg(F.min(id_column).alias(id_column)).select(id_column)
+    content = [quoted(name) for name in df.columns if name != id_column]
+    return aggregate(df, content, **{id_column: f"min({id_column})"}).select(id_column)

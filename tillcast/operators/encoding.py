@@ -5,25 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillcast.functions.sql import derive, literal
 from tillcast.operators.series import with_stats
 from tillcast.operators.statistics import quartiles
 
 MAX_CATEGORIES = 1000
 
 
-def bin_column(df: DataFrame, column: str, edges: Sequence[float], name: str, labels: Sequence[str] | None = None) -> DataFrame:
+def bin_column(df: DataFrame, column: str, edges: Sequence[float], name: str, labels: Sequence[str] = ()) -> DataFrame:
     """Add the number of the value's band as ``name`` and its label as ``<name>_label``.
 
     A band excludes its lower edge and includes its upper one. Outside the edges both columns are null.
     """
     bands = list(pairwise(edges))
-    value = F.col(column)
-    number = F.coalesce(*(F.when((value > lo) & (value <= hi), place) for place, (lo, hi) in enumerate(bands, 1)))
-    texts = list(labels or (f"({lo},{hi}]" for lo, hi in bands))
-    return df.withColumn(name, number).withColumn(f"{name}_label", F.element_at(F.lit(texts), F.col(name)))
+    tests = (f"WHEN {column} > {lo} AND {column} <= {hi} THEN {number}" for number, (lo, hi) in enumerate(bands, 1))
+    band = f"CASE {' '.join(tests)} END"
+    texts = literal(labels or [f"({lo},{hi}]" for lo, hi in bands])
+    return derive(df, **{name: band, f"{name}_label": f"get({texts}, {band} - 1)"})
 
 
 def one_hot(df: DataFrame, column: str, categories: Sequence | None = None, prefix: str | None = None) -> DataFrame:
@@ -36,34 +36,22 @@ def one_hot(df: DataFrame, column: str, categories: Sequence | None = None, pref
         if len(found) > MAX_CATEGORIES:
             raise ValueError(f"{column} has more than {MAX_CATEGORIES} different values")
         categories = sorted(row[0] for row in found)
-    value = F.col(column)
-    return df.withColumns({f"{prefix or column}_{each}": value.eqNullSafe(each).cast("int") for each in categories})
+    return derive(df, **{f"{prefix or column}_{each}": f"int({column} <=> {literal(each)})" for each in categories})
 
 
-def scale_minmax(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: Column | None = None) -> DataFrame:
+def scale_minmax(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: str = "true") -> DataFrame:
     """Map each series' range of values to 0..1. ``fit_on`` picks the rows that set the range, such as training rows."""
-    stats, scaled = {}, {}
-    for name in columns:
-        sample = _sample(name, fit_on)
-        stats |= {f"_lo_{name}": F.min(sample), f"_hi_{name}": F.max(sample)}
-        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-        scaled[name] = _rescaled(name, lo, hi - lo)
-    return with_stats(df, keys, stats).withColumns(scaled).drop(*stats)
+    stats = {f"_{end}_{name}": f"{end}(if({fit_on}, {name}, NULL))" for name in columns for end in ("min", "max")}
+    scaled = {name: _rescaled(name, f"_min_{name}", f"_max_{name} - _min_{name}") for name in columns}
+    return derive(with_stats(df, keys, **stats), **scaled).drop(*stats)
 
 
-def scale_robust(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: Column | None = None) -> DataFrame:
+def scale_robust(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: str = "true") -> DataFrame:
     """Centre each series on its median and divide by its interquartile range. ``fit_on`` is as in ``scale_minmax``."""
-    stats, scaled = {}, {}
-    for name in columns:
-        stats[f"_quartiles_{name}"] = quartiles(_sample(name, fit_on))
-        marks = F.col(f"_quartiles_{name}")
-        scaled[name] = _rescaled(name, marks[1], marks[2] - marks[0])
-    return with_stats(df, keys, stats).withColumns(scaled).drop(*stats)
+    stats = {f"_marks_{name}": quartiles(f"if({fit_on}, {name}, NULL)") for name in columns}
+    scaled = {name: _rescaled(name, f"_marks_{name}[1]", f"_marks_{name}[2] - _marks_{name}[0]") for name in columns}
+    return derive(with_stats(df, keys, **stats), **scaled).drop(*stats)
 
 
-def _sample(name: str, fit_on: Column | None) -> Column:
-    return F.col(name) if fit_on is None else F.when(fit_on, F.col(name))
-
-
-def _rescaled(name: str, center: Column, width: Column) -> Column:
-    return (F.col(name) - center) / F.when(width == 0, 1).otherwise(width)
+def _rescaled(value: str, center: str, width: str) -> str:
+    return f"({value} - {center}) / if({width} = 0, 1, {width})"

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.sql import aggregate, derive, literal, quoted
 from tillcast.operators.series import upsample_ffill
 
 
@@ -26,15 +27,15 @@ def join_on_common(left: DataFrame, right: DataFrame, how: str = "left") -> Data
     shared = {name: f"_right_{name}" for name in right.columns if name in left.columns}
     if not shared:
         raise ValueError("The tables share no column")
-    equal = [F.col(name).eqNullSafe(F.col(renamed)) for name, renamed in shared.items()]
-    return left.join(right.withColumnsRenamed(shared), equal, how).drop(*shared.values())
+    equal = " AND ".join(f"{quoted(name)} <=> {quoted(renamed)}" for name, renamed in shared.items())
+    return left.join(right.withColumnsRenamed(shared), F.expr(equal), how).drop(*shared.values())
 
 
 def join_asof(
     df: DataFrame,
     readings: DataFrame,
     keys: Sequence[str] = (),
-    on: Column | str = "ds",
+    on: str = "ds",
     extend: bool = False,
     date_as: str | None = None,
     current_as: str | None = None,
@@ -47,22 +48,20 @@ def join_asof(
 
     The readings are expanded to days, which the calendar bounds, so ``df`` is never sorted or grouped by ``keys``.
     """
-    values = readings.drop(*keys, "ds").columns
-    by_day = upsample_ffill(readings, keys).select(
-        *keys, F.col("ds").alias("_day"), F.struct("reading_date", *values).alias("_current")
-    )
-    joined = df.withColumn("_day", F.col(on) if isinstance(on, str) else on).join(by_day, [*keys, "_day"], "left")
-    match = F.col("_current")
+    values = [quoted(name) for name in readings.columns if name not in (*keys, "ds")]
+    listed = ", ".join(values)
+    by_day = upsample_ffill(readings, keys).selectExpr(*keys, "ds AS _day", f"struct(reading_date, {listed}) AS _current")
+    joined = derive(df, _day=on).join(by_day, [*keys, "_day"], "left")
+    match = "_current"
     if extend:
-        packed = F.struct(F.col("ds").alias("reading_date"), *values)
-        last = readings.groupBy(*keys).agg(F.max_by(packed, "ds").alias("_last"))
+        last = aggregate(readings, keys, _last=f"max_by(struct(ds AS reading_date, {listed}), ds)")
         joined = joined.join(last, list(keys), "left") if keys else joined.withColumn("_last", last.scalar())
-        match = F.when(F.col("_day") > F.col("_last.reading_date"), F.col("_last")).otherwise(match)
-    extras = {date_as: match["reading_date"], current_as: F.isnotnull("_current")}
-    return joined.select(
-        *df.columns,
-        *(match[name].alias(name) for name in values),
-        *(column.alias(name) for name, column in extras.items() if name),
+        match = "if(_day > _last.reading_date, _last, _current)"
+    extras = {date_as: f"{match}.reading_date", current_as: "_current IS NOT NULL"}
+    return joined.selectExpr(
+        *map(quoted, df.columns),
+        *(f"{match}.{name} AS {name}" for name in values),
+        *(f"{value} AS {name}" for name, value in extras.items() if name),
     )
 
 
@@ -71,14 +70,13 @@ def overlay_forecast(frame: DataFrame, vintage: DataFrame, on: Sequence[str], co
 
     A value that the forecast lacks becomes null. Falling back on the observation would leak the future.
     """
-    forecast = vintage.select(*on, F.struct(*columns).alias("_forecast"))
-    ahead = F.col("ds") >= F.col("origin")
-    chosen = {name: F.when(ahead, F.col("_forecast")[name]).otherwise(F.col(name)) for name in columns}
-    return frame.join(forecast, list(on), "left").withColumns(chosen).select(*frame.columns)
+    forecast = vintage.selectExpr(*on, f"struct({', '.join(columns)}) AS _forecast")
+    chosen = {name: f"if(ds >= origin, _forecast.{name}, {name})" for name in columns}
+    return derive(frame.join(forecast, list(on), "left"), **chosen).selectExpr(*map(quoted, frame.columns))
 
 
 def attach_actuals(forecast: DataFrame, series: DataFrame, keys: Sequence[str], missing: float | None = None) -> DataFrame:
     """Add ``y_true``, the series' ``y`` at the same time, or ``missing`` where it has no row."""
     on = [*keys, "ds"]
-    joined = forecast.join(series.select(*on, F.col("y").alias("y_true")), on, "left")
-    return joined.select(*forecast.columns, F.coalesce("y_true", F.lit(missing)).alias("y_true"))
+    joined = forecast.join(series.selectExpr(*on, "y AS y_true"), on, "left")
+    return joined.selectExpr(*map(quoted, forecast.columns), f"coalesce(y_true, {literal(missing)}) AS y_true")

@@ -9,55 +9,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillcast.functions.numeric import error_columns
+from tillcast.functions.sql import ROWS_SO_FAR, aggregate, derive, literal, over
 from tillcast.operators.ranking import flag_best
 
+_COVERED = "if(y_true BETWEEN yhat_lower AND yhat_upper, 1D, 0D)"
+
 
 def with_errors(forecast: DataFrame) -> DataFrame:
     """Add ``error``, ``abs_error``, ``pct_error`` and ``abs_pct_error``."""
-    return forecast.withColumns(error_columns(F.col("yhat"), F.col("y_true")))
+    return derive(forecast, **error_columns("yhat", "y_true"))
 
 
 def running_errors(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the errors, and ``running_mae`` and ``running_mape_pct`` over each forecast's scored rows up to ``ds``."""
-    so_far = Window.partitionBy(*keys).orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)
-    return with_errors(forecast).withColumns(
-        {"running_mae": F.avg("abs_error").over(so_far), "running_mape_pct": F.avg("abs_pct_error").over(so_far)}
-    )
+    so_far = over(keys, "ds", ROWS_SO_FAR)
+    return derive(with_errors(forecast), running_mae=f"avg(abs_error) {so_far}", running_mape_pct=f"avg(abs_pct_error) {so_far}")
 
 
-def accuracy(forecast: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
+def accuracy(forecast: DataFrame, by: Sequence[str], **extra: str) -> DataFrame:
     """``n_rows``, ``n_scored``, ``mae``, ``rmse``, ``mape``, ``mape_pct`` and any ``extra`` aggregates per group.
 
     If there are intervals, ``coverage`` is the share of actuals inside them, among the scored rows with both bounds.
     """
-    error = F.col("error")
     if "yhat_lower" in forecast.columns:
-        bounded = error.isNotNull() & F.isnotnull("yhat_lower") & F.isnotnull("yhat_upper")
-        extra = (F.avg(F.when(bounded, _covered())).alias("coverage"), *extra)
-    return (
-        with_errors(forecast)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(error).alias("n_scored"),
-            F.avg("abs_error").alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-            (F.avg("abs_pct_error") / 100).alias("mape"),
-            F.avg("abs_pct_error").alias("mape_pct"),
-            *extra,
-        )
+        extra = {"coverage": f"avg({_COVERED}) FILTER (WHERE error + yhat_lower + yhat_upper IS NOT NULL)", **extra}
+    return aggregate(
+        with_errors(forecast),
+        by,
+        n_rows="count(*)",
+        n_scored="count(error)",
+        mae="avg(abs_error)",
+        rmse="sqrt(avg(error * error))",
+        mape="avg(abs_pct_error) / 100",
+        mape_pct="avg(abs_pct_error)",
+        **extra,
     )
 
 
 def accuracy_by_horizon(forecast: DataFrame, by: Sequence[str], horizons: Sequence[int]) -> DataFrame:
     """``accuracy`` per group and ``horizon``, over the rows whose ``lead_day`` lies from 1 to that horizon."""
-    repeated = forecast.withColumn("horizon", F.explode(F.lit(list(horizons))))
-    within = F.col("lead_day").between(1, F.col("horizon"))
-    return accuracy(repeated.withColumn("yhat", F.when(within, F.col("yhat"))), [*by, "horizon"])
+    repeated = derive(forecast, horizon=f"explode({literal(horizons)})")
+    return accuracy(derive(repeated, yhat="if(lead_day BETWEEN 1 AND horizon, yhat, NULL)"), [*by, "horizon"])
 
 
 def compare_sources(per_origin: DataFrame, keys: Sequence[str], source: str, digits: int | None = None) -> DataFrame:
@@ -65,10 +60,8 @@ def compare_sources(per_origin: DataFrame, keys: Sequence[str], source: str, dig
 
     Every origin weighs the same, however many days it scored. With ``digits``, errors that agree to so many places tie.
     """
-    means = per_origin.groupBy(*keys, source).agg(
-        F.count("mae").alias("n_origins"), F.avg("mae").alias("mae"), F.avg("mape_pct").alias("mape_pct")
-    )
-    return flag_best(means, keys, F.col("mae") if digits is None else F.round("mae", digits), source)
+    means = aggregate(per_origin, [*keys, source], n_origins="count(mae)", mae="avg(mae)", mape_pct="avg(mape_pct)")
+    return flag_best(means, keys, "mae" if digits is None else f"round(mae, {digits})", source)
 
 
 def smoothed_horizon_metrics(forecast: DataFrame, keys: Sequence[str], share: float = 0.1) -> DataFrame:
@@ -80,41 +73,27 @@ def smoothed_horizon_metrics(forecast: DataFrame, keys: Sequence[str], share: fl
 
     Each row is sent to the few windows that hold it, and weighted there.
     """
-    series = Window.partitionBy(*keys)
-    ranked = (
-        with_errors(forecast)
-        .where(F.isnotnull("error"))
-        .withColumns(
-            {
-                "_size": F.greatest(F.floor(F.count("*").over(series) * F.lit(share).cast("decimal(10, 9)")), F.lit(1)),
-                "_start": F.rank().over(series.orderBy("horizon")) - 1,
-                "_end": F.count("*").over(series.orderBy("horizon")),
-            }
-        )
-        .withColumn("_windows", F.collect_set(F.struct("horizon", "_end")).over(series))
+    ranked = derive(
+        with_errors(forecast).where("error IS NOT NULL"),
+        _size=f"greatest(bigint(count(*) {over(keys)} * {share}BD), 1)",
+        _start=f"rank() {over(keys, 'horizon')} - 1",
+        _end=f"count(*) {over(keys, 'horizon')}",
     )
-    start, end, size = F.col("_start"), F.col("_end"), F.col("_size")
-    holding = F.filter("_windows", lambda window: window["_end"].between(F.greatest(end, size), end + size - 1))
-    weight = (end - F.greatest(start, F.col("_window._end") - size)) / (end - start)
-
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(F.when(value.isNotNull(), weight))
-
-    miss, relative = F.col("abs_error"), F.col("abs_pct_error") / 100
-    return (
-        ranked.withColumn("_window", F.explode(holding))
-        .groupBy(*keys, F.col("_window.horizon").alias("horizon"))
-        .agg(
-            mean(miss * miss).alias("mse"),
-            F.sqrt(mean(miss * miss)).alias("rmse"),
-            mean(miss).alias("mae"),
-            mean(relative).alias("mape"),
-            F.median(relative).alias("mdape"),
-            mean(F.try_divide(2 * miss, F.abs("y_true") + F.abs("yhat"))).alias("smape"),
-            mean(_covered()).alias("coverage"),
-        )
+    listed = derive(ranked, _windows=f"collect_set(struct(horizon, _end AS ends_at)) {over(keys)}")
+    holding = "filter(_windows, w -> w.ends_at >= greatest(_end, _size) AND w.ends_at - _size < _end)"
+    sent = derive(listed, _window=f"explode({holding})")
+
+    def mean(value: str) -> str:
+        return f"sum(_weight * {value}) / sum(if({value} IS NULL, NULL, _weight))"
+
+    return aggregate(
+        derive(sent, _weight="(_end - greatest(_start, _window.ends_at - _size)) / (_end - _start)"),
+        [*keys, "_window.horizon AS horizon"],
+        mse=mean("error * error"),
+        rmse=f"sqrt({mean('error * error')})",
+        mae=mean("abs_error"),
+        mape=mean("abs_pct_error / 100"),
+        mdape="median(abs_pct_error / 100)",
+        smape=mean("try_divide(2 * abs_error, abs(y_true) + abs(yhat))"),
+        coverage=mean(_COVERED),
     )
-
-
-def _covered() -> Column:
-    return F.when(F.col("y_true").between(F.col("yhat_lower"), F.col("yhat_upper")), 1.0).otherwise(0.0)

@@ -4,44 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, aggregate, derive, over
 from tillcast.operators.joins import join_on_common
 from tillcast.session import materialize
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order_by: str, amount: Column, name: str) -> DataFrame:
+def running_total(df: DataFrame, keys: Sequence[str], order_by: str, amount: str, name: str) -> DataFrame:
     """Add ``name``, the sum of ``amount`` over each group's rows up to and including the current one.
 
     A plain window would sort a whole group in one task. Here the rows are cut into sorted ranges of similar size, each
     range is summed on its own, and a group that spans ranges carries its total forward. At most one total crosses each
-    boundary, so the table of carried totals has fewer rows than there are partitions.
+    boundary, so the broadcast table of carried totals has fewer rows than there are partitions.
     """
-    ranges = materialize(df.repartitionByRange(*keys, order_by).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = materialize(derive(df.repartitionByRange(*keys, order_by), _range="spark_partition_id()"))
+    piece = [*keys, "_range"]
     carried = (
-        ranges.groupBy(*keys, "_range")
-        .agg(F.sum(amount).alias("_subtotal"))
-        .select(*keys, "_range", F.sum("_subtotal").over(earlier).alias("_carried"))
-        .where(F.isnotnull("_carried"))
+        aggregate(ranges, piece, _subtotal=f"sum({amount})")
+        .selectExpr(*piece, f"sum(_subtotal) {over(keys, '_range', EARLIER_ROWS)} AS _carried")
+        .where("_carried IS NOT NULL")
     )
-    so_far = Window.partitionBy(*keys, "_range").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.coalesce("_carried", F.lit(0)) + F.sum(amount).over(so_far)
-    return join_on_common(ranges, F.broadcast(carried)).select(*df.columns, total.alias(name))
+    total = f"coalesce(_carried, 0) + sum({amount}) {over(piece, order_by, ROWS_SO_FAR)}"
+    return derive(join_on_common(ranges, F.broadcast(carried)), **{name: total}).drop("_range", "_carried")
 
 
-def add_place(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def add_place(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Add ``place``, which numbers the rows of each group from 1. Meant for aggregated rows."""
-    return df.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
+    return derive(df, place=f"row_number() {over(keys, order_by)}")
 
 
-def flag_best(df: DataFrame, keys: Sequence[str], score: Column, tie_break: str) -> DataFrame:
+def flag_best(df: DataFrame, keys: Sequence[str], score: str, tie_break: str) -> DataFrame:
     """Add ``is_best``, true only for each group's lowest non-null score. Ties go to the lowest ``tie_break``."""
-    placed = add_place(df, keys, [score.asc_nulls_last(), tie_break])
-    return placed.withColumn("is_best", (F.col("place") == 1) & score.isNotNull()).drop("place")
+    return derive(df, is_best=f"row_number() {over(keys, f'{score} NULLS LAST, {tie_break}')} = 1 AND {score} IS NOT NULL")
 
 
 def best_config(results: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
     """The row of each group's best candidate, by lowest ``metric`` and then lowest ``config_no``."""
-    return flag_best(results, keys, F.col(metric), "config_no").where("is_best").drop("is_best")
+    return flag_best(results, keys, metric, "config_no").where("is_best").drop("is_best")

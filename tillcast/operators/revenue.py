@@ -9,28 +9,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillcast.functions.dates import CALENDAR_LEVELS, calendar_columns, day_anchor
+from tillcast.functions.dates import CALENDAR_LEVELS, between_dates, calendar_columns, day_anchor
 from tillcast.functions.numeric import sum_or_zero, to_cents, to_euros
 from tillcast.functions.parsing import parse_hour
+from tillcast.functions.sql import aggregate, derive
 from tillcast.operators.cleaning import filter_hours, filter_outliers
 from tillcast.session import spread
 from tillcast.settings import HOURLY_LIMIT, TRADING_HOURS
 
+_TOTALS = {"y": to_euros(sum_or_zero("item_price")), "n_lines": "count(*)"}
 
-def revenue_by_day(lines: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+
+def revenue_by_day(lines: DataFrame, keys: Sequence[str], **extra: str) -> DataFrame:
     """``(*keys, ds, y, n_lines)`` and any ``extra`` aggregates, for each day with a line. ``y`` is in euros."""
-    dated = lines.where(F.isnotnull("order_date"))
-    return dated.groupBy(*keys, F.col("order_date").alias("ds")).agg(*_totals(), *extra)
+    return aggregate(lines.where("order_date IS NOT NULL"), [*keys, "order_date AS ds"], **_TOTALS, **extra)
 
 
 def revenue_by_hour(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(*keys, ds, y, n_lines)`` for each clock hour with a line. Lines without a readable hour are left out."""
-    hours = lines.groupBy(*keys, "order_date", parse_hour(F.col("order_time")).alias("hour")).agg(*_totals())
-    return hours.where(F.isnotnull("order_date") & F.isnotnull("hour")).select(
-        *keys, day_anchor(F.col("order_date"), hour=F.col("hour")).alias("ds"), "y", "n_lines"
+    hours = aggregate(lines, [*keys, "order_date", f"{parse_hour('order_time')} AS clock_hour"], **_TOTALS)
+    return hours.where("order_date IS NOT NULL AND clock_hour IS NOT NULL").selectExpr(
+        *keys, f"{day_anchor('order_date', hour='clock_hour')} AS ds", *_TOTALS
     )
 
 
@@ -44,8 +45,8 @@ def calendar_leaves(daily: DataFrame, keys: Sequence[str], start: date, end: dat
 
     No two days share all five labels, so a daily series needs no further grouping.
     """
-    days = daily.where(F.col("ds").between(start, end) & (F.col("y") != 0))
-    return days.withColumns(calendar_columns(F.col("ds"))).select(*keys, *CALENDAR_LEVELS, F.col("y").alias("revenue"))
+    days = daily.where(f"{between_dates('ds', start, end)} AND y != 0")
+    return derive(days, **calendar_columns("ds")).selectExpr(*keys, *CALENDAR_LEVELS, "y AS revenue")
 
 
 def calendar_subtotals(leaves: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,13 +55,7 @@ def calendar_subtotals(leaves: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``rollup`` would multiply the rows by six and then shuffle them. Here each series is gathered first, so the leaves
     are shuffled once and all subtotals are formed in place.
     """
-    gathered = spread(leaves, keys) if keys else leaves
-    levels = gathered.withColumn("depth", F.explode(F.lit(list(range(len(CALENDAR_LEVELS) + 1)))))
-    labels = [F.when(F.col("depth") > level, F.col(name)).alias(name) for level, name in enumerate(CALENDAR_LEVELS)]
-    return levels.groupBy(*keys, "depth", *labels).agg(
-        to_euros(F.sum(to_cents(F.col("revenue")))).alias("revenue"), F.count("*").alias("n_days")
-    )
-
-
-def _totals() -> list[Column]:
-    return [to_euros(sum_or_zero("item_price")).alias("y"), F.count("*").alias("n_lines")]
+    levels = derive(spread(leaves, keys), depth=f"explode(sequence(0, {len(CALENDAR_LEVELS)}))")
+    labels = [f"if(depth > {level}, {name}, NULL) AS {name}" for level, name in enumerate(CALENDAR_LEVELS)]
+    total = to_euros(f"sum({to_cents('revenue')})")
+    return aggregate(levels, [*keys, "depth", *labels], revenue=total, n_days="count(*)")

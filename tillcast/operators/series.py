@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillcast.functions.sql import derive, literal, over
 
-def with_stats(df: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
+
+def with_stats(df: DataFrame, keys: Sequence[str], /, **stats: str) -> DataFrame:
     """Put aggregates of each series beside its rows.
 
     Without keys they cover the whole table. That is done by a subquery, as a window would move it into one task.
     """
     if keys:
-        series = Window.partitionBy(*keys)
-        return df.withColumns({name: aggregate.over(series) for name, aggregate in stats.items()})
-    overall = df.agg(F.struct(*(aggregate.alias(name) for name, aggregate in stats.items()))).scalar()
-    return df.withColumn("_stats", overall).select(*df.columns, "_stats.*")
+        return derive(df, **{name: f"{function} {over(keys)}" for name, function in stats.items()})
+    fields = ", ".join(f"{function} AS {name}" for name, function in stats.items())
+    return df.withColumn("_stats", df.selectExpr(f"struct({fields})").scalar()).select("*", "_stats.*").drop("_stats")
 
 
 def upsample_ffill(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -26,9 +26,8 @@ def upsample_ffill(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     There must be at most one reading per series and day. A null reading is carried forward like any other.
     """
-    following = F.lead("ds").over(Window.partitionBy(*keys).orderBy("ds"))
-    held = readings.withColumns({"reading_date": F.col("ds"), "_until": F.coalesce(F.date_sub(following, 1), "ds")})
-    return held.withColumn("ds", F.explode(F.sequence("reading_date", "_until"))).drop("_until")
+    held = derive(readings, reading_date="ds", _until=f"coalesce(date_sub(lead(ds) {over(keys, 'ds')}, 1), ds)")
+    return derive(held, ds="explode(sequence(reading_date, _until))").drop("_until")
 
 
 def complete_calendar(
@@ -38,37 +37,26 @@ def complete_calendar(
 
     Each row emits the gap before it, and the last one also the rest of the period, so no calendar has to be joined.
     """
-    in_order = Window.partitionBy(*keys).orderBy("ds")
-    first = F.greatest(F.date_add(F.lag("ds").over(in_order), 1), F.lit(start))
-    last = F.least(F.when(F.lead("ds").over(in_order).isNotNull(), F.col("ds")), F.lit(end))
-    days = (
-        daily.withColumns({"_first": first, "_last": last})
-        .where(F.col("_first") <= F.col("_last"))
-        .withColumn("_day", F.explode(F.sequence("_first", "_last")))
+    spans = derive(
+        daily,
+        _first=f"greatest(date_add(lag(ds) {over(keys, 'ds')}, 1), {literal(start)})",
+        _last=f"least(if(lead(ds) {over(keys, 'ds')} IS NULL, NULL, ds), {literal(end)})",
     )
-    own = F.col("_day") == F.col("ds")
-    values = [F.when(own, F.col(name)).otherwise(fill).alias(name) for name in daily.drop(*keys, "ds").columns]
-    return days.select(*keys, F.col("_day").alias("ds"), *values, own.alias(flag))
+    days = derive(spans.where("_first <= _last"), _day="explode(sequence(_first, _last))")
+    values = [f"if(_day = ds, {name}, {literal(fill)}) AS {name}" for name in daily.columns if name not in (*keys, "ds")]
+    return days.selectExpr(*keys, "_day AS ds", *values, f"_day = ds AS {flag}")
 
 
 def add_daily_stats(df: DataFrame, keys: Sequence[str], column: str, label: str) -> DataFrame:
     """Add ``sum_<label>``, ``mean_<label>`` and ``median_<label>`` of each day's non-null values. An empty sum is 0."""
-    day = Window.partitionBy(*keys, F.col("ds").cast("date"))
-    return df.withColumns(
-        {
-            f"sum_{label}": F.coalesce(F.sum(column).over(day), F.lit(0.0)),
-            f"mean_{label}": F.avg(column).over(day),
-            f"median_{label}": F.percentile(column, 0.5).over(day),
-        }
-    )
+    stats = {"sum": f"sum(coalesce({column}, 0))", "mean": f"avg({column})", "median": f"percentile({column}, 0.5)"}
+    return with_stats(df, [*keys, "date(ds)"], **{f"{kind}_{label}": function for kind, function in stats.items()})
 
 
-def slice_series(df: DataFrame, keys: Sequence[str], n: int, offset: int = 0, from_end: Column | bool = False) -> DataFrame:
+def slice_series(df: DataFrame, keys: Sequence[str], n: int, offset: int = 0, from_end: bool | str = False) -> DataFrame:
     """The ``n`` rows that follow the first ``offset`` of each series, numbered in time order in ``row_no``.
 
     ``from_end`` counts from the latest row instead. It may be a condition on the keys, to treat series differently.
     """
-    backwards = F.when(F.lit(from_end), F.col("ds")).desc()
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(backwards, "ds"))
-    taken = df.withColumn("row_no", place).where(F.col("row_no").between(offset + 1, offset + n))
-    return taken.withColumn("row_no", F.row_number().over(Window.partitionBy(*keys).orderBy("ds")))
+    placed = derive(df, row_no=f"row_number() {over(keys, f'if({from_end}, ds, NULL) DESC, ds')}")
+    return derive(placed.where(f"row_no > {offset} AND row_no <= {offset + n}"), row_no=f"row_number() {over(keys, 'ds')}")

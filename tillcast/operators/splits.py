@@ -9,15 +9,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillcast.functions.dates import day_anchor
 from tillcast.functions.numeric import sum_or_zero
+from tillcast.functions.sql import aggregate, derive, literal, over
 from tillcast.settings import CAPACITY_FACTOR, FORECAST_HOURS
 
 MIN_TRAINING_ROWS = 2
-READY = "ok"
 
 
 @dataclass(frozen=True)
@@ -37,15 +36,11 @@ def split_at(series: DataFrame, origins: Sequence[date], include_origin: bool =
 
     ``include_origin`` moves the day of the origin itself to the training side.
     """
-    day, origin = F.col("ds").cast("date"), F.col("origin")
-    is_past = day <= origin if include_origin else day < origin
-    repeated = series.withColumn("origin", F.explode(_date_array(origins)))
-    return repeated.withColumn("side", F.when(is_past, "train").otherwise("test"))
+    repeated = derive(series, origin=f"explode({literal(sorted(set(origins)))})")
+    return derive(repeated, side=f"if(date(ds) {'<=' if include_origin else '<'} origin, 'train', 'test')")
 
 
-def assess_origins(
-    series: DataFrame, keys: Sequence[str], origins: Sequence[date], require_open: bool = True
-) -> DataFrame:
+def assess_origins(series: DataFrame, keys: Sequence[str], origins: Sequence[date], require_open: bool = True) -> DataFrame:
     """For every series and origin: its ``status``, the sizes of both sides, ``last_train_ds`` and the trend's ``cap``.
 
     The status is ``closed`` without a row on the origin, ``short`` with too few training rows, and else ``ok``.
@@ -53,39 +48,34 @@ def assess_origins(
 
     Rows are first summed up between neighbouring origins, so that only these stretches are repeated per origin.
     """
-    day = F.col("ds").cast("date")
-    stretch = F.size(F.filter(_date_array(origins), lambda origin: origin <= day))
-    stretches = series.groupBy(*keys, stretch.alias("_stretch")).agg(
-        F.min("ds").alias("ds"), F.max("ds").alias("_last"), F.max("y").alias("_peak"), F.count("*").alias("_rows")
+    latest_first = " ".join(f"WHEN _day >= {literal(day)} THEN {literal(day)}" for day in sorted(origins, reverse=True))
+    stretch = f"CASE {latest_first} END AS _stretch"
+    stretches = aggregate(
+        derive(series, _day="date(ds)"), [*keys, stretch], ds="min(ds)", _last="max(ds)", _peak="max(y)", _rows="count(*)"
     )
-    trains = F.col("side") == "train"
-    sized = (
-        split_at(stretches, origins)
-        .groupBy(*keys, "origin")
-        .agg(
-            F.bool_or(day == F.col("origin")).alias("_open"),
-            sum_or_zero(F.when(trains, F.col("_rows"))).alias("n_train"),
-            sum_or_zero(F.when(~trains, F.col("_rows"))).alias("n_test"),
-            F.max(F.when(trains, F.col("_last"))).alias("last_train_ds"),
-            (CAPACITY_FACTOR * F.max(F.when(trains, F.col("_peak")))).alias("cap"),
-        )
+    n_train = sum_or_zero("_rows", where="side = 'train'")
+    return aggregate(
+        split_at(stretches, origins),
+        [*keys, "origin"],
+        status=f"""
+            CASE WHEN {require_open} AND NOT bool_or(date(ds) = origin) THEN 'closed'
+                 WHEN {n_train} < {MIN_TRAINING_ROWS} THEN 'short'
+                 ELSE 'ok' END""",
+        n_train=n_train,
+        n_test=sum_or_zero("_rows", where="side = 'test'"),
+        last_train_ds="max(_last) FILTER (WHERE side = 'train')",
+        cap=f"{literal(CAPACITY_FACTOR)} * max(_peak) FILTER (WHERE side = 'train')",
     )
-    status = (
-        F.when(~F.col("_open") & F.lit(require_open), "closed")
-        .when(F.col("n_train") < MIN_TRAINING_ROWS, "short")
-        .otherwise(READY)
-    )
-    return sized.select(*keys, "origin", status.alias("status"), "n_train", "n_test", "last_train_ds", "cap")
 
 
 def valid_origins(assessed: DataFrame) -> DataFrame:
     """The rows of ``assess_origins`` that can be forecast."""
-    return assessed.where(F.col("status") == READY).drop("status")
+    return assessed.where("status = 'ok'").drop("status")
 
 
 def rejected_origins(assessed: DataFrame) -> DataFrame:
     """The rows of ``assess_origins`` that cannot be forecast; their ``status`` says why."""
-    return assessed.where(F.col("status") != READY)
+    return assessed.where("status != 'ok'")
 
 
 def fold_rows(daily: DataFrame, keys: Sequence[str], scheme: FoldScheme) -> DataFrame:
@@ -96,47 +86,37 @@ def fold_rows(daily: DataFrame, keys: Sequence[str], scheme: FoldScheme) -> Data
 
     A row finds its folds by arithmetic on its distance from the end, so no range join is needed.
     """
-    series = Window.partitionBy(*keys)
     period, horizon = scheme.period_days, scheme.horizon_days
-    placed = daily.withColumns(
-        {
-            "_start": F.min("ds").over(series),
-            "_end": F.max("ds").over(series),
-            "_before": F.row_number().over(series.orderBy("ds")).cast("bigint") - 1,
-        }
-    )
-    age = F.datediff("_end", "ds")
-    newest = F.greatest(F.floor((age - horizon) / period) + 1, F.lit(0))
-    oldest = F.floor(F.least(age, F.datediff("_end", "_start") - horizon - scheme.initial_days) / period)
-    tested = (
-        placed.withColumn("_fold", F.explode(F.when(newest <= oldest, F.sequence(newest, oldest))))
-        .withColumn("cutoff", F.date_sub("_end", (horizon + period * F.col("_fold")).cast("int")))
-        .withColumn("n_train", F.min("_before").over(Window.partitionBy(*keys, "cutoff")))
+    placed = derive(
+        daily,
+        _start=f"min(ds) {over(keys)}",
+        _end=f"max(ds) {over(keys)}",
+        _before=f"bigint(row_number() {over(keys, 'ds')}) - 1",
     )
-    return tested.where(F.col("n_train") >= MIN_TRAINING_ROWS).select(*daily.columns, "cutoff", "n_train")
+    newest = f"greatest(floor((datediff(_end, ds) - {horizon}) / {period}) + 1, 0)"
+    oldest = f"floor(least(datediff(_end, ds), datediff(_end, _start) - {horizon + scheme.initial_days}) / {period})"
+    repeated = derive(placed, _fold=f"explode(if({newest} <= {oldest}, sequence({newest}, {oldest}), NULL))")
+    dated = derive(repeated, cutoff=f"date_sub(_end, int({horizon} + {period} * _fold))")
+    sized = derive(dated, n_train=f"min(_before) {over([*keys, 'cutoff'])}")
+    return sized.where(f"n_train >= {MIN_TRAINING_ROWS}").drop("_start", "_end", "_before", "_fold")
 
 
 def rolling_folds(daily: DataFrame, keys: Sequence[str], scheme: FoldScheme) -> DataFrame:
     """``(*keys, cutoff, n_train, n_test)`` for every fold of ``fold_rows``."""
-    return fold_rows(daily, keys, scheme).groupBy(*keys, "cutoff", "n_train").agg(F.count("*").alias("n_test"))
+    return aggregate(fold_rows(daily, keys, scheme), [*keys, "cutoff", "n_train"], n_test="count(*)")
 
 
 def future_days(origins: DataFrame, periods: int) -> DataFrame:
     """Each row once per day ``ds`` of the ``periods`` calendar days from its ``origin``, numbered in ``lead_day``."""
-    leads = origins.withColumn("lead_day", F.explode(F.sequence(F.lit(1), F.lit(periods), F.lit(1))))
-    return leads.withColumn("ds", F.date_add("origin", F.col("lead_day") - 1))
+    return derive(derive(origins, lead_day=f"explode(sequence(1, {periods}, 1))"), ds="date_add(origin, lead_day - 1)")
 
 
 def future_hours(origins: DataFrame, hours: tuple[int, int] = FORECAST_HOURS) -> DataFrame:
     """Each row once per full hour ``ds`` of its ``origin`` day, from the first of ``hours`` to the last."""
-    repeated = origins.withColumn("ds", F.explode(F.sequence(F.lit(hours[0]), F.lit(hours[1]), F.lit(1))))
-    return repeated.withColumn("ds", day_anchor(F.col("origin"), hour=F.col("ds")))
+    first, last = hours
+    return derive(origins, ds=f"explode(transform(sequence({first}, {last}, 1), h -> {day_anchor('origin', hour='h')}))")
 
 
-def select_vintage(frame: DataFrame, vintages: DataFrame, keys: Sequence[str], issue_column: str, issue: Column) -> DataFrame:
+def select_vintage(frame: DataFrame, vintages: DataFrame, keys: Sequence[str], issue_column: str, issue: str) -> DataFrame:
     """Add to each row what the vintage issued at ``issue`` said about its time ``ds``. No other issue stands in."""
-    return frame.withColumn(issue_column, issue).join(vintages, [*keys, issue_column, "ds"], "left")
-
-
-def _date_array(days: Sequence[date]) -> Column:
-    return F.lit([day.isoformat() for day in sorted(set(days))]).cast("array<date>")
+    return derive(frame, **{issue_column: issue}).join(vintages, [*keys, issue_column, "ds"], "left")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillcast.functions.numeric import sum_or_zero
+from tillcast.functions.sql import aggregate, literal, quoted
 from tillcast.operators.joins import join_on_common
 from tillcast.operators.ranking import add_place, running_total
 from tillcast.operators.series import with_stats
@@ -15,29 +14,30 @@ from tillcast.operators.series import with_stats
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def quartiles(value: Column | str) -> Column:
+def quartiles(value: str) -> str:
     """Aggregate: the three quartiles as an array. It holds a group's different values in memory, so use it on series."""
-    return F.percentile(value, list(QUARTILES.values()))
+    return f"percentile({value}, {literal(QUARTILES.values())})"
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """How often each non-null ``label`` occurs per group and ``column_name``, with its ``place`` by frequency."""
-    labels = df.unpivot(list(keys), list(columns), "column_name", "label").where(F.isnotnull("label"))
-    counts = labels.groupBy(*keys, "column_name", "label").agg(F.count("*").alias("n"))
-    return add_place(counts, [*keys, "column_name"], [F.desc("n"), "label"])
+    labels = df.unpivot(list(keys), list(columns), "column_name", "label").where("label IS NOT NULL")
+    counts = aggregate(labels, [*keys, "column_name", "label"], n="count(*)")
+    return add_place(counts, [*keys, "column_name"], "n DESC, label")
 
 
 def describe_series(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each series. For raw rows, use ``profile``."""
-    described = df.groupBy(*keys).agg(
-        F.count(column).alias("n"),
-        F.avg(column).alias("mean"),
-        F.stddev(column).alias("std"),
-        F.min(column).alias("minimum"),
-        *(quartiles(column)[place].alias(name) for place, name in enumerate(QUARTILES)),
-        F.max(column).alias("maximum"),
+    return aggregate(
+        df,
+        keys,
+        n=f"count({column})",
+        mean=f"avg({column})",
+        std=_settled_deviation(f"stddev({column})", column),
+        minimum=f"min({column})",
+        **_unpacked(quartiles(column)),
+        maximum=f"max({column})",
     )
-    return described.withColumn("std", _settled_deviation(F.col("std")))
 
 
 def profile(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -47,36 +47,29 @@ def profile(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataF
     counts over the sorted different values, which no task has to hold at once.
     """
     group = [*keys, "_column"]
-    value, copies = F.col("_value"), F.col("_copies")
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))).alias("_column", "_value")
-    counts = df.select(*keys, values).groupBy(*group, "_value").agg(F.count("*").alias("_copies"))
-    ranked = running_total(counts, group, "_value", F.when(value.isNotNull(), copies).otherwise(0), "_up_to")
-    totals = ranked.groupBy(*group).agg(
-        F.sum(copies).alias("n_rows"),
-        sum_or_zero(F.when(value.isNotNull(), copies)).alias("n"),
-        F.sum(value * copies).alias("_sum"),
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    cells = df.selectExpr(*keys, f"posexplode(array({values})) AS (_column, _value)")
+    counts = aggregate(cells, [*group, "_value"], _copies="count(*)")
+    filled = "if(_value IS NULL, 0, _copies)"
+    ranked = running_total(counts, group, "_value", filled, "_up_to")
+    mean = f"try_divide(sum(_value * _copies), sum({filled}))"
+    totals = aggregate(ranked, group, n_rows="sum(_copies)", n=f"sum({filled})", mean=mean)
+
+    def quantile(share: float) -> str:
+        position = f"{literal(share)} * (n - 1)"
+        below, above = (f"min(if(_up_to > {rounded}({position}), _value, NULL))" for rounded in ("floor", "ceil"))
+        return f"{below} + ({position} - floor({position})) * ({above} - {below})"
+
+    described = aggregate(
+        join_on_common(ranked, totals, "inner"),
+        [*group, "n_rows", "n"],
+        mean="max(mean)",
+        std=_settled_deviation("sqrt(try_divide(sum(_copies * pow(_value - mean, 2)), n - 1))", "_value"),
+        minimum="min(_value)",
+        **{name: quantile(share) for name, share in QUARTILES.items()},
+        maximum="max(_value)",
     )
-    mean = F.try_divide("_sum", "n")
-
-    def quantile(share: float) -> Column:
-        position = share * (F.col("n") - 1)
-        below, above = (F.min(F.when(F.col("_up_to") > rank, value)) for rank in (F.floor(position), F.ceil(position)))
-        return below + (position - F.floor(position)) * (above - below)
-
-    described = (
-        join_on_common(ranked, totals, "inner")
-        .groupBy(*group, "n_rows", "n")
-        .agg(
-            F.max(mean).alias("mean"),
-            F.sum(copies * (value - mean) * (value - mean)).alias("_squares"),
-            F.min(value).alias("minimum"),
-            *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-            F.max(value).alias("maximum"),
-        )
-    )
-    deviation = _settled_deviation(F.sqrt(F.try_divide("_squares", F.col("n") - 1)))
-    name = F.get(F.lit(list(columns)), "_column").alias("column_name")
-    return described.select(*keys, name, "n_rows", "n", "mean", deviation.alias("std"), "minimum", *QUARTILES, "maximum")
+    return described.selectExpr(*keys, f"{literal(columns)}[_column] AS column_name", f"* EXCEPT ({', '.join(group)})")
 
 
 def approximate_profile(df: DataFrame, keys: Sequence[str], column: str, rank_error: float = 0.001) -> DataFrame:
@@ -84,17 +77,14 @@ def approximate_profile(df: DataFrame, keys: Sequence[str], column: str, rank_er
 
     One pass: each input partition sends a small sketch per group. Every quartile is one of the group's own values.
     """
-    sketch = F.percentile_approx(column, list(QUARTILES.values()), round(1 / rank_error))
-    return (
-        df.where(F.isnotnull(column))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(column).alias("mean"),
-            F.min(column).alias("minimum"),
-            *(sketch[place].alias(name) for place, name in enumerate(QUARTILES)),
-            F.max(column).alias("maximum"),
-        )
+    return aggregate(
+        df.where(f"{column} IS NOT NULL"),
+        keys,
+        n="count(*)",
+        mean=f"avg({column})",
+        minimum=f"min({column})",
+        **_unpacked(f"percentile_approx({column}, {literal(QUARTILES.values())}, {round(1 / rank_error)})"),
+        maximum=f"max({column})",
     )
 
 
@@ -103,23 +93,24 @@ def box_stats(df: DataFrame, keys: Sequence[str], column: str, whisker: float =
 
     The fences lie ``whisker`` interquartile ranges beyond the outer quartiles; a value on a fence is inside.
     """
-    value, marks = F.col(column), F.col("_quartiles")
-    reach = whisker * (marks[2] - marks[0])
-    is_low, is_high = value < marks[0] - reach, value > marks[2] + reach
-    return (
-        with_stats(df, keys, {"_quartiles": quartiles(column)})
-        .groupBy(*keys)
-        .agg(
-            F.count(value).alias("n"),
-            *(F.max(marks[place]).alias(name) for place, name in enumerate(QUARTILES)),
-            F.min(F.when(~is_low, value)).alias("whisker_low"),
-            F.max(F.when(~is_high, value)).alias("whisker_high"),
-            F.count_if(is_low).alias("n_low"),
-            F.count_if(is_high).alias("n_high"),
-        )
+    reach = f"{literal(whisker)} * (_marks[2] - _marks[0])"
+    is_low, is_high = f"{column} < _marks[0] - {reach}", f"{column} > _marks[2] + {reach}"
+    return aggregate(
+        with_stats(df, keys, _marks=quartiles(column)),
+        keys,
+        n=f"count({column})",
+        **{name: f"max({mark})" for name, mark in _unpacked("_marks").items()},
+        whisker_low=f"min(if({is_low}, NULL, {column}))",
+        whisker_high=f"max(if({is_high}, NULL, {column}))",
+        n_low=f"count_if({is_low})",
+        n_high=f"count_if({is_high})",
     )
 
 
-def _settled_deviation(computed: Column) -> Column:
-    """Null for a single value, and exactly 0 for equal values, whatever rounding has left behind."""
-    return F.when(F.col("n") < 2, None).when(F.col("minimum") == F.col("maximum"), 0.0).otherwise(computed)
+def _unpacked(marks: str) -> dict[str, str]:
+    return {name: f"{marks}[{place}]" for place, name in enumerate(QUARTILES)}
+
+
+def _settled_deviation(computed: str, value: str) -> str:
+    """Aggregate: exactly 0 for equal values, whatever rounding has left behind. A single value keeps its null."""
+    return f"{computed} * int(min({value}) < max({value}))"

@@ -5,123 +5,134 @@ A vintage is a forecast as it was issued: it has an issue time beside the time `
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import time
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillcast.functions.numeric import expected_amount, round_half_even, sum_or_zero
-from tillcast.functions.parsing import parse_local_time, parse_utc_time
-from tillcast.operators.cleaning import fill_missing, filter_hours, normalize_types, snapshot_at
+from tillcast.functions.numeric import expected_amount, round_aggregate, round_half_even, sum_or_zero
+from tillcast.functions.parsing import parse_date, parse_local_time, parse_utc_time
+from tillcast.functions.sql import aggregate, derive
+from tillcast.operators.cleaning import distinct_rows, fill_missing, filter_hours
 from tillcast.operators.duplicates import keep_first
 from tillcast.operators.joins import join_covariates
 from tillcast.operators.series import add_daily_stats
-from tillcast.settings import DAYTIME_HOURS, HOURLY_WEATHER, LOCATION, SHOP
+from tillcast.settings import DAILY_WEATHER, DAYTIME_HOURS, HOURLY_WEATHER, LOCATION, SHOP
 
 NOON = time(12)
 
 _AT_TIME = (*LOCATION, "ds")
 _UTC_SUFFIX = " +0000 UTC"
-# Measures that observations give as whole numbers, and that forecasts are rounded to in order to match.
+_EXPECTED_RAIN = expected_amount("rain", "probability")
+
+# Features whose name or type differs from their column in the observations, and in the forecasts.
+_OBSERVED_AS = {
+    "humidity": "double(humidity)",
+    "wind_deg": "double(wind_deg)",
+    "clouds": "double(clouds_all)",
+    "clouds_all": "double(clouds_all)",
+    "rain": "rain_1h",
+}
+_FORECAST_AS = {"temp": "temperature", "clouds_all": "clouds", "rain": _EXPECTED_RAIN, "rain_1h": _EXPECTED_RAIN}
+
+# Measures that observations give as whole numbers, and that daily forecasts are rounded to in order to match.
 _WHOLE_MEASURES = ("humidity", "clouds", "wind_deg")
 _AVERAGED_MEASURES = ("temp", "humidity", "clouds", "wind_speed", "wind_deg")
 
 
-def noon_readings(history: DataFrame) -> DataFrame:
+def noon_readings(history: DataFrame, columns: Sequence[str] = DAILY_WEATHER) -> DataFrame:
     """The first-delivered 12:00:00 reading of each location and date ``ds``, and their count ``n_noon``."""
-    candidates = history.where(F.substring("dt_iso", 12, 2) == "12")
-    noon = snapshot_at(_timed(candidates), NOON).withColumnsRenamed({"rain_1h": "rain", "clouds_all": "clouds"})
+    noon = _observed(history.where(_stamped_at("dt_iso", NOON)), _stamp_date("dt_iso"), columns)
     return keep_first(noon, _AT_TIME, "reading_id", count_as="n_noon")
 
 
-def hourly_readings(history: DataFrame) -> DataFrame:
+def hourly_readings(history: DataFrame, columns: Sequence[str] = HOURLY_WEATHER) -> DataFrame:
     """The first-delivered reading of each location and clock time ``ds``, and their count ``n_readings``."""
-    return keep_first(_timed(history).where(F.isnotnull("ds")), _AT_TIME, "reading_id", count_as="n_readings")
+    timed = _observed(history, parse_local_time("dt_iso"), columns)
+    return keep_first(timed, _AT_TIME, "reading_id", count_as="n_readings")
 
 
 def hourly_conditions(history: DataFrame) -> DataFrame:
     """The hourly model's weather features per location and clock time, with a reading's missing values as 0."""
-    return fill_missing(hourly_readings(history).select(*_AT_TIME, *HOURLY_WEATHER), HOURLY_WEATHER)
+    return fill_missing(hourly_readings(history).drop("reading_id", "n_readings"), HOURLY_WEATHER)
 
 
 def attach_hourly_weather(hours: DataFrame, shops: DataFrame, conditions: DataFrame) -> DataFrame:
     """Add the ``hourly_conditions`` at each shop's location. Clock times are matched as written, in no time zone."""
-    joined = join_covariates(hours, [(shops.select(*SHOP, *LOCATION), SHOP), (conditions, _AT_TIME)])
-    return joined.select(*hours.columns, *HOURLY_WEATHER)
+    joined = join_covariates(hours, [(shops, SHOP), (conditions, _AT_TIME)])
+    return joined.selectExpr(*hours.columns, *HOURLY_WEATHER)
 
 
 def local_readings(history: DataFrame) -> DataFrame:
     """The first-delivered reading of each location and local time ``ds``, with missing values as 0."""
-    utc_time = parse_utc_time(F.replace("dt_iso", F.lit(" UTC")))
-    shifted = (
-        _timed(history)
-        .withColumn("utc_time", utc_time)
-        .withColumn("ds", F.col("utc_time") + F.expr("INTERVAL 1 SECOND") * F.col("timezone"))
-        .where(F.isnotnull("ds"))
-    )
-    first = keep_first(shifted, _AT_TIME, "reading_id")
-    return fill_missing(first.select(*_AT_TIME, "utc_time", *HOURLY_WEATHER), HOURLY_WEATHER)
+    in_utc = derive(history, utc_time=parse_utc_time("replace(dt_iso, ' UTC')"))
+    shifted = _observed(in_utc, "utc_time + INTERVAL 1 SECOND * timezone", ["utc_time", *HOURLY_WEATHER])
+    return fill_missing(keep_first(shifted, _AT_TIME, "reading_id").drop("reading_id"), HOURLY_WEATHER)
 
 
 def daytime_rain(history: DataFrame) -> DataFrame:
     """Each daytime reading's ``rain_1h`` beside the sum, mean and median of its day."""
-    daytime = filter_hours(hourly_readings(history), *DAYTIME_HOURS).select(*_AT_TIME, "rain_1h")
+    daytime = filter_hours(hourly_readings(history, ["rain_1h"]), *DAYTIME_HOURS).drop("reading_id", "n_readings")
     return add_daily_stats(daytime, LOCATION, "rain_1h", "rain")
 
 
 def hourly_slices(forecasts: DataFrame) -> DataFrame:
     """Forecast rows with typed UTC times and the names of the observed weather. Repeated rows are still there."""
-    in_utc = [F.substr(name, F.lit(20)) == _UTC_SUFFIX for name in ("forecast_dt_iso", "slice_dt_iso")]
-    slices = _slices(forecasts.where(in_utc[0] & in_utc[1]))
-    renamed = slices.withColumnsRenamed({"rain": "rain_1h", "clouds": "clouds_all"})
-    return renamed.select(*LOCATION, "issued_at", "ds", *HOURLY_WEATHER)
+    stamps = {"issued_at": "forecast_dt_iso", "ds": "slice_dt_iso"}
+    in_utc = forecasts.where(" AND ".join(f"substr({text}, 20) = '{_UTC_SUFFIX}'" for text in stamps.values()))
+    return in_utc.selectExpr(
+        *LOCATION,
+        *(f"{parse_local_time(text)} AS {name}" for name, text in stamps.items()),
+        *(f"{_FORECAST_AS.get(name, name)} AS {name}" for name in HOURLY_WEATHER),
+    ).where("issued_at IS NOT NULL AND ds IS NOT NULL")
 
 
 def vintages_by_day(forecasts: DataFrame, issue_hour: int = 0, hours: tuple[int, int] = DAYTIME_HOURS) -> DataFrame:
-    """Rounded daytime means and expected rain per location, ``issue_date`` and valid date ``ds``."""
-    days = _daytime_slices(forecasts, issue_hour, hours, _AVERAGED_MEASURES).groupBy(*LOCATION, "issue_date", "ds")
-    rounded = [
-        round_half_even(aggregate, 0 if name in _WHOLE_MEASURES else 2).alias(name)
-        for name, aggregate in _day_aggregates(_AVERAGED_MEASURES).items()
-    ]
-    return days.agg(*rounded, F.count("*").alias("n_slices"))
+    """Rounded daytime means and summed expected rain per location, ``issue_date`` and valid date ``ds``."""
+    slices = _daytime_slices(forecasts, issue_hour, hours, _AVERAGED_MEASURES)
+    rounded = {
+        name: round_aggregate(function, 0 if name in _WHOLE_MEASURES else 2)
+        for name, function in _day_aggregates(_AVERAGED_MEASURES).items()
+    }
+    return aggregate(slices, [*LOCATION, "issue_date", "date(ds) AS ds"], **rounded, n_slices="count(*)")
 
 
 def consensus_by_day(forecasts: DataFrame, issue_hour: int = 0, hours: tuple[int, int] = DAYTIME_HOURS) -> DataFrame:
     """Daytime means and summed expected rain per location and valid date ``ds``, over all issues together."""
     measures = (*_AVERAGED_MEASURES, "accumulated")
-    days = _daytime_slices(forecasts, issue_hour, hours, measures).groupBy(*_AT_TIME)
-    return days.agg(
-        F.min("issue_date").alias("first_issue"),
-        F.count_distinct("issue_date").alias("n_issues"),
-        *(aggregate.alias(name) for name, aggregate in _day_aggregates(measures).items()),
+    return aggregate(
+        _daytime_slices(forecasts, issue_hour, hours, measures),
+        [*LOCATION, "date(ds) AS ds"],
+        first_issue="min(issue_date)",
+        n_issues="count(DISTINCT issue_date)",
+        **_day_aggregates(measures),
     )
 
 
-def _timed(history: DataFrame) -> DataFrame:
-    measured = normalize_types(history, dict.fromkeys(("humidity", "wind_deg", "clouds_all"), "double"))
-    return measured.withColumn("ds", parse_local_time(F.col("dt_iso")))
+def _stamped_at(stamp: str, at: time) -> str:
+    """Whether a written time shows that time of day. Testing the text spares parsing all the other rows."""
+    return f"substr({stamp}, 11, 9) = ' {at.isoformat()}'"
 
 
-def _slices(forecasts: DataFrame) -> DataFrame:
-    typed = forecasts.withColumnRenamed("temperature", "temp").withColumns(
-        {
-            "issued_at": parse_local_time(F.col("forecast_dt_iso")),
-            "ds": parse_local_time(F.col("slice_dt_iso")),
-            "rain": expected_amount(F.col("rain"), F.col("probability")),
-        }
-    )
-    return typed.where(F.isnotnull("issued_at") & F.isnotnull("ds"))
+def _stamp_date(stamp: str) -> str:
+    return parse_date(f"substr({stamp}, 1, 10)")
 
 
-def _daytime_slices(forecasts: DataFrame, issue_hour: int, hours: tuple[int, int], measures: tuple[str, ...]) -> DataFrame:
-    """The different daytime rows of one daily issue. The text is tested first, to parse only what may be kept."""
-    candidates = forecasts.where(F.substring("forecast_dt_iso", 12, 2) == f"{issue_hour:02}")
-    kept = filter_hours(snapshot_at(_slices(candidates), time(issue_hour), "issued_at"), *hours)
-    once = kept.select(*_AT_TIME, F.col("issued_at").alias("issue_date"), *measures, "rain").distinct()
-    whole = {name: round_half_even(F.col(name)) for name in _WHOLE_MEASURES}
-    return once.withColumns({**whole, "ds": F.col("ds").cast("date")})
+def _observed(history: DataFrame, ds: str, columns: Sequence[str]) -> DataFrame:
+    values = (f"{_OBSERVED_AS.get(name, name)} AS {name}" for name in columns)
+    return history.selectExpr(*LOCATION, f"{ds} AS ds", "reading_id", *values).where("ds IS NOT NULL")
+
+
+def _daytime_slices(forecasts: DataFrame, issue_hour: int, hours: tuple[int, int], measures: Sequence[str]) -> DataFrame:
+    """The different daytime rows of one daily issue."""
+    values = [
+        f"{round_half_even(name) if name in _WHOLE_MEASURES else _FORECAST_AS.get(name, name)} AS {name}"
+        for name in (*measures, "rain")
+    ]
+    times = [f"{_stamp_date('forecast_dt_iso')} AS issue_date", f"{parse_local_time('slice_dt_iso')} AS ds"]
+    issues = forecasts.where(_stamped_at("forecast_dt_iso", time(issue_hour)))
+    return filter_hours(distinct_rows(issues, [*LOCATION, *times, *values]).where("issue_date IS NOT NULL"), *hours)
 
 
-def _day_aggregates(measures: tuple[str, ...]) -> dict[str, Column]:
-    return {**{name: F.avg(name) for name in measures}, "rain": sum_or_zero("rain")}
+def _day_aggregates(measures: Sequence[str]) -> dict[str, str]:
+    return {**{name: f"avg({name})" for name in measures}, "rain": sum_or_zero("rain")}

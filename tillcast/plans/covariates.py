@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.dates import flag_intervals
 from tillcast.functions.parsing import DAY_FIRST_DATE, parse_date, parse_percent, parse_utc_time
+from tillcast.functions.sql import aggregate, derive
 from tillcast.operators.cleaning import distinct_rows
 from tillcast.operators.joins import join_asof
 from tillcast.operators.series import upsample_ffill
 from tillcast.plans.revenue import daily_revenue
 from tillcast.session import output_folder
-from tillcast.settings import HARD_LOCKDOWNS, LOCATION, LOCKDOWNS, PARTIAL_LOCKDOWNS, SHOP
+from tillcast.settings import DISTRICT, HARD_LOCKDOWNS, LOCATION, LOCKDOWNS, PARTIAL_LOCKDOWNS, SHOP
 from tillcast.sources.csv_files import write_csv
 from tillcast.sources.tables import load_table
 
-DISTRICT = ("district_id",)
+UNEMPLOYMENT_RATES = ("unemp_district", "unemp_centre")
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``holiday`` flag per listed date. Where feasts share a date, the day off wins."""
-    return load_table(spark, data_dir, "holidays").groupBy("ds").agg(F.max("holiday").alias("holiday"))
+    return aggregate(load_table(spark, data_dir, "holidays"), ["ds"], holiday="max(holiday)")
 
 
 def inflation_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,9 @@ def climate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unemployment_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's monthly reports by the date from which they hold, with the rates as fractions."""
-    typed = load_table(spark, data_dir, "unemployment").select(
-        *DISTRICT,
-        parse_date(F.col("report_date"), DAY_FIRST_DATE).alias("ds"),
-        *(parse_percent(F.col(rate)).alias(rate) for rate in ("unemp_district", "unemp_centre")),
-    )
-    return distinct_rows(typed.where(F.isnotnull("ds")))
+    day = f"{parse_date('report_date', DAY_FIRST_DATE)} AS ds"
+    rates = [f"{parse_percent(rate)} AS {rate}" for rate in UNEMPLOYMENT_RATES]
+    return distinct_rows(load_table(spark, data_dir, "unemployment"), [*DISTRICT, day, *rates]).where("ds IS NOT NULL")
 
 
 def unemployment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +53,7 @@ def unemployment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unemployment_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``unemployment_by_day``, stored as CSV in ``unemployment_daily``. An unreadable rate is carried on as null."""
-    daily = unemployment_by_day(spark, data_dir).select(*DISTRICT, "ds", "reading_date", "unemp_district", "unemp_centre")
+    daily = unemployment_by_day(spark, data_dir).select(*DISTRICT, "ds", "reading_date", *UNEMPLOYMENT_RATES)
     return write_csv(daily, f"{output_folder(spark, output_dir)}/unemployment_daily")
 
 
@@ -69,8 +66,8 @@ def step_covariates_asof(spark: SparkSession, data_dir: str, output_dir: str | N
     def attach(days: DataFrame, readings: DataFrame, keys: tuple[str, ...], value: str, label: str) -> DataFrame:
         series = readings.select(*keys, "ds", value)
         held = join_asof(days, series, keys, extend=True, date_as=f"{label}_date", current_as="is_current")
-        plain = F.when(F.col("is_current"), F.col(value)).alias(value)
-        return held.select(*days.columns, f"{label}_date", plain, F.col(value).alias(f"{label}_extended"))
+        plain = f"if(is_current, {value}, NULL) AS {value}"
+        return held.selectExpr(*days.columns, f"{label}_date", plain, f"{value} AS {label}_extended")
 
     districts = load_table(spark, data_dir, "shops").select(*SHOP, *DISTRICT)
     days = daily_revenue(spark, data_dir).select(*SHOP, "ds").join(districts, list(SHOP), "left")
@@ -82,16 +79,13 @@ def step_covariates_asof(spark: SparkSession, data_dir: str, output_dir: str | N
 def lockdown_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's revenue with 0/1 flags for hard lockdown, partial lockdown and either."""
     periods = {"hard_lock": HARD_LOCKDOWNS, "partial_lock": PARTIAL_LOCKDOWNS, "cov_lock": LOCKDOWNS}
-    flags = {name: flag_intervals(F.col("ds"), intervals) for name, intervals in periods.items()}
-    return daily_revenue(spark, data_dir).drop("n_lines").withColumns(flags)
+    flags = {name: flag_intervals("ds", intervals) for name, intervals in periods.items()}
+    return derive(daily_revenue(spark, data_dir).drop("n_lines"), **flags)
 
 
 def daily_foot_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passers-by per location and UTC day. A measurement delivered twice counts once."""
     measurements = distinct_rows(load_table(spark, data_dir, "foot_traffic"))
-    dated = measurements.withColumn("ds", parse_utc_time(F.col("time_of_measurement")).cast("date"))
-    return (
-        dated.where(F.isnotnull("ds"))
-        .groupBy(*LOCATION, "ds")
-        .agg(F.sum("pedestrians_count").alias("pedestrians"), F.count("*").alias("n_measurements"))
-    )
+    day = f"date({parse_utc_time('time_of_measurement')}) AS ds"
+    days = aggregate(measurements, [*LOCATION, day], pedestrians="sum(pedestrians_count)", n_measurements="count(*)")
+    return days.where("ds IS NOT NULL")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.dates import lead_day
+from tillcast.functions.sql import derive
 from tillcast.operators.cleaning import conform_columns, distinct_rows
 from tillcast.operators.joins import attach_actuals
 from tillcast.operators.metrics import (
@@ -28,11 +28,11 @@ _AS_FORECAST = {"estimate_low": "yhat_lower", "estimate": "yhat", "estimate_high
 
 def estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each estimate beside the actual revenue, with its errors and their running means along the sheet."""
-    return running_errors(_with_actuals(spark, data_dir), _SHEET).select(
+    return running_errors(_with_actuals(spark, data_dir), _SHEET).selectExpr(
         *_SHEET,
         "ds",
         "lead_day",
-        F.col("yhat").alias("estimate"),
+        "yhat AS estimate",
         "y_true",
         "error",
         "abs_error",
@@ -67,4 +67,4 @@ def compare_planners(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different estimates under the column names of a forecast. Closed days and outliers have no actual."""
     estimates = conform_columns(distinct_rows(load_table(spark, data_dir, "planner_estimates")), rename=_AS_FORECAST)
-    return attach_actuals(estimates.withColumn("lead_day", lead_day("origin", "ds")), regular_days(spark, data_dir), SHOP)
+    return attach_actuals(derive(estimates, lead_day=lead_day("origin", "ds")), regular_days(spark, data_dir), SHOP)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import to_cents, to_euros
-from tillcast.operators.cleaning import filter_outliers, union_tables
+from tillcast.functions.sql import derive, literal
+from tillcast.operators.cleaning import filter_outliers, normalize_types, union_tables
 from tillcast.operators.correlation import correlation_matrix, rank_categories, rank_features
 from tillcast.operators.distributions import binned_kernel_density, density_grid, histogram, kernel_density
 from tillcast.operators.revenue import regular_hours
@@ -26,47 +26,40 @@ def revenue_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
     raw = materialize(daily_revenue(spark, data_dir).drop("n_lines"))
     cleaned = filter_outliers(raw, "y", *REPORT_LIMITS, inclusive=False)
     write_csv(cleaned, f"{output_folder(spark, output_dir)}/cleaned_revenue")
-    stages = union_tables([raw.withColumn("stage", F.lit("raw")), cleaned.withColumn("stage", F.lit("cleaned"))])
+    stages = union_tables([derive(raw, stage="'raw'"), derive(cleaned, stage="'cleaned'")])
     return describe_series(stages, [*SHOP, "stage"], "y")
 
 
 def revenue_histogram(spark: SparkSession, data_dir: str, bins: int = 15) -> DataFrame:
     """Each shop's trading days counted in equal-width bins of revenue, outliers included."""
-    cents = daily_revenue(spark, data_dir).withColumn("cents", to_cents(F.col("y")))
-    lo, width, number = F.col("lo"), F.col("hi") - F.col("lo"), F.col("bin")
-    return histogram(cents, SHOP, ["cents"], bins).select(
-        *SHOP,
-        "bin",
-        to_euros(lo + (number - 1) * width / bins).alias("bin_low"),
-        to_euros(lo + number * width / bins).alias("bin_high"),
-        "n",
-    )
+    counts = histogram(derive(daily_revenue(spark, data_dir), cents=to_cents("y")), SHOP, ["cents"], bins)
+    low, high = (to_euros(f"lo + {steps} * (hi - lo) / {bins}") for steps in ("(bin - 1)", "bin"))
+    return counts.selectExpr(*SHOP, "bin", f"{low} AS bin_low", f"{high} AS bin_high", "n")
 
 
 def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
     """Coarse histograms of each shop's revenue and daily features, to choose how to scale them."""
     columns = ["y", *DAILY_FEATURES]
-    days = training_days(spark, data_dir).select(*SHOP, *(F.col(name).cast("double") for name in columns))
+    days = normalize_types(training_days(spark, data_dir), dict.fromkeys(columns, "double"))
     return histogram(days, SHOP, columns, bins)
 
 
 def revenue_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """A smooth density curve of each shop's daily revenue, outliers included."""
     curves = kernel_density(daily_revenue(spark, data_dir), SHOP, "y", points)
-    density = F.when(F.col("density") < _NEGLIGIBLE_DENSITY, 0.0).otherwise(F.col("density"))
-    return curves.select(*SHOP, "point_no", "x", "bandwidth", density.alias("density"))
+    return derive(curves.drop("n"), density=f"if(density < {literal(_NEGLIGIBLE_DENSITY)}, 0, density)")
 
 
 def revenue_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of each shop's cleaned daily revenue. It is worked out in cents, so the fences are exact."""
     cleaned = filter_outliers(daily_revenue(spark, data_dir), "y", *REPORT_LIMITS, inclusive=False)
-    boxes = box_stats(cleaned.withColumn("cents", to_cents(F.col("y"))), SHOP, "cents")
-    return boxes.withColumns({name: to_euros(F.col(name)) for name in (*QUARTILES, "whisker_low", "whisker_high")})
+    boxes = box_stats(derive(cleaned, cents=to_cents("y")), SHOP, "cents")
+    return derive(boxes, **{name: to_euros(name) for name in (*QUARTILES, "whisker_low", "whisker_high")})
 
 
 def revenue_density_grid(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The whole chain's regular trading days counted on a grid of date and revenue, for a heat map."""
-    points = regular_days(spark, data_dir).select(F.unix_date("ds").alias("date"), to_cents(F.col("y")).alias("revenue"))
+    points = regular_days(spark, data_dir).selectExpr("unix_date(ds) AS date", f"{to_cents('y')} AS revenue")
     return density_grid(materialize(points), "date", "revenue", (bins, bins))
 
 
@@ -77,7 +70,7 @@ def approx_line_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_revenue_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """The whole chain's density of revenue for each trading hour, within 1% of each curve's peak."""
-    hours = regular_hours(hourly_revenue(spark, data_dir)).withColumn("hour_of_day", F.hour("ds"))
+    hours = derive(regular_hours(hourly_revenue(spark, data_dir)), hour_of_day="hour(ds)")
     return binned_kernel_density(hours, ["hour_of_day"], "y", points)
 
 
@@ -101,5 +94,5 @@ def rain_measure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_code_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each noon weather code as a 0/1 feature, placed by its correlation with the shop's revenue."""
     days = attach_features(daily_revenue(spark, data_dir), data_dir, ["weather_id", "n_noon"])
-    observed = days.where(F.isnotnull("n_noon"))
+    observed = days.where("n_noon IS NOT NULL")
     return rank_categories(observed, SHOP, "y", "weather_id").withColumnRenamed("n", "n_days")

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.dates import flag_intervals
 from tillcast.operators.cleaning import fill_missing, require_unique, snapshot_at
@@ -16,10 +15,9 @@ from tillcast.operators.encoding import bin_column, one_hot, scale_minmax, scale
 from tillcast.operators.joins import join_covariates
 from tillcast.operators.weather import NOON, attach_hourly_weather, daytime_rain, hourly_conditions, noon_readings
 from tillcast.plans import covariates
-from tillcast.plans.covariates import DISTRICT
 from tillcast.plans.revenue import daily_revenue, hourly_revenue, regular_days
 from tillcast.session import output_folder
-from tillcast.settings import DAILY_FEATURES, DAILY_WEATHER, LOCATION, LOCKDOWNS, SHOP, TEMPERATURE_EDGES
+from tillcast.settings import DAILY_FEATURES, DAILY_WEATHER, DISTRICT, LOCATION, LOCKDOWNS, SHOP, TEMPERATURE_EDGES
 from tillcast.sources.csv_files import write_csv
 from tillcast.sources.tables import load_table
 
@@ -29,11 +27,11 @@ CANDIDATE_FEATURES = """
 RAIN_MEASURES = ("rain_1h", "sum_rain", "mean_rain", "median_rain")
 UNIT_RANGE_FEATURES = (*DAILY_WEATHER, "unemp_district", "consumption_climate")
 
-_NOON_DETAILS = ("feels_like", "pressure", "wind_gust", "weather_id", "weather_main", "n_noon")
+_NOON_FEATURES = (*DAILY_WEATHER, "feels_like", "pressure", "wind_gust", "weather_id", "weather_main")
 
 
 def _noon_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return noon_readings(load_table(spark, data_dir, "weather_history"))
+    return noon_readings(load_table(spark, data_dir, "weather_history"), _NOON_FEATURES)
 
 
 def _rain_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,30 +40,33 @@ def _rain_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Where the daily features come from: the table, its keys beside the date, and the features that it offers.
 _DAILY_SOURCES = (
-    (covariates.holiday_calendar, (), {"holiday"}),
-    (covariates.inflation_readings, (), {"inflation_rate"}),
-    (covariates.climate_by_day, (), {"consumption_climate"}),
-    (covariates.unemployment_by_day, DISTRICT, {"unemp_district", "unemp_centre"}),
-    (_noon_weather, LOCATION, {*DAILY_WEATHER, *_NOON_DETAILS}),
-    (_rain_by_day, LOCATION, set(RAIN_MEASURES)),
-    (covariates.daily_foot_traffic, LOCATION, {"pedestrians"}),
+    (covariates.holiday_calendar, (), ("holiday",)),
+    (covariates.inflation_readings, (), ("inflation_rate",)),
+    (covariates.climate_by_day, (), ("consumption_climate",)),
+    (covariates.unemployment_by_day, DISTRICT, covariates.UNEMPLOYMENT_RATES),
+    (_noon_weather, LOCATION, (*_NOON_FEATURES, "n_noon")),
+    (_rain_by_day, LOCATION, RAIN_MEASURES),
+    (covariates.daily_foot_traffic, LOCATION, ("pedestrians",)),
 )
+# Features that are known for every date. An unlisted date is no holiday.
+CALENDAR_FEATURES = {"holiday": "coalesce(holiday, 0)", "cov_lock": flag_intervals("ds", LOCKDOWNS)}
+
+
+def attach_places(df: DataFrame, data_dir: str) -> DataFrame:
+    """Add each shop's ``location_id`` and ``district_id``, null for a shop that the register lacks."""
+    places = load_table(df.sparkSession, data_dir, "shops").selectExpr(*SHOP, *LOCATION, *DISTRICT)
+    return join_covariates(df, [(places, SHOP)])
 
 
 def attach_features(days: DataFrame, data_dir: str, features: Sequence[str]) -> DataFrame:
-    """Add the named features to rows with ``shop_id`` and ``ds``. Only the tables needed are read.
-
-    Gaps stay null, except that an unlisted date is no holiday.
-    """
-    spark = days.sparkSession
-    needed = [(load, keys, sorted(offered & set(features))) for load, keys, offered in _DAILY_SOURCES]
-    tables = [(load(spark, data_dir).select(*keys, "ds", *names), [*keys, "ds"]) for load, keys, names in needed if names]
-    if any(keys and names for _, keys, names in needed):
-        tables.insert(0, (load_table(spark, data_dir, "shops").select(*SHOP, *LOCATION, *DISTRICT), SHOP))
-    joined = join_covariates(days, tables).withColumn("cov_lock", flag_intervals(F.col("ds"), LOCKDOWNS))
-    if "holiday" in features:
-        joined = fill_missing(joined, ["holiday"])
-    return joined.select(*days.columns, *features)
+    """Add the named features to rows with ``shop_id`` and ``ds``. Gaps stay null. Only the tables needed are read."""
+    tables = []
+    for load, keys, offered in _DAILY_SOURCES:
+        if names := [name for name in offered if name in features]:
+            tables.append((load(days.sparkSession, data_dir).selectExpr(*keys, "ds", *names), [*keys, "ds"]))
+    placed = attach_places(days, data_dir) if any(on != ["ds"] for _, on in tables) else days
+    values = (f"{CALENDAR_FEATURES.get(name, name)} AS {name}" for name in features)
+    return join_covariates(placed, tables).selectExpr(*days.columns, *values)
 
 
 def training_days(spark: SparkSession, data_dir: str, features: Sequence[str] = DAILY_FEATURES) -> DataFrame:

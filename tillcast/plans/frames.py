@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_anchor
+from tillcast.functions.sql import literal, one_of
 from tillcast.operators.cleaning import distinct_rows, fill_missing, union_tables
 from tillcast.operators.joins import join_asof
 from tillcast.operators.revenue import revenue_by_hour
@@ -29,13 +29,13 @@ from tillcast.operators.splits import (
 )
 from tillcast.operators.weather import hourly_slices, vintages_by_day
 from tillcast.plans import covariates
-from tillcast.plans.covariates import DISTRICT
-from tillcast.plans.features import attach_features
+from tillcast.plans.features import CALENDAR_FEATURES, attach_features, attach_places
 from tillcast.plans.revenue import regular_days
 from tillcast.settings import (
     BACKTEST_ORIGINS,
     DAILY_FEATURES,
     DAILY_WEATHER,
+    DISTRICT,
     HORIZON_DAYS,
     HOURLY_WEATHER,
     LOCATION,
@@ -45,7 +45,6 @@ from tillcast.settings import (
 )
 from tillcast.sources.tables import load_table
 
-_KNOWN_AHEAD = ("holiday", "cov_lock")
 # Indicators that hold their last published value over the horizon: the table of readings and its keys.
 _LAST_PUBLISHED = {
     "inflation_rate": (covariates.inflation_readings, ()),
@@ -62,30 +61,30 @@ def forecast_origins(spark: SparkSession, data_dir: str, origins: Sequence[date]
 def split_edges(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN, rows: int = HORIZON_DAYS) -> DataFrame:
     """Each shop's last training rows and first test rows around the origin, for checking a split by eye."""
     sides = split_at(regular_days(spark, data_dir), [origin])
-    edges = slice_series(sides, [*SHOP, "side"], rows, from_end=F.col("side") == "train")
-    return edges.select(*SHOP, "ds", "side", "row_no", "y")
+    edges = slice_series(sides, [*SHOP, "side"], rows, from_end="side = 'train'")
+    return edges.selectExpr(*SHOP, "ds", "side", "row_no", "y")
 
 
 def rolling_cutoffs(spark: SparkSession, data_dir: str, before: date = SUMMER_ORIGIN) -> DataFrame:
     """Each shop's cross-validation folds within the history ``before`` a date, for the short and the long scheme."""
-    history = regular_days(spark, data_dir).where(F.col("ds") < before)
+    history = regular_days(spark, data_dir).where(f"ds < {literal(before)}")
     return union_tables(
-        rolling_folds(history, SHOP, scheme).select(*SHOP, F.lit(name).alias("scheme"), "cutoff", "n_train", "n_test")
+        rolling_folds(history, SHOP, scheme).selectExpr(*SHOP, f"'{name}' AS scheme", "cutoff", "n_train", "n_test")
         for name, scheme in FOLD_SCHEMES.items()
     )
 
 
 def daily_future_frame(spark: SparkSession, data_dir: str, origins: Sequence[date] = BACKTEST_ORIGINS) -> DataFrame:
     """The 16 days to predict for each shop and usable origin, with all daily features as they were known then."""
-    usable = valid_origins(forecast_origins(spark, data_dir, origins)).select(*SHOP, "origin", "cap")
+    usable = valid_origins(forecast_origins(spark, data_dir, origins)).selectExpr(*SHOP, "origin", "cap")
     frame = days_ahead(usable, data_dir, DAILY_FEATURES, origins)
-    return frame.select(*SHOP, "origin", "ds", "lead_day", "cap", *DAILY_FEATURES)
+    return frame.selectExpr(*SHOP, "origin", "ds", "lead_day", "cap", *DAILY_FEATURES)
 
 
 def hourly_future_frame(spark: SparkSession, data_dir: str, days: Sequence[date] = BACKTEST_ORIGINS) -> DataFrame:
     """The opening hours to predict for each shop that traded on a target day, with the previous morning's forecast."""
-    lines = load_table(spark, data_dir, "till_lines").where(F.col("order_date").isin(*days))
-    targets = revenue_by_hour(lines, SHOP).select(*SHOP, F.col("ds").cast("date").alias("origin")).distinct()
+    lines = load_table(spark, data_dir, "till_lines").where(one_of("order_date", days))
+    targets = distinct_rows(revenue_by_hour(lines, SHOP), [*SHOP, "date(ds) AS origin"])
     return hours_ahead(targets, data_dir, days).drop("origin")
 
 
@@ -103,16 +102,17 @@ def days_ahead(
     spark = splits.sparkSession
     frame = splits
     if set(features) & {*DAILY_WEATHER, "unemp_district"}:
-        frame = _with_places(frame, data_dir)
+        frame = attach_places(frame, data_dir)
     for name in (name for name in features if name in _LAST_PUBLISHED):
         load, keys = _LAST_PUBLISHED[name]
-        published = load(spark, data_dir).select(*keys, "ds", name).where(F.isnotnull(name))
-        frame = fill_missing(join_asof(frame, published, keys, on=F.date_sub("origin", 1), extend=True), [name])
-    frame = attach_features(future_days(frame, horizon), data_dir, [name for name in features if name in _KNOWN_AHEAD])
+        published = load(spark, data_dir).selectExpr(*keys, "ds", name).where(f"{name} IS NOT NULL")
+        frame = fill_missing(join_asof(frame, published, keys, on="date_sub(origin, 1)", extend=True), [name])
+    known_ahead = [name for name in features if name in CALENDAR_FEATURES]
+    frame = attach_features(future_days(frame, horizon), data_dir, known_ahead)
     if set(features) & set(DAILY_WEATHER):
         vintages = vintages_by_day(_forecasts_issued_on(spark, data_dir, origins))
-        frame = select_vintage(frame, vintages, LOCATION, "issue_date", F.col("origin"))
-    return frame.select(*splits.columns, "ds", "lead_day", *features)
+        frame = select_vintage(frame, vintages, LOCATION, "issue_date", "origin")
+    return frame.selectExpr(*splits.columns, "ds", "lead_day", *features)
 
 
 def hours_ahead(splits: DataFrame, data_dir: str, days: Sequence[date], issue_hour: int = MORNING_ISSUE_HOUR) -> DataFrame:
@@ -121,15 +121,10 @@ def hours_ahead(splits: DataFrame, data_dir: str, days: Sequence[date], issue_ho
     Their weather is the forecast issued at ``issue_hour`` of the day before.
     """
     forecasts = _forecasts_issued_on(splits.sparkSession, data_dir, [day - timedelta(days=1) for day in days])
-    issue = day_anchor(F.col("origin"), days=-1, hour=issue_hour)
-    hours = future_hours(_with_places(splits, data_dir))
+    issue = day_anchor("origin", days=-1, hour=issue_hour)
+    hours = future_hours(attach_places(splits, data_dir))
     frame = select_vintage(hours, distinct_rows(hourly_slices(forecasts)), LOCATION, "issued_at", issue)
-    return frame.select(*splits.columns, "ds", "issued_at", *HOURLY_WEATHER)
-
-
-def _with_places(df: DataFrame, data_dir: str) -> DataFrame:
-    places = load_table(df.sparkSession, data_dir, "shops").select(*SHOP, *LOCATION, *DISTRICT)
-    return df.join(places, list(SHOP), "left")
+    return frame.selectExpr(*splits.columns, "ds", "issued_at", *HOURLY_WEATHER)
 
 
 def _forecasts_issued_on(spark: SparkSession, data_dir: str, days: Sequence[date] | None) -> DataFrame:

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillcast.functions.sql import aggregate
 from tillcast.operators.cleaning import union_tables
 from tillcast.operators.revenue import revenue_by_day
 from tillcast.session import materialize, output_folder
 from tillcast.settings import SHOP
-from tillcast.sources.bucket import ACCEPTED, ORDER_FIELDS, file_layouts, holiday_lines, indicator_readings, order_lines
+from tillcast.sources.bucket import (
+    IS_ACCEPTED,
+    ORDER_FIELDS,
+    file_layouts,
+    holiday_lines,
+    indicator_readings,
+    order_lines,
+)
 from tillcast.sources.csv_files import write_csv
 from tillcast.sources.snapshots import write_snapshot
 from tillcast.sources.tables import load_table
@@ -23,23 +30,22 @@ def ingest_order_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir)
     lines = materialize(order_lines(load_table(spark, data_dir, "bucket_files")))
-    is_good = F.col("status") == ACCEPTED
-    accepted = write_snapshot(lines.where(is_good).drop("line"), f"{folder}/order_lines")
-    rejected = write_snapshot(lines.where(~is_good).drop(*ORDER_FIELDS.values()), f"{folder}/quarantine")
+    accepted = write_snapshot(lines.where(IS_ACCEPTED).drop("line"), f"{folder}/order_lines")
+    rejected = write_snapshot(lines.where(f"NOT {IS_ACCEPTED}").drop(*ORDER_FIELDS.values()), f"{folder}/quarantine")
     return union_tables([accepted, rejected.drop("line")])
 
 
 def order_files_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each shop's daily revenue from the good lines of all its order files, stored as CSV in ``daily_revenue``."""
-    lines = order_lines(load_table(spark, data_dir, "bucket_files")).where(F.col("status") == ACCEPTED)
-    daily = revenue_by_day(lines, SHOP, F.count_distinct("file_id").alias("n_files"))
+    lines = order_lines(load_table(spark, data_dir, "bucket_files")).where(IS_ACCEPTED)
+    daily = revenue_by_day(lines, SHOP, n_files="count(DISTINCT file_id)")
     return write_csv(daily, f"{output_folder(spark, output_dir)}/daily_revenue")
 
 
 def ingest_holiday_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's own holidays. Where its lists disagree about a date, the day off wins."""
     lines = holiday_lines(load_table(spark, data_dir, "bucket_files"))
-    return lines.groupBy(*SHOP, "ds").agg(F.max("holiday").alias("holiday"), F.count("*").alias("n_lines"))
+    return aggregate(lines, [*SHOP, "ds"], holiday="max(holiday)", n_lines="count(*)")
 
 
 def ingest_covariate_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.dates import calendar_columns
 from tillcast.functions.numeric import sum_or_zero, to_euros
+from tillcast.functions.sql import derive
 from tillcast.operators.cleaning import clean_records, filter_outliers
 from tillcast.operators.joins import join_on_common
 from tillcast.operators.revenue import calendar_leaves, calendar_subtotals, revenue_by_day, revenue_by_hour
@@ -30,8 +30,7 @@ CLEAN_LINE_TYPES = {
 
 def clean_till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different complete till lines that sell something at a plausible price."""
-    price = F.col("item_price")
-    rules = [F.col("quantity") > 0, price > 0, price < LINE_PRICE_LIMIT]
+    rules = ["quantity > 0", "item_price > 0", f"item_price < {LINE_PRICE_LIMIT}"]
     return clean_records(load_table(spark, data_dir, "till_lines"), CLEAN_LINE_TYPES, rules)
 
 
@@ -52,8 +51,8 @@ def regular_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_calendar(spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:
     """Every day of the period for every shop, with its labels. Days without trade have a revenue of 0."""
-    daily = daily_revenue(spark, data_dir).select(*SHOP, "ds", F.col("y").alias("revenue"))
-    return complete_calendar(daily, SHOP, start, end, flag="traded").withColumns(calendar_columns(F.col("ds")))
+    daily = daily_revenue(spark, data_dir).selectExpr(*SHOP, "ds", "y AS revenue")
+    return derive(complete_calendar(daily, SHOP, start, end, flag="traded"), **calendar_columns("ds"))
 
 
 def revenue_hierarchy(spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:
@@ -71,18 +70,16 @@ def revenue_snapshot_check(spark: SparkSession, data_dir: str, grace_days: int =
 
     One scan of the till lines gives both the current figures and the snapshot.
     """
-    timely = F.datediff(F.col("uploaded_at").cast("date"), "order_date") <= grace_days
+    timely = f"datediff(date(uploaded_at), order_date) <= {grace_days}"
     both = revenue_by_day(
         load_table(spark, data_dir, "till_lines"),
         SHOP,
-        to_euros(sum_or_zero(F.when(timely, F.col("item_price")))).alias("snapshot_y"),
-        F.count_if(timely).alias("snapshot_lines"),
+        snapshot_y=to_euros(sum_or_zero("item_price", where=timely)),
+        snapshot_lines=f"count_if({timely})",
     )
     places = load_table(spark, data_dir, "shops").select(*SHOP, "location_id")
     days = materialize(both.join(places, list(SHOP), "left"))
-    current = days.select(*SHOP, "ds", "location_id", "y")
-    snapshot = days.where(F.col("snapshot_lines") > 0).select(
-        *SHOP, "ds", "location_id", F.col("snapshot_y").alias("y"), "snapshot_lines"
-    )
-    matched = F.isnotnull("snapshot_lines").alias("matched")
-    return join_on_common(current, snapshot).select(*current.columns, matched, "snapshot_lines")
+    day = (*SHOP, "ds", "location_id")
+    snapshot = days.where("snapshot_lines > 0").selectExpr(*day, "snapshot_y AS y", "snapshot_lines")
+    compared = join_on_common(days.selectExpr(*day, "y"), snapshot)
+    return compared.selectExpr(*day, "y", "snapshot_lines IS NOT NULL AS matched", "snapshot_lines")

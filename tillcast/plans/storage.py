@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillcast.functions.dates import between_dates
 from tillcast.functions.numeric import sum_or_zero, to_euros
+from tillcast.functions.sql import aggregate, derive, literal
 from tillcast.session import materialize, output_folder
 from tillcast.settings import REPORT_END, REPORT_START, SHOP
 from tillcast.sources.snapshots import cached_query
@@ -24,24 +26,27 @@ def warehouse_load(spark: SparkSession, data_dir: str, table: str | None = None,
     """
     table = table or f"yearly_revenue_{uuid.uuid4().hex}"
     location = f"{output_folder(spark, output_dir)}/{table}"
-    batch = F.when(F.year("uploaded_at") < REPORT_END.year, "history").otherwise("recent").alias("batch")
-    years = [
-        sum_or_zero(F.when(F.year("order_date") == year, F.col("item_price"))).alias(str(year))
+    batch = f"if(year(uploaded_at) < {REPORT_END.year}, 'history', 'recent') AS batch"
+    years = {
+        str(year): sum_or_zero("item_price", where=between_dates("order_date", date(year, 1, 1), date(year, 12, 31)))
         for year in range(REPORT_START.year, REPORT_END.year + 1)
-    ]
-    lines = load_table(spark, data_dir, "till_lines").where(F.col("order_date").between(REPORT_START, REPORT_END))
-    batches = materialize(lines.groupBy(batch, *SHOP).agg(*years))
+    }
+    lines = load_table(spark, data_dir, "till_lines").where(between_dates("order_date", REPORT_START, REPORT_END))
+    batches = materialize(aggregate(lines, [batch, *SHOP], **years))
     for name, replace in (("recent", True), ("history", True), ("recent", False)):
-        write_table(batches.where(F.col("batch") == name), table, replace, location)
+        write_table(batches.where(f"batch = '{name}'"), table, replace, location)
     return read_table(spark, table)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's revenue, lines and trading days per calendar month."""
-    lines = load_table(spark, data_dir, "till_lines").where(F.isnotnull("order_date"))
-    days = lines.groupBy(*SHOP, "order_date").agg(F.sum("item_price").alias("cents"), F.count("*").alias("n_lines"))
-    return days.groupBy(*SHOP, F.trunc("order_date", "month").alias("month_start")).agg(
-        to_euros(sum_or_zero("cents")).alias("revenue"), F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_days")
+    lines = load_table(spark, data_dir, "till_lines").where("order_date IS NOT NULL")
+    return aggregate(
+        aggregate(lines, [*SHOP, "order_date"], cents="sum(item_price)", n_lines="count(*)"),
+        [*SHOP, "trunc(order_date, 'month') AS month_start"],
+        revenue=to_euros(sum_or_zero("cents")),
+        n_lines="sum(n_lines)",
+        n_days="count(*)",
     )
 
 
@@ -54,7 +59,7 @@ def cached_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str |
 
     ask()
     answer, from_cache = ask()
-    return answer.withColumn("from_cache", F.lit(from_cache))
+    return derive(answer, from_cache=literal(from_cache))
 
 
 def merge_late_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,9 +69,9 @@ def merge_late_revenue(spark: SparkSession, data_dir: str, output_dir: str | Non
     the newest batch, which is offered once more at the end, changes nothing. All batches come from one scan.
     """
     view = DailyRevenueView(spark, f"{output_folder(spark, output_dir)}/daily_revenue")
-    lines = load_table(spark, data_dir, "till_lines").withColumn("upload_year", F.year("uploaded_at"))
+    lines = derive(load_table(spark, data_dir, "till_lines"), upload_year="year(uploaded_at)")
     changes = materialize(view.summarize(lines, "upload_year"))
     years = sorted(row.upload_year for row in changes.select("upload_year").distinct().collect())
     for year in years + years[-1:]:
-        view.table.merge(changes.where(F.col("upload_year") == year).drop("upload_year"), year)
+        view.table.merge(changes.where(f"upload_year = {year}").drop("upload_year"), year)
     return view.read().select(*SHOP, "ds", "y", "n_lines", "n_batches", "last_upload")

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.dates import lead_day
 from tillcast.functions.numeric import sum_or_zero, to_cents, to_euros
+from tillcast.functions.sql import aggregate, derive
 from tillcast.operators.cleaning import distinct_rows, fill_missing
 from tillcast.operators.duplicates import flag_duplicates, original_ids
 from tillcast.operators.joins import join_covariates
@@ -35,8 +35,7 @@ SKILL_FEATURES = ("temp", "humidity", "clouds", "wind_speed", "rain")
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One noon reading per location and day: the first delivered, with its nulls. No other hour stands in."""
-    noon = noon_readings(load_table(spark, data_dir, "weather_history"))
-    return noon.select(*LOCATION, "ds", "reading_id", *DAILY_WEATHER, "weather_id", "weather_main", "n_noon")
+    return noon_readings(load_table(spark, data_dir, "weather_history"), [*DAILY_WEATHER, "weather_id", "weather_main"])
 
 
 def daytime_rain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +52,9 @@ def weather_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each reading that repeats a location and time, and whether it is a plain copy of an earlier one."""
     history = load_table(spark, data_dir, "weather_history")
     repeats = flag_duplicates(history.select("reading_id", *LOCATION, "dt"), [*LOCATION, "dt"], "reading_id")
-    originals = original_ids(history, "reading_id").withColumn("is_copy", F.lit(False))
-    flagged = repeats.join(originals, "reading_id", "left").fillna({"is_copy": True})
-    return flagged.withColumn("occurrence", F.col("occurrence").cast("int"))
+    originals = derive(original_ids(history, "reading_id"), is_copy="false")
+    flagged = repeats.join(originals, "reading_id", "left")
+    return derive(flagged, occurrence="int(occurrence)", is_copy="coalesce(is_copy, true)")
 
 
 def weather_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +69,18 @@ def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop and year, the sales hours with no reading or with several, and what a plain join would count twice."""
-    readings = hourly_readings(load_table(spark, data_dir, "weather_history")).select(*LOCATION, "ds", "n_readings")
+    readings = hourly_readings(load_table(spark, data_dir, "weather_history"), columns=())
     hours = join_covariates(
         hourly_revenue(spark, data_dir), [(load_table(spark, data_dir, "shops"), SHOP), (readings, [*LOCATION, "ds"])]
     )
-    surplus = F.col("n_readings") - 1
-    return hours.groupBy(*SHOP, F.year("ds").alias("cal_year")).agg(
-        F.count("*").alias("n_hours"),
-        F.count_if(surplus.isNull()).alias("n_unmatched"),
-        F.count_if(surplus > 0).alias("n_multiple"),
-        (F.count("*") + sum_or_zero(surplus)).alias("n_merged"),
-        to_euros(sum_or_zero(to_cents(F.col("y")) * surplus)).alias("excess_revenue"),
+    return aggregate(
+        hours,
+        [*SHOP, "year(ds) AS cal_year"],
+        n_hours="count(*)",
+        n_unmatched="count_if(n_readings IS NULL)",
+        n_multiple="count_if(n_readings > 1)",
+        n_merged="sum(coalesce(n_readings, 1))",
+        excess_revenue=to_euros(sum_or_zero(f"{to_cents('y')} * (n_readings - 1)")),
     )
 
 
@@ -102,17 +102,14 @@ def pooled_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """By lead day, how far the forecast weather that models predict from lies from the noon weather they train on."""
-    on = [*LOCATION, "ds"]
-    noon = fill_missing(daily_weather(spark, data_dir), ["rain"]).select(*on, F.struct(*SKILL_FEATURES).alias("noon"))
-    vintages = (
-        vintages_by_day(load_table(spark, data_dir, "weather_forecasts"))
-        .withColumn("lead_day", lead_day("issue_date", "ds"))
-        .where(F.col("lead_day").between(1, HORIZON_DAYS))
+    noon = fill_missing(noon_readings(load_table(spark, data_dir, "weather_history"), SKILL_FEATURES), ["rain"])
+    vintages = vintages_by_day(load_table(spark, data_dir, "weather_forecasts"))
+    values = ", ".join(f"struct('{name}' AS feature, v.{name} AS yhat, n.{name} AS y_true)" for name in SKILL_FEATURES)
+    pairs = (
+        vintages.alias("v")
+        .join(noon.alias("n"), [*LOCATION, "ds"])
+        .selectExpr(*LOCATION, f"{lead_day('issue_date', 'ds')} AS lead_day", f"inline(array({values}))")
+        .where(f"lead_day BETWEEN 1 AND {HORIZON_DAYS} AND yhat IS NOT NULL AND y_true IS NOT NULL")
     )
-    values = [
-        F.struct(F.lit(name).alias("feature"), F.col(name).alias("yhat"), F.col("noon")[name].alias("y_true"))
-        for name in SKILL_FEATURES
-    ]
-    pairs = vintages.join(noon, on).select(*LOCATION, "lead_day", F.inline(F.array(*values))).dropna()
     by = [*LOCATION, "lead_day", "feature"]
-    return accuracy(pairs, by).select(*by, F.col("n_scored").alias("n"), "mae", "rmse")
+    return accuracy(pairs, by).selectExpr(*by, "n_scored AS n", "mae", "rmse")

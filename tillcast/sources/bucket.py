@@ -6,23 +6,24 @@ travels with a few column positions and never with the file. Nothing is shuffled
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillcast.functions.parsing import DAY_FIRST_DATE, ISO_DATE, parse_cents, parse_date, parse_decimal
+from tillcast.functions.sql import derive, literal
 
-ACCEPTED = "ok"
+IS_ACCEPTED = "status = 'ok'"
 
 # Header names in order files and holiday lists, and the columns that they fill.
 ORDER_FIELDS = {"date": "order_date", "time": "order_time", "item_name": "item_name", "item_price": "item_price"}
 HOLIDAY_FIELDS = {"ds": "ds", "Holiday": "holiday"}
 
-_ORDER_FILE = r"orders[0-9]{4}\.csv\z"
+_ORDER_FILE = literal(r"orders[0-9]{4}\.csv\z")
 _HOLIDAY_FILE = "holidays.csv"
 _HOLIDAY_HEADER_LINE = 2
-_LINE_END = r"\r?\n"
+_LINE_END = literal(r"\r?\n")
 
 
 @dataclass(frozen=True)
@@ -48,116 +49,103 @@ def order_lines(files: DataFrame) -> DataFrame:
     The status is the first fault found (``field_count``, ``bad_date``, ``bad_price``) or ``ok``. Only lines that are
     ``ok`` have typed values.
     """
-    fields = _named_fields(files.where(F.col("file_path").rlike(_ORDER_FILE)), ";", 1, ORDER_FIELDS)
-    typed = fields.withColumns(
-        {
-            "order_date": parse_date(F.col("order_date")),
-            "order_time": F.nullif("order_time", F.lit("")),
-            "item_name": F.nullif("item_name", F.lit("")),
-            "item_price": parse_cents(F.col("item_price")),
-        }
+    typed = derive(
+        _named_fields(files.where(f"rlike(file_path, {_ORDER_FILE})"), ";", 1, ORDER_FIELDS),
+        order_date=parse_date("order_date"),
+        order_time="nullif(order_time, '')",
+        item_name="nullif(item_name, '')",
+        item_price=parse_cents("item_price"),
     )
-    status = (
-        F.when(F.col("is_ragged"), "field_count")
-        .when(F.isnull("order_date"), "bad_date")
-        .when(F.isnull("item_price"), "bad_price")
-        .otherwise(ACCEPTED)
-    )
-    values = [F.when(status == ACCEPTED, F.col(name)).alias(name) for name in ORDER_FIELDS.values()]
-    return typed.select("file_id", "line_no", "shop_id", status.alias("status"), *values, "line")
+    status = """
+        CASE WHEN is_ragged THEN 'field_count'
+             WHEN order_date IS NULL THEN 'bad_date'
+             WHEN item_price IS NULL THEN 'bad_price'
+             ELSE 'ok' END"""
+    values = [f"if({IS_ACCEPTED}, {name}, NULL) AS {name}" for name in ORDER_FIELDS.values()]
+    return derive(typed, status=status).selectExpr("file_id", "line_no", "shop_id", "status", *values, "line")
 
 
 def holiday_lines(files: DataFrame) -> DataFrame:
     """The well-formed lines of the holiday lists as ``(shop_id, ds, holiday)``. An empty flag means 0."""
-    lists = files.where(F.col("file_path").endswith(f"/{_HOLIDAY_FILE}"))
-    flag = F.col("holiday")
+    lists = files.where(f"endswith(file_path, '/{_HOLIDAY_FILE}')")
     return (
         _named_fields(lists, ",", _HOLIDAY_HEADER_LINE, HOLIDAY_FIELDS)
-        .where(~F.col("is_ragged") & flag.isin("0", "1", ""))
-        .select("shop_id", parse_date(F.col("ds")).alias("ds"), (flag == "1").cast("int").alias("holiday"))
-        .where(F.isnotnull("ds"))
+        .where("NOT is_ragged AND holiday IN ('0', '1', '')")
+        .selectExpr("shop_id", f"{parse_date('ds')} AS ds", "int(holiday = '1') AS holiday")
+        .where("ds IS NOT NULL")
     )
 
 
 def indicator_readings(files: DataFrame, kinds: tuple[IndicatorFile, ...] = INDICATOR_FILES) -> DataFrame:
     """One row per well-formed line and series column of the indicator files. An unreadable number stays as null."""
 
-    def by_kind(choose) -> Column:
-        return F.coalesce(*(F.when(F.col("kind") == number, choose(kind)) for number, kind in enumerate(kinds)))
-
-    path = F.col("file_path")
-    kind_no = F.coalesce(*(F.when(path.endswith(f"/{kind.name}"), number) for number, kind in enumerate(kinds)))
-    separator = by_kind(lambda kind: kind.separator)
-    series_names = F.transform(_header(separator, 1), lambda name: F.translate(F.lower(name), " ", "_"))
-    headed = files.withColumn("kind", kind_no).where(F.isnotnull("kind")).withColumn("header", series_names)
-    lines = (
-        _lines_below(headed, 1)
-        .withColumn("fields", F.split("line", separator))
-        .withColumn("ds", by_kind(lambda kind: parse_date(F.trim(F.get("fields", 0)), kind.date_format)))
-        .where((F.size("fields") == F.size("header")) & F.isnotnull("ds"))
-    )
-    cells = lines.select("*", F.posexplode("fields").alias("place", "cell")).where(F.col("place") > 0)
-    return cells.select(
-        "file_id",
-        "line_no",
-        (F.col("place") + 1).alias("column_no"),
-        "shop_id",
-        F.get("header", "place").alias("series"),
-        "ds",
-        (parse_decimal(F.trim("cell")) / by_kind(lambda kind: kind.divisor)).alias("reading"),
+    def by_kind(choose: Callable[[IndicatorFile], str]) -> str:
+        return f"CASE file_name {' '.join(f'WHEN {literal(kind.name)} THEN {choose(kind)}' for kind in kinds)} END"
+
+    wanted = files.where(" OR ".join(f"endswith(file_path, {literal('/' + kind.name)})" for kind in kinds))
+    header = by_kind(lambda kind: _header(kind.separator, 1))
+    named = derive(wanted, file_name="substring_index(file_path, '/', -1)")
+    headed = derive(named, header=f"transform({header}, name -> replace(lower(name), ' ', '_'))")
+    lines = derive(_lines_below(headed, 1), fields=by_kind(lambda kind: f"split(line, {literal(kind.separator)})"))
+    dated = derive(lines, ds=by_kind(lambda kind: parse_date("trim(fields[0])", kind.date_format)))
+    return (
+        dated.where("size(fields) = size(header) AND ds IS NOT NULL")
+        .selectExpr("*", "posexplode(fields) AS (place, cell)")
+        .where("place > 0")
+        .selectExpr(
+            "file_id",
+            "line_no",
+            "place + 1 AS column_no",
+            "shop_id",
+            "header[place] AS series",
+            "ds",
+            f"{parse_decimal('trim(cell)')} / {by_kind(lambda kind: literal(kind.divisor))} AS reading",
+        )
     )
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
     """The separator, column names and line counts of every ``.csv`` file. A file without a header counts as empty."""
-    header_no = F.when(F.col("file_name") == _HOLIDAY_FILE, _HOLIDAY_HEADER_LINE).otherwise(1)
-    header, separator = F.col("header"), F.col("separator")
-    nothing = F.array().cast("array<string>")
-    rows = F.array_remove(F.slice("lines", header_no + 1, F.size("lines")), "")
-    parsed = (
-        files.where(F.col("file_path").endswith(".csv"))
-        .withColumns({"file_name": F.substring_index("file_path", "/", -1), "lines": F.split("file_text", _LINE_END)})
-        .withColumn("header", F.try_element_at("lines", header_no))
-        .withColumn("separator", F.when(header.contains(";"), ";").when(header != "", ","))
-        .withColumn("column_names", F.coalesce(_trimmed_fields(header, separator), nothing))
-        .withColumn("rows", F.when(separator.isNotNull(), rows).otherwise(nothing))
+    parsed = files.where("endswith(file_path, '.csv')").selectExpr(
+        "file_id",
+        "shop_id",
+        "substring_index(file_path, '/', -1) AS file_name",
+        f"split(file_text, {_LINE_END}) AS lines",
+        f"if(file_name = '{_HOLIDAY_FILE}', {_HOLIDAY_HEADER_LINE}, 1) AS header_no",
+        "get(lines, header_no - 1) AS header",
+        "CASE WHEN contains(header, ';') THEN ';' WHEN header != '' THEN ',' END AS separator",
+        f"coalesce({_trimmed_fields('header', 'separator')}, array()) AS column_names",
+        "if(separator IS NULL, array(), array_remove(slice(lines, header_no + 1, size(lines)), '')) AS body",
     )
-    ragged = F.filter("rows", lambda line: F.size(F.split(line, separator)) != F.size("column_names"))
-    return parsed.select(
+    return parsed.selectExpr(
         "file_id",
         "shop_id",
         "file_name",
         "separator",
         "column_names",
-        F.size("rows").cast("bigint").alias("n_rows"),
-        F.size(ragged).cast("bigint").alias("n_ragged"),
+        "bigint(size(body)) AS n_rows",
+        "bigint(size(filter(body, line -> size(split(line, separator)) != size(column_names)))) AS n_ragged",
     )
 
 
-def _trimmed_fields(line: Column, separator: Column | str) -> Column:
-    return F.transform(F.split(line, separator), lambda field: F.trim(field))
+def _trimmed_fields(line: str, separator: str) -> str:
+    return f"transform(split({line}, {separator}), field -> trim(field))"
 
 
-def _header(separator: Column | str, line_no: int) -> Column:
-    return _trimmed_fields(F.get(F.split("file_text", _LINE_END, line_no + 1), line_no - 1), separator)
+def _header(separator: str, line_no: int) -> str:
+    return _trimmed_fields(f"get(split(file_text, {_LINE_END}, {line_no + 1}), {line_no - 1})", literal(separator))
 
 
 def _lines_below(files: DataFrame, header_line: int) -> DataFrame:
     """Replace each file's text by its non-empty lines below the header, numbered from the top of the file."""
-    kept = [name for name in files.columns if name != "file_text"]
-    return (
-        files.select(*kept, F.posexplode(F.split("file_text", _LINE_END)).alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no") + 1)
-        .where((F.col("line_no") > header_line) & (F.col("line") != ""))
-    )
+    lines = files.selectExpr("* EXCEPT (file_text)", f"posexplode(split(file_text, {_LINE_END})) AS (line_no, line)")
+    return derive(lines, line_no="line_no + 1").where(f"line_no > {header_line} AND line != ''")
 
 
 def _named_fields(files: DataFrame, separator: str, header_line: int, wanted: dict[str, str]) -> DataFrame:
     """Lines with the trimmed text of the wanted fields. A repeated name means its first column, an absent one null."""
-    places = {column: F.array_position("header", name).cast("int") - 1 for name, column in wanted.items()}
-    headed = files.withColumn("header", _header(separator, header_line))
-    lines = _lines_below(headed.withColumns({**places, "width": F.size("header")}), header_line)
-    texts = {column: F.trim(F.get("fields", column)) for column in places}
-    return lines.withColumn("fields", F.split("line", separator)).withColumns(
-        {**texts, "is_ragged": F.size("fields") != F.col("width")}
-    )
+    places = {f"{column}_at": f"int(array_position(header, {literal(name)})) - 1" for name, column in wanted.items()}
+    headed = derive(derive(files, header=_header(separator, header_line)), width="size(header)", **places)
+    lines = derive(_lines_below(headed, header_line), fields=f"split(line, {literal(separator)})")
+    texts = {column: f"trim(get(fields, {column}_at))" for column in wanted.values()}
+    return derive(lines, is_ragged="size(fields) != width", **texts)

@@ -35,12 +35,12 @@ def read_sales(spark: SparkSession, paths: Sequence[str], sep: str = ";") -> Dat
     Each path is a file, folder or glob whose files share one header. Columns are matched by name, so the layout may
     differ from path to path, as it does from year to year.
     """
-    exports = (conform_columns(spark.read.csv(path, sep=sep, header=True).select("*", "_metadata.file_path")) for path in paths)
-    return union_tables(exports).select(
+    exports = (spark.read.csv(path, sep=sep, header=True).select("*", "_metadata.file_path") for path in paths)
+    return union_tables(map(conform_columns, exports)).selectExpr(
         "file_path",
-        parse_date(F.trim("date")).alias("order_date"),
-        F.trim("time").alias("order_time"),
-        parse_cents(F.trim("item_price")).alias("item_price"),
+        f"{parse_date('trim(date)')} AS order_date",
+        "trim(time) AS order_time",
+        f"{parse_cents('trim(item_price)')} AS item_price",
     )
 
 

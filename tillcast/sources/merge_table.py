@@ -6,9 +6,9 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.functions.sql import aggregate, derive, literal
 from tillcast.session import materialize
 from tillcast.sources.folders import Folder
 
@@ -30,14 +30,14 @@ class MergeTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        combine: Mapping[str, Column],
+        combine: Mapping[str, str],
         period: str = "year",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
         self._keys = keys
-        self._aggregates = [aggregate.alias(name) for name, aggregate in combine.items()]
+        self._combine = combine
         self._period = period
         self._commits = Folder(spark, f"{self.path}/commits")
         self._data = Folder(spark, f"{self.path}/data")
@@ -55,14 +55,14 @@ class MergeTable:
         commit = self._last_commit()
         if _within(batch_no, commit["applied"]):
             return False
-        period_start = F.trunc(F.col("ds").cast("date"), commit["period"]).cast("string")
+        period_start = f"string(trunc(date(ds), {literal(commit['period'])}))"
         changes = materialize(batch)
-        touched = [row[0] for row in changes.select(period_start).distinct().collect()]
+        touched = [row[0] for row in changes.selectExpr(period_start).distinct().collect()]
         version = uuid.uuid4().hex
         if touched:
             stored = self._rows([commit["folders"][period] for period in touched if period in commit["folders"]])
-            merged = stored.unionByName(changes).groupBy(*self._keys).agg(*self._aggregates)
-            merged.withColumn("period", period_start).write.partitionBy("period").parquet(self._data.child(version))
+            merged = aggregate(stored.unionByName(changes), self._keys, **self._combine)
+            derive(merged, period=period_start).write.partitionBy("period").parquet(self._data.child(version))
         commit["folders"].update({period: f"{version}/period={period}" for period in touched})
         commit.update(number=commit["number"] + 1, applied=_including(batch_no, commit["applied"]))
         self._commits.create_text(f"{commit['number']:010}.json", json.dumps(commit))

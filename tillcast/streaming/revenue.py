@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import to_cents, to_euros
+from tillcast.functions.sql import derive
 from tillcast.operators.cleaning import filter_hours
 from tillcast.operators.revenue import regular_hours, revenue_by_day, revenue_by_hour
 from tillcast.operators.weather import attach_hourly_weather, hourly_conditions
@@ -22,18 +22,18 @@ class DailyRevenueView(LiveView):
 
     def __init__(self, spark: SparkSession, path: str, period: str = "year"):
         schema = "shop_id bigint, ds date, cents bigint, n_lines bigint, n_batches bigint, last_upload timestamp_ntz"
-        combine = {name: F.sum(name) for name in ("cents", "n_lines", "n_batches")} | {"last_upload": F.max("last_upload")}
+        combine = {name: f"sum({name})" for name in ("cents", "n_lines", "n_batches")}
+        combine["last_upload"] = "max(last_upload)"
         self.table = MergeTable(spark, path, schema, _KEYS, combine, period)
 
     def summarize(self, rows: DataFrame, *batch_keys: str) -> DataFrame:
         """Sum lines per shop and day. ``batch_keys`` keep several batches apart, to summarise them in one pass."""
-        days = revenue_by_day(rows, [*SHOP, *batch_keys], F.max("uploaded_at").alias("last_upload"))
-        return _in_cents(days).withColumn("n_batches", F.lit(1).cast("bigint"))
+        days = revenue_by_day(rows, [*SHOP, *batch_keys], last_upload="max(uploaded_at)")
+        return derive(_in_cents(days), n_batches="1L")
 
     def read(self) -> DataFrame:
-        y = to_euros(F.col("cents"))
-        in_range = y.between(*DAILY_LIMITS).alias("in_range")
-        return self.table.read().select(*_KEYS, y.alias("y"), "n_lines", "n_batches", "last_upload", in_range)
+        low, high = DAILY_LIMITS
+        return derive(_in_euros(self.table.read()), in_range=f"y BETWEEN {low} AND {high}")
 
 
 class HourlyFeatureView(LiveView):
@@ -44,7 +44,7 @@ class HourlyFeatureView(LiveView):
 
     def __init__(self, spark: SparkSession, path: str, shops: DataFrame, history: DataFrame, period: str = "year"):
         weather = ", ".join(f"{name} double" for name in HOURLY_WEATHER)
-        combine = {"cents": F.sum("cents")} | {name: F.max(name) for name in HOURLY_WEATHER}
+        combine = {"cents": "sum(cents)"} | {name: f"max({name})" for name in HOURLY_WEATHER}
         schema = f"shop_id bigint, ds timestamp_ntz, cents bigint, {weather}"
         self.table = MergeTable(spark, path, schema, _KEYS, combine, period)
         self._shops = shops
@@ -55,8 +55,12 @@ class HourlyFeatureView(LiveView):
         return attach_hourly_weather(_in_cents(hours), self._shops, self._conditions)
 
     def read(self) -> DataFrame:
-        return regular_hours(self.table.read().select(*_KEYS, to_euros(F.col("cents")).alias("y"), *HOURLY_WEATHER))
+        return regular_hours(_in_euros(self.table.read()))
 
 
 def _in_cents(series: DataFrame) -> DataFrame:
-    return series.withColumn("cents", to_cents(F.col("y"))).drop("y")
+    return derive(series, cents=to_cents("y")).drop("y")
+
+
+def _in_euros(stored: DataFrame) -> DataFrame:
+    return derive(stored, cents=to_euros("cents")).withColumnRenamed("cents", "y")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.functions.sql import aggregate
 from tillcast.operators.weather import hourly_slices, noon_readings
 from tillcast.settings import DAILY_WEATHER, HOURLY_WEATHER, LOCATION
 from tillcast.sources.merge_table import MergeTable
 from tillcast.streaming.views import LiveView
 
 _KEYS = (*LOCATION, "ds")
+_NEWEST_ISSUE = {name: f"max_by({name}, issued_at)" for name in ("issued_at", *HOURLY_WEATHER)}
 
 
 class NoonWeatherView(LiveView):
@@ -19,8 +20,8 @@ class NoonWeatherView(LiveView):
     def __init__(self, spark: SparkSession, path: str, period: str = "year"):
         weather = ", ".join(f"{name} double" for name in DAILY_WEATHER)
         schema = f"location_id bigint, ds date, reading_id bigint, {weather}, n_noon bigint"
-        first = {name: F.min_by(name, "reading_id") for name in ("reading_id", *DAILY_WEATHER)}
-        self.table = MergeTable(spark, path, schema, _KEYS, first | {"n_noon": F.sum("n_noon")}, period)
+        first = {name: f"min_by({name}, reading_id)" for name in ("reading_id", *DAILY_WEATHER)}
+        self.table = MergeTable(spark, path, schema, _KEYS, first | {"n_noon": "sum(n_noon)"}, period)
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         return noon_readings(rows).select(*_KEYS, "reading_id", *DAILY_WEATHER, "n_noon")
@@ -32,11 +33,7 @@ class LatestForecastView(LiveView):
     def __init__(self, spark: SparkSession, path: str, period: str = "year"):
         weather = ", ".join(f"{name} double" for name in HOURLY_WEATHER)
         schema = f"location_id bigint, ds timestamp_ntz, issued_at timestamp_ntz, {weather}"
-        self.table = MergeTable(spark, path, schema, _KEYS, self._newest(), period)
+        self.table = MergeTable(spark, path, schema, _KEYS, _NEWEST_ISSUE, period)
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        return hourly_slices(rows).groupBy(*_KEYS).agg(*(value.alias(name) for name, value in self._newest().items()))
-
-    @staticmethod
-    def _newest() -> dict[str, Column]:
-        return {name: F.max_by(name, "issued_at") for name in ("issued_at", *HOURLY_WEATHER)}
+        return aggregate(hourly_slices(rows), _KEYS, **_NEWEST_ISSUE)
