@@ -17,7 +17,7 @@ from tillcast.functions.parsing import parse_hour
 from tillcast.functions.sql import aggregate, derive
 from tillcast.operators.cleaning import filter_hours, filter_outliers
 from tillcast.session import spread
-from tillcast.settings import HOURLY_LIMIT, TRADING_HOURS
+from tillcast.settings import DAILY_LIMITS, HOURLY_LIMIT, TRADING_HOURS
 
 _TOTALS = {"y": to_euros(sum_or_zero("item_price")), "n_lines": "count(*)"}
 
@@ -35,6 +35,17 @@ def revenue_by_hour(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def condense_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the dated lines of each hour into one, so that daily and hourly revenue can share a single scan."""
+    hour = [*keys, "order_date", "substring_index(order_time, ':', 1) AS order_time"]
+    return aggregate(lines.where("order_date IS NOT NULL"), hour, item_price="sum(item_price)")
+
+
+def without_outliers(daily: DataFrame) -> DataFrame:
+    """``(*keys, ds, y)`` of the days within the outlier limits: those that daily models learn from and are scored on."""
+    return filter_outliers(daily, "y", *DAILY_LIMITS).drop("n_lines")
+
+
 def regular_hours(hourly: DataFrame) -> DataFrame:
     """The trading hours without outliers: those that hourly models learn from and are scored on."""
     return filter_outliers(filter_hours(hourly, *TRADING_HOURS), "y", high=HOURLY_LIMIT)

@@ -13,9 +13,10 @@ from tillcast.functions.dates import flag_intervals
 from tillcast.operators.cleaning import fill_missing, require_unique, snapshot_at
 from tillcast.operators.encoding import bin_column, one_hot, scale_minmax, scale_robust
 from tillcast.operators.joins import join_covariates
+from tillcast.operators.revenue import without_outliers
 from tillcast.operators.weather import NOON, attach_hourly_weather, daytime_rain, hourly_conditions, noon_readings
 from tillcast.plans import covariates
-from tillcast.plans.revenue import daily_revenue, hourly_revenue, regular_days
+from tillcast.plans.revenue import daily_revenue, hourly_revenue
 from tillcast.session import output_folder
 from tillcast.settings import DAILY_FEATURES, DAILY_WEATHER, DISTRICT, LOCATION, LOCKDOWNS, SHOP, TEMPERATURE_EDGES
 from tillcast.sources.csv_files import write_csv
@@ -69,9 +70,14 @@ def attach_features(days: DataFrame, data_dir: str, features: Sequence[str]) ->
     return join_covariates(placed, tables).selectExpr(*days.columns, *values)
 
 
+def training_table(daily: DataFrame, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """``(shop_id, ds, y, *features)`` for the days of a daily revenue series without outliers, with gaps as 0."""
+    return fill_missing(attach_features(without_outliers(daily), data_dir, features), features)
+
+
 def training_days(spark: SparkSession, data_dir: str, features: Sequence[str] = DAILY_FEATURES) -> DataFrame:
-    """``(shop_id, ds, y, *features)`` for the days without outliers, with gaps in the features as 0."""
-    return fill_missing(attach_features(regular_days(spark, data_dir), data_dir, features), features)
+    """The ``training_table`` of all till lines."""
+    return training_table(daily_revenue(spark, data_dir), data_dir, features)
 
 
 def daily_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,13 +103,12 @@ def temperature_bands(spark: SparkSession, data_dir: str, edges: Sequence[float]
     return one_hot(banded, "band", range(1, len(edges)))
 
 
-def hours_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly revenue with that hour's observed weather, which is null where the shop's location has no reading."""
-    conditions = hourly_conditions(load_table(spark, data_dir, "weather_history"))
-    hours = hourly_revenue(spark, data_dir).drop("n_lines")
-    return attach_hourly_weather(hours, load_table(spark, data_dir, "shops"), conditions)
+def hours_with_weather(hourly: DataFrame, data_dir: str) -> DataFrame:
+    """An hourly revenue series with the observed weather, which is null where the shop's location has no reading."""
+    shops, history = (load_table(hourly.sparkSession, data_dir, name) for name in ("shops", "weather_history"))
+    return attach_hourly_weather(hourly.drop("n_lines"), shops, hourly_conditions(history))
 
 
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly training table, ``hours_with_weather``, checked for one row per shop and hour."""
-    return require_unique(hours_with_weather(spark, data_dir), [*SHOP, "ds"])
+    """The hourly training table: every sales hour with its weather, checked for one row per shop and hour."""
+    return require_unique(hours_with_weather(hourly_revenue(spark, data_dir), data_dir), [*SHOP, "ds"])

@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.dates import calendar_columns
 from tillcast.functions.numeric import sum_or_zero, to_euros
 from tillcast.functions.sql import derive
-from tillcast.operators.cleaning import clean_records, filter_outliers
+from tillcast.operators.cleaning import clean_records
 from tillcast.operators.joins import join_on_common
-from tillcast.operators.revenue import calendar_leaves, calendar_subtotals, revenue_by_day, revenue_by_hour
+from tillcast.operators.revenue import (
+    calendar_leaves,
+    calendar_subtotals,
+    revenue_by_day,
+    revenue_by_hour,
+    without_outliers,
+)
 from tillcast.operators.series import complete_calendar
 from tillcast.session import materialize
-from tillcast.settings import DAILY_LIMITS, LINE_PRICE_LIMIT, REPORT_END, REPORT_START, SHOP
+from tillcast.settings import LINE_PRICE_LIMIT, REPORT_END, REPORT_START, SHOP
 from tillcast.sources.tables import load_table
 
 CLEAN_LINE_TYPES = {
@@ -46,7 +52,7 @@ def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regular_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(shop_id, ds, y)`` without outliers: the series that models learn from and forecasts are scored on."""
-    return filter_outliers(daily_revenue(spark, data_dir), "y", *DAILY_LIMITS).drop("n_lines")
+    return without_outliers(daily_revenue(spark, data_dir))
 
 
 def revenue_calendar(spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:

@@ -5,6 +5,8 @@ from datetime import date
 SHOP = ("shop_id",)
 LOCATION = ("location_id",)
 DISTRICT = ("district_id",)
+SPLIT = (*SHOP, "origin")
+INTERVAL = ("yhat_lower", "yhat", "yhat_upper")
 
 # Days outside these limits (ends included) are flat fees or bulk orders, and are kept out of training and scoring.
 DAILY_LIMITS = (60.0, 2300.0)

@@ -6,13 +6,13 @@ travels with a few column positions and never with the file. Nothing is shuffled
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillcast.functions.parsing import DAY_FIRST_DATE, ISO_DATE, parse_cents, parse_date, parse_decimal
 from tillcast.functions.sql import derive, literal
+from tillcast.operators.cleaning import union_tables
 
 IS_ACCEPTED = "status = 'ok'"
 
@@ -78,30 +78,7 @@ def holiday_lines(files: DataFrame) -> DataFrame:
 
 def indicator_readings(files: DataFrame, kinds: tuple[IndicatorFile, ...] = INDICATOR_FILES) -> DataFrame:
     """One row per well-formed line and series column of the indicator files. An unreadable number stays as null."""
-
-    def by_kind(choose: Callable[[IndicatorFile], str]) -> str:
-        return f"CASE file_name {' '.join(f'WHEN {literal(kind.name)} THEN {choose(kind)}' for kind in kinds)} END"
-
-    wanted = files.where(" OR ".join(f"endswith(file_path, {literal('/' + kind.name)})" for kind in kinds))
-    header = by_kind(lambda kind: _header(kind.separator, 1))
-    named = derive(wanted, file_name="substring_index(file_path, '/', -1)")
-    headed = derive(named, header=f"transform({header}, name -> replace(lower(name), ' ', '_'))")
-    lines = derive(_lines_below(headed, 1), fields=by_kind(lambda kind: f"split(line, {literal(kind.separator)})"))
-    dated = derive(lines, ds=by_kind(lambda kind: parse_date("trim(fields[0])", kind.date_format)))
-    return (
-        dated.where("size(fields) = size(header) AND ds IS NOT NULL")
-        .selectExpr("*", "posexplode(fields) AS (place, cell)")
-        .where("place > 0")
-        .selectExpr(
-            "file_id",
-            "line_no",
-            "place + 1 AS column_no",
-            "shop_id",
-            "header[place] AS series",
-            "ds",
-            f"{parse_decimal('trim(cell)')} / {by_kind(lambda kind: literal(kind.divisor))} AS reading",
-        )
-    )
+    return union_tables(_readings_of_kind(files, kind) for kind in kinds)
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
@@ -128,6 +105,27 @@ def file_layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def _readings_of_kind(files: DataFrame, kind: IndicatorFile) -> DataFrame:
+    own = files.where(f"endswith(file_path, {literal('/' + kind.name)})")
+    headed = derive(own, header=f"transform({_header(kind.separator, 1)}, name -> replace(lower(name), ' ', '_'))")
+    lines = derive(_lines_below(headed, 1), fields=f"split(line, {literal(kind.separator)})")
+    return (
+        derive(lines, ds=parse_date("trim(fields[0])", kind.date_format))
+        .where("size(fields) = size(header) AND ds IS NOT NULL")
+        .selectExpr("*", "posexplode(fields) AS (place, cell)")
+        .where("place > 0")
+        .selectExpr(
+            "file_id",
+            "line_no",
+            "place + 1 AS column_no",
+            "shop_id",
+            "header[place] AS series",
+            "ds",
+            f"{parse_decimal('trim(cell)')} / {kind.divisor} AS reading",
+        )
+    )
+
+
 def _trimmed_fields(line: str, separator: str) -> str:
     return f"transform(split({line}, {separator}), field -> trim(field))"
 
