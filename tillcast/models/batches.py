@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillcast.functions.sql import aggregate, derive, over
+from tillcast.functions.sql import ROWS_SO_FAR, derive, over
+from tillcast.operators.cleaning import union_tables
 from tillcast.session import spread
 
 # Batches differ in cost, so there are several tasks per core for the scheduler to even them out.
@@ -32,14 +33,20 @@ def map_origin_batches(
     """
     if not keys:
         raise ValueError("Models need at least one key column to tell series apart")
+    history_columns, request_columns = history.columns, requests.columns
+    place = f"dense_rank() {over(keys, 'origin NULLS LAST')} - 1"
+    batched = derive(union_tables([history, requests]), _own=f"if(origin IS NULL, NULL, ({place}) div {origins_per_batch})")
+    # Going back in time, a history row comes after exactly the requests that train on it.
+    later = over(keys, "coalesce(origin, date(ds)) DESC, origin NULLS FIRST", ROWS_SO_FAR)
+    needed = derive(batched, _first=f"coalesce(_own, min(_own) {later})", _last=f"coalesce(_own, max(_own) {later})")
+    copies = derive(needed, _batch="explode(sequence(_first, _last))").drop("_own", "_first", "_last")
+
+    def split_and_work(rows: pa.Table) -> pa.Table:
+        past, wanted = rows.filter(rows["origin"].is_null()), rows.filter(rows["origin"].is_valid())
+        return work(past.select(history_columns).sort_by("ds"), wanted.select(request_columns))
+
     group = [*keys, "_batch"]
-    batched = derive(requests, _batch=f"(dense_rank() {over(keys, 'origin')} - 1) div {origins_per_batch}")
-    needs = aggregate(batched, group, _until="max(origin)")
-    rows = history.join(needs, list(keys)).where("date(ds) < _until").drop("_until")
-    # Both sides descend from the same table; naming their columns anew lets Spark tell them apart.
-    sides = (side.toDF(*side.columns) for side in (rows, batched))
-    past, wanted = (spread(side, group, _TASKS_PER_CORE).groupBy(*group) for side in sides)
-    return past.cogroup(wanted).applyInArrow(lambda left, right: work(left.sort_by("ds"), right), schema)
+    return spread(copies, group, _TASKS_PER_CORE).groupBy(*group).applyInArrow(split_and_work, schema)
 
 
 def is_finite(columns: Sequence[str]) -> str:

@@ -38,7 +38,7 @@ def fit_models(history: DataFrame, splits: DataFrame, keys: Sequence[str], *spec
     texts = [name for name in features if isinstance(history.schema[name].dataType, StringType)]
     numbers = ["y", *(name for name in features if name not in texts)]
     rows = history.selectExpr(*keys, "ds", *texts, *(f"double({name}) AS {name}" for name in numbers))
-    schema = StructType([*(splits.schema[key] for key in keys), *StructType.fromDDL(MODEL_COLUMNS)])
+    schema = StructType([*(splits.schema[key] for key in keys), *StructType.fromDDL(MODEL_COLUMNS)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def fit_batch(past: pa.Table, wanted: pa.Table) -> pa.Table:

@@ -31,8 +31,6 @@ def forecast_from_features(
 
     Each is trained afresh on the series' complete rows before the origin. A row that lacks a feature predicts null.
     """
-    features = list(features)
-    kept = future.columns
 
     def matrix(table: pa.Table) -> np.ndarray:
         return np.column_stack([table[name].to_numpy().astype(float) for name in features])
@@ -48,8 +46,8 @@ def forecast_from_features(
         for n, rows, output in zip(sizes, predicted, outputs):
             yhat[rows], train_mae[n_train == n] = output[n:], np.abs(output[:n] - y[:n]).mean()
         results = [pa.array(values, mask=np.isnan(values)) for values in (yhat, train_mae)]
-        return pa.table([*wanted.select(kept).columns, *results], [*kept, "yhat", "train_mae"])
+        return pa.table([*wanted.columns, *results], [*wanted.column_names, "yhat", "train_mae"])
 
     rows = history.selectExpr(*keys, "ds", "y", *features).where(is_finite(["y", *features]))
-    schema = StructType([*future.schema, *StructType.fromDDL("yhat double, train_mae double")])
+    schema = StructType([*future.schema, *StructType.fromDDL("yhat double, train_mae double")]).toNullable()
     return map_origin_batches(rows, future, keys, _ORIGINS_PER_BATCH, forecast_batch, schema)

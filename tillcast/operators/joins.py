@@ -11,8 +11,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.sql import aggregate, derive, literal, quoted
-from tillcast.operators.series import upsample_ffill
+from tillcast.functions.sql import derive, literal, over, quoted
+
+# As-of joins cut time into blocks. The last one begins around the year 2100 and has no end.
+_BLOCK_DAYS, _LAST_BLOCK = 64, 742
 
 
 def join_covariates(df: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -46,21 +48,24 @@ def join_asof(
     unless ``extend`` lets that reading hold on. ``date_as`` names a column for the date of the matched reading, and
     ``current_as`` one that is true where the match needed no extending.
 
-    The readings are expanded to days, which the calendar bounds, so ``df`` is never sorted or grouped by ``keys``.
+    Each reading is listed under the blocks of days in which it holds, which makes this an equi-join that spreads over
+    time: ``df`` is never sorted or grouped by ``keys`` alone.
     """
     values = [quoted(name) for name in readings.columns if name not in (*keys, "ds")]
-    listed = ", ".join(values)
-    by_day = upsample_ffill(readings, keys).selectExpr(*keys, "ds AS _day", f"struct(reading_date, {listed}) AS _current")
-    joined = derive(df, _day=on).join(by_day, [*keys, "_day"], "left")
-    match = "_current"
-    if extend:
-        last = aggregate(readings, keys, _last=f"max_by(struct(ds AS reading_date, {listed}), ds)")
-        joined = joined.join(last, list(keys), "left") if keys else joined.withColumn("_last", last.scalar())
-        match = "if(_day > _last.reading_date, _last, _current)"
-    extras = {date_as: f"{match}.reading_date", current_as: "_current IS NOT NULL"}
-    return joined.selectExpr(
+    spans = readings.selectExpr(
+        *(f"{key} AS _key_{key}" for key in keys),
+        "ds AS _from",
+        f"date_sub(lead(ds) {over(keys, 'ds')}, 1) AS _until",
+        f"struct({', '.join(values)}) AS _reading",
+    )
+    last_day = "_until" if extend else "coalesce(_until, _from)"
+    blocks = derive(spans, _block=f"explode(sequence({_block('_from')}, {_block(last_day)}))")
+    in_force = [f"{_block(on)} = _block", f"{on} >= _from", f"{on} <= coalesce({last_day}, {on})"]
+    condition = " AND ".join([*(f"{key} = _key_{key}" for key in keys), *in_force])
+    extras = {date_as: "_from", current_as: f"{on} <= coalesce(_until, _from)"}
+    return df.join(blocks, F.expr(condition), "left").selectExpr(
         *map(quoted, df.columns),
-        *(f"{match}.{name} AS {name}" for name in values),
+        *(f"_reading.{name} AS {name}" for name in values),
         *(f"{value} AS {name}" for name, value in extras.items() if name),
     )
 
@@ -80,3 +85,8 @@ def attach_actuals(forecast: DataFrame, series: DataFrame, keys: Sequence[str],
     on = [*keys, "ds"]
     joined = forecast.join(series.selectExpr(*on, "y AS y_true"), on, "left")
     return joined.selectExpr(*map(quoted, forecast.columns), f"coalesce(y_true, {literal(missing)}) AS y_true")
+
+
+def _block(day: str) -> str:
+    """The block that a day lies in. A null day, the end of a reading that holds on, gives the last block."""
+    return f"least(unix_date({day}) div {_BLOCK_DAYS}, {_LAST_BLOCK})"

@@ -45,17 +45,10 @@ def assess_origins(series: DataFrame, keys: Sequence[str], origins: Sequence[dat
 
     The status is ``closed`` without a row on the origin, ``short`` with too few training rows, and else ``ok``.
     ``require_open=False`` waives the first test, to forecast days that have not happened yet.
-
-    Rows are first summed up between neighbouring origins, so that only these stretches are repeated per origin.
     """
-    latest_first = " ".join(f"WHEN _day >= {literal(day)} THEN {literal(day)}" for day in sorted(origins, reverse=True))
-    stretch = f"CASE {latest_first} END AS _stretch"
-    stretches = aggregate(
-        derive(series, _day="date(ds)"), [*keys, stretch], ds="min(ds)", _last="max(ds)", _peak="max(y)", _rows="count(*)"
-    )
     n_train = sum_or_zero("_rows", where="side = 'train'")
     return aggregate(
-        split_at(stretches, origins),
+        split_at(_stretches(series, keys, origins), origins),
         [*keys, "origin"],
         status=f"""
             CASE WHEN {require_open} AND NOT bool_or(date(ds) = origin) THEN 'closed'
@@ -120,3 +113,12 @@ def future_hours(origins: DataFrame, hours: tuple[int, int] = FORECAST_HOURS) ->
 def select_vintage(frame: DataFrame, vintages: DataFrame, keys: Sequence[str], issue_column: str, issue: str) -> DataFrame:
     """Add to each row what the vintage issued at ``issue`` said about its time ``ds``. No other issue stands in."""
     return derive(frame, **{issue_column: issue}).join(vintages, [*keys, issue_column, "ds"], "left")
+
+
+def _stretches(series: DataFrame, keys: Sequence[str], origins: Sequence[date]) -> DataFrame:
+    """Sum up the rows between neighbouring origins, so that only these stretches need be repeated for each origin."""
+    if len(origins) == 1:
+        return series.selectExpr(*keys, "ds", "ds AS _last", "y AS _peak", "1 AS _rows")
+    latest_first = (f"WHEN date(ds) >= {literal(day)} THEN {literal(day)}" for day in sorted(origins, reverse=True))
+    stretch = f"CASE {' '.join(latest_first)} END AS _stretch"
+    return aggregate(series, [*keys, stretch], ds="min(ds)", _last="max(ds)", _peak="max(y)", _rows="count(*)")

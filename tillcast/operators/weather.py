@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame
 from tillcast.functions.numeric import expected_amount, round_aggregate, round_half_even, sum_or_zero
 from tillcast.functions.parsing import parse_date, parse_local_time, parse_utc_time
 from tillcast.functions.sql import aggregate, derive
-from tillcast.operators.cleaning import distinct_rows, fill_missing, filter_hours
+from tillcast.operators.cleaning import distinct_rows, fill_missing, filter_hours, snapshot_at
 from tillcast.operators.duplicates import keep_first
 from tillcast.operators.joins import join_covariates
 from tillcast.operators.series import add_daily_stats
 from tillcast.settings import DAILY_WEATHER, DAYTIME_HOURS, HOURLY_WEATHER, LOCATION, SHOP
 
-NOON = time(12)
-
+_NOON = time(12)
 _AT_TIME = (*LOCATION, "ds")
 _UTC_SUFFIX = " +0000 UTC"
 _EXPECTED_RAIN = expected_amount("rain", "probability")
@@ -42,7 +41,7 @@ _AVERAGED_MEASURES = ("temp", "humidity", "clouds", "wind_speed", "wind_deg")
 
 def noon_readings(history: DataFrame, columns: Sequence[str] = DAILY_WEATHER) -> DataFrame:
     """The first-delivered 12:00:00 reading of each location and date ``ds``, and their count ``n_noon``."""
-    noon = _observed(history.where(_stamped_at("dt_iso", NOON)), _stamp_date("dt_iso"), columns)
+    noon = _observed(history.where(_stamped_at("dt_iso", _NOON)), _stamp_date("dt_iso"), columns)
     return keep_first(noon, _AT_TIME, "reading_id", count_as="n_noon")
 
 
@@ -76,6 +75,11 @@ def daytime_rain(history: DataFrame) -> DataFrame:
     return add_daily_stats(daytime, LOCATION, "rain_1h", "rain")
 
 
+def rain_at_noon(history: DataFrame) -> DataFrame:
+    """The noon row of ``daytime_rain`` for each location and date ``ds``."""
+    return snapshot_at(daytime_rain(history), _NOON)
+
+
 def hourly_slices(forecasts: DataFrame) -> DataFrame:
     """Forecast rows with typed UTC times and the names of the observed weather. Repeated rows are still there."""
     stamps = {"issued_at": "forecast_dt_iso", "ds": "slice_dt_iso"}

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import flag_intervals
-from tillcast.operators.cleaning import fill_missing, require_unique, snapshot_at
+from tillcast.operators.cleaning import fill_missing, require_unique
 from tillcast.operators.encoding import bin_column, one_hot, scale_minmax, scale_robust
 from tillcast.operators.joins import join_covariates
 from tillcast.operators.revenue import without_outliers
-from tillcast.operators.weather import NOON, attach_hourly_weather, daytime_rain, hourly_conditions, noon_readings
+from tillcast.operators.weather import attach_hourly_weather, hourly_conditions, noon_readings, rain_at_noon
 from tillcast.plans import covariates
 from tillcast.plans.revenue import daily_revenue, hourly_revenue
 from tillcast.session import output_folder
@@ -36,7 +36,7 @@ def _noon_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rain_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_at(daytime_rain(load_table(spark, data_dir, "weather_history")), NOON)
+    return rain_at_noon(load_table(spark, data_dir, "weather_history"))
 
 
 # Where the daily features come from: the table, its keys beside the date, and the features that it offers.

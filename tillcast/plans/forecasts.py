@@ -18,14 +18,14 @@ from tillcast.models.kernels.boosting import BoostedTrees
 from tillcast.models.kernels.network import DenseNetwork
 from tillcast.models.rivals import TANH_NETWORK, TREES, forecast_from_features
 from tillcast.models.scoring import components, predict_intervals
-from tillcast.models.spec import ALL_FEATURES, BASELINE, MAIN, ModelSpec
-from tillcast.operators.joins import attach_actuals
+from tillcast.models.spec import ALL_FEATURES, BASELINE, MAIN, MIXED, ModelSpec
+from tillcast.operators.joins import attach_actuals, overlay_forecast
 from tillcast.operators.metrics import with_errors
 from tillcast.operators.splits import assess_origins, rejected_origins, valid_origins
 from tillcast.plans.features import training_table
 from tillcast.plans.frames import days_ahead
 from tillcast.plans.revenue import daily_revenue
-from tillcast.session import materialize, output_folder
+from tillcast.session import materialize, output_folder, spread
 from tillcast.settings import (
     AUTUMN_ORIGIN,
     DAILY_FEATURES,
@@ -81,13 +81,20 @@ class DailySetup:
         """The days to predict, with the features as known at the origin."""
         return days_ahead(self.splits, self.data_dir, self.features, self.origins, horizon)
 
+    def timeline(self) -> DataFrame:
+        """Each split's training days followed by its days to predict, on which the future frame overlays the facts."""
+        future, day = materialize(self.future()), [*SPLIT, "ds"]
+        observed = self.history.join(self.splits, list(SHOP)).where(f"datediff(ds, origin) < {HORIZON_DAYS}")
+        return overlay_forecast(observed.join(future.selectExpr(*day), day, "full"), future, day, self.features)
+
     def fit(self, *specs: ModelSpec) -> DataFrame:
         """The model table for all splits."""
         return fit_models(self.history, self.splits, SHOP, *specs)
 
     def with_actuals(self, forecast: DataFrame) -> DataFrame:
         """Add ``y_true`` and the errors, which are null on closed days and outliers."""
-        return with_errors(attach_actuals(forecast, self.history, SHOP))
+        actuals = self.history.where(f"ds >= {literal(min(self.origins))}")
+        return with_errors(attach_actuals(forecast, actuals, SHOP))
 
 
 def daily_forecast(
@@ -135,6 +142,22 @@ def forecast_components(spark: SparkSession, data_dir: str, origin: date = SUMME
     return explained.selectExpr(*SHOP, "ds", "trend", "yearly", "weekly", "regressor_effect", "yhat")
 
 
+def forecast_with_history(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN) -> DataFrame:
+    """The chart of the main model: its fit to the training days, running on into the 16-day forecast, unclipped.
+
+    Past days use the observed weather, and the days that are ``is_forecast`` the weather as it was forecast.
+    """
+    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, MAIN.features, [origin])
+    predicted = predict_intervals(setup.fit(MAIN), spread(setup.timeline(), SHOP), SPLIT, MAIN.features)
+    return predicted.selectExpr(*SHOP, "ds", "ds >= origin AS is_forecast", *INTERVAL, "y AS y_true")
+
+
+def mixed_mode_forecast(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN) -> DataFrame:
+    """16 days per shop from the saturating model in which weather adds euros while holidays and inflation scale."""
+    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, MIXED.features, [origin])
+    return _unclipped_forecast(setup, MIXED, HORIZON_DAYS)
+
+
 def baseline_forecast(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN, horizon: int = WEEK_DAYS) -> DataFrame:
     """The yardstick for richer models: a week from revenue history alone, for shops that traded the day before."""
     setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, (), [origin], require_open=False)

@@ -19,6 +19,7 @@ from tillcast.operators.weather import (
     hourly_slices,
     local_readings,
     noon_readings,
+    rain_at_noon,
     vintages_by_day,
 )
 from tillcast.plans.revenue import hourly_revenue
@@ -33,9 +34,17 @@ MEASUREMENTS = """
 SKILL_FEATURES = ("temp", "humidity", "clouds", "wind_speed", "rain")
 
 
-def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One noon reading per location and day: the first delivered, with its nulls. No other hour stands in."""
-    return noon_readings(load_table(spark, data_dir, "weather_history"), [*DAILY_WEATHER, "weather_id", "weather_main"])
+def daily_weather(spark: SparkSession, data_dir: str, rain: str = "noon") -> DataFrame:
+    """One noon reading per location and day: the first delivered, with its nulls. No other hour stands in.
+
+    ``rain`` may be ``sum``, ``mean`` or ``median`` to give that figure of the daytime hours instead of the noon value.
+    """
+    history = load_table(spark, data_dir, "weather_history")
+    noon = noon_readings(history, [*DAILY_WEATHER, "weather_id", "weather_main"])
+    if rain == "noon":
+        return noon
+    joined = join_covariates(noon, [(rain_at_noon(history), [*LOCATION, "ds"])])
+    return derive(joined, rain=f"{rain}_rain").selectExpr(*noon.columns)
 
 
 def daytime_rain_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +29,18 @@ def read_features(
     return spark.read.csv(path, schema, sep=sep, header=True, dateFormat=date_format)
 
 
-def read_sales(spark: SparkSession, paths: Sequence[str], sep: str = ";") -> DataFrame:
+def read_sales(
+    spark: SparkSession, paths: Sequence[str], sep: str = ";", keys: Mapping[str, str] | None = None
+) -> DataFrame:
     """Till exports as ``(file_path, order_date, order_time, item_price)``. Unreadable dates and prices become null.
 
     Each path is a file, folder or glob whose files share one header. Columns are matched by name, so the layout may
-    differ from path to path, as it does from year to year.
+    differ from path to path, as it does from year to year. ``keys`` names further columns to keep, with their types.
     """
     exports = (spark.read.csv(path, sep=sep, header=True).select("*", "_metadata.file_path") for path in paths)
     return union_tables(map(conform_columns, exports)).selectExpr(
         "file_path",
+        *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in (keys or {}).items()),
         f"{parse_date('trim(date)')} AS order_date",
         "trim(time) AS order_time",
         f"{parse_cents('trim(item_price)')} AS item_price",
