@@ -1,17 +1,38 @@
-"""Comparing job results with DuckDB and with each other."""
+"""Writing small input tables, and comparing job results with DuckDB and with each other."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillcast.sources.tables import SCHEMAS, table_path
 
 
+def arrow_table(schema: str, records: list[dict] | list[tuple]) -> pa.Table:
+    """Records as a table with a Spark schema. Columns that a dict leaves out are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([each if isinstance(each, dict) else dict(zip(fields.names, each)) for each in records], fields)
+
+
+def frame(schema: str, records: list[dict] | list[tuple]) -> DataFrame:
+    """Records as a DataFrame of the active session."""
+    return SparkSession.active().createDataFrame(arrow_table(schema, records), StructType.fromDDL(schema))
+
+
+def write_table(folder: str, name: str, records: list[dict]) -> None:
+    """Write records as an input table."""
+    pq.write_table(arrow_table(SCHEMAS[name], records), table_path(folder, name))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB with the input tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
@@ -44,6 +65,12 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def run_together(calls: dict[str, Callable[[], DataFrame]]) -> dict[str, Future[pa.Table]]:
+    """Run small jobs side by side, since each alone leaves most cores idle. A failure shows in its own result."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda call=call: call().toArrow()) for name, call in calls.items()}
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

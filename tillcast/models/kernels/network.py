@@ -47,7 +47,7 @@ class DenseNetwork:
         """One row of weights per table of inputs and target. Shorter tables must come later, as they finish first."""
         n_inputs = tables[0].shape[1] - 1
         pool = np.ascontiguousarray(np.concatenate(tables))
-        weights = np.tile(self._initial_weights(n_inputs), (len(tables), 1))
+        weights = np.tile(self.initial_weights(n_inputs), (len(tables), 1))
         state = np.zeros((3, *weights.shape), np.float32)
         schedule = self._schedule([len(table) for table in tables])
         running = 0
@@ -75,7 +75,7 @@ class DenseNetwork:
             schedule[: self.epochs * count, place] = padded.reshape(-1, self.batch_size)
         return schedule
 
-    def _initial_weights(self, n_inputs: int) -> np.ndarray:
+    def initial_weights(self, n_inputs: int) -> np.ndarray:
         """Glorot-uniform matrices and zero biases, layer after layer."""
         random, parts = np.random.default_rng(self.seed), []
         for fan_in, fan_out in pairwise((n_inputs, *self.units, 1)):

@@ -54,6 +54,8 @@ class Series:
         y, span = self.y[:n], self.days[n - 1] - self.days[0]
         t = (self.days[:n] - self.days[0]) / span
         floor, cap = _limits(y, spec)
+        if cap is not None and cap <= floor:
+            raise ArithmeticError("The trend has no room above the floor")
         y_scale = float(np.abs(y - floor).max()) or 1.0
         places = _changepoints(t, spec)
         line = _Block("trend", spec.growth, 0.0, np.vstack([t, np.ones(n), np.maximum(t - places[:, None], 0)]))
@@ -78,7 +80,7 @@ class Series:
         start = np.concatenate([known.get(block.label, np.zeros(len(block.rows))) for block in blocks])
         weights, sigma = maximize_posterior(problem, start if line.label in known else None)
         if not np.isfinite(sigma):
-            raise FloatingPointError
+            raise ArithmeticError("The fit diverged")
         known.clear()
         known.update(zip((block.label for block in blocks), np.split(weights, np.cumsum(sizes))))
         k, m, *deltas = known[line.label].tolist()

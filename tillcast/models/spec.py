@@ -51,12 +51,15 @@ class ModelSpec:
     cap_factor: float = CAPACITY_FACTOR
 
     def __post_init__(self) -> None:
+        terms = (*self.cycles, *self.regressors)
         if self.growth not in (LINEAR, LOGISTIC):
             raise ValueError(f"Unknown growth: {self.growth}")
-        if unknown := {term.mode for term in (*self.cycles, *self.regressors)} - {ADDITIVE, MULTIPLICATIVE}:
+        if unknown := {term.mode for term in terms} - {ADDITIVE, MULTIPLICATIVE}:
             raise ValueError(f"Unknown mode: {', '.join(unknown)}")
         if min(self.changepoint_prior, self.seasonality_prior, *(each.prior for each in self.regressors)) <= 0:
             raise ValueError("Prior scales must be positive")
+        if len({term.name for term in terms}) < len(terms):
+            raise ValueError("Cycles and regressors need different names")
         if self.cap is not None and self.cap <= self.floor:
             raise ValueError("The cap must lie above the floor")
 

@@ -19,6 +19,9 @@ from tillcast.operators.cleaning import filter_hours, filter_outliers
 from tillcast.session import spread
 from tillcast.settings import DAILY_LIMITS, HOURLY_LIMIT, TRADING_HOURS
 
+# The days that daily models learn from and are scored on.
+IS_REGULAR_DAY = "y BETWEEN {} AND {}".format(*DAILY_LIMITS)
+
 _TOTALS = {"y": to_euros(sum_or_zero("item_price")), "n_lines": "count(*)"}
 
 
@@ -41,11 +44,6 @@ def condense_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(lines.where("order_date IS NOT NULL"), hour, item_price="sum(item_price)")
 
 
-def without_outliers(daily: DataFrame) -> DataFrame:
-    """``(*keys, ds, y)`` of the days within the outlier limits: those that daily models learn from and are scored on."""
-    return filter_outliers(daily, "y", *DAILY_LIMITS).drop("n_lines")
-
-
 def regular_hours(hourly: DataFrame) -> DataFrame:
     """The trading hours without outliers: those that hourly models learn from and are scored on."""
     return filter_outliers(filter_hours(hourly, *TRADING_HOURS), "y", high=HOURLY_LIMIT)

@@ -6,7 +6,7 @@ An origin is the first day to forecast. Training rows lie before it, test rows o
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,12 +23,14 @@ MIN_TRAINING_ROWS = 2
 class FoldScheme:
     """Rolling cross-validation: the history before the first cutoff, the step between cutoffs and the test span."""
 
+    name: str
     initial_days: int
     period_days: int
     horizon_days: int
 
 
-FOLD_SCHEMES = {"short": FoldScheme(60, 7, 7), "long": FoldScheme(720, 16, 16)}
+SHORT_FOLDS = FoldScheme("short", 60, 7, 7)
+LONG_FOLDS = FoldScheme("long", 720, 16, 16)
 
 
 def split_at(series: DataFrame, origins: Sequence[date], include_origin: bool = False) -> DataFrame:
@@ -44,14 +46,15 @@ def assess_origins(series: DataFrame, keys: Sequence[str], origins: Sequence[dat
     """For every series and origin: its ``status``, the sizes of both sides, ``last_train_ds`` and the trend's ``cap``.
 
     The status is ``closed`` without a row on the origin, ``short`` with too few training rows, and else ``ok``.
-    ``require_open=False`` waives the first test, to forecast days that have not happened yet.
+    ``require_open=False`` waives the first test, to forecast days that have not happened yet. A row without a time
+    counts on neither side, but has its series assessed.
     """
     n_train = sum_or_zero("_rows", where="side = 'train'")
     return aggregate(
         split_at(_stretches(series, keys, origins), origins),
         [*keys, "origin"],
         status=f"""
-            CASE WHEN {require_open} AND NOT bool_or(date(ds) = origin) THEN 'closed'
+            CASE WHEN {require_open} AND NOT bool_or(date(ds) <=> origin) THEN 'closed'
                  WHEN {n_train} < {MIN_TRAINING_ROWS} THEN 'short'
                  ELSE 'ok' END""",
         n_train=n_train,
@@ -71,32 +74,35 @@ def rejected_origins(assessed: DataFrame) -> DataFrame:
     return assessed.where("status != 'ok'")
 
 
-def fold_rows(daily: DataFrame, keys: Sequence[str], scheme: FoldScheme) -> DataFrame:
-    """Each row once per fold that tests on it, with the fold's ``cutoff`` and ``n_train``.
+def fold_rows(daily: DataFrame, keys: Sequence[str], *schemes: FoldScheme) -> DataFrame:
+    """Each row once per fold that tests on it, with the fold's ``scheme``, ``cutoff`` and ``n_train``.
 
     The latest cutoff lies one horizon before the end of the series. Earlier ones step back by the period, as long as
     the initial span of history remains. A fold trains through its cutoff and tests on the horizon after it.
 
     A row finds its folds by arithmetic on its distance from the end, so no range join is needed.
     """
-    period, horizon = scheme.period_days, scheme.horizon_days
     placed = derive(
         daily,
-        _start=f"min(ds) {over(keys)}",
-        _end=f"max(ds) {over(keys)}",
+        _age=f"datediff(max(ds) {over(keys)}, ds)",
+        _span=f"datediff(max(ds) {over(keys)}, min(ds) {over(keys)})",
         _before=f"bigint(row_number() {over(keys, 'ds')}) - 1",
     )
-    newest = f"greatest(floor((datediff(_end, ds) - {horizon}) / {period}) + 1, 0)"
-    oldest = f"floor(least(datediff(_end, ds), datediff(_end, _start) - {horizon + scheme.initial_days}) / {period})"
-    repeated = derive(placed, _fold=f"explode(if({newest} <= {oldest}, sequence({newest}, {oldest}), NULL))")
-    dated = derive(repeated, cutoff=f"date_sub(_end, int({horizon} + {period} * _fold))")
-    sized = derive(dated, n_train=f"min(_before) {over([*keys, 'cutoff'])}")
-    return sized.where(f"n_train >= {MIN_TRAINING_ROWS}").drop("_start", "_end", "_before", "_fold")
+    listed = ", ".join(f"struct({', '.join(map(literal, astuple(scheme)))})" for scheme in schemes)
+    newest = "greatest(floor((_age - _horizon) / _period) + 1, 0)"
+    oldest = "floor(least(_age, _span - _horizon - _initial) / _period)"
+    return (
+        placed.selectExpr("*", f"inline(array({listed})) AS (scheme, _initial, _period, _horizon)")
+        .selectExpr("*", f"explode(if({newest} <= {oldest}, sequence({newest}, {oldest}), NULL)) AS _fold")
+        .selectExpr("*", "date_add(ds, int(_age - _horizon - _period * _fold)) AS cutoff")
+        .selectExpr(*daily.columns, "scheme", "cutoff", f"min(_before) {over([*keys, 'scheme', 'cutoff'])} AS n_train")
+        .where(f"n_train >= {MIN_TRAINING_ROWS}")
+    )
 
 
-def rolling_folds(daily: DataFrame, keys: Sequence[str], scheme: FoldScheme) -> DataFrame:
-    """``(*keys, cutoff, n_train, n_test)`` for every fold of ``fold_rows``."""
-    return aggregate(fold_rows(daily, keys, scheme), [*keys, "cutoff", "n_train"], n_test="count(*)")
+def rolling_folds(daily: DataFrame, keys: Sequence[str], *schemes: FoldScheme) -> DataFrame:
+    """``(*keys, scheme, cutoff, n_train, n_test)`` for every fold of ``fold_rows``."""
+    return aggregate(fold_rows(daily, keys, *schemes), [*keys, "scheme", "cutoff", "n_train"], n_test="count(*)")
 
 
 def future_days(origins: DataFrame, periods: int) -> DataFrame:
@@ -118,7 +124,7 @@ def select_vintage(frame: DataFrame, vintages: DataFrame, keys: Sequence[str], i
 def _stretches(series: DataFrame, keys: Sequence[str], origins: Sequence[date]) -> DataFrame:
     """Sum up the rows between neighbouring origins, so that only these stretches need be repeated for each origin."""
     if len(origins) == 1:
-        return series.selectExpr(*keys, "ds", "ds AS _last", "y AS _peak", "1 AS _rows")
+        return series.selectExpr(*keys, "ds", "ds AS _last", "y AS _peak", "int(ds IS NOT NULL) AS _rows")
     latest_first = (f"WHEN date(ds) >= {literal(day)} THEN {literal(day)}" for day in sorted(origins, reverse=True))
     stretch = f"CASE {' '.join(latest_first)} END AS _stretch"
-    return aggregate(series, [*keys, stretch], ds="min(ds)", _last="max(ds)", _peak="max(y)", _rows="count(*)")
+    return aggregate(series, [*keys, stretch], ds="min(ds)", _last="max(ds)", _peak="max(y)", _rows="count(ds)")

@@ -13,10 +13,9 @@ from tillcast.functions.dates import flag_intervals
 from tillcast.operators.cleaning import fill_missing, require_unique
 from tillcast.operators.encoding import bin_column, one_hot, scale_minmax, scale_robust
 from tillcast.operators.joins import join_covariates
-from tillcast.operators.revenue import without_outliers
 from tillcast.operators.weather import attach_hourly_weather, hourly_conditions, noon_readings, rain_at_noon
 from tillcast.plans import covariates
-from tillcast.plans.revenue import daily_revenue, hourly_revenue
+from tillcast.plans.revenue import daily_revenue, hourly_revenue, regular_days
 from tillcast.session import output_folder
 from tillcast.settings import DAILY_FEATURES, DAILY_WEATHER, DISTRICT, LOCATION, LOCKDOWNS, SHOP, TEMPERATURE_EDGES
 from tillcast.sources.csv_files import write_csv
@@ -71,13 +70,13 @@ def attach_features(days: DataFrame, data_dir: str, features: Sequence[str]) ->
 
 
 def training_table(daily: DataFrame, data_dir: str, features: Sequence[str]) -> DataFrame:
-    """``(shop_id, ds, y, *features)`` for the days of a daily revenue series without outliers, with gaps as 0."""
-    return fill_missing(attach_features(without_outliers(daily), data_dir, features), features)
+    """``(shop_id, ds, y, *features)`` for the rows of a daily revenue series, with gaps in the features as 0."""
+    return fill_missing(attach_features(daily.drop("n_lines"), data_dir, features), features)
 
 
 def training_days(spark: SparkSession, data_dir: str, features: Sequence[str] = DAILY_FEATURES) -> DataFrame:
-    """The ``training_table`` of all till lines."""
-    return training_table(daily_revenue(spark, data_dir), data_dir, features)
+    """The ``training_table`` of all days without outliers."""
+    return training_table(regular_days(spark, data_dir), data_dir, features)
 
 
 def daily_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

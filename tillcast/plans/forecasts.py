@@ -21,6 +21,7 @@ from tillcast.models.scoring import components, predict_intervals
 from tillcast.models.spec import ALL_FEATURES, BASELINE, MAIN, MIXED, ModelSpec
 from tillcast.operators.joins import attach_actuals, overlay_forecast
 from tillcast.operators.metrics import with_errors
+from tillcast.operators.revenue import IS_REGULAR_DAY
 from tillcast.operators.splits import assess_origins, rejected_origins, valid_origins
 from tillcast.plans.features import training_table
 from tillcast.plans.frames import days_ahead
@@ -67,10 +68,10 @@ class DailySetup:
     def prepare(
         cls, daily: DataFrame, data_dir: str, features: Sequence[str], origins: Sequence[date], require_open: bool = True
     ) -> DailySetup:
-        """Set up forecasts of a daily revenue series."""
-        history = materialize(training_table(daily, data_dir, features))
-        assessed = materialize(assess_origins(history, SHOP, origins, require_open))
-        return cls(data_dir, features, origins, history, assessed)
+        """Set up forecasts of a daily revenue series. A shop that has nothing but outliers is assessed as closed."""
+        days = materialize(training_table(daily, data_dir, features))
+        assessed = assess_origins(derive(days, ds=f"if({IS_REGULAR_DAY}, ds, NULL)"), SHOP, origins, require_open)
+        return cls(data_dir, features, origins, days.where(IS_REGULAR_DAY), materialize(assessed))
 
     @property
     def splits(self) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import day_anchor
 from tillcast.functions.sql import literal, one_of
-from tillcast.operators.cleaning import distinct_rows, fill_missing, union_tables
+from tillcast.operators.cleaning import distinct_rows, fill_missing
 from tillcast.operators.joins import join_asof
 from tillcast.operators.revenue import revenue_by_hour
 from tillcast.operators.series import slice_series
 from tillcast.operators.splits import (
-    FOLD_SCHEMES,
+    LONG_FOLDS,
+    SHORT_FOLDS,
     assess_origins,
     future_days,
     future_hours,
@@ -68,10 +69,7 @@ def split_edges(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN
 def rolling_cutoffs(spark: SparkSession, data_dir: str, before: date = SUMMER_ORIGIN) -> DataFrame:
     """Each shop's cross-validation folds within the history ``before`` a date, for the short and the long scheme."""
     history = regular_days(spark, data_dir).where(f"ds < {literal(before)}")
-    return union_tables(
-        rolling_folds(history, SHOP, scheme).selectExpr(*SHOP, f"'{name}' AS scheme", "cutoff", "n_train", "n_test")
-        for name, scheme in FOLD_SCHEMES.items()
-    )
+    return rolling_folds(history, SHOP, SHORT_FOLDS, LONG_FOLDS)
 
 
 def daily_future_frame(spark: SparkSession, data_dir: str, origins: Sequence[date] = BACKTEST_ORIGINS) -> DataFrame:

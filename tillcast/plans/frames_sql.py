@@ -1,6 +1,6 @@
 """The jobs of ``frames`` in DuckDB SQL, over views named like the input tables."""
 
-from tillcast.plans.covariates_sql import HOLIDAY_CALENDAR, IN_LOCKDOWN, UNEMPLOYMENT_READINGS
+from tillcast.plans.covariates_sql import HOLIDAY_CALENDAR, IN_LOCKDOWN, UNEMPLOYMENT_REPORTS
 from tillcast.plans.revenue_sql import HOURLY_REVENUE, REGULAR_DAYS
 from tillcast.plans.weather_sql import DAILY_VINTAGES, HOURLY_VINTAGES
 
@@ -12,7 +12,7 @@ _ORIGINS = """[('2022-' || day)::DATE FOR day IN [
 def days_ahead(splits: str) -> str:
     """SQL that expands rows with ``shop_id`` and ``origin`` into 16 days with the features known at the origin."""
     return f"""
-    WITH rates AS ({UNEMPLOYMENT_READINGS}),
+    WITH rates AS ({UNEMPLOYMENT_REPORTS}),
     known AS (
         SELECT o.*, location_id,
             (SELECT arg_max(inflation_rate, ds) FROM inflation WHERE ds < o.origin) AS last_inflation,

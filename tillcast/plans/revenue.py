@@ -12,11 +12,11 @@ from tillcast.functions.sql import derive
 from tillcast.operators.cleaning import clean_records
 from tillcast.operators.joins import join_on_common
 from tillcast.operators.revenue import (
+    IS_REGULAR_DAY,
     calendar_leaves,
     calendar_subtotals,
     revenue_by_day,
     revenue_by_hour,
-    without_outliers,
 )
 from tillcast.operators.series import complete_calendar
 from tillcast.session import materialize
@@ -52,7 +52,7 @@ def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regular_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(shop_id, ds, y)`` without outliers: the series that models learn from and forecasts are scored on."""
-    return without_outliers(daily_revenue(spark, data_dir))
+    return daily_revenue(spark, data_dir).where(IS_REGULAR_DAY).drop("n_lines")
 
 
 def revenue_calendar(spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:

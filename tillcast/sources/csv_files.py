@@ -11,15 +11,23 @@ from pyspark.sql.types import StructType
 from tillcast.functions.parsing import ISO_DATE, parse_cents, parse_date
 from tillcast.operators.cleaning import conform_columns, union_tables
 
+# By default Spark trims text and cuts times to milliseconds.
+_LOSSLESS = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> DataFrame:
     """Write ``df`` with a header into the new folder ``path``, and return the stored rows.
 
     Going on from the returned table saves computing ``df`` a second time.
     """
-    df.write.csv(path, sep=sep, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    df.write.options(**_LOSSLESS).csv(path, sep=sep, header=True)
     may_span_lines = any(kind == "string" for _, kind in df.dtypes)
-    return df.sparkSession.read.csv(path, df.schema, sep=sep, header=True, multiLine=may_span_lines)
+    # Empty fields stay null under any null marker, while an unused one keeps the quoted empty text apart from them.
+    return df.sparkSession.read.csv(path, df.schema, sep=sep, header=True, multiLine=may_span_lines, nullValue="\0")
 
 
 def read_features(
@@ -30,14 +38,20 @@ def read_features(
 
 
 def read_sales(
-    spark: SparkSession, paths: Sequence[str], sep: str = ";", keys: Mapping[str, str] | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    sep: str = ";",
+    keys: Mapping[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Till exports as ``(file_path, order_date, order_time, item_price)``. Unreadable dates and prices become null.
 
     Each path is a file, folder or glob whose files share one header. Columns are matched by name, so the layout may
     differ from path to path, as it does from year to year. ``keys`` names further columns to keep, with their types.
+    ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
     """
-    exports = (spark.read.csv(path, sep=sep, header=True).select("*", "_metadata.file_path") for path in paths)
+    reader = spark.read.options(sep=sep, header=True, multiLine=multi_line)
+    exports = (reader.csv(path).select("*", "_metadata.file_path") for path in paths)
     return union_tables(map(conform_columns, exports)).selectExpr(
         "file_path",
         *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in (keys or {}).items()),

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.numeric import to_cents, to_euros
 from tillcast.functions.sql import derive
 from tillcast.operators.cleaning import filter_hours
-from tillcast.operators.revenue import regular_hours, revenue_by_day, revenue_by_hour
+from tillcast.operators.revenue import IS_REGULAR_DAY, regular_hours, revenue_by_day, revenue_by_hour
 from tillcast.operators.weather import attach_hourly_weather, hourly_conditions
 from tillcast.session import materialize
-from tillcast.settings import DAILY_LIMITS, HOURLY_WEATHER, SHOP, TRADING_HOURS
+from tillcast.settings import HOURLY_WEATHER, SHOP, TRADING_HOURS
 from tillcast.sources.merge_table import MergeTable
 from tillcast.streaming.views import LiveView
 
@@ -32,8 +32,7 @@ class DailyRevenueView(LiveView):
         return derive(_in_cents(days), n_batches="1L")
 
     def read(self) -> DataFrame:
-        low, high = DAILY_LIMITS
-        return derive(_in_euros(self.table.read()), in_range=f"y BETWEEN {low} AND {high}")
+        return derive(_in_euros(self.table.read()), in_range=IS_REGULAR_DAY)
 
 
 class HourlyFeatureView(LiveView):
