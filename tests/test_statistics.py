@@ -44,11 +44,12 @@ def test_profile_is_exact_for_a_group_that_spans_many_partitions():
         assert found[key, "empty"] == (len(x) + 1, 0, *[None] * 7)
 
 
+@pytest.mark.parametrize("sketch", [False, True])
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
-def test_approximate_quartiles_are_own_prices_of_nearly_the_right_rank(spark, request, tables):
+def test_approximate_quartiles_are_own_prices_of_nearly_the_right_rank(spark, request, tables, sketch):
     data_dir = request.getfixturevalue(tables)
     prices = run_sql("SELECT shop_id, item_price FROM till_lines WHERE item_price IS NOT NULL", data_dir).to_pandas()
-    found = approx_line_price_profile(spark, data_dir).toPandas().set_index("shop_id")
+    found = approx_line_price_profile(spark, data_dir, sketch).toPandas().set_index("shop_id")
     assert set(found.index) == set(prices.shop_id)
     for shop, own in prices.groupby("shop_id").item_price:
         row = found.loc[shop]

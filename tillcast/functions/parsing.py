@@ -45,10 +45,11 @@ def parse_utc_time(text: str, to_zone: str = "UTC") -> str:
 def parse_hour(text: str) -> str:
     """The hour of a till clock such as ``9:05:00``: one or two digits worth 0 to 23 before the first colon.
 
-    This runs on every till line, so it looks the text up in a set instead of matching a pattern.
+    This runs on every till line, so it looks the text up in a set instead of matching a pattern. The cast stands
+    outside the condition so that Spark cuts the text only once.
     """
     hour = f"trim(substring_index({text}, ':', 1))"
-    return f"if({one_of(hour, _HOUR_SPELLINGS)}, try_cast({hour} AS int), NULL)"
+    return f"(if({one_of(hour, _HOUR_SPELLINGS)}, 1, NULL) * try_cast({hour} AS int))"
 
 
 def parse_cents(text: str) -> str:

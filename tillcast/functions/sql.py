@@ -48,6 +48,16 @@ def derive(df: DataFrame, /, **columns: str) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def derive_once(df: DataFrame, /, **columns: str) -> DataFrame:
+    """Add costly columns that later filters will test.
+
+    Spark would push such a filter below the projection with its own copy of the expression, and so evaluate that
+    twice. It cannot push one below a generator, so the columns come from a generator of one row.
+    """
+    fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in columns.items())
+    return df.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def aggregate(df: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
     """Group by ``keys``, which are names or ``expression AS name``, and compute the named aggregates."""
     return df.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in columns.items()))

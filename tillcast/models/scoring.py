@@ -23,9 +23,15 @@ from tillcast.session import spread
 # These expressions speak of ``x``, an entry of one of a model's lists.
 _SCALES_TREND = f"(x.mode <=> '{MULTIPLICATIVE}')"
 _MODE = f"if({_SCALES_TREND}, '{MULTIPLICATIVE}', '{ADDITIVE}')"
-_ANGLE = "2 * pi() * x.n * try_divide(_day - x.period * rint(try_divide(_day, x.period)), x.period)"
-_WAVE = f"(x.a * sin({_ANGLE}) + x.b * cos({_ANGLE}))"
-_BEND = "x.delta * if(_t < x.s, 0, _t - x.s)"
+
+# Spark interprets the body of a list function, so whatever it can do without is worked out once per model instead.
+# A sine-cosine pair becomes one shifted sine, and changepoints without effect, which most fitted ones are, are dropped.
+_AS_SINE = """struct(
+    hypot(x.a, x.b) AS height, atan2(x.b, x.a) AS phase,
+    nullif(x.period, 0) AS period, try_divide(2 * pi() * x.n, x.period) AS speed)"""
+_WAVE = "x.height * sin(x.speed * (_day % x.period) + x.phase)"
+_BENDS = "filter(changepoints, x -> x.s IS NULL OR NOT x.delta <=> 0)"
+_BEND = "x.delta * if(_t < x.s, 0D, _t - x.s)"
 
 _IS_LOGISTIC = f"growth = '{LOGISTIC}'"
 _PARAMETERS = "growth t_start t_days y_scale floor cap k m sigma changepoints waves regressors".split()
@@ -81,19 +87,15 @@ def components(
 
     ``<cycle>_share`` is a cycle's multiplicative part as a fraction of the trend. Unnamed cycles count only in ``yhat``.
     """
-    lists = {"_other_waves": f"filter(waves, x -> NOT array_contains({literal(cycles)}, x.name) <=> true)"}
-    shares, effects = {}, {}
-    for cycle in cycles:
-        own = f"filter(waves, x -> x.name = {literal(cycle)})"
-        lists[f"_scaling_{cycle}"], lists[f"_adding_{cycle}"] = _by_mode(own)
-        shares[f"{cycle}_share"] = _sum(f"_scaling_{cycle}", _WAVE)
-        scaled = f"if(size(_scaling_{cycle}) = 0, 0, trend * {cycle}_share)"
-        effects[cycle] = f"{scaled} + y_scale * {_sum(f'_adding_{cycle}', _WAVE)}"
-    unit = f"if({_SCALES_TREND}, trend, y_scale)"
-    effects["regressor_effect"] = _sum("regressors", f"{unit} * {_regressor_term(frame, features)}")
-    explained = derive(derive(_with_trend(derive(models, **lists), frame, on), **shares), **effects)
-    total = " + ".join(["trend", *effects, _sum("_other_waves", f"{unit} * {_WAVE}")])
-    return _without_parameters(derive(explained, yhat=total))
+    waves = {cycle: f"filter(waves, x -> x.name = {literal(cycle)})" for cycle in cycles}
+    waves["_other_cycles"] = f"filter(waves, x -> NOT array_contains({literal(cycles)}, x.name) <=> true)"
+    effects = {
+        name: f"if(size(_scaling_{name}) = 0, 0, trend * _scaled_{name}) + y_scale * _added_{name}"
+        for name in (*waves, "regressor_effect")
+    }
+    shares = {f"{cycle}_share": f"_scaled_{cycle}" for cycle in cycles}
+    explained = derive(_evaluate(models, frame, on, features, waves), **effects, **shares)
+    return _without_parameters(derive(explained, yhat=" + ".join(["trend", *effects])))
 
 
 def seasonal_profile(
@@ -105,7 +107,7 @@ def seasonal_profile(
     """
     own = models.selectExpr(*keys, "y_scale", f"filter(waves, x -> x.name = {literal(cycle)}) AS waves")
     modes = derive(own, mode=f"explode(array_distinct(transform(waves, x -> {_MODE})))")
-    curves = spread(derive(modes, waves=f"filter(waves, x -> {_MODE} = mode)"), keys)
+    curves = spread(derive(modes, waves=f"transform(filter(waves, x -> {_MODE} = mode), x -> {_AS_SINE})"), keys)
     first = f"unix_date({literal(start)})"
     effect = f"if(mode = '{ADDITIVE}', y_scale, 1) * {_sum('waves', _WAVE)}"
     timed = derive(curves, _day=f"explode(sequence({first}, {first} + {days - 1}))")
@@ -130,42 +132,57 @@ def regressor_coefficients(models: DataFrame) -> DataFrame:
 
 
 def _predict(models: DataFrame, frame: DataFrame, on: Sequence[str], features: Sequence[str]) -> DataFrame:
-    lists = {}
-    for entries in ("waves", "regressors"):
-        lists[f"_scaling_{entries}"], lists[f"_adding_{entries}"] = _by_mode(entries)
-    regressor = _regressor_term(frame, features)
-    terms = derive(
-        _with_trend(derive(models, **lists), frame, on),
-        multiplicative_terms=f"{_sum('_scaling_waves', _WAVE)} + {_sum('_scaling_regressors', regressor)}",
-        additive_terms=f"y_scale * ({_sum('_adding_waves', _WAVE)} + {_sum('_adding_regressors', regressor)})",
+    return _evaluate(models, frame, on, features, {"waves": "waves"}).selectExpr(
+        "*",
+        "_scaled_waves + _scaled_regressor_effect AS multiplicative_terms",
+        "y_scale * (_added_waves + _added_regressor_effect) AS additive_terms",
+        "trend * (1 + multiplicative_terms) + additive_terms AS yhat",
     )
-    return derive(terms, yhat="trend * (1 + multiplicative_terms) + additive_terms")
 
 
-def _with_trend(models: DataFrame, frame: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join and evaluate the trend. Most fitted changepoints have no effect, and are dropped once per model."""
-    bends = "filter(changepoints, x -> x.s IS NULL OR NOT x.delta <=> 0)"
-    joined = derive(frame, _day=epoch_days("ds")).join(derive(models, _start=epoch_days("t_start"), _bends=bends), list(on))
+def _evaluate(
+    models: DataFrame, frame: DataFrame, on: Sequence[str], features: Sequence[str], waves: dict[str, str]
+) -> DataFrame:
+    """Join, and add the ``trend`` and the sums of terms ``_scaled_<name>`` and ``_added_<name>``.
+
+    The names are those of the given lists of ``waves``, and ``regressor_effect``.
+    """
+    inputs, as_weight, regressor = _regressor_expressions(frame, features)
+    groups = {name: (entries, _AS_SINE, _WAVE) for name, entries in waves.items()}
+    groups["regressor_effect"] = ("regressors", as_weight, regressor)
+    lists, sums = {}, []
+    for name, (entries, prepared, term) in groups.items():
+        lists[f"_scaling_{name}"] = f"transform(filter({entries}, x -> {_SCALES_TREND}), x -> {prepared})"
+        lists[f"_adding_{name}"] = f"transform(filter({entries}, x -> NOT {_SCALES_TREND}), x -> {prepared})"
+        sums.append(f"{_sum(f'_scaling_{name}', term)} AS _scaled_{name}")
+        sums.append(f"{_sum(f'_adding_{name}', term)} AS _added_{name}")
+    prepared_models = derive(models, _start=epoch_days("t_start"), _bends=_BENDS, **lists)
+    joined = derive(frame, _day=epoch_days("ds"), **inputs).join(prepared_models, list(on))
     return joined.selectExpr(
         "*",
         "try_divide(_day - _start, t_days) AS _t",
         f"k * _t + m + {_sum('_bends', _BEND)} AS _line",
         f"if({_IS_LOGISTIC}, floor + (cap - floor) / (1 + exp(-_line)), y_scale * _line) AS trend",
+        *sums,
     )
 
 
-def _regressor_term(frame: DataFrame, features: Sequence[str]) -> str:
-    cases = ["WHEN x.name IS NULL THEN double(NULL)"]
-    for name in features:
-        if isinstance(frame.schema[name].dataType, StringType):
-            cases.append(f"WHEN startswith(x.name, '{name}=') THEN double(x.name <=> concat('{name}=', {name}))")
-        else:
-            cases.append(f"WHEN x.name = '{name}' THEN double({name})")
-    return f"try_divide(x.beta * (CASE {' '.join(cases)} END - x.mu), x.std)"
-
+def _regressor_expressions(frame: DataFrame, features: Sequence[str]) -> tuple[dict[str, str], str, str]:
+    """What a frame row offers to regressors, what a regressor is reduced to, and the term that they make together.
 
-def _by_mode(entries: str) -> tuple[str, str]:
-    return f"filter({entries}, x -> {_SCALES_TREND})", f"filter({entries}, x -> NOT {_SCALES_TREND})"
+    A regressor named ``<text feature>=<value>`` is that value's 0/1 flag.
+    """
+    texts = [name for name in features if isinstance(frame.schema[name].dataType, StringType)]
+    numbers = [name for name in features if name not in texts]
+    inputs = {"_values": f"cast(array(NULL{''.join(f', {name}' for name in numbers)}) AS array<double>)"}
+    fields = f"try_divide(x.beta, x.std) AS weight, x.mu AS mu, int(array_position({literal(['', *numbers])}, x.name)) - 1 AS slot"
+    value = "get(_values, x.slot)"
+    if texts:
+        inputs["_flags"] = f"array({', '.join(f'concat({literal(name + '=')}, {name})' for name in texts)})"
+        is_flag = " OR ".join(f"startswith(x.name, '{name}=')" for name in texts)
+        fields += f", if({is_flag}, x.name, NULL) AS flag"
+        value = f"if(x.flag IS NULL, {value}, double(array_contains(_flags, x.flag) <=> true))"
+    return inputs, f"struct({fields})", f"x.weight * ({value} - x.mu)"
 
 
 def _sum(entries: str, term: str) -> str:

@@ -40,11 +40,12 @@ def describe_series(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     )
 
 
-def profile(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def profile(df: DataFrame, keys: Sequence[str], columns: Sequence[str], interpolate: bool = True) -> DataFrame:
     """``describe_series`` for several columns of raw rows, one row per group and ``column_name``, plus ``n_rows``.
 
     A group may be of any size. Equal values are counted before the shuffle, and the quartiles are read off running
-    counts over the sorted different values, which no task has to hold at once.
+    counts over the sorted different values, which no task has to hold at once. Without ``interpolate``, a quartile is the
+    smallest value that has its share of the values at or below it.
     """
     group = [*keys, "_column"]
     values = ", ".join(f"double({quoted(name)})" for name in columns)
@@ -56,6 +57,8 @@ def profile(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataF
     totals = aggregate(ranked, group, n_rows="sum(_copies)", n=f"sum({filled})", mean=mean)
 
     def quantile(share: float) -> str:
+        if not interpolate:
+            return f"min(if(_up_to >= {literal(share)} * n, _value, NULL))"
         position = f"{literal(share)} * (n - 1)"
         below, above = (f"min(if(_up_to > {rounded}({position}), _value, NULL))" for rounded in ("floor", "ceil"))
         return f"{below} + ({position} - floor({position})) * ({above} - {below})"

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from tillcast.functions.numeric import expected_amount, round_aggregate, round_half_even, sum_or_zero
 from tillcast.functions.parsing import parse_date, parse_local_time, parse_utc_time
-from tillcast.functions.sql import aggregate, derive
-from tillcast.operators.cleaning import distinct_rows, fill_missing, filter_hours, snapshot_at
+from tillcast.functions.sql import aggregate, derive, derive_once
+from tillcast.operators.cleaning import distinct_rows, fill_missing, snapshot_at
 from tillcast.operators.duplicates import keep_first
 from tillcast.operators.joins import join_covariates
 from tillcast.operators.series import add_daily_stats
@@ -41,13 +41,13 @@ _AVERAGED_MEASURES = ("temp", "humidity", "clouds", "wind_speed", "wind_deg")
 
 def noon_readings(history: DataFrame, columns: Sequence[str] = DAILY_WEATHER) -> DataFrame:
     """The first-delivered 12:00:00 reading of each location and date ``ds``, and their count ``n_noon``."""
-    noon = _observed(history.where(_stamped_at("dt_iso", _NOON)), _stamp_date("dt_iso"), columns)
+    noon = _observed(_parsed(history.where(_stamped_at("dt_iso", _NOON)), ds=_stamp_date("dt_iso")), columns)
     return keep_first(noon, _AT_TIME, "reading_id", count_as="n_noon")
 
 
 def hourly_readings(history: DataFrame, columns: Sequence[str] = HOURLY_WEATHER) -> DataFrame:
     """The first-delivered reading of each location and clock time ``ds``, and their count ``n_readings``."""
-    timed = _observed(history, parse_local_time("dt_iso"), columns)
+    timed = _observed(_parsed(history, ds=parse_local_time("dt_iso")), columns)
     return keep_first(timed, _AT_TIME, "reading_id", count_as="n_readings")
 
 
@@ -57,22 +57,22 @@ def hourly_conditions(history: DataFrame) -> DataFrame:
 
 
 def attach_hourly_weather(hours: DataFrame, shops: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Add the ``hourly_conditions`` at each shop's location. Clock times are matched as written, in no time zone."""
+    """Add each shop's location and its ``hourly_conditions``. Clock times are matched as written, in no time zone."""
     joined = join_covariates(hours, [(shops, SHOP), (conditions, _AT_TIME)])
-    return joined.selectExpr(*hours.columns, *HOURLY_WEATHER)
+    return joined.selectExpr(*hours.columns, *LOCATION, *HOURLY_WEATHER)
 
 
 def local_readings(history: DataFrame) -> DataFrame:
     """The first-delivered reading of each location and local time ``ds``, with missing values as 0."""
-    in_utc = derive(history, utc_time=parse_utc_time("replace(dt_iso, ' UTC')"))
-    shifted = _observed(in_utc, "utc_time + INTERVAL 1 SECOND * timezone", ["utc_time", *HOURLY_WEATHER])
+    in_utc = _parsed(history, utc_time=parse_utc_time("replace(dt_iso, ' UTC')"))
+    shifted = _observed(derive(in_utc, ds="utc_time + INTERVAL 1 SECOND * timezone"), ["utc_time", *HOURLY_WEATHER])
     return fill_missing(keep_first(shifted, _AT_TIME, "reading_id").drop("reading_id"), HOURLY_WEATHER)
 
 
 def daytime_rain(history: DataFrame) -> DataFrame:
     """Each daytime reading's ``rain_1h`` beside the sum, mean and median of its day."""
-    daytime = filter_hours(hourly_readings(history, ["rain_1h"]), *DAYTIME_HOURS).drop("reading_id", "n_readings")
-    return add_daily_stats(daytime, LOCATION, "rain_1h", "rain")
+    daytime = hourly_readings(history.where(_within_hours("dt_iso", DAYTIME_HOURS)), ["rain_1h"])
+    return add_daily_stats(daytime.drop("reading_id", "n_readings"), LOCATION, "rain_1h", "rain")
 
 
 def rain_at_noon(history: DataFrame) -> DataFrame:
@@ -84,11 +84,8 @@ def hourly_slices(forecasts: DataFrame) -> DataFrame:
     """Forecast rows with typed UTC times and the names of the observed weather. Repeated rows are still there."""
     stamps = {"issued_at": "forecast_dt_iso", "ds": "slice_dt_iso"}
     in_utc = forecasts.where(" AND ".join(f"substr({text}, 20) = '{_UTC_SUFFIX}'" for text in stamps.values()))
-    return in_utc.selectExpr(
-        *LOCATION,
-        *(f"{parse_local_time(text)} AS {name}" for name, text in stamps.items()),
-        *(f"{_FORECAST_AS.get(name, name)} AS {name}" for name in HOURLY_WEATHER),
-    ).where("issued_at IS NOT NULL AND ds IS NOT NULL")
+    timed = _parsed(in_utc, **{name: parse_local_time(text) for name, text in stamps.items()})
+    return timed.selectExpr(*LOCATION, *stamps, *(f"{_FORECAST_AS.get(name, name)} AS {name}" for name in HOURLY_WEATHER))
 
 
 def vintages_by_day(forecasts: DataFrame, issue_hour: int = 0, hours: tuple[int, int] = DAYTIME_HOURS) -> DataFrame:
@@ -118,13 +115,21 @@ def _stamped_at(stamp: str, at: time) -> str:
     return f"substr({stamp}, 11, 9) = ' {at.isoformat()}'"
 
 
+def _within_hours(stamp: str, hours: tuple[int, int]) -> str:
+    return f"substr({stamp}, 12, 2) BETWEEN '{hours[0]:02}' AND '{hours[1]:02}'"
+
+
 def _stamp_date(stamp: str) -> str:
     return parse_date(f"substr({stamp}, 1, 10)")
 
 
-def _observed(history: DataFrame, ds: str, columns: Sequence[str]) -> DataFrame:
-    values = (f"{_OBSERVED_AS.get(name, name)} AS {name}" for name in columns)
-    return history.selectExpr(*LOCATION, f"{ds} AS ds", "reading_id", *values).where("ds IS NOT NULL")
+def _parsed(rows: DataFrame, **times: str) -> DataFrame:
+    """Add parsed times, and drop the rows where one is unreadable."""
+    return derive_once(rows, **times).where(" AND ".join(f"{name} IS NOT NULL" for name in times))
+
+
+def _observed(timed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return timed.selectExpr(*_AT_TIME, "reading_id", *(f"{_OBSERVED_AS.get(name, name)} AS {name}" for name in columns))
 
 
 def _daytime_slices(forecasts: DataFrame, issue_hour: int, hours: tuple[int, int], measures: Sequence[str]) -> DataFrame:
@@ -133,9 +138,9 @@ def _daytime_slices(forecasts: DataFrame, issue_hour: int, hours: tuple[int, int
         f"{round_half_even(name) if name in _WHOLE_MEASURES else _FORECAST_AS.get(name, name)} AS {name}"
         for name in (*measures, "rain")
     ]
-    times = [f"{_stamp_date('forecast_dt_iso')} AS issue_date", f"{parse_local_time('slice_dt_iso')} AS ds"]
-    issues = forecasts.where(_stamped_at("forecast_dt_iso", time(issue_hour)))
-    return filter_hours(distinct_rows(issues, [*LOCATION, *times, *values]).where("issue_date IS NOT NULL"), *hours)
+    issues = forecasts.where(_stamped_at("forecast_dt_iso", time(issue_hour))).where(_within_hours("slice_dt_iso", hours))
+    timed = _parsed(issues, issue_date=_stamp_date("forecast_dt_iso"), ds=parse_local_time("slice_dt_iso"))
+    return distinct_rows(timed, [*LOCATION, "issue_date", "ds", *values])
 
 
 def _day_aggregates(measures: Sequence[str]) -> dict[str, str]:

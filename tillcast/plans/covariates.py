@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import flag_intervals
 from tillcast.functions.parsing import DAY_FIRST_DATE, parse_date, parse_percent, parse_utc_time
-from tillcast.functions.sql import aggregate, derive
+from tillcast.functions.sql import aggregate, derive, derive_once
 from tillcast.operators.cleaning import distinct_rows
 from tillcast.operators.joins import join_asof
 from tillcast.operators.series import upsample_ffill
@@ -86,6 +86,5 @@ def lockdown_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_foot_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passers-by per location and UTC day. A measurement delivered twice counts once."""
     measurements = distinct_rows(load_table(spark, data_dir, "foot_traffic"))
-    day = f"date({parse_utc_time('time_of_measurement')}) AS ds"
-    days = aggregate(measurements, [*LOCATION, day], pedestrians="sum(pedestrians_count)", n_measurements="count(*)")
-    return days.where("ds IS NOT NULL")
+    dated = derive_once(measurements, ds=f"date({parse_utc_time('time_of_measurement')})").where("ds IS NOT NULL")
+    return aggregate(dated, [*LOCATION, "ds"], pedestrians="sum(pedestrians_count)", n_measurements="count(*)")

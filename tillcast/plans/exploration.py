@@ -10,7 +10,7 @@ from tillcast.operators.cleaning import filter_outliers, normalize_types, union_
 from tillcast.operators.correlation import correlation_matrix, rank_categories, rank_features
 from tillcast.operators.distributions import binned_kernel_density, density_grid, histogram, kernel_density
 from tillcast.operators.revenue import regular_hours
-from tillcast.operators.statistics import QUARTILES, approximate_profile, box_stats, describe_series
+from tillcast.operators.statistics import QUARTILES, approximate_profile, box_stats, describe_series, profile
 from tillcast.plans.features import CANDIDATE_FEATURES, RAIN_MEASURES, attach_features, training_days, wide_features
 from tillcast.plans.revenue import daily_revenue, hourly_revenue, regular_days
 from tillcast.session import materialize, output_folder
@@ -63,9 +63,17 @@ def revenue_density_grid(spark: SparkSession, data_dir: str, bins: int = 50) ->
     return density_grid(materialize(points), "date", "revenue", (bins, bins))
 
 
-def approx_line_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's line amounts in cents over all till lines, with quartiles that are within 0.1% in rank."""
-    return approximate_profile(load_table(spark, data_dir, "till_lines"), SHOP, "item_price")
+def approx_line_price_profile(spark: SparkSession, data_dir: str, sketch: bool = False) -> DataFrame:
+    """Each shop's line amounts in cents over all till lines. The quartiles are prices that occur, not interpolated.
+
+    A menu has few prices, so counting them is both faster than a quantile sketch and exact in rank. Where nearly every
+    amount differs, ``sketch`` shuffles far less, at an error of 0.1% in rank.
+    """
+    lines = load_table(spark, data_dir, "till_lines").where("item_price IS NOT NULL")
+    if sketch:
+        return approximate_profile(lines, SHOP, "item_price")
+    marks = [f"bigint({name}) AS {name}" for name in ("minimum", *QUARTILES, "maximum")]
+    return profile(lines, SHOP, ["item_price"], interpolate=False).selectExpr(*SHOP, "n", "mean", *marks)
 
 
 def approx_hourly_revenue_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:

@@ -32,7 +32,7 @@ def imported_model_intervals(spark: SparkSession, data_dir: str, width: float =
 
 def imported_model_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's days within each model's training period, split into trend, cycles and regressor effects in euros."""
-    days = spread(training_days(spark, data_dir), SHOP, tasks_per_core=2)
+    days = spread(training_days(spark, data_dir), [*SHOP, "year(ds)"])
     explained = components(_models(spark, data_dir), days, SHOP, DAILY_FEATURES).where("ds >= first_day AND ds < origin")
     return explained.selectExpr("model_id", "ds", "y", "trend", "yearly", "weekly", "regressor_effect", "yhat")
 
@@ -53,4 +53,4 @@ def _models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _future(models: DataFrame, data_dir: str) -> DataFrame:
-    return days_ahead(distinct_rows(models, SPLIT), data_dir, FORECAST_FEATURES)
+    return spread(days_ahead(distinct_rows(models, SPLIT), data_dir, FORECAST_FEATURES), SPLIT)

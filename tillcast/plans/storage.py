@@ -26,13 +26,13 @@ def warehouse_load(spark: SparkSession, data_dir: str, table: str | None = None,
     """
     table = table or f"yearly_revenue_{uuid.uuid4().hex}"
     location = f"{output_folder(spark, output_dir)}/{table}"
-    batch = f"if(year(uploaded_at) < {REPORT_END.year}, 'history', 'recent') AS batch"
+    is_early = f"uploaded_at < TIMESTAMP_NTZ '{REPORT_END.year}-01-01' AS batch"
     years = {
         str(year): sum_or_zero("item_price", where=between_dates("order_date", date(year, 1, 1), date(year, 12, 31)))
         for year in range(REPORT_START.year, REPORT_END.year + 1)
     }
     lines = load_table(spark, data_dir, "till_lines").where(between_dates("order_date", REPORT_START, REPORT_END))
-    batches = materialize(aggregate(lines, [batch, *SHOP], **years))
+    batches = materialize(derive(aggregate(lines, [is_early, *SHOP], **years), batch="if(batch, 'history', 'recent')"))
     for name, replace in (("recent", True), ("history", True), ("recent", False)):
         write_table(batches.where(f"batch = '{name}'"), table, replace, location)
     return read_table(spark, table)
@@ -71,7 +71,7 @@ def merge_late_revenue(spark: SparkSession, data_dir: str, output_dir: str | Non
     view = DailyRevenueView(spark, f"{output_folder(spark, output_dir)}/daily_revenue")
     lines = derive(load_table(spark, data_dir, "till_lines"), upload_year="year(uploaded_at)")
     changes = materialize(view.summarize(lines, "upload_year"))
-    years = sorted(row.upload_year for row in changes.select("upload_year").distinct().collect())
-    for year in years + years[-1:]:
-        view.table.merge(changes.where(f"upload_year = {year}").drop("upload_year"), year)
+    periods = sorted(aggregate(changes, ["upload_year"], touched=f"collect_set({view.table.period})").collect())
+    for year, touched in periods + periods[-1:]:
+        view.table.merge(changes.where(f"upload_year = {year}").drop("upload_year"), year, touched)
     return view.read().select(*SHOP, "ds", "y", "n_lines", "n_batches", "last_upload")

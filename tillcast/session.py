@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -61,5 +62,5 @@ def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataF
     Adaptive execution sizes tasks by bytes and would merge such input into a few of them; an explicit count stops it.
     """
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_per_core * spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *map(F.expr, keys))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillcast.functions.parsing import DAY_FIRST_DATE, ISO_DATE, parse_cents, parse_date, parse_decimal
-from tillcast.functions.sql import derive, literal
+from tillcast.functions.sql import derive, derive_once, literal
 from tillcast.operators.cleaning import union_tables
 
 IS_ACCEPTED = "status = 'ok'"
@@ -49,12 +49,12 @@ def order_lines(files: DataFrame) -> DataFrame:
     The status is the first fault found (``field_count``, ``bad_date``, ``bad_price``) or ``ok``. Only lines that are
     ``ok`` have typed values.
     """
-    typed = derive(
+    typed = derive_once(
         _named_fields(files.where(f"rlike(file_path, {_ORDER_FILE})"), ";", 1, ORDER_FIELDS),
-        order_date=parse_date("order_date"),
-        order_time="nullif(order_time, '')",
-        item_name="nullif(item_name, '')",
-        item_price=parse_cents("item_price"),
+        order_date=parse_date("text.order_date"),
+        order_time="nullif(text.order_time, '')",
+        item_name="nullif(text.item_name, '')",
+        item_price=parse_cents("text.item_price"),
     )
     status = """
         CASE WHEN is_ragged THEN 'field_count'
@@ -70,8 +70,8 @@ def holiday_lines(files: DataFrame) -> DataFrame:
     lists = files.where(f"endswith(file_path, '/{_HOLIDAY_FILE}')")
     return (
         _named_fields(lists, ",", _HOLIDAY_HEADER_LINE, HOLIDAY_FIELDS)
-        .where("NOT is_ragged AND holiday IN ('0', '1', '')")
-        .selectExpr("shop_id", f"{parse_date('ds')} AS ds", "int(holiday = '1') AS holiday")
+        .where("NOT is_ragged AND text.holiday IN ('0', '1', '')")
+        .selectExpr("shop_id", f"{parse_date('text.ds')} AS ds", "int(text.holiday = '1') AS holiday")
         .where("ds IS NOT NULL")
     )
 
@@ -94,6 +94,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
         f"coalesce({_trimmed_fields('header', 'separator')}, array()) AS column_names",
         "if(separator IS NULL, array(), array_remove(slice(lines, header_no + 1, size(lines)), '')) AS body",
     )
+    n_fields = "octet_length(line) - octet_length(replace(line, separator)) + 1"
     return parsed.selectExpr(
         "file_id",
         "shop_id",
@@ -101,16 +102,16 @@ def file_layouts(files: DataFrame) -> DataFrame:
         "separator",
         "column_names",
         "bigint(size(body)) AS n_rows",
-        "bigint(size(filter(body, line -> size(split(line, separator)) != size(column_names)))) AS n_ragged",
+        f"bigint(size(filter(body, line -> {n_fields} != size(column_names)))) AS n_ragged",
     )
 
 
 def _readings_of_kind(files: DataFrame, kind: IndicatorFile) -> DataFrame:
     own = files.where(f"endswith(file_path, {literal('/' + kind.name)})")
-    headed = derive(own, header=f"transform({_header(kind.separator, 1)}, name -> replace(lower(name), ' ', '_'))")
-    lines = derive(_lines_below(headed, 1), fields=f"split(line, {literal(kind.separator)})")
+    headed = derive_once(own, header=f"transform({_header(kind.separator, 1)}, name -> replace(lower(name), ' ', '_'))")
+    lines = derive_once(_lines_below(headed, 1), fields=f"split(line, {literal(kind.separator)})")
     return (
-        derive(lines, ds=parse_date("trim(fields[0])", kind.date_format))
+        derive_once(lines, ds=parse_date("trim(fields[0])", kind.date_format))
         .where("size(fields) = size(header) AND ds IS NOT NULL")
         .selectExpr("*", "posexplode(fields) AS (place, cell)")
         .where("place > 0")
@@ -141,9 +142,9 @@ def _lines_below(files: DataFrame, header_line: int) -> DataFrame:
 
 
 def _named_fields(files: DataFrame, separator: str, header_line: int, wanted: dict[str, str]) -> DataFrame:
-    """Lines with the trimmed text of the wanted fields. A repeated name means its first column, an absent one null."""
+    """Lines with their wanted fields, trimmed, in ``text``. A repeated name means its first column, an absent one null."""
     places = {f"{column}_at": f"int(array_position(header, {literal(name)})) - 1" for name, column in wanted.items()}
-    headed = derive(derive(files, header=_header(separator, header_line)), width="size(header)", **places)
-    lines = derive(_lines_below(headed, header_line), fields=f"split(line, {literal(separator)})")
-    texts = {column: f"trim(get(fields, {column}_at))" for column in wanted.values()}
-    return derive(lines, is_ragged="size(fields) != width", **texts)
+    headed = derive_once(derive(files, header=_header(separator, header_line)), width="size(header)", **places)
+    lines = derive_once(_lines_below(headed, header_line), fields=f"split(line, {literal(separator)})")
+    texts = ", ".join(f"trim(get(fields, {column}_at)) AS {column}" for column in wanted.values())
+    return derive(lines, is_ragged="size(fields) != width", text=f"struct({texts})")

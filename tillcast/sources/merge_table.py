@@ -38,31 +38,31 @@ class MergeTable:
         self._schema = schema
         self._keys = keys
         self._combine = combine
-        self._period = period
         self._commits = Folder(spark, f"{self.path}/commits")
         self._data = Folder(spark, f"{self.path}/data")
+        self._unit = period
+        self.period = f"string(trunc(date(ds), {literal(self._last_commit()['unit'])}))"
 
     def read(self) -> DataFrame:
         """The rows as of the last commit."""
         return self._rows(list(self._last_commit()["folders"].values()))
 
-    def has_applied(self, batch_no: int) -> bool:
-        """Whether that batch is part of the table."""
-        return _within(batch_no, self._last_commit()["applied"])
+    def merge(self, batch: DataFrame, batch_no: int, touched: Sequence[str] | None = None) -> bool:
+        """Insert the batch's new keys and update its known ones. A batch applied before is skipped, giving False.
 
-    def merge(self, batch: DataFrame, batch_no: int) -> bool:
-        """Insert the batch's new keys and update its known ones. A batch applied before is skipped, giving False."""
+        A caller who knows the values of the expression ``period`` in the batch can save a pass by giving them.
+        """
         commit = self._last_commit()
-        if _within(batch_no, commit["applied"]):
+        if any(first <= batch_no <= last for first, last in commit["applied"]):
             return False
-        period_start = f"string(trunc(date(ds), {literal(commit['period'])}))"
-        changes = materialize(batch)
-        touched = [row[0] for row in changes.selectExpr(period_start).distinct().collect()]
+        if touched is None:
+            batch = materialize(batch)
+            touched = aggregate(batch, [], touched=f"collect_set({self.period})").first().touched
         version = uuid.uuid4().hex
         if touched:
             stored = self._rows([commit["folders"][period] for period in touched if period in commit["folders"]])
-            merged = aggregate(stored.unionByName(changes), self._keys, **self._combine)
-            derive(merged, period=period_start).write.partitionBy("period").parquet(self._data.child(version))
+            merged = aggregate(stored.unionByName(batch), self._keys, **self._combine)
+            derive(merged, period=self.period).write.partitionBy("period").parquet(self._data.child(version))
         commit["folders"].update({period: f"{version}/period={period}" for period in touched})
         commit.update(number=commit["number"] + 1, applied=_including(batch_no, commit["applied"]))
         self._commits.create_text(f"{commit['number']:010}.json", json.dumps(commit))
@@ -77,17 +77,13 @@ class MergeTable:
     def _last_commit(self) -> dict:
         names = [name for name in self._commits.names() if name.endswith(".json")]
         if not names:
-            return {"number": 0, "period": self._period, "folders": {}, "applied": []}
+            return {"number": 0, "unit": self._unit, "folders": {}, "applied": []}
         return json.loads(self._commits.read_text(names[-1]))
 
     def _rows(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*map(self._data.child, folders))
 
 
-def _within(number: int, runs: list[list[int]]) -> bool:
-    return any(first <= number <= last for first, last in runs)
-
-
 def _including(number: int, runs: list[list[int]]) -> list[list[int]]:
     """Add a number to runs of consecutive numbers, which keep the record short however long a stream lasts."""
     joined: list[list[int]] = []

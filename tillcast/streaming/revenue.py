@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.numeric import to_cents, to_euros
 from tillcast.functions.sql import derive
-from tillcast.operators.cleaning import filter_hours
 from tillcast.operators.revenue import IS_REGULAR_DAY, regular_hours, revenue_by_day, revenue_by_hour
 from tillcast.operators.weather import attach_hourly_weather, hourly_conditions
-from tillcast.session import materialize
-from tillcast.settings import HOURLY_WEATHER, SHOP, TRADING_HOURS
+from tillcast.settings import LOCATION, SHOP
 from tillcast.sources.merge_table import MergeTable
 from tillcast.streaming.views import LiveView
 
@@ -36,25 +34,23 @@ class DailyRevenueView(LiveView):
 
 
 class HourlyFeatureView(LiveView):
-    """The hourly training table. The shops and the weather history are taken as they are when the view is opened.
+    """The hourly training table: regular trading hours with their observed weather.
 
-    Hours above the outlier limit are stored too and only hidden on reading, since a late refund may bring one back.
+    Hours above the outlier limit are stored too and only hidden on reading, since a late refund may bring one back. The
+    weather is also joined on reading, so that a small batch does not have to pass over the whole weather history.
     """
 
     def __init__(self, spark: SparkSession, path: str, shops: DataFrame, history: DataFrame, period: str = "year"):
-        weather = ", ".join(f"{name} double" for name in HOURLY_WEATHER)
-        combine = {"cents": "sum(cents)"} | {name: f"max({name})" for name in HOURLY_WEATHER}
-        schema = f"shop_id bigint, ds timestamp_ntz, cents bigint, {weather}"
-        self.table = MergeTable(spark, path, schema, _KEYS, combine, period)
-        self._shops = shops
-        self._conditions = materialize(hourly_conditions(history))
+        schema = "shop_id bigint, ds timestamp_ntz, cents bigint"
+        self.table = MergeTable(spark, path, schema, _KEYS, {"cents": "sum(cents)"}, period)
+        self._shops, self._history = shops, history
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        hours = filter_hours(revenue_by_hour(rows, SHOP), *TRADING_HOURS).drop("n_lines")
-        return attach_hourly_weather(_in_cents(hours), self._shops, self._conditions)
+        return _in_cents(revenue_by_hour(rows, SHOP).drop("n_lines"))
 
     def read(self) -> DataFrame:
-        return regular_hours(_in_euros(self.table.read()))
+        hours = regular_hours(_in_euros(self.table.read()))
+        return attach_hourly_weather(hours, self._shops, hourly_conditions(self._history)).drop(*LOCATION)
 
 
 def _in_cents(series: DataFrame) -> DataFrame:
