@@ -10,10 +10,8 @@ import pytest
 from tests.helpers import frame, rows
 from tillcast.operators import splits
 from tillcast.operators.joins import attach_actuals, join_asof, join_on_common, overlay_forecast
-from tillcast.operators.revenue import condense_lines, revenue_by_day, revenue_by_hour
 from tillcast.operators.series import add_daily_stats, complete_calendar, slice_series, upsample_ffill
 from tillcast.plans.weather import daily_weather, daytime_rain_stats
-from tillcast.sources.tables import load_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -128,9 +126,3 @@ def test_folds_match_a_plain_loop(initial, period, horizon):
     scheme = splits.FoldScheme("tried", initial, period, horizon)
     folds = splits.rolling_folds(series(dict.fromkeys(numbers, 1.0)), [], scheme)
     assert rows(folds.drop("scheme")) == sorted(expected)
-
-
-def test_condensed_lines_give_the_same_revenue(spark, awkward_dir):
-    lines, keys = load_table(spark, awkward_dir, "till_lines"), ["shop_id"]
-    for revenue in (revenue_by_day, revenue_by_hour):
-        assert rows(revenue(condense_lines(lines, keys), keys).drop("n_lines")) == rows(revenue(lines, keys).drop("n_lines"))

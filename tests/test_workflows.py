@@ -20,7 +20,7 @@ from tillcast.sources.tables import SchemaError
 
 def test_a_stopped_dashboard_is_completed_without_redoing_or_doubling_anything(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(workflows, "published_hours", lambda setup: setup.splits.selectExpr("int(raise_error('stopped')) AS n"))
+        patch.setattr(workflows, "hourly_forecast", lambda *_: spark.range(1).selectExpr("int(raise_error('stopped')) AS n"))
         workflows.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path))
     report = workflows.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path)).toPandas().set_index("shop_id")
     assert len(list(tmp_path.glob("*/daily_forecast/*"))) == 1

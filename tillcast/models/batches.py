@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,40 +16,56 @@ from tillcast.functions.sql import ROWS_SO_FAR, derive, over
 from tillcast.operators.cleaning import union_tables
 from tillcast.session import spread
 
-# Batches differ in cost, so there are several tasks per core for the scheduler to even them out.
+# Batches differ in cost, so there are several tasks per core for Spark to even them out.
 _TASKS_PER_CORE = 3
 
 
-def map_origin_batches(
+class Batch(NamedTuple):
+    """One series' history in time order, and the requests for some of its origins."""
+
+    past: pa.Table
+    wanted: pa.Table
+
+    def training_sizes(self) -> np.ndarray:
+        """For each request, how many of the first history rows lie before its origin."""
+        return np.searchsorted(as_days(self.past["ds"]), as_days(self.wanted["origin"]))
+
+
+def map_batches(
     history: DataFrame,
     requests: DataFrame,
     keys: Sequence[str],
     origins_per_batch: int,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
+    work: Callable[[Iterator[Batch]], Iterable[pa.Table]],
     schema: StructType,
+    max_origins: int | None = None,
 ) -> DataFrame:
-    """Call ``work(history rows, request rows)`` for each series and batch of its neighbouring origins.
+    """Stream each task's batches through ``work``. ``requests`` has the ``keys`` and an ``origin``.
 
-    ``requests`` has the ``keys`` and an ``origin``. A batch receives its series' rows from before its last origin, once
-    for all its fits. So the shuffle grows with the batches rather than with the fits, a long series with hundreds of
-    origins is shared among tasks, and no group exceeds one aggregated series.
+    A batch receives its series once for all its fits. So the shuffle grows with the batches rather than with the fits,
+    a long series with hundreds of origins is shared among tasks, and no batch exceeds one aggregated series. Where
+    ``max_origins`` promises that a series' origins fit into one batch, the shuffle that deals them out is saved.
     """
     if not keys:
         raise ValueError("Models need at least one key column to tell series apart")
     history_columns, request_columns = history.columns, requests.columns
-    place = f"dense_rank() {over(keys, 'origin NULLS LAST')} - 1"
-    batched = derive(union_tables([history, requests]), _own=f"if(origin IS NULL, NULL, ({place}) div {origins_per_batch})")
-    # Going back in time, a history row comes after exactly the requests that train on it.
-    later = over(keys, "coalesce(origin, date(ds)) DESC, origin NULLS FIRST", ROWS_SO_FAR)
-    needed = derive(batched, _first=f"coalesce(_own, min(_own) {later})", _last=f"coalesce(_own, max(_own) {later})")
-    copies = derive(needed, _batch="explode(sequence(_first, _last))").drop("_own", "_first", "_last")
+    rows = union_tables([history, requests]).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    group = list(keys)
+    if max_origins is None or max_origins > origins_per_batch:
+        rows, group = _deal_out(rows, keys, origins_per_batch), [*keys, "_batch"]
 
-    def split_and_work(rows: pa.Table) -> pa.Table:
-        past, wanted = rows.filter(rows["origin"].is_null()), rows.filter(rows["origin"].is_valid())
-        return work(past.select(history_columns).sort_by("ds"), wanted.select(request_columns))
+    def run(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (
+            Batch(
+                table.select(history_columns).filter(table["origin"].is_null()).sort_by("ds"),
+                table.select(request_columns).filter(table["origin"].is_valid()),
+            )
+            for table in _groups(records, group)
+        )
+        for result in work(batch for batch in batches if batch.wanted.num_rows):
+            yield from result.to_batches()
 
-    group = [*keys, "_batch"]
-    return spread(copies, group, _TASKS_PER_CORE).groupBy(*group).applyInArrow(split_and_work, schema)
+    return spread(rows, group, _TASKS_PER_CORE).sortWithinPartitions(*group).mapInArrow(run, schema.toNullable())
 
 
 def is_finite(columns: Sequence[str]) -> str:
@@ -57,3 +76,27 @@ def is_finite(columns: Sequence[str]) -> str:
 def as_days(times: pa.ChunkedArray) -> np.ndarray:
     """Dates or zoneless timestamps as days since 1970-01-01."""
     return times.to_numpy().astype("datetime64[s]").astype(float) / 86400
+
+
+def _deal_out(rows: DataFrame, keys: Sequence[str], origins_per_batch: int) -> DataFrame:
+    """Give neighbouring origins a common ``_batch``, and copy each history row to the batches that train on it."""
+    place = f"dense_rank() {over(keys, 'origin NULLS LAST')} - 1"
+    batched = derive(rows, _own=f"if(origin IS NULL, NULL, ({place}) div {origins_per_batch})")
+    # Going back in time, a history row comes after exactly the requests that train on it.
+    later = over(keys, "coalesce(origin, date(ds)) DESC, origin NULLS FIRST", ROWS_SO_FAR)
+    needed = derive(batched, _first=f"coalesce(_own, min(_own) {later})", _last=f"coalesce(_own, max(_own) {later})")
+    return derive(needed, _batch="explode(sequence(_first, _last))").drop("_own", "_first", "_last")
+
+
+def _groups(records: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Regroup records that are sorted by ``keys`` into one table per key, holding only one group at a time."""
+
+    def pieces() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for record in records:
+            columns = [record[key].to_numpy(zero_copy_only=False) for key in keys]
+            starts = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
+            for start, stop in pairwise([0, *starts, len(record)]):
+                yield [column[start] for column in columns], record[start:stop]
+
+    for _, parts in groupby(pieces(), itemgetter(0)):
+        yield pa.Table.from_batches([part for _, part in parts])

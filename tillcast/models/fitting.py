@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from tillcast.functions.sql import literal
-from tillcast.models.batches import as_days, is_finite, map_origin_batches
+from tillcast.models.batches import Batch, as_days, is_finite, map_batches
 from tillcast.models.kernels.trend import Series
 from tillcast.models.spec import ModelSpec, features_of
+from tillcast.operators.cleaning import distinct_rows
 
 # The columns of a model table that follow the keys. Time is scaled to 0..1 by ``t_start`` and ``t_days``, and revenue
 # by ``y_scale``; the trend's line has slope ``k`` and offset ``m``, and ``sigma`` is the deviation of the noise.
@@ -27,12 +29,14 @@ MODEL_COLUMNS = """
 _FITS_PER_BATCH = 50
 
 
-def fit_models(history: DataFrame, splits: DataFrame, keys: Sequence[str], *specs: ModelSpec) -> DataFrame:
+def fit_models(
+    history: DataFrame, splits: DataFrame, keys: Sequence[str], *specs: ModelSpec, max_origins: int | None = None
+) -> DataFrame:
     """One model per row ``(*keys, origin)`` of ``splits`` and per spec, which ``config_no`` numbers from 1.
 
     Each is fitted to its series' complete rows before the origin, and every scale and limit comes from those rows alone.
     A series that cannot be fitted does not stop the job: its ``status`` is ``short`` or ``failed`` instead of ``ok``,
-    and it predicts null.
+    and it predicts null. ``max_origins`` is as in ``map_batches``.
     """
     features = features_of(specs)
     texts = [name for name in features if isinstance(history.schema[name].dataType, StringType)]
@@ -41,19 +45,24 @@ def fit_models(history: DataFrame, splits: DataFrame, keys: Sequence[str], *spec
     schema = StructType([*(splits.schema[key] for key in keys), *StructType.fromDDL(MODEL_COLUMNS)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_batch(past: pa.Table, wanted: pa.Table) -> pa.Table:
+    def fit(batch: Batch) -> pa.Table:
+        past = batch.past
         series = Series(as_days(past["ds"]), past["y"].to_numpy(), {name: past[name].to_numpy() for name in features})
-        sizes = np.searchsorted(series.days, as_days(wanted["origin"])).tolist()
         models = [
             {**split, "config_no": config_no, **model}
-            for split, n in zip(wanted.to_pylist(), sizes)
+            for split, n in zip(batch.wanted.to_pylist(), batch.training_sizes().tolist())
             for config_no, model in enumerate(series.fit(n, specs), 1)
         ]
         return pa.Table.from_pylist(models, arrow_schema)
 
+    complete, requests = rows.where(is_finite(numbers)), splits.selectExpr(*keys, "origin")
     origins_per_batch = max(_FITS_PER_BATCH // len(specs), 1)
-    requests = splits.selectExpr(*keys, "origin")
-    return map_origin_batches(rows.where(is_finite(numbers)), requests, keys, origins_per_batch, fit_batch, schema)
+    return map_batches(complete, requests, keys, origins_per_batch, partial(map, fit), schema, max_origins)
+
+
+def fit_every_series(history: DataFrame, keys: Sequence[str], origin: date, spec: ModelSpec) -> DataFrame:
+    """``fit_models`` for all series in ``history`` at one origin."""
+    return fit_models(history, distinct_rows(history, [*keys, f"{literal(origin)} AS origin"]), keys, spec, max_origins=1)
 
 
 def config_label(labels: Iterable) -> str:

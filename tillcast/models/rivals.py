@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillcast.models.batches import as_days, is_finite, map_origin_batches
+from tillcast.models.batches import Batch, is_finite, map_batches
 from tillcast.models.kernels.boosting import BoostedTrees
 from tillcast.models.kernels.network import DenseNetwork
 
+Learner = BoostedTrees | DenseNetwork
+
 TREES = BoostedTrees()
 TANH_NETWORK = DenseNetwork()
 RELU_NETWORK = DenseNetwork(activations=("relu", "relu"), loss="squared")
 
-_ORIGINS_PER_BATCH = 10
+# This many models are trained side by side, be they origins of one series or different series.
+_STACK_SIZE = 10
 
 
 def forecast_from_features(
@@ -25,29 +29,47 @@ def forecast_from_features(
     future: DataFrame,
     keys: Sequence[str],
     features: Sequence[str],
-    learner: BoostedTrees | DenseNetwork,
+    learner: Learner,
+    max_origins: int | None = None,
 ) -> DataFrame:
     """Add ``yhat`` and ``train_mae`` to ``future``, from one model per series and ``origin``.
 
     Each is trained afresh on the series' complete rows before the origin. A row that lacks a feature predicts null.
+    ``max_origins`` is as in ``map_batches``.
     """
 
+    def forecast(batches: Iterator[Batch]) -> Iterator[pa.Table]:
+        for stack in batched(_single_origins(batches), _STACK_SIZE):
+            yield from _forecast_stack(stack, features, learner)
+
+    rows = history.selectExpr(*keys, "ds", "y", *features).where(is_finite(["y", *features]))
+    schema = StructType([*future.schema, *StructType.fromDDL("yhat double, train_mae double")])
+    return map_batches(rows, future, keys, _STACK_SIZE, forecast, schema, max_origins)
+
+
+def _single_origins(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """One batch per model, whose history ends before its origin."""
+    for batch in batches:
+        sizes = batch.training_sizes()
+        for n in np.unique(sizes):
+            yield Batch(batch.past[:n], batch.wanted.filter(sizes == n))
+
+
+def _forecast_stack(stack: Sequence[Batch], features: Sequence[str], learner: Learner) -> Iterator[pa.Table]:
     def matrix(table: pa.Table) -> np.ndarray:
         return np.column_stack([table[name].to_numpy().astype(float) for name in features])
 
-    def forecast_batch(past: pa.Table, wanted: pa.Table) -> pa.Table:
-        known, y, new = matrix(past), past["y"].to_numpy(), matrix(wanted)
-        n_train = np.searchsorted(as_days(past["ds"]), as_days(wanted["origin"]))
-        sizes = np.unique(n_train[n_train > 0])
-        yhat, train_mae = np.full((2, len(new)), np.nan)
-        predicted = [(n_train == n) & np.isfinite(new).all(axis=1) for n in sizes]
-        inputs = [np.concatenate([known[:n], new[rows]]) for n, rows in zip(sizes, predicted)]
-        outputs = learner.fit_predict(inputs, [y[:n] for n in sizes]) if inputs else []
-        for n, rows, output in zip(sizes, predicted, outputs):
-            yhat[rows], train_mae[n_train == n] = output[n:], np.abs(output[:n] - y[:n]).mean()
-        results = [pa.array(values, mask=np.isnan(values)) for values in (yhat, train_mae)]
-        return pa.table([*wanted.columns, *results], [*wanted.column_names, "yhat", "train_mae"])
+    trained = [batch for batch in stack if batch.past.num_rows]
+    inputs = [np.concatenate([matrix(past), matrix(wanted)]) for past, wanted in trained]
+    targets = [past["y"].to_numpy() for past, _ in trained]
+    outputs = learner.fit_predict(inputs, targets) if trained else []
+    for (_, wanted), rows, y, output in zip(trained, inputs, targets, outputs):
+        fitted, yhat = np.split(np.where(np.isfinite(rows).all(axis=1), output, np.nan), [len(y)])
+        yield _with_results(wanted, yhat, np.abs(fitted - y).mean())
+    yield from (_with_results(wanted, np.nan, np.nan) for past, wanted in stack if not past.num_rows)
 
-    rows = history.selectExpr(*keys, "ds", "y", *features).where(is_finite(["y", *features]))
-    schema = StructType([*future.schema, *StructType.fromDDL("yhat double, train_mae double")]).toNullable()
-    return map_origin_batches(rows, future, keys, _ORIGINS_PER_BATCH, forecast_batch, schema)
+
+def _with_results(wanted: pa.Table, yhat: np.ndarray | float, train_mae: float) -> pa.Table:
+    for name, values in {"yhat": yhat, "train_mae": train_mae}.items():
+        wanted = wanted.append_column(name, pa.array(np.full(wanted.num_rows, values), from_pandas=True))
+    return wanted

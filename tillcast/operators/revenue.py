@@ -38,12 +38,6 @@ def revenue_by_hour(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def condense_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the dated lines of each hour into one, so that daily and hourly revenue can share a single scan."""
-    hour = [*keys, "order_date", "substring_index(order_time, ':', 1) AS order_time"]
-    return aggregate(lines.where("order_date IS NOT NULL"), hour, item_price="sum(item_price)")
-
-
 def regular_hours(hourly: DataFrame) -> DataFrame:
     """The trading hours without outliers: those that hourly models learn from and are scored on."""
     return filter_outliers(filter_hours(hourly, *TRADING_HOURS), "y", high=HOURLY_LIMIT)

@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.sql import derive, literal
-from tillcast.models.fitting import fit_models
+from tillcast.models.fitting import fit_every_series
 from tillcast.models.scoring import components, regressor_coefficients, seasonal_profile
 from tillcast.models.spec import BASELINE, MAIN, PROPORTIONAL, SATURATING, ModelSpec
-from tillcast.operators.cleaning import distinct_rows, union_tables
+from tillcast.operators.cleaning import union_tables
 from tillcast.plans.features import training_days
 from tillcast.session import materialize, output_folder, spread
 from tillcast.settings import SHOP, SUMMER_ORIGIN, WEEK_DAYS
@@ -69,9 +69,8 @@ def _fit_and_save(
     spark: SparkSession, data_dir: str, spec: ModelSpec, before: date, output_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     history = materialize(training_days(spark, data_dir, spec.features).where(f"ds < {literal(before)}"))
-    splits = distinct_rows(history, [*SHOP, f"{literal(before)} AS origin"])
     path = f"{output_folder(spark, output_dir)}/models"
-    save_models(fit_models(history, splits, SHOP, spec), path)
+    save_models(fit_every_series(history, SHOP, before, spec), path)
     return history, load_models(spark, path).where("status = 'ok'")
 
 

@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.numeric import clip_lower, round_half_even, truncate
 from tillcast.functions.sql import derive, literal
 from tillcast.models.fitting import fit_models
-from tillcast.models.kernels.boosting import BoostedTrees
-from tillcast.models.kernels.network import DenseNetwork
-from tillcast.models.rivals import TANH_NETWORK, TREES, forecast_from_features
+from tillcast.models.rivals import TANH_NETWORK, TREES, Learner, forecast_from_features
 from tillcast.models.scoring import components, predict_intervals
 from tillcast.models.spec import ALL_FEATURES, BASELINE, MAIN, MIXED, ModelSpec
 from tillcast.operators.joins import attach_actuals, overlay_forecast
@@ -53,7 +51,7 @@ _HEADLINE_LABELS = {"yhat": "headline_prediction", "y_true": "headline_true", "p
 
 @dataclass(frozen=True)
 class DailySetup:
-    """What every daily forecast starts from: the training table, and which shops can be forecast from which origin.
+    """What every daily forecast starts from: all trading days with their features, and which shops can be forecast when.
 
     Both are materialised, so that fitting, predicting and scoring together scan the till lines once.
     """
@@ -61,7 +59,7 @@ class DailySetup:
     data_dir: str
     features: Sequence[str]
     origins: Sequence[date]
-    history: DataFrame
+    days: DataFrame
     assessed: DataFrame
 
     @classmethod
@@ -71,7 +69,12 @@ class DailySetup:
         """Set up forecasts of a daily revenue series. A shop that has nothing but outliers is assessed as closed."""
         days = materialize(training_table(daily, data_dir, features))
         assessed = assess_origins(derive(days, ds=f"if({IS_REGULAR_DAY}, ds, NULL)"), SHOP, origins, require_open)
-        return cls(data_dir, features, origins, days.where(IS_REGULAR_DAY), materialize(assessed))
+        return cls(data_dir, features, origins, days, materialize(assessed))
+
+    @property
+    def history(self) -> DataFrame:
+        """The days without outliers."""
+        return self.days.where(IS_REGULAR_DAY)
 
     @property
     def splits(self) -> DataFrame:
@@ -90,7 +93,11 @@ class DailySetup:
 
     def fit(self, *specs: ModelSpec) -> DataFrame:
         """The model table for all splits."""
-        return fit_models(self.history, self.splits, SHOP, *specs)
+        return fit_models(self.history, self.splits, SHOP, *specs, max_origins=len(self.origins))
+
+    def forecast_with(self, learner: Learner, future: DataFrame) -> DataFrame:
+        """The future frame with the predictions of trees or a network."""
+        return forecast_from_features(self.history, future, SHOP, self.features, learner, len(self.origins))
 
     def with_actuals(self, forecast: DataFrame) -> DataFrame:
         """Add ``y_true`` and the errors, which are null on closed days and outliers."""
@@ -173,14 +180,14 @@ def all_regressor_forecast(spark: SparkSession, data_dir: str, origin: date = SU
 
 
 def boosted_tree_forecast(
-    spark: SparkSession, data_dir: str, origin: date = AUTUMN_ORIGIN, learner: BoostedTrees = TREES
+    spark: SparkSession, data_dir: str, origin: date = AUTUMN_ORIGIN, learner: Learner = TREES
 ) -> DataFrame:
     """16 days per shop from its own gradient-boosted trees, with their error on the training days."""
     return _rival_forecast(spark, data_dir, origin, learner)
 
 
 def neural_forecast(
-    spark: SparkSession, data_dir: str, origin: date = AUTUMN_ORIGIN, learner: DenseNetwork = TANH_NETWORK
+    spark: SparkSession, data_dir: str, origin: date = AUTUMN_ORIGIN, learner: Learner = TANH_NETWORK
 ) -> DataFrame:
     """16 days per shop from its own dense neural network, with its error on the training days."""
     return _rival_forecast(spark, data_dir, origin, learner)
@@ -191,7 +198,7 @@ def _unclipped_forecast(setup: DailySetup, spec: ModelSpec, horizon: int) -> Dat
     return setup.with_actuals(predicted).selectExpr(*SHOP, "ds", *INTERVAL, "y_true", "abs_error")
 
 
-def _rival_forecast(spark: SparkSession, data_dir: str, origin: date, learner: BoostedTrees | DenseNetwork) -> DataFrame:
+def _rival_forecast(spark: SparkSession, data_dir: str, origin: date, learner: Learner) -> DataFrame:
     setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, DAILY_FEATURES, [origin])
-    predicted = forecast_from_features(setup.history, setup.future(), SHOP, DAILY_FEATURES, learner)
+    predicted = setup.forecast_with(learner, setup.future())
     return setup.with_actuals(predicted).selectExpr(*SHOP, "ds", "yhat", "y_true", "error", "train_mae")

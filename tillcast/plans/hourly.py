@@ -30,22 +30,22 @@ VARIANTS = {"plain": HOURLY_PLAIN, "weather": HOURLY, "bounded": HOURLY_BOUNDED}
 class HourlySetup:
     """The regular hours of the target day and the earlier ones that have weather, and the shops to forecast."""
 
-    data_dir: str
     day: date
     history: DataFrame
     splits: DataFrame
 
     @classmethod
-    def prepare(cls, lines: DataFrame, data_dir: str, day: date, require_open: bool = True) -> HourlySetup:
-        """Set up a forecast from till lines."""
-        hours = regular_hours(revenue_by_hour(lines.where(f"order_date <= {literal(day)}"), SHOP))
+    def prepare(cls, spark: SparkSession, data_dir: str, day: date, require_open: bool = True) -> HourlySetup:
+        """Set up the forecast of one day."""
+        lines = load_table(spark, data_dir, "till_lines").where(f"order_date <= {literal(day)}")
+        hours = regular_hours(revenue_by_hour(lines, SHOP))
         history = materialize(hours_with_weather(hours, data_dir).where(f"temp IS NOT NULL OR date(ds) = {literal(day)}"))
         splits = materialize(valid_origins(assess_origins(history, SHOP, [day], require_open)).selectExpr(*SPLIT))
-        return cls(data_dir, day, history, splits)
+        return cls(day, history, splits)
 
     def fit(self, *specs: ModelSpec) -> DataFrame:
         """The model table for all shops."""
-        return fit_models(self.history, self.splits, SHOP, *specs)
+        return fit_models(self.history, self.splits, SHOP, *specs, max_origins=1)
 
     def with_actuals(self, predicted: DataFrame) -> DataFrame:
         """Raise the predictions to the floor, then add ``y_true``, 0 for an hour without sales, and the errors."""
@@ -59,12 +59,8 @@ def hourly_forecast(spark: SparkSession, data_dir: str, day: date = SUMMER_ORIGI
 
     ``require_open=False`` also forecasts shops without sales on that day, which is what a day in the future needs.
     """
-    return published_hours(HourlySetup.prepare(load_table(spark, data_dir, "till_lines"), data_dir, day, require_open))
-
-
-def published_hours(setup: HourlySetup) -> DataFrame:
-    """The rows of ``hourly_forecast``."""
-    future = hours_ahead(setup.splits, setup.data_dir, [setup.day])
+    setup = HourlySetup.prepare(spark, data_dir, day, require_open)
+    future = hours_ahead(setup.splits, data_dir, [day])
     predicted = predict_intervals(setup.fit(HOURLY), future, SPLIT, HOURLY_WEATHER)
     return setup.with_actuals(predicted).selectExpr(*SHOP, "ds", *INTERVAL, "y_true", "error", "pct_error")
 
@@ -84,7 +80,7 @@ def hourly_day_summary(spark: SparkSession, data_dir: str, day: date = SUMMER_OR
 
 def hourly_model_variants(spark: SparkSession, data_dir: str, day: date = SUMMER_ORIGIN, issue_hour: int = 0) -> DataFrame:
     """Three hourly models side by side: without weather, with it, and with a bounded trend, each with its ``day_mae``."""
-    setup = HourlySetup.prepare(load_table(spark, data_dir, "till_lines"), data_dir, day)
+    setup = HourlySetup.prepare(spark, data_dir, day)
     future = hours_ahead(setup.splits, data_dir, [day], issue_hour)
     scored = setup.with_actuals(predict(setup.fit(*VARIANTS.values()), future, SPLIT, HOURLY_WEATHER))
     hours = scored.selectExpr(*SHOP, f"{config_label(VARIANTS)} AS variant", "ds", "yhat", "y_true", "abs_error")

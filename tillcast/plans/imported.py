@@ -18,15 +18,13 @@ FORECAST_FEATURES = (*DAILY_WEATHER, "holiday", "inflation_rate")
 
 def imported_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's 16 days from its origin, with the trend and the sums of its terms."""
-    models = _models(spark, data_dir)
-    predicted = predict(models, _future(models, data_dir), SPLIT, FORECAST_FEATURES)
+    predicted = predict(*_models_and_future(spark, data_dir), SPLIT, FORECAST_FEATURES)
     return predicted.selectExpr("model_id", "ds", *SHOP, "trend", "multiplicative_terms", "additive_terms", "yhat")
 
 
 def imported_model_intervals(spark: SparkSession, data_dir: str, width: float = 0.8) -> DataFrame:
     """Each model's 16 days with an interval that allows for future changes of trend and for noise."""
-    models = _models(spark, data_dir)
-    predicted = predict_intervals(models, _future(models, data_dir), SPLIT, FORECAST_FEATURES, width)
+    predicted = predict_intervals(*_models_and_future(spark, data_dir), SPLIT, FORECAST_FEATURES, width)
     return predicted.selectExpr("model_id", "ds", *INTERVAL)
 
 
@@ -52,5 +50,7 @@ def _models(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(load_table(spark, data_dir, "imported_models"), floor="0D", first_day="t_start")
 
 
-def _future(models: DataFrame, data_dir: str) -> DataFrame:
-    return spread(days_ahead(distinct_rows(models, SPLIT), data_dir, FORECAST_FEATURES), SPLIT)
+def _models_and_future(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The models and their days to predict, partitioned alike so that the scoring join runs on all cores."""
+    models = _models(spark, data_dir)
+    return spread(models, SPLIT), spread(days_ahead(distinct_rows(models, SPLIT), data_dir, FORECAST_FEATURES), SPLIT)
