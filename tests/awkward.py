@@ -48,7 +48,11 @@ def write_awkward_tables(folder: str) -> None:
             if day.day != 10
         ],
         "consumer_climate": [
-            {"ds": date(2022, month, 1), "consumption_climate": value} for month, value in [(5, -3.5), (7, None), (8, 2.0)]
+            {"ds": date(2022, month, 1), "consumption_climate": value} for month, value in [
+                (5, -3.5),
+                (7, None),
+                (8, 2.0),
+            ]
         ],
         "unemployment": _unemployment(),
     }
@@ -68,7 +72,8 @@ def _sometimes_missing(chance: random.Random, **values) -> dict:
 def _till_lines(chance: random.Random) -> list[dict]:
     def line(shop: int, day: date | None, price: int | None, clock: str | None = "14:00", delay: int = 1) -> dict:
         uploaded = datetime.combine(day or date(2022, 1, 1), datetime.min.time()) + timedelta(days=delay, hours=2)
-        item = _sometimes_missing(chance, item_name=chance.choice(["cone", "Cone", "cone ", ""]), quantity=chance.randint(-1, 3))
+        name = chance.choice(["cone", "Cone", "cone ", ""])
+        item = _sometimes_missing(chance, item_name=name, quantity=chance.randint(-1, 3))
         sale = {"order_id": chance.randint(1, 3), "shop_id": shop, "order_date": day, "order_time": clock}
         return {**sale, **item, "item_price": price, "uploaded_at": uploaded}
 
@@ -114,7 +119,8 @@ def _weather_history(chance: random.Random) -> list[dict]:
 
     noons = [datetime(2020, 6, 1, 12) + timedelta(days=offset) for offset in range(900) if offset % 17]
     hours = [datetime(2022, 7, 20) + timedelta(hours=offset) for offset in range(24 * 20) if offset % 13]
-    readings = [reading(1, moment) for moment in noons] + [reading(place, moment) for place in (1, 2) for moment in hours]
+    readings = [reading(1, moment) for moment in noons]
+    readings += [reading(place, moment) for place in (1, 2) for moment in hours]
     readings += [reading(1, datetime(2022, 7, 1), stamp) for stamp in _ODD_STAMPS] + [reading(3, hours[0])]
     readings += readings[::25] + [readings[800]] * 600
     chance.shuffle(readings)
@@ -211,7 +217,7 @@ def _imported_models() -> list[dict]:
         {"changepoints": [], "waves": [], "regressors": [], "sigma": 0.0},
         {"changepoints": [{"s": None, "delta": 0.0}]},
         {"changepoints": [{"s": 5.0, "delta": None}]},
-        {"waves": [wave("yearly", None), wave("yearly", "Multiplicative"), wave("Yearly", "additive"), wave(None, None)]},
+        {"waves": [wave("yearly", None), wave("yearly", "Multiplicative"), wave("Yearly", None), wave(None, None)]},
         {"waves": [wave("yearly", "additive", 0.0), wave("yearly", "multiplicative", -math.tau)]},
         {"waves": [wave("weekly", "multiplicative", a=None), None]},
         {"regressors": [regressor("cov_lock", None), regressor("inflation_rate", "multiplicative")]},
@@ -240,7 +246,10 @@ def _unemployment() -> list[dict]:
 def _bucket_files() -> list[dict]:
     files = [
         ("a/orders2021.csv", "date;time;item_price\n2021-12-31;9:05;250\n\n2021-12-31;;-40\n2021-02-29;9:05;1\n \n"),
-        ("a/orders2022.csv", " item_price ;item_name;date;date\r\n450; Eis ;2021-12-31;x\r\n4,5;;2022-01-01;x\r\n1;2\r\n"),
+        (
+            "a/orders2022.csv",
+            " item_price ;item_name;date;date\r\n450; Eis ;2021-12-31;x\r\n4,5;;2022-01-01;x\r\n1;2\r\n",
+        ),
         ("a/old-orders2020.csv", "date;item_price\n2020-01-01;1234567890123\ndate;item_price\n2020-01-01;7\r"),
         ("a/orders2019.csv", "Date;item_price\n2019-01-01;5"),
         ("a/orders2018.csv", "\ndate;item_price\nlonely"),
@@ -248,7 +257,10 @@ def _bucket_files() -> list[dict]:
         ("a/orders2016.csv", ""),
         ("a/ORDERS2016.CSV", "date;item_price\n2016-01-01;5"),
         ("a/orders2016.csv.bak", "date;item_price\n2016-01-01;5"),
-        ("a/holidays.csv", "ds,Holiday\nHoliday , ds\n1,2022-01-01\n,2022-01-01\n2,2022-01-02\n0,2022-01-03,\n,2022-1-4"),
+        (
+            "a/holidays.csv",
+            "ds,Holiday\nHoliday , ds\n1,2022-01-01\n,2022-01-01\n2,2022-01-02\n0,2022-01-03,\n,2022-1-4",
+        ),
         ("b/holidays.csv", "\r\nds,Holiday\r\n2022-01-01,0\r\n"),
         ("c/holidays.csv", "only a title"),
         ("holidays.csv", "title\nds,Holiday\n2022-05-01,1"),
@@ -257,5 +269,7 @@ def _bucket_files() -> list[dict]:
         ("a/unemployment.csv", "Date;Unemp District\r\n01/02/2022; 9,5 \r\n30/02/2022;1\r\n2022-02-01;1\r\n"),
     ]
     return [
-        {"file_id": number, "shop_id": 20, "file_path": path, "file_text": text} for number, (path, text) in enumerate(files)
+        {"file_id": number, "shop_id": 20, "file_path": path, "file_text": text} for number, (path, text) in enumerate(
+            files
+        )
     ]

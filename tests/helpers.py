@@ -20,7 +20,8 @@ from tillcast.sources.tables import SCHEMAS, table_path
 def arrow_table(schema: str, records: list[dict] | list[tuple]) -> pa.Table:
     """Records as a table with a Spark schema. Columns that a dict leaves out are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([each if isinstance(each, dict) else dict(zip(fields.names, each)) for each in records], fields)
+    named = [each if isinstance(each, dict) else dict(zip(fields.names, each)) for each in records]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(schema: str, records: list[dict] | list[tuple]) -> DataFrame:

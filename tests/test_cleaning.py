@@ -22,7 +22,8 @@ def test_conform_columns_strips_names_before_choosing():
 
 
 def test_normalize_types_widens_and_turns_nan_into_null():
-    df = cleaning.normalize_types(frame("a smallint, b float, y int, s string", [(1, float("nan"), 2, "x")]), {"y": "double"})
+    narrow = frame("a smallint, b float, y int, s string", [(1, float("nan"), 2, "x")])
+    df = cleaning.normalize_types(narrow, {"y": "double"})
     assert df.dtypes == [("a", "bigint"), ("b", "double"), ("y", "double"), ("s", "string")]
     assert rows(df) == [(1, None, 2.0, "x")]
 
@@ -42,7 +43,10 @@ def test_hours_and_snapshots():
 
 
 def test_clean_records_drops_what_cannot_be_cast_and_is_idempotent():
-    df = frame("n string, label string, note string", [("1", "", "a"), ("1", "", "b"), ("x", "a", ""), ("0", "a", ""), ("2", None, "")])
+    df = frame(
+        "n string, label string, note string",
+        [("1", "", "a"), ("1", "", "b"), ("x", "a", ""), ("0", "a", ""), ("2", None, "")],
+    )
     types, rules = {"n": "int", "label": "string"}, ["n > 0 OR n < -5"]
     cleaned = cleaning.clean_records(df, types, rules)
     assert rows(cleaned) == rows(cleaning.clean_records(cleaned, types, rules)) == [(1, "")]
@@ -81,7 +85,8 @@ def test_a_group_that_spans_many_ranges_is_numbered_like_a_small_one():
     chance.shuffle(records)
     flagged = flag_duplicates(frame("k string, id int", records), ["k"], "id")
     assert rows(flagged, "id", "occurrence", "is_repeat") == expected
-    assert flagged.where("k = 'hot'").selectExpr("spark_partition_id()", "occurrence").toPandas().iloc[:, 0].nunique() > 1
+    tasks = flagged.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert tasks.task[tasks.k == "hot"].nunique() > 1
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -91,5 +96,7 @@ def test_running_total_without_keys():
 
 
 def test_best_config_skips_null_scores_and_breaks_ties_by_number():
-    results = frame("k int, config_no int, rmse double", [(1, 1, None), (1, 3, 2.0), (1, 2, 2.0), (1, 4, 9.0), (2, 1, None)])
+    results = frame(
+        "k int, config_no int, rmse double", [(1, 1, None), (1, 3, 2.0), (1, 2, 2.0), (1, 4, 9.0), (2, 1, None)]
+    )
     assert rows(best_config(results, ["k"], "rmse")) == [(1, 2, 2.0)]

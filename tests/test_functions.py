@@ -21,7 +21,9 @@ def check(expression: str, kind: str, cases: dict) -> None:
 
 
 def test_dates_must_be_real_and_exactly_formatted():
-    unreadable = dict.fromkeys(["2021-02-29", "2020-2-09", "2020-02-29 ", "2020-02-29\n", "0000-01-01", "2020", "", None])
+    unreadable = dict.fromkeys(
+        ["2021-02-29", "2020-2-09", "2020-02-29 ", "2020-02-29\n", "0000-01-01", "2020", "", None]
+    )
     check(parsing.parse_date("x"), "string", {"2020-02-29": date(2020, 2, 29), **unreadable})
 
 
@@ -47,7 +49,10 @@ def test_utc_time_applies_the_offset():
 
 
 def test_utc_time_can_be_shown_in_another_zone():
-    cases = {"2022-07-31 06:00:00 +0000": datetime(2022, 7, 31, 8), "2022-01-31 06:00:00 +0000": datetime(2022, 1, 31, 7)}
+    cases = {
+        "2022-07-31 06:00:00 +0000": datetime(2022, 7, 31, 8),
+        "2022-01-31 06:00:00 +0000": datetime(2022, 1, 31, 7),
+    }
     check(parsing.parse_utc_time("x", "Europe/Rome"), "string", cases)
 
 
@@ -85,7 +90,8 @@ def test_halves_go_to_even():
 
 
 def test_rounded_aggregates_do_not_depend_on_the_order_of_adding():
-    check(numeric.round_aggregate("x", 2), "double", {0.125 - 1e-16: 0.12, 0.125: 0.12, 0.125 + 1e-16: 0.12, 0.1250001: 0.13})
+    cases = {0.125 - 1e-16: 0.12, 0.125: 0.12, 0.125 + 1e-16: 0.12, 0.1250001: 0.13}
+    check(numeric.round_aggregate("x", 2), "double", cases)
 
 
 def test_clipping_and_cutting_keep_nulls():
@@ -101,7 +107,9 @@ def test_cents_survive_the_trip_through_euros():
     check(numeric.to_cents(numeric.to_euros("x")), "bigint", {cents: cents for cents in (1, -29, 230001, 10**13 + 7)})
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "", 1e-9, -0.1, 7, True, None, date(2022, 8, 1), [1.5, 2.0]])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\", "", 1e-9, -0.1, 7, True, None, date(2022, 8, 1), [1.5, 2.0]]
+)
 def test_literals_come_back_unchanged(spark, value):
     name = "odd `name`.1"
     assert spark.range(1).selectExpr(f"{literal(value)} AS {quoted(name)}").first()[name] == value

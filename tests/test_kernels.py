@@ -65,8 +65,14 @@ def test_cycles_and_changepoints_follow_the_length_of_the_history():
 def test_starting_from_a_neighbouring_fit_reaches_the_same_model():
     random = np.random.default_rng(2)
     days, x = np.arange(900.0), random.normal(size=900)
-    series = Series(days, (500 + 0.2 * days) * (1 + 0.3 * np.sin(days / 58.13)) + 40 * x + random.normal(0, 30, 900), {"x": x})
-    specs = [spec.PROPORTIONAL.plus("x"), replace(spec.PROPORTIONAL, changepoint_prior=1.0), spec.BASELINE, spec.SATURATING]
+    y = (500 + 0.2 * days) * (1 + 0.3 * np.sin(2 * np.pi * days / 365.25)) + 40 * x + random.normal(0, 30, 900)
+    series = Series(days, y, {"x": x})
+    specs = [
+        spec.PROPORTIONAL.plus("x"),
+        replace(spec.PROPORTIONAL, changepoint_prior=1.0),
+        spec.BASELINE,
+        spec.SATURATING,
+    ]
     for each, together in zip(specs, series.fit(900, specs)):
         (alone,) = series.fit(900, [each])
         assert together["sigma"] == pytest.approx(alone["sigma"], rel=1e-4)
@@ -77,7 +83,8 @@ def test_starting_from_a_neighbouring_fit_reaches_the_same_model():
 @given(st.dictionaries(st.integers(0, 1500), st.sampled_from([60.0, 60.01, 333.33, 2300.0]), min_size=2, max_size=40))
 def test_any_short_series_is_fitted_at_least_as_well_as_by_its_mean(points):
     days, y = np.array(sorted(points.items())).T
-    features = dict.fromkeys(spec.MAIN_REGRESSORS, np.full(len(y), 180.0)) | {"temp": days % 5, "rain": np.zeros(len(y))}
+    features = dict.fromkeys(spec.MAIN_REGRESSORS, np.full(len(y), 180.0))
+    features |= {"temp": days % 5, "rain": np.zeros(len(y))}
     for each in (spec.BASELINE, spec.SATURATING, spec.PROPORTIONAL, spec.MAIN, spec.TUNED):
         (model,) = Series(days, y, features).fit(len(y), [each])
         assert model["status"] == "ok"
@@ -105,7 +112,8 @@ def plain_tree(x: np.ndarray, residual: np.ndarray, depth: int, least: int) -> n
         return residual[rows].sum() ** 2 / (rows.sum() + 1)
 
     cuts = [column <= value for column in x.T for value in np.unique(column)]
-    left = max((cut for cut in cuts if least <= cut.sum() <= len(x) - least), key=lambda cut: fit(cut) + fit(~cut), default=None)
+    allowed = [cut for cut in cuts if least <= cut.sum() <= len(x) - least]
+    left = max(allowed, key=lambda cut: fit(cut) + fit(~cut), default=None)
     values = np.full(len(x), residual.sum() / (len(x) + 1))
     if depth and left is not None and fit(left) + fit(~left) > fit(left | ~left):
         for side in (left, ~left):
@@ -143,7 +151,8 @@ def test_training_matches_plain_adam_on_numerical_gradients(activations, loss):
 
     weights, mean, square = network.initial_weights(3).astype(float), 0, 0
     for step in range(1, 7):
-        gradient = np.array([cost(weights + nudge) - cost(weights - nudge) for nudge in 1e-6 * np.eye(len(weights))]) / 2e-6
+        nudges = 1e-6 * np.eye(len(weights))
+        gradient = np.array([cost(weights + nudge) - cost(weights - nudge) for nudge in nudges]) / 2e-6
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-7)
     (found,) = network.fit_predict([x], [y])

@@ -39,6 +39,14 @@ def planted(combine):
     return materialize(frame("shop_id bigint, ds date, y double, temp double, rain double, idle double", records))
 
 
+def bending_sum(n, yearly, weekly, temp, rain):
+    return 600 + 0.5 * n.clip(max=500) + 150 * yearly + 60 * weekly + 12 * temp - 30 * rain
+
+
+def saturating_product(n, yearly, weekly, temp, rain):
+    return 900 / (1 + np.exp(-n / 400)) * (1 + 0.3 * yearly + 0.1 * weekly + 0.02 * temp - 0.05 * rain)
+
+
 def splits(*origins: date, shops=range(5)):
     return frame("shop_id bigint, origin date", [(shop, origin) for shop in shops for origin in origins])
 
@@ -49,7 +57,7 @@ def held_out(history):
 
 @pytest.fixture(scope="module")
 def history(spark):
-    return planted(lambda n, yearly, weekly, temp, rain: 600 + 0.5 * n.clip(max=500) + 150 * yearly + 60 * weekly + 12 * temp - 30 * rain)
+    return planted(bending_sum)
 
 
 @pytest.fixture(scope="module")
@@ -71,13 +79,13 @@ def test_held_out_days_are_predicted_down_to_the_noise_with_calibrated_intervals
 
 
 def test_intervals_widen_far_ahead_and_with_the_width(models):
-    days = frame("shop_id bigint, ds date", [(0, ORIGIN), (0, date(2024, 1, 1))]).selectExpr("*", *(f"1 AS {x}" for x in FEATURES))
-    widths = {
-        width: [span for _, span in rows(predict_intervals(models, days, KEYS, FEATURES, width).selectExpr("ds", "yhat_upper - yhat_lower AS span"))]
-        for width in (0.8, 0.95)
-    }
-    assert widths[0.8][1] > 1.5 * widths[0.8][0]
-    assert widths[0.95][0] / widths[0.8][0] == pytest.approx(1.96 / 1.2816, rel=0.01)
+    def span(day: date, width: float) -> float:
+        wanted = frame("shop_id bigint, ds date, temp int, rain int, idle int", [(0, day, 1, 1, 1)])
+        predicted = predict_intervals(models, wanted, KEYS, FEATURES, width).first()
+        return predicted.yhat_upper - predicted.yhat_lower
+
+    assert span(date(2024, 1, 1), 0.8) > 1.5 * span(ORIGIN, 0.8)
+    assert span(ORIGIN, 0.95) / span(ORIGIN, 0.8) == pytest.approx(1.96 / 1.2816, rel=0.01)
 
 
 def test_components_add_up_to_the_prediction(history, models):
@@ -92,7 +100,7 @@ def test_saved_models_come_back_digit_for_digit(spark, models, tmp_path):
 
 
 def test_a_saturating_trend_with_proportional_effects_is_recovered():
-    history = planted(lambda n, yearly, weekly, temp, rain: 900 / (1 + np.exp(-n / 400)) * (1 + 0.3 * yearly + 0.1 * weekly + 0.02 * temp - 0.05 * rain))
+    history = planted(saturating_product)
     models = materialize(fit_models(history, splits(ORIGIN), KEYS, replace(SCALING_MODEL, cap=900.0)))
     effects = regressor_coefficients(models).toPandas().groupby("regressor").coefficient.mean()
     assert dict(effects) == pytest.approx({"temp": 0.02, "rain": -0.05, "idle": 0}, abs=0.002)
@@ -117,7 +125,8 @@ def test_a_text_feature_gets_a_flag_per_value_seen_in_training():
     future = [(0, START + timedelta(days=120), None, sky) for sky in (*levels, "snow")]
     history = frame("shop_id bigint, ds date, y double, sky string", past + future)
     models = materialize(fit_models(history, splits(future[0][1], shops=[0]), KEYS, spec.ModelSpec().plus("sky")))
-    assert rows(regressor_coefficients(models), "regressor", "center", "spread") == [("sky=it's=wet", 0, 1), ("sky=sun", 0, 1)]
+    flags = rows(regressor_coefficients(models), "regressor", "center", "spread")
+    assert flags == [("sky=it's=wet", 0, 1), ("sky=sun", 0, 1)]
     predicted = dict(rows(predict(models, history.where("y IS NULL"), KEYS, ["sky"]), "sky", "yhat"))
     assert predicted == pytest.approx({**levels, "snow": 200.0}, abs=1)
 

@@ -42,13 +42,18 @@ def runs(spark, awkward_dir, tmp_path_factory):
     other_dir = str(shutil.copytree(awkward_dir, tmp_path_factory.mktemp("other") / "tables"))
     for name, sql in REWRITTEN_FUTURE.items():
         pq.write_table(run_sql(sql, awkward_dir), table_path(other_dir, name))
-    return [run_together({name: partial(job, spark, folder) for name, job in JOBS.items()}) for folder in (awkward_dir, other_dir)]
+    return [
+        run_together({name: partial(job, spark, folder) for name, job in JOBS.items()})
+        for folder in (awkward_dir, other_dir)
+    ]
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_predictions_ignore_the_future_and_other_shops(runs, name):
     first, second = (run[name].result().filter(pc.field("shop_id") != awkward.CONSTANT_SHOP) for run in runs)
-    predicted = [column for column in ("model", "variant", "shop_id", "origin", "ds", *INTERVAL) if column in first.schema.names]
+    predicted = [
+        column for column in ("model", "variant", "shop_id", "origin", "ds", *INTERVAL) if column in first.schema.names
+    ]
     assert pc.count(first["yhat"]).as_py() > 0
     assert pc.sum(first["y_true"]) != pc.sum(second["y_true"])
     assert_same_rows(first.select(predicted), second.select(predicted))

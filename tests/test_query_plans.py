@@ -48,7 +48,8 @@ def test_till_lines_are_scanned_once_and_summed_before_any_shuffle(spark, small_
 
 
 def test_date_filters_reach_the_scans(spark, small_dir):
-    pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", physical_plan(frames.hourly_future_frame(spark, small_dir))))
+    plan = physical_plan(frames.hourly_future_frame(spark, small_dir))
+    pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", plan))
     assert "In(order_date" in pushed and "StringStartsWith(forecast_dt_iso,2022-07-31)" in pushed
 
 

@@ -33,7 +33,9 @@ def test_forward_fill_carries_a_null_reading_and_stops_at_the_last():
 def test_asof_join_matches_a_plain_search(extend):
     chance = random.Random(2)
     far = [-30000, 40000, 41000]
-    readings = {(k, day(n)): chance.choice([None, n]) for k in (1, 2) for n in [*chance.sample(range(400), 9), *far[:k]]}
+    readings = {
+        (k, day(n)): chance.choice([None, n]) for k in (1, 2) for n in [*chance.sample(range(400), 9), *far[:k]]
+    }
     wanted = [(k, day(n)) for k in (1, 2, 3) for n in [-40000, *range(-5, 420), *far]]
     expected = []
     for k, when in wanted:
@@ -83,7 +85,9 @@ def test_join_on_common_matches_null_with_null():
 
 def test_overlay_never_falls_back_on_the_observation():
     observed = frame("origin date, ds date, temp double", [(day(2), day(number), 10.0) for number in (1, 2, 3)])
-    vintage = frame("origin date, ds date, temp double", [(day(2), day(1), 1.0), (day(2), day(2), 2.0), (day(1), day(3), 3.0)])
+    vintage = frame(
+        "origin date, ds date, temp double", [(day(2), day(1), 1.0), (day(2), day(2), 2.0), (day(1), day(3), 3.0)]
+    )
     overlaid = overlay_forecast(observed, vintage, ["origin", "ds"], ["temp"])
     assert rows(overlaid, "ds", "temp") == [(day(1), 10.0), (day(2), 2.0), (day(3), None)]
 

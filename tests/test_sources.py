@@ -51,11 +51,18 @@ def test_sales_files_are_united_by_column_name(spark, tmp_path):
 
 def test_feature_files_use_their_own_date_format(spark, tmp_path):
     (path,) = write_files(tmp_path, {"rates.csv": "Date;rate\n01/02/2016;9,5\n"})
-    assert rows(csv_files.read_features(spark, path, "ds date, rate string", ";", "dd/MM/yyyy")) == [(date(2016, 2, 1), "9,5")]
+    rates = csv_files.read_features(spark, path, "ds date, rate string", ";", "dd/MM/yyyy")
+    assert rows(rates) == [(date(2016, 2, 1), "9,5")]
 
 
 def test_each_file_loses_its_own_title_even_if_that_looks_like_data(spark, tmp_path):
-    write_files(tmp_path, {"a.csv": "2000-01-01,1\nds,Holiday\n2022-01-01,1\n", "b.csv": 'feasts, "draft\r\nds, Holiday \r\n2022-05-01, 0\r\n'})
+    write_files(
+        tmp_path,
+        {
+            "a.csv": "2000-01-01,1\nds,Holiday\n2022-01-01,1\n",
+            "b.csv": 'feasts, "draft\r\nds, Holiday \r\n2022-05-01, 0\r\n',
+        },
+    )
     listed = csv_files.read_csv_with_preamble(spark, str(tmp_path), "ds date, holiday int")
     assert rows(listed, "ds", "holiday") == [(date(2022, 1, 1), 1), (date(2022, 5, 1), 0)]
 
@@ -99,7 +106,8 @@ def test_ingesting_twice_stores_each_line_once_and_quarantines_the_bad(spark, aw
     assert rows(latest_snapshot(spark, str(tmp_path / "order_lines"))) == rows(lines.where("status = 'ok'"))
     rejected = rows(latest_snapshot(spark, str(tmp_path / "quarantine")), "line", "status")
     assert len(rejected) == lines.where("status != 'ok'").count()
-    assert {("1;2", "field_count"), ("2021-02-29;9:05;1", "bad_date"), ("4,5;;2022-01-01;x", "bad_price")} < set(rejected)
+    examples = {("1;2", "field_count"), ("2021-02-29;9:05;1", "bad_date"), ("4,5;;2022-01-01;x", "bad_price")}
+    assert examples < set(rejected)
 
 
 def test_schema_check_reports_all_problems_at_once(spark, small_dir, tmp_path):

@@ -35,7 +35,8 @@ def test_profile_is_exact_for_a_group_that_spans_many_partitions():
     random = np.random.default_rng(0)
     groups = {"hot": np.r_[1e9 + random.normal(size=4000), [1e9] * 1500], None: np.array([1.0, 2, 3, 10])}
     records = [(key, value, None) for key, values in groups.items() for value in [*values.tolist(), None]]
-    found = {row[:2]: row[2:] for row in rows(profile(frame("k string, x double, empty int", records), ["k"], ["x", "empty"]))}
+    described = profile(frame("k string, x double, empty int", records), ["k"], ["x", "empty"])
+    found = {row[:2]: row[2:] for row in rows(described)}
     for key, x in groups.items():
         n_rows, n, mean, std, *marks = found[key, "x"]
         assert (n_rows, n) == (len(x) + 1, len(x))
@@ -53,7 +54,7 @@ def test_approximate_quartiles_are_own_prices_of_nearly_the_right_rank(spark, re
     assert set(found.index) == set(prices.shop_id)
     for shop, own in prices.groupby("shop_id").item_price:
         row = found.loc[shop]
-        assert (row.n, row["mean"], row.minimum, row.maximum) == pytest.approx((len(own), own.mean(), own.min(), own.max()))
+        np.testing.assert_allclose(row[["n", "mean", "minimum", "maximum"]], own.agg(["count", "mean", "min", "max"]))
         for name, share in {"q1": 0.25, "median": 0.5, "q3": 0.75}.items():
             assert (own == row[name]).any()
             assert (own < row[name]).mean() <= share + 0.002 and (own <= row[name]).mean() >= share - 0.002
@@ -91,7 +92,8 @@ def test_histogram_edges():
 def test_correlations_drop_nulls_pair_by_pair_and_rank_by_sign():
     records = [(1.0, 2.0, 0.1, 9.0), (2.0, None, 0.1, 7.0), (3.0, 5.0, 0.1, 5.0), (4.0, 4.0, 0.1, 3.0)]
     df = frame("y double, gappy double, flat double, falling double", records)
-    found = correlation_matrix(df, [], df.columns).toPandas().pivot(index="feature_a", columns="feature_b", values="correlation")
+    pairs = correlation_matrix(df, [], df.columns).toPandas()
+    found = pairs.pivot(index="feature_a", columns="feature_b", values="correlation")
     np.testing.assert_allclose(found.loc[df.columns, df.columns], df.toPandas().corr())
     ranked = rank_features(df, [], "y", df.columns[1:])
     assert rows(ranked, "place", "feature", "n") == [(1, "gappy", 3), (2, "falling", 4), (3, "flat", 4)]
@@ -121,7 +123,12 @@ def test_scalers_can_learn_from_training_rows_only():
 def forecast():
     return frame(
         "horizon int, yhat_lower double, yhat double, yhat_upper double, y_true double",
-        [(1, 90.0, 110.0, 130.0, 100.0), (1, None, 170.0, 180.0, 200.0), (2, 10.0, 20.0, 30.0, 0.0), (3, 1.0, 2.0, 3.0, None)],
+        [
+            (1, 90.0, 110.0, 130.0, 100.0),
+            (1, None, 170.0, 180.0, 200.0),
+            (2, 10.0, 20.0, 30.0, 0.0),
+            (3, 1.0, 2.0, 3.0, None),
+        ],
     )
 
 

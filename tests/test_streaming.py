@@ -22,7 +22,8 @@ BATCH_RESULTS = {
     "hourly_features": f"SELECT * FROM ({features_sql.HOURLY_FEATURES}) WHERE hour(ds) >= 12 AND y <= 500",
     "daily_weather": f"SELECT * EXCLUDE (weather_id, weather_main) FROM ({weather_sql.DAILY_WEATHER})",
     "latest_weather_forecast": f"""
-        SELECT * FROM ({weather_sql.HOURLY_VINTAGES}) QUALIFY issued_at = max(issued_at) OVER (PARTITION BY location_id, ds)""",
+        SELECT * FROM ({weather_sql.HOURLY_VINTAGES})
+        QUALIFY issued_at = max(issued_at) OVER (PARTITION BY location_id, ds)""",
 }
 
 
@@ -44,7 +45,9 @@ def stop_at_commit(monkeypatch, number: int, after_writing: bool) -> None:
     "view, after_writing",
     [("daily_revenue", False), ("hourly_features", True), ("daily_weather", True), ("latest_weather_forecast", False)],
 )
-def test_a_stopped_stream_resumes_without_loss_or_double_counting(spark, awkward_dir, tmp_path, monkeypatch, view, after_writing):
+def test_a_stopped_stream_resumes_without_loss_or_double_counting(
+    spark, awkward_dir, tmp_path, monkeypatch, view, after_writing
+):
     uploads = pq.read_table(table_path(awkward_dir, VIEWS[view][1]))
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -75,7 +78,8 @@ def test_a_stopped_backfill_can_be_run_again(spark, awkward_dir, tmp_path, monke
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         stop_at_commit(patch, 3, after_writing=False)
         merge_late_revenue(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(merge_late_revenue(spark, awkward_dir, str(tmp_path)), run_sql(storage_sql.MERGE_LATE_REVENUE, awkward_dir))
+    merged = merge_late_revenue(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(merged, run_sql(storage_sql.MERGE_LATE_REVENUE, awkward_dir))
 
 
 def test_a_merge_rewrites_only_the_periods_it_touches_and_knows_its_batches(spark, tmp_path):

@@ -18,9 +18,13 @@ from tillcast.sources.model_store import RunLog, load_models
 from tillcast.sources.tables import SchemaError
 
 
-def test_a_stopped_dashboard_is_completed_without_redoing_or_doubling_anything(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_dashboard_is_completed_without_redoing_or_doubling_anything(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(workflows, "hourly_forecast", lambda *_: spark.range(1).selectExpr("int(raise_error('stopped')) AS n"))
+        patch.setattr(
+            workflows, "hourly_forecast", lambda *_: spark.range(1).selectExpr("int(raise_error('stopped')) AS n")
+        )
         workflows.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path))
     report = workflows.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path)).toPandas().set_index("shop_id")
     assert len(list(tmp_path.glob("*/daily_forecast/*"))) == 1
@@ -57,7 +61,8 @@ def test_training_runs_add_up_in_the_log(spark, awkward_dir, tmp_path):
     assert_same_rows(sizes, run_sql(expected, awkward_dir))
     assert first.first().run_id != second.first().run_id and second.first().experiment == "a/b test"
     assert_same_rows(RunLog(spark, str(tmp_path)).runs().select(*first.columns), first.union(second))
-    assert rows(load_models(spark, second.first().model_path), "shop_id", "n_train") == rows(second, "shop_id", "n_train")
+    saved = load_models(spark, second.first().model_path)
+    assert rows(saved, "shop_id", "n_train") == rows(second, "shop_id", "n_train")
 
 
 def test_reloaded_models_predict_the_same(spark, small_dir, tmp_path):

@@ -23,9 +23,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {follow_uploads.__name__: follow_uploads}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
-            if is_job and function.__module__ == found.name and not name.startswith("_"):
+            if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 
@@ -55,6 +53,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer an argument as an option if its default shows a plain type. Model settings are left to Python callers."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default

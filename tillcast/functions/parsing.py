@@ -37,7 +37,8 @@ def parse_local_time(text: str) -> str:
 def parse_utc_time(text: str, to_zone: str = "UTC") -> str:
     """The moment written as ``yyyy-MM-dd HH:mm:ss +HHmm``, as the clock in ``to_zone`` shows it."""
     offset = f"try_cast(substr({text}, 21) AS int)"
-    utc = f"try_cast(substr({text}, 1, 19) AS timestamp_ntz) - INTERVAL 1 MINUTE * ({offset} div 100 * 60 + {offset} % 100)"
+    ahead = f"INTERVAL 1 MINUTE * ({offset} div 100 * 60 + {offset} % 100)"
+    utc = f"try_cast(substr({text}, 1, 19) AS timestamp_ntz) - {ahead}"
     moment = f"if({matches(text, f'{_CLOCK_TIME} {_UTC_OFFSET}')}, {utc}, NULL)"
     return moment if to_zone == "UTC" else f"convert_timezone('UTC', {literal(to_zone)}, {moment})"
 

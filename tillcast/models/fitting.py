@@ -34,7 +34,7 @@ def fit_models(
 ) -> DataFrame:
     """One model per row ``(*keys, origin)`` of ``splits`` and per spec, which ``config_no`` numbers from 1.
 
-    Each is fitted to its series' complete rows before the origin, and every scale and limit comes from those rows alone.
+    Each is fitted to its series' complete rows before the origin, and takes every scale and limit from those alone.
     A series that cannot be fitted does not stop the job: its ``status`` is ``short`` or ``failed`` instead of ``ok``,
     and it predicts null. ``max_origins`` is as in ``map_batches``.
     """
@@ -62,7 +62,8 @@ def fit_models(
 
 def fit_every_series(history: DataFrame, keys: Sequence[str], origin: date, spec: ModelSpec) -> DataFrame:
     """``fit_models`` for all series in ``history`` at one origin."""
-    return fit_models(history, distinct_rows(history, [*keys, f"{literal(origin)} AS origin"]), keys, spec, max_origins=1)
+    splits = distinct_rows(history, [*keys, f"{literal(origin)} AS origin"])
+    return fit_models(history, splits, keys, spec, max_origins=1)
 
 
 def config_label(labels: Iterable) -> str:

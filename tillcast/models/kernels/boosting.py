@@ -75,7 +75,7 @@ class BoostedTrees:
         return (totals.reshape(2 * n_nodes, -1, self.n_bins) @ running_sum).reshape(2, n_nodes, width)
 
     def _best_cuts(self, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best cell to cut after, and the totals on both sides. A node without a useful cut goes all left."""
+        """Each node's best cell to cut after, and the totals on both sides. Without a useful cut, all go left."""
         above = below[:, :, -1:] - below
         allowed = np.minimum(below[1], above[1]) >= self.min_leaf_rows
         fit = below[0] ** 2 / (below[1] + self.shrinkage) + above[0] ** 2 / (above[1] + self.shrinkage)

@@ -14,7 +14,10 @@ _CLEAR_EVERY, _NEGLIGIBLE = 100, 1e-25
 
 @dataclass(frozen=True)
 class DenseNetwork:
-    """The settings of a network. Hidden layers are ``tanh``, ``relu`` or ``linear``; the loss ``absolute`` or ``squared``."""
+    """The settings of a network.
+
+    A hidden layer's activation is ``tanh``, ``relu`` or ``linear``, and the loss ``absolute`` or ``squared``.
+    """
 
     units: tuple[int, ...] = (64, 32)
     activations: tuple[str, ...] = ("tanh", "linear")
@@ -40,8 +43,11 @@ class DenseNetwork:
         tables = [np.column_stack([rows[: len(y)], _standardized(y, len(y))]) for rows, y in zip(scaled, targets)]
         longest_first = np.argsort([-len(y) for y in targets], kind="stable")
         weights = self._train([tables[place] for place in longest_first])[np.argsort(longest_first)]
-        outputs = [self._forward(self._layers(own[None], rows.shape[1]), rows[None])[-1] for own, rows in zip(weights, scaled)]
-        return [y.mean() + y.std() * output.ravel().astype(float) for y, output in zip(targets, outputs)]
+        predictions = []
+        for own, rows, y in zip(weights, scaled, targets):
+            output = self._forward(self._layers(own[None], rows.shape[1]), rows[None])[-1]
+            predictions.append(y.mean() + y.std() * output.ravel().astype(float))
+        return predictions
 
     def _train(self, tables: list[np.ndarray]) -> np.ndarray:
         """One row of weights per table of inputs and target. Shorter tables must come later, as they finish first."""

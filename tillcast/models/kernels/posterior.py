@@ -112,7 +112,9 @@ def _noise_variance(squares: float, n: int) -> float:
     return max(2 * squares / (n + (n * n + 4 * squares / NOISE_PRIOR**2) ** 0.5), _MIN_VARIANCE)
 
 
-def _proximal_step(system: np.ndarray, descent: np.ndarray, weights: np.ndarray, sparse: slice, cost: float) -> np.ndarray:
+def _proximal_step(
+    system: np.ndarray, descent: np.ndarray, weights: np.ndarray, sparse: slice, cost: float
+) -> np.ndarray:
     """The step ``d`` that minimises ``d'Sd/2 - descent'd + cost * |weights + d|`` summed over the ``sparse`` weights.
 
     This is the feature-sign search of Lee et al. (2007): solve with the signs held fixed, stop where a weight reaches

@@ -101,7 +101,9 @@ class Series:
                 for cycle, block in cycles.items()
                 for order, (sine, cosine) in enumerate(known[block.label].reshape(-1, 2).tolist(), 1)
             ],
-            "regressors": [(each.name, each.mode, each.center, each.spread, known[each.label][0]) for each in regressors],
+            "regressors": [
+                (each.name, each.mode, each.center, each.spread, known[each.label][0]) for each in regressors
+            ],
         }
 
     def _cycle(self, cycle: Cycle, n: int, spec: ModelSpec) -> _Block:

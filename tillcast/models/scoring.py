@@ -83,9 +83,9 @@ def components(
     features: Sequence[str] = (),
     cycles: Sequence[str] = ("yearly", "weekly"),
 ) -> DataFrame:
-    """Add ``trend``, the effect of each named cycle, ``regressor_effect`` and their total ``yhat``, all in units of ``y``.
+    """Add ``trend``, the effect of each named cycle, ``regressor_effect`` and their total ``yhat``, in units of ``y``.
 
-    ``<cycle>_share`` is a cycle's multiplicative part as a fraction of the trend. Unnamed cycles count only in ``yhat``.
+    ``<cycle>_share`` is a cycle's multiplicative part as a fraction of the trend. Other cycles count only in ``yhat``.
     """
     waves = {cycle: f"filter(waves, x -> x.name = {literal(cycle)})" for cycle in cycles}
     waves["_other_cycles"] = f"filter(waves, x -> NOT array_contains({literal(cycles)}, x.name) <=> true)"
@@ -174,11 +174,12 @@ def _regressor_expressions(frame: DataFrame, features: Sequence[str]) -> tuple[d
     """
     texts = [name for name in features if isinstance(frame.schema[name].dataType, StringType)]
     numbers = [name for name in features if name not in texts]
-    inputs = {"_values": f"cast(array(NULL{''.join(f', {name}' for name in numbers)}) AS array<double>)"}
-    fields = f"try_divide(x.beta, x.std) AS weight, x.mu AS mu, int(array_position({literal(['', *numbers])}, x.name)) - 1 AS slot"
+    inputs = {"_values": f"cast(array({', '.join(numbers)}) AS array<double>)"}
+    slot = f"int(array_position(cast({literal(numbers)} AS array<string>), x.name)) - 1"
+    fields = f"try_divide(x.beta, x.std) AS weight, x.mu AS mu, {slot} AS slot"
     value = "get(_values, x.slot)"
     if texts:
-        inputs["_flags"] = f"array({', '.join(f'concat({literal(name + '=')}, {name})' for name in texts)})"
+        inputs["_flags"] = "array(" + ", ".join(f"concat('{name}=', {name})" for name in texts) + ")"
         is_flag = " OR ".join(f"startswith(x.name, '{name}=')" for name in texts)
         fields += f", if({is_flag}, x.name, NULL) AS flag"
         value = f"if(x.flag IS NULL, {value}, double(array_contains(_flags, x.flag) <=> true))"

@@ -54,7 +54,9 @@ def rank_categories(df: DataFrame, keys: Sequence[str], target: str, column: str
     return _rank(flags, keys, column)
 
 
-def _correlate(df: DataFrame, keys: Sequence[str], pairs: list[tuple[str, str]], digits: int | None = None) -> DataFrame:
+def _correlate(
+    df: DataFrame, keys: Sequence[str], pairs: list[tuple[str, str]], digits: int | None = None
+) -> DataFrame:
     """One row per series and pair of column names ``_first`` and ``_second``.
 
     The pairs become rows rather than aggregates, which keeps the generated code small however many there are. Each

@@ -69,7 +69,8 @@ def binned_kernel_density(df: DataFrame, keys: Sequence[str], column: str, point
         _hi="max(_value)",
     )
     cell = f"floor(try_divide({_CELLS_PER_BANDWIDTH} * (_value - _lo), {_SCOTT_BANDWIDTH})) AS _cell"
-    cells = aggregate(join_on_common(counts, stats, "inner"), [*stats.columns, cell], _value=center, _weight="sum(_weight)")
+    described = join_on_common(counts, stats, "inner")
+    cells = aggregate(described, [*stats.columns, cell], _value=center, _weight="sum(_weight)")
     return _sum_kernels(spread(cells, [*keys, "_cell"]), keys, points)
 
 

@@ -80,7 +80,9 @@ def overlay_forecast(frame: DataFrame, vintage: DataFrame, on: Sequence[str], co
     return derive(frame.join(forecast, list(on), "left"), **chosen).selectExpr(*map(quoted, frame.columns))
 
 
-def attach_actuals(forecast: DataFrame, series: DataFrame, keys: Sequence[str], missing: float | None = None) -> DataFrame:
+def attach_actuals(
+    forecast: DataFrame, series: DataFrame, keys: Sequence[str], missing: float | None = None
+) -> DataFrame:
     """Add ``y_true``, the series' ``y`` at the same time, or ``missing`` where it has no row."""
     on = [*keys, "ds"]
     joined = forecast.join(series.selectExpr(*on, "y AS y_true"), on, "left")

@@ -26,7 +26,9 @@ def with_errors(forecast: DataFrame) -> DataFrame:
 def running_errors(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the errors, and ``running_mae`` and ``running_mape_pct`` over each forecast's scored rows up to ``ds``."""
     so_far = over(keys, "ds", ROWS_SO_FAR)
-    return derive(with_errors(forecast), running_mae=f"avg(abs_error) {so_far}", running_mape_pct=f"avg(abs_pct_error) {so_far}")
+    return derive(
+        with_errors(forecast), running_mae=f"avg(abs_error) {so_far}", running_mape_pct=f"avg(abs_pct_error) {so_far}"
+    )
 
 
 def accuracy(forecast: DataFrame, by: Sequence[str], **extra: str) -> DataFrame:

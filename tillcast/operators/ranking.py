@@ -37,7 +37,8 @@ def add_place(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
 
 def flag_best(df: DataFrame, keys: Sequence[str], score: str, tie_break: str) -> DataFrame:
     """Add ``is_best``, true only for each group's lowest non-null score. Ties go to the lowest ``tie_break``."""
-    return derive(df, is_best=f"row_number() {over(keys, f'{score} NULLS LAST, {tie_break}')} = 1 AND {score} IS NOT NULL")
+    placed = add_place(df, keys, f"{score} NULLS LAST, {tie_break}")
+    return derive(placed, is_best=f"place = 1 AND {score} IS NOT NULL").drop("place")
 
 
 def best_config(results: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:

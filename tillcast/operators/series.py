@@ -43,7 +43,8 @@ def complete_calendar(
         _last=f"least(if(lead(ds) {over(keys, 'ds')} IS NULL, NULL, ds), {literal(end)})",
     )
     days = derive(spans.where("_first <= _last"), _day="explode(sequence(_first, _last))")
-    values = [f"if(_day = ds, {name}, {literal(fill)}) AS {name}" for name in daily.columns if name not in (*keys, "ds")]
+    names = [name for name in daily.columns if name not in (*keys, "ds")]
+    values = [f"if(_day = ds, {name}, {literal(fill)}) AS {name}" for name in names]
     return days.selectExpr(*keys, "_day AS ds", *values, f"_day = ds AS {flag}")
 
 
@@ -53,10 +54,13 @@ def add_daily_stats(df: DataFrame, keys: Sequence[str], column: str, label: str)
     return with_stats(df, [*keys, "date(ds)"], **{f"{kind}_{label}": function for kind, function in stats.items()})
 
 
-def slice_series(df: DataFrame, keys: Sequence[str], n: int, offset: int = 0, from_end: bool | str = False) -> DataFrame:
+def slice_series(
+    df: DataFrame, keys: Sequence[str], n: int, offset: int = 0, from_end: bool | str = False
+) -> DataFrame:
     """The ``n`` rows that follow the first ``offset`` of each series, numbered in time order in ``row_no``.
 
     ``from_end`` counts from the latest row instead. It may be a condition on the keys, to treat series differently.
     """
     placed = derive(df, row_no=f"row_number() {over(keys, f'if({from_end}, ds, NULL) DESC, ds')}")
-    return derive(placed.where(f"row_no > {offset} AND row_no <= {offset + n}"), row_no=f"row_number() {over(keys, 'ds')}")
+    taken = placed.where(f"row_no > {offset} AND row_no <= {offset + n}")
+    return derive(taken, row_no=f"row_number() {over(keys, 'ds')}")

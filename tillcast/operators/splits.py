@@ -42,7 +42,9 @@ def split_at(series: DataFrame, origins: Sequence[date], include_origin: bool =
     return derive(repeated, side=f"if(date(ds) {'<=' if include_origin else '<'} origin, 'train', 'test')")
 
 
-def assess_origins(series: DataFrame, keys: Sequence[str], origins: Sequence[date], require_open: bool = True) -> DataFrame:
+def assess_origins(
+    series: DataFrame, keys: Sequence[str], origins: Sequence[date], require_open: bool = True
+) -> DataFrame:
     """For every series and origin: its ``status``, the sizes of both sides, ``last_train_ds`` and the trend's ``cap``.
 
     The status is ``closed`` without a row on the origin, ``short`` with too few training rows, and else ``ok``.
@@ -112,11 +114,13 @@ def future_days(origins: DataFrame, periods: int) -> DataFrame:
 
 def future_hours(origins: DataFrame, hours: tuple[int, int] = FORECAST_HOURS) -> DataFrame:
     """Each row once per full hour ``ds`` of its ``origin`` day, from the first of ``hours`` to the last."""
-    first, last = hours
-    return derive(origins, ds=f"explode(transform(sequence({first}, {last}, 1), h -> {day_anchor('origin', hour='h')}))")
+    clock = literal(range(hours[0], hours[1] + 1))
+    return derive(origins, ds=f"explode(transform({clock}, hour -> {day_anchor('origin', hour='hour')}))")
 
 
-def select_vintage(frame: DataFrame, vintages: DataFrame, keys: Sequence[str], issue_column: str, issue: str) -> DataFrame:
+def select_vintage(
+    frame: DataFrame, vintages: DataFrame, keys: Sequence[str], issue_column: str, issue: str
+) -> DataFrame:
     """Add to each row what the vintage issued at ``issue`` said about its time ``ds``. No other issue stands in."""
     return derive(frame, **{issue_column: issue}).join(vintages, [*keys, issue_column, "ds"], "left")
 

@@ -15,7 +15,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def quartiles(value: str) -> str:
-    """Aggregate: the three quartiles as an array. It holds a group's different values in memory, so use it on series."""
+    """Aggregate: the three quartiles as an array. It holds a group's values in memory, so use it on series."""
     return f"percentile({value}, {literal(QUARTILES.values())})"
 
 
@@ -44,8 +44,8 @@ def profile(df: DataFrame, keys: Sequence[str], columns: Sequence[str], interpol
     """``describe_series`` for several columns of raw rows, one row per group and ``column_name``, plus ``n_rows``.
 
     A group may be of any size. Equal values are counted before the shuffle, and the quartiles are read off running
-    counts over the sorted different values, which no task has to hold at once. Without ``interpolate``, a quartile is the
-    smallest value that has its share of the values at or below it.
+    counts over the sorted different values, which no task has to hold at once. Without ``interpolate``, a quartile is
+    the smallest value that has its share of the values at or below it.
     """
     group = [*keys, "_column"]
     values = ", ".join(f"double({quoted(name)})" for name in columns)

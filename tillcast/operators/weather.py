@@ -85,7 +85,8 @@ def hourly_slices(forecasts: DataFrame) -> DataFrame:
     stamps = {"issued_at": "forecast_dt_iso", "ds": "slice_dt_iso"}
     in_utc = forecasts.where(" AND ".join(f"substr({text}, 20) = '{_UTC_SUFFIX}'" for text in stamps.values()))
     timed = _parsed(in_utc, **{name: parse_local_time(text) for name, text in stamps.items()})
-    return timed.selectExpr(*LOCATION, *stamps, *(f"{_FORECAST_AS.get(name, name)} AS {name}" for name in HOURLY_WEATHER))
+    values = (f"{_FORECAST_AS.get(name, name)} AS {name}" for name in HOURLY_WEATHER)
+    return timed.selectExpr(*LOCATION, *stamps, *values)
 
 
 def vintages_by_day(forecasts: DataFrame, issue_hour: int = 0, hours: tuple[int, int] = DAYTIME_HOURS) -> DataFrame:
@@ -132,14 +133,17 @@ def _observed(timed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return timed.selectExpr(*_AT_TIME, "reading_id", *(f"{_OBSERVED_AS.get(name, name)} AS {name}" for name in columns))
 
 
-def _daytime_slices(forecasts: DataFrame, issue_hour: int, hours: tuple[int, int], measures: Sequence[str]) -> DataFrame:
+def _daytime_slices(
+    forecasts: DataFrame, issue_hour: int, hours: tuple[int, int], measures: Sequence[str]
+) -> DataFrame:
     """The different daytime rows of one daily issue."""
     values = [
         f"{round_half_even(name) if name in _WHOLE_MEASURES else _FORECAST_AS.get(name, name)} AS {name}"
         for name in (*measures, "rain")
     ]
-    issues = forecasts.where(_stamped_at("forecast_dt_iso", time(issue_hour))).where(_within_hours("slice_dt_iso", hours))
-    timed = _parsed(issues, issue_date=_stamp_date("forecast_dt_iso"), ds=parse_local_time("slice_dt_iso"))
+    issues = forecasts.where(_stamped_at("forecast_dt_iso", time(issue_hour)))
+    daytime = issues.where(_within_hours("slice_dt_iso", hours))
+    timed = _parsed(daytime, issue_date=_stamp_date("forecast_dt_iso"), ds=parse_local_time("slice_dt_iso"))
     return distinct_rows(timed, [*LOCATION, "issue_date", "ds", *values])
 
 

@@ -22,7 +22,7 @@ _NEGLIGIBLE_DENSITY = 1e-12
 
 
 def revenue_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe each shop's daily revenue ``raw`` and ``cleaned``. The latter is stored as CSV in ``cleaned_revenue``."""
+    """Describe each shop's daily revenue ``raw`` and ``cleaned``, the latter also as CSV in ``cleaned_revenue``."""
     raw = materialize(daily_revenue(spark, data_dir).drop("n_lines"))
     cleaned = filter_outliers(raw, "y", *REPORT_LIMITS, inclusive=False)
     write_csv(cleaned, f"{output_folder(spark, output_dir)}/cleaned_revenue")

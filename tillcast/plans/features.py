@@ -91,8 +91,9 @@ def wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily training table scaled per shop: to the unit range, but inflation, which has spikes, by its quartiles."""
-    scaled = scale_robust(scale_minmax(training_days(spark, data_dir), SHOP, UNIT_RANGE_FEATURES), SHOP, ["inflation_rate"])
+    """The daily training table scaled per shop: to the unit range, but spiky inflation by its quartiles."""
+    scaled = scale_minmax(training_days(spark, data_dir), SHOP, UNIT_RANGE_FEATURES)
+    scaled = scale_robust(scaled, SHOP, ["inflation_rate"])
     return scaled.select(*SHOP, "ds", "y", "holiday", "cov_lock", *UNIT_RANGE_FEATURES, "inflation_rate")
 
 

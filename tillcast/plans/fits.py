@@ -57,7 +57,7 @@ def fit_regressor_model(
 def fitted_seasonal_profiles(
     spark: SparkSession, data_dir: str, before: date = SUMMER_ORIGIN, output_dir: str | None = None
 ) -> DataFrame:
-    """One year and one week of each shop's cycles in the main daily model, as fractions of the trend, net of weather."""
+    """One year and one week of each shop's cycles in the main daily model, as fractions of the trend."""
     _, models = _fit_and_save(spark, data_dir, MAIN, before, output_dir)
     return union_tables(
         seasonal_profile(models, SHOP, cycle, days=days).selectExpr(*SHOP, f"'{cycle}' AS cycle", "ds", "effect")
@@ -74,6 +74,8 @@ def _fit_and_save(
     return history, load_models(spark, path).where("status = 'ok'")
 
 
-def _explain_history(spark: SparkSession, data_dir: str, spec: ModelSpec, before: date, output_dir: str | None) -> DataFrame:
+def _explain_history(
+    spark: SparkSession, data_dir: str, spec: ModelSpec, before: date, output_dir: str | None
+) -> DataFrame:
     history, models = _fit_and_save(spark, data_dir, spec, before, output_dir)
     return components(derive(models, capacity="cap"), spread(history, SHOP), SHOP)

@@ -51,7 +51,7 @@ _HEADLINE_LABELS = {"yhat": "headline_prediction", "y_true": "headline_true", "p
 
 @dataclass(frozen=True)
 class DailySetup:
-    """What every daily forecast starts from: all trading days with their features, and which shops can be forecast when.
+    """What daily forecasts start from: all trading days with their features, and which shops can be forecast when.
 
     Both are materialised, so that fitting, predicting and scoring together scan the till lines once.
     """
@@ -64,7 +64,12 @@ class DailySetup:
 
     @classmethod
     def prepare(
-        cls, daily: DataFrame, data_dir: str, features: Sequence[str], origins: Sequence[date], require_open: bool = True
+        cls,
+        daily: DataFrame,
+        data_dir: str,
+        features: Sequence[str],
+        origins: Sequence[date],
+        require_open: bool = True,
     ) -> DailySetup:
         """Set up forecasts of a daily revenue series. A shop that has nothing but outliers is assessed as closed."""
         days = materialize(training_table(daily, data_dir, features))
@@ -124,7 +129,7 @@ def daily_forecast(
 
 
 def published_forecast(setup: DailySetup, spec: ModelSpec = MAIN) -> DataFrame:
-    """The rows of ``daily_forecast``. Predictions are raised to the floor first, so errors are those of what is shown."""
+    """The rows of ``daily_forecast``. The errors are those of what is shown, after raising to the floor."""
     predicted = predict_intervals(setup.fit(spec), setup.future(), SPLIT, spec.features)
     raised = derive(predicted, **{name: clip_lower(name, DAILY_FORECAST_FLOOR) for name in INTERVAL})
     return setup.with_actuals(raised).selectExpr(*SHOP, "ds", *INTERVAL, "y_true", "error", "pct_error")
@@ -166,7 +171,9 @@ def mixed_mode_forecast(spark: SparkSession, data_dir: str, origin: date = SUMME
     return _unclipped_forecast(setup, MIXED, HORIZON_DAYS)
 
 
-def baseline_forecast(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN, horizon: int = WEEK_DAYS) -> DataFrame:
+def baseline_forecast(
+    spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN, horizon: int = WEEK_DAYS
+) -> DataFrame:
     """The yardstick for richer models: a week from revenue history alone, for shops that traded the day before."""
     setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, (), [origin], require_open=False)
     current = replace(setup, assessed=setup.assessed.where("last_train_ds = date_sub(origin, 1)"))

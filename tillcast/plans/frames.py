@@ -59,7 +59,9 @@ def forecast_origins(spark: SparkSession, data_dir: str, origins: Sequence[date]
     return assess_origins(regular_days(spark, data_dir), SHOP, origins)
 
 
-def split_edges(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN, rows: int = HORIZON_DAYS) -> DataFrame:
+def split_edges(
+    spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN, rows: int = HORIZON_DAYS
+) -> DataFrame:
     """Each shop's last training rows and first test rows around the origin, for checking a split by eye."""
     sides = split_at(regular_days(spark, data_dir), [origin])
     edges = slice_series(sides, [*SHOP, "side"], rows, from_end="side = 'train'")
@@ -113,7 +115,9 @@ def days_ahead(
     return frame.selectExpr(*splits.columns, "ds", "lead_day", *features)
 
 
-def hours_ahead(splits: DataFrame, data_dir: str, days: Sequence[date], issue_hour: int = MORNING_ISSUE_HOUR) -> DataFrame:
+def hours_ahead(
+    splits: DataFrame, data_dir: str, days: Sequence[date], issue_hour: int = MORNING_ISSUE_HOUR
+) -> DataFrame:
     """Expand rows with ``shop_id`` and ``origin``, one of ``days``, into the opening hours to predict.
 
     Their weather is the forecast issued at ``issue_hour`` of the day before.

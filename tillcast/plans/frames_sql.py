@@ -32,7 +32,8 @@ def days_ahead(splits: str) -> str:
 
 FORECAST_ORIGINS = f"""
 SELECT shop_id, origin,
-       CASE WHEN NOT bool_or(ds = origin) THEN 'closed' WHEN count_if(ds < origin) < 2 THEN 'short' ELSE 'ok' END AS status,
+       CASE WHEN NOT bool_or(ds = origin) THEN 'closed'
+            WHEN count_if(ds < origin) < 2 THEN 'short' ELSE 'ok' END AS status,
        count(*) FILTER (ds < origin) AS n_train, count(*) FILTER (ds >= origin) AS n_test,
        max(ds) FILTER (ds < origin) AS last_train_ds, 1.2 * max(y) FILTER (ds < origin) AS cap
 FROM (SELECT *, unnest({_ORIGINS}) AS origin FROM ({REGULAR_DAYS})) GROUP BY 1, 2"""
@@ -48,7 +49,8 @@ WITH history AS (SELECT * FROM ({REGULAR_DAYS}) WHERE ds < '2022-08-01'),
 spans AS (
     SELECT *, unnest(['short', 'long']) AS scheme, unnest([60, 720]) AS initial, unnest([7, 16]) AS step
     FROM (SELECT shop_id, min(ds) AS first_day, max(ds) AS last_day FROM history GROUP BY 1)),
-cutoffs AS (SELECT *, last_day - unnest(range(step, last_day - first_day - initial + 1, step))::INT AS cutoff FROM spans)
+cutoffs AS (
+    SELECT *, last_day - unnest(range(step, last_day - first_day - initial + 1, step))::INT AS cutoff FROM spans)
 SELECT shop_id, scheme, cutoff, count(*) FILTER (ds <= cutoff) AS n_train,
        count(*) FILTER (ds > cutoff AND ds <= cutoff + step) AS n_test
 FROM cutoffs JOIN history USING (shop_id) GROUP BY 1, 2, 3 HAVING n_train >= 2 AND n_test >= 1"""
@@ -61,7 +63,8 @@ SELECT shop_id, origin, ds, lead_day, cap, temp, humidity, wind_speed, wind_deg,
 FROM ({days_ahead(_USABLE_ORIGINS)})"""
 
 HOURLY_FUTURE_FRAME = f"""
-WITH targets AS (SELECT DISTINCT shop_id, ds::DATE AS day FROM ({HOURLY_REVENUE}) WHERE list_contains({_ORIGINS}, ds::DATE)),
+WITH targets AS (
+    SELECT DISTINCT shop_id, ds::DATE AS day FROM ({HOURLY_REVENUE}) WHERE list_contains({_ORIGINS}, ds::DATE)),
 hours AS (SELECT shop_id, day + to_hours(unnest(range(12, 23))) AS ds, day - INTERVAL 18 HOUR AS issued_at FROM targets)
 SELECT shop_id, ds, issued_at, temp, humidity, wind_speed, rain_1h, clouds_all
 FROM hours LEFT JOIN shops USING (shop_id) LEFT JOIN ({HOURLY_VINTAGES}) USING (location_id, issued_at, ds)"""

@@ -38,8 +38,8 @@ class HourlySetup:
     def prepare(cls, spark: SparkSession, data_dir: str, day: date, require_open: bool = True) -> HourlySetup:
         """Set up the forecast of one day."""
         lines = load_table(spark, data_dir, "till_lines").where(f"order_date <= {literal(day)}")
-        hours = regular_hours(revenue_by_hour(lines, SHOP))
-        history = materialize(hours_with_weather(hours, data_dir).where(f"temp IS NOT NULL OR date(ds) = {literal(day)}"))
+        hours = hours_with_weather(regular_hours(revenue_by_hour(lines, SHOP)), data_dir)
+        history = materialize(hours.where(f"temp IS NOT NULL OR date(ds) = {literal(day)}"))
         splits = materialize(valid_origins(assess_origins(history, SHOP, [day], require_open)).selectExpr(*SPLIT))
         return cls(day, history, splits)
 
@@ -54,7 +54,9 @@ class HourlySetup:
         return with_errors(attach_actuals(derive(predicted, **raised), actuals, SHOP, missing=0.0))
 
 
-def hourly_forecast(spark: SparkSession, data_dir: str, day: date = SUMMER_ORIGIN, require_open: bool = True) -> DataFrame:
+def hourly_forecast(
+    spark: SparkSession, data_dir: str, day: date = SUMMER_ORIGIN, require_open: bool = True
+) -> DataFrame:
     """Each shop's revenue for every opening hour of a day, from the previous morning's weather forecast.
 
     ``require_open=False`` also forecasts shops without sales on that day, which is what a day in the future needs.
@@ -78,8 +80,10 @@ def hourly_day_summary(spark: SparkSession, data_dir: str, day: date = SUMMER_OR
     )
 
 
-def hourly_model_variants(spark: SparkSession, data_dir: str, day: date = SUMMER_ORIGIN, issue_hour: int = 0) -> DataFrame:
-    """Three hourly models side by side: without weather, with it, and with a bounded trend, each with its ``day_mae``."""
+def hourly_model_variants(
+    spark: SparkSession, data_dir: str, day: date = SUMMER_ORIGIN, issue_hour: int = 0
+) -> DataFrame:
+    """Three hourly models side by side: without weather, with it, and with a bounded trend."""
     setup = HourlySetup.prepare(spark, data_dir, day)
     future = hours_ahead(setup.splits, data_dir, [day], issue_hour)
     scored = setup.with_actuals(predict(setup.fit(*VARIANTS.values()), future, SPLIT, HOURLY_WEATHER))

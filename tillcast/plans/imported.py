@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.functions.sql import derive
+from tillcast.functions.sql import aggregate, derive
 from tillcast.models.scoring import components, predict, predict_intervals, regressor_coefficients, seasonal_profile
-from tillcast.operators.cleaning import distinct_rows
 from tillcast.plans.features import training_days
 from tillcast.plans.frames import days_ahead
 from tillcast.session import spread
@@ -15,23 +14,31 @@ from tillcast.sources.tables import load_table
 
 FORECAST_FEATURES = (*DAILY_WEATHER, "holiday", "inflation_rate")
 
+_MODELS_PER_SLICE = 10
+
 
 def imported_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's 16 days from its origin, with the trend and the sums of its terms."""
-    predicted = predict(*_models_and_future(spark, data_dir), SPLIT, FORECAST_FEATURES)
+    predicted = predict(*_models_and_future(spark, data_dir), ["model_id"], FORECAST_FEATURES)
     return predicted.selectExpr("model_id", "ds", *SHOP, "trend", "multiplicative_terms", "additive_terms", "yhat")
 
 
 def imported_model_intervals(spark: SparkSession, data_dir: str, width: float = 0.8) -> DataFrame:
     """Each model's 16 days with an interval that allows for future changes of trend and for noise."""
-    predicted = predict_intervals(*_models_and_future(spark, data_dir), SPLIT, FORECAST_FEATURES, width)
+    predicted = predict_intervals(*_models_and_future(spark, data_dir), ["model_id"], FORECAST_FEATURES, width)
     return predicted.selectExpr("model_id", "ds", *INTERVAL)
 
 
 def imported_model_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's days within each model's training period, split into trend, cycles and regressor effects in euros."""
-    days = spread(training_days(spark, data_dir), [*SHOP, "year(ds)"])
-    explained = components(_models(spark, data_dir), days, SHOP, DAILY_FEATURES).where("ds >= first_day AND ds < origin")
+    models = _models(spark, data_dir)
+    # A shop with many models is cut into slices, each of which gets a copy of the shop's days.
+    sizes = aggregate(models, SHOP, n_slices=f"ceil(count(*) / {_MODELS_PER_SLICE})")
+    sliced = derive(models.join(sizes, list(SHOP)), slice="pmod(xxhash64(model_id), n_slices)", first_day="t_start")
+    days = derive(training_days(spark, data_dir).join(sizes, list(SHOP)), slice="explode(sequence(0, n_slices - 1))")
+    on = [*SHOP, "slice"]
+    sides = (spread(side.drop("n_slices"), on, tasks_per_core=2) for side in (sliced, days))
+    explained = components(*sides, on, DAILY_FEATURES).where("ds >= first_day AND ds < origin")
     return explained.selectExpr("model_id", "ds", "y", "trend", "yearly", "weekly", "regressor_effect", "yhat")
 
 
@@ -47,10 +54,11 @@ def imported_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derive(load_table(spark, data_dir, "imported_models"), floor="0D", first_day="t_start")
+    return derive(load_table(spark, data_dir, "imported_models"), floor="0D")
 
 
 def _models_and_future(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The models and their days to predict, partitioned alike so that the scoring join runs on all cores."""
     models = _models(spark, data_dir)
-    return spread(models, SPLIT), spread(days_ahead(distinct_rows(models, SPLIT), data_dir, FORECAST_FEATURES), SPLIT)
+    future = days_ahead(models.selectExpr("model_id", *SPLIT), data_dir, FORECAST_FEATURES).drop(*SPLIT)
+    return spread(models, ["model_id"]), spread(future, ["model_id"])

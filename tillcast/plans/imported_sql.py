@@ -43,7 +43,8 @@ SELECT model_id, ds, shop_id, trend, {_strict_sum("term", "mode = 'multiplicativ
 FROM ({_terms(days_ahead("SELECT * FROM imported_models"), (*DAILY_WEATHER, "holiday", "inflation_rate"))})
 GROUP BY 1, 2, 3, 4"""
 
-_PAST_DAYS = f"SELECT * FROM imported_models JOIN ({DAILY_FEATURES}) USING (shop_id) WHERE ds >= t_start AND ds < origin"
+_PAST_DAYS = f"""
+SELECT * FROM imported_models JOIN ({DAILY_FEATURES}) USING (shop_id) WHERE ds >= t_start AND ds < origin"""
 
 IMPORTED_MODEL_COMPONENTS = f"""
 SELECT model_id, ds, y, trend, {_strict_sum("effect", "kind = 'wave' AND name = 'yearly'")} AS yearly,
@@ -54,11 +55,13 @@ FROM ({_terms(_PAST_DAYS, FEATURE_NAMES)}) GROUP BY 1, 2, 3, 4"""
 
 IMPORTED_MODEL_YEARLY_PROFILE = f"""
 WITH waves AS (SELECT model_id, y_scale, unnest(waves) AS e FROM imported_models),
-days AS (SELECT *, {_MODE} AS mode, DATE '2017-01-01' + unnest(range(365))::INT AS ds FROM waves WHERE e.name = 'yearly')
+days AS (
+    SELECT *, {_MODE} AS mode, DATE '2017-01-01' + unnest(range(365))::INT AS ds FROM waves WHERE e.name = 'yearly')
 SELECT model_id, mode, ds, {_strict_sum(_WAVE, "true")} * if(mode = 'additive', y_scale, 1) AS effect
 FROM days GROUP BY model_id, mode, ds, y_scale"""
 
 IMPORTED_MODEL_COEFFICIENTS = f"""
 SELECT model_id, regressor_no, shop_id, e.name AS regressor, {_MODE} AS mode, e.mu AS center,
        if(e.mode = 'multiplicative', 1, y_scale) * e.beta / nullif(e.std, 0) AS coefficient
-FROM (SELECT *, unnest(regressors) AS e, generate_subscripts(regressors, 1)::INT AS regressor_no FROM imported_models)"""
+FROM (SELECT *, unnest(regressors) AS e, generate_subscripts(regressors, 1)::INT AS regressor_no
+      FROM imported_models)"""

@@ -55,13 +55,17 @@ def regular_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue(spark, data_dir).where(IS_REGULAR_DAY).drop("n_lines")
 
 
-def revenue_calendar(spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:
+def revenue_calendar(
+    spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END
+) -> DataFrame:
     """Every day of the period for every shop, with its labels. Days without trade have a revenue of 0."""
     daily = daily_revenue(spark, data_dir).selectExpr(*SHOP, "ds", "y AS revenue")
     return derive(complete_calendar(daily, SHOP, start, end, flag="traded"), **calendar_columns("ds"))
 
 
-def revenue_hierarchy(spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:
+def revenue_hierarchy(
+    spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END
+) -> DataFrame:
     """Each shop's non-zero revenue by year, season, month, week and weekday, outliers included."""
     return calendar_leaves(daily_revenue(spark, data_dir), SHOP, start, end)
 

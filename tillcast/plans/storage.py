@@ -18,7 +18,9 @@ from tillcast.sources.warehouse import read_table, write_table
 from tillcast.streaming.revenue import DailyRevenueView
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Load each shop's revenue in cents, one column per year, into a named table, and read that table back.
 
     The uploads of the last report year (``recent``) go first, as a preview. The earlier ones (``history``) then replace
@@ -66,7 +68,8 @@ def merge_late_revenue(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Backfill the stored ``daily_revenue`` table with one batch per year of upload, oldest first, and return it.
 
     Late lines add to days that are already stored. The table knows its batches, so a stopped run can be repeated, and
-    the newest batch, which is offered once more at the end, changes nothing. All batches come from one scan.
+    the newest batch, which is offered once more at the end, changes nothing. All batches come from one scan. A year
+    counts as delivered once, so uploads that keep arriving belong in ``follow_uploads`` instead.
     """
     view = DailyRevenueView(spark, f"{output_folder(spark, output_dir)}/daily_revenue")
     lines = derive(load_table(spark, data_dir, "till_lines"), upload_year="year(uploaded_at)")

@@ -68,7 +68,8 @@ def weather_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each weather condition and description occurs at each location, most frequent first."""
-    return value_counts(load_table(spark, data_dir, "weather_history"), LOCATION, ["weather_main", "weather_description"])
+    history = load_table(spark, data_dir, "weather_history")
+    return value_counts(history, LOCATION, ["weather_main", "weather_description"])
 
 
 def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from tillcast.plans.revenue_sql import HOURLY_REVENUE
 
 def clock_time(text: str) -> str:
     """SQL for the time in the first 19 characters of ``text``. It is real if it prints back as it was written."""
-    parsed = f"try_strptime(left({text}, 19), '%Y-%m-%d %H:%M:%S')"
-    return f"CASE WHEN {text} >= '0001' AND strftime({parsed}, '%Y-%m-%d %H:%M:%S') = left({text}, 19) THEN {parsed} END"
+    written, layout = f"left({text}, 19)", "'%Y-%m-%d %H:%M:%S'"
+    parsed = f"try_strptime({written}, {layout})"
+    return f"CASE WHEN {text} >= '0001' AND strftime({parsed}, {layout}) = {written} THEN {parsed} END"
 
 
 def utc_time(text: str) -> str:
@@ -54,7 +55,8 @@ SELECT reading_id, location_id, dt,
        row_number() OVER (PARTITION BY location_id, dt ORDER BY reading_id)::INT AS occurrence,
        occurrence > 1 AS is_repeat,
        row_number() OVER (PARTITION BY location_id, dt, dt_iso, timezone, city_name, lat, lon, {_MEASUREMENTS},
-                          weather_id, weather_main, weather_description, weather_icon ORDER BY reading_id) > 1 AS is_copy
+                          weather_id, weather_main, weather_description, weather_icon
+                          ORDER BY reading_id) > 1 AS is_copy
 FROM weather_history"""
 
 WEATHER_VALUE_COUNTS = """
@@ -103,9 +105,9 @@ SELECT location_id, issued_at, valid_at AS ds, temperature AS temp, humidity, wi
 FROM ({_SLICES}) WHERE forecast_dt_iso[20:] = ' +0000 UTC' AND slice_dt_iso[20:] = ' +0000 UTC'"""
 
 POOLED_VINTAGES = f"""
-SELECT location_id, ds, min(issue_date) AS first_issue, count(DISTINCT issue_date) AS n_issues, avg(temperature) AS temp,
-       avg(humidity) AS humidity, avg(clouds) AS clouds, avg(wind_speed) AS wind_speed, avg(wind_deg) AS wind_deg,
-       avg(accumulated) AS accumulated, coalesce(sum(rain), 0) AS rain
+SELECT location_id, ds, min(issue_date) AS first_issue, count(DISTINCT issue_date) AS n_issues,
+       avg(temperature) AS temp, avg(humidity) AS humidity, avg(clouds) AS clouds, avg(wind_speed) AS wind_speed,
+       avg(wind_deg) AS wind_deg, avg(accumulated) AS accumulated, coalesce(sum(rain), 0) AS rain
 FROM ({_DAYTIME_SLICES}) GROUP BY 1, 2"""
 
 WEATHER_FORECAST_SKILL = f"""

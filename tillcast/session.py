@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
         folder = context.getCheckpointDir()
@@ -51,7 +52,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that neither reuse nor a lost executor rescans its inputs."""
     context = df.sparkSession.sparkContext
     folder = shared_folder(df.sparkSession)
-    if not context.getCheckpointDir():
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return df.checkpoint()
 
@@ -62,5 +63,12 @@ def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataF
     Adaptive execution sizes tasks by bytes and would merge such input into a few of them; an explicit count stops it.
     """
     spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_per_core * spark.sparkContext.defaultParallelism)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    if not _is_single_machine(spark):
+        # Under dynamic allocation most executors may be yet to come.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(tasks, *map(F.expr, keys))
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

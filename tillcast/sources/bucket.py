@@ -142,7 +142,7 @@ def _lines_below(files: DataFrame, header_line: int) -> DataFrame:
 
 
 def _named_fields(files: DataFrame, separator: str, header_line: int, wanted: dict[str, str]) -> DataFrame:
-    """Lines with their wanted fields, trimmed, in ``text``. A repeated name means its first column, an absent one null."""
+    """Lines with the trimmed fields in ``text``. A repeated name means its first column, a missing one null."""
     places = {f"{column}_at": f"int(array_position(header, {literal(name)})) - 1" for name, column in wanted.items()}
     headed = derive_once(derive(files, header=_header(separator, header_line)), width="size(header)", **places)
     lines = derive_once(_lines_below(headed, header_line), fields=f"split(line, {literal(separator)})")
