@@ -155,6 +155,7 @@ def _weather_forecasts(chance: random.Random) -> list[dict]:
     ]
     forecasts += [forecast("2022-07-23 00:00:00 +0000 UTC", stamp) for stamp in _ODD_STAMPS]
     forecasts += [forecast(stamp.replace("12:", "00:"), "2022-08-02 12:00:00 +0000 UTC") for stamp in _ODD_STAMPS]
+    forecasts += [{**each, "slice_dt_iso": each["slice_dt_iso"].replace("+0000", "+0200")} for each in forecasts[8:14]]
     return forecasts + forecasts[::7]
 
 

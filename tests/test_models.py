@@ -11,7 +11,7 @@ import pytest
 from tests.helpers import assert_same_rows, frame, rows
 from tillcast.functions.sql import derive
 from tillcast.models import spec
-from tillcast.models.fitting import fit_models
+from tillcast.models.fitting import fit_every_series, fit_models
 from tillcast.models.rivals import RELU_NETWORK, TANH_NETWORK, TREES, forecast_from_features
 from tillcast.models.scoring import components, predict, predict_intervals, regressor_coefficients, seasonal_profile
 from tillcast.models.validation import cross_validate, score_candidates
@@ -94,6 +94,23 @@ def test_components_add_up_to_the_prediction(history, models):
     assert_same_rows(summed, predict(models, held_out(history), KEYS, FEATURES).select(*summed.columns))
 
 
+def test_a_frame_may_use_the_names_of_model_columns(history, models):
+    days = derive(held_out(history), cap="1", origin="ds", _note="'kept'")
+    predicted = predict(models, days, KEYS, FEATURES)
+    assert predicted.columns[: len(days.columns)] == days.columns
+    assert rows(predicted, "yhat") == rows(predict(models, held_out(history), KEYS, FEATURES), "yhat")
+
+
+def test_series_that_span_arrow_batches_are_put_together_again(spark, history, models):
+    by_name = derive(history, shop_id="string(shop_id)")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        refitted = rows(fit_every_series(by_name, KEYS, ORIGIN, ADDITIVE_MODEL).drop("shop_id"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert refitted == rows(models.drop("shop_id"))
+
+
 def test_saved_models_come_back_digit_for_digit(spark, models, tmp_path):
     save_models(models, str(tmp_path / "models"))
     assert rows(load_models(spark, str(tmp_path / "models"))) == rows(models)

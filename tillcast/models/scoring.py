@@ -1,13 +1,15 @@
 """Predictions and explanations from a model table, as Spark expressions over its parameter lists.
 
 A ``frame`` holds the times ``ds`` to predict and the ``features`` that regressors may name; any other name has a null
-value. It meets the models by an equi-join. A null parameter or a zero divisor gives null in all that depends on it.
+value. It meets the models by an equi-join, and the result keeps the frame's columns and those that label a model.
+A null parameter or a zero divisor gives null in all that depends on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,31 +17,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillcast.functions.dates import epoch_days
-from tillcast.functions.sql import derive, literal
+from tillcast.functions.sql import derive, literal, quoted
 from tillcast.models.kernels.uncertainty import deviation_quantiles
 from tillcast.models.spec import ADDITIVE, LOGISTIC, MULTIPLICATIVE
 from tillcast.session import spread
 
-# These expressions speak of ``x``, an entry of one of a model's lists.
+_SCALARS = ("growth", "t_days", "y_scale", "floor", "cap", "k", "m", "sigma")
+_PARAMETERS = (*_SCALARS, "t_start", "changepoints", "waves", "regressors")
+_PREDICTION = ("trend", "multiplicative_terms", "additive_terms", "yhat")
+
+# In the expressions of this module, ``_m`` holds a model's scalars and ``x`` is an entry of one of its lists.
+_IS_LOGISTIC = f"_m.growth = '{LOGISTIC}'"
 _SCALES_TREND = f"(x.mode <=> '{MULTIPLICATIVE}')"
 _MODE = f"if({_SCALES_TREND}, '{MULTIPLICATIVE}', '{ADDITIVE}')"
 
-# Spark interprets the body of a list function, so whatever it can do without is worked out once per model instead.
-# A sine-cosine pair becomes one shifted sine, and changepoints without effect, which most fitted ones are, are dropped.
-_AS_SINE = """struct(
-    hypot(x.a, x.b) AS height, atan2(x.b, x.a) AS phase,
-    nullif(x.period, 0) AS period, try_divide(2 * pi() * x.n, x.period) AS speed)"""
-_WAVE = "x.height * sin(x.speed * (_day % x.period) + x.phase)"
-_BENDS = "filter(changepoints, x -> x.s IS NULL OR NOT x.delta <=> 0)"
-_BEND = "x.delta * if(_t < x.s, 0D, _t - x.s)"
 
-_IS_LOGISTIC = f"growth = '{LOGISTIC}'"
-_PARAMETERS = "growth t_start t_days y_scale floor cap k m sigma changepoints waves regressors".split()
+class _Terms(NamedTuple):
+    """A list of a model, what each entry is reduced to, and the term that a reduced entry adds for a row.
+
+    Spark interprets the body of a list function, so whatever does not depend on the row is worked out once per model.
+    """
+
+    entries: str
+    reduced: str
+    term: str
+
+    def prepared(self, condition: str) -> str:
+        return f"transform(filter({self.entries}, x -> {condition}), x -> {self.reduced})"
 
 
 def predict(models: DataFrame, frame: DataFrame, on: Sequence[str], features: Sequence[str] = ()) -> DataFrame:
     """Add ``trend``, ``multiplicative_terms`` (a fraction of it), ``additive_terms`` and ``yhat``, once per model."""
-    return _without_parameters(_predict(models, frame, on, features))
+    return _predict(models, frame, on, features).selectExpr(*_kept_columns(models, frame), *_PREDICTION)
 
 
 def predict_intervals(
@@ -55,24 +64,27 @@ def predict_intervals(
     Beyond its training period a trend is taken to keep bending as often and as sharply as it did, and noise comes on
     top. A row's distribution follows from five of its own numbers, so the draws need no shuffle.
     """
+    if not 0 < width < 1:
+        raise ValueError("The width of an interval must lie between 0 and 1")
 
     @F.pandas_udf("lower double, upper double")
     def deviations(inputs: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(deviation_quantiles(*inputs.to_numpy(float).T, width, seed), columns=["lower", "upper"])
 
     ahead = "greatest(_t - 1, 0)"
-    changes = f"_n_changes * {ahead}"
+    changes = f"_m.n_changes * {ahead}"
     inputs = f"""struct(
         {changes} AS changes,
-        _mean_change * {ahead} * sqrt(2 * {changes} / 3) AS drift,
+        _m.mean_change * {ahead} * sqrt(2 * {changes} / 3) AS drift,
         if({_IS_LOGISTIC}, _line, NULL) AS line,
-        (1 + multiplicative_terms) * if({_IS_LOGISTIC}, cap - floor, y_scale) AS height,
-        abs(sigma * y_scale) AS noise)"""
-    mean_change = f"{_sum('changepoints', 'abs(x.delta)')} / greatest(size(changepoints), 1)"
-    summarized = derive(models, _n_changes="size(changepoints)", _mean_change=mean_change)
-    drawn = _predict(summarized, frame, on, features).withColumn("_deviation", deviations(F.expr(inputs)))
-    return _without_parameters(
-        derive(drawn, yhat_lower="yhat + least(_deviation.lower, 0)", yhat_upper="yhat + greatest(_deviation.upper, 0)")
+        (1 + multiplicative_terms) * if({_IS_LOGISTIC}, _m.cap - _m.floor, _m.y_scale) AS height,
+        abs(_m.sigma * _m.y_scale) AS noise)"""
+    drawn = _predict(models, frame, on, features).withColumn("_deviation", deviations(F.expr(inputs)))
+    return drawn.selectExpr(
+        *_kept_columns(models, frame),
+        *_PREDICTION,
+        "yhat + least(_deviation.lower, 0) AS yhat_lower",
+        "yhat + greatest(_deviation.upper, 0) AS yhat_upper",
     )
 
 
@@ -87,15 +99,21 @@ def components(
 
     ``<cycle>_share`` is a cycle's multiplicative part as a fraction of the trend. Other cycles count only in ``yhat``.
     """
-    waves = {cycle: f"filter(waves, x -> x.name = {literal(cycle)})" for cycle in cycles}
-    waves["_other_cycles"] = f"filter(waves, x -> NOT array_contains({literal(cycles)}, x.name) <=> true)"
+    groups = {cycle: _waves(f"x.name = {literal(cycle)}") for cycle in cycles}
+    groups["regressor_effect"] = _regressors(frame, features)
+    groups["_other_cycles"] = _waves(f"NOT array_contains({_text_array(cycles)}, x.name) <=> true")
     effects = {
-        name: f"if(size(_scaling_{name}) = 0, 0, trend * _scaled_{name}) + y_scale * _added_{name}"
-        for name in (*waves, "regressor_effect")
+        name: f"if(size(_scaling_{name}) = 0, 0, trend * _scaled_{name}) + _m.y_scale * _added_{name}"
+        for name in groups
     }
-    shares = {f"{cycle}_share": f"_scaled_{cycle}" for cycle in cycles}
-    explained = derive(_evaluate(models, frame, on, features, waves), **effects, **shares)
-    return _without_parameters(derive(explained, yhat=" + ".join(["trend", *effects])))
+    return derive(_evaluate(models, frame, on, features, groups), **effects).selectExpr(
+        *_kept_columns(models, frame),
+        "trend",
+        *cycles,
+        "regressor_effect",
+        f"trend + {' + '.join(effects)} AS yhat",
+        *(f"_scaled_{cycle} AS {cycle}_share" for cycle in cycles),
+    )
 
 
 def seasonal_profile(
@@ -105,12 +123,12 @@ def seasonal_profile(
 
     An additive effect is in units of ``y``, and a multiplicative one a fraction of the trend.
     """
-    own = models.selectExpr(*keys, "y_scale", f"filter(waves, x -> x.name = {literal(cycle)}) AS waves")
-    modes = derive(own, mode=f"explode(array_distinct(transform(waves, x -> {_MODE})))")
-    curves = spread(derive(modes, waves=f"transform(filter(waves, x -> {_MODE} = mode), x -> {_AS_SINE})"), keys)
+    waves = _waves(f"x.name = {literal(cycle)}")
+    modes = derive(models, mode=f"explode(array_distinct(transform({waves.entries}, x -> {_MODE})))")
+    curves = modes.selectExpr(*keys, "mode", "y_scale", f"{waves.prepared(f'{_MODE} = mode')} AS _waves")
     first = f"unix_date({literal(start)})"
-    effect = f"if(mode = '{ADDITIVE}', y_scale, 1) * {_sum('waves', _WAVE)}"
-    timed = derive(curves, _day=f"explode(sequence({first}, {first} + {days - 1}))")
+    timed = derive(spread(curves, keys), _day=f"explode(sequence({first}, {first} + {days - 1}))")
+    effect = f"if(mode = '{ADDITIVE}', y_scale, 1) * {_sum('_waves', waves.term)}"
     return timed.selectExpr(*keys, "mode", "date_from_unix_date(_day) AS ds", f"{effect} AS effect")
 
 
@@ -119,76 +137,95 @@ def regressor_coefficients(models: DataFrame) -> DataFrame:
 
     An additive effect is in units of ``y``, and a multiplicative one a fraction of the trend.
     """
-    described = derive(
-        models.selectExpr("*", "posexplode(regressors) AS (_place, x)"),
-        regressor_no="_place + 1",
-        regressor="x.name",
-        mode=_MODE,
-        center="x.mu",
-        spread="x.std",
-        coefficient=f"try_divide(if({_SCALES_TREND}, 1, y_scale) * x.beta, x.std)",
+    return models.selectExpr("*", "posexplode(regressors) AS (_place, x)").selectExpr(
+        *_labels(models),
+        "_place + 1 AS regressor_no",
+        "x.name AS regressor",
+        f"{_MODE} AS mode",
+        "x.mu AS center",
+        "x.std AS spread",
+        f"try_divide(if({_SCALES_TREND}, 1, y_scale) * x.beta, x.std) AS coefficient",
     )
-    return _without_parameters(described.drop("x"))
 
 
 def _predict(models: DataFrame, frame: DataFrame, on: Sequence[str], features: Sequence[str]) -> DataFrame:
-    return _evaluate(models, frame, on, features, {"waves": "waves"}).selectExpr(
+    groups = {"waves": _waves("true"), "regressors": _regressors(frame, features)}
+    return _evaluate(models, frame, on, features, groups).selectExpr(
         "*",
-        "_scaled_waves + _scaled_regressor_effect AS multiplicative_terms",
-        "y_scale * (_added_waves + _added_regressor_effect) AS additive_terms",
+        "_scaled_waves + _scaled_regressors AS multiplicative_terms",
+        "_m.y_scale * (_added_waves + _added_regressors) AS additive_terms",
         "trend * (1 + multiplicative_terms) + additive_terms AS yhat",
     )
 
 
 def _evaluate(
-    models: DataFrame, frame: DataFrame, on: Sequence[str], features: Sequence[str], waves: dict[str, str]
+    models: DataFrame, frame: DataFrame, on: Sequence[str], features: Sequence[str], groups: dict[str, _Terms]
 ) -> DataFrame:
-    """Join, and add the ``trend`` and the sums of terms ``_scaled_<name>`` and ``_added_<name>``.
-
-    The names are those of the given lists of ``waves``, and ``regressor_effect``.
-    """
-    inputs, as_weight, regressor = _regressor_expressions(frame, features)
-    groups = {name: (entries, _AS_SINE, _WAVE) for name, entries in waves.items()}
-    groups["regressor_effect"] = ("regressors", as_weight, regressor)
-    lists, sums = {}, []
-    for name, (entries, prepared, term) in groups.items():
-        lists[f"_scaling_{name}"] = f"transform(filter({entries}, x -> {_SCALES_TREND}), x -> {prepared})"
-        lists[f"_adding_{name}"] = f"transform(filter({entries}, x -> NOT {_SCALES_TREND}), x -> {prepared})"
-        sums.append(f"{_sum(f'_scaling_{name}', term)} AS _scaled_{name}")
-        sums.append(f"{_sum(f'_adding_{name}', term)} AS _added_{name}")
-    prepared_models = derive(models, _start=epoch_days("t_start"), _bends=_BENDS, **lists)
-    joined = derive(frame, _day=epoch_days("ds"), **inputs).join(prepared_models, list(on))
-    return joined.selectExpr(
+    """Join, and add the ``trend`` and each group's sums of terms by mode, ``_scaled_<name>`` and ``_added_<name>``."""
+    mean_change = f"{_sum('changepoints', 'abs(x.delta)')} / greatest(size(changepoints), 1)"
+    derived = f"{epoch_days('t_start')} AS start, size(changepoints) AS n_changes, {mean_change} AS mean_change"
+    prepared = [
+        f"struct({', '.join(_SCALARS)}, {derived}) AS _m",
+        "filter(changepoints, x -> x.s IS NULL OR NOT x.delta <=> 0) AS _bends",
+    ]
+    sums = []
+    for name, terms in groups.items():
+        prepared.append(f"{terms.prepared(_SCALES_TREND)} AS _scaling_{name}")
+        prepared.append(f"{terms.prepared(f'NOT {_SCALES_TREND}')} AS _adding_{name}")
+        sums.append(f"{_sum(f'_scaling_{name}', terms.term)} AS _scaled_{name}")
+        sums.append(f"{_sum(f'_adding_{name}', terms.term)} AS _added_{name}")
+    rows = derive(frame, _day=epoch_days("ds"), **_regressor_inputs(frame, features))
+    return rows.join(models.selectExpr(*on, *_labels(models, frame.columns), *prepared), list(on)).selectExpr(
         "*",
-        "try_divide(_day - _start, t_days) AS _t",
-        f"k * _t + m + {_sum('_bends', _BEND)} AS _line",
-        f"if({_IS_LOGISTIC}, floor + (cap - floor) / (1 + exp(-_line)), y_scale * _line) AS trend",
+        "try_divide(_day - _m.start, _m.t_days) AS _t",
+        f"_m.k * _t + _m.m + {_sum('_bends', 'x.delta * if(_t < x.s, 0D, _t - x.s)')} AS _line",
+        f"if({_IS_LOGISTIC}, _m.floor + (_m.cap - _m.floor) / (1 + exp(-_line)), _m.y_scale * _line) AS trend",
         *sums,
     )
 
 
-def _regressor_expressions(frame: DataFrame, features: Sequence[str]) -> tuple[dict[str, str], str, str]:
-    """What a frame row offers to regressors, what a regressor is reduced to, and the term that they make together.
+def _waves(condition: str) -> _Terms:
+    """The waves that meet a condition, each sine-cosine pair as one shifted sine."""
+    reduced = """struct(
+        hypot(x.a, x.b) AS height, atan2(x.b, x.a) AS phase,
+        nullif(x.period, 0) AS period, try_divide(2 * pi() * x.n, x.period) AS speed)"""
+    return _Terms(f"filter(waves, x -> {condition})", reduced, "x.height * sin(x.speed * (_day % x.period) + x.phase)")
 
-    A regressor named ``<text feature>=<value>`` is that value's 0/1 flag.
-    """
-    texts = [name for name in features if isinstance(frame.schema[name].dataType, StringType)]
-    numbers = [name for name in features if name not in texts]
-    inputs = {"_values": f"cast(array({', '.join(numbers)}) AS array<double>)"}
-    slot = f"int(array_position(cast({literal(numbers)} AS array<string>), x.name)) - 1"
-    fields = f"try_divide(x.beta, x.std) AS weight, x.mu AS mu, {slot} AS slot"
-    value = "get(_values, x.slot)"
+
+def _regressors(frame: DataFrame, features: Sequence[str]) -> _Terms:
+    """The regressors, each looking its value up by place. One named ``<text feature>=<value>`` is a 0/1 flag."""
+    numbers, texts = _numbers_and_texts(frame, features)
+    slot = f"int(array_position({_text_array(numbers)}, x.name)) - 1"
+    fields, value = f"try_divide(x.beta, x.std) AS weight, x.mu AS mu, {slot} AS slot", "get(_values, x.slot)"
     if texts:
-        inputs["_flags"] = "array(" + ", ".join(f"concat('{name}=', {name})" for name in texts) + ")"
         is_flag = " OR ".join(f"startswith(x.name, '{name}=')" for name in texts)
         fields += f", if({is_flag}, x.name, NULL) AS flag"
         value = f"if(x.flag IS NULL, {value}, double(array_contains(_flags, x.flag) <=> true))"
-    return inputs, f"struct({fields})", f"x.weight * ({value} - x.mu)"
+    return _Terms("regressors", f"struct({fields})", f"x.weight * ({value} - x.mu)")
 
 
-def _sum(entries: str, term: str) -> str:
-    return f"aggregate({entries}, 0D, (total, x) -> total + {term})"
+def _regressor_inputs(frame: DataFrame, features: Sequence[str]) -> dict[str, str]:
+    numbers, texts = _numbers_and_texts(frame, features)
+    flags = ", ".join(f"concat('{name}=', {name})" for name in texts)
+    return {"_values": f"cast(array({', '.join(numbers)}) AS array<double>)", "_flags": f"array({flags})"}
+
+
+def _numbers_and_texts(frame: DataFrame, features: Sequence[str]) -> tuple[list[str], list[str]]:
+    texts = [name for name in features if isinstance(frame.schema[name].dataType, StringType)]
+    return [name for name in features if name not in texts], texts
+
+
+def _labels(models: DataFrame, known: Sequence[str] = ()) -> list[str]:
+    return [quoted(name) for name in models.columns if name not in (*_PARAMETERS, *known)]
 
 
-def _without_parameters(scored: DataFrame) -> DataFrame:
-    return scored.drop(*_PARAMETERS, *(name for name in scored.columns if name.startswith("_")))
+def _kept_columns(models: DataFrame, frame: DataFrame) -> list[str]:
+    return [*map(quoted, frame.columns), *_labels(models, frame.columns)]
+
+
+def _text_array(texts: Sequence[str]) -> str:
+    return f"cast({literal(texts)} AS array<string>)"
+
+
+def _sum(entries: str, term: str) -> str:
+    return f"aggregate({entries}, 0D, (total, x) -> total + {term})"

@@ -23,7 +23,8 @@ def correlation_matrix(df: DataFrame, keys: Sequence[str], columns: Sequence[str
     """``(*keys, feature_a, feature_b, n, correlation)`` for every ordered pair of columns. One half is mirrored."""
     half = _correlate(df, keys, list(combinations_with_replacement(columns, 2)))
     both_ways = "struct(_first AS feature_a, _second AS feature_b), struct(_second AS feature_a, _first AS feature_b)"
-    return half.selectExpr(*keys, f"inline(array_distinct(array({both_ways})))", "n", "correlation")
+    with_exact_diagonal = "if(_first = _second, sign(correlation), correlation) AS correlation"
+    return half.selectExpr(*keys, f"inline(array_distinct(array({both_ways})))", "n", with_exact_diagonal)
 
 
 def rank_features(

@@ -21,6 +21,7 @@ from tillcast.settings import DAILY_WEATHER, DAYTIME_HOURS, HOURLY_WEATHER, LOCA
 
 _NOON = time(12)
 _AT_TIME = (*LOCATION, "ds")
+_FORECAST_STAMPS = {"issued_at": "forecast_dt_iso", "ds": "slice_dt_iso"}
 _UTC_SUFFIX = " +0000 UTC"
 _EXPECTED_RAIN = expected_amount("rain", "probability")
 
@@ -82,11 +83,10 @@ def rain_at_noon(history: DataFrame) -> DataFrame:
 
 def hourly_slices(forecasts: DataFrame) -> DataFrame:
     """Forecast rows with typed UTC times and the names of the observed weather. Repeated rows are still there."""
-    stamps = {"issued_at": "forecast_dt_iso", "ds": "slice_dt_iso"}
-    in_utc = forecasts.where(" AND ".join(f"substr({text}, 20) = '{_UTC_SUFFIX}'" for text in stamps.values()))
-    timed = _parsed(in_utc, **{name: parse_local_time(text) for name, text in stamps.items()})
+    in_utc = " AND ".join(f"substr({stamp}, 20) = '{_UTC_SUFFIX}'" for stamp in _FORECAST_STAMPS.values())
+    times = {name: parse_local_time(stamp) for name, stamp in _FORECAST_STAMPS.items()}
     values = (f"{_FORECAST_AS.get(name, name)} AS {name}" for name in HOURLY_WEATHER)
-    return timed.selectExpr(*LOCATION, *stamps, *values)
+    return _parsed(forecasts.where(in_utc), **times).selectExpr(*LOCATION, *times, *values)
 
 
 def vintages_by_day(forecasts: DataFrame, issue_hour: int = 0, hours: tuple[int, int] = DAYTIME_HOURS) -> DataFrame:
@@ -144,7 +144,9 @@ def _daytime_slices(
     issues = forecasts.where(_stamped_at("forecast_dt_iso", time(issue_hour)))
     daytime = issues.where(_within_hours("slice_dt_iso", hours))
     timed = _parsed(daytime, issue_date=_stamp_date("forecast_dt_iso"), ds=parse_local_time("slice_dt_iso"))
-    return distinct_rows(timed, [*LOCATION, "issue_date", "ds", *values])
+    # Times written with different offsets are different rows. The usual offset is left out of the shuffle.
+    offsets = [f"nullif(substr({stamp}, 20), '{_UTC_SUFFIX}')" for stamp in _FORECAST_STAMPS.values()]
+    return distinct_rows(timed, [*LOCATION, "issue_date", "ds", *offsets, *values])
 
 
 def _day_aggregates(measures: Sequence[str]) -> dict[str, str]:

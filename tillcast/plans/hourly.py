@@ -12,11 +12,11 @@ from tillcast.functions.sql import aggregate, derive, literal
 from tillcast.models.fitting import config_label, fit_models
 from tillcast.models.scoring import predict, predict_intervals
 from tillcast.models.spec import HOURLY, HOURLY_BOUNDED, HOURLY_PLAIN, ModelSpec
+from tillcast.operators.cleaning import distinct_rows
 from tillcast.operators.joins import attach_actuals
 from tillcast.operators.metrics import with_errors
 from tillcast.operators.revenue import regular_hours, revenue_by_hour
 from tillcast.operators.series import with_stats
-from tillcast.operators.splits import assess_origins, valid_origins
 from tillcast.plans.features import hours_with_weather
 from tillcast.plans.frames import hours_ahead
 from tillcast.session import materialize
@@ -28,30 +28,32 @@ VARIANTS = {"plain": HOURLY_PLAIN, "weather": HOURLY, "bounded": HOURLY_BOUNDED}
 
 @dataclass(frozen=True)
 class HourlySetup:
-    """The regular hours of the target day and the earlier ones that have weather, and the shops to forecast."""
+    """The regular hours with weather before the target day, the regular hours of that day, and the shops to forecast.
+
+    The long history is used once and flows straight into the fit. Only the one day is materialised.
+    """
 
-    day: date
     history: DataFrame
+    actuals: DataFrame
     splits: DataFrame
 
     @classmethod
     def prepare(cls, spark: SparkSession, data_dir: str, day: date, require_open: bool = True) -> HourlySetup:
         """Set up the forecast of one day."""
-        lines = load_table(spark, data_dir, "till_lines").where(f"order_date <= {literal(day)}")
-        hours = hours_with_weather(regular_hours(revenue_by_hour(lines, SHOP)), data_dir)
-        history = materialize(hours.where(f"temp IS NOT NULL OR date(ds) = {literal(day)}"))
-        splits = materialize(valid_origins(assess_origins(history, SHOP, [day], require_open)).selectExpr(*SPLIT))
-        return cls(day, history, splits)
+        lines = load_table(spark, data_dir, "till_lines")
+        earlier = regular_hours(revenue_by_hour(lines.where(f"order_date < {literal(day)}"), SHOP))
+        actuals = materialize(regular_hours(revenue_by_hour(lines.where(f"order_date = {literal(day)}"), SHOP)))
+        splits = distinct_rows(actuals if require_open else lines, [*SHOP, f"{literal(day)} AS origin"])
+        return cls(hours_with_weather(earlier, data_dir).where("temp IS NOT NULL"), actuals, splits)
 
     def fit(self, *specs: ModelSpec) -> DataFrame:
-        """The model table for all shops."""
-        return fit_models(self.history, self.splits, SHOP, *specs, max_origins=1)
+        """The model table of the shops that have enough history."""
+        return fit_models(self.history, self.splits, SHOP, *specs, max_origins=1).where("status != 'short'")
 
     def with_actuals(self, predicted: DataFrame) -> DataFrame:
         """Raise the predictions to the floor, then add ``y_true``, 0 for an hour without sales, and the errors."""
         raised = {name: clip_lower(name, HOURLY_FORECAST_FLOOR) for name in INTERVAL if name in predicted.columns}
-        actuals = self.history.where(f"date(ds) = {literal(self.day)}")
-        return with_errors(attach_actuals(derive(predicted, **raised), actuals, SHOP, missing=0.0))
+        return with_errors(attach_actuals(derive(predicted, **raised), self.actuals, SHOP, missing=0.0))
 
 
 def hourly_forecast(

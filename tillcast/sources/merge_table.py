@@ -41,6 +41,7 @@ class MergeTable:
         self._commits = Folder(spark, f"{self.path}/commits")
         self._data = Folder(spark, f"{self.path}/data")
         self._unit = period
+        self._known_commit = 0
         self.period = f"string(trunc(date(ds), {literal(self._last_commit()['unit'])}))"
 
     def read(self) -> DataFrame:
@@ -65,7 +66,7 @@ class MergeTable:
             derive(merged, period=self.period).write.partitionBy("period").parquet(self._data.child(version))
         commit["folders"].update({period: f"{version}/period={period}" for period in touched})
         commit.update(number=commit["number"] + 1, applied=_including(batch_no, commit["applied"]))
-        self._commits.create_text(f"{commit['number']:010}.json", json.dumps(commit))
+        self._commits.create_text(_commit_name(commit["number"]), json.dumps(commit))
         return True
 
     def obsolete_folders(self) -> list[str]:
@@ -75,15 +76,25 @@ class MergeTable:
         return [self._data.child(name) for name in written if "/period=" in name and name not in live]
 
     def _last_commit(self) -> dict:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        if not names:
+        """Commits are numbered without gaps, so the last is found by a galloping search and not by listing them all."""
+        step = 1
+        while step:
+            if self._commits.has(_commit_name(self._known_commit + step)):
+                self._known_commit, step = self._known_commit + step, 2 * step
+            else:
+                step //= 2
+        if not self._known_commit:
             return {"number": 0, "unit": self._unit, "folders": {}, "applied": []}
-        return json.loads(self._commits.read_text(names[-1]))
+        return json.loads(self._commits.read_text(_commit_name(self._known_commit)))
 
     def _rows(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*map(self._data.child, folders))
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:010}.json"
+
+
 def _including(number: int, runs: list[list[int]]) -> list[list[int]]:
     """Add a number to runs of consecutive numbers, which keep the record short however long a stream lasts."""
     joined: list[list[int]] = []
