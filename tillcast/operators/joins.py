@@ -17,6 +17,11 @@ from tillcast.functions.sql import derive, literal, over, quoted
 _BLOCK_DAYS, _LAST_BLOCK = 64, 742
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join side that keeps few columns but most rows of a raw table, whose size Spark would underestimate."""
+    return df.hint("merge")
+
+
 def join_covariates(df: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Left-join ``(table, key columns)`` pairs in turn. Each table must hold a key at most once."""
     for table, on in tables:

@@ -9,7 +9,7 @@ from tillcast.functions.numeric import sum_or_zero, to_cents, to_euros
 from tillcast.functions.sql import aggregate, derive
 from tillcast.operators.cleaning import distinct_rows, fill_missing
 from tillcast.operators.duplicates import flag_duplicates, original_ids
-from tillcast.operators.joins import join_covariates
+from tillcast.operators.joins import join_covariates, never_broadcast
 from tillcast.operators.metrics import accuracy
 from tillcast.operators.statistics import profile, value_counts
 from tillcast.operators.weather import (
@@ -62,7 +62,7 @@ def weather_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     history = load_table(spark, data_dir, "weather_history")
     repeats = flag_duplicates(history.select("reading_id", *LOCATION, "dt"), [*LOCATION, "dt"], "reading_id")
     originals = derive(original_ids(history, "reading_id"), is_copy="false")
-    flagged = repeats.join(originals, "reading_id", "left")
+    flagged = repeats.join(never_broadcast(originals), "reading_id", "left")
     return derive(flagged, occurrence="int(occurrence)", is_copy="coalesce(is_copy, true)")
 
 
@@ -79,7 +79,7 @@ def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop and year, the sales hours with no reading or with several, and what a plain join would count twice."""
-    readings = hourly_readings(load_table(spark, data_dir, "weather_history"), columns=())
+    readings = never_broadcast(hourly_readings(load_table(spark, data_dir, "weather_history"), columns=()))
     hours = join_covariates(
         hourly_revenue(spark, data_dir), [(load_table(spark, data_dir, "shops"), SHOP), (readings, [*LOCATION, "ds"])]
     )
