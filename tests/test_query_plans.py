@@ -41,6 +41,7 @@ def full_plan_text(spark):
 def test_till_lines_are_scanned_once_and_summed_before_any_shuffle(spark, small_dir, job):
     plan = physical_plan(job(spark, small_dir))
     assert not re.search("CartesianProduct|NestedLoop|Broadcast|Python|InArrow", plan)
+    assert not re.search(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", plan)
     (above_scan, _) = plan.split("till_lines.parquet")
     *_, last_stage = above_scan.split("Exchange")
     assert "HashAggregate" in last_stage

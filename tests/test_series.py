@@ -47,6 +47,8 @@ def test_asof_join_matches_a_plain_search(extend):
     table = frame("k int, ds date, v int", [(*key, value) for key, value in readings.items()])
     joined = join_asof(frame("k int, ds date", wanted), table, ["k"], extend=extend, date_as="since")
     assert rows(joined) == sorted(expected)
+    keyless = join_asof(frame("k int, ds date", wanted), table.where("k = 2").drop("k"), extend=extend, date_as="since")
+    assert rows(keyless.where("k = 2")) == sorted(row for row in expected if row[0] == 2)
 
 
 def test_asof_join_keeps_rows_without_a_date():

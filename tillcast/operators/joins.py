@@ -11,7 +11,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.sql import derive, literal, over, quoted
+from tillcast.functions.sql import derive, literal, quoted
+from tillcast.operators.series import with_valid_until
 
 # As-of joins cut time into blocks. The last one begins around the year 2100 and has no end.
 _BLOCK_DAYS, _LAST_BLOCK = 64, 742
@@ -57,10 +58,10 @@ def join_asof(
     time: ``df`` is never sorted or grouped by ``keys`` alone.
     """
     values = [quoted(name) for name in readings.columns if name not in (*keys, "ds")]
-    spans = readings.selectExpr(
+    spans = with_valid_until(readings, keys).selectExpr(
         *(f"{key} AS _key_{key}" for key in keys),
         "ds AS _from",
-        f"date_sub(lead(ds) {over(keys, 'ds')}, 1) AS _until",
+        "valid_until AS _until",
         f"struct({', '.join(values)}) AS _reading",
     )
     last_day = "_until" if extend else "coalesce(_until, _from)"

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillcast.functions.sql import derive, literal, over
+from tillcast.functions.sql import aggregate, derive, literal, over
 
 
 def with_stats(df: DataFrame, keys: Sequence[str], /, **stats: str) -> DataFrame:
@@ -21,13 +21,26 @@ def with_stats(df: DataFrame, keys: Sequence[str], /, **stats: str) -> DataFrame
     return df.withColumn("_stats", df.selectExpr(f"struct({fields})").scalar()).select("*", "_stats.*").drop("_stats")
 
 
+def with_valid_until(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``valid_until``, the day before the series' next reading. It is null for the last one.
+
+    Without keys the window runs year by year, and a year's last reading looks up the first of the later years.
+    """
+    if keys:
+        return derive(readings, valid_until=f"date_sub(lead(ds) {over(keys, 'ds')}, 1)")
+    firsts = aggregate(readings, ["year(ds)"], ds="min(ds)").selectExpr("collect_list(ds)")
+    within_year = derive(readings, _next=f"lead(ds) {over(['year(ds)'], 'ds')}").withColumn("_firsts", firsts.scalar())
+    following = "coalesce(_next, array_min(filter(_firsts, day -> day > ds)))"
+    return derive(within_year, valid_until=f"date_sub({following}, 1)").drop("_next", "_firsts")
+
+
 def upsample_ffill(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per day from a series' first reading to its last, holding the latest reading and its ``reading_date``.
 
     There must be at most one reading per series and day. A null reading is carried forward like any other.
     """
-    held = derive(readings, reading_date="ds", _until=f"coalesce(date_sub(lead(ds) {over(keys, 'ds')}, 1), ds)")
-    return derive(held, ds="explode(sequence(reading_date, _until))").drop("_until")
+    held = with_valid_until(readings, keys).withColumnRenamed("ds", "reading_date")
+    return derive(held, ds="explode(sequence(reading_date, coalesce(valid_until, reading_date)))").drop("valid_until")
 
 
 def complete_calendar(

@@ -104,9 +104,9 @@ def temperature_bands(spark: SparkSession, data_dir: str, edges: Sequence[float]
 
 
 def hours_with_weather(hourly: DataFrame, data_dir: str) -> DataFrame:
-    """An hourly revenue series with the observed weather, which is null where the shop's location has no reading."""
+    """An hourly revenue series with the shop's one location and its weather, which is null without a reading."""
     shops, history = (load_table(hourly.sparkSession, data_dir, name) for name in ("shops", "weather_history"))
-    return attach_hourly_weather(hourly, shops, hourly_conditions(history)).drop("n_lines", *LOCATION)
+    return attach_hourly_weather(hourly, require_unique(shops, SHOP), hourly_conditions(history))
 
 
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,5 @@ def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The check has two parts, one location per shop and one row per shop, location and hour. The second then runs in the
     partitions that the weather join leaves behind, and the large table is not shuffled again.
     """
-    shops = require_unique(load_table(spark, data_dir, "shops"), SHOP)
-    conditions = hourly_conditions(load_table(spark, data_dir, "weather_history"))
-    joined = attach_hourly_weather(hourly_revenue(spark, data_dir), shops, conditions)
+    joined = hours_with_weather(hourly_revenue(spark, data_dir), data_dir)
     return require_unique(joined, [*LOCATION, "ds", *SHOP]).drop("n_lines", *LOCATION)

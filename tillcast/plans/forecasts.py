@@ -65,14 +65,14 @@ class DailySetup:
     @classmethod
     def prepare(
         cls,
-        daily: DataFrame,
+        spark: SparkSession,
         data_dir: str,
         features: Sequence[str],
         origins: Sequence[date],
         require_open: bool = True,
     ) -> DailySetup:
-        """Set up forecasts of a daily revenue series. A shop that has nothing but outliers is assessed as closed."""
-        days = materialize(training_table(daily, data_dir, features))
+        """Set up forecasts from the given origins. A shop that has nothing but outliers is assessed as closed."""
+        days = materialize(training_table(daily_revenue(spark, data_dir), data_dir, features))
         assessed = assess_origins(derive(days, ds=f"if({IS_REGULAR_DAY}, ds, NULL)"), SHOP, origins, require_open)
         return cls(data_dir, features, origins, days, materialize(assessed))
 
@@ -123,7 +123,7 @@ def daily_forecast(
     Shops that were closed on the origin or have too little history are stored, with the reason, in ``skipped_shops``.
     ``require_open=False`` forecasts closed shops too, which is what an origin in the real future needs.
     """
-    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, spec.features, [origin], require_open)
+    setup = DailySetup.prepare(spark, data_dir, spec.features, [origin], require_open)
     write_snapshot(rejected_origins(setup.assessed), f"{output_folder(spark, output_dir)}/skipped_shops")
     return published_forecast(setup, spec)
 
@@ -137,7 +137,7 @@ def published_forecast(setup: DailySetup, spec: ModelSpec = MAIN) -> DataFrame:
 
 def forecast_report(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN) -> DataFrame:
     """``daily_forecast`` for reading: labelled and rounded, with whole-number headline figures on the first day."""
-    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, MAIN.features, [origin])
+    setup = DailySetup.prepare(spark, data_dir, MAIN.features, [origin])
     is_headline = f"ds = {literal(origin)}"
     return published_forecast(setup).selectExpr(
         *SHOP,
@@ -150,7 +150,7 @@ def forecast_report(spark: SparkSession, data_dir: str, origin: date = SUMMER_OR
 
 def forecast_components(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN) -> DataFrame:
     """Why ``daily_forecast`` says what it says: each day as trend, yearly, weekly and regressor effects in euros."""
-    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, MAIN.features, [origin])
+    setup = DailySetup.prepare(spark, data_dir, MAIN.features, [origin])
     explained = components(setup.fit(MAIN), setup.future(), SPLIT, MAIN.features)
     return explained.selectExpr(*SHOP, "ds", "trend", "yearly", "weekly", "regressor_effect", "yhat")
 
@@ -160,14 +160,14 @@ def forecast_with_history(spark: SparkSession, data_dir: str, origin: date = SUM
 
     Past days use the observed weather, and the days that are ``is_forecast`` the weather as it was forecast.
     """
-    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, MAIN.features, [origin])
+    setup = DailySetup.prepare(spark, data_dir, MAIN.features, [origin])
     predicted = predict_intervals(setup.fit(MAIN), spread(setup.timeline(), SHOP), SPLIT, MAIN.features)
     return predicted.selectExpr(*SHOP, "ds", "ds >= origin AS is_forecast", *INTERVAL, "y AS y_true")
 
 
 def mixed_mode_forecast(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN) -> DataFrame:
     """16 days per shop from the saturating model in which weather adds euros while holidays and inflation scale."""
-    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, MIXED.features, [origin])
+    setup = DailySetup.prepare(spark, data_dir, MIXED.features, [origin])
     return _unclipped_forecast(setup, MIXED, HORIZON_DAYS)
 
 
@@ -175,14 +175,14 @@ def baseline_forecast(
     spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN, horizon: int = WEEK_DAYS
 ) -> DataFrame:
     """The yardstick for richer models: a week from revenue history alone, for shops that traded the day before."""
-    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, (), [origin], require_open=False)
+    setup = DailySetup.prepare(spark, data_dir, (), [origin], require_open=False)
     current = replace(setup, assessed=setup.assessed.where("last_train_ds = date_sub(origin, 1)"))
     return _unclipped_forecast(current, BASELINE, horizon)
 
 
 def all_regressor_forecast(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN) -> DataFrame:
     """16 days per shop from the linear, additive model with all eleven features."""
-    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, DAILY_FEATURES, [origin])
+    setup = DailySetup.prepare(spark, data_dir, DAILY_FEATURES, [origin])
     return _unclipped_forecast(setup, ALL_FEATURES, HORIZON_DAYS)
 
 
@@ -206,6 +206,6 @@ def _unclipped_forecast(setup: DailySetup, spec: ModelSpec, horizon: int) -> Dat
 
 
 def _rival_forecast(spark: SparkSession, data_dir: str, origin: date, learner: Learner) -> DataFrame:
-    setup = DailySetup.prepare(daily_revenue(spark, data_dir), data_dir, DAILY_FEATURES, [origin])
+    setup = DailySetup.prepare(spark, data_dir, DAILY_FEATURES, [origin])
     predicted = setup.forecast_with(learner, setup.future())
     return setup.with_actuals(predicted).selectExpr(*SHOP, "ds", "yhat", "y_true", "error", "train_mae")
