@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import contextlib
 import os
 
 import pytest
@@ -10,19 +11,21 @@ from tillcast.session import SHARED_FOLDER_SETTING, build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, since no result may depend on the zone."""
+    """A session in a time zone with daylight saving, since no result may depend on the zone.
+
+    It starts outside the repository, so that its workers, like a cluster's, cannot import the library from there.
+    """
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Europe/Lisbon",
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-            SHARED_FOLDER_SETTING: str(scratch / "shared"),
-        },
-    )
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Europe/Lisbon",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+        SHARED_FOLDER_SETTING: str(scratch / "shared"),
+    }
+    with contextlib.chdir(scratch):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -51,7 +51,7 @@ def test_till_lines_are_scanned_once_and_summed_before_any_shuffle(spark, small_
 def test_date_filters_reach_the_scans(spark, small_dir):
     plan = physical_plan(frames.hourly_future_frame(spark, small_dir))
     pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", plan))
-    assert "In(order_date" in pushed and "StringStartsWith(forecast_dt_iso,2022-07-31)" in pushed
+    assert "In(order_date" in pushed and "GreaterThanOrEqual(forecast_dt_iso,2022-03-29)" in pushed
 
 
 def test_weather_is_deduplicated_by_hashing_and_reads_only_what_is_used(spark, small_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -94,3 +95,17 @@ def test_a_merge_rewrites_only_the_periods_it_touches_and_knows_its_batches(spar
     assert rows(table.read()) == [(january, 1), (march, 11)]
     assert [Path(file).parent.name for file in first_files & set(table.read().inputFiles())] == ["period=2022-01-01"]
     assert [Path(folder).name for folder in table.obsolete_folders()] == ["period=2022-03-01"]
+
+
+def test_a_merge_table_removes_only_replaced_folders_of_its_own_run(spark, tmp_path):
+    schema = "ds date, n bigint"
+    batch = frame(schema, [(date(2022, 1, 9), 1)])
+    open_table = partial(MergeTable, spark, str(tmp_path), schema, ["ds"], {"n": "sum(n)"})
+    open_table().merge(batch, 0)
+    table = open_table(keep_commits=1)
+    for number in range(1, 5):
+        table.merge(batch, number)
+    assert rows(table.read(), "n") == [(5,)]
+    assert rows(spark.read.parquet(*table.obsolete_folders()), "n") == [(1,), (4,)]
+    with pytest.raises(ValueError, match="Unknown period"):
+        open_table(period="day")

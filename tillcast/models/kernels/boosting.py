@@ -39,7 +39,11 @@ class BoostedTrees:
         return np.column_stack([np.searchsorted(marks, column) for marks, column in zip(edges.T, rows.T)])
 
     def _tree_values(self, cells: np.ndarray, node: np.ndarray, trains: np.ndarray, residual: np.ndarray) -> np.ndarray:
-        """Grow one tree from each root ``node``, and give every row the value of its leaf."""
+        """Grow one tree from each root ``node``, and give every row the value of its leaf.
+
+        A row's ``cells`` are its bins, numbered through all features. On each level, ``rows`` are those whose node may
+        still split, and the children of node ``i`` are ``2 * i`` and ``2 * i + 1``.
+        """
         values, rows = np.zeros(len(node)), np.arange(len(node))
         below = self._totals_below(cells, residual, rows[trains], node[trains], node[-1] + 1)
         for depth in range(1, self.max_depth + 1):

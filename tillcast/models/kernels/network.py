@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 
@@ -56,18 +56,19 @@ class DenseNetwork:
         weights = np.tile(self.initial_weights(n_inputs), (len(tables), 1))
         state = np.zeros((3, *weights.shape), np.float32)
         schedule = self._schedule([len(table) for table in tables])
-        running = 0
-        for step, batches in enumerate(schedule, 1):
-            if not running or batches[running - 1, 0] < 0:
-                running = np.count_nonzero(batches[:, 0] >= 0)
-                gradient, mean, square = state[:, :running]
-                layers, slopes = self._layers(weights[:running], n_inputs), self._layers(gradient, n_inputs)
-            rows, used = pool.take(batches[:running], axis=0), batches[:running, :, None] >= 0
-            signals = self._forward(layers, rows[:, :, :-1])
-            miss = signals[-1] - rows[:, :, -1:]
-            share = used / used.sum(axis=1, keepdims=True, dtype=np.float32)
-            self._backward(layers, signals, share * (np.sign(miss) if self.loss == "absolute" else 2 * miss), slopes)
-            weights[:running] -= _adam_step(gradient, mean, square, step, self.learning_rate)
+        used = schedule[..., None] >= 0
+        sizes, alive = used.sum(axis=2, keepdims=True, dtype=np.float32), used[:, :, 0, 0].sum(axis=1).tolist()
+        for running, steps in groupby(range(len(schedule)), alive.__getitem__):
+            gradient, mean, square = state[:, :running]
+            layers, slopes = self._layers(weights[:running], n_inputs), self._layers(gradient, n_inputs)
+            for step in steps:
+                rows = pool.take(schedule[step, :running], axis=0)
+                signals = self._forward(layers, rows[:, :, :-1])
+                miss = signals[-1] - rows[:, :, -1:]
+                share = used[step, :running] / sizes[step, :running]
+                error = share * (np.sign(miss) if self.loss == "absolute" else 2 * miss)
+                self._backward(layers, signals, error, slopes)
+                weights[:running] -= _adam_step(gradient, mean, square, step + 1, self.learning_rate)
         return weights
 
     def _schedule(self, sizes: list[int]) -> np.ndarray:

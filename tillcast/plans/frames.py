@@ -92,12 +92,12 @@ def days_ahead(
     splits: DataFrame,
     data_dir: str,
     features: Sequence[str],
-    origins: Sequence[date] | None = None,
+    origins: Sequence[date],
     horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Expand rows with ``shop_id`` and ``origin`` into the days to predict, with the named ``DAILY_FEATURES``.
 
-    Naming the ``origins`` that occur lets the scan of the forecast archive skip all other issues.
+    ``origins`` lists the dates that occur, so that the other issues of the forecast archive are skipped.
     """
     spark = splits.sparkSession
     frame = splits
@@ -129,9 +129,10 @@ def hours_ahead(
     return frame.selectExpr(*splits.columns, "ds", "issued_at", *HOURLY_WEATHER)
 
 
-def _forecasts_issued_on(spark: SparkSession, data_dir: str, days: Sequence[date] | None) -> DataFrame:
-    """The forecast archive, narrowed by conditions on the raw text so that they reach the Parquet scan."""
+def _forecasts_issued_on(spark: SparkSession, data_dir: str, days: Sequence[date]) -> DataFrame:
+    """Those days' part of the forecast archive. It is told by the raw text, whose range reaches the Parquet scan."""
     forecasts = load_table(spark, data_dir, "weather_forecasts")
     if not days:
-        return forecasts
-    return forecasts.where(" OR ".join(f"startswith(forecast_dt_iso, '{day.isoformat()}')" for day in days))
+        return forecasts.where("false")
+    in_range = f"forecast_dt_iso >= '{min(days)}' AND forecast_dt_iso < '{max(days) + timedelta(days=1)}'"
+    return forecasts.where(f"{in_range} AND {one_of('left(forecast_dt_iso, 10)', map(str, days))}")

@@ -58,7 +58,11 @@ def _models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models_and_future(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The models and their days to predict, partitioned alike so that the scoring join runs on all cores."""
+    """The models and their days to predict, partitioned alike so that the scoring join runs on all cores.
+
+    The different origins, at most one per date, are looked up first so that other weather issues can be skipped.
+    """
     models = _models(spark, data_dir)
-    future = days_ahead(models.selectExpr("model_id", *SPLIT), data_dir, FORECAST_FEATURES).drop(*SPLIT)
+    origins = models.selectExpr("collect_set(origin)").first()[0]
+    future = days_ahead(models.selectExpr("model_id", *SPLIT), data_dir, FORECAST_FEATURES, origins).drop(*SPLIT)
     return spread(models, ["model_id"]), spread(future, ["model_id"])

@@ -71,4 +71,4 @@ def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataF
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")

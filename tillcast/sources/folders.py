@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._claimed: set[str] = set()
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -29,6 +30,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._entry(subfolder)))
 
+    def claim(self) -> str:
+        """A new name for a subfolder that this object's owner is about to write."""
+        name = uuid.uuid4().hex
+        self._claimed.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Delete an entry if it lies in a subfolder that this object claimed. Anything else is left alone."""
+        if name.partition("/")[0] in self._claimed:
+            self._fs.delete(self._entry(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._entry(name))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import uuid
+from collections import deque
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,15 @@ from tillcast.sources.folders import Folder
 
 
 class MergeTable:
-    """Parquet rows keyed by ``keys``, one of which is the time ``ds``.
+    """Parquet rows keyed by ``keys``, one of which is the time ``ds``, which is never null.
 
     ``combine`` maps every other column to the aggregate that merges a stored row with a delivered one. The rows are
     stored by ``period`` (``year``, ``quarter`` or ``month``), and a batch rewrites only the periods that it touches,
     into a new folder. A small commit file, written last, names the current folder of each period and the batches
     applied so far. Until it exists the batch has not happened, so a job may stop at any point and run again.
 
-    One job writes at a time. Replaced folders stay for readers that still use them; ``obsolete_folders`` lists them.
+    One job writes at a time. It removes the folders that it wrote itself ``keep_commits`` commits after they were
+    replaced, which leaves readers time to finish. Those of earlier runs stay; ``obsolete_folders`` lists them.
     """
 
     def __init__(
@@ -32,7 +33,10 @@ class MergeTable:
         keys: Sequence[str],
         combine: Mapping[str, str],
         period: str = "year",
+        keep_commits: int = 20,
     ):
+        if period not in ("year", "quarter", "month"):
+            raise ValueError(f"Unknown period: {period}")
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
@@ -42,6 +46,7 @@ class MergeTable:
         self._data = Folder(spark, f"{self.path}/data")
         self._unit = period
         self._known_commit = 0
+        self._replaced: deque[list[str]] = deque([[]] * keep_commits)
         self.period = f"string(trunc(date(ds), {literal(self._last_commit()['unit'])}))"
 
     def read(self) -> DataFrame:
@@ -59,14 +64,17 @@ class MergeTable:
         if touched is None:
             batch = materialize(batch)
             touched = aggregate(batch, [], touched=f"collect_set({self.period})").first().touched
-        version = uuid.uuid4().hex
+        version = self._data.claim()
+        replaced = [commit["folders"][period] for period in touched if period in commit["folders"]]
         if touched:
-            stored = self._rows([commit["folders"][period] for period in touched if period in commit["folders"]])
-            merged = aggregate(stored.unionByName(batch), self._keys, **self._combine)
+            merged = aggregate(self._rows(replaced).unionByName(batch), self._keys, **self._combine)
             derive(merged, period=self.period).write.partitionBy("period").parquet(self._data.child(version))
         commit["folders"].update({period: f"{version}/period={period}" for period in touched})
         commit.update(number=commit["number"] + 1, applied=_including(batch_no, commit["applied"]))
         self._commits.create_text(_commit_name(commit["number"]), json.dumps(commit))
+        self._replaced.append(replaced)
+        for folder in self._replaced.popleft():
+            self._data.discard(folder)
         return True
 
     def obsolete_folders(self) -> list[str]:
