@@ -169,6 +169,13 @@ def test_models_trained_side_by_side_do_not_influence_each_other(learner):
         np.testing.assert_array_equal(together, learner.fit_predict([rows], [y])[0])
 
 
+@pytest.mark.parametrize("learner", [BoostedTrees(n_trees=20), DenseNetwork(epochs=20)])
+def test_predictions_do_not_depend_on_the_order_of_the_new_rows(learner):
+    known, new = np.split(np.random.default_rng(7).normal(size=(123, 11)), [107])
+    forward, backward = (learner.fit_predict([np.r_[known, rows]], [known[:, 0]])[0] for rows in (new, new[::-1]))
+    np.testing.assert_allclose(forward[107:], backward[107:][::-1], rtol=0, atol=1e-13)
+
+
 @pytest.mark.parametrize(
     "build",
     [

@@ -44,9 +44,10 @@ class DenseNetwork:
         longest_first = np.argsort([-len(y) for y in targets], kind="stable")
         weights = self._train([tables[place] for place in longest_first])[np.argsort(longest_first)]
         predictions = []
-        for own, rows, y in zip(weights, scaled, targets):
+        # Predicting in single precision would let a row's last digits depend on its place in the matrix.
+        for own, rows, y in zip(weights.astype(float), scaled, targets):
             output = self._forward(self._layers(own[None], rows.shape[1]), rows[None])[-1]
-            predictions.append(y.mean() + y.std() * output.ravel().astype(float))
+            predictions.append(y.mean() + y.std() * output.ravel())
         return predictions
 
     def _train(self, tables: list[np.ndarray]) -> np.ndarray:
