@@ -6,6 +6,7 @@ counts. A stopped job therefore needs no clean-up, and storing anew never distur
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable
@@ -17,6 +18,11 @@ from tillcast.sources.folders import Folder
 _ATTEMPT = re.compile(r"(\d{6})-[0-9a-f]{32}")
 
 
+def input_key(*inputs: object) -> str:
+    """A folder name that stands for these inputs, so that results stored for other inputs are never taken for theirs."""
+    return "input-" + hashlib.sha256(repr([str(own).rstrip("/") for own in inputs]).encode()).hexdigest()[:16]
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest completely written result under ``path``, if there is one."""
     folder = Folder(spark, path)
