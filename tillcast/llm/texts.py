@@ -38,3 +38,9 @@ def map_texts(function: Callable[[list[bytes]], Sequence], result_type: str, tex
         return pa.concat_arrays([pa.array(function(texts[rows].to_pylist()), arrow_type) for rows in chunks(texts)])
 
     return by_chunk(utf8(text))
+
+
+def lists_by_text(owners: np.ndarray, n_texts: int, **fields: np.ndarray) -> pa.Array:
+    """One list of structs for each text, from columns whose rows are sorted by the text that owns them."""
+    offsets = np.searchsorted(owners, np.arange(n_texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
