@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.sql import aggregate, derive
 from tillcast.llm.decontamination import find_contamination
+from tillcast.llm.language_model import train_language_model
 from tillcast.llm.mixing import Recipe, cycled_weights, plan_mix
+from tillcast.llm.neighbours import SEARCH_BEAM, build_index, search_index
 from tillcast.llm.pseudonyms import pseudonymize
+from tillcast.llm.quality import KEEP_SHARE, judge_quality
+from tillcast.llm.rows import join_listing
 from tillcast.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, group_near_duplicates
 from tillcast.llm.tables import load_table
 from tillcast.llm.token_counts import TokenCounter, count_tokens
+from tillcast.llm.toxicity import MAX_DOCUMENTS, THRESHOLD, ToxicityModel, score_toxicity, train_on_documents
 from tillcast.session import output_folder
 
 WEIGHT_PATTERN = (1.0, 2.0, 3.0)
 KEY_FILE_SETTING = "spark.tillcast.pseudonymKeyFile"
 
+_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 _TRIAL_KEY = b"public key for trial runs"
 
 
@@ -71,6 +77,20 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(pseudonymize(docs, pseudonym_key(spark), spans="replacements"), n_replaced="size(replacements)")
 
 
+def document_quality(spark: SparkSession, data_dir: str, keep_share: float = KEEP_SHARE) -> DataFrame:
+    """Score each document under a model of all those labelled as good, and keep each language's most fluent share."""
+    docs = load_table(spark, data_dir, "documents")
+    good = load_table(spark, data_dir, "labels").where("quality = 1").selectExpr("doc_id AS row_key")
+    return judge_quality(docs, train_language_model(join_listing(docs, "doc_id", good, "left_semi")), keep_share)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """Score each document for toxicity, with its offending spans. The labels of ``held_out`` ones were not seen."""
+    scored = score_toxicity(load_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir, max_documents))
+    predicted = f"int(score >= {THRESHOLD}) AS predicted"
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", predicted, "spans")
+
+
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -79,6 +99,20 @@ def near_duplicate_groups(
     return derive(groups, fingerprint="lower(lpad(hex(fingerprint), 16, '0'))")
 
 
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, query_step: int = 100, k: int = 10, beam: int = SEARCH_BEAM
+) -> DataFrame:
+    """Index all embeddings, and find the ``k`` nearest others for each whose id is divisible by ``query_step``."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where(f"vec_id % {query_step} = 0"), k, beam)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
+    """The model learnt from the labelled documents, of which a fixed fifth is held out for evaluation."""
+    labels = load_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
+    return train_on_documents(load_table(spark, data_dir, "documents"), labels, max_documents)
+
+
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The secret in the file that the session's setting names. Without the setting, a public key and a warning."""
     if path := spark.conf.get(KEY_FILE_SETTING, None):
