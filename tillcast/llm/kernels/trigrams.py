@@ -126,7 +126,7 @@ class Counts:
     @classmethod
     def _merged(cls, parts: Sequence[Counts]) -> Counts:
         keys, counts = np.concatenate([part.keys for part in parts]), np.concatenate([part.counts for part in parts])
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")
         starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
         return cls(keys[order[starts]], np.add.reduceat(counts[order], starts))
 

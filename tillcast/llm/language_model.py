@@ -12,27 +12,31 @@ take several times the size of the corpus in every shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.sql import aggregate
 from tillcast.llm.kernels import trigrams
 from tillcast.llm.kernels.trigrams import N_WORDS, WORD_BITS, Counts, Estimates, Layout
 from tillcast.llm.texts import chunks, utf8
-from tillcast.session import materialize
+from tillcast.session import materialize, output_folder
+from tillcast.sources.folders import Folder
 
 SHARD_WORDS = 2_000_000
 TASK_WORDS = 16_000_000
+PASSES = 4
 
 _BUNDLE_WORDS = 1_000_000
 _LOAD_SAMPLE = 0.02
 _LOG_UNIT = 1 << 28
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COUNTS = "shard int, order int, counts binary"
 _COUNTS_SCHEMA = pa.schema({"shard": pa.int32(), "order": pa.int32(), "counts": pa.binary()})
 
@@ -75,17 +79,47 @@ def train_language_model(trusted: DataFrame, shard_words: int = SHARD_WORDS) ->
     )
 
 
-def log_likelihoods(texts: DataFrame, model: LanguageModel, task_words: int = TASK_WORDS) -> DataFrame:
+def log_likelihoods(
+    texts: DataFrame, model: LanguageModel, passes: int = PASSES, task_words: int = TASK_WORDS
+) -> DataFrame:
     """``(document, n_tokens, log_likelihood)`` from ``(document, text)``, summed over each non-null bigint document.
 
-    Tokens are the words and one end mark per text. A shard that is asked for more than ``task_words`` trigrams, as
-    judged from a sample, is copied to as many tasks as that takes. The sample shapes only the plan, not the result.
+    Tokens are the words and one end mark per text. All the trigrams together outweigh the compressed corpus, so the
+    documents are dealt into ``passes``, each of which gives its scratch space back before the next begins.
+
+    A shard that is asked for more than ``task_words`` trigrams in a pass, as judged from a sample, is copied to as many
+    tasks as that takes. Neither the passes nor the sample have any effect on the result.
     """
-    texts = texts.select("document", utf8().alias("text"))
+    spark, texts = texts.sparkSession, texts.select("document", utf8().alias("text"))
+    load = texts.sample(_LOAD_SAMPLE, 0).mapInArrow(partial(_measure_load, layout=model.layout), "key bigint, n bigint")
+    load = _dense(aggregate(load, ["key"], n="sum(n)").toArrow(), model.layout.n_shards) / _LOAD_SAMPLE / passes
+    task_edges = np.cumsum([0, *(load // task_words + 1)]).astype(np.int32)
+    scratch = Folder(spark, output_folder(spark))
+    names = [scratch.claim() for _ in range(passes)]
+    with _shuffle_files_freed_after_writes(spark):
+        for number, name in enumerate(names):
+            own = texts.where(f"pmod(xxhash64(document), {passes}) = {number}")
+            _join_counts(own, model, task_edges).write.parquet(scratch.child(name))
+    result = materialize(spark.read.parquet(*map(scratch.child, names)))
+    for name in names:
+        scratch.discard(name)
+    return result
+
+
+@contextmanager
+def _shuffle_files_freed_after_writes(spark: SparkSession) -> Iterator[None]:
+    """By default they stay on disk until the garbage collector happens to find their plan."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def _join_counts(texts: DataFrame, model: LanguageModel, edges: np.ndarray) -> DataFrame:
+    """Meet the texts' trigrams with the counts. Shard ``s`` is served by the tasks from ``edges[s]`` up to the next."""
     layout = model.layout
-    load = texts.sample(_LOAD_SAMPLE, 0).mapInArrow(partial(_measure_load, layout=layout), "key bigint, n bigint")
-    load = _dense(aggregate(load, ["key"], n="sum(n)").toArrow(), layout.n_shards) / _LOAD_SAMPLE
-    edges = np.cumsum([0, *(load // task_words + 1)]).astype(np.int32)
     tasks = pa.table({"shard": np.arange(layout.n_shards, dtype=np.int32), "first": edges[:-1], "end": edges[1:]})
     counts = model.shards.join(F.broadcast(texts.sparkSession.createDataFrame(tasks)), "shard")
     counts = counts.selectExpr("explode(sequence(first, end - 1)) AS task", "order", "counts")
