@@ -89,24 +89,30 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     n_variants = fingerprints.count() * sum(comb(64, flips) for flips in range(half + 1))
     tasks = max(n_variants // _VARIANTS_PER_TASK, fingerprints.sparkSession.sparkContext.defaultParallelism)
     centres = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
-    ball = union_tables(_variants(centres, flips) for flips in range(half + 1))
-    members = ball.union(_variants(centres, half + 1, only_set_bits=True)) if max_distance % 2 else ball
-    hubs = aggregate(ball.repartition(tasks, "variant"), ["variant"], hub="min(fingerprint)")
-    colliding = members.repartition(tasks, "variant").join(hubs.hint("shuffle_hash"), "variant")
+    ball = union_tables(_flip(centres, n_bits) for n_bits in range(half + 1))
+    members = ball.union(_flip(centres, half + 1, only_set_bits=True)) if max_distance % 2 else ball
+    hubs = aggregate(_shuffle_on_variant(ball, half, tasks), ["variant"], hub="min(fingerprint)")
+    colliding = _shuffle_on_variant(members, half + 1, tasks).join(hubs.hint("shuffle_hash"), "variant")
     verified = colliding.where(f"bit_count(fingerprint ^ hub) BETWEEN 1 AND {max_distance}")
     return verified.selectExpr("least(fingerprint, hub) AS a", "greatest(fingerprint, hub) AS b").distinct()
 
 
-def _variants(fingerprints: DataFrame, flips: int, only_set_bits: bool = False) -> DataFrame:
-    """``(fingerprint, variant)`` for each way to flip exactly so many bits."""
-    variants = fingerprints.selectExpr("fingerprint", "fingerprint AS variant", "-1 AS last_bit")
-    for _ in range(flips):
-        variants = (
-            variants.selectExpr("*", "explode(sequence(0, 63)) AS bit")
-            .where("bit > last_bit AND getbit(fingerprint, bit) = 1" if only_set_bits else "bit > last_bit")
-            .selectExpr("fingerprint", "variant ^ shiftleft(1L, bit) AS variant", "bit AS last_bit")
-        )
-    return variants.drop("last_bit")
+def _flip(fingerprints: DataFrame, n_bits: int, only_set_bits: bool = False) -> DataFrame:
+    """``(fingerprint, flips)`` for each way to flip so many bits. Each byte of ``flips`` numbers one of them from 1."""
+    variants = fingerprints.selectExpr("fingerprint", "0 AS flips")
+    for _ in range(n_bits):
+        variants = variants.selectExpr("*", "explode(sequence(1, 64)) AS bit").where("bit > (flips & 255)")
+        if only_set_bits:
+            variants = variants.where("getbit(fingerprint, bit - 1) = 1")
+        variants = variants.selectExpr("fingerprint", "flips * 256 + bit AS flips")
+    return variants
+
+
+def _shuffle_on_variant(flipped: DataFrame, most_bits: int, tasks: int) -> DataFrame:
+    """``(fingerprint, variant)``, partitioned by the variant. It travels as its few flips, not as eight more bytes."""
+    bits = (f"(shiftright(flips, {8 * place}) & 255)" for place in range(most_bits))
+    variant = F.expr(" ^ ".join(["fingerprint", *(f"shiftleft(bigint({bit} > 0), {bit} - 1)" for bit in bits)]))
+    return flipped.repartition(tasks, variant).select("fingerprint", variant.alias("variant"))
 
 
 def _fingerprint_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
