@@ -1,8 +1,8 @@
 """Word labels from document labels: finding the words that make the toxic documents toxic.
 
-A cue is a word, prefix or suffix that occurs mostly in toxic documents. Many do so by chance, above all the rare words
-of a document with many near copies. So cues are chosen greedily by the documents that they help to explain, and a
-document counts for less with every word of it that is already marked.
+A cue is a word, prefix or suffix that occurs mostly in toxic documents, and more so than the luckiest of all the others
+would by chance. Even that is true of the rare words of a document with many near copies. So cues are chosen greedily by
+the documents that they help to explain, and a document counts for less with every word of it that is already marked.
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.sql import aggregate
+from tillcast.functions.sql import aggregate, derive
 from tillcast.llm.kernels.crf import Words
 from tillcast.llm.texts import chunks, lists_by_text, map_texts, utf8
+from tillcast.session import materialize
 
 MOST_CANDIDATES = 20_000
 
-_LEAST_TOXIC_USES = 3
+_LEAST_USES = 3
 _CREDIT_LEFT_PER_WORD = 0.6
-_LEAST_GAIN = 0.3
+_LEAST_GAIN = 0.2
 
 
 def mark_toxic_words(labelled: DataFrame) -> DataFrame:
@@ -35,9 +36,14 @@ def mark_toxic_words(labelled: DataFrame) -> DataFrame:
     """
     toxic_share = labelled.selectExpr("avg(toxic)").first()[0] or 0.0
     uses = labelled.select(utf8().alias("text"), "toxic").mapInArrow(_count_uses, "cue bigint, toxic double, n double")
+    counted = materialize(aggregate(uses, ["cue"], toxic="sum(toxic)", n="sum(n)").where(f"n >= {_LEAST_USES}"))
+    surprise = " + ".join(
+        f"coalesce({seen} * ln(try_divide({seen}, n * {share}D)), 0)"
+        for seen, share in {"toxic": toxic_share, "(n - toxic)": 1 - toxic_share}.items()
+    )
     candidates = (
-        aggregate(uses, ["cue"], toxic="sum(toxic)", precision="sum(toxic) / (sum(n) + 1)")
-        .where(f"toxic >= {_LEAST_TOXIC_USES} AND precision >= {(1 + toxic_share) / 2}")
+        derive(counted, precision="toxic / (n + 1)")
+        .where(f"precision >= {(1 + toxic_share) / 2} AND {surprise} > ln({counted.count() + 1})")
         .orderBy(F.desc("toxic"), "cue")
         .limit(MOST_CANDIDATES)
         .toArrow()
