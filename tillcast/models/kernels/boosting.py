@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees with squared loss (Friedman, 2001), grown level by level on binned features."""
+"""Gradient-boosted regression trees with squared loss (Friedman, 2001), grown level by level with exact cuts."""
 
 from __future__ import annotations
 
@@ -6,90 +6,113 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Residuals are rounded to whole multiples of this part of their range. Sums of them are then exact, so that no cut
+# depends on which other ensembles are grown alongside.
+_RESOLUTION = 2.0**-32
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The settings of an ensemble. ``shrinkage`` is the L2 penalty on leaf values, counted in rows."""
+    """The settings of an ensemble. ``shrinkage`` is the L2 penalty on leaf values, counted in rows.
+
+    By default a node may be cut between any two different values, down to single rows. ``min_leaf_rows`` asks for
+    larger leaves, and ``n_bins`` allows cuts only between so many quantile bins of each feature.
+    """
 
     n_trees: int = 100
     max_depth: int = 10
     learning_rate: float = 0.1
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 1
     shrinkage: float = 1.0
-    n_bins: int = 32
+    n_bins: int | None = None
 
     def fit_predict(self, inputs: list[np.ndarray], targets: list[np.ndarray]) -> list[np.ndarray]:
         """Fit one ensemble per input matrix, on its first ``len(target)`` rows, and predict all its rows.
 
         The ensembles share nothing. They are grown side by side only to give each NumPy call more to do.
         """
-        sizes = [len(rows) for rows in inputs]
-        bins = np.concatenate([self._binned(rows, len(y)) for rows, y in zip(inputs, targets)])
-        cells = bins + self.n_bins * np.arange(bins.shape[1])
+        sizes, n_train = [len(rows) for rows in inputs], np.array([len(y) for y in targets])
+        features = np.concatenate([self._binned(rows, n) for rows, n in zip(inputs, n_train)])
         root = np.repeat(np.arange(len(inputs)), sizes)
         wanted = np.concatenate([np.append(y, np.full(size - len(y), np.nan)) for size, y in zip(sizes, targets)])
-        trains = ~np.isnan(wanted)
-        prediction = np.array([y.mean() for y in targets])[root]
+        columns = _sorted_columns(features, root, np.flatnonzero(~np.isnan(wanted)))
+        prediction, unit = np.array([(y.mean(), _RESOLUTION * (np.ptp(y) or 1)) for y in targets])[root].T.copy()
         for _ in range(self.n_trees):
-            prediction += self.learning_rate * self._tree_values(cells, root, trains, wanted - prediction)
+            residual = np.rint((wanted - prediction) / unit)
+            prediction += self.learning_rate * unit * self._tree_values(features, columns, n_train, root, residual)
         return np.split(prediction, np.cumsum(sizes)[:-1])
 
     def _binned(self, rows: np.ndarray, n_train: int) -> np.ndarray:
+        if self.n_bins is None:
+            return rows
         edges = np.quantile(rows[:n_train], np.arange(1, self.n_bins) / self.n_bins, axis=0)
         return np.column_stack([np.searchsorted(marks, column) for marks, column in zip(edges.T, rows.T)])
 
-    def _tree_values(self, cells: np.ndarray, node: np.ndarray, trains: np.ndarray, residual: np.ndarray) -> np.ndarray:
-        """Grow one tree from each root ``node``, and give every row the value of its leaf.
+    def _tree_values(
+        self, features: np.ndarray, columns: np.ndarray, counts: np.ndarray, node: np.ndarray, residual: np.ndarray
+    ) -> np.ndarray:
+        """Grow one tree from each root ``node``, which has ``counts`` training rows, and give every row its leaf value.
 
-        A row's ``cells`` are its bins, numbered through all features. On each level, ``rows`` are those whose node may
-        still split, and the children of node ``i`` are ``2 * i`` and ``2 * i + 1``.
+        On each level, ``rows`` are those whose node may still split. Moving all left children ahead of all right ones
+        keeps every column grouped by node and sorted within it, so nothing is ever sorted again.
         """
-        values, rows = np.zeros(len(node)), np.arange(len(node))
-        below = self._totals_below(cells, residual, rows[trains], node[trains], node[-1] + 1)
-        for depth in range(1, self.max_depth + 1):
-            cut, children = self._best_cuts(below)
-            sums, counts = children.reshape(2, -1)
-            child = 2 * node + (cells.take(rows * cells.shape[1] + (cut // self.n_bins)[node]) > cut[node])
-            values[rows] = (sums / np.maximum(counts + self.shrinkage, 1, dtype=float))[child]
-            grows = (counts >= 2 * self.min_leaf_rows) & np.repeat(counts[1::2] > 0, 2)
-            parents = np.flatnonzero(grows[::2] | grows[1::2])
-            if depth == self.max_depth or not parents.size:
+        values, rows, row_mask = np.zeros(len(node)), np.arange(len(node)), _row_mask(len(node))
+        for depth in range(self.max_depth + 1):
+            totals = np.add.reduceat(residual[columns[0] & row_mask], np.cumsum(counts) - counts)
+            values[rows] = (totals / (counts + self.shrinkage))[node]
+            if depth == self.max_depth:
                 break
-            # Only the smaller child is counted; its sibling is what remains of the parent.
-            smaller = 2 * parents + (counts[2 * parents] > counts[2 * parents + 1])
-            slot = _places(smaller, len(counts))[child]
-            counted = np.flatnonzero((slot >= 0) & trains[rows])
-            part = self._totals_below(cells, residual, rows[counted], slot[counted], len(parents))
-            listed = np.concatenate([smaller ^ 1, smaller[grows[smaller]]])
-            below = np.concatenate([below.take(parents, axis=1) - part, part.compress(grows[smaller], axis=1)], axis=1)
-            still_open = np.flatnonzero(grows[child])
-            rows, node = rows[still_open], _places(listed, len(counts))[child[still_open]]
+            parents, feature, place, n_left = self._best_cuts(columns, counts, totals, residual)
+            if not parents.size:
+                break
+            below, above = (features[columns[feature, at] & row_mask, feature] for at in (place, place + 1))
+            threshold = np.minimum((below + above) / 2, np.nextafter(above, below))
+            split = np.full(len(counts), -1)
+            split[parents] = np.arange(len(parents))
+            still_open = np.flatnonzero(split[node] >= 0)
+            rows, split = rows[still_open], split[node[still_open]]
+            goes_right = features[rows, feature[split]] > threshold[split]
+            side = np.zeros(len(values), np.int8)
+            side[rows] = 1 + goes_right
+            sides = side.take(columns & row_mask).ravel()
+            columns = np.hstack([columns.compress(sides == own).reshape(len(columns), -1) for own in (1, 2)])
+            node, counts = split + len(parents) * goes_right, np.concatenate([n_left, counts[parents] - n_left])
         return values
 
-    def _totals_below(
-        self, cells: np.ndarray, residual: np.ndarray, rows: np.ndarray, node: np.ndarray, n_nodes: int
-    ) -> np.ndarray:
-        """The residual sum and the row count up to each bin of each feature, shaped ``(2, node, cell)``."""
-        width = cells.shape[1] * self.n_bins
-        places = cells.take(rows, axis=0).ravel() + np.repeat(width * node, cells.shape[1])
-        totals = np.empty((2, n_nodes * width), np.float32)
-        totals[0] = np.bincount(places, np.repeat(residual[rows], cells.shape[1]), n_nodes * width)
-        totals[1] = np.bincount(places, minlength=n_nodes * width)
-        running_sum = np.tri(self.n_bins, dtype=np.float32).T.copy()
-        return (totals.reshape(2 * n_nodes, -1, self.n_bins) @ running_sum).reshape(2, n_nodes, width)
-
-    def _best_cuts(self, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best cell to cut after, and the totals on both sides. Without a useful cut, all go left."""
-        above = below[:, :, -1:] - below
-        allowed = np.minimum(below[1], above[1]) >= self.min_leaf_rows
-        fit = below[0] ** 2 / (below[1] + self.shrinkage) + above[0] ** 2 / (above[1] + self.shrinkage)
-        nodes, best = np.arange(len(fit)), (fit * allowed).argmax(axis=1)
-        cut = np.where(allowed[nodes, best] & (fit[nodes, best] > fit[:, -1]), best, fit.shape[1] - 1)
-        return cut, np.stack([below[:, nodes, cut], above[:, nodes, cut]], axis=2)
-
-
-def _places(chosen: np.ndarray, size: int) -> np.ndarray:
-    """For each number below ``size``, its place in ``chosen``, or -1."""
-    places = np.full(size, -1)
-    places[chosen] = np.arange(len(chosen))
-    return places
+    def _best_cuts(
+        self, columns: np.ndarray, counts: np.ndarray, totals: np.ndarray, residual: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The nodes that gain by a cut, and for each the feature, the last place on the left, and the rows there.
+
+        A cut's fit, the sum over both sides of their squared total per weight, is a parabola in the left total. Its
+        coefficients depend on the place alone, and so serve all features.
+        """
+        row_mask, starts = _row_mask(len(residual)), np.cumsum(counts) - counts
+        node = np.repeat(np.arange(len(counts)), counts)
+        n_left = np.arange(1, len(node) + 1) - starts[node]
+        n_right, weights = counts[node] - n_left, counts + 2 * self.shrinkage
+        steepness = 1 / (n_left + self.shrinkage) + 1 / np.maximum(n_right + self.shrinkage, 1)
+        gain = np.cumsum(residual.take(columns & row_mask), axis=1)
+        gain -= (np.cumsum(totals) - totals)[node] + np.rint((totals / weights)[node] * (n_left + self.shrinkage))
+        gain *= gain
+        gain[:, :-1] *= columns[:, :-1] ^ columns[:, 1:] > row_mask
+        by_place = gain.max(axis=0) * steepness * (np.minimum(n_left, n_right) >= self.min_leaf_rows)
+        best = np.maximum.reduceat(by_place, starts)
+        parents = np.flatnonzero(best > totals**2 * (1 / (counts + self.shrinkage) - 1 / weights))
+        best_places = np.flatnonzero(by_place == best[node])
+        place = best_places[np.searchsorted(best_places, starts[parents])]
+        return parents, gain[:, place].argmax(axis=0), place, n_left[place]
+
+
+def _row_mask(n_rows: int) -> int:
+    return (1 << n_rows.bit_length()) - 1
+
+
+def _sorted_columns(features: np.ndarray, root: np.ndarray, training_rows: np.ndarray) -> np.ndarray:
+    """For each feature, the training rows by ensemble and value. An entry holds the value's rank above the row."""
+    columns = []
+    for values in features[training_rows].T:
+        ranks = np.unique(values, return_inverse=True)[1]
+        order = np.lexsort([ranks, root[training_rows]])
+        columns.append(ranks[order] * (_row_mask(len(root)) + 1) + training_rows[order])
+    return np.array(columns)
