@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, frame, rows, run_sql
+from tests.helpers import assert_same_rows, frame, rows, run_sql, write_table
 from tillcast.plans import features_sql, revenue_sql, storage_sql, weather_sql
 from tillcast.plans.storage import merge_late_revenue
 from tillcast.sources.folders import Folder
 from tillcast.sources.merge_table import MergeTable
-from tillcast.sources.tables import table_path
+from tillcast.sources.tables import SCHEMAS, table_path
 from tillcast.streaming.jobs import VIEWS, follow_uploads
+from tillcast.streaming.revenue import DailyRevenueView
 
 BATCH_RESULTS = {
     "daily_revenue": f"SELECT *, y BETWEEN 60 AND 2300 AS in_range FROM ({revenue_sql.DAILY_REVENUE})",
@@ -71,7 +72,7 @@ def test_the_hourly_limit_applies_to_the_final_sum(spark, awkward_dir, tmp_path)
     batches = [[("13:00", 60000), ("14:00", 40000)], [("13:30", -10000), ("14:30", 10001)]]
     for number, sales in enumerate(batches):
         lines = [(1, date(2022, 8, 1), *sale) for sale in sales]
-        view.apply(frame("shop_id bigint, order_date date, order_time string, item_price bigint", lines), number)
+        view.apply(frame("shop_id bigint, order_date date, order_time string, item_price bigint", lines), "t", number)
     assert rows(view.read().selectExpr("hour(ds) AS hour", "y")) == [(13, 500.0)]
 
 
@@ -83,29 +84,72 @@ def test_a_stopped_backfill_can_be_run_again(spark, awkward_dir, tmp_path, monke
     assert_same_rows(merged, run_sql(storage_sql.MERGE_LATE_REVENUE, awkward_dir))
 
 
-def test_a_merge_rewrites_only_the_periods_it_touches_and_knows_its_batches(spark, tmp_path):
-    schema, january, march = "ds date, n bigint", date(2022, 1, 9), date(2022, 3, 9)
-    table = MergeTable(spark, str(tmp_path), schema, ["ds"], {"n": "sum(n)"}, period="month")
-    assert rows(table.read()) == []
-    assert table.merge(frame(schema, [(january, 1), (march, 1)]), 5)
-    first_files = set(table.read().inputFiles())
-    assert table.merge(frame(schema, [(march, 10)]), 3)
-    assert table.merge(frame(schema, []), 4)
-    assert not any(table.merge(frame(schema, [(march, 100)]), number) for number in (3, 4, 5))
-    assert rows(table.read()) == [(january, 1), (march, 11)]
-    assert [Path(file).parent.name for file in first_files & set(table.read().inputFiles())] == ["period=2022-01-01"]
-    assert [Path(folder).name for folder in table.obsolete_folders()] == ["period=2022-03-01"]
+def sale(cents: int, upload_year: int) -> dict:
+    uploaded = datetime(upload_year, 12, 31)
+    return {"shop_id": 1, "order_date": date(2021, 12, 31), "item_price": cents, "uploaded_at": uploaded}
+
+
+def test_a_backfill_merges_a_changed_year_until_a_stream_has_taken_over(spark, tmp_path):
+    def backfill(*lines: dict) -> list[tuple]:
+        write_table(str(tmp_path), "till_lines", list(lines))
+        return rows(merge_late_revenue(spark, str(tmp_path), str(tmp_path)), "y", "n_lines", "n_batches")
+
+    first, late = [sale(100, 2021), sale(200, 2022)], sale(400, 2022)
+    assert backfill(*first) == [(3.0, 2, 2)]
+    assert backfill(*first, late) == [(7.0, 3, 2)]
+
+    view = DailyRevenueView(spark, str(tmp_path / "daily_revenue"))
+    for batch_no in (2021, 2022):
+        view.apply(frame(SCHEMAS["till_lines"], [sale(1000, 2023)]), "stream", batch_no)
+    assert backfill(*first, late) == [(27.0, 5, 4)]
+    with pytest.raises(ValueError, match="uploads of 2023"):
+        backfill(*first, late, sale(1000, 2023))
+
 
+def test_streams_from_two_landing_folders_do_not_use_up_each_others_batch_numbers(spark, tmp_path):
+    for landing, cents in {"north": 100, "south": 200}.items():
+        (tmp_path / landing).mkdir()
+        write_table(str(tmp_path / landing), "till_lines", [sale(cents, 2022)])
+    for landing in (str(tmp_path / "north"), str(tmp_path / "south"), (tmp_path / "north").as_uri()):
+        table = follow_uploads(spark, "unused", "daily_revenue", landing, str(tmp_path / "table"), files_per_batch=1)
+    assert rows(table, "y", "n_lines") == [(3.0, 2)]
 
-def test_a_merge_table_removes_only_replaced_folders_of_its_own_run(spark, tmp_path):
+
+def test_a_batch_writes_only_its_own_rows_and_compaction_only_the_periods_touched(spark, tmp_path):
+    schema, days = "ds date, n bigint", [date(2022, 1, 1) + timedelta(days=n) for n in range(90)]
+    table = MergeTable(spark, str(tmp_path), schema, ["ds"], {"n": "sum(n)"})
+
+    def rows_written(step) -> int:
+        before = set(tmp_path.rglob("*.parquet"))
+        step()
+        return sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before)
+
+    assert rows(table.read()) == []
+    assert table.merge(frame(schema, [(day, 1) for day in days]), "till", 5)
+    assert rows_written(table.compact) == 90
+    assert rows_written(lambda: table.merge(frame(schema, [(days[-1], 10)]), "till", 3)) == 1
+    assert table.merge(frame(schema, []), "till", 4)
+    assert not any(table.merge(frame(schema, [(days[0], 100)]), "till", number) for number in (3, 4, 5))
+    expected = [*((day, 1) for day in days[:-1]), (days[-1], 11)]
+    assert rows(table.read()) == expected
+    assert rows_written(table.compact) == 31
+    assert rows(table.read()) == expected
+    assert [Path(folder).name for folder in table.obsolete_folders() if "period=" in folder] == ["period=2022-03-01"]
+
+
+def test_a_merge_table_removes_only_replaced_folders_of_its_own_run(spark, tmp_path, monkeypatch):
     schema = "ds date, n bigint"
-    batch = frame(schema, [(date(2022, 1, 9), 1)])
+    batches = [frame(schema, [(date(2022, 1, 9), 10**number)]) for number in range(5)]
     open_table = partial(MergeTable, spark, str(tmp_path), schema, ["ds"], {"n": "sum(n)"})
-    open_table().merge(batch, 0)
-    table = open_table(keep_commits=1)
-    for number in range(1, 5):
-        table.merge(batch, number)
-    assert rows(table.read(), "n") == [(5,)]
-    assert rows(spark.read.parquet(*table.obsolete_folders()), "n") == [(1,), (4,)]
+    open_table().merge(batches[0], "till", 0)
+    table = open_table(compact_after=2)
+    for number in range(1, 4):
+        table.merge(batches[number], "till", number)
+    assert rows(table.read(), "n") == [(1111,)]
+    assert rows(spark.read.parquet(*table.obsolete_folders()), "n") == [(1,), (11,), (100,), (1000,)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at_commit(patch, 8, after_writing=False)
+        open_table(compact_after=1).merge(batches[4], "till", 4)
+    assert not open_table().merge(batches[4], "till", 4) and rows(table.read(), "n") == [(11111,)]
     with pytest.raises(ValueError, match="Unknown period"):
         open_table(period="day")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tillcast.functions.numeric import sum_or_zero, to_euros
 from tillcast.functions.sql import aggregate, derive, literal
 from tillcast.session import materialize, output_folder
 from tillcast.settings import REPORT_END, REPORT_START, SHOP
-from tillcast.sources.snapshots import cached_query
+from tillcast.sources.snapshots import cached_query, input_key
 from tillcast.sources.tables import load_table
 from tillcast.sources.warehouse import read_table, write_table
 from tillcast.streaming.revenue import DailyRevenueView
@@ -52,29 +53,34 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cached_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Warm the cache of ``monthly_revenue``, then answer as any later caller would be answered: ``from_cache``."""
-    cache = f"{output_folder(spark, output_dir)}/monthly_revenue"
-
-    def ask() -> tuple[DataFrame, bool]:
-        return cached_query(spark, lambda: monthly_revenue(spark, data_dir), cache)
+def cached_monthly_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """Warm the cache of ``monthly_revenue``, then answer as any later caller would be answered: ``from_cache``.
 
-    ask()
-    answer, from_cache = ask()
+    Each ``data_dir`` has a cache of its own. ``refresh`` computes it anew after the till lines have changed.
+    """
+    cache = f"{output_folder(spark, output_dir)}/monthly_revenue/{input_key(data_dir)}"
+    query = partial(monthly_revenue, spark, data_dir)
+    cached_query(spark, query, cache, refresh)
+    answer, from_cache = cached_query(spark, query, cache)
     return derive(answer, from_cache=literal(from_cache))
 
 
 def merge_late_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the stored ``daily_revenue`` table with one batch per year of upload, oldest first, and return it.
 
-    Late lines add to days that are already stored. The table knows its batches, so a stopped run can be repeated, and
-    the newest batch, which is offered once more at the end, changes nothing. All batches come from one scan. A year
-    counts as delivered once, so uploads that keep arriving belong in ``follow_uploads`` instead.
+    Late lines add to days that are already stored. All batches come from one scan. The table keeps a checksum of each,
+    so a repeated batch is skipped, as the newest is when offered once more at the end, and a year whose lines have
+    changed replaces its earlier delivery. ``follow_uploads`` can carry the table on with later lines. From then on a
+    changed year is an error, since the stream may have brought the same lines.
     """
     view = DailyRevenueView(spark, f"{output_folder(spark, output_dir)}/daily_revenue")
     lines = derive(load_table(spark, data_dir, "till_lines"), upload_year="year(uploaded_at)")
     changes = materialize(view.summarize(lines, "upload_year"))
-    periods = sorted(aggregate(changes, ["upload_year"], touched=f"collect_set({view.table.period})").collect())
-    for year, touched in periods + periods[-1:]:
-        view.table.merge(changes.where(f"upload_year = {year}").drop("upload_year"), year, touched)
+    content = f"bit_xor(xxhash64({', '.join(changes.columns)}))"
+    batches = aggregate(changes, ["upload_year"], checksum=f"concat_ws(' ', sum(n_lines), sum(cents), {content})")
+    batches = sorted(batches.collect())
+    for year, checksum in batches + batches[-1:]:
+        view.table.put(changes.where(f"upload_year = {year}").drop("upload_year"), f"uploads of {year}", checksum)
     return view.read().select(*SHOP, "ds", "y", "n_lines", "n_batches", "last_upload")

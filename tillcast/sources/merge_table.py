@@ -1,28 +1,31 @@
-"""A stored table of aggregates that numbered batches are merged into exactly once."""
+"""A stored table of aggregates that batches are merged into exactly once."""
 
 from __future__ import annotations
 
 import json
-from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.sql import aggregate, derive, literal
-from tillcast.session import materialize
 from tillcast.sources.folders import Folder
 
+PERIOD = "month"
+COMPACT_AFTER = 32
+
 
 class MergeTable:
     """Parquet rows keyed by ``keys``, one of which is the time ``ds``, which is never null.
 
-    ``combine`` maps every other column to the aggregate that merges a stored row with a delivered one. The rows are
-    stored by ``period`` (``year``, ``quarter`` or ``month``), and a batch rewrites only the periods that it touches,
-    into a new folder. A small commit file, written last, names the current folder of each period and the batches
-    applied so far. Until it exists the batch has not happened, so a job may stop at any point and run again.
+    ``combine`` maps every other column to the associative aggregate that merges rows of one key. A batch is stored as a
+    delta of its own size, and reading combines the deltas with the settled rows. After ``compact_after`` deltas they
+    are folded into the settled rows, which lie in one folder per ``period`` (``week``, ``month``, ``quarter`` or
+    ``year``); only periods that the deltas touch are rewritten.
 
-    One job writes at a time. It removes the folders that it wrote itself ``keep_commits`` commits after they were
-    replaced, which leaves readers time to finish. Those of earlier runs stay; ``obsolete_folders`` lists them.
+    A small commit file, written last, names the current folders and the batches applied so far. Until it exists a
+    change has not happened, so a job may stop at any point and run again. One job writes at a time. A compaction
+    removes the folders that the same job's compaction before it replaced, which leaves readers time to finish. Those
+    of earlier runs stay; ``obsolete_folders`` lists them.
     """
 
     def __init__(
@@ -32,10 +35,10 @@ class MergeTable:
         schema: str,
         keys: Sequence[str],
         combine: Mapping[str, str],
-        period: str = "year",
-        keep_commits: int = 20,
+        period: str = PERIOD,
+        compact_after: int = COMPACT_AFTER,
     ):
-        if period not in ("year", "quarter", "month"):
+        if period not in ("year", "quarter", "month", "week"):
             raise ValueError(f"Unknown period: {period}")
         self.spark = spark
         self.path = path.rstrip("/")
@@ -45,43 +48,91 @@ class MergeTable:
         self._commits = Folder(spark, f"{self.path}/commits")
         self._data = Folder(spark, f"{self.path}/data")
         self._unit = period
+        self._compact_after = compact_after
         self._known_commit = 0
-        self._replaced: deque[list[str]] = deque([[]] * keep_commits)
-        self.period = f"string(trunc(date(ds), {literal(self._last_commit()['unit'])}))"
+        self._replaced: list[str] = []
+        commit = self._last_commit()
+        if "deltas" not in commit:
+            raise ValueError(f"{self.path} has the layout of version 0.1; build the table anew in another folder")
+        self._period = f"string(trunc(date(ds), {literal(commit['unit'])}))"
 
     def read(self) -> DataFrame:
-        """The rows as of the last commit."""
-        return self._rows(list(self._last_commit()["folders"].values()))
+        """The rows as of the last commit. Settled periods that no delta touches are passed on without a shuffle."""
+        commit = self._last_commit()
+        pending = [*commit["deltas"], *(batch["folder"] for batch in commit["named"].values())]
+        touched = self._settled_folders_touched_by(pending, commit)
+        untouched = [folder for folder in commit["settled"].values() if folder not in touched]
+        return self._rows(untouched).unionByName(self._combined([*pending, *touched]))
 
-    def merge(self, batch: DataFrame, batch_no: int, touched: Sequence[str] | None = None) -> bool:
+    def merge(self, batch: DataFrame, source: str, batch_no: int) -> bool:
         """Insert the batch's new keys and update its known ones. A batch applied before is skipped, giving False.
 
-        A caller who knows the values of the expression ``period`` in the batch can save a pass by giving them.
+        Each ``source`` numbers its batches independently of all others.
         """
         commit = self._last_commit()
-        if any(first <= batch_no <= last for first, last in commit["applied"]):
+        applied = commit["applied"].get(source, [])
+        if any(first <= batch_no <= last for first, last in applied):
             return False
-        if touched is None:
-            batch = materialize(batch)
-            touched = aggregate(batch, [], touched=f"collect_set({self.period})").first().touched
+        commit["deltas"].append(self._write_delta(batch))
+        commit["applied"][source] = _including(batch_no, applied)
+        self._commit(commit)
+        if len(commit["deltas"]) >= self._compact_after:
+            self.compact()
+        return True
+
+    def put(self, batch: DataFrame, name: str, checksum: str) -> bool:
+        """Merge one of a few large batches that may be delivered again with other rows, as ``checksum`` tells.
+
+        The same delivery is skipped, giving False, and a changed one takes the place of the earlier. So that it can,
+        these batches are never compacted. Once numbered batches have been merged, a new or changed one is refused, as
+        they may already have brought the same rows.
+        """
+        commit = self._last_commit()
+        if commit["named"].get(name, {}).get("checksum") == checksum:
+            return False
+        if commit["applied"]:
+            raise ValueError(f"Batch {name} is new or has changed, but a stream may already have delivered its rows")
+        commit["named"][name] = {"checksum": checksum, "folder": self._write_delta(batch)}
+        self._commit(commit)
+        return True
+
+    def compact(self) -> None:
+        """Fold the deltas into the settled periods. The table's rows stay the same."""
+        commit = self._last_commit()
+        replaced = [*commit["deltas"], *self._settled_folders_touched_by(commit["deltas"], commit)]
         version = self._data.claim()
-        replaced = [commit["folders"][period] for period in touched if period in commit["folders"]]
-        if touched:
-            merged = aggregate(self._rows(replaced).unionByName(batch), self._keys, **self._combine)
-            derive(merged, period=self.period).write.partitionBy("period").parquet(self._data.child(version))
-        commit["folders"].update({period: f"{version}/period={period}" for period in touched})
-        commit.update(number=commit["number"] + 1, applied=_including(batch_no, commit["applied"]))
-        self._commits.create_text(_commit_name(commit["number"]), json.dumps(commit))
-        self._replaced.append(replaced)
-        for folder in self._replaced.popleft():
+        periods = derive(self._combined(replaced), period=self._period).hint("rebalance", "period")
+        periods.write.partitionBy("period").parquet(self._data.child(version))
+        written = (name for name in self._data.names(version) if name.startswith("period="))
+        commit["settled"].update({name.removeprefix("period="): f"{version}/{name}" for name in written})
+        self._commit(commit | {"deltas": []})
+        for folder in self._replaced:
             self._data.discard(folder)
-        return True
+        self._replaced = replaced
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the last commit no longer names. They can be archived while no merge is running."""
-        live = set(self._last_commit()["folders"].values())
-        written = (f"{version}/{name}" for version in self._data.names() for name in self._data.names(version))
-        return [self._data.child(name) for name in written if "/period=" in name and name not in live]
+        commit = self._last_commit()
+        live = {*commit["settled"].values(), *commit["deltas"], *(own["folder"] for own in commit["named"].values())}
+        written = []
+        for version in self._data.names():
+            written += [f"{version}/{name}" for name in self._data.names(version) if "period=" in name] or [version]
+        return [self._data.child(name) for name in written if name not in live]
+
+    def _write_delta(self, batch: DataFrame) -> str:
+        folder = self._data.claim()
+        batch.write.parquet(self._data.child(folder))
+        return folder
+
+    def _settled_folders_touched_by(self, deltas: list[str], commit: dict) -> list[str]:
+        if not (deltas and commit["settled"]):
+            return []
+        periods = self._rows(deltas).selectExpr(f"collect_set({self._period})").first()[0]
+        return [commit["settled"][period] for period in periods if period in commit["settled"]]
+
+    def _commit(self, commit: dict) -> None:
+        number = commit["number"] + 1
+        self._commits.create_text(_commit_name(number), json.dumps(commit | {"number": number}))
 
     def _last_commit(self) -> dict:
         """Commits are numbered without gaps, so the last is found by a galloping search and not by listing them all."""
@@ -92,10 +143,13 @@ class MergeTable:
             else:
                 step //= 2
         if not self._known_commit:
-            return {"number": 0, "unit": self._unit, "folders": {}, "applied": []}
+            return {"number": 0, "unit": self._unit, "settled": {}, "deltas": [], "named": {}, "applied": {}}
         return json.loads(self._commits.read_text(_commit_name(self._known_commit)))
 
-    def _rows(self, folders: list[str]) -> DataFrame:
+    def _combined(self, folders: Iterable[str]) -> DataFrame:
+        return aggregate(self._rows(folders), self._keys, **self._combine)
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*map(self._data.child, folders))
 
 

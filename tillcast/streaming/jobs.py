@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.sources.folders import Folder
+from tillcast.sources.merge_table import PERIOD
+from tillcast.sources.snapshots import input_key
 from tillcast.sources.tables import load_table
 from tillcast.streaming.revenue import DailyRevenueView, HourlyFeatureView
 from tillcast.streaming.views import read_uploads
@@ -19,16 +22,25 @@ VIEWS = {
 
 
 def follow_uploads(
-    spark: SparkSession, data_dir: str, view: str, landing_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    view: str,
+    landing_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    period: str = PERIOD,
 ) -> DataFrame:
     """Merge the Parquet files that land in a folder into a live table in ``output_dir``, and return that table.
 
     The view is ``daily_revenue``, ``hourly_features``, ``daily_weather`` or ``latest_weather_forecast``. The job ends
-    when it has caught up, unless ``every`` gives an interval such as ``5 minutes``. It resumes where it last stopped.
+    when it has caught up, unless ``every`` gives an interval such as ``5 minutes``. It resumes where it last stopped
+    in that landing folder. ``period`` is the span of time by which a new table stores and compacts its rows.
     """
     if view not in VIEWS:
         raise ValueError(f"Unknown view {view}; choose from {', '.join(VIEWS)}")
     open_view, followed, static = VIEWS[view]
-    live = open_view(spark, output_dir, *(load_table(spark, data_dir, name) for name in static))
-    live.follow(read_uploads(spark, followed, landing_dir), every).awaitTermination()
+    live = open_view(spark, output_dir, *(load_table(spark, data_dir, name) for name in static), period)
+    uploads = read_uploads(spark, followed, landing_dir, files_per_batch)
+    live.follow(uploads, every, input_key(Folder(spark, landing_dir).uri)).awaitTermination()
     return live.read()

@@ -9,7 +9,7 @@ from tillcast.functions.sql import derive
 from tillcast.operators.revenue import IS_REGULAR_DAY, regular_hours, revenue_by_day, revenue_by_hour
 from tillcast.operators.weather import attach_hourly_weather, hourly_conditions
 from tillcast.settings import LOCATION, SHOP
-from tillcast.sources.merge_table import MergeTable
+from tillcast.sources.merge_table import PERIOD, MergeTable
 from tillcast.streaming.views import LiveView
 
 _KEYS = (*SHOP, "ds")
@@ -18,7 +18,7 @@ _KEYS = (*SHOP, "ds")
 class DailyRevenueView(LiveView):
     """Each shop's daily revenue, with the days that are fit for training marked ``in_range``."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "year"):
+    def __init__(self, spark: SparkSession, path: str, period: str = PERIOD):
         schema = "shop_id bigint, ds date, cents bigint, n_lines bigint, n_batches bigint, last_upload timestamp_ntz"
         combine = {name: f"sum({name})" for name in ("cents", "n_lines", "n_batches")}
         combine["last_upload"] = "max(last_upload)"
@@ -40,7 +40,7 @@ class HourlyFeatureView(LiveView):
     weather is also joined on reading, so that a small batch does not have to pass over the whole weather history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shops: DataFrame, history: DataFrame, period: str = "year"):
+    def __init__(self, spark: SparkSession, path: str, shops: DataFrame, history: DataFrame, period: str = PERIOD):
         schema = "shop_id bigint, ds timestamp_ntz, cents bigint"
         self.table = MergeTable(spark, path, schema, _KEYS, {"cents": "sum(cents)"}, period)
         self._shops, self._history = shops, history

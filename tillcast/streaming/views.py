@@ -6,11 +6,13 @@ grow without end. The stored table is the state instead: each micro-batch is sum
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.sources.folders import Folder
 from tillcast.sources.merge_table import MergeTable
 from tillcast.sources.tables import SCHEMAS
 
@@ -34,19 +36,25 @@ class LiveView(ABC):
         """The current result."""
         return self.table.read()
 
-    def apply(self, rows: DataFrame, batch_no: int) -> None:
-        """Merge a batch of raw rows, unless that batch has been applied before."""
-        self.table.merge(self.summarize(rows), batch_no)
+    def apply(self, rows: DataFrame, source: str, batch_no: int) -> None:
+        """Merge a batch of raw rows, unless that batch of that source has been applied before."""
+        self.table.merge(self.summarize(rows), source, batch_no)
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, stream: DataFrame, every: str | None = None, name: str = "uploads") -> StreamingQuery:
         """Start applying a stream, at an interval such as ``"5 minutes"`` or else until what has arrived is done.
 
-        The stream's progress is kept inside the table's folder, so that the two cannot get out of step. After a stop
-        Spark replays the unfinished batch under its old number, which the table applies only if it has not yet.
+        The stream's progress is kept under ``name`` inside the table's folder. After a stop Spark replays the
+        unfinished batch under its old number, which the table applies only if it has not yet. The numbers are recorded
+        under the id that Spark stores with the progress, so no other stream or backfill can use them up.
         """
+        progress = Folder(stream.sparkSession, f"{self.table.path}/progress/{name}")
+
+        def apply_batch(rows: DataFrame, batch_no: int) -> None:
+            self.apply(rows, json.loads(progress.read_text("metadata"))["id"], batch_no)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.table.path}/progress").start()
+        writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", progress.path).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Apply everything that has arrived, and return the result."""

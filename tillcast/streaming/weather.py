@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.sql import aggregate
 from tillcast.operators.weather import hourly_slices, noon_readings
 from tillcast.settings import DAILY_WEATHER, HOURLY_WEATHER, LOCATION
-from tillcast.sources.merge_table import MergeTable
+from tillcast.sources.merge_table import PERIOD, MergeTable
 from tillcast.streaming.views import LiveView
 
 _KEYS = (*LOCATION, "ds")
@@ -17,7 +17,7 @@ _NEWEST_ISSUE = {name: f"max_by({name}, issued_at)" for name in ("issued_at", *H
 class NoonWeatherView(LiveView):
     """The noon reading with the lowest ``reading_id`` per location and day, fed with weather observations."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "year"):
+    def __init__(self, spark: SparkSession, path: str, period: str = PERIOD):
         weather = ", ".join(f"{name} double" for name in DAILY_WEATHER)
         schema = f"location_id bigint, ds date, reading_id bigint, {weather}, n_noon bigint"
         first = {name: f"min_by({name}, reading_id)" for name in ("reading_id", *DAILY_WEATHER)}
@@ -30,7 +30,7 @@ class NoonWeatherView(LiveView):
 class LatestForecastView(LiveView):
     """The most recently issued weather forecast per location and hour, fed with forecast rows."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "year"):
+    def __init__(self, spark: SparkSession, path: str, period: str = PERIOD):
         weather = ", ".join(f"{name} double" for name in HOURLY_WEATHER)
         schema = f"location_id bigint, ds timestamp_ntz, issued_at timestamp_ntz, {weather}"
         self.table = MergeTable(spark, path, schema, _KEYS, _NEWEST_ISSUE, period)
