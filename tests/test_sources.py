@@ -8,12 +8,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 
+from tests import helpers
 from tests.helpers import frame, rows
-from tillcast.plans.ingest import ingest_order_files
+from tillcast.plans.ingest import covariate_calendar, ingest_order_files
+from tillcast.plans.storage import cached_monthly_revenue
 from tillcast.session import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tillcast.sources import csv_files
+from tillcast.sources.model_store import load_models, save_models
 from tillcast.sources.snapshots import cached_query, latest_snapshot, write_snapshot
 from tillcast.sources.tables import SCHEMAS, SchemaError, check_tables
 from tillcast.sources.warehouse import read_table, write_table
@@ -35,8 +38,26 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     ]
     df = frame("id int, ds date, at timestamp_ntz, y double, note string", records)
     assert rows(csv_files.write_csv(df, str(tmp_path / "out"), sep=";")) == records
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        csv_files.write_csv(df, str(tmp_path / "out"))
+
+
+def test_csv_files_and_models_can_be_stored_again_also_after_a_failed_write(spark, tmp_path):
+    first, broken, last = (
+        spark.range(3).selectExpr(f"{value} AS shop_id")
+        for value in ("id", "if(id = 2, raise_error('lost'), id)", "id + 5")
+    )
+    formats = {
+        str(tmp_path / "csv"): (csv_files.write_csv, lambda path: csv_files.latest_csv(spark, path, first.schema)),
+        str(tmp_path / "models"): (save_models, lambda path: load_models(spark, path)),
+    }
+    with pytest.raises(FileNotFoundError):
+        load_models(spark, str(tmp_path / "models"))
+    for path, (store, read) in formats.items():
+        store(first, path)
+        with pytest.raises(SparkRuntimeException):
+            store(broken, path)
+        assert rows(read(path), "shop_id") == rows(first)
+        store(last, path)
+        assert rows(read(path), "shop_id") == rows(last)
 
 
 def test_sales_files_are_united_by_column_name(spark, tmp_path):
@@ -65,6 +86,31 @@ def test_each_file_loses_its_own_title_even_if_that_looks_like_data(spark, tmp_p
     )
     listed = csv_files.read_csv_with_preamble(spark, str(tmp_path), "ds date, holiday int")
     assert rows(listed, "ds", "holiday") == [(date(2022, 1, 1), 1), (date(2022, 5, 1), 0)]
+    (long_title,) = write_files(tmp_path, {"c.csv": "feasts\n\n2000-01-01,1\nday,off\n2022-10-03,1\n"})
+    listed = csv_files.read_csv_with_preamble(spark, long_title, "ds date, holiday int", skip=3)
+    assert rows(listed, "ds", "holiday") == [(date(2022, 10, 3), 1)]
+
+
+def test_a_calendar_is_built_from_a_folder_of_uploads_alone(spark, tmp_path):
+    files = {
+        "7/1-holidays.csv": "2000-01-01,1\nds,Holiday\n2022-01-01,1\n2022-01-06,\n2022-01-32,1\n",
+        "7/2-inflation_rate.csv": "day,Inflation rate\n2022-01-02,1.5\n2022-01-02,9\n2022-01-04,n/a\n",
+        "7/10-inflation_rate.csv": "day,inflation_rate,other\r\n2022-01-04,9,9\r\n2022-01-05,2.5,9\r\n",
+        "8/3-unemployment.csv": "Date;Unemp district\n02/01/2022;12,5",
+        "9/4-consumption_climate.csv": "",
+        "9/notes.txt": "2022-01-01,1",
+    }
+    write_files(tmp_path, files)
+    calendar = covariate_calendar(spark, str(tmp_path)).selectExpr("*", "day(ds) AS day")
+    assert rows(calendar, "shop_id", "day", "holiday", "inflation_rate", "unemp_district") == [
+        (7, 1, 1, None, None),
+        (7, 2, 0, 1.5, None),
+        (7, 3, 0, 1.5, None),
+        (7, 4, 0, None, None),
+        (7, 5, 0, 2.5, None),
+        (7, 6, 0, None, None),
+        (8, 2, 0, None, 0.125),
+    ]
 
 
 def test_a_prefix_is_searched_at_any_depth(spark, tmp_path):
@@ -90,6 +136,16 @@ def test_the_cache_runs_a_query_once_unless_refreshed(spark, tmp_path):
     assert [(rows(df), hit) for df, hit in answers] == [([(1,)], False), ([(1,)], True), ([], False), ([], True)]
 
 
+def test_cached_revenue_belongs_to_its_input_and_can_be_refreshed(spark, tmp_path):
+    def revenue(chain: str, cents: int, refresh: bool = False) -> float:
+        (tmp_path / chain).mkdir(exist_ok=True)
+        line = {"shop_id": 1, "order_date": date(2022, 1, 1), "item_price": cents}
+        helpers.write_table(str(tmp_path / chain), "till_lines", [line])
+        return cached_monthly_revenue(spark, str(tmp_path / chain), str(tmp_path / "cache"), refresh).first().revenue
+
+    assert [revenue("a", 100), revenue("b", 200), revenue("a", 300), revenue("a", 300, refresh=True)] == [1, 2, 1, 3]
+
+
 def test_a_half_written_snapshot_is_never_served(spark, tmp_path):
     assert latest_snapshot(spark, str(tmp_path / "none")) is None
     write_snapshot(spark.range(1), str(tmp_path))
@@ -101,10 +157,16 @@ def test_a_half_written_snapshot_is_never_served(spark, tmp_path):
 
 
 def test_ingesting_twice_stores_each_line_once_and_quarantines_the_bad(spark, awkward_dir, tmp_path):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    copies = set(shared.glob("*/rdd-*"))
     for _ in range(2):
         lines = ingest_order_files(spark, awkward_dir, str(tmp_path))
-    assert rows(latest_snapshot(spark, str(tmp_path / "order_lines"))) == rows(lines.where("status = 'ok'"))
-    rejected = rows(latest_snapshot(spark, str(tmp_path / "quarantine")), "line", "status")
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 2 and set(shared.glob("*/rdd-*")) <= copies
+    stored = latest_snapshot(spark, str(tmp_path / "order_lines"))
+    accepted = stored.where("verdict = 'accepted'")
+    assert rows(accepted, *lines.columns) == rows(lines.where("status = 'ok'"))
+    assert set(rows(accepted, "line")) == {(None,)}
+    rejected = rows(stored.where("verdict = 'quarantined'"), "line", "status")
     assert len(rejected) == lines.where("status != 'ok'").count()
     examples = {("1;2", "field_count"), ("2021-02-29;9:05;1", "bad_date"), ("4,5;;2022-01-01;x", "bad_price")}
     assert examples < set(rejected)

@@ -1,38 +1,41 @@
-"""Loading the files that carts upload to the bucket."""
+"""Loading the files that carts upload to the bucket, and the calendars that head office keeps in files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.functions.sql import aggregate
+from tillcast.functions.sql import ROWS_SO_FAR, aggregate, derive, one_of, over
 from tillcast.operators.cleaning import union_tables
 from tillcast.operators.revenue import revenue_by_day
+from tillcast.operators.series import upsample_ffill
 from tillcast.session import materialize, output_folder
 from tillcast.settings import SHOP
 from tillcast.sources.bucket import (
     IS_ACCEPTED,
-    ORDER_FIELDS,
     file_layouts,
     holiday_lines,
     indicator_readings,
     order_lines,
+    read_uploaded_files,
 )
-from tillcast.sources.csv_files import write_csv
+from tillcast.sources.csv_files import read_csv_with_preamble, read_features, write_csv
 from tillcast.sources.snapshots import write_snapshot
 from tillcast.sources.tables import load_table
 
+CALENDAR_SERIES = ("inflation_rate", "consumption_climate", "unemp_district", "unemp_centre")
+
 
 def ingest_order_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate every line of the yearly order files, and return each with its status and typed values.
 
-    Good lines are stored as ``order_lines``, and the others, with their text, as ``quarantine``. Both are snapshots,
-    so a rerun replaces what readers see and adds no line twice.
+    The lines are written once, as the snapshot ``order_lines`` with the parts ``verdict=accepted`` and
+    ``verdict=quarantined``. Only the second keeps each ``line``'s text. A rerun replaces both together.
     """
-    folder = output_folder(spark, output_dir)
-    lines = materialize(order_lines(load_table(spark, data_dir, "bucket_files")))
-    accepted = write_snapshot(lines.where(IS_ACCEPTED).drop("line"), f"{folder}/order_lines")
-    rejected = write_snapshot(lines.where(f"NOT {IS_ACCEPTED}").drop(*ORDER_FIELDS.values()), f"{folder}/quarantine")
-    return union_tables([accepted, rejected.drop("line")])
+    lines = order_lines(load_table(spark, data_dir, "bucket_files"))
+    verdict = f"if({IS_ACCEPTED}, 'accepted', 'quarantined')"
+    judged = derive(lines, line=f"if({IS_ACCEPTED}, NULL, line)", verdict=verdict)
+    stored = write_snapshot(judged, f"{output_folder(spark, output_dir)}/order_lines", partition_by=["verdict"])
+    return stored.drop("line", "verdict")
 
 
 def order_files_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,6 +57,52 @@ def ingest_covariate_files(spark: SparkSession, data_dir: str, output_dir: str |
     return write_snapshot(readings, f"{output_folder(spark, output_dir)}/indicator_readings")
 
 
+def covariate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's daily holidays and indicators, from nothing but its files ``<data_dir>/<shop_id>/<file_id>-<name>``.
+
+    A shop's calendar runs from the first to the last date in its files. An indicator holds from one reading to the
+    next, even a null one, and is null outside its own first and last. Of several readings for a date, the first in the
+    file with the lowest number wins. Malformed lines and files are left out.
+    """
+    files = materialize(read_uploaded_files(spark, data_dir))
+    readings = indicator_readings(files).where(one_of("series", CALENDAR_SERIES))
+    firsts = {
+        name: f"min(struct(file_id, line_no, column_no, reading)) FILTER (WHERE series = '{name}')"
+        for name in CALENDAR_SERIES
+    }
+    listed = aggregate(union_tables([holiday_lines(files), readings]), [*SHOP, "ds"], flag="max(holiday)", **firsts)
+    spans = listed.selectExpr(
+        *SHOP,
+        "ds AS listed_on",
+        "flag",
+        f"coalesce(date_sub(lead(ds) {over(SHOP, 'ds')}, 1), ds) AS until",
+        *(f"(last({name}) IGNORE NULLS {over(SHOP, 'ds', ROWS_SO_FAR)}).reading AS {name}" for name in CALENDAR_SERIES),
+        *(f"max(if({name} IS NULL, NULL, ds)) {over(SHOP)} AS {name}_end" for name in CALENDAR_SERIES),
+    )
+    return derive(spans, ds="explode(sequence(listed_on, until))").selectExpr(
+        *SHOP,
+        "ds",
+        "if(ds = listed_on, coalesce(flag, 0), 0) AS holiday",
+        *(f"if(ds <= {name}_end, {name}, NULL) AS {name}" for name in CALENDAR_SERIES),
+    )
+
+
+def chain_calendar(spark: SparkSession, data_dir: str, title_lines: int = 1) -> DataFrame:
+    """The chain-wide ``holiday``, ``inflation_rate`` and ``consumption_climate`` of each date that head office lists.
+
+    ``data_dir`` holds ``holidays.csv``, whose header stands below ``title_lines``, and the two indicators' files, named
+    after them. The consumer climate holds from one reading to the next.
+    """
+    holidays = read_csv_with_preamble(spark, f"{data_dir}/holidays.csv", "ds date, holiday int", skip=title_lines)
+    inflation, climate = (
+        read_features(spark, f"{data_dir}/{name}.csv", f"ds date, {name} double") for name in CALENDAR_SERIES[:2]
+    )
+    climate = aggregate(climate.where("ds IS NOT NULL"), ["ds"], consumption_climate="max(consumption_climate)")
+    dated = union_tables([holidays, inflation, upsample_ffill(climate)]).where("ds IS NOT NULL")
+    indicators = {name: f"max({name})" for name in CALENDAR_SERIES[:2]}
+    return aggregate(dated, ["ds"], holiday="coalesce(max(holiday), 0)", **indicators)
+
+
 def bucket_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was delivered: every CSV file with its separator, columns, and counts of all and of ragged rows."""
     return file_layouts(load_table(spark, data_dir, "bucket_files"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.parsing import DAY_FIRST_DATE, ISO_DATE, parse_cents, parse_date, parse_decimal
 from tillcast.functions.sql import derive, derive_once, literal
@@ -21,6 +21,7 @@ ORDER_FIELDS = {"date": "order_date", "time": "order_time", "item_name": "item_n
 HOLIDAY_FIELDS = {"ds": "ds", "Holiday": "holiday"}
 
 _ORDER_FILE = literal(r"orders[0-9]{4}\.csv\z")
+_STORED_FILE = literal(r"/(-?[0-9]+)/(-?[0-9]+)-([^/]+)\z")
 _HOLIDAY_FILE = "holidays.csv"
 _HOLIDAY_HEADER_LINE = 2
 _LINE_END = literal(r"\r?\n")
@@ -43,6 +44,18 @@ INDICATOR_FILES = (
 )
 
 
+def read_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Real files ``<folder>/<shop_id>/<file_id>-<name>`` as rows of a bucket. Files named otherwise are ignored."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    shop, number, name = (f"regexp_extract(_metadata.file_path, {_STORED_FILE}, {group})" for group in (1, 2, 3))
+    return files.selectExpr(
+        f"try_cast({number} AS bigint) AS file_id",
+        f"try_cast({shop} AS bigint) AS shop_id",
+        f"{shop} || '/' || {name} AS file_path",
+        "value AS file_text",
+    ).where("file_id IS NOT NULL AND shop_id IS NOT NULL")
+
+
 def order_lines(files: DataFrame) -> DataFrame:
     """Every non-empty line below the header of the yearly order files, with its text (``line``) and a ``status``.
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.functions.parsing import ISO_DATE, parse_cents, parse_date
 from tillcast.operators.cleaning import conform_columns, union_tables
+from tillcast.sources.snapshots import latest_attempt, write_attempt
 
 # By default Spark trims text and cuts times to milliseconds.
 _LOSSLESS = {
@@ -20,14 +21,19 @@ _LOSSLESS = {
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> DataFrame:
-    """Write ``df`` with a header into the new folder ``path``, and return the stored rows.
+    """Store ``df`` with a header as the newest result under ``path``, and return the stored rows.
 
-    Going on from the returned table saves computing ``df`` a second time.
+    Like a snapshot, each attempt gets a numbered folder of its own, so a job can be repeated or restarted. Going on
+    from the returned table saves computing ``df`` a second time.
     """
-    df.write.options(**_LOSSLESS).csv(path, sep=sep, header=True)
-    may_span_lines = any(kind == "string" for _, kind in df.dtypes)
-    # Empty fields stay null under any null marker, while an unused one keeps the quoted empty text apart from them.
-    return df.sparkSession.read.csv(path, df.schema, sep=sep, header=True, multiLine=may_span_lines, nullValue="\0")
+    writer = df.write.format("csv").options(sep=sep, header=True, **_LOSSLESS)
+    return _read_written(df.sparkSession, write_attempt(df.sparkSession, writer, path), df.schema, sep)
+
+
+def latest_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame | None:
+    """The newest complete result of ``write_csv`` under ``path``, if there is one."""
+    folder = latest_attempt(spark, path)
+    return _read_written(spark, folder, schema, sep) if folder else None
 
 
 def read_features(
@@ -61,18 +67,17 @@ def read_sales(
     )
 
 
-def read_csv_with_preamble(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
-    """Files whose header stands below a title line, with the ``file_path`` of each row.
+def read_csv_with_preamble(spark: SparkSession, path: str, schema: str, sep: str = ",", skip: int = 1) -> DataFrame:
+    """Files whose header stands below ``skip`` title lines, whatever those hold, with the ``file_path`` of each row.
 
-    Lines have no order in Spark, so the title is found by place: reading with a header drops the first line of each
-    file, whatever it holds. The real header is then the line that spells out the column names.
+    Lines have no order in Spark, so each of these lists is read whole by one task in order to count them.
     """
-    lines = spark.read.csv(path, "line string", sep="\0", quote="", header=True)
-    header = sep.join(StructType.fromDDL(schema).names).replace(" ", "").lower()
+    files = spark.read.text(path, wholetext=True)
+    lines = files.select("_metadata.file_path", F.posexplode(F.split("value", r"\r?\n")).alias("line_no", "line"))
     options = {"sep": sep, "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
     return (
-        lines.where(F.lower(F.translate("line", " ", "")) != header)
-        .select("_metadata.file_path", F.from_csv("line", schema, options).alias("fields"))
+        lines.where(f"line_no > {skip} AND line != ''")
+        .select("file_path", F.from_csv("line", schema, options).alias("fields"))
         .select("file_path", "fields.*")
     )
 
@@ -83,3 +88,9 @@ def read_prefix(
     """All files below ``uri``, at any depth, whose name matches ``glob``, with the ``file_path`` of each row."""
     rows = spark.read.csv(uri, schema, sep=sep, header=True, recursiveFileLookup=True, pathGlobFilter=glob)
     return rows.select("_metadata.file_path", "*")
+
+
+def _read_written(spark: SparkSession, folder: str, schema: StructType, sep: str) -> DataFrame:
+    may_span_lines = any(field.dataType.typeName() == "string" for field in schema)
+    # Empty fields stay null under any null marker, while an unused one keeps the quoted empty text apart from them.
+    return spark.read.csv(folder, schema, sep=sep, header=True, multiLine=may_span_lines, nullValue="\0")

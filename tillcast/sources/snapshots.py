@@ -1,6 +1,6 @@
 """Stored results that readers see whole or not at all.
 
-Each attempt to store a result writes a new numbered Parquet folder, and only a folder with Spark's success marker
+Each attempt to store a result writes a new numbered folder, and only a folder with Spark's success marker
 counts. A stopped job therefore needs no clean-up, and storing anew never disturbs someone who is still reading.
 """
 
@@ -9,9 +9,9 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillcast.sources.folders import Folder
 
@@ -19,25 +19,34 @@ _ATTEMPT = re.compile(r"(\d{6})-[0-9a-f]{32}")
 
 
 def input_key(*inputs: object) -> str:
-    """A folder name that stands for these inputs, so that results stored for other inputs are never taken for theirs."""
+    """A folder name that stands for these inputs, so that results for other inputs are never taken for theirs."""
     return "input-" + hashlib.sha256(repr([str(own).rstrip("/") for own in inputs]).encode()).hexdigest()[:16]
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest completely written result under ``path``, if there is one."""
+def latest_attempt(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest completely written result under ``path``, if there is one."""
     folder = Folder(spark, path)
-    for name in reversed(_attempts(folder)):
-        if folder.has(f"{name}/_SUCCESS"):
-            return spark.read.parquet(folder.child(name))
-    return None
+    return next((folder.child(name) for name in reversed(_attempts(folder)) if folder.has(f"{name}/_SUCCESS")), None)
 
 
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the newest result under ``path``, and return the stored rows."""
-    folder = Folder(df.sparkSession, path)
+def write_attempt(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
+    """Have ``writer`` store the newest result under ``path``, in its own format, and return the folder."""
+    folder = Folder(spark, path)
     number = max((int(name[:6]) for name in _attempts(folder)), default=0) + 1
     target = folder.child(f"{number:06}-{uuid.uuid4().hex}")
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(target)
+    return target
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete Parquet result under ``path``, if there is one."""
+    folder = latest_attempt(spark, path)
+    return spark.read.parquet(folder) if folder else None
+
+
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as the newest Parquet result under ``path``, and return the stored rows."""
+    target = write_attempt(df.sparkSession, df.write.format("parquet").partitionBy(*partition_by), path)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
