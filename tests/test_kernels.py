@@ -41,13 +41,14 @@ def test_no_nearby_point_is_more_probable_than_the_fit(limits, n_multiplicative)
     design = np.vstack([t, np.ones(400), np.maximum(t - np.linspace(0.05, 0.8, 12)[:, None], 0), terms])
     y = (0.3 + 0.6 * np.minimum(t, 0.5)) * (1 + 0.2 * terms[0]) + 0.05 * terms[3] + random.normal(0, 0.03, 400)
     problem = Problem(y, design, 12, n_multiplicative, 0.1, np.array([0.1, 10, 0.01, 10]), limits)
-    weights, sigma = maximize_posterior(problem)
+    weights, sigma, converged = maximize_posterior(problem, 1000)
+    assert converged and not maximize_posterior(problem, 1).converged
     best = negative_log_posterior(problem, weights, sigma)
     axes = np.eye(len(weights) + 1)
     for direction in [*axes, *-axes, *random.normal(size=(100, len(axes)))]:
         for size in (1e-5, 1e-4, 1e-3):
             moved = np.append(weights, sigma) + size * direction
-            assert negative_log_posterior(problem, moved[:-1], moved[-1]) > best - 1e-4
+            assert negative_log_posterior(problem, moved[:-1], moved[-1]) > best - 1e-6
     assert 0 < np.count_nonzero(weights[2:14]) < 12
 
 
@@ -62,21 +63,22 @@ def test_cycles_and_changepoints_follow_the_length_of_the_history():
     assert [model["status"] for n in (0, 1) for model in series.fit(n, [spec.BASELINE])] == ["short", "short"]
 
 
-def test_starting_from_a_neighbouring_fit_reaches_the_same_model():
+@pytest.mark.parametrize("n", [12, 150, 900])
+def test_a_model_is_the_same_alone_among_others_and_in_any_order(n):
     random = np.random.default_rng(2)
-    days, x = np.arange(900.0), random.normal(size=900)
-    y = (500 + 0.2 * days) * (1 + 0.3 * np.sin(2 * np.pi * days / 365.25)) + 40 * x + random.normal(0, 30, 900)
-    series = Series(days, y, {"x": x})
+    days, x = np.flatnonzero(np.arange(3000) % 365 < 120)[:n].astype(float), random.normal(size=n)
+    y = (500 + 0.2 * days) * (1 + 0.3 * np.sin(2 * np.pi * days / 365.25)) + 40 * x + 60 * random.standard_t(3, n)
+    series = Series(days, y, {"x": x, "never": np.zeros(n)})
     specs = [
         spec.PROPORTIONAL.plus("x"),
-        replace(spec.PROPORTIONAL, changepoint_prior=1.0),
+        replace(spec.PROPORTIONAL, changepoint_prior=1.0, seasonality_prior=10.0),
         spec.BASELINE,
         spec.SATURATING,
     ]
-    for each, together in zip(specs, series.fit(900, specs)):
-        (alone,) = series.fit(900, [each])
-        assert together["sigma"] == pytest.approx(alone["sigma"], rel=1e-4)
-        assert together["m"] == pytest.approx(alone["m"], abs=1e-3)
+    alone = [next(series.fit(n, [each])) for each in specs]
+    assert list(series.fit(n, specs)) == alone == list(series.fit(n, specs[::-1]))[::-1]
+    idle = [specs[0].plus("never", mode=mode) for mode in (spec.ADDITIVE, spec.MULTIPLICATIVE)]
+    assert all(model["waves"] == alone[0]["waves"] for model in series.fit(n, idle))
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -121,10 +123,10 @@ def plain_tree(x: np.ndarray, residual: np.ndarray, depth: int, least: int) -> n
     return values
 
 
-@pytest.mark.parametrize("depth, least", [(1, 1), (4, 1), (10, 7)])
+@pytest.mark.parametrize("depth, least", [(1, 1), (4, 1), (10, 7), (10, 1)])
 def test_boosting_matches_an_exhaustive_search(depth, least):
     random = np.random.default_rng(4)
-    x = random.integers(0, 7, (300, 3)).astype(float)
+    x = np.c_[random.integers(0, 7, (300, 3)), random.normal(size=300)]
     y = x[:, 0] * x[:, 1] + random.normal(size=300)
     expected = np.full(300, y.mean())
     for _ in range(5):
@@ -133,6 +135,15 @@ def test_boosting_matches_an_exhaustive_search(depth, least):
     np.testing.assert_allclose(found, np.r_[expected, expected[:9]], atol=1e-4)
 
 
+def test_trees_fit_a_young_shop_and_a_rare_holiday():
+    random = np.random.default_rng(8)
+    temp, holiday = random.normal(20, 5, 600), np.arange(600) % 40 == 0
+    x, y = np.c_[temp, holiday], 30 * temp + 600 * holiday + random.normal(0, 10, 600)
+    young, grown = BoostedTrees().fit_predict([x[1:31], np.r_[x, np.c_[temp[holiday], np.zeros(15)]]], [y[1:31], y])
+    assert np.abs(young - y[1:31]).mean() < 0.05 * y[1:31].std()
+    assert (grown[:600][holiday] - grown[600:]).mean() == pytest.approx(600, abs=30)
+
+
 @pytest.mark.parametrize("activations, loss", [(("tanh", "linear"), "absolute"), (("relu", "relu"), "squared")])
 def test_training_matches_plain_adam_on_numerical_gradients(activations, loss):
     network = DenseNetwork((12, 4), activations, loss, epochs=6, learning_rate=0.01)

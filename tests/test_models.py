@@ -14,7 +14,7 @@ from tillcast.models import spec
 from tillcast.models.fitting import fit_every_series, fit_models
 from tillcast.models.rivals import RELU_NETWORK, TANH_NETWORK, TREES, forecast_from_features
 from tillcast.models.scoring import components, predict, predict_intervals, regressor_coefficients, seasonal_profile
-from tillcast.models.validation import cross_validate, score_candidates
+from tillcast.models.validation import Folds, cross_validate
 from tillcast.operators.splits import FoldScheme
 from tillcast.session import materialize
 from tillcast.sources.model_store import load_models, save_models
@@ -176,14 +176,25 @@ def test_a_fold_among_many_equals_a_lone_fit_on_its_past(history):
 
 def test_leaving_features_out_singles_out_those_that_matter(history):
     specs = [ADDITIVE_MODEL, *(ADDITIVE_MODEL.without(name) for name in FEATURES)]
-    scores = score_candidates(history, KEYS, FoldScheme("late", 1000, 16, 16), specs).toPandas()
+    scores = Folds.lay_out(history, KEYS, FoldScheme("late", 1000, 16, 16)).score(*specs).toPandas()
     full, no_temp, no_rain, no_idle = scores.groupby("config_no").mae.mean()
     assert no_temp > no_rain > 1.3 * full
     assert no_idle == pytest.approx(full, rel=0.01)
     assert set(zip(scores.n_folds, scores.n_points)) == {(9, 144)}
 
 
-@pytest.mark.parametrize("learner", [TREES, TANH_NETWORK, RELU_NETWORK])
+def test_each_series_can_have_its_own_variant_and_unsettled_fits_are_counted(history):
+    folds = Folds.lay_out(history.where("shop_id < 2"), KEYS, FoldScheme("late", 1000, 16, 16))
+    tailoring = frame(
+        "shop_id bigint, tailoring struct<without: array<string>, max_steps: int>",
+        [(0, (["temp"], 1000)), (1, ([], 1))],
+    )
+    tailored = folds.score(ADDITIVE_MODEL, tailoring=tailoring)
+    assert rows(tailored)[0] == rows(folds.score(ADDITIVE_MODEL.without("temp")))[0]
+    assert rows(tailored, "shop_id", "n_unconverged") == [(0, 0), (1, 9)]
+
+
+@pytest.mark.parametrize("learner", [TREES, replace(TREES, min_leaf_rows=20, n_bins=32), TANH_NETWORK, RELU_NETWORK])
 def test_rivals_learn_a_bent_response_on_held_out_days(learner):
     history = planted(lambda n, yearly, weekly, temp, rain: 700 - 25 * np.abs(temp) - 60 * (rain > 0))
     wanted = history.selectExpr("*", f"DATE '{ORIGIN}' AS origin")

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from tests.helpers import physical_plan
-from tillcast.plans import estimates, exploration, features, frames, imported, ingest, revenue, weather
+from tillcast.plans import estimates, exploration, features, frames, hourly, imported, ingest, revenue, weather
+from tillcast.settings import SUMMER_ORIGIN
 
 LAZY_JOBS = [
     revenue.hourly_revenue,
@@ -40,7 +41,9 @@ def full_plan_text(spark):
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda job: job.__name__)
 def test_till_lines_are_scanned_once_and_summed_before_any_shuffle(spark, small_dir, job):
     plan = physical_plan(job(spark, small_dir))
-    assert not re.search("CartesianProduct|NestedLoop|Broadcast|Python|InArrow", plan)
+    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", plan)
+    # Only tables with one row per origin may be broadcast.
+    assert all(re.search(r"keys=\[origin#\d+\]", side) for side in re.findall(r"BroadcastExchange.*\n(.*)", plan))
     assert not re.search(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", plan)
     (above_scan, _) = plan.split("till_lines.parquet")
     *_, last_stage = above_scan.split("Exchange")
@@ -54,6 +57,14 @@ def test_date_filters_reach_the_scans(spark, small_dir):
     assert "In(order_date" in pushed and "GreaterThanOrEqual(forecast_dt_iso,2022-03-29)" in pushed
 
 
+def test_hourly_training_reads_and_shuffles_only_weather_that_can_match(spark, small_dir):
+    plan = physical_plan(hourly.HourlySetup.prepare(spark, small_dir, SUMMER_ORIGIN).history)
+    above_scan, scan = plan.split("weather_history.parquet")
+    assert "LessThan(dt_iso,2022-08-01)" in scan.splitlines()[0]
+    assert re.search(r"substr\(dt_iso#\d+, 12, 2\) >= 12", above_scan.split("Exchange")[-1])
+    assert "LeftSemi" in plan
+
+
 def test_weather_is_deduplicated_by_hashing_and_reads_only_what_is_used(spark, small_dir):
     plan = physical_plan(features.temperature_bands(spark, small_dir))
     assert not re.search("Sort |SortAggregate|Window|humidity", plan)

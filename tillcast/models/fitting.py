@@ -20,12 +20,14 @@ from tillcast.operators.cleaning import distinct_rows
 # The columns of a model table that follow the keys. Time is scaled to 0..1 by ``t_start`` and ``t_days``, and revenue
 # by ``y_scale``; the trend's line has slope ``k`` and offset ``m``, and ``sigma`` is the deviation of the noise.
 MODEL_COLUMNS = """
-    origin date, config_no int, status string, n_train bigint, growth string, t_start timestamp_ntz, t_days double,
-    y_scale double, floor double, cap double, k double, m double, sigma double,
+    origin date, config_no int, status string, converged boolean, n_train bigint, growth string,
+    t_start timestamp_ntz, t_days double, y_scale double, floor double, cap double, k double, m double, sigma double,
     changepoints array<struct<s: double, delta: double>>,
     waves array<struct<name: string, mode: string, period: double, n: int, a: double, b: double>>,
     regressors array<struct<name: string, mode: string, mu: double, std: double, beta: double>>"""
 
+TAILORING = "tailoring"
+
 _FITS_PER_BATCH = 50
 
 
@@ -36,7 +38,10 @@ def fit_models(
 
     Each is fitted to its series' complete rows before the origin, and takes every scale and limit from those alone.
     A series that cannot be fitted does not stop the job: its ``status`` is ``short`` or ``failed`` instead of ``ok``,
-    and it predicts null. ``max_origins`` is as in ``map_batches``.
+    and it predicts null. ``converged`` tells whether an ``ok`` fit had settled when it ended.
+
+    If ``splits`` has a struct column ``tailoring``, its fields are passed to ``ModelSpec.tailored`` for that row's
+    models. ``max_origins`` is as in ``map_batches``.
     """
     features = features_of(specs)
     texts = [name for name in features if isinstance(history.schema[name].dataType, StringType)]
@@ -45,17 +50,21 @@ def fit_models(
     schema = StructType([*(splits.schema[key] for key in keys), *StructType.fromDDL(MODEL_COLUMNS)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
+    def specs_of(split: dict) -> Sequence[ModelSpec]:
+        return [spec.tailored(**split[TAILORING]) for spec in specs] if split.get(TAILORING) else specs
+
     def fit(batch: Batch) -> pa.Table:
         past = batch.past
         series = Series(as_days(past["ds"]), past["y"].to_numpy(), {name: past[name].to_numpy() for name in features})
         models = [
             {**split, "config_no": config_no, **model}
             for split, n in zip(batch.wanted.to_pylist(), batch.training_sizes().tolist())
-            for config_no, model in enumerate(series.fit(n, specs), 1)
+            for config_no, model in enumerate(series.fit(n, specs_of(split)), 1)
         ]
         return pa.Table.from_pylist(models, arrow_schema)
 
-    complete, requests = rows.where(is_finite(numbers)), splits.selectExpr(*keys, "origin")
+    complete = rows.where(is_finite(numbers))
+    requests = splits.selectExpr(*keys, "origin", *{TAILORING}.intersection(splits.columns))
     origins_per_batch = max(_FITS_PER_BATCH // len(specs), 1)
     return map_batches(complete, requests, keys, origins_per_batch, partial(map, fit), schema, max_origins)
 

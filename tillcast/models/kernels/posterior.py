@@ -2,10 +2,12 @@
 
 The model is that of Taylor and Letham, "Forecasting at Scale" (2018), in scaled units. It is fitted by Gauss-Newton
 steps: each minimises a quadratic model of the fit together with the exact Laplace penalty on the changes of slope.
+Close to the optimum the quadratic model takes in the second derivatives too, which settles the last digits quickly.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,11 @@ NOISE_PRIOR = 0.5
 
 # A series that can be matched exactly has no best noise level, so the variance stops here.
 _MIN_VARIANCE = 1e-8
-_LOG_POSTERIOR_TOLERANCE = 1e-4
-_MAX_STEPS = 200
+# A fit has converged when a step adds less than this to the log posterior. One that matches its few rows exactly can
+# only creep along the ridge of such matches, and is let off sooner.
+_TOLERANCE, _EXACT_MATCH_TOLERANCE = 1e-7, 1e-4
+# From this gain down, the optimum is near enough to trust second derivatives.
+_CLOSE_GAIN = 20.0
 # Keeps the systems solvable where columns repeat each other. It shortens steps without moving the optimum.
 _DAMPING = 1e-12
 
@@ -34,18 +39,27 @@ class Problem(NamedTuple):
 
 
 class _Point(NamedTuple):
-    """Weights with their fit, their prior penalty, and the fit's derivatives by the line and by the seasonal factor."""
+    """Weights with their fit, their prior penalty, the trend, its derivative by the line, and the seasonal factor."""
 
     weights: np.ndarray
     residual: np.ndarray
     squares: float
     penalty: float
-    by_line: np.ndarray
-    by_factor: np.ndarray
+    trend: np.ndarray
+    steepness: np.ndarray | float
+    factor: np.ndarray
 
 
-def maximize_posterior(problem: Problem, start: np.ndarray | None = None) -> tuple[np.ndarray, float]:
-    """The weights and the noise deviation. With ``limits`` the trend is logistic between them, and else linear."""
+class Fit(NamedTuple):
+    """The weights, the noise deviation, and whether they had settled before the steps ran out."""
+
+    weights: np.ndarray
+    sigma: float
+    converged: bool
+
+
+def maximize_posterior(problem: Problem, max_steps: int) -> Fit:
+    """Fit from a level start. With ``limits`` the trend is logistic between them, and else linear."""
     y, design, n_changes, n_multiplicative, change_prior, term_priors, limits = problem
     changes, line = slice(2, 2 + n_changes), slice(0, 2 + n_changes)
     scaled, added = slice(line.stop, line.stop + n_multiplicative), slice(line.stop + n_multiplicative, None)
@@ -64,28 +78,41 @@ def maximize_posterior(problem: Problem, start: np.ndarray | None = None) -> tup
             trend, product = size * trend, size * product
         residual = target - product
         penalty = precision @ weights**2 / 2 + np.abs(weights[changes]).sum() / change_prior
-        return _Point(weights, residual, residual @ residual, penalty, steepness * factor, trend)
-
-    point = evaluate(_level_start(y, len(design), limits) if start is None else start)
-    jacobian, curvature = design.copy(), None
-    for _ in range(_MAX_STEPS):
+        return _Point(weights, residual, residual @ residual, penalty, trend, steepness, factor)
+
+    def second_order(point: _Point) -> np.ndarray:
+        """The fit's second derivatives by the weights, each row counting with its residual."""
+        bend, pulled = np.zeros((len(design), len(design))), point.residual * point.steepness
+        bend[line, scaled] = design[line] * pulled @ design[scaled].T
+        bend += bend.T
+        if limits:
+            turning = (sum(limits) - 2 * point.trend) / (limits[1] - limits[0])
+            bend[line, line] = design[line] * (pulled * point.factor * turning) @ design[line].T
+        return bend
+
+    point = evaluate(_level_start(y, len(design), limits))
+    is_curved, jacobian, curvature, gain = bool(limits or n_multiplicative), design.copy(), None, np.inf
+    for _ in range(max_steps):
         variance = _noise_variance(point.squares, len(y))
-        if curvature is None or limits or n_multiplicative:
-            np.multiply(design[line], point.by_line, out=jacobian[line])
-            np.multiply(design[scaled], point.by_factor, out=jacobian[scaled])
+        if curvature is None or is_curved:
+            np.multiply(design[line], point.steepness * point.factor, out=jacobian[line])
+            np.multiply(design[scaled], point.trend, out=jacobian[scaled])
             curvature = jacobian @ jacobian.T
         system = curvature + np.diag(variance * precision + _DAMPING * (curvature.diagonal() + 1))
         descent = jacobian @ point.residual - variance * precision * point.weights
-        step = _proximal_step(system, descent, point.weights, changes, variance / change_prior)
+        solve = partial(_proximal_step, descent, point.weights, changes, variance / change_prior)
+        step = solve(system - second_order(point), check=True) if is_curved and gain < _CLOSE_GAIN else None
+        step = solve(system) if step is None else step
+        tolerance = _TOLERANCE if variance > _MIN_VARIANCE else _EXACT_MATCH_TOLERANCE
         for halvings in range(20):
             trial = evaluate(point.weights + step / 2**halvings, variance)
             gain = (point.squares - trial.squares) / (2 * variance) + point.penalty - trial.penalty
-            if gain >= 0:
+            if gain > -tolerance:
                 point = trial
                 break
-        if not gain > _LOG_POSTERIOR_TOLERANCE:
+        if not gain > tolerance:
             break
-    return point.weights, _noise_variance(point.squares, len(y)) ** 0.5
+    return Fit(point.weights, _noise_variance(point.squares, len(y)) ** 0.5, bool(abs(gain) <= tolerance))
 
 
 def _trend(line: np.ndarray, limits: tuple[float, float] | None) -> tuple[np.ndarray, np.ndarray | float]:
@@ -113,20 +140,24 @@ def _noise_variance(squares: float, n: int) -> float:
 
 
 def _proximal_step(
-    system: np.ndarray, descent: np.ndarray, weights: np.ndarray, sparse: slice, cost: float
-) -> np.ndarray:
+    descent: np.ndarray, weights: np.ndarray, sparse: slice, cost: float, system: np.ndarray, check: bool = False
+) -> np.ndarray | None:
     """The step ``d`` that minimises ``d'Sd/2 - descent'd + cost * |weights + d|`` summed over the ``sparse`` weights.
 
     This is the feature-sign search of Lee et al. (2007): solve with the signs held fixed, stop where a weight reaches
     zero, and release the zero weight that is pulled hardest until none is pulled by more than the cost.
+    With ``check``, a system that turns out to have no minimum gives None.
     """
     point, signs = weights.copy(), np.zeros(len(weights))
     signs[sparse] = np.sign(weights[sparse])
     free = np.ones(len(weights), bool)
     free[sparse] = weights[sparse] != 0
-    for _ in range(_MAX_STEPS):
-        move = np.zeros(len(weights))
-        move[free] = np.linalg.solve(system[free][:, free], (descent - cost * signs)[free])
+    unchecked = check
+    for _ in range(10 * len(weights)):
+        move, reduced = np.zeros(len(weights)), system[free][:, free]
+        if unchecked and not _is_positive_definite(reduced):
+            return None
+        move[free] = np.linalg.solve(reduced, (descent - cost * signs)[free])
         crossing = np.flatnonzero(signs * (point + move) < 0)
         if crossing.size:
             reach = -point[crossing] / move[crossing]
@@ -134,7 +165,7 @@ def _proximal_step(
             move *= reach.min()
             move[stopped], signs[stopped], free[stopped] = -point[stopped], 0, False
         point += move
-        descent = descent - system @ move
+        descent, unchecked = descent - system @ move, check and not crossing.size
         if not crossing.size:
             pull = np.where(free, 0, np.abs(descent))
             released = pull.argmax()
@@ -142,3 +173,11 @@ def _proximal_step(
                 break
             signs[released], free[released] = np.sign(descent[released]), True
     return point - weights
+
+
+def _is_positive_definite(matrix: np.ndarray) -> bool:
+    try:
+        np.linalg.cholesky(matrix)
+    except np.linalg.LinAlgError:
+        return False
+    return True

@@ -24,10 +24,6 @@ class _Block(NamedTuple):
     center: float = 0.0
     spread: float = 1.0
 
-    @property
-    def label(self) -> tuple:
-        return self.name, self.mode, len(self.rows)
-
 
 class Series:
     """One series in time order. What does not depend on the model is computed once for all of its fits."""
@@ -40,17 +36,16 @@ class Series:
     def fit(self, n: int, specs: Sequence[ModelSpec]) -> Iterator[dict]:
         """Fit each model to the first ``n`` rows, as a row of the model table. Failures show in its ``status``.
 
-        A fit starts from the weights of the one before, which is close when tuning tries similar models.
+        Every fit starts afresh, so its result does not depend on the other models or on their order.
         """
-        known: dict[tuple, np.ndarray] = {}
         for spec in specs:
             try:
                 spans_time = n > 1 and self.days[n - 1] > self.days[0]
-                yield {"n_train": n, **(self._fit(n, spec, known) if spans_time else {"status": "short"})}
+                yield {"n_train": n, **(self._fit(n, spec) if spans_time else {"status": "short"})}
             except (np.linalg.LinAlgError, ArithmeticError):
                 yield {"n_train": n, "status": "failed"}
 
-    def _fit(self, n: int, spec: ModelSpec, known: dict[tuple, np.ndarray]) -> dict:
+    def _fit(self, n: int, spec: ModelSpec) -> dict:
         y, span = self.y[:n], self.days[n - 1] - self.days[0]
         t = (self.days[:n] - self.days[0]) / span
         floor, cap = _limits(y, spec)
@@ -65,7 +60,9 @@ class Series:
             for regressor in spec.regressors
             for name, *column in self._columns(regressor.name, n)
         ]
-        terms = sorted([*cycles.values(), *regressors], key=lambda block: block.mode != MULTIPLICATIVE)
+        # A regressor that is 0 throughout is left out, so that not even rounding tells the fit from one without it.
+        informative = [block for block in regressors if block.rows.any()]
+        terms = sorted([*cycles.values(), *informative], key=lambda block: block.mode != MULTIPLICATIVE)
         blocks = [line, *terms]
         sizes = [len(block.rows) for block in blocks]
         problem = Problem(
@@ -77,15 +74,15 @@ class Series:
             term_priors=np.repeat([block.prior for block in blocks], sizes)[sizes[0] :],
             limits=None if cap is None else (floor / y_scale, cap / y_scale),
         )
-        start = np.concatenate([known.get(block.label, np.zeros(len(block.rows))) for block in blocks])
-        weights, sigma = maximize_posterior(problem, start if line.label in known else None)
+        weights, sigma, converged = maximize_posterior(problem, spec.max_steps)
         if not np.isfinite(sigma):
             raise ArithmeticError("The fit diverged")
-        known.clear()
-        known.update(zip((block.label for block in blocks), np.split(weights, np.cumsum(sizes))))
-        k, m, *deltas = known[line.label].tolist()
+        of_line, *of_terms = np.split(weights, np.cumsum(sizes))
+        fitted = {block.name: own for block, own in zip(terms, of_terms)}
+        k, m, *deltas = of_line.tolist()
         return {
             "status": "ok",
+            "converged": converged,
             "growth": spec.growth,
             "t_start": _EPOCH + timedelta(seconds=round(self.days[0] * 86400)),
             "t_days": span,
@@ -99,10 +96,10 @@ class Series:
             "waves": [
                 (cycle.name, cycle.mode, cycle.period_days, order, sine, cosine)
                 for cycle, block in cycles.items()
-                for order, (sine, cosine) in enumerate(known[block.label].reshape(-1, 2).tolist(), 1)
+                for order, (sine, cosine) in enumerate(fitted[block.name].reshape(-1, 2).tolist(), 1)
             ],
             "regressors": [
-                (each.name, each.mode, each.center, each.spread, known[each.label][0]) for each in regressors
+                (each.name, each.mode, each.center, each.spread, fitted.get(each.name, [0.0])[0]) for each in regressors
             ],
         }
 

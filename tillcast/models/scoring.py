@@ -94,14 +94,17 @@ def components(
     on: Sequence[str],
     features: Sequence[str] = (),
     cycles: Sequence[str] = ("yearly", "weekly"),
+    itemized: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``trend``, the effect of each named cycle, ``regressor_effect`` and their total ``yhat``, in units of ``y``.
 
     ``<cycle>_share`` is a cycle's multiplicative part as a fraction of the trend. Other cycles count only in ``yhat``.
+    Each ``itemized`` regressor gets its own ``<name>_effect`` instead of counting in ``regressor_effect``.
     """
     groups = {cycle: _waves(f"x.name = {literal(cycle)}") for cycle in cycles}
-    groups["regressor_effect"] = _regressors(frame, features)
-    groups["_other_cycles"] = _waves(f"NOT array_contains({_text_array(cycles)}, x.name) <=> true")
+    groups |= {f"{name}_effect": _regressors(frame, features, f"x.name = {literal(name)}") for name in itemized}
+    groups["regressor_effect"] = _regressors(frame, features, _is_none_of(itemized))
+    groups["_other_cycles"] = _waves(_is_none_of(cycles))
     effects = {
         name: f"if(size(_scaling_{name}) = 0, 0, trend * _scaled_{name}) + _m.y_scale * _added_{name}"
         for name in groups
@@ -110,6 +113,7 @@ def components(
         *_kept_columns(models, frame),
         "trend",
         *cycles,
+        *(f"{name}_effect" for name in itemized),
         "regressor_effect",
         f"trend + {' + '.join(effects)} AS yhat",
         *(f"_scaled_{cycle} AS {cycle}_share" for cycle in cycles),
@@ -192,7 +196,7 @@ def _waves(condition: str) -> _Terms:
     return _Terms(f"filter(waves, x -> {condition})", reduced, "x.height * sin(x.speed * (_day % x.period) + x.phase)")
 
 
-def _regressors(frame: DataFrame, features: Sequence[str]) -> _Terms:
+def _regressors(frame: DataFrame, features: Sequence[str], condition: str = "true") -> _Terms:
     """The regressors, each looking its value up by place. One named ``<text feature>=<value>`` is a 0/1 flag."""
     numbers, texts = _numbers_and_texts(frame, features)
     slot = f"int(array_position({_text_array(numbers)}, x.name)) - 1"
@@ -201,7 +205,7 @@ def _regressors(frame: DataFrame, features: Sequence[str]) -> _Terms:
         is_flag = " OR ".join(f"startswith(x.name, '{name}=')" for name in texts)
         fields += f", if({is_flag}, x.name, NULL) AS flag"
         value = f"if(x.flag IS NULL, {value}, double(array_contains(_flags, x.flag) <=> true))"
-    return _Terms("regressors", f"struct({fields})", f"x.weight * ({value} - x.mu)")
+    return _Terms(f"filter(regressors, x -> {condition})", f"struct({fields})", f"x.weight * ({value} - x.mu)")
 
 
 def _regressor_inputs(frame: DataFrame, features: Sequence[str]) -> dict[str, str]:
@@ -223,6 +227,10 @@ def _kept_columns(models: DataFrame, frame: DataFrame) -> list[str]:
     return [*map(quoted, frame.columns), *_labels(models, frame.columns)]
 
 
+def _is_none_of(names: Sequence[str]) -> str:
+    return f"NOT array_contains({_text_array(names)}, x.name) <=> true"
+
+
 def _text_array(texts: Sequence[str]) -> str:
     return f"cast({literal(texts)} AS array<string>)"
 

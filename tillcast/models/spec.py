@@ -36,7 +36,8 @@ class ModelSpec:
     """A trend that bends at changepoints, with cycles and regressors that add to it or scale it.
 
     A logistic trend lies between ``floor`` and ``cap``. Without a fixed cap, that is ``cap_factor`` times the largest
-    training value, so that it never depends on the days to predict.
+    training value, so that it never depends on the days to predict. A fit that has not settled after ``max_steps`` is
+    kept, with ``converged`` false in the model table.
     """
 
     cycles: tuple[Cycle, ...] = ()
@@ -49,6 +50,7 @@ class ModelSpec:
     floor: float = 0.0
     cap: float | None = None
     cap_factor: float = CAPACITY_FACTOR
+    max_steps: int = 1000
 
     def __post_init__(self) -> None:
         terms = (*self.cycles, *self.regressors)
@@ -72,14 +74,18 @@ class ModelSpec:
         """The same model with further regressors."""
         return replace(self, regressors=(*self.regressors, *(Regressor(name, prior, mode) for name in names)))
 
-    def without(self, name: str) -> ModelSpec:
-        """The same model without the cycle or regressor of that name."""
+    def without(self, *names: str) -> ModelSpec:
+        """The same model without the cycles and regressors of these names."""
         return replace(
             self,
-            cycles=tuple(cycle for cycle in self.cycles if cycle.name != name),
-            regressors=tuple(regressor for regressor in self.regressors if regressor.name != name),
+            cycles=tuple(cycle for cycle in self.cycles if cycle.name not in names),
+            regressors=tuple(regressor for regressor in self.regressors if regressor.name not in names),
         )
 
+    def tailored(self, without: Iterable[str] = (), **settings: float) -> ModelSpec:
+        """The same model without some terms and with other settings."""
+        return replace(self.without(*without), **settings)
+
 
 def features_of(specs: Iterable[ModelSpec]) -> list[str]:
     """The features that any of the models reads, each once."""
@@ -96,6 +102,7 @@ MAIN_REGRESSORS = (*MAIN_WEATHER, "holiday", "inflation_rate")
 
 BASELINE = ModelSpec((YEARLY, WEEKLY))
 SATURATING = replace(BASELINE, growth=LOGISTIC)
+CLIMATE = BASELINE.plus("consumption_climate")
 PROPORTIONAL = ModelSpec(
     (Cycle("yearly", 365.25, 12, MULTIPLICATIVE), Cycle("weekly", 7.0, 3, MULTIPLICATIVE)),
     changepoint_prior=0.1,

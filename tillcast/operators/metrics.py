@@ -99,3 +99,8 @@ def smoothed_horizon_metrics(forecast: DataFrame, keys: Sequence[str], share: fl
         smape=mean("try_divide(2 * abs_error, abs(y_true) + abs(yhat))"),
         coverage=mean(_COVERED),
     )
+
+
+def mean_over_horizons(by_horizon: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n_horizons``, ``mean_mae`` and ``mean_mape`` of ``smoothed_horizon_metrics``. Every horizon weighs the same."""
+    return aggregate(by_horizon, keys, n_horizons="int(count(*))", mean_mae="avg(mae)", mean_mape="avg(mape)")

@@ -38,6 +38,16 @@ def revenue_by_hour(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def condense_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One line per series, date and hour, which gives the same daily and hourly ``y`` as all the lines.
+
+    Lines without a readable hour are summed too, under a null time, as they count for their day.
+    """
+    hour = [*keys, "order_date", f"{parse_hour('order_time')} AS order_time"]
+    summed = aggregate(lines.where("order_date IS NOT NULL"), hour, item_price="sum(item_price)")
+    return derive(summed, order_time="order_time || ':00'")
+
+
 def regular_hours(hourly: DataFrame) -> DataFrame:
     """The trading hours without outliers: those that hourly models learn from and are scored on."""
     return filter_outliers(filter_hours(hourly, *TRADING_HOURS), "y", high=HOURLY_LIMIT)

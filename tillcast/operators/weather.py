@@ -6,7 +6,7 @@ A vintage is a forecast as it was issued: it has an issue time beside the time `
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import time
+from datetime import date, time
 
 from pyspark.sql import DataFrame
 
@@ -52,6 +52,11 @@ def hourly_readings(history: DataFrame, columns: Sequence[str] = HOURLY_WEATHER)
     return keep_first(timed, _AT_TIME, "reading_id", count_as="n_readings")
 
 
+def readings_before(history: DataFrame, day: date, hours: tuple[int, int]) -> DataFrame:
+    """The observations of earlier days within some clock hours. Testing the raw text lets the date reach the scan."""
+    return history.where(f"dt_iso < '{day}' AND {_within_hours('dt_iso', hours)}")
+
+
 def hourly_conditions(history: DataFrame) -> DataFrame:
     """The hourly model's weather features per location and clock time, with a reading's missing values as 0."""
     return fill_missing(hourly_readings(history).drop("reading_id", "n_readings"), HOURLY_WEATHER)

@@ -103,9 +103,9 @@ def temperature_bands(spark: SparkSession, data_dir: str, edges: Sequence[float]
     return one_hot(banded, "band", range(1, len(edges)))
 
 
-def hours_with_weather(hourly: DataFrame, data_dir: str) -> DataFrame:
-    """An hourly revenue series with the shop's one location and its weather, which is null without a reading."""
-    shops, history = (load_table(hourly.sparkSession, data_dir, name) for name in ("shops", "weather_history"))
+def hours_with_weather(hourly: DataFrame, data_dir: str, history: DataFrame) -> DataFrame:
+    """An hourly revenue series with the shop's one location and its weather, null where ``history`` has no reading."""
+    shops = load_table(hourly.sparkSession, data_dir, "shops")
     return attach_hourly_weather(hourly, require_unique(shops, SHOP), hourly_conditions(history))
 
 
@@ -115,5 +115,6 @@ def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The check has two parts, one location per shop and one row per shop, location and hour. The second then runs in the
     partitions that the weather join leaves behind, and the large table is not shuffled again.
     """
-    joined = hours_with_weather(hourly_revenue(spark, data_dir), data_dir)
+    history = load_table(spark, data_dir, "weather_history")
+    joined = hours_with_weather(hourly_revenue(spark, data_dir), data_dir, history)
     return require_unique(joined, [*LOCATION, "ds", *SHOP]).drop("n_lines", *LOCATION)

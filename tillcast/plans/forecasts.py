@@ -19,7 +19,7 @@ from tillcast.models.scoring import components, predict_intervals
 from tillcast.models.spec import ALL_FEATURES, BASELINE, MAIN, MIXED, ModelSpec
 from tillcast.operators.joins import attach_actuals, overlay_forecast
 from tillcast.operators.metrics import with_errors
-from tillcast.operators.revenue import IS_REGULAR_DAY
+from tillcast.operators.revenue import IS_REGULAR_DAY, revenue_by_day
 from tillcast.operators.splits import assess_origins, rejected_origins, valid_origins
 from tillcast.plans.features import training_table
 from tillcast.plans.frames import days_ahead
@@ -34,6 +34,7 @@ from tillcast.settings import (
     SHOP,
     SPLIT,
     SUMMER_ORIGIN,
+    TRUSTED_TRAINING_DAYS,
     WEEK_DAYS,
 )
 from tillcast.sources.snapshots import write_snapshot
@@ -70,9 +71,14 @@ class DailySetup:
         features: Sequence[str],
         origins: Sequence[date],
         require_open: bool = True,
+        lines: DataFrame | None = None,
     ) -> DailySetup:
-        """Set up forecasts from the given origins. A shop that has nothing but outliers is assessed as closed."""
-        days = materialize(training_table(daily_revenue(spark, data_dir), data_dir, features))
+        """Set up forecasts from the given origins, from the till lines or from ``lines`` that stand in for them.
+
+        A shop that has nothing but outliers is assessed as closed.
+        """
+        daily = daily_revenue(spark, data_dir) if lines is None else revenue_by_day(lines, SHOP)
+        days = materialize(training_table(daily, data_dir, features))
         assessed = assess_origins(derive(days, ds=f"if({IS_REGULAR_DAY}, ds, NULL)"), SHOP, origins, require_open)
         return cls(data_dir, features, origins, days, materialize(assessed))
 
@@ -86,6 +92,15 @@ class DailySetup:
         """``(shop_id, origin)`` of the forecasts that can be made."""
         return valid_origins(self.assessed).selectExpr(*SPLIT)
 
+    def open_the_day_before(self) -> DailySetup:
+        """The same for only those shops whose training rows reach the eve of the origin."""
+        return replace(self, assessed=self.assessed.where("last_train_ds = date_sub(origin, 1)"))
+
+    def store_thin_fits(self, folder: str) -> None:
+        """List in ``thin_fits`` the splits that are forecast, but from too few days to be trusted."""
+        thin = valid_origins(self.assessed).where(f"n_train < {TRUSTED_TRAINING_DAYS}")
+        write_snapshot(thin.selectExpr(*SPLIT, "n_train"), f"{folder}/thin_fits")
+
     def future(self, horizon: int = HORIZON_DAYS) -> DataFrame:
         """The days to predict, with the features as known at the origin."""
         return days_ahead(self.splits, self.data_dir, self.features, self.origins, horizon)
@@ -120,11 +135,14 @@ def daily_forecast(
 ) -> DataFrame:
     """The main product: 16 days of each shop's revenue from the forecast weather, with an 80% interval and the errors.
 
-    Shops that were closed on the origin or have too little history are stored, with the reason, in ``skipped_shops``.
+    Shops that were closed on the origin or have too little history are stored, with the reason, in ``skipped_shops``,
+    and those that are forecast from very few days in ``thin_fits``.
     ``require_open=False`` forecasts closed shops too, which is what an origin in the real future needs.
     """
     setup = DailySetup.prepare(spark, data_dir, spec.features, [origin], require_open)
-    write_snapshot(rejected_origins(setup.assessed), f"{output_folder(spark, output_dir)}/skipped_shops")
+    folder = output_folder(spark, output_dir)
+    write_snapshot(rejected_origins(setup.assessed), f"{folder}/skipped_shops")
+    setup.store_thin_fits(folder)
     return published_forecast(setup, spec)
 
 
@@ -135,9 +153,11 @@ def published_forecast(setup: DailySetup, spec: ModelSpec = MAIN) -> DataFrame:
     return setup.with_actuals(raised).selectExpr(*SHOP, "ds", *INTERVAL, "y_true", "error", "pct_error")
 
 
-def forecast_report(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN) -> DataFrame:
+def forecast_report(
+    spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN, require_open: bool = True
+) -> DataFrame:
     """``daily_forecast`` for reading: labelled and rounded, with whole-number headline figures on the first day."""
-    setup = DailySetup.prepare(spark, data_dir, MAIN.features, [origin])
+    setup = DailySetup.prepare(spark, data_dir, MAIN.features, [origin], require_open)
     is_headline = f"ds = {literal(origin)}"
     return published_forecast(setup).selectExpr(
         *SHOP,
@@ -176,8 +196,7 @@ def baseline_forecast(
 ) -> DataFrame:
     """The yardstick for richer models: a week from revenue history alone, for shops that traded the day before."""
     setup = DailySetup.prepare(spark, data_dir, (), [origin], require_open=False)
-    current = replace(setup, assessed=setup.assessed.where("last_train_ds = date_sub(origin, 1)"))
-    return _unclipped_forecast(current, BASELINE, horizon)
+    return _unclipped_forecast(setup.open_the_day_before(), BASELINE, horizon)
 
 
 def all_regressor_forecast(spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN) -> DataFrame:

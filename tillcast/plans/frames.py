@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_anchor
-from tillcast.functions.sql import literal, one_of
+from tillcast.functions.sql import aggregate, literal, one_of
 from tillcast.operators.cleaning import distinct_rows, fill_missing
 from tillcast.operators.joins import join_asof
 from tillcast.operators.revenue import revenue_by_hour
@@ -106,7 +107,14 @@ def days_ahead(
     for name in (name for name in features if name in _LAST_PUBLISHED):
         load, keys = _LAST_PUBLISHED[name]
         published = load(spark, data_dir).selectExpr(*keys, "ds", name).where(f"{name} IS NOT NULL")
-        frame = fill_missing(join_asof(frame, published, keys, on="date_sub(origin, 1)", extend=True), [name])
+        if keys:
+            frame = join_asof(frame, published, keys, on="date_sub(origin, 1)", extend=True)
+        else:
+            # A chain-wide series is looked up once per origin, which gives a table no longer than that list.
+            earlier = split_at(published, origins).where("side = 'train'")
+            latest = aggregate(earlier, ["origin"], **{name: f"max_by({name}, ds)"})
+            frame = frame.join(F.broadcast(latest), "origin", "left")
+        frame = fill_missing(frame, [name])
     known_ahead = [name for name in features if name in CALENDAR_FEATURES]
     frame = attach_features(future_days(frame, horizon), data_dir, known_ahead)
     if set(features) & set(DAILY_WEATHER):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.numeric import clip_lower, error_columns, to_cents, to_euros, truncate
 from tillcast.functions.sql import aggregate, derive, literal
 from tillcast.models.fitting import config_label, fit_models
-from tillcast.models.scoring import predict, predict_intervals
+from tillcast.models.scoring import components, predict, predict_intervals, regressor_coefficients
 from tillcast.models.spec import HOURLY, HOURLY_BOUNDED, HOURLY_PLAIN, ModelSpec
-from tillcast.operators.cleaning import distinct_rows
+from tillcast.operators.cleaning import distinct_rows, union_tables
 from tillcast.operators.joins import attach_actuals
 from tillcast.operators.metrics import with_errors
 from tillcast.operators.revenue import regular_hours, revenue_by_hour
 from tillcast.operators.series import with_stats
+from tillcast.operators.weather import readings_before
 from tillcast.plans.features import hours_with_weather
 from tillcast.plans.frames import hours_ahead
-from tillcast.session import materialize
-from tillcast.settings import HOURLY_FORECAST_FLOOR, HOURLY_WEATHER, INTERVAL, SHOP, SPLIT, SUMMER_ORIGIN
+from tillcast.session import materialize, output_folder, spread
+from tillcast.settings import (
+    HOURLY_FORECAST_FLOOR,
+    HOURLY_WEATHER,
+    INTERVAL,
+    MORNING_ISSUE_HOUR,
+    SHOP,
+    SPLIT,
+    SUMMER_ORIGIN,
+    TRADING_HOURS,
+)
+from tillcast.sources.snapshots import write_snapshot
 from tillcast.sources.tables import load_table
 
 VARIANTS = {"plain": HOURLY_PLAIN, "weather": HOURLY, "bounded": HOURLY_BOUNDED}
@@ -33,18 +44,30 @@ class HourlySetup:
     The long history is used once and flows straight into the fit. Only the one day is materialised.
     """
 
+    data_dir: str
+    day: date
     history: DataFrame
     actuals: DataFrame
     splits: DataFrame
 
     @classmethod
-    def prepare(cls, spark: SparkSession, data_dir: str, day: date, require_open: bool = True) -> HourlySetup:
-        """Set up the forecast of one day."""
-        lines = load_table(spark, data_dir, "till_lines")
+    def prepare(
+        cls, spark: SparkSession, data_dir: str, day: date, require_open: bool = True, lines: DataFrame | None = None
+    ) -> HourlySetup:
+        """Set up the forecast of one day, from the till lines or from ``lines`` that stand in for them."""
+        lines = load_table(spark, data_dir, "till_lines") if lines is None else lines
         earlier = regular_hours(revenue_by_hour(lines.where(f"order_date < {literal(day)}"), SHOP))
         actuals = materialize(regular_hours(revenue_by_hour(lines.where(f"order_date = {literal(day)}"), SHOP)))
         splits = distinct_rows(actuals if require_open else lines, [*SHOP, f"{literal(day)} AS origin"])
-        return cls(hours_with_weather(earlier, data_dir).where("temp IS NOT NULL"), actuals, splits)
+        if require_open:
+            earlier = earlier.join(actuals, list(SHOP), "left_semi")
+        weather = readings_before(load_table(spark, data_dir, "weather_history"), day, TRADING_HOURS)
+        history = hours_with_weather(earlier, data_dir, weather).where("temp IS NOT NULL")
+        return cls(data_dir, day, history, actuals, splits)
+
+    def future(self, issue_hour: int = MORNING_ISSUE_HOUR) -> DataFrame:
+        """The hours to predict, with the weather as forecast at ``issue_hour`` of the day before."""
+        return hours_ahead(self.splits, self.data_dir, [self.day], issue_hour)
 
     def fit(self, *specs: ModelSpec) -> DataFrame:
         """The model table of the shops that have enough history."""
@@ -63,17 +86,22 @@ def hourly_forecast(
 
     ``require_open=False`` also forecasts shops without sales on that day, which is what a day in the future needs.
     """
-    setup = HourlySetup.prepare(spark, data_dir, day, require_open)
-    future = hours_ahead(setup.splits, data_dir, [day])
-    predicted = predict_intervals(setup.fit(HOURLY), future, SPLIT, HOURLY_WEATHER)
+    return published_hours(HourlySetup.prepare(spark, data_dir, day, require_open))
+
+
+def published_hours(setup: HourlySetup) -> DataFrame:
+    """The rows of ``hourly_forecast``."""
+    predicted = predict_intervals(setup.fit(HOURLY), setup.future(), SPLIT, HOURLY_WEATHER)
     return setup.with_actuals(predicted).selectExpr(*SHOP, "ds", *INTERVAL, "y_true", "error", "pct_error")
 
 
-def hourly_day_summary(spark: SparkSession, data_dir: str, day: date = SUMMER_ORIGIN) -> DataFrame:
+def hourly_day_summary(
+    spark: SparkSession, data_dir: str, day: date = SUMMER_ORIGIN, require_open: bool = True
+) -> DataFrame:
     """The headline of each shop's hourly forecast: predicted and actual total and their percent error, cut to whole."""
     predicted, actual = "sum(yhat)", to_euros(f"sum({to_cents('y_true')})")
     return aggregate(
-        hourly_forecast(spark, data_dir, day),
+        hourly_forecast(spark, data_dir, day, require_open),
         [*SHOP, "date(ds) AS ds"],
         n_predicted="int(count(yhat))",
         predicted_total=truncate(predicted),
@@ -87,7 +115,29 @@ def hourly_model_variants(
 ) -> DataFrame:
     """Three hourly models side by side: without weather, with it, and with a bounded trend."""
     setup = HourlySetup.prepare(spark, data_dir, day)
-    future = hours_ahead(setup.splits, data_dir, [day], issue_hour)
-    scored = setup.with_actuals(predict(setup.fit(*VARIANTS.values()), future, SPLIT, HOURLY_WEATHER))
+    scored = setup.with_actuals(predict(setup.fit(*VARIANTS.values()), setup.future(issue_hour), SPLIT, HOURLY_WEATHER))
     hours = scored.selectExpr(*SHOP, f"{config_label(VARIANTS)} AS variant", "ds", "yhat", "y_true", "abs_error")
     return with_stats(hours, [*SHOP, "variant"], day_mae="avg(abs_error)")
+
+
+def explain_hourly_model(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SUMMER_ORIGIN,
+    require_open: bool = True,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Why ``hourly_forecast`` says what it says: past and future hours as trend, cycles and weather effects in euros.
+
+    What one unit of each weather measure is worth to each shop is stored in ``hourly_coefficients``.
+    """
+    setup = HourlySetup.prepare(spark, data_dir, day, require_open)
+    setup = replace(setup, history=materialize(setup.history))
+    models = materialize(setup.fit(HOURLY))
+    coefficients = regressor_coefficients(models).selectExpr(*SHOP, "regressor", "mode", "center", "coefficient")
+    write_snapshot(coefficients, f"{output_folder(spark, output_dir)}/hourly_coefficients")
+    hours = union_tables([derive(setup.history, is_future="false"), derive(setup.future(), is_future="true")])
+    cycles = [cycle.name for cycle in HOURLY.cycles]
+    explained = components(models, spread(hours, SHOP), SHOP, HOURLY_WEATHER, cycles, itemized=HOURLY_WEATHER)
+    effects = (f"{name}_effect" for name in HOURLY_WEATHER)
+    return explained.selectExpr(*SHOP, "ds", "is_future", "y", "trend", *cycles, *effects, "yhat")

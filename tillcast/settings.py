@@ -22,6 +22,8 @@ DAILY_FORECAST_FLOOR = 200.0
 HOURLY_FORECAST_FLOOR = 0.0
 # A saturating trend levels off at this multiple of the best training day.
 CAPACITY_FACTOR = 1.2
+# With fewer training days a daily model has more weights than rows, and its forecast can be far off.
+TRUSTED_TRAINING_DAYS = 64
 
 # First and last clock hour, both included.
 TRADING_HOURS = (12, 23)
