@@ -2,34 +2,49 @@
 
 from __future__ import annotations
 
-from datetime import date
+import inspect
+import shutil
+from datetime import date, datetime
+from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.helpers import assert_same_rows, rows, run_sql
+from tests.helpers import assert_same_rows, rows, run_sql, run_together, write_table
+from tests.plain_models import plain_prediction
 from tillcast import cli
-from tillcast.plans import features_sql, revenue_sql, workflows
-from tillcast.plans.forecasts import daily_forecast
-from tillcast.plans.hourly import hourly_forecast
-from tillcast.settings import SUMMER_ORIGIN
+from tillcast.plans import dashboard, features_sql, revenue_sql, workflows
+from tillcast.plans.forecasts import daily_forecast, forecast_report
+from tillcast.plans.hourly import hourly_day_summary, hourly_forecast
+from tillcast.settings import INTERVAL, SUMMER_ORIGIN
 from tillcast.sources.model_store import RunLog, load_models
-from tillcast.sources.tables import SchemaError
+from tillcast.sources.snapshots import latest_snapshot
+from tillcast.sources.tables import SchemaError, table_path
+
+STORING_JOBS = {
+    name: job
+    for name, job in cli.find_jobs().items()
+    if "output_dir" in inspect.signature(job).parameters and name != "follow_uploads"
+}
+
+
+def stop_before_the_hourly_forecast(spark, patch) -> None:
+    failing = spark.range(1).selectExpr("int(raise_error('stopped')) AS n")
+    patch.setattr(dashboard, "published_hours", lambda _: failing)
 
 
 def test_a_stopped_dashboard_is_completed_without_redoing_or_doubling_anything(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(
-            workflows, "hourly_forecast", lambda *_: spark.range(1).selectExpr("int(raise_error('stopped')) AS n")
-        )
-        workflows.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path))
-    report = workflows.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path)).toPandas().set_index("shop_id")
+        stop_before_the_hourly_forecast(spark, patch)
+        dashboard.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path))
+    report = dashboard.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path)).toPandas().set_index("shop_id")
     assert len(list(tmp_path.glob("*/daily_forecast/*"))) == 1
 
-    tables = workflows.publish_dashboard(spark, awkward_dir, str(tmp_path), SUMMER_ORIGIN)
+    tables = dashboard.publish_dashboard(spark, awkward_dir, str(tmp_path), SUMMER_ORIGIN)
     assert_same_rows(tables["daily_forecast"], daily_forecast(spark, awkward_dir))
     assert_same_rows(tables["hourly_forecast"], hourly_forecast(spark, awkward_dir))
     assert_same_rows(tables["revenue_breakdown"], run_sql(revenue_sql.REVENUE_ROLLUP, awkward_dir))
@@ -43,9 +58,67 @@ def test_a_stopped_dashboard_is_completed_without_redoing_or_doubling_anything(
     assert report.hours_prediction[1] == pytest.approx(own["hourly_forecast"].yhat.sum())
 
 
+def test_a_future_day_reports_its_year_and_a_stopped_rebuild_never_mixes_editions(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    data_dir = str(shutil.copytree(awkward_dir, tmp_path / "in"))
+    output_dir, day = str(tmp_path / "out"), date(2023, 8, 1)
+    publish = partial(dashboard.publish_dashboard, spark, data_dir, output_dir, day, require_open=False)
+
+    def sell(shops: int) -> None:
+        sale = {"order_time": "13:00", "item_price": 10_000, "uploaded_at": datetime(2023, 7, 31)}
+        days = [date(2022, 7, 1), date(2023, 7, 1), date(2023, 7, 2)]
+        lines = [{"shop_id": shop, "order_date": ds, **sale} for shop in range(shops) for ds in days]
+        write_table(data_dir, "till_lines", lines)
+
+    def shown() -> tuple:
+        tables = dashboard.read_dashboard(spark, output_dir, day)
+        totals = rows(tables["revenue_breakdown"].where("depth = 0"), "revenue")
+        return tables["daily_forecast"].count(), totals, rows(tables["shop_status"], "status")
+
+    assert dashboard.read_dashboard(spark, output_dir, day) is None
+    sell(shops=1)
+    publish()
+    sell(shops=2)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        stop_before_the_hourly_forecast(spark, patch)
+        publish(rebuild=True)
+    assert shown() == (16, [(300.0,)], [("ok",)])
+    # The restart does not scan the lines again, so it cannot see this change.
+    sell(shops=3)
+    publish()
+    assert shown() == (32, [(300.0,)] * 2, [("ok",)] * 2)
+
+
+def test_reports_can_be_made_for_a_day_without_sales(spark, awkward_dir):
+    for job in (forecast_report, hourly_day_summary):
+        assert (1,) in rows(job(spark, awkward_dir, date(2023, 8, 1), require_open=False), "shop_id")
+
+
+@pytest.fixture(scope="module")
+def two_runs(spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("outputs")
+    calls = {
+        name: partial(job, spark, awkward_dir, output_dir=str(folder / name)) for name, job in STORING_JOBS.items()
+    }
+    return folder, run_together(calls), run_together(calls)
+
+
+@pytest.mark.parametrize("name", STORING_JOBS)
+def test_a_job_can_run_twice_on_its_output_folder(two_runs, name):
+    first, second = (run[name].result() for run in two_runs[1:])
+    lasting = [column for column in first.column_names if column not in ("run_id", "model_path")]
+    assert_same_rows(first.select(lasting), second.select(lasting))
+
+
+def test_forecasts_from_very_few_days_are_listed(spark, two_runs):
+    thin = latest_snapshot(spark, str(two_runs[0] / "daily_forecast" / "thin_fits"))
+    assert (awkward.THREE_DAY_SHOP, SUMMER_ORIGIN, 2) in rows(thin) and (1,) not in rows(thin, "shop_id")
+
+
 def test_the_dashboard_refuses_unfit_inputs_before_writing(spark, tmp_path):
     with pytest.raises(SchemaError, match="till_lines"):
-        workflows.publish_dashboard(spark, str(tmp_path), str(tmp_path), SUMMER_ORIGIN)
+        dashboard.publish_dashboard(spark, str(tmp_path), str(tmp_path), SUMMER_ORIGIN)
     assert not list(tmp_path.iterdir())
 
 
@@ -64,12 +137,41 @@ def test_training_runs_add_up_in_the_log(spark, awkward_dir, tmp_path):
     saved = load_models(spark, second.first().model_path)
     assert rows(saved, "shop_id", "n_train") == rows(second, "shop_id", "n_train")
 
+    regular = f"FROM ({features_sql.WIDE_FEATURES}) WHERE y BETWEEN 60 AND 2300"
+    week = f"{regular} AND ds BETWEEN '2022-08-09' AND '2022-08-15'"
+    models, logged = {own.shop_id: own.asDict() for own in saved.collect()}, dict(rows(second, "shop_id", "mae"))
+    errors = {
+        shop: np.abs(plain_prediction(models[shop], days.fillna(0)) - days.y).mean()
+        for shop, days in run_sql(week, awkward_dir).to_pandas().groupby("shop_id")
+    }
+    assert errors and {shop: mae for shop, mae in logged.items() if mae is not None} == pytest.approx(errors, abs=1e-6)
+    with pytest.raises(ValueError, match="not known in advance"):
+        workflows.forecast_from_model_path(spark, awkward_dir, second.first().model_path)
+
+
+def test_a_logged_model_forecasts_later_dates_without_any_sales(spark, small_dir, tmp_path):
+    forecast = workflows.forecast_from_saved_model(spark, small_dir, output_dir=str(tmp_path / "log")).toArrow()
+    for name in ("shops", "weather_forecasts", "holidays", "inflation"):
+        pq.write_table(pq.read_table(table_path(small_dir, name)), table_path(str(tmp_path), name))
+    model_path = RunLog(spark, str(tmp_path / "log")).runs().first().model_path
+    assert_same_rows(workflows.forecast_from_model_path(spark, str(tmp_path), model_path), forecast)
+
+    trained = f"""
+        SELECT shop_id, max(ds) AS last_train_ds, 1.2::DOUBLE * max(y) AS cap
+        FROM ({features_sql.DAILY_FEATURES}) WHERE ds < '2022-08-01' GROUP BY 1 HAVING count(*) > 1"""
+    trained, days = run_sql(trained, small_dir).to_pandas(), forecast.to_pandas()
+    assert len(days.merge(trained)) == len(days) == 9 * 16 * len(trained)
+    assert days.trend.between(0, days.cap).all() and days.groupby(["shop_id", "ds"]).trend.nunique().max() == 1
+    refitted = daily_forecast(spark, small_dir).toPandas()
+    reloaded = refitted[["shop_id", "ds"]].merge(days[days.origin == SUMMER_ORIGIN])
+    np.testing.assert_allclose(reloaded[list(INTERVAL)], refitted[list(INTERVAL)], rtol=1e-9)
+
 
 def test_reloaded_models_predict_the_same(spark, small_dir, tmp_path):
     forecast = workflows.save_and_reload_models(spark, small_dir, output_dir=str(tmp_path)).toPandas()
     assert len(forecast) == 16 * load_models(spark, str(tmp_path / "models")).count() > 0
     assert np.isfinite(forecast.yhat).all() and (forecast.yhat == forecast.yhat_reloaded).all()
-    assert next(tmp_path.glob("forecast/*.csv")).read_text().startswith(",".join(forecast.columns))
+    assert next(tmp_path.glob("forecast/*/*.csv")).read_text().startswith(",".join(forecast.columns))
 
 
 def test_the_command_line_passes_typed_options_to_a_job(spark, awkward_dir, tmp_path, capsys):
@@ -83,3 +185,5 @@ def test_the_command_line_passes_typed_options_to_a_job(spark, awkward_dir, tmp_
 def test_every_job_explains_itself():
     overview = cli.build_parser().format_help()
     assert all(name in overview for name in cli.find_jobs())
+    options = cli.build_parser().parse_args(["dashboard_refresh", "--data-dir", "in", "--end", "2023-06-30"])
+    assert options.end == date(2023, 6, 30)

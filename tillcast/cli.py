@@ -8,6 +8,8 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,36 +17,42 @@ from tillcast import plans
 from tillcast.session import build_session
 from tillcast.streaming.jobs import follow_uploads
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PARSERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in ``plans`` that take ``(spark, data_dir, ...)`` and return a DataFrame, by name."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions that take ``(spark, data_dir, ...)`` and return a DataFrame, by name."""
+    functions = inspect.getmembers(module, lambda own: inspect.isfunction(own) and own.__module__ == module.__name__)
+    return {name: function for name, function in functions if not name.startswith("_") and _is_job(function)}
+
+
+def find_jobs() -> Jobs:
+    """The jobs in ``plans`` and the streaming job, by name."""
     jobs = {follow_uploads.__name__: follow_uploads}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
-                jobs[name] = function
+        jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="tillcast", description="Revenue analytics and forecasting on Spark.")
+def build_parser(jobs: Jobs | None = None, prog: str = "tillcast") -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default those of ``find_jobs``."""
+    parser = argparse.ArgumentParser(prog=prog, description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet instead of showing it")
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             _add_option(command, parameter)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     job, target = options.pop("job"), options.pop("save")
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if target:
@@ -59,10 +67,11 @@ def _is_job(function: Callable) -> bool:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer an argument as an option if its default shows a plain type. Model settings are left to Python callers."""
+    """Offer an argument as an option if it has a plain type. Model settings are left to Python callers."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is parameter.empty or default is None:
-        command.add_argument(flag, required=default is not None)
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        command.add_argument(flag, type=_PARSERS[kind], required=default is not None)
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
