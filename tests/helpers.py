@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -35,11 +35,10 @@ def write_table(folder: str, name: str, records: list[dict]) -> None:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run SQL in DuckDB with the input tables of ``data_dir`` as views."""
+    """Run SQL in DuckDB with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if os.path.exists(table_path(data_dir, name)):
-                connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
