@@ -103,7 +103,8 @@ class PassageIndex:
         for positions, passages, offsets in (
             hits for table in self._tables for hits in table.hits(text.codes, self._longest + width)
         ):
-            bins, counts = np.unique(passages << 32 | (positions - offsets + self._longest) // width, return_counts=True)
+            bins = passages << 32 | (positions - offsets + self._longest) // width
+            bins, counts = np.unique(bins, return_counts=True)
             counts[:-1] += counts[1:] * (np.diff(bins) == 1)
             bins = bins[counts >= self._least_hits[bins >> 32]]
             passages, diagonals = bins >> 32, (bins & 0xFFFFFFFF) * width - self._longest - self._most_edits
@@ -131,7 +132,8 @@ class PassageIndex:
         live = np.arange(len(passages))
         for row in range(self._longest):
             own = passages[live]
-            reached = cells + np.int32(width) * (window[row : row + width, live] != self._codes[self._starts[own] + row])
+            differs = window[row : row + width, live] != self._codes[self._starts[own] + row]
+            reached = cells + np.int32(width) * differs
             np.minimum(reached[:-1], cells[1:] + width, out=reached[:-1])
             cells = np.minimum.accumulate(reached - lanes * width) + lanes * width
             affordable = cells.min(axis=0) // width <= self._budgets[own]

@@ -110,7 +110,7 @@ def _nearest(index: GraphIndex, queries: DataFrame, k: int, block_queries: int,
     n_blocks, n_shards = max(1, ceil(queries.count() / block_queries)), index.n_shards
     blocked = derive(queries, first=f"int(pmod(hash(vec_id), {n_blocks})) * {n_shards}")
     sides = (
-        blocked.selectExpr(f"explode(sequence(first, first + {n_shards - 1})) AS task", "length", "vec_id", "embedding"),
+        blocked.selectExpr(f"explode(sequence(first, first + {n_shards - 1})) AS task", *queries.columns),
         index.nodes.selectExpr(
             f"explode(sequence(shard, {n_blocks * n_shards - 1}, {n_shards})) AS task", "size(embedding) AS length", "*"
         ),

@@ -60,7 +60,8 @@ def format_preferences(
     parts = derive_once(parts, common=f"int(array_position(array_append({alike}, false), false)) - 1")
     forked = f"any(common < greatest(size(chosen), size(rejected))) {over(['pair_id'], 'part', EARLIER_ROWS)}"
     after_fork = parts.selectExpr("pair_id", "part", f"{forked} AS forked").where("forked")
-    split = derive(parts.join(after_fork.hint("shuffle_hash"), ["pair_id", "part"], "left"), common="if(forked, 0, common)")
+    marked = parts.join(after_fork.hint("shuffle_hash"), ["pair_id", "part"], "left")
+    split = derive(marked, common="if(forked, 0, common)")
     rendered = derive_once(
         split,
         shared=_render("slice(chosen, 1, common)", template),

@@ -83,7 +83,9 @@ def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HE
     # An unresolved record asks for itself, which matches no response and, unlike null, is no hot key.
     judged = derive(judged, status=status, wanted="if(agrees, original.row_key, row_key)")
     contents = drop_repeats(records.where(_IS_FULL), _RECORD_KEY, timeline.where("is_full")).selectExpr(
-        f"{_RECORD_KEY} AS wanted", "filter(coalesce(headers, array()), old -> old.name IS NOT NULL) AS stored", "payload"
+        f"{_RECORD_KEY} AS wanted",
+        "filter(coalesce(headers, array()), old -> old.name IS NOT NULL) AS stored",
+        "payload",
     )
     outdated = "array_contains(transform(fresh, new -> lower(new.name)), lower(old.name))"
     return judged.join(contents.hint("merge"), "wanted", "left").selectExpr(
@@ -113,7 +115,8 @@ def _attach_latest_original(timeline: DataFrame) -> DataFrame:
         "range_no", f"max(last) {over([], 'range_no', EARLIER_ROWS)} AS carried"
     )
     in_range = over(["range_no", "url"], ", ".join(order[1:]), ROWS_SO_FAR)
-    joined = derive(ranges.join(F.broadcast(carried), "range_no"), latest=f"coalesce(max(response) {in_range}, carried)")
+    latest = f"coalesce(max(response) {in_range}, carried)"
+    joined = derive(ranges.join(F.broadcast(carried), "range_no"), latest=latest)
     return derive(joined.where("NOT is_full"), original="if(latest.url = url, latest, NULL)")
 
 
@@ -128,7 +131,8 @@ def _http_date(value: str) -> str:
 
 def _validators() -> str:
     """A record's entity tags without their weakness marks, its dates and its digest."""
-    tags = f"coalesce({_header('headers', 'etag')}, if({_IS_FULL}, NULL, {_header('request_headers', 'if-none-match')}))"
+    asked = _header("request_headers", "if-none-match")
+    tags = f"coalesce({_header('headers', 'etag')}, if({_IS_FULL}, NULL, {asked}))"
     return rf"""struct(
         transform(regexp_extract_all({tags}, r'(?:W/)?("[^"]*"|[^,\s]+)'), tag -> btrim(tag, '"')) AS tags,
         {_http_date(_header("headers", "last-modified"))} AS modified,
