@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -35,7 +36,7 @@ def word_slots(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(slots, text_ends, BOUNDARY), np.diff(text_ends, prepend=0) + 1
 
 
-class Layout:
+class Layout(NamedTuple):
     """Numbers the words by falling frequency, and gives every context its shard.
 
     The trusted words are laid end to end, each as wide as its count, and the line is cut every ``shard_words``. A
@@ -43,17 +44,25 @@ class Layout:
     never divided, and only the first and the last middle word of a shard can be shared with other shards.
     """
 
-    def __init__(self, slot_counts: np.ndarray, shard_words: int):
+    numbers: np.ndarray
+    edges: np.ndarray
+    shard_words: int
+
+    @classmethod
+    def of(cls, slot_counts: np.ndarray, shard_words: int) -> Layout:
+        """The layout for a text with so many words in each slot."""
         order = np.argsort(-slot_counts, kind="stable")
-        self._numbers = np.empty(N_WORDS, np.int32)
-        self._numbers[order] = np.arange(N_WORDS)
-        self._edges = np.concatenate([[0], np.cumsum(slot_counts[order[: np.count_nonzero(slot_counts)]])])
-        self._shard_words = shard_words
-        self.n_shards = int(self._edges[-1]) // shard_words + 1
+        edges = np.concatenate([[0], np.cumsum(slot_counts[order[: np.count_nonzero(slot_counts)]])])
+        return cls(np.argsort(order).astype(np.int32), edges, shard_words)
+
+    @property
+    def n_shards(self) -> int:
+        """The last shard also answers for the middle words that were never seen."""
+        return int(self.edges[-1]) // self.shard_words + 1
 
     def trigrams(self, slots: np.ndarray) -> np.ndarray:
         """The key of the trigram that ends in each of ``word_slots``. Two boundaries precede every text."""
-        last, boundary = self._numbers[slots].astype(np.int64), self._numbers[BOUNDARY]
+        last, boundary = self.numbers[slots].astype(np.int64), self.numbers[BOUNDARY]
         middle = np.roll(last, 1)
         first = np.where(middle == boundary, boundary, np.roll(last, 2))
         return (middle << WORD_BITS | first) << WORD_BITS | last
@@ -62,15 +71,15 @@ class Layout:
         """The shard of each trigram's context."""
         start, end = self._extent(trigrams >> 2 * WORD_BITS)
         place = (scramble((trigrams >> WORD_BITS).view(np.uint64)) >> 40) / (1 << 24)
-        return (start + (place * (end - start)).astype(np.int64)) // self._shard_words
+        return (start + (place * (end - start)).astype(np.int64)) // self.shard_words
 
     def shards_of_word(self, middle: int) -> range:
         """The shards that hold trigrams with this middle word."""
         start, end = self._extent(middle)
-        return range(start // self._shard_words, max(start, end - 1) // self._shard_words + 1)
+        return range(start // self.shard_words, max(start, end - 1) // self.shard_words + 1)
 
     def _extent(self, middle: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        return self._edges.take(middle, mode="clip"), self._edges.take(middle + 1, mode="clip")
+        return self.edges.take(middle, mode="clip"), self.edges.take(middle + 1, mode="clip")
 
 
 @dataclass(frozen=True)

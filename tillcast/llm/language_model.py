@@ -11,14 +11,14 @@ take several times the size of the corpus in every shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +50,9 @@ class LanguageModel:
 
     shards: DataFrame
     layout: Layout
+    layout_fields: Broadcast
     discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
+    unigrams: Broadcast
 
 
 def train_language_model(trusted: DataFrame, shard_words: int = SHARD_WORDS) -> LanguageModel:
@@ -62,20 +63,23 @@ def train_language_model(trusted: DataFrame, shard_words: int = SHARD_WORDS) ->
     """
     texts = trusted.select(F.lit(0).alias("document"), utf8().alias("text"))
     by_slot = aggregate(texts.mapInArrow(_count_slots, "key bigint, n bigint"), ["key"], n="sum(n)").toArrow()
-    layout = Layout(_dense(by_slot, N_WORDS), shard_words)
-    own = _sum_counts(texts.mapInArrow(partial(_count_trigrams, layout=layout), _COUNTS), layout)
-    shared = _sum_counts(own.mapInArrow(partial(_count_shared_bigrams, layout=layout), _COUNTS), layout)
-    tallies = own.union(shared).mapInArrow(partial(_tally, layout=layout), "order int, key bigint, n bigint")
+    layout = Layout.of(_dense(by_slot, N_WORDS), shard_words)
+    broadcast = trusted.sparkSession.sparkContext.broadcast
+    fields = broadcast(tuple(layout))
+    own = _sum_counts(texts.mapInArrow(_given_layout(_count_trigrams, fields), _COUNTS), layout)
+    shared = _sum_counts(own.mapInArrow(_given_layout(_count_shared_bigrams, fields), _COUNTS), layout)
+    tallies = own.union(shared).mapInArrow(_given_layout(_tally, fields), "order int, key bigint, n bigint")
     tallies = aggregate(tallies, ["order", "key"], n="sum(n)").toArrow()
     by_order = {order: tallies.filter(tallies["order"].to_numpy() == order) for order in (1, 2, 3)}
     words = Counts(np.arange(N_WORDS), _dense(by_order[1], N_WORDS))
     words = words.where(words.counts > 0)
     lowest = Estimates(words, trigrams.discounts(words.counts_of_counts().counts))
     return LanguageModel(
-        own.union(shared.mapInArrow(partial(_copy_to_all_shards, layout=layout), _COUNTS)),
+        own.union(shared.mapInArrow(_given_layout(_copy_to_all_shards, fields), _COUNTS)),
         layout,
+        fields,
         {order: trigrams.discounts(_dense(by_order[order], 5)[1:]) for order in (2, 3)},
-        lowest.interpolate(np.arange(N_WORDS), 1 / N_WORDS),
+        broadcast(lowest.interpolate(np.arange(N_WORDS), 1 / N_WORDS)),
     )
 
 
@@ -91,7 +95,8 @@ def log_likelihoods(
     tasks as that takes. Neither the passes nor the sample have any effect on the result.
     """
     spark, texts = texts.sparkSession, texts.select("document", utf8().alias("text"))
-    load = texts.sample(_LOAD_SAMPLE, 0).mapInArrow(partial(_measure_load, layout=model.layout), "key bigint, n bigint")
+    measure = _given_layout(_measure_load, model.layout_fields)
+    load = texts.sample(_LOAD_SAMPLE, 0).mapInArrow(measure, "key bigint, n bigint")
     load = _dense(aggregate(load, ["key"], n="sum(n)").toArrow(), model.layout.n_shards) / _LOAD_SAMPLE / passes
     task_edges = np.cumsum([0, *(load // task_words + 1)]).astype(np.int32)
     scratch = Folder(spark, output_folder(spark))
@@ -119,19 +124,25 @@ def _shuffle_files_freed_after_writes(spark: SparkSession) -> Iterator[None]:
 
 def _join_counts(texts: DataFrame, model: LanguageModel, edges: np.ndarray) -> DataFrame:
     """Meet the texts' trigrams with the counts. Shard ``s`` is served by the tasks from ``edges[s]`` up to the next."""
-    layout = model.layout
-    tasks = pa.table({"shard": np.arange(layout.n_shards, dtype=np.int32), "first": edges[:-1], "end": edges[1:]})
+    tasks = pa.table({"shard": np.arange(len(edges) - 1, dtype=np.int32), "first": edges[:-1], "end": edges[1:]})
     counts = model.shards.join(F.broadcast(texts.sparkSession.createDataFrame(tasks)), "shard")
     counts = counts.selectExpr("explode(sequence(first, end - 1)) AS task", "order", "counts")
-    requests = texts.mapInArrow(partial(_request, layout=layout, task_edges=edges), "task int, requests binary")
+    request = _given_layout(partial(_request, task_edges=edges), model.layout_fields)
+    requests = texts.mapInArrow(request, "task int, requests binary")
     counts, requests = (side.repartitionById(int(edges[-1]), "task").groupBy("task") for side in (counts, requests))
     discounts, unigrams = model.discounts, model.unigrams
     answers = requests.cogroup(counts).applyInArrow(
-        lambda asked, known: _answer(asked, known, discounts, unigrams), "document bigint, n bigint, units bigint"
+        lambda asked, known: _answer(asked, known, discounts, unigrams.value),
+        "document bigint, n bigint, units bigint",
     )
     return aggregate(answers, ["document"], n_tokens="sum(n)", log_likelihood=f"sum(units) / {_LOG_UNIT}")
 
 
+def _given_layout(function: Callable, fields: Broadcast) -> Callable:
+    """A task function that gets the layout from its one broadcast. In closures it would be shipped for every step."""
+    return lambda batches: function(batches, Layout(*fields.value))
+
+
 def _dense(sums: pa.Table, length: int) -> np.ndarray:
     dense = np.zeros(length, np.int64)
     dense[sums["key"].to_numpy()] = sums["n"].to_numpy()
