@@ -42,7 +42,7 @@ def test_a_stopped_dashboard_is_completed_without_redoing_or_doubling_anything(
         stop_before_the_hourly_forecast(spark, patch)
         dashboard.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path))
     report = dashboard.dashboard_refresh(spark, awkward_dir, output_dir=str(tmp_path)).toPandas().set_index("shop_id")
-    assert len(list(tmp_path.glob("*/daily_forecast/*"))) == 1
+    assert len(list(tmp_path.glob("*/*/daily_forecast/*"))) == 1
 
     tables = dashboard.publish_dashboard(spark, awkward_dir, str(tmp_path), SUMMER_ORIGIN)
     assert_same_rows(tables["daily_forecast"], daily_forecast(spark, awkward_dir))
@@ -140,8 +140,9 @@ def test_training_runs_add_up_in_the_log(spark, awkward_dir, tmp_path):
     regular = f"FROM ({features_sql.WIDE_FEATURES}) WHERE y BETWEEN 60 AND 2300"
     week = f"{regular} AND ds BETWEEN '2022-08-09' AND '2022-08-15'"
     models, logged = {own.shop_id: own.asDict() for own in saved.collect()}, dict(rows(second, "shop_id", "mae"))
+    zeros = dict.fromkeys(workflows.LOGGED_MODEL.without("weather_main").features, 0)
     errors = {
-        shop: np.abs(plain_prediction(models[shop], days.fillna(0)) - days.y).mean()
+        shop: np.abs(plain_prediction(models[shop], days.fillna(zeros)) - days.y).mean()
         for shop, days in run_sql(week, awkward_dir).to_pandas().groupby("shop_id")
     }
     assert errors and {shop: mae for shop, mae in logged.items() if mae is not None} == pytest.approx(errors, abs=1e-6)
