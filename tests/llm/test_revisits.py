@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -10,6 +11,7 @@ import pytest
 from tests.helpers import frame, rows
 from tests.llm.corpora import with_clashing
 from tillcast.llm.revisits import RECORD_COLUMNS, canonical_url, resolve_revisits
+from tillcast.llm.warc_files import read_warc
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -106,5 +108,26 @@ def test_a_hot_address_spread_over_many_ranges_equals_a_plain_search():
     assert rows(resolve_revisits(frame(RECORD_COLUMNS, records)), "record_id", "original_id", "payload") == expected
 
 
+def test_a_revisit_in_one_file_gets_the_binary_payload_from_another(spark, tmp_path):
+    def written(kind: str, day: int, message: bytes) -> bytes:
+        fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: <urn:{day}>\r\nWARC-Target-URI: <http://a.test/>"
+        head = f"WARC/1.0\r\n{fields}\r\nWARC-Date: 2024-01-0{day}T10:00:00Z\r\nContent-Length: {len(message)}"
+        return b"\r\n\r\n".join([head.encode(), message, b""])
+
+    payload = bytes(range(256)) + b"\r\n\r\n"
+    response = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nLink: <a>,\r\n\t<b>\r\n\r\n' + payload
+    not_modified = b'HTTP/1.1 304 Not Modified\r\nETag: W/"1"\r\n\r\n'
+    members = [written("warcinfo", 1, b"software: none"), written("response", 2, response)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    revisits = written("revisit", 3, not_modified) + written("revisit", 5, not_modified)
+    (tmp_path / "b.warc").write_bytes(revisits + written("response", 4, response)[:-20])
+    (tmp_path / "c.warc").write_bytes(b"\xff no archive at all")
+    headers = [("Link", "<a>, <b>"), ("ETag", 'W/"1"')]
+    assert rows(resolve_revisits(read_warc(spark, str(tmp_path))), "original_id", "headers", "payload") == [
+        ("<urn:2>", headers, payload),
+        ("<urn:4>", headers, None),
+    ]
+
+
 def test_an_empty_archive():
     assert rows(resolve_revisits(frame(RECORD_COLUMNS, []))) == []

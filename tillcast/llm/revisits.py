@@ -45,6 +45,11 @@ def canonical_url(url: str) -> str:
     return f"concat(lower({scheme}), {host}, trim(TRAILING '/' FROM {path}), {query})"
 
 
+def header_value(headers: str, name: str) -> str:
+    """The SQL for the value of the last header with this lower-case name, or null."""
+    return f"nullif(trim(try_element_at(filter({headers}, own -> lower(own.name) = '{name}'), -1).value), '')"
+
+
 def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HEADERS) -> DataFrame:
     """One row for each not-modified record among ``records``, which have ``RECORD_COLUMNS``; others are ignored.
 
@@ -120,10 +125,6 @@ def _attach_latest_original(timeline: DataFrame) -> DataFrame:
     return derive(joined.where("NOT is_full"), original="if(latest.url = url, latest, NULL)")
 
 
-def _header(headers: str, name: str) -> str:
-    return f"nullif(trim(try_element_at(filter({headers}, own -> lower(own.name) = '{name}'), -1).value), '')"
-
-
 def _http_date(value: str) -> str:
     stamp = rf"regexp_extract({value}, r'\d\d \w\w\w \d{{4}} \d\d:\d\d:\d\d GMT', 0)"
     return f"try_to_timestamp({stamp}, 'dd MMM yyyy HH:mm:ss z')"
@@ -131,12 +132,12 @@ def _http_date(value: str) -> str:
 
 def _validators() -> str:
     """A record's entity tags without their weakness marks, its dates and its digest."""
-    asked = _header("request_headers", "if-none-match")
-    tags = f"coalesce({_header('headers', 'etag')}, if({_IS_FULL}, NULL, {asked}))"
+    asked = header_value("request_headers", "if-none-match")
+    tags = f"coalesce({header_value('headers', 'etag')}, if({_IS_FULL}, NULL, {asked}))"
     return rf"""struct(
         transform(regexp_extract_all({tags}, r'(?:W/)?("[^"]*"|[^,\s]+)'), tag -> btrim(tag, '"')) AS tags,
-        {_http_date(_header("headers", "last-modified"))} AS modified,
-        {_http_date(_header("request_headers", "if-modified-since"))} AS unchanged_since,
+        {_http_date(header_value("headers", "last-modified"))} AS modified,
+        {_http_date(header_value("request_headers", "if-modified-since"))} AS unchanged_since,
         lower(payload_digest) AS digest)"""
 
 
