@@ -39,8 +39,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. ``n_chars`` is counted anew, as a date may change its length."""
-    return derive(pseudonymize(docs, pseudonym_key(spark)), n_chars="bigint(length(text))")
+    """Put pseudonyms in place of personal data. Where a date changes its length, ``n_chars`` moves with it."""
+    length = "coalesce(length(text), 0)"
+    private = pseudonymize(derive(docs, n_chars=f"n_chars - {length}"), pseudonym_key(spark))
+    return derive(private, n_chars=f"n_chars + {length}")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

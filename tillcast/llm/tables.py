@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StructType
 
 from tillcast.sources.tables import table_path
 
@@ -10,12 +11,14 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table with its declared columns. Further columns in the files are not read."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A corpus table with its declared columns cast to their types. Vectors and further columns stay as stored."""
+    scalars = (field for field in StructType.fromDDL(SCHEMAS[name]) if not isinstance(field.dataType, ArrayType))
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return stored.withColumns({field.name: stored[field.name].cast(field.dataType) for field in scalars})
