@@ -1,3 +1,3 @@
 """Revenue analytics and forecasting for a chain of shops, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
