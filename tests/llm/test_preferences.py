@@ -53,6 +53,15 @@ def test_pairs_equal_a_plain_renderer_whole_or_in_parts(part_turns):
             assert trained(parts, side) == [f"{text}<|im_end|>" for role, text in rest if role == "assistant"]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_huge_conversation_is_cut_into_parts_even_if_its_turn_numbers_repeat():
+    turns = [(turn % 2 or None, "assistant", f"{turn:04}") for turn in range(2500)]
+    records = [(1, "chosen", *own) for own in turns] + [(1, "rejected", *own) for own in turns if own[2] != "0100"]
+    parts = format_preferences(frame(TURNS, records), SHORT)
+    sizes = parts.selectExpr("part", "prompt_turns", "size(chosen_mask) AS good", "size(rejected_mask) AS bad")
+    assert rows(sizes) == [(0, 1000, 0, 0), (1, 300, 700, 700), (2, 0, 500, 499)]
+
+
 def test_odd_rows():
     records = [
         *[(1, "chosen", 0, None, None)] * 2,

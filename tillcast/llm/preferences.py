@@ -8,9 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillcast.functions.sql import EARLIER_ROWS, aggregate, derive, derive_once, literal, one_of, over
+from tillcast.llm.rows import join_listing
+from tillcast.operators.ranking import running_total
+from tillcast.session import materialize
 
 PART_TURNS = 1_000
 
+_SIDES = ("chosen", "rejected")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -40,28 +45,24 @@ def format_preferences(
     and ``chosen_mask`` and ``rejected_mask``, which list the characters to train on as ``start`` (from 0) and ``end``
     (exclusive). ``usable`` says that both masks hold something, which is not so for equal or one-sided pairs.
 
-    A pair is one row with ``part`` 0, unless its turn numbers reach ``part_turns``. It then goes on in further rows,
-    one for each so many numbers, so that no conversation must fit into one task. Joining the rows' texts in order
-    gives the whole pair, provided that both sides number their common turns alike.
+    A pair is one row with ``part`` 0, unless a side has more than ``part_turns`` turns. It then goes on in further rows
+    of so many turns each, so that no conversation must fit into one task. Their texts, joined in order, are the pair's.
 
-    Turns are ordered by number, then role and text, and are equal if role and text are. One without a number ends the
-    first part. A null role becomes ``unknown`` and a null text the empty one. Repeated rows count once, and rows
-    without a pair or a valid side are ignored. A space is put into marks of the template that occur inside a turn.
+    Turns are ordered by number, null last, then by role and text, and are equal if role and text are. A null role
+    becomes ``unknown`` and a null text the empty one. Repeated rows count once, and rows without a pair or a valid side
+    are ignored. A space is put into marks of the template that occur inside a turn.
     """
-    entries = turns.where("pair_id IS NOT NULL AND side IN ('chosen', 'rejected')").selectExpr(
+    entries = turns.where(f"pair_id IS NOT NULL AND {one_of('side', _SIDES)}").selectExpr(
         "pair_id",
-        f"greatest(turn, 0) DIV {part_turns} AS part",
         "side",
         "struct(turn IS NULL, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS entry",
     )
-    sides = {side: f"sort_array(collect_set(entry) FILTER (WHERE side = '{side}'))" for side in ("chosen", "rejected")}
-    alike = "zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
-    parts = aggregate(entries, ["pair_id", "part"], **sides)
-    parts = derive_once(parts, common=f"int(array_position(array_append({alike}, false), false)) - 1")
-    forked = f"any(common < greatest(size(chosen), size(rejected))) {over(['pair_id'], 'part', EARLIER_ROWS)}"
-    after_fork = parts.selectExpr("pair_id", "part", f"{forked} AS forked").where("forked")
-    marked = parts.join(after_fork.hint("shuffle_hash"), ["pair_id", "part"], "left")
-    split = derive(marked, common="if(forked, 0, common)")
+    sizes = aggregate(entries, ["pair_id AS row_key"], **{side: f"count_if(side = '{side}')" for side in _SIDES})
+    long_pairs = materialize(sizes.where(f"greatest(chosen, rejected) > {part_turns}").select("row_key"))
+    split = _compare_sides(derive(join_listing(entries, "pair_id", long_pairs, "left_anti"), part="0L"))
+    if not long_pairs.isEmpty():
+        long_entries = join_listing(entries, "pair_id", long_pairs, "left_semi")
+        split = split.unionByName(_compare_in_parts(long_entries, part_turns))
     rendered = derive_once(
         split,
         shared=_render("slice(chosen, 1, common)", template),
@@ -81,6 +82,24 @@ def format_preferences(
     )
 
 
+def _compare_sides(entries: DataFrame) -> DataFrame:
+    """Each part's ``chosen`` and ``rejected`` turns in order, and how many of the first they have in ``common``."""
+    sides = {side: f"sort_array(collect_set(entry) FILTER (WHERE side = '{side}'))" for side in _SIDES}
+    alike = "zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.text <=> b.text)"
+    common = f"int(array_position(array_append({alike}, false), false)) - 1"
+    return derive_once(aggregate(entries, ["pair_id", "part"], **sides), common=common)
+
+
+def _compare_in_parts(entries: DataFrame, part_turns: int) -> DataFrame:
+    """``_compare_sides`` for conversations of any length. After the sides have forked, no part has common turns."""
+    numbered = running_total(entries.distinct(), ["pair_id", "side"], "entry", "1", "place")
+    parts = materialize(_compare_sides(derive(numbered, part=f"(place - 1) DIV {part_turns}")))
+    forked = f"any(common < greatest(size(chosen), size(rejected))) {over(['pair_id'], 'part', EARLIER_ROWS)}"
+    forks = parts.selectExpr("struct(pair_id, part) AS row_key", f"{forked} AS forked")
+    marked = join_listing(parts, "struct(pair_id, part)", forks, "inner")
+    return derive(marked, common="if(forked, 0, common)").drop("forked")
+
+
 def _defuse(text: str, template: ChatTemplate) -> str:
     """The text with a space after the first character of each mark, so that it cannot open or close a turn."""
     inside = "|".join(f"(?<={re.escape(m[0])})(?={re.escape(m[1:])})" for m in (template.opening, template.closing))
