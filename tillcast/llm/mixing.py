@@ -61,7 +61,7 @@ class MixPlan:
     """A mix without its texts.
 
     ``listing`` has ``(row_key, source_no, start, size, source_size, target)`` for every input row, and ``placements``
-    has ``(row_key, source_no, start, size, epoch, shard, position)`` for every copy taken.
+    has ``(row_key, start, size, epoch, shard, position)`` for every copy taken.
     """
 
     listing: DataFrame
@@ -70,7 +70,7 @@ class MixPlan:
 
     def by_document(self) -> DataFrame:
         """``(doc_id, size, source_size, target, taken, shards)`` for every input row. Sizes are in words."""
-        place = ["source_no", "start", "size"]
+        place = ["row_key", "start"]
         copies = aggregate(self.placements, place, taken="sum(size)", shards="sort_array(collect_list(shard))")
         return self.listing.join(copies, place, "left").selectExpr(
             "row_key.doc_id",
@@ -133,13 +133,7 @@ def plan_mix(docs: DataFrame, weights: Weights | Callable[[list], Weights], reci
     )
     copies = derive(_copies(listing), block=f"offset DIV {block_words}")
     placements = copies.join(blocks.hint("shuffle_hash"), ["source_no", "block"]).selectExpr(
-        "row_key",
-        "source_no",
-        "start",
-        "size",
-        "epoch",
-        "shard",
-        f"row_number() {over(['shard'], 'slot, offset')} - 1 AS position",
+        "row_key", "start", "size", "epoch", "shard", f"row_number() {over(['shard'], 'slot, offset')} - 1 AS position"
     )
     return MixPlan(listing, placements, n_shards)
 
