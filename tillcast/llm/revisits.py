@@ -84,16 +84,16 @@ def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HE
         WHEN agrees THEN 'resolved'
         WHEN NOT agrees THEN 'validator_mismatch'
         ELSE 'no_validator' END"""
-    judged = derive(_attach_latest_original(timeline), agrees=_agreement("validators", "original.validators"))
+    checked = derive(_attach_latest_original(timeline), agrees=_agreement("validators", "original.validators"))
     # An unresolved record asks for itself, which matches no response and, unlike null, is no hot key.
-    judged = derive(judged, status=status, wanted="if(agrees, original.row_key, row_key)")
+    checked = derive(checked, status=status, wanted="if(agrees, original.row_key, row_key)")
     contents = drop_repeats(records.where(_IS_FULL), _RECORD_KEY, timeline.where("is_full")).selectExpr(
         f"{_RECORD_KEY} AS wanted",
         "filter(coalesce(headers, array()), old -> old.name IS NOT NULL) AS stored",
         "payload",
     )
     outdated = "array_contains(transform(fresh, new -> lower(new.name)), lower(old.name))"
-    return judged.join(contents.hint("merge"), "wanted", "left").selectExpr(
+    return checked.join(contents.hint("merge"), "wanted", "left").selectExpr(
         "record_id",
         "url",
         "warc_date",
