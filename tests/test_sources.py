@@ -163,10 +163,10 @@ def test_ingesting_twice_stores_each_line_once_and_quarantines_the_bad(spark, aw
         lines = ingest_order_files(spark, awkward_dir, str(tmp_path))
     assert len(list(tmp_path.rglob("_SUCCESS"))) == 2 and set(shared.glob("*/rdd-*")) <= copies
     stored = latest_snapshot(spark, str(tmp_path / "order_lines"))
-    accepted = stored.where("verdict = 'accepted'")
+    accepted = stored.where("outcome = 'accepted'")
     assert rows(accepted, *lines.columns) == rows(lines.where("status = 'ok'"))
     assert set(rows(accepted, "line")) == {(None,)}
-    rejected = rows(stored.where("verdict = 'quarantined'"), "line", "status")
+    rejected = rows(stored.where("outcome = 'quarantined'"), "line", "status")
     assert len(rejected) == lines.where("status != 'ok'").count()
     examples = {("1;2", "field_count"), ("2021-02-29;9:05;1", "bad_date"), ("4,5;;2022-01-01;x", "bad_price")}
     assert examples < set(rejected)
@@ -188,7 +188,7 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert kept.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://master:7077"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

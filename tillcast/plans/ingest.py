@@ -8,7 +8,7 @@ from tillcast.functions.sql import ROWS_SO_FAR, aggregate, derive, one_of, over
 from tillcast.operators.cleaning import union_tables
 from tillcast.operators.revenue import revenue_by_day
 from tillcast.operators.series import upsample_ffill
-from tillcast.session import materialize, output_folder
+from tillcast.session import output_folder
 from tillcast.settings import SHOP
 from tillcast.sources.bucket import (
     IS_ACCEPTED,
@@ -28,14 +28,14 @@ CALENDAR_SERIES = ("inflation_rate", "consumption_climate", "unemp_district", "u
 def ingest_order_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate every line of the yearly order files, and return each with its status and typed values.
 
-    The lines are written once, as the snapshot ``order_lines`` with the parts ``verdict=accepted`` and
-    ``verdict=quarantined``. Only the second keeps each ``line``'s text. A rerun replaces both together.
+    The lines are written once, as the snapshot ``order_lines`` with the parts ``outcome=accepted`` and
+    ``outcome=quarantined``. Only the second keeps each ``line``'s text. A rerun replaces both together.
     """
     lines = order_lines(load_table(spark, data_dir, "bucket_files"))
-    verdict = f"if({IS_ACCEPTED}, 'accepted', 'quarantined')"
-    judged = derive(lines, line=f"if({IS_ACCEPTED}, NULL, line)", verdict=verdict)
-    stored = write_snapshot(judged, f"{output_folder(spark, output_dir)}/order_lines", partition_by=["verdict"])
-    return stored.drop("line", "verdict")
+    outcome = f"if({IS_ACCEPTED}, 'accepted', 'quarantined')"
+    sorted_out = derive(lines, line=f"if({IS_ACCEPTED}, NULL, line)", outcome=outcome)
+    stored = write_snapshot(sorted_out, f"{output_folder(spark, output_dir)}/order_lines", partition_by=["outcome"])
+    return stored.drop("line", "outcome")
 
 
 def order_files_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def covariate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     next, even a null one, and is null outside its own first and last. Of several readings for a date, the first in the
     file with the lowest number wins. Malformed lines and files are left out.
     """
-    files = materialize(read_uploaded_files(spark, data_dir))
+    files = read_uploaded_files(spark, data_dir)
     readings = indicator_readings(files).where(one_of("series", CALENDAR_SERIES))
     firsts = {
         name: f"min(struct(file_id, line_no, column_no, reading)) FILTER (WHERE series = '{name}')"

@@ -45,7 +45,10 @@ INDICATOR_FILES = (
 
 
 def read_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Real files ``<folder>/<shop_id>/<file_id>-<name>`` as rows of a bucket. Files named otherwise are ignored."""
+    """Real files ``<folder>/<shop_id>/<file_id>-<name>`` as rows of a bucket. Files named otherwise are ignored.
+
+    A later filter on ``file_path`` is applied to the listing, so each kind of file can be read without the others.
+    """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     shop, number, name = (f"regexp_extract(_metadata.file_path, {_STORED_FILE}, {group})" for group in (1, 2, 3))
     return files.selectExpr(
