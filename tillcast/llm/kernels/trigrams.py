@@ -84,7 +84,7 @@ class Layout(NamedTuple):
 
 @dataclass(frozen=True)
 class Counts:
-    """Distinct n-gram keys in rising order, with their counts."""
+    """Distinct keys, mostly of n-grams, in rising order with their counts."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -94,6 +94,13 @@ class Counts:
         """How often each key occurs."""
         return cls(*np.unique(keys, return_counts=True))
 
+    @classmethod
+    def summed(cls, keys: np.ndarray, amounts: np.ndarray) -> Counts:
+        """The sum of the amounts for each key."""
+        order = np.argsort(keys, kind="stable")
+        starts = _run_starts(keys[order])
+        return cls(keys[order[starts]], np.add.reduceat(amounts[order], starts))
+
     @classmethod
     def total(cls, parts: Iterable[Counts]) -> Counts:
         """The sum of any number of parts, holding little more in memory than the result."""
@@ -134,10 +141,7 @@ class Counts:
 
     @classmethod
     def _merged(cls, parts: Sequence[Counts]) -> Counts:
-        keys, counts = np.concatenate([part.keys for part in parts]), np.concatenate([part.counts for part in parts])
-        order = np.argsort(keys, kind="stable")
-        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-        return cls(keys[order[starts]], np.add.reduceat(counts[order], starts))
+        return cls.summed(np.concatenate([own.keys for own in parts]), np.concatenate([own.counts for own in parts]))
 
 
 def discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
@@ -155,7 +159,7 @@ class Estimates:
 
     def __init__(self, ngrams: Counts, by_count: np.ndarray):
         taken = by_count[np.minimum(ngrams.counts, 3)]
-        starts = np.flatnonzero(np.diff(ngrams.keys >> WORD_BITS, prepend=-1))
+        starts = _run_starts(ngrams.keys >> WORD_BITS)
         totals = np.add.reduceat(ngrams.counts, starts)
         self._keys, self._contexts = ngrams.keys, ngrams.keys[starts] >> WORD_BITS
         self._shares = (ngrams.counts - taken) / np.repeat(totals, np.diff(starts, append=len(taken)))
@@ -180,7 +184,7 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def pack_requests(documents: np.ndarray, keys: np.ndarray) -> bytes:
-    """Trigrams and the documents that hold them, in about four bytes each."""
+    """Trigrams and the documents that hold them, in about five bytes each."""
     return _pack(_REQUEST_RECORD, documents, keys >> 2 * WORD_BITS, keys >> WORD_BITS & _LAST, keys & _LAST)
 
 
@@ -191,6 +195,10 @@ def unpack_requests(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return records["document"], contexts << WORD_BITS | records["last"]
 
 
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(values, prepend=~values[:1]))
+
+
 def _bigrams(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & _LAST
 

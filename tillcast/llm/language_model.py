@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ _LOG_UNIT = 1 << 28
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COUNTS = "shard int, order int, counts binary"
 _COUNTS_SCHEMA = pa.schema({"shard": pa.int32(), "order": pa.int32(), "counts": pa.binary()})
+_ANSWERS_SCHEMA = pa.schema({"origin": pa.int32(), "n": pa.binary(), "units": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,8 @@ def log_likelihoods(
     Tokens are the words and one end mark per text. All the trigrams together outweigh the compressed corpus, so the
     documents are dealt into ``passes``, each of which gives its scratch space back before the next begins.
 
-    A shard that is asked for more than ``task_words`` trigrams in a pass, as judged from a sample, is copied to as many
-    tasks as that takes. Neither the passes nor the sample have any effect on the result.
+    A shard that is asked for more than ``task_words`` trigrams in a pass, as estimated from a sample, is copied to as
+    many tasks as that takes. Neither the passes nor the sample have any effect on the result.
     """
     spark, texts = texts.sparkSession, texts.select("document", utf8().alias("text"))
     measure = _given_layout(_measure_load, model.layout_fields)
@@ -128,14 +130,15 @@ def _join_counts(texts: DataFrame, model: LanguageModel, edges: np.ndarray) -> D
     counts = model.shards.join(F.broadcast(texts.sparkSession.createDataFrame(tasks)), "shard")
     counts = counts.selectExpr("explode(sequence(first, end - 1)) AS task", "order", "counts")
     request = _given_layout(partial(_request, task_edges=edges), model.layout_fields)
-    requests = texts.mapInArrow(request, "task int, requests binary")
+    requests = texts.mapInArrow(request, "task int, origin int, requests binary")
     counts, requests = (side.repartitionById(int(edges[-1]), "task").groupBy("task") for side in (counts, requests))
     discounts, unigrams = model.discounts, model.unigrams
     answers = requests.cogroup(counts).applyInArrow(
         lambda asked, known: _answer(asked, known, discounts, unigrams.value),
-        "document bigint, n bigint, units bigint",
+        "origin int, n binary, units binary",
     )
-    return aggregate(answers, ["document"], n_tokens="sum(n)", log_likelihood=f"sum(units) / {_LOG_UNIT}")
+    sums = answers.groupBy("origin").applyInArrow(_add_answers, "document bigint, n bigint, units bigint")
+    return aggregate(sums, ["document"], n_tokens="sum(n)", log_likelihood=f"sum(units) / {_LOG_UNIT}")
 
 
 def _given_layout(function: Callable, fields: Broadcast) -> Callable:
@@ -237,26 +240,36 @@ def _measure_load(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator
 
 def _request(batches: Iterator[pa.RecordBatch], layout: Layout, task_edges: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Bundles of trigrams for the tasks that hold their shards. The partition's number picks among a shard's copies."""
-    tasks = task_edges[:-1] + TaskContext.get().partitionId() % np.diff(task_edges)
+    origin = np.int32(TaskContext.get().partitionId())
+    tasks = task_edges[:-1] + origin % np.diff(task_edges)
     for documents, slots in _read_words(batches):
         keys = layout.trigrams(slots)
         shards, positions = zip(*trigrams.by_shard(layout.shards(keys)))
         bundles = [trigrams.pack_requests(documents[own], keys[own]) for own in positions]
-        yield pa.record_batch({"task": tasks[list(shards)], "requests": bundles})
+        yield pa.record_batch({"task": tasks[list(shards)], "origin": origin.repeat(len(shards)), "requests": bundles})
 
 
 def _answer(requests: pa.Table, counts: pa.Table, discounts: dict[int, np.ndarray], unigrams: np.ndarray) -> pa.Table:
-    """Each document's tokens and log-likelihood in one shard, in whole units so that sums do not depend on order."""
+    """For each bundle its documents' tokens and log-likelihoods, in whole units so that no sum depends on order."""
     stored = list(_read_counts(counts.to_batches()))
     own, shared = (Counts.total(part for order, part in stored if order == wanted) for wanted in (3, 2))
     bigrams = own.bigram_continuations()
     bigrams = Counts.total([shared, bigrams.where(~np.isin(bigrams.keys >> WORD_BITS, shared.keys >> WORD_BITS))])
     estimates = Estimates(own, discounts[3]), Estimates(bigrams, discounts[2])
-    answers = [np.empty((3, 0), np.int64)]
+    tokens, likelihoods = [], []
     for packed in requests["requests"]:
         documents, keys = trigrams.unpack_requests(packed.as_py())
         distinct, places = np.unique(keys, return_inverse=True)
         units = np.rint(np.log(trigrams.probabilities(distinct, *estimates, unigrams)) * _LOG_UNIT).astype(np.int64)
-        starts = np.flatnonzero(np.append(True, documents[1:] != documents[:-1]))
-        answers.append([documents[starts], np.diff(starts, append=len(keys)), np.add.reduceat(units[places], starts)])
-    return pa.table(list(np.hstack(answers)), ["document", "n", "units"])
+        tokens.append(Counts.of(documents).pack())
+        likelihoods.append(Counts.summed(documents, units[places]).pack())
+    return pa.table([requests["origin"], tokens, likelihoods], schema=_ANSWERS_SCHEMA)
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of an input partition, from the answers of all shards."""
+    sums = dict.fromkeys(("n", "units"), Counts.total([]))
+    for batch in batches:
+        for name, so_far in sums.items():
+            sums[name] = Counts.total(chain([so_far], map(Counts.unpack, batch[name].to_pylist())))
+    yield pa.record_batch({"document": sums["n"].keys, "n": sums["n"].counts, "units": sums["units"].counts})

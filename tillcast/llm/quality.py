@@ -1,10 +1,10 @@
-"""Judging documents by their perplexity under a model of trusted text, against others of their own language."""
+"""Rating documents by their perplexity under a model of trusted text, against others of their own language."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillcast.functions.sql import ROWS_SO_FAR, aggregate, derive, over
+from tillcast.functions.sql import aggregate, derive
 from tillcast.llm.language_model import LanguageModel, log_likelihoods
 from tillcast.llm.rows import join_listing
 from tillcast.session import materialize
@@ -14,7 +14,7 @@ KEEP_SHARE = 0.9
 _STEPS_PER_NAT = 1000
 
 
-def judge_quality(docs: DataFrame, model: LanguageModel, keep_share: float = KEEP_SHARE) -> DataFrame:
+def rate_quality(docs: DataFrame, model: LanguageModel, keep_share: float = KEEP_SHARE) -> DataFrame:
     """``(doc_id, lang, n_tokens, perplexity, threshold, keep)`` for every row of ``docs``.
 
     ``docs`` has ``doc_id``, ``lang`` and ``text``; other columns are ignored. ``threshold`` is the ``keep_share``
@@ -47,8 +47,6 @@ def judge_quality(docs: DataFrame, model: LanguageModel, keep_share: float = KEE
 
 
 def _thresholds(scored: DataFrame, keep_share: float) -> DataFrame:
-    """Each language's quantile, from a histogram of all its documents that has a few thousand steps at most."""
-    histogram = aggregate(scored.where("step IS NOT NULL"), ["lang", "step"], n="count(*)")
-    shares = derive(histogram, share=f"sum(n) {over(['lang'], 'step', ROWS_SO_FAR)} / sum(n) {over(['lang'])}")
-    reached = aggregate(shares.where(f"share >= {keep_share}D"), ["lang"], last_step="min(step)")
-    return reached.selectExpr("struct(lang) AS row_key", "last_step")
+    """Each language's exact quantile. Tasks pass on only a count for each of a few thousand steps."""
+    quantile = f"bigint(percentile_disc({keep_share}) WITHIN GROUP (ORDER BY step))"
+    return aggregate(scored, ["struct(lang) AS row_key"], last_step=quantile)
