@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 
 from tests.helpers import frame, physical_plan, rows
 from tests.llm.corpora import documents, prose, with_clashing
-from tillcast.llm.decontamination import drop_contaminated, find_contamination
+from tillcast.llm.decontamination import drop_contaminated, mark_contamination
 from tillcast.llm.kernels import qgrams
 from tillcast.llm.kernels.qgrams import MatchRule, PassageIndex
 
 ITEMS = "item_id bigint, text string"
+EACH_MATCH = ("doc_id", "inline(matches)")
 
 
 def least_edits(passage: str, text: str) -> int:
@@ -79,7 +80,7 @@ def test_items_are_found_in_other_case_in_part_and_at_the_end_of_a_very_long_tex
     short, long = prose(chance, 12), prose(chance, 90)
     loud, filler = short.upper().replace(" ", "!!\n"), prose(chance, 2000) * 100
     docs = documents([f"İİ 😀 {loud}.", long[200:400], f"{filler} {short}", filler, long[200:260]])
-    found = rows(find_contamination(docs, frame(ITEMS, [(7, short), (8, long)])))
+    found = rows(mark_contamination(docs, frame(ITEMS, [(7, short), (8, long)])).selectExpr(*EACH_MATCH))
     assert found[0] == (0, 7, 5, 5 + len(loud), 0, 1.0)
     assert found[1][:2] == (1, 8) and 0 < found[1][5] < 0.5
     assert found[2:] == [(2, 7, len(filler) + 1, len(filler) + 1 + len(short), 0, 1.0)]
@@ -90,9 +91,9 @@ def test_odd_rows_give_the_same_with_the_benchmark_whole_or_in_parts(spark, inde
     first, second, clean = (prose(random.Random(seed), 14) for seed in range(3))
     benchmark = frame(ITEMS, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, clean[:9])])
     records = [(1, first), (1, first), (None, f"{second} {first}"), (3, None), (4, ""), (5, clean), (6, "?!")]
-    docs = with_clashing(documents(records), "item_id", "start", "share")
-    found = find_contamination(docs, with_clashing(benchmark, "doc_id"), index_chars=index_chars)
-    assert rows(found, "doc_id", "item_id") == [(None, None), (None, 1), (1, 1), (1, 1)]
+    docs = with_clashing(documents(records), "item_id", "start", "matches")
+    found = mark_contamination(docs, with_clashing(benchmark, "doc_id"), index_chars=index_chars)
+    assert rows(found.selectExpr(*EACH_MATCH), "doc_id", "item_id") == [(None, None), (None, 1), (1, 1), (1, 1)]
     kept = drop_contaminated(docs, benchmark, index_chars=index_chars)
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(3,), (4,), (5,), (6,)]
     assert "Exchange" not in physical_plan(kept)
@@ -100,5 +101,5 @@ def test_odd_rows_give_the_same_with_the_benchmark_whole_or_in_parts(spark, inde
 
 def test_empty_tables(spark):
     text = prose(random.Random(3), 20)
-    assert rows(find_contamination(documents([]), frame(ITEMS, [(1, text)]))) == []
+    assert rows(mark_contamination(documents([]), frame(ITEMS, [(1, text)]))) == []
     assert rows(drop_contaminated(documents([text]), frame(ITEMS, []))) == [(0, text)]

@@ -13,38 +13,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.kernels.qgrams import MatchRule, PassageIndex
+from tillcast.llm.rows import unused_name
 from tillcast.llm.texts import map_texts, utf8
-from tillcast.operators.cleaning import union_tables
 from tillcast.session import materialize
 
 INDEX_CHARS = 1_000_000
 _MATCHES = "array<struct<item_id: bigint, start: int, end: int, edits: int, share: double>>"
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), index_chars: int = INDEX_CHARS
+def mark_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    index_chars: int = INDEX_CHARS,
+    matches: str = "matches",
 ) -> DataFrame:
-    """``(doc_id, item_id, start, end, edits, share)`` for each document and each benchmark item that occurs in it.
+    """``docs`` with the column ``matches``, added or replaced, which lists the benchmark items that occur in ``text``.
 
-    ``docs`` has ``doc_id`` and ``text``, and ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.
-    ``start`` (from 0) and ``end`` (exclusive) are character offsets around the matched passages, ``edits`` is the
-    distance of the closest one, and ``share`` the part of the item's passages that were found.
+    ``benchmark`` has ``item_id`` and ``text``. A match has the ``item_id``, the character offsets ``start`` (from 0)
+    and ``end`` (exclusive) around the matched passages, the ``edits`` of the closest one, and the ``share`` of the
+    item's passages that were found.
 
-    Texts are searched whole. Null and empty texts match nothing, on either side, and so does an empty table. Ids are
-    only passed through and may be null. A repeated document is reported each time, and a repeated item once.
+    Texts are searched whole, and all rows and columns are kept. Null and empty texts match nothing, on either side, and
+    so does an empty benchmark. An item's id may be null, and a repeated item is listed once.
     """
-    scans = [docs.select("doc_id", F.inline(matches)) for matches in _matchers(benchmark, rule, index_chars)]
-    return union_tables(scans)
+    for part, found in enumerate(_matchers(benchmark, rule, index_chars)):
+        if part:
+            # Left in one plan, the scans would fuse, and every task would hold all parts at once.
+            docs, found = materialize(docs), F.concat(matches, found)
+        docs = docs.withColumn(matches, F.sort_array(found))
+    return docs
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), index_chars: int = INDEX_CHARS
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds nothing."""
-    for part, matches in enumerate(_matchers(benchmark, rule, index_chars)):
-        # Left in one plan, the filters would fuse, and every task would hold all parts at once.
-        docs = (materialize(docs) if part else docs).where(F.size(matches) == 0)
-    return docs
+    """The rows of ``docs``, with all their columns, in which ``mark_contamination`` finds nothing."""
+    matches = unused_name()
+    return mark_contamination(docs, benchmark, rule, index_chars, matches).where(F.size(matches) == 0).drop(matches)
 
 
 def _matchers(benchmark: DataFrame, rule: MatchRule, index_chars: int) -> Iterator[Column]:

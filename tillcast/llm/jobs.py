@@ -9,13 +9,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.functions.sql import aggregate, derive
-from tillcast.llm.decontamination import find_contamination
+from tillcast.functions.sql import derive
+from tillcast.llm.decontamination import mark_contamination
 from tillcast.llm.language_model import train_language_model
 from tillcast.llm.mixing import Recipe, cycled_weights, plan_mix
 from tillcast.llm.neighbours import SEARCH_BEAM, build_index, search_index
 from tillcast.llm.pseudonyms import pseudonymize
-from tillcast.llm.quality import KEEP_SHARE, judge_quality
+from tillcast.llm.quality import KEEP_SHARE, rate_quality
 from tillcast.llm.rows import join_listing
 from tillcast.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, group_near_duplicates
 from tillcast.llm.tables import load_table
@@ -32,14 +32,8 @@ _TRIAL_KEY = b"public key for trial runs"
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it is ``contaminated`` by benchmark items, and list those ``matches``."""
-    docs = load_table(spark, data_dir, "documents")
-    found = find_contamination(docs, load_table(spark, data_dir, "benchmark"))
-    listed = aggregate(
-        found, ["doc_id AS found_in"], matches="sort_array(collect_set(struct(item_id, start, end, edits, share)))"
-    )
-    return docs.join(listed, docs.doc_id.eqNullSafe(listed.found_in), "left").selectExpr(
-        "doc_id", "matches IS NOT NULL AS contaminated", "coalesce(matches, array()) AS matches"
-    )
+    marked = mark_contamination(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+    return marked.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "matches")
 
 
 def document_token_counts(
@@ -81,7 +75,7 @@ def document_quality(spark: SparkSession, data_dir: str, keep_share: float = KEE
     """Score each document under a model of all those labelled as good, and keep each language's most fluent share."""
     docs = load_table(spark, data_dir, "documents")
     good = load_table(spark, data_dir, "labels").where("quality = 1").selectExpr("doc_id AS row_key")
-    return judge_quality(docs, train_language_model(join_listing(docs, "doc_id", good, "left_semi")), keep_share)
+    return rate_quality(docs, train_language_model(join_listing(docs, "doc_id", good, "left_semi")), keep_share)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
