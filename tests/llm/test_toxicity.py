@@ -80,7 +80,7 @@ def test_document_labels_suffice_to_find_the_words_in_unseen_texts(model):
 def test_odd_rows_and_the_very_end_of_a_very_long_text(model):
     filler = prose(random.Random(4), 200_000)
     records = [(None, "ko snarfle grumph mi"), (1, None), (2, ""), (3, "?!"), (3, "?!"), (4, filler)]
-    docs = with_clashing(documents([*records, (5, f"{filler} snarfle ko grumph")]), "score", "verdict")
+    docs = with_clashing(documents([*records, (5, f"{filler} snarfle ko grumph")]), "score", "assessment")
     scored = rows(score_toxicity(docs, model))
     assert [score >= 0.5 for _, score, _ in scored] == [True, False, False, False, False, False, True]
     assert scored[1][1:] == scored[2][1:] == scored[3][1:] and scored[-1][2][-1].end == len(filler) + 18

@@ -1,4 +1,4 @@
-"""Word labels from document labels: finding the words that make the toxic documents toxic.
+"""Word labels, from annotated spans or else from the cues that make the toxic documents toxic.
 
 A cue is a word, prefix or suffix that occurs mostly in toxic documents, and more so than the luckiest of all the others
 would by chance. Even that is true of the rare words of a document with many near copies. So cues are chosen greedily by
@@ -28,8 +28,8 @@ _CREDIT_LEFT_PER_WORD = 0.6
 _LEAST_GAIN = 0.2
 
 
-def mark_toxic_words(labelled: DataFrame) -> DataFrame:
-    """``(text, spans)`` from ``(text, toxic)``: the places of the words with a cue, in toxic texts only.
+def find_cues(labelled: DataFrame) -> pd.Index:
+    """The hashed cues that explain ``(text, toxic)``.
 
     ``labelled`` is a stored sample of distinct texts with 0/1 labels. The ``MOST_CANDIDATES`` best-attested cues, and
     their uses in its toxic texts, are gathered to choose from.
@@ -51,10 +51,22 @@ def mark_toxic_words(labelled: DataFrame) -> DataFrame:
     cues = pd.Index(candidates["cue"].to_numpy().view(np.uint64))
     found = map_texts(partial(_find_uses, cues=cues), "array<struct<word: bigint, cue_no: bigint>>")
     evidence = labelled.where("toxic = 1").select(F.xxhash64("text").alias("text_no"), F.inline(found)).toArrow()
-    chosen = _choose_cues(evidence.to_pandas(), candidates["precision"].to_numpy())
-    marked = partial(_mark, cues=cues[chosen])
-    spans = map_texts(marked, "array<struct<start: int, end: int>>", "if(toxic = 1, text, '')")
-    return labelled.select("text", spans.alias("spans"))
+    return cues[_choose_cues(evidence.to_pandas(), candidates["precision"].to_numpy())]
+
+
+def tag_by_cues(words: Words, chunk: pa.RecordBatch, cues: pd.Index) -> np.ndarray:
+    """Which of a chunk's words have a cue and stand in a text whose ``toxic`` is 1."""
+    return (_cue_numbers(words, cues) >= 0).any(axis=1)[words.types] & (chunk["toxic"].to_numpy() == 1)[words.owners]
+
+
+def tag_by_spans(words: Words, chunk: pa.RecordBatch) -> np.ndarray:
+    """Which of a chunk's words overlap one of their text's ``spans``."""
+    tags = np.zeros(len(words.owners), bool)
+    for spans, first, end in zip(chunk["spans"].to_pylist(), words.edges, words.edges[1:]):
+        starts, ends, own = words.starts[first:end], words.ends[first:end], tags[first:end]
+        for span in spans:
+            own[np.searchsorted(ends, span["start"], "right") : np.searchsorted(starts, span["end"])] = True
+    return tags
 
 
 def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +116,3 @@ def _choose_cues(evidence: pd.DataFrame, precisions: np.ndarray) -> list[int]:
         credits[texts[firsts[own]]] *= shrinkage[own]
         unmarked[words[cues == best]] = False
     return chosen
-
-
-def _mark(texts: list[bytes], cues: pd.Index) -> pa.Array:
-    words = Words(texts)
-    marked = (_cue_numbers(words, cues) >= 0).any(axis=1)[words.types]
-    return lists_by_text(words.owners[marked], len(texts), start=words.starts[marked], end=words.ends[marked])

@@ -7,8 +7,10 @@ highest probabilities make the document's score, which therefore neither grows n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.sql import aggregate
 from tillcast.llm.kernels.crf import Tagger, Words, fit_tagger, minimize
-from tillcast.llm.span_labels import mark_toxic_words
+from tillcast.llm.span_labels import find_cues, tag_by_cues, tag_by_spans
 from tillcast.llm.texts import chunks, lists_by_text, map_texts, utf8
-from tillcast.session import materialize, spread
+from tillcast.session import materialize
 
 THRESHOLD = 0.5
 MAX_DOCUMENTS = 20_000
@@ -58,12 +60,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null, empty or wordless text has no spans and the score of a text without evidence. Ids are only passed through,
     repeated rows stay, and other columns are ignored.
     """
-    return docs.select("doc_id", _verdict(model).alias("verdict")).select("doc_id", "verdict.score", "verdict.spans")
+    assessed = docs.select("doc_id", _assessment(model).alias("assessment"))
+    return assessed.select("doc_id", "assessment.score", "assessment.spans")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below ``threshold``."""
-    return docs.where(_verdict(model)["score"] < threshold)
+    return docs.where(_assessment(model)["score"] < threshold)
 
 
 def train_on_spans(annotated: DataFrame, max_passages: int = MAX_PASSAGES) -> ToxicityModel:
@@ -73,12 +76,7 @@ def train_on_spans(annotated: DataFrame, max_passages: int = MAX_PASSAGES) -> To
     without, picked by hash. Null spans mark nothing, and without any toxic word the model finds none.
     """
     spans = "coalesce(filter(spans, span -> span.start < span.end), array()) AS spans"
-    passages = annotated.select(utf8().alias("text"), F.expr(spans))
-    passages = materialize(passages.mapInArrow(_cut_passages, "text binary, tags binary, toxic boolean"))
-    kinds = [passages.where(kind).orderBy(F.xxhash64("text"), "tags") for kind in ("toxic", "NOT toxic")]
-    sample = pa.concat_tables(kind.limit(max_passages).toArrow() for kind in kinds)
-    tags = np.frombuffer(b"".join(sample["tags"].to_pylist()), bool).astype(float)
-    return ToxicityModel(fit_tagger(Words(sample["text"].to_pylist()), tags))
+    return _fit(annotated.select(utf8().alias("text"), F.expr(spans)), tag_by_spans, max_passages)
 
 
 def train_on_documents(
@@ -89,17 +87,18 @@ def train_on_documents(
     Word labels are derived from them, the field is fitted to those, and the score is calibrated on the documents.
     Labels other than 0 and 1 are ignored, as are null ids and texts. Copies count once, and as toxic if any one is.
     """
-    verdicts = aggregate(labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL"), ["doc_id"], toxic="int(max(toxic))")
-    picked = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    known = aggregate(labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL"), ["doc_id"], toxic="int(max(toxic))")
+    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
-    sample = materialize(aggregate(spread(texts, ["text"]), ["text"], toxic="max(toxic)"))
-    model = train_on_spans(mark_toxic_words(sample), max_passages)
-    scored = sample.select(_verdict(model)["peaks"].alias("peaks"), "toxic").collect()
+    sample = materialize(aggregate(texts, ["text"], toxic="max(toxic)"))
+    tag = partial(tag_by_cues, cues=find_cues(sample))
+    model = _fit(sample.select(utf8().alias("text"), "toxic"), tag, max_passages)
+    scored = sample.select(_assessment(model)["peaks"].alias("peaks"), "toxic").collect()
     rows = np.array(sorted((1, *row.peaks, row.toxic) for row in scored)).reshape(-1, _N_PEAKS + 2)
     return replace(model, pooling=_calibrate(rows[:, :-1], rows[:, -1], np.array(model.pooling)))
 
 
-def _verdict(model: ToxicityModel) -> Column:
+def _assessment(model: ToxicityModel) -> Column:
     return map_texts(model, _RESULT)
 
 
@@ -125,18 +124,25 @@ def _spans(words: Words, marginals: np.ndarray) -> pa.Array:
     return lists_by_text(words.owners[firsts], len(words.edges) - 1, **places, probability=probability)
 
 
-def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit(labelled: DataFrame, tag: Callable, max_passages: int) -> ToxicityModel:
+    cut = partial(_cut_passages, tag=tag)
+    passages = materialize(labelled.mapInArrow(cut, "text binary, tags binary, toxic boolean"))
+    kinds = [passages.where(kind).orderBy(F.xxhash64("text"), "tags") for kind in ("toxic", "NOT toxic")]
+    sample = pa.concat_tables(kind.limit(max_passages).toArrow() for kind in kinds)
+    tags = np.frombuffer(b"".join(sample["tags"].to_pylist()), bool).astype(float)
+    return ToxicityModel(fit_tagger(Words(sample["text"].to_pylist()), tags))
+
+
+def _cut_passages(batches: Iterator[pa.RecordBatch], tag: Callable) -> Iterator[pa.RecordBatch]:
     """Each passage's text, one byte for the tag of each of its words, and whether any of them is toxic."""
     schema = pa.schema({"text": pa.binary(), "tags": pa.binary(), "toxic": pa.bool_()})
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         texts, passages = chunk["text"].to_pylist(), []
         words = Words(texts)
-        for text, spans, first, end in zip(texts, chunk["spans"].to_pylist(), words.edges, words.edges[1:]):
-            starts, ends, tags = words.starts[first:end], words.ends[first:end], np.zeros(end - first, bool)
-            for span in spans:
-                tags[np.searchsorted(ends, span["start"], "right") : np.searchsorted(starts, span["end"])] = True
-            decoded, cuts = text.decode(errors="replace"), [*starts[::_PASSAGE_WORDS].tolist(), None]
-            for number, at in enumerate(range(0, len(tags), _PASSAGE_WORDS)):
-                own = tags[at : at + _PASSAGE_WORDS].tobytes()
-                passages.append({"text": decoded[cuts[number] : cuts[number + 1]], "tags": own, "toxic": any(own)})
+        tags = tag(words, chunk).tobytes()
+        for text, first, end in zip(texts, words.edges, words.edges[1:]):
+            decoded, cuts = text.decode(errors="replace"), [*words.starts[first:end:_PASSAGE_WORDS].tolist(), None]
+            for at, (start, stop) in zip(range(first, end, _PASSAGE_WORDS), pairwise(cuts)):
+                own = tags[at : min(at + _PASSAGE_WORDS, end)]
+                passages.append({"text": decoded[start:stop], "tags": own, "toxic": any(own)})
         yield pa.RecordBatch.from_pylist(passages, schema)
