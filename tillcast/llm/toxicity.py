@@ -29,6 +29,7 @@ MAX_PASSAGES = 8_000
 
 _PASSAGE_WORDS = 16
 _N_PEAKS = 3
+_SUSPICIOUS = 0.2
 _RESULT = """
     struct<score: double, peaks: array<double>, spans: array<struct<start: int, end: int, probability: double>>>"""
 
@@ -72,8 +73,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def train_on_spans(annotated: DataFrame, max_passages: int = MAX_PASSAGES) -> ToxicityModel:
     """Fit the field to ``(text, spans)``. A word is toxic if it overlaps a span's ``start`` to ``end``.
 
-    The texts are cut into passages of 16 words. The fit uses at most ``max_passages`` with a toxic word and as many
-    without, picked by hash. Null spans mark nothing, and without any toxic word the model finds none.
+    The texts are cut into passages of 16 words. The fit uses at most ``max_passages`` with a toxic word and twice as
+    many without, picked by hash. Null spans mark nothing, and without any toxic word the model finds none.
     """
     spans = "coalesce(filter(spans, span -> span.start < span.end), array()) AS spans"
     return _fit(annotated.select(utf8().alias("text"), F.expr(spans)), tag_by_spans, max_passages)
@@ -125,12 +126,25 @@ def _spans(words: Words, marginals: np.ndarray) -> pa.Array:
 
 
 def _fit(labelled: DataFrame, tag: Callable, max_passages: int) -> ToxicityModel:
+    """Fit to a sample of passages, and then again with the clean ones added that this first fit suspects.
+
+    Harmless words that merely resemble toxic ones are too rare to turn up in the first sample.
+    """
     cut = partial(_cut_passages, tag=tag)
     passages = materialize(labelled.mapInArrow(cut, "text binary, tags binary, toxic boolean"))
-    kinds = [passages.where(kind).orderBy(F.xxhash64("text"), "tags") for kind in ("toxic", "NOT toxic")]
-    sample = pa.concat_tables(kind.limit(max_passages).toArrow() for kind in kinds)
-    tags = np.frombuffer(b"".join(sample["tags"].to_pylist()), bool).astype(float)
-    return ToxicityModel(fit_tagger(Words(sample["text"].to_pylist()), tags))
+
+    def pick(chosen: DataFrame) -> pa.Table:
+        return chosen.orderBy(F.xxhash64("text"), "tags").limit(max_passages).toArrow()
+
+    def fit(*samples: pa.Table) -> ToxicityModel:
+        sample = pa.concat_tables(samples)
+        tags = np.frombuffer(b"".join(sample["tags"].to_pylist()), bool).astype(float)
+        return ToxicityModel(fit_tagger(Words(sample["text"].to_pylist()), tags))
+
+    toxic, clean = pick(passages.where("toxic")), pick(passages.where("NOT toxic"))
+    model = fit(toxic, clean)
+    suspected = pick(passages.where("NOT toxic").where(_assessment(model)["peaks"][0] >= _SUSPICIOUS))
+    return fit(toxic, clean, suspected) if len(suspected) else model
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch], tag: Callable) -> Iterator[pa.RecordBatch]:
