@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.sql import derive_once
 from tillcast.llm.revisits import HEADERS, header_value
 
-_BLANK_LINE = r"'\r\n\r\n'"
 _BETWEEN_RECORDS = "\r\n\r\nWARC/1."
 
 
@@ -26,21 +25,19 @@ def parse_records(raw: DataFrame) -> DataFrame:
     What a record lacks or spells wrongly is null, and so is the payload of one that is shorter than its stated length.
     Payloads stay as they were transferred. A request is a record of its own, so ``request_headers`` is null.
     """
-    # In this encoding a character is a byte, so lengths hold and any payload survives.
-    texts = derive_once(raw.select("record"), text="decode(record, 'ISO-8859-1')")
-    records = derive_once(texts, fields=_headers("text"), rest=_after_headers("text"))
+    records = derive_once(raw.select("record"), fields=_headers("record"), rest=_body("record"))
     stated = f"try_cast({header_value('fields', 'content-length')} AS int)"
-    return derive_once(records, block=f"left(rest, {stated})", is_whole=f"length(rest) >= {stated}").selectExpr(
+    return derive_once(records, block=f"substr(rest, 1, {stated})", is_whole=f"length(rest) >= {stated}").selectExpr(
         f"{_warc_field('record-id')} AS record_id",
         f"{_warc_field('type')} AS warc_type",
         f"btrim({_warc_field('target-uri')}, '<>') AS target_uri",
         f"try_cast({_warc_field('date')} AS timestamp) AS warc_date",
         f"{_warc_field('profile')} AS profile",
-        r"try_cast(regexp_extract(left(block, 20), r'^HTTP/\S+ (\d{3})') AS int) AS http_status",
+        rf"try_cast(regexp_extract({_head('block')}, r'^HTTP/\S+ (\d\d\d)') AS int) AS http_status",
         f"cast(NULL AS {HEADERS}) AS request_headers",
         f"{_headers('block')} AS headers",
         f"{_warc_field('payload-digest')} AS payload_digest",
-        f"if(is_whole, encode({_after_headers('block')}, 'ISO-8859-1'), NULL) AS payload",
+        f"if(is_whole, {_body('block')}, NULL) AS payload",
     )
 
 
@@ -50,10 +47,15 @@ def _warc_field(name: str) -> str:
 
 def _headers(message: str) -> str:
     """The named fields between a message's first line and its first blank line, with folded lines joined."""
-    lines = rf"split(regexp_replace(substring_index({message}, {_BLANK_LINE}, 1), '\r\n[ \t]+', ' '), '\r\n')"
+    lines = rf"split(regexp_replace(make_valid_utf8({_head(message)}), '\r\n[ \t]+', ' '), '\r\n')"
     field = "struct(substring_index(line, ':', 1) AS name, trim(substr(line, instr(line, ':') + 1)) AS value)"
     return f"transform(filter({lines}, (line, place) -> place > 0 AND contains(line, ':')), line -> {field})"
 
 
-def _after_headers(message: str) -> str:
-    return f"substr({message}, length(substring_index({message}, {_BLANK_LINE}, 1)) + 5)"
+def _head(message: str) -> str:
+    """What stands before the first blank line. The search is by bytes, so no payload is ever decoded."""
+    return rf"substring_index(string({message}), '\r\n\r\n', 1)"
+
+
+def _body(message: str) -> str:
+    return f"substr({message}, octet_length({_head(message)}) + 5)"
