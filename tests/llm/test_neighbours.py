@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import frame, rows
 from tests.llm.corpora import with_clashing
 from tillcast.llm.kernels.pruned_graph import GraphShape, beam_search, build_graph, robust_prune
+from tillcast.llm.model_files import load_index, save_index
 from tillcast.llm.neighbours import build_index, measure_recall, search_index
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -44,7 +45,7 @@ def test_one_graph_finds_nine_in_ten_neighbours(layout):
     assert np.mean(hits) > 0.95
 
 
-def test_shards_and_query_blocks_merge_into_exactly_scored_ranks(spark):
+def test_shards_and_query_blocks_merge_into_exactly_scored_ranks(spark, tmp_path):
     points = np.random.default_rng(1).normal(size=(1500, 24))
     points[::3] = points[0]
     vectors = frame(VECTORS, list(enumerate(points.tolist())))
@@ -56,6 +57,8 @@ def test_shards_and_query_blocks_merge_into_exactly_scored_ranks(spark):
     assert [other for query, _, other, _ in results if query == 0] == list(range(3, 33, 3))
     recall = np.mean([other in [own for _, own in nearest(points, query)] for query, _, other, _ in results])
     assert 0.8 < measure_recall(index, queries, found) == pytest.approx(recall)
+    save_index(index, str(tmp_path))
+    assert rows(search_index(load_index(spark, str(tmp_path)), queries, beam=14)) == results
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

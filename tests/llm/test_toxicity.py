@@ -13,6 +13,7 @@ import pytest
 from tests.helpers import frame, physical_plan, rows
 from tests.llm.corpora import documents, prose, vocabulary, with_clashing
 from tillcast.llm.kernels.crf import Words, fit_tagger, forward_backward
+from tillcast.llm.model_files import load_toxicity_model, save_toxicity_model
 from tillcast.llm.toxicity import drop_toxic, score_toxicity, train_on_documents, train_on_spans
 
 LABELS = "doc_id bigint, toxic int"
@@ -77,6 +78,14 @@ def test_document_labels_suffice_to_find_the_words_in_unseen_texts(model):
         assert marked.split() == re.findall("|".join(INSULTS), text)
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_toxicity_model(spark, str(tmp_path))
+    save_toxicity_model(spark, model, str(tmp_path))
+    docs = documents([insulting(random.Random(5)), "ko mi"])
+    assert rows(score_toxicity(docs, load_toxicity_model(spark, str(tmp_path)))) == rows(score_toxicity(docs, model))
+
+
 def test_odd_rows_and_the_very_end_of_a_very_long_text(model):
     filler = prose(random.Random(4), 200_000)
     records = [(None, "ko snarfle grumph mi"), (1, None), (2, ""), (3, "?!"), (3, "?!"), (4, filler)]

@@ -5,7 +5,7 @@ their trigrams to the shards that hold the counts. Both sides are keyed by the c
 and the bigram estimate have in common, so a single join answers both orders. Words are hashed into 2^20 slots, which
 fixes the size of all that every task needs: the word numbers, the shard boundaries and the unigram estimates.
 
-N-grams travel in compressed bundles, one for each shard and each few million words. As rows of their own they would
+N-grams travel in compressed bundles, one for each shard and each million words. As rows of their own they would
 take several times the size of the corpus in every shuffle.
 """
 
