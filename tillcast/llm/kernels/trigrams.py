@@ -1,223 +1,182 @@
-"""Trigram counts as sorted integer keys, their place among the shards, and modified Kneser-Ney estimates from them.
+"""Trigrams, their place among the shards, and modified Kneser-Ney estimates (Chen and Goodman, 1998) from their counts.
 
-A key holds three word numbers in the order middle, first, last. Its upper part is thus the context, and without the
-first word it is the key of the bigram that the estimate falls back on.
+N-grams are tables with one column for each word. The interpolated probability of ``w`` after ``u v`` is written as
+
+    passed(u v) * passed(v) * (p(w) + kept(v w) / taken(v) + kept(u v w) / (taken(u v) * passed(v)))
+
+where a count is ``kept`` after its discount, a context has ``taken`` all its followers' discounts, and that share of
+its total is ``passed`` to the lower order. In this form the contexts and the n-grams need not lie in the same shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
-import zstandard
+import pandas as pd
 
-from tillcast.llm.kernels.characters import SubstringHashes, runs, scramble
+from tillcast.llm.kernels.bundles import Counts, Lookup, hashed
+from tillcast.llm.kernels.characters import SubstringHashes, runs
 
-WORD_BITS = 20
-N_WORDS = 1 << WORD_BITS
-BOUNDARY = 0
+# The discounts depend on how many n-grams occur one to four times, so higher counts share the last class.
+COUNT_CLASSES = 6
 
-_LAST = N_WORDS - 1
-_COUNT_RECORD = np.dtype([("context_step", "<i8"), ("last", "<i4"), ("count", "<i8")])
-_REQUEST_RECORD = np.dtype([("document", "<i8"), ("middle", "<i4"), ("first", "<i4"), ("last", "<i4")])
+_BOUNDARY = 0
+_RARE = 1 << 56
 
 
-def word_slots(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of the texts, each text followed by ``BOUNDARY``, and how many of these each text has.
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of the texts, each text followed by a boundary mark, and how many of these each text has.
 
     Words are split at white space and control characters, and keep their case and punctuation.
     """
     codes = np.frombuffer(b" ".join(texts), np.uint8)
     starts, ends = runs(codes > ord(" "))
-    slots = np.maximum(SubstringHashes(codes)(starts, ends) >> (64 - WORD_BITS), BOUNDARY + 1).astype(np.int32)
+    hashes = SubstringHashes(codes)(starts, ends).view(np.int64)
     text_ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))
-    return np.insert(slots, text_ends, BOUNDARY), np.diff(text_ends, prepend=0) + 1
+    return np.insert(hashes, text_ends, _BOUNDARY), np.diff(text_ends, prepend=0) + 1
 
 
-class Layout(NamedTuple):
-    """Numbers the words by falling frequency, and gives every context its shard.
+@dataclass(frozen=True)
+class Layout:
+    """Gives every context, and every rare word, its shard. ``frequent`` has the other words' hashes, commonest first.
 
-    The trusted words are laid end to end, each as wide as its count, and the line is cut every ``shard_words``. A
-    context lies within its middle word, where the hash of its first word puts it. So shards are even, a context is
-    never divided, and only the first and the last middle word of a shard can be shared with other shards.
+    The frequent words are laid end to end between ``edges``, each as wide as its count, and the line is cut into
+    context shards every ``shard_words``. A rare word is a point on it. A context lies within its second word, where its
+    hash puts it, so these shards are even. The word shards follow them, and share out the rare words by hash.
     """
 
-    numbers: np.ndarray
+    frequent: np.ndarray
     edges: np.ndarray
+    n_words: int
     shard_words: int
 
-    @classmethod
-    def of(cls, slot_counts: np.ndarray, shard_words: int) -> Layout:
-        """The layout for a text with so many words in each slot."""
-        order = np.argsort(-slot_counts, kind="stable")
-        edges = np.concatenate([[0], np.cumsum(slot_counts[order[: np.count_nonzero(slot_counts)]])])
-        return cls(np.argsort(order).astype(np.int32), edges, shard_words)
-
     @property
-    def n_shards(self) -> int:
-        """The last shard also answers for the middle words that were never seen."""
-        return int(self.edges[-1]) // self.shard_words + 1
-
-    def trigrams(self, slots: np.ndarray) -> np.ndarray:
-        """The key of the trigram that ends in each of ``word_slots``. Two boundaries precede every text."""
-        last, boundary = self.numbers[slots].astype(np.int64), self.numbers[BOUNDARY]
-        middle = np.roll(last, 1)
-        first = np.where(middle == boundary, boundary, np.roll(last, 2))
-        return (middle << WORD_BITS | first) << WORD_BITS | last
-
-    def shards(self, trigrams: np.ndarray) -> np.ndarray:
-        """The shard of each trigram's context."""
-        start, end = self._extent(trigrams >> 2 * WORD_BITS)
-        place = (scramble((trigrams >> WORD_BITS).view(np.uint64)) >> 40) / (1 << 24)
-        return (start + (place * (end - start)).astype(np.int64)) // self.shard_words
-
-    def shards_of_word(self, middle: int) -> range:
-        """The shards that hold trigrams with this middle word."""
-        start, end = self._extent(middle)
-        return range(start // self.shard_words, max(start, end - 1) // self.shard_words + 1)
-
-    def _extent(self, middle: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        return self.edges.take(middle, mode="clip"), self.edges.take(middle + 1, mode="clip")
-
-
-@dataclass(frozen=True)
-class Counts:
-    """Distinct keys, mostly of n-grams, in rising order with their counts."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray) -> Counts:
-        """How often each key occurs."""
-        return cls(*np.unique(keys, return_counts=True))
-
-    @classmethod
-    def summed(cls, keys: np.ndarray, amounts: np.ndarray) -> Counts:
-        """The sum of the amounts for each key."""
-        order = np.argsort(keys, kind="stable")
-        starts = _run_starts(keys[order])
-        return cls(keys[order[starts]], np.add.reduceat(amounts[order], starts))
-
-    @classmethod
-    def total(cls, parts: Iterable[Counts]) -> Counts:
-        """The sum of any number of parts, holding little more in memory than the result."""
-        waiting = [cls.of(np.empty(0, np.int64))]
-        n_waiting = 0
-        for part in parts:
-            waiting.append(part)
-            n_waiting += len(part.keys)
-            if n_waiting > max(len(waiting[0].keys), N_WORDS):
-                waiting, n_waiting = [cls._merged(waiting)], 0
-        return cls._merged(waiting)
-
-    @classmethod
-    def unpack(cls, packed: bytes) -> Counts:
-        """The inverse of ``pack``."""
-        records = _unpack(packed, _COUNT_RECORD)
-        return cls(np.cumsum(records["context_step"]) << WORD_BITS | records["last"], records["count"].copy())
+    def context_shards(self) -> range:
+        """The shards of the contexts, and of the trigrams that end in a frequent word."""
+        return range(int(self.edges[-1]) // self.shard_words + 1)
 
-    def pack(self) -> bytes:
-        """The counts in about three bytes each."""
-        return _pack(_COUNT_RECORD, np.diff(self.keys >> WORD_BITS, prepend=0), self.keys & _LAST, self.counts)
-
-    def where(self, chosen: np.ndarray) -> Counts:
-        """The chosen entries."""
-        return Counts(self.keys[chosen], self.counts[chosen])
-
-    def bigram_continuations(self) -> Counts:
-        """For the last two words of these trigrams, how many different words precede them."""
-        return Counts.of(_bigrams(self.keys))
-
-    def word_continuations(self) -> Counts:
-        """For the last word of these bigrams, how many different words precede it."""
-        return Counts.of(self.keys & _LAST)
-
-    def counts_of_counts(self) -> Counts:
-        """How many keys occur once, twice, three and four times."""
-        return Counts(np.arange(1, 5), np.bincount(np.minimum(self.counts, 5), minlength=5)[1:5])
-
-    @classmethod
-    def _merged(cls, parts: Sequence[Counts]) -> Counts:
-        return cls.summed(np.concatenate([own.keys for own in parts]), np.concatenate([own.counts for own in parts]))
-
-
-def discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
-    """What is taken off counts of 0, 1, 2 and more (Chen and Goodman, 1998), or halves where the data cannot tell."""
-    n = np.asarray(counts_of_counts, float)
-    if n.all():
-        estimates = np.arange(1, 4) - np.arange(2, 5) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1]
-        if (estimates > 0).all():
-            return np.concatenate([[0], estimates])
-    return np.arange(4) / 2
-
-
-class Estimates:
-    """One order of the model: each n-gram's discounted share of its context, and what each context passes down."""
-
-    def __init__(self, ngrams: Counts, by_count: np.ndarray):
-        taken = by_count[np.minimum(ngrams.counts, 3)]
-        starts = _run_starts(ngrams.keys >> WORD_BITS)
-        totals = np.add.reduceat(ngrams.counts, starts)
-        self._keys, self._contexts = ngrams.keys, ngrams.keys[starts] >> WORD_BITS
-        self._shares = (ngrams.counts - taken) / np.repeat(totals, np.diff(starts, append=len(taken)))
-        self._passed_down = np.add.reduceat(taken, starts) / totals
+    @property
+    def word_shards(self) -> range:
+        """The shards of the trigrams that end in a rare word."""
+        return range(len(self.context_shards), self.n_words // self.shard_words + 2)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """The probability of each key's last word in its context, given its probability one order lower."""
-        passed_down = _look_up(self._contexts, self._passed_down, keys >> WORD_BITS, 1.0)
-        return _look_up(self._keys, self._shares, keys, 0.0) + passed_down * lower
+    def trigrams(self, hashes: np.ndarray) -> np.ndarray:
+        """The trigram that ends in each of ``word_hashes``. Two boundary marks precede every text.
 
+        A frequent word is known by its rank, which compresses well, and a rare one by 56 bits of its hash.
+        """
+        ranks = self._ranks.get_indexer(hashes)
+        last = np.where(ranks < 0, hashes & _RARE - 1 | _RARE, ranks)
+        middle = np.roll(last, 1)
+        return np.stack([np.where(np.roll(hashes, 1) == _BOUNDARY, middle, np.roll(last, 2)), middle, last])
 
-def probabilities(keys: np.ndarray, trigrams: Estimates, bigrams: Estimates, words: np.ndarray) -> np.ndarray:
-    """The probability of each trigram's last word after the other two."""
-    return trigrams.interpolate(keys, bigrams.interpolate(_bigrams(keys), words[keys & _LAST]))
+    def shard_of_trigram(self, trigrams: np.ndarray) -> np.ndarray:
+        """Where each trigram is counted."""
+        return np.where(is_rare(trigrams[2]), self.shard_of_rare_word(trigrams[2]), self.shard_of_context(trigrams[:2]))
 
+    def shard_of_context(self, contexts: np.ndarray) -> np.ndarray:
+        """The shard of each context of two words, or the first of the shards of each context of one word."""
+        start, width = self._extent(contexts[-1])
+        place = (hashed(contexts) >> 11) / (1 << 53) if len(contexts) == 2 else 0
+        return (start + (place * width).astype(np.int64)) // self.shard_words
 
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with its positions in rising order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    for positions in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-        yield int(shards[positions[0]]), positions
+    def shard_of_rare_word(self, words: np.ndarray) -> np.ndarray:
+        """The shard that holds all trigrams that end in each word."""
+        return self.word_shards.start + words % len(self.word_shards)
 
+    def shards_of_word(self, middle: int) -> range:
+        """The shards that hold the contexts that end in this word."""
+        start, width = self._extent(middle)
+        return range(start // self.shard_words, (start + width - 1) // self.shard_words + 1)
 
-def pack_requests(documents: np.ndarray, keys: np.ndarray) -> bytes:
-    """Trigrams and the documents that hold them, in about five bytes each."""
-    return _pack(_REQUEST_RECORD, documents, keys >> 2 * WORD_BITS, keys >> WORD_BITS & _LAST, keys & _LAST)
+    def is_divided(self, middles: np.ndarray) -> np.ndarray:
+        """Whether the contexts that end in each word lie in several shards."""
+        start, width = self._extent(middles)
+        return start % self.shard_words + width > self.shard_words
 
+    @cached_property
+    def _ranks(self) -> pd.Index:
+        return pd.Index(self.frequent)
 
-def unpack_requests(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``pack_requests``."""
-    records = _unpack(packed, _REQUEST_RECORD)
-    contexts = records["middle"].astype(np.int64) << WORD_BITS | records["first"]
-    return records["document"], contexts << WORD_BITS | records["last"]
+    def _extent(self, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        start, end = self.edges.take(words, mode="clip"), self.edges.take(words + 1, mode="clip")
+        return np.where(is_rare(words), words % (self.edges[-1] + 1), start), np.maximum(end - start, 1)
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(values, prepend=~values[:1]))
+def is_rare(words: np.ndarray | int) -> np.ndarray:
+    """Whether each word of a trigram is rare in the trusted text, or absent from it."""
+    return words >= _RARE
 
 
-def _bigrams(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & _LAST
+def continuations(ngrams: Counts) -> Counts:
+    """For the n-grams without their first word, how many different words precede them."""
+    return Counts.of(ngrams.keys[1:])
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+def contexts(ngrams: Counts) -> Counts:
+    """For the n-grams without their last word, the total count and how many followers have 1, 2 and more of it."""
+    (counts,) = ngrams.sums
+    return Counts.of(ngrams.keys[:-1], [counts, counts == 1, counts == 2, counts > 2])
 
 
-def _pack(record: np.dtype, *columns: np.ndarray) -> bytes:
-    """Compress each byte of the record on its own, as the high bytes of small numbers are nearly all zero."""
-    planes = np.rec.fromarrays(columns, record).view(np.uint8, np.ndarray).reshape(-1, record.itemsize).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, stream.flush()])
+def count_classes(counts: np.ndarray) -> np.ndarray:
+    """How many of the counts fall into each class."""
+    return np.bincount(np.minimum(counts, COUNT_CLASSES - 1), minlength=COUNT_CLASSES)
 
 
-def _unpack(packed: bytes, record: np.dtype) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(record.itemsize, -1)
-    return planes.T.copy().view(record).ravel()
+@dataclass(frozen=True)
+class Smoothing:
+    """What follows from the ``count_classes`` of all words, bigrams and trigrams, which are the rows of ``classes``."""
+
+    classes: np.ndarray
+
+    def discounts(self, order: int) -> np.ndarray:
+        """What is taken off counts of 1, 2 and more, or halves where the data cannot tell."""
+        n = self.classes[order - 1, 1:5].astype(float)
+        if n.all():
+            estimates = np.arange(1, 4) - np.arange(2, 5) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1]
+            if (estimates > 0).all():
+                return estimates
+        return np.arange(1, 4) / 2
+
+    def word_probabilities(self, kept: np.ndarray) -> np.ndarray:
+        """The lowest order. Its discounts are shared evenly among the known words and one that stands for the rest."""
+        n_words, n_bigrams = self.classes[:2].sum(axis=1)
+        taken = self.classes[0, 1:] @ self.discounts(1).take(range(COUNT_CLASSES - 1), mode="clip")
+        return (kept + taken / (n_words + 1)) / n_bigrams if n_bigrams else np.ones_like(kept)
+
+
+class Backoff:
+    """The side of the formula that depends on the ``contexts`` of a shard's trigrams and bigrams."""
+
+    def __init__(self, of_trigrams: Counts, of_bigrams: Counts, smoothing: Smoothing):
+        self._two_words, self._one_word = (
+            Lookup(own.keys, own.sums[0], sum(map(np.multiply, smoothing.discounts(len(own.keys) + 1), own.sums[1:])))
+            for own in (of_trigrams, of_bigrams)
+        )
+
+    def __call__(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The factor before the bracket, and the bracket's two divisors. An unseen context passes everything down."""
+        found = (*self._one_word(trigrams[1:2]), *self._two_words(trigrams[:2]))
+        total, taken, longer_total, longer_taken = (np.where(values > 0, values, 1) for values in found)
+        passed = taken / total
+        return longer_taken / longer_total * passed, np.stack([taken, longer_taken * passed])
+
+
+class Evidence:
+    """The side of the formula that depends on the counts of the n-grams that end in a word."""
+
+    def __init__(self, trigrams: Counts, bigrams: Counts, words: Counts, smoothing: Smoothing):
+        self._smoothing = smoothing
+        self._kept = [
+            Lookup(own.keys, own.sums[0] - smoothing.discounts(len(own.keys)).take(own.sums[0] - 1, mode="clip"))
+            for own in (trigrams, bigrams, words)
+        ]
+
+    def __call__(self, trigrams: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+        """The bracket, given its divisors."""
+        trigram, bigram, word = (kept(trigrams[first:])[0] for first, kept in enumerate(self._kept))
+        return self._smoothing.word_probabilities(word) + bigram / divisors[0] + trigram / divisors[1]

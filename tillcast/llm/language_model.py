@@ -1,9 +1,8 @@
-"""An interpolated modified Kneser-Ney trigram model whose counts are sharded over the cluster.
+"""Training an interpolated modified Kneser-Ney trigram model whose counts are sharded over the cluster.
 
-Nothing is pruned or sampled: the counts cover all trusted text and stay in a table. Documents are scored by sending
-their trigrams to the shards that hold the counts. Both sides are keyed by the context's last word, which the trigram
-and the bigram estimate have in common, so a single join answers both orders. Words are hashed into 2^20 slots, which
-fixes the size of all that every task needs: the word numbers, the shard boundaries and the unigram estimates.
+Nothing is pruned or sampled, and the vocabulary has no limit: the counts cover all trusted text and stay in a table.
+A trigram that ends in a frequent word is kept with its context, and one that ends in a rare word is kept with that
+word, so that its context needs only a total. No shard thus grows with a hot word, a hot context or the vocabulary.
 
 N-grams travel in compressed bundles, one for each shard and each million words. As rows of their own they would
 take several times the size of the corpus in every shuffle.
@@ -11,265 +10,187 @@ take several times the size of the corpus in every shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.sql import aggregate
 from tillcast.llm.kernels import trigrams
-from tillcast.llm.kernels.trigrams import N_WORDS, WORD_BITS, Counts, Estimates, Layout
+from tillcast.llm.kernels.bundles import Counts, by_destination, gathered
+from tillcast.llm.kernels.trigrams import COUNT_CLASSES, Layout, Smoothing
+from tillcast.llm.scratch import scratch_tables
 from tillcast.llm.texts import chunks, utf8
-from tillcast.session import materialize, output_folder
-from tillcast.sources.folders import Folder
+from tillcast.session import materialize
 
-SHARD_WORDS = 2_000_000
-TASK_WORDS = 16_000_000
-PASSES = 4
+SHARD_WORDS = 1_000_000
+FREQUENT_SHARE = 5e-7
+
+# The parts of a shard. All but its trigrams are what it cannot tell from those and has been told by other shards.
+TRIGRAMS, BIGRAMS, TRIGRAM_CONTEXTS, BIGRAM_CONTEXTS = "trigrams", "bigrams", "trigram contexts", "bigram contexts"
 
 _BUNDLE_WORDS = 1_000_000
-_LOAD_SAMPLE = 0.02
-_LOG_UNIT = 1 << 28
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_COUNTS = "shard int, order int, counts binary"
-_COUNTS_SCHEMA = pa.schema({"shard": pa.int32(), "order": pa.int32(), "counts": pa.binary()})
-_ANSWERS_SCHEMA = pa.schema({"origin": pa.int32(), "n": pa.binary(), "units": pa.binary()})
+_COUNTS = "shard int, part string, counts binary"
+_COUNTS_SCHEMA = pa.schema({"shard": pa.int32(), "part": pa.string(), "counts": pa.binary()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` has each shard's trigram counts, and the bigram counts of the middle words that it shares with others.
+    """``shards`` has the packed ``counts`` of each ``part`` of each ``shard``.
 
-    The bigram counts of all other words follow from the shard's own trigrams.
+    Every task gets the fields of the layout and, for each frequent word, its number of ``continuations``.
     """
 
     shards: DataFrame
-    layout: Layout
+    smoothing: Smoothing
     layout_fields: Broadcast
-    discounts: dict[int, np.ndarray]
-    unigrams: Broadcast
+    continuations: Broadcast
+
+    @property
+    def layout(self) -> Layout:
+        """Where the counts lie."""
+        return Layout(*self.layout_fields.value)
 
 
-def train_language_model(trusted: DataFrame, shard_words: int = SHARD_WORDS) -> LanguageModel:
+def train_language_model(
+    trusted: DataFrame, shard_words: int = SHARD_WORDS, frequent_share: float = FREQUENT_SHARE
+) -> LanguageModel:
     """Count all trigrams in the ``text`` of ``trusted``, into shards of about ``shard_words`` words each.
 
-    A text is one sequence from a start to an end mark, and null is the empty text. Copies count each time. Without
-    any text the model is uniform.
+    Words that make up at least ``frequent_share`` of the text are broadcast, so there are at most one over that share
+    of them. Neither setting has any effect on a score.
+
+    A text is one sequence from a start to an end mark, and null is the empty text. Copies count each time. All unseen
+    words are scored as one unknown word, which without any trusted text has probability 1.
     """
+    if shard_words < 1 or frequent_share <= 0:
+        raise ValueError(f"The shard size and the frequent share must be positive: {shard_words}, {frequent_share}")
     texts = trusted.select(F.lit(0).alias("document"), utf8().alias("text"))
-    by_slot = aggregate(texts.mapInArrow(_count_slots, "key bigint, n bigint"), ["key"], n="sum(n)").toArrow()
-    layout = Layout.of(_dense(by_slot, N_WORDS), shard_words)
     broadcast = trusted.sparkSession.sparkContext.broadcast
-    fields = broadcast(tuple(layout))
-    own = _sum_counts(texts.mapInArrow(_given_layout(_count_trigrams, fields), _COUNTS), layout)
-    shared = _sum_counts(own.mapInArrow(_given_layout(_count_shared_bigrams, fields), _COUNTS), layout)
-    tallies = own.union(shared).mapInArrow(_given_layout(_tally, fields), "order int, key bigint, n bigint")
-    tallies = aggregate(tallies, ["order", "key"], n="sum(n)").toArrow()
-    by_order = {order: tallies.filter(tallies["order"].to_numpy() == order) for order in (1, 2, 3)}
-    words = Counts(np.arange(N_WORDS), _dense(by_order[1], N_WORDS))
-    words = words.where(words.counts > 0)
-    lowest = Estimates(words, trigrams.discounts(words.counts_of_counts().counts))
-    return LanguageModel(
-        own.union(shared.mapInArrow(_given_layout(_copy_to_all_shards, fields), _COUNTS)),
-        layout,
-        fields,
-        {order: trigrams.discounts(_dense(by_order[order], 5)[1:]) for order in (2, 3)},
-        broadcast(lowest.interpolate(np.arange(N_WORDS), 1 / N_WORDS)),
-    )
-
-
-def log_likelihoods(
-    texts: DataFrame, model: LanguageModel, passes: int = PASSES, task_words: int = TASK_WORDS
-) -> DataFrame:
-    """``(document, n_tokens, log_likelihood)`` from ``(document, text)``, summed over each non-null bigint document.
-
-    Tokens are the words and one end mark per text. All the trigrams together outweigh the compressed corpus, so the
-    documents are dealt into ``passes``, each of which gives its scratch space back before the next begins.
-
-    A shard that is asked for more than ``task_words`` trigrams in a pass, as estimated from a sample, is copied to as
-    many tasks as that takes. Neither the passes nor the sample have any effect on the result.
-    """
-    spark, texts = texts.sparkSession, texts.select("document", utf8().alias("text"))
-    measure = _given_layout(_measure_load, model.layout_fields)
-    load = texts.sample(_LOAD_SAMPLE, 0).mapInArrow(measure, "key bigint, n bigint")
-    load = _dense(aggregate(load, ["key"], n="sum(n)").toArrow(), model.layout.n_shards) / _LOAD_SAMPLE / passes
-    task_edges = np.cumsum([0, *(load // task_words + 1)]).astype(np.int32)
-    scratch = Folder(spark, output_folder(spark))
-    names = [scratch.claim() for _ in range(passes)]
-    with _shuffle_files_freed_after_writes(spark):
-        for number, name in enumerate(names):
-            own = texts.where(f"pmod(xxhash64(document), {passes}) = {number}")
-            _join_counts(own, model, task_edges).write.parquet(scratch.child(name))
-    result = materialize(spark.read.parquet(*map(scratch.child, names)))
-    for name in names:
-        scratch.discard(name)
-    return result
-
-
-@contextmanager
-def _shuffle_files_freed_after_writes(spark: SparkSession) -> Iterator[None]:
-    """By default they stay on disk until the garbage collector happens to find their plan."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
-
-
-def _join_counts(texts: DataFrame, model: LanguageModel, edges: np.ndarray) -> DataFrame:
-    """Meet the texts' trigrams with the counts. Shard ``s`` is served by the tasks from ``edges[s]`` up to the next."""
-    tasks = pa.table({"shard": np.arange(len(edges) - 1, dtype=np.int32), "first": edges[:-1], "end": edges[1:]})
-    counts = model.shards.join(F.broadcast(texts.sparkSession.createDataFrame(tasks)), "shard")
-    counts = counts.selectExpr("explode(sequence(first, end - 1)) AS task", "order", "counts")
-    request = _given_layout(partial(_request, task_edges=edges), model.layout_fields)
-    requests = texts.mapInArrow(request, "task int, origin int, requests binary")
-    counts, requests = (side.repartitionById(int(edges[-1]), "task").groupBy("task") for side in (counts, requests))
-    discounts, unigrams = model.discounts, model.unigrams
-    answers = requests.cogroup(counts).applyInArrow(
-        lambda asked, known: _answer(asked, known, discounts, unigrams.value),
-        "origin int, n binary, units binary",
-    )
-    sums = answers.groupBy("origin").applyInArrow(_add_answers, "document bigint, n bigint, units bigint")
-    return aggregate(sums, ["document"], n_tokens="sum(n)", log_likelihood=f"sum(units) / {_LOG_UNIT}")
-
-
-def _given_layout(function: Callable, fields: Broadcast) -> Callable:
+    with scratch_tables(trusted.sparkSession) as store:
+        words = store(aggregate(texts.mapInArrow(_count_words, "key bigint, n bigint"), ["key"], n="sum(n)"))
+        layout = _lay_out(words, shard_words, frequent_share)
+        fields = broadcast(astuple(layout))
+        own = store(_sum_parts(texts.mapInArrow(given_layout(_count_trigrams, fields), _COUNTS), layout))
+        told = store(_sum_parts(own.mapInArrow(given_layout(_tell_contexts, fields), _COUNTS), layout))
+        tallies = own.union(told).mapInArrow(given_layout(_tally, fields), "order int, key bigint, n bigint")
+        tallies = store(aggregate(tallies, ["order", "key"], n="sum(n)")).toArrow()
+        shards = materialize(own.union(told.mapInArrow(given_layout(_copy_divided_words, fields), _COUNTS)))
+    by_word, *by_class = (tallies.filter(tallies["order"].to_numpy() == order) for order in range(4))
+    continuations = dense(by_word, len(layout.frequent))
+    classes = np.array([dense(tally, COUNT_CLASSES) for tally in by_class])
+    classes[0] += trigrams.count_classes(continuations)
+    return LanguageModel(shards, Smoothing(classes), fields, broadcast(continuations))
+
+
+def given_layout(function: Callable, fields: Broadcast) -> Callable:
     """A task function that gets the layout from its one broadcast. In closures it would be shipped for every step."""
     return lambda batches: function(batches, Layout(*fields.value))
 
 
-def _dense(sums: pa.Table, length: int) -> np.ndarray:
-    dense = np.zeros(length, np.int64)
-    dense[sums["key"].to_numpy()] = sums["n"].to_numpy()
-    return dense
+def dense(sums: pa.Table, length: int) -> np.ndarray:
+    """The sums ``n`` at the places ``key``, and zeros elsewhere."""
+    values = np.zeros(length, np.int64)
+    values[sums["key"].to_numpy()] = sums["n"].to_numpy()
+    return values
 
 
-def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The document and the slot of every token, in bundles of whole texts."""
-    documents, slots, n_waiting = [], [], 0
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-        own, lengths = trigrams.word_slots(chunk["text"].to_pylist())
-        documents.append(np.repeat(chunk["document"].to_numpy(), lengths))
-        slots.append(own)
-        n_waiting += len(own)
-        if n_waiting >= _BUNDLE_WORDS:
-            yield np.concatenate(documents), np.concatenate(slots)
-            documents, slots, n_waiting = [], [], 0
-    if n_waiting:
-        yield np.concatenate(documents), np.concatenate(slots)
+def read_words(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The ``document`` and the hash of every token of ``text``, in tables of whole texts."""
 
+    def tokens(chunk: pa.RecordBatch) -> np.ndarray:
+        hashes, lengths = trigrams.word_hashes(chunk["text"].to_pylist())
+        return np.stack([np.repeat(chunk["document"].to_numpy(), lengths), hashes])
 
-def _write_counts(shard: int, order: int, packed: bytes) -> pa.RecordBatch:
-    return pa.record_batch([[shard], [order], [packed]], schema=_COUNTS_SCHEMA)
+    return gathered((tokens(batch[rows]) for batch in batches for rows in chunks(batch["text"])), _BUNDLE_WORDS)
 
 
-def _read_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Counts]]:
+def read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, Counts]]:
+    """The ``shard``, the ``part`` and the unpacked ``counts`` of each row."""
     for batch in batches:
-        yield from zip(batch["order"].to_pylist(), (Counts.unpack(packed.as_py()) for packed in batch["counts"]))
+        counts = (Counts.unpack(packed.as_py()) for packed in batch["counts"])
+        yield from zip(batch["shard"].to_pylist(), batch["part"].to_pylist(), counts)
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(N_WORDS, np.int64)
-    for _, slots in _read_words(batches):
-        counts += np.bincount(slots, minlength=N_WORDS)
-    yield pa.record_batch({"key": np.flatnonzero(counts), "n": counts[counts > 0]})
+def _write_part(shard: int, part: str, packed: bytes) -> pa.RecordBatch:
+    return pa.record_batch([[shard], [part], [packed]], schema=_COUNTS_SCHEMA)
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for _, slots in _read_words(batches):
-        counts = Counts.of(layout.trigrams(slots))
-        for shard, own in trigrams.by_shard(layout.shards(counts.keys)):
-            yield _write_counts(shard, 3, counts.where(own).pack())
+def _deal(part: str, counts: Counts, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+    return (_write_part(shard, part, counts.where(own).pack()) for shard, own in by_destination(shards))
 
 
-def _sum_counts(parts: DataFrame, layout: Layout) -> DataFrame:
-    """One stored row for each shard, from its parts. They stream through the task and are summed as they come."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, hashes in read_words(batches):
+        yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["key", "n"])
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = Counts.total(counts for _, counts in _read_counts(batches))
-        yield _write_counts(key[0].as_py(), key[1].as_py(), total.pack())
 
-    by_shard = parts.repartitionById(layout.n_shards, "shard").groupBy("shard", "order")
-    return materialize(by_shard.applyInArrow(add_up, _COUNTS))
+def _lay_out(words: DataFrame, shard_words: int, frequent_share: float) -> Layout:
+    n_words = words.selectExpr("coalesce(sum(n), 0)").first()[0]
+    frequent = words.where(F.col("n") >= n_words * frequent_share).toArrow()
+    frequent = frequent.sort_by([("n", "descending"), ("key", "ascending")])
+    return Layout(frequent["key"].to_numpy(), np.append(0, frequent["n"].to_numpy().cumsum()), n_words, shard_words)
 
 
-def _split_bigrams(shard: Counts, layout: Layout) -> tuple[Counts, dict[int, Counts]]:
-    """The bigram counts that a shard's trigrams give in full, and by middle word those that it has only a part of."""
-    bigrams = shard.bigram_continuations()
-    middles = bigrams.keys >> WORD_BITS
-    shared = [word for word in set(middles[[0, -1]].tolist()) if len(layout.shards_of_word(word)) > 1]
-    return bigrams.where(~np.isin(middles, shared)), {word: bigrams.where(middles == word) for word in shared}
+def _count_trigrams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    for _, hashes in read_words(batches):
+        counts = Counts.of(layout.trigrams(hashes))
+        yield from _deal(TRIGRAMS, counts, layout.shard_of_trigram(counts.keys))
 
 
-def _count_shared_bigrams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """The parts go to the word's first shard, in which no other shared word can begin."""
-    for _, shard in _read_counts(batches):
-        for word, part in _split_bigrams(shard, layout)[1].items():
-            yield _write_counts(layout.shards_of_word(word)[0], 2, part.pack())
+def _sum_parts(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """One row for each part of each shard. Its pieces stream through the task and are summed as they come."""
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Counts.total(counts for _, _, counts in read_parts(batches))
+        yield _write_part(key[0].as_py(), key[1].as_py(), total.pack())
+
+    by_shard = pieces.repartitionById(layout.word_shards.stop, "shard")
+    return by_shard.groupBy("shard", "part").applyInArrow(add_up, _COUNTS)
 
 
-def _copy_to_all_shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for order, bigrams in _read_counts(batches):
-        packed = bigrams.pack()
-        for shard in layout.shards_of_word(bigrams.keys[0] >> WORD_BITS):
-            yield _write_counts(shard, order, packed)
+def _tell_contexts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Word shards report their totals to the contexts. The bigrams of a divided word meet in its first shard."""
+    for shard, _, counts in read_parts(batches):
+        bigrams = trigrams.continuations(counts)
+        if shard in layout.word_shards:
+            for part, ngrams in {TRIGRAM_CONTEXTS: counts, BIGRAM_CONTEXTS: bigrams}.items():
+                totals = trigrams.contexts(ngrams)
+                yield from _deal(part, totals, layout.shard_of_context(totals.keys))
+        else:
+            divided = bigrams.where(layout.is_divided(bigrams.keys[0]))
+            yield from _deal(BIGRAMS, divided, layout.shard_of_context(divided.keys[:1]))
+
+
+def _copy_divided_words(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """At most one divided word begins in a shard. What was summed for it there goes to its other shards as well."""
+    for shard, part, counts in read_parts(batches):
+        yield _write_part(shard, part, counts.pack())
+        if part != TRIGRAM_CONTEXTS and (divided := counts.where(layout.is_divided(counts.keys[0]))).keys.size:
+            packed = divided.pack()
+            yield from (_write_part(other, part, packed) for other in layout.shards_of_word(divided.keys[0, 0])[1:])
 
 
 def _tally(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """The counts of counts of orders 3 and 2, and for order 1 each word's continuation count."""
-    for order, counts in _read_counts(batches):
-        bigrams = _split_bigrams(counts, layout)[0] if order == 3 else counts
-        tallies = {order: counts.counts_of_counts(), 2: bigrams.counts_of_counts(), 1: bigrams.word_continuations()}
-        for own, tally in tallies.items():
-            orders = np.full(len(tally.keys), own, np.int32)
-            yield pa.record_batch({"order": orders, "key": tally.keys, "n": tally.counts})
-
-
-def _measure_load(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    load = Counts.total(Counts.of(layout.shards(layout.trigrams(slots))) for _, slots in _read_words(batches))
-    yield pa.record_batch({"key": load.keys, "n": load.counts})
-
-
-def _request(batches: Iterator[pa.RecordBatch], layout: Layout, task_edges: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Bundles of trigrams for the tasks that hold their shards. The partition's number picks among a shard's copies."""
-    origin = np.int32(TaskContext.get().partitionId())
-    tasks = task_edges[:-1] + origin % np.diff(task_edges)
-    for documents, slots in _read_words(batches):
-        keys = layout.trigrams(slots)
-        shards, positions = zip(*trigrams.by_shard(layout.shards(keys)))
-        bundles = [trigrams.pack_requests(documents[own], keys[own]) for own in positions]
-        yield pa.record_batch({"task": tasks[list(shards)], "origin": origin.repeat(len(shards)), "requests": bundles})
-
-
-def _answer(requests: pa.Table, counts: pa.Table, discounts: dict[int, np.ndarray], unigrams: np.ndarray) -> pa.Table:
-    """For each bundle its documents' tokens and log-likelihoods, in whole units so that no sum depends on order."""
-    stored = list(_read_counts(counts.to_batches()))
-    own, shared = (Counts.total(part for order, part in stored if order == wanted) for wanted in (3, 2))
-    bigrams = own.bigram_continuations()
-    bigrams = Counts.total([shared, bigrams.where(~np.isin(bigrams.keys >> WORD_BITS, shared.keys >> WORD_BITS))])
-    estimates = Estimates(own, discounts[3]), Estimates(bigrams, discounts[2])
-    tokens, likelihoods = [], []
-    for packed in requests["requests"]:
-        documents, keys = trigrams.unpack_requests(packed.as_py())
-        distinct, places = np.unique(keys, return_inverse=True)
-        units = np.rint(np.log(trigrams.probabilities(distinct, *estimates, unigrams)) * _LOG_UNIT).astype(np.int64)
-        tokens.append(Counts.of(documents).pack())
-        likelihoods.append(Counts.summed(documents, units[places]).pack())
-    return pa.table([requests["origin"], tokens, likelihoods], schema=_ANSWERS_SCHEMA)
-
-
-def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each document of an input partition, from the answers of all shards."""
-    sums = dict.fromkeys(("n", "units"), Counts.total([]))
-    for batch in batches:
-        for name, so_far in sums.items():
-            sums[name] = Counts.total(chain([so_far], map(Counts.unpack, batch[name].to_pylist())))
-    yield pa.record_batch({"document": sums["n"].keys, "n": sums["n"].counts, "units": sums["units"].counts})
+    """By order, the classes of the counts that a part has in full, and as order 0 its frequent words' continuations."""
+    for shard, part, counts in read_parts(batches):
+        if part not in (TRIGRAMS, BIGRAMS):
+            continue
+        bigrams = counts if part == BIGRAMS else trigrams.continuations(counts)
+        if part == TRIGRAMS and shard in layout.context_shards:
+            bigrams = bigrams.where(~layout.is_divided(bigrams.keys[0]))
+        complete, words = [counts, bigrams] if part == TRIGRAMS else [bigrams], trigrams.continuations(bigrams)
+        if shard in layout.word_shards:
+            complete.append(words)
+        else:
+            yield _write_tally(0, words.keys[0], words.sums[0])
+        for ngrams in complete:
+            yield _write_tally(len(ngrams.keys), np.arange(COUNT_CLASSES), trigrams.count_classes(ngrams.sums[0]))
+
+
+def _write_tally(order: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"order": np.full(len(keys), order, np.int32), "key": keys, "n": sums})

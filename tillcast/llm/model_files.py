@@ -5,13 +5,15 @@ Each is one Parquet snapshot under its path: it appears whole or not at all, and
 
 from __future__ import annotations
 
+from dataclasses import asdict, astuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.llm.kernels.crf import Tagger
-from tillcast.llm.kernels.trigrams import Layout
+from tillcast.llm.kernels.trigrams import Layout, Smoothing
 from tillcast.llm.language_model import LanguageModel
 from tillcast.llm.neighbours import GraphIndex
 from tillcast.llm.toxicity import ToxicityModel
@@ -37,10 +39,9 @@ def save_language_model(model: LanguageModel, path: str) -> None:
     """Store the shards, and one further row without a shard for what all tasks share."""
     shared = _as_row(
         model.shards.sparkSession,
-        **model.layout._asdict(),
-        unigrams=model.unigrams.value,
-        bigram_discounts=model.discounts[2],
-        trigram_discounts=model.discounts[3],
+        **asdict(model.layout),
+        continuations=model.continuations.value,
+        classes=model.smoothing.classes,
     )
     write_snapshot(union_tables([model.shards, shared]), path)
 
@@ -48,11 +49,11 @@ def save_language_model(model: LanguageModel, path: str) -> None:
 def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
     """The newest model stored by ``save_language_model``. Its counts stay in the stored table."""
     rows, broadcast = _newest(spark, path), spark.sparkContext.broadcast
-    shards = rows.where("shard IS NOT NULL").select("shard", "order", "counts")
+    shards = rows.where("shard IS NOT NULL").select("shard", "part", "counts")
     stored = _from_row(rows.where("shard IS NULL").drop(*shards.columns))
-    layout = Layout(stored["numbers"], stored["edges"], stored["shard_words"].item())
-    discounts = {2: stored["bigram_discounts"], 3: stored["trigram_discounts"]}
-    return LanguageModel(shards, layout, broadcast(tuple(layout)), discounts, broadcast(stored["unigrams"]))
+    layout = Layout(stored["frequent"], stored["edges"], stored["n_words"].item(), stored["shard_words"].item())
+    smoothing = Smoothing(stored["classes"].reshape(3, -1))
+    return LanguageModel(shards, smoothing, broadcast(astuple(layout)), broadcast(stored["continuations"]))
 
 
 def save_index(index: GraphIndex, path: str) -> None:

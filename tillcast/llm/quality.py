@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.functions.sql import aggregate, derive
-from tillcast.llm.language_model import LanguageModel, log_likelihoods
+from tillcast.llm.language_model import LanguageModel
+from tillcast.llm.likelihoods import log_likelihoods
 from tillcast.llm.rows import join_listing
 from tillcast.session import materialize
 
