@@ -5,17 +5,16 @@ A table is an ``int64`` array with one row for each of its columns.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import zstandard
 
-from tillcast.llm.kernels.characters import scramble
-
 _SHORT = (1 << 32) - 1
-_LEAST_MERGED = 1 << 20
+_HELD_AT_ONCE = 1 << 20
+_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 
 
 @dataclass(frozen=True)
@@ -26,14 +25,14 @@ class Counts:
     sums: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, amounts: Sequence[np.ndarray | int] = (1,)) -> Counts:
+    def of(cls, keys: np.ndarray, amounts: Sequence[np.ndarray] = ()) -> Counts:
         """The sums of the amounts for each key, or without amounts how often it occurs."""
-        numbers, distinct = pd.factorize(hashed(keys))
-        examples, sums = np.empty(len(distinct), np.intp), np.zeros((len(amounts), len(distinct)), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        for total, amount in zip(sums, amounts):
-            np.add.at(total, numbers, np.asarray(amount, np.int64))
-        return cls(keys.take(examples, axis=1), sums)
+        hashes = hashed(keys)
+        order = np.argsort(hashes)
+        hashes = hashes.take(order)
+        starts = np.flatnonzero(np.append(len(order) > 0, hashes[1:] != hashes[:-1]))
+        sums = [np.add.reduceat(amount.take(order), starts, dtype=np.int64) for amount in amounts]
+        return cls(keys.take(order.take(starts), axis=1), np.array(sums or [np.diff(starts, append=len(order))]))
 
     @classmethod
     def total(cls, parts: Iterable[Counts]) -> Counts:
@@ -42,7 +41,7 @@ class Counts:
         for part in parts:
             waiting.append(part)
             n_waiting += part.keys.shape[1]
-            if n_waiting > max(waiting[0].keys.shape[1], _LEAST_MERGED):
+            if n_waiting > max(waiting[0].keys.shape[1], _HELD_AT_ONCE):
                 waiting, n_waiting = [cls._merged(waiting)], 0
         return cls._merged(waiting) if len(waiting) > 1 else waiting[0]
 
@@ -53,11 +52,13 @@ class Counts:
 
     def pack(self) -> bytes:
         """The number of key columns, and both tables as one bundle."""
-        return bytes([len(self.keys)]) + pack(np.vstack([self.keys, self.sums]))
+        order = np.argsort(self.keys[0])
+        return bytes([len(self.keys)]) + pack(np.vstack([self.keys, self.sums]).take(order, axis=1))
 
     def where(self, chosen: np.ndarray) -> Counts:
         """The entries chosen by a mask or by position."""
-        return Counts(self.keys[:, chosen], self.sums[:, chosen])
+        places = np.flatnonzero(chosen) if chosen.dtype == bool else chosen
+        return Counts(self.keys.take(places, axis=1), self.sums.take(places, axis=1))
 
     @classmethod
     def _merged(cls, parts: Sequence[Counts]) -> Counts:
@@ -65,34 +66,53 @@ class Counts:
 
 
 class Lookup:
-    """The ``values`` of some distinct keys, and zeros for all other keys."""
+    """The ``values`` of some distinct keys, and ``missing`` for all other keys.
+
+    The keys' hashes are sorted, and a hash's leading bits tell where to start looking for it.
+    """
+
+    def __init__(self, keys: np.ndarray, *values: np.ndarray, missing: float = 0):
+        hashes, n_bits = hashed(keys), keys.shape[1].bit_length() + 1
+        order = np.argsort(hashes)
+        self._hashes, self._shift = np.append(hashes.take(order), ~np.uint64(0)), 64 - n_bits
+        self._starts = np.cumsum(np.bincount(self._leading_bits(self._hashes) + 1), dtype=np.int32)
+        self._values = [np.append(column.take(order), missing) for column in values]
 
-    def __init__(self, keys: np.ndarray, *values: np.ndarray):
-        self._index, self._values = pd.Index(hashed(keys)), np.pad(values, [(0, 0), (0, 1)])
+    def __call__(self, keys: np.ndarray) -> list[np.ndarray]:
+        wanted = hashed(keys)
+        places = self._starts.take(self._leading_bits(wanted)).astype(np.intp)
+        behind = np.flatnonzero(self._hashes.take(places) < wanted)
+        while len(behind):
+            places[behind] = further = places.take(behind) + 1
+            behind = behind.compress(self._hashes.take(further) < wanted.take(behind))
+        places = (places + 1) * (self._hashes.take(places) == wanted) - 1
+        return [column.take(places) for column in self._values]
 
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        return self._values.take(self._index.get_indexer(hashed(keys)), axis=1)
+    def _leading_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self._shift).view(np.int64)
 
 
 def hashed(keys: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each entry of a table. Entries of a single column never collide."""
-    hashes = np.uint64(1)
+    hashes = np.ones(keys.shape[1], np.uint64)
     for column in keys:
-        hashes = scramble(hashes + column.view(np.uint64))
+        hashes += column.view(np.uint64)
+        hashes *= _MULTIPLIER
+        hashes ^= hashes >> 29
     return hashes
 
 
-def gathered(tables: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """The tables put together until they have ``size`` entries. None is cut."""
-    waiting, n_waiting = [], 0
-    for table in tables:
-        waiting.append(table)
-        n_waiting += table.shape[1]
-        if n_waiting >= size:
-            yield np.hstack(waiting)
-            waiting, n_waiting = [], 0
-    if n_waiting:
-        yield np.hstack(waiting)
+def deal(addressed: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+    """From tables with a destination for each entry, one table for each destination and each million entries."""
+    waiting, n_waiting = defaultdict(list), 0
+    for destinations, table in addressed:
+        for destination, own in by_destination(destinations):
+            waiting[destination].append(table.take(own, axis=1))
+        n_waiting += len(destinations)
+        if n_waiting >= _HELD_AT_ONCE:
+            yield from ((destination, np.hstack(tables)) for destination, tables in waiting.items())
+            waiting, n_waiting = defaultdict(list), 0
+    yield from ((destination, np.hstack(tables)) for destination, tables in waiting.items())
 
 
 def by_destination(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -105,10 +125,16 @@ def by_destination(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]
 def pack(table: np.ndarray) -> bytes:
     """Compress each byte of each column on its own, as the high bytes of small numbers are nearly all zero.
 
-    Numbers that need more than four bytes leave a zero in their place and follow at the end.
+    The first column is stored as its steps, and so costs little if it is sorted. Numbers that need more than four bytes
+    leave a zero in their place and follow at the end.
     """
-    is_short = table.view(np.uint64) < _SHORT
-    columns = (*((table + 1) * is_short).astype("<u4", order="C"), table[~is_short].astype("<i8"))
+    short, wide = [], []
+    for column in (np.diff(table[0], prepend=0), *table[1:]):
+        places = np.flatnonzero(column.view(np.uint64) >= _SHORT)
+        short.append(column.astype("<u4") + 1)
+        short[-1][places] = 0
+        wide.append(column.take(places))
+    columns = (*short, np.concatenate(wide, dtype="<i8"))
     planes = [plane for own in columns for plane in own.view(np.uint8).reshape(-1, own.itemsize).T]
     parts = [np.array(table.shape, "<i8"), *planes]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
@@ -122,5 +148,6 @@ def unpack(packed: bytes) -> np.ndarray:
     n_columns, length = shape.view("<i8")
     short, wide = np.split(planes, [4 * n_columns * length])
     table = np.stack(short.reshape(n_columns, 4, length).swapaxes(0, 1), axis=2).view("<u4")[..., 0] - np.int64(1)
-    table[table < 0] = np.stack(wide.reshape(8, -1), axis=1).view("<i8").ravel()
+    table.put(np.flatnonzero(table < 0), np.stack(wide.reshape(8, -1), axis=1).view("<i8"))
+    np.cumsum(table[0], out=table[0])
     return table

@@ -46,9 +46,17 @@ class SubstringHashes:
     """64-bit polynomial hashes of any substrings of one array, each in constant time."""
 
     def __init__(self, codes: np.ndarray):
-        self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(np.cumprod(np.full(len(codes), _BASE, np.uint64)) * codes, out=self._sums[1:])
-        self._shift_back = np.cumprod(np.full(len(codes) + 1, _INVERSE_BASE, np.uint64))
+        self._sums = np.outer(*_powers(_BASE, len(codes))).ravel()[: len(codes) + 1]
+        self._sums[1:] *= codes
+        np.cumsum(self._sums, out=self._sums)
+        self._far_back, self._near_back = _powers(_INVERSE_BASE, len(codes) + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return scramble((self._sums[ends] - self._sums[starts]) * self._shift_back[starts])
+        shift_back = self._far_back[starts + 1 >> 10] * self._near_back[starts + 1 & 1023]
+        return scramble((self._sums[ends] - self._sums[starts]) * shift_back)
+
+
+def _powers(base: int, highest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every 1024th power up to the ``highest``, and the first 1024. Any power is a product of one of each."""
+    far, near = np.uint64(pow(base, 1024, 1 << 64)), np.uint64(base)
+    return far ** np.arange((highest >> 10) + 1, dtype=np.uint64), near ** np.arange(1024, dtype=np.uint64)

@@ -24,7 +24,7 @@ from tillcast.llm.kernels.characters import SubstringHashes, runs
 COUNT_CLASSES = 6
 
 _BOUNDARY = 0
-_RARE = 1 << 56
+_RARE = 1 << 48
 
 
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +66,7 @@ class Layout:
     def trigrams(self, hashes: np.ndarray) -> np.ndarray:
         """The trigram that ends in each of ``word_hashes``. Two boundary marks precede every text.
 
-        A frequent word is known by its rank, which compresses well, and a rare one by 56 bits of its hash.
+        A frequent word is known by its rank, which compresses well, and a rare one by 48 bits of its hash.
         """
         ranks = self._ranks.get_indexer(hashes)
         last = np.where(ranks < 0, hashes & _RARE - 1 | _RARE, ranks)
@@ -153,17 +153,16 @@ class Backoff:
     """The side of the formula that depends on the ``contexts`` of a shard's trigrams and bigrams."""
 
     def __init__(self, of_trigrams: Counts, of_bigrams: Counts, smoothing: Smoothing):
-        self._two_words, self._one_word = (
-            Lookup(own.keys, own.sums[0], sum(map(np.multiply, smoothing.discounts(len(own.keys) + 1), own.sums[1:])))
-            for own in (of_trigrams, of_bigrams)
-        )
+        def look_up(own: Counts) -> Lookup:
+            taken = sum(map(np.multiply, smoothing.discounts(len(own.keys) + 1), own.sums[1:]))
+            return Lookup(own.keys, taken, taken / own.sums[0], missing=1)
+
+        self._two_words, self._one_word = look_up(of_trigrams), look_up(of_bigrams)
 
     def __call__(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The factor before the bracket, and the bracket's two divisors. An unseen context passes everything down."""
-        found = (*self._one_word(trigrams[1:2]), *self._two_words(trigrams[:2]))
-        total, taken, longer_total, longer_taken = (np.where(values > 0, values, 1) for values in found)
-        passed = taken / total
-        return longer_taken / longer_total * passed, np.stack([taken, longer_taken * passed])
+        (taken, passed), (longer_taken, longer_passed) = self._one_word(trigrams[1:2]), self._two_words(trigrams[:2])
+        return longer_passed * passed, np.stack([taken, longer_taken * passed])
 
 
 class Evidence:

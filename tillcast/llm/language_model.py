@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.sql import aggregate
 from tillcast.llm.kernels import trigrams
-from tillcast.llm.kernels.bundles import Counts, by_destination, gathered
+from tillcast.llm.kernels.bundles import Counts, by_destination, deal
 from tillcast.llm.kernels.trigrams import COUNT_CLASSES, Layout, Smoothing
 from tillcast.llm.scratch import scratch_tables
 from tillcast.llm.texts import chunks, utf8
@@ -33,7 +34,8 @@ FREQUENT_SHARE = 5e-7
 # The parts of a shard. All but its trigrams are what it cannot tell from those and has been told by other shards.
 TRIGRAMS, BIGRAMS, TRIGRAM_CONTEXTS, BIGRAM_CONTEXTS = "trigrams", "bigrams", "trigram contexts", "bigram contexts"
 
-_BUNDLE_WORDS = 1_000_000
+_CHUNK_BYTES = 1 << 18
+_CHUNKS_COUNTED_AT_ONCE = 64
 _COUNTS = "shard int, part string, counts binary"
 _COUNTS_SCHEMA = pa.schema({"shard": pa.int32(), "part": pa.string(), "counts": pa.binary()})
 
@@ -99,14 +101,11 @@ def dense(sums: pa.Table, length: int) -> np.ndarray:
     return values
 
 
-def read_words(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The ``document`` and the hash of every token of ``text``, in tables of whole texts."""
-
-    def tokens(chunk: pa.RecordBatch) -> np.ndarray:
+def read_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``document`` and the hash of every token of ``text``, for so few whole texts as fit the processor's cache."""
+    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES)):
         hashes, lengths = trigrams.word_hashes(chunk["text"].to_pylist())
-        return np.stack([np.repeat(chunk["document"].to_numpy(), lengths), hashes])
-
-    return gathered((tokens(batch[rows]) for batch in batches for rows in chunks(batch["text"])), _BUNDLE_WORDS)
+        yield np.repeat(chunk["document"].to_numpy(), lengths), hashes
 
 
 def read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, Counts]]:
@@ -120,13 +119,15 @@ def _write_part(shard: int, part: str, packed: bytes) -> pa.RecordBatch:
     return pa.record_batch([[shard], [part], [packed]], schema=_COUNTS_SCHEMA)
 
 
-def _deal(part: str, counts: Counts, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _send(part: str, counts: Counts, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
     return (_write_part(shard, part, counts.where(own).pack()) for shard, own in by_destination(shards))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, hashes in read_words(batches):
-        yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["key", "n"])
+    by_chunk = (np.unique(hashes, return_counts=True) for _, hashes in read_words(batches))
+    for parts in batched(by_chunk, _CHUNKS_COUNTED_AT_ONCE):
+        total = Counts.total(Counts(words[None], counts[None]) for words, counts in parts)
+        yield pa.record_batch([*total.keys, *total.sums], ["key", "n"])
 
 
 def _lay_out(words: DataFrame, shard_words: int, frequent_share: float) -> Layout:
@@ -137,9 +138,9 @@ def _lay_out(words: DataFrame, shard_words: int, frequent_share: float) -> Layou
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for _, hashes in read_words(batches):
-        counts = Counts.of(layout.trigrams(hashes))
-        yield from _deal(TRIGRAMS, counts, layout.shard_of_trigram(counts.keys))
+    tables = (layout.trigrams(hashes) for _, hashes in read_words(batches))
+    for shard, own in deal((layout.shard_of_trigram(table), table) for table in tables):
+        yield _write_part(shard, TRIGRAMS, Counts.of(own).pack())
 
 
 def _sum_parts(pieces: DataFrame, layout: Layout) -> DataFrame:
@@ -160,10 +161,10 @@ def _tell_contexts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterato
         if shard in layout.word_shards:
             for part, ngrams in {TRIGRAM_CONTEXTS: counts, BIGRAM_CONTEXTS: bigrams}.items():
                 totals = trigrams.contexts(ngrams)
-                yield from _deal(part, totals, layout.shard_of_context(totals.keys))
+                yield from _send(part, totals, layout.shard_of_context(totals.keys))
         else:
             divided = bigrams.where(layout.is_divided(bigrams.keys[0]))
-            yield from _deal(BIGRAMS, divided, layout.shard_of_context(divided.keys[:1]))
+            yield from _send(BIGRAMS, divided, layout.shard_of_context(divided.keys[:1]))
 
 
 def _copy_divided_words(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ for the context alone and hands the trigram on to the shard of that word. The an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,7 +39,6 @@ from tillcast.session import materialize
 TASK_WORDS = 4_000_000
 PASSES = 4
 
-_WORDS_AT_ONCE = 100_000
 _LOAD_SAMPLE = 0.02
 _LOG_UNIT = 1 << 28
 _MESSAGES = "task int, is_answer boolean, bundle binary"
@@ -81,12 +80,12 @@ class _Tasks:
 
     edges: np.ndarray
 
-    def ask(self, shards: np.ndarray, requests: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """A bundle of requests for each shard. The sender's number picks among a shard's copies."""
+    def ask(self, addressed: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """Bundle requests, which come with their shards. The sender's number picks among a shard's copies."""
         sender = TaskContext.get().partitionId()
-        for shard, own in bundles.by_destination(shards):
+        for shard, requests in bundles.deal(addressed):
             first, end = self.edges[shard : shard + 2].tolist()
-            yield _message(first + sender % (end - first), False, bundles.pack(requests.take(own, axis=1)))
+            yield _message(first + sender % (end - first), False, bundles.pack(requests))
 
     def answer(self, sums: Counts) -> Iterator[pa.RecordBatch]:
         """Documents' sums, bundled so that all those of one document meet."""
@@ -125,9 +124,8 @@ def _measure_load(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator
 
 
 def _request(batches: Iterator[pa.RecordBatch], layout: Layout, tasks: _Tasks) -> Iterator[pa.RecordBatch]:
-    for documents, hashes in read_words(batches):
-        trigrams = layout.trigrams(hashes)
-        yield from tasks.ask(layout.shard_of_context(trigrams[:2]), np.vstack([documents, trigrams]))
+    tables = (np.vstack([documents, layout.trigrams(hashes)]) for documents, hashes in read_words(batches))
+    return tasks.ask((layout.shard_of_context(table[1:3]), table) for table in tables)
 
 
 def _join_counts(requests: DataFrame, model: LanguageModel, shards: range, tasks: _Tasks, reply: Callable) -> DataFrame:
@@ -139,7 +137,7 @@ def _join_counts(requests: DataFrame, model: LanguageModel, shards: range, tasks
             return _MESSAGES_SCHEMA.empty_table()
         parts = [(part, counts) for _, part, counts in read_parts(known.to_batches())]
         shard = _Shard(parts, Layout(*fields.value), smoothing, frequent.value)
-        tables = bundles.gathered((bundles.unpack(own.as_py()) for own in asked["bundle"]), _WORDS_AT_ONCE)
+        tables = (bundles.unpack(own.as_py()) for own in asked["bundle"])
         return pa.Table.from_batches(reply(shard, tables, tasks))
 
     numbers = np.array(shards, np.int32)
@@ -154,14 +152,15 @@ def _join_counts(requests: DataFrame, model: LanguageModel, shards: range, tasks
 def _answer_for_contexts(shard: _Shard, requests: Iterator[np.ndarray], tasks: _Tasks) -> Iterator[pa.RecordBatch]:
     """Count the tokens and answer what a context shard can. Rare last words travel on with their two divisors."""
     backoff, evidence = _context_estimates(shard)
-    sums = []
+    sums, onward = [], []
     for table in requests:
         documents, trigrams, rare = table[:1], table[1:], is_rare(table[-1])
         passed, divisors = backoff(trigrams)
         brackets = np.where(rare, 1, evidence(trigrams, divisors))
-        sums.append(Counts.of(documents, [1, _log_units(passed) + _log_units(brackets)]))
-        onward = np.vstack([table[:, rare], divisors[:, rare].view(np.int64)])
-        yield from tasks.ask(shard.layout.shard_of_rare_word(trigrams[2, rare]), onward)
+        sums.append(Counts.of(documents, [np.ones_like(rare), _log_units(passed) + _log_units(brackets)]))
+        unanswered = np.vstack([table, divisors.view(np.int64)]).compress(rare, axis=1)
+        onward.append((shard.layout.shard_of_rare_word(unanswered[3]), unanswered))
+    yield from tasks.ask(onward)
     yield from tasks.answer(Counts.total(sums))
 
 
@@ -179,7 +178,7 @@ def _answer_for_words(shard: _Shard, requests: Iterator[np.ndarray], tasks: _Tas
     bigrams = continuations(shard.trigrams)
     evidence = Evidence(shard.trigrams, bigrams, continuations(bigrams), shard.smoothing)
     sums = (
-        Counts.of(documents, [0, _log_units(evidence(trigrams, divisors.view(np.float64)))])
+        Counts.of(documents, [*np.zeros_like(documents), _log_units(evidence(trigrams, divisors.view(np.float64)))])
         for documents, trigrams, divisors in (np.split(table, [1, 4]) for table in requests)
     )
     return tasks.answer(Counts.total(sums))
