@@ -63,6 +63,11 @@ class Layout:
         """The shards of the trigrams that end in a rare word."""
         return range(len(self.context_shards), self.n_words // self.shard_words + 2)
 
+    @property
+    def no_word(self) -> int:
+        """A rank that no word has, and that therefore matches no n-gram."""
+        return len(self.frequent)
+
     def trigrams(self, hashes: np.ndarray) -> np.ndarray:
         """The trigram that ends in each of ``word_hashes``. Two boundary marks precede every text.
 
@@ -159,10 +164,14 @@ class Backoff:
 
         self._two_words, self._one_word = look_up(of_trigrams), look_up(of_bigrams)
 
-    def __call__(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The factor before the bracket, and the bracket's two divisors. An unseen context passes everything down."""
+    def __call__(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The factor before the bracket, the bracket's two divisors, and whether ``u v`` and ``v`` are seen contexts.
+
+        An unseen context passes everything down and has nothing to divide, so its divisor is 1.
+        """
         (taken, passed), (longer_taken, longer_passed) = self._one_word(trigrams[1:2]), self._two_words(trigrams[:2])
-        return longer_passed * passed, np.stack([taken, longer_taken * passed])
+        seen = np.stack([longer_passed < 1, passed < 1])
+        return longer_passed * passed, np.stack([taken, np.where(seen[0], longer_taken * passed, 1)]), seen
 
 
 class Evidence:

@@ -150,15 +150,19 @@ def _join_counts(requests: DataFrame, model: LanguageModel, shards: range, tasks
 
 
 def _answer_for_contexts(shard: _Shard, requests: Iterator[np.ndarray], tasks: _Tasks) -> Iterator[pa.RecordBatch]:
-    """Count the tokens and answer what a context shard can. Rare last words travel on with their two divisors."""
+    """Count the tokens and answer what a context shard can. Rare last words travel on with their two divisors.
+
+    No n-gram begins with an unseen context, so such a context's first word stays behind.
+    """
     backoff, evidence = _context_estimates(shard)
     sums, onward = [], []
     for table in requests:
         documents, trigrams, rare = table[:1], table[1:], is_rare(table[-1])
-        passed, divisors = backoff(trigrams)
+        passed, divisors, seen = backoff(trigrams)
         brackets = np.where(rare, 1, evidence(trigrams, divisors))
         sums.append(Counts.of(documents, [np.ones_like(rare), _log_units(passed) + _log_units(brackets)]))
-        unanswered = np.vstack([table, divisors.view(np.int64)]).compress(rare, axis=1)
+        context = np.where(seen, trigrams[:2], shard.layout.no_word)
+        unanswered = np.vstack([documents, context, trigrams[2], divisors.view(np.int64)]).compress(rare, axis=1)
         onward.append((shard.layout.shard_of_rare_word(unanswered[3]), unanswered))
     yield from tasks.ask(onward)
     yield from tasks.answer(Counts.total(sums))
