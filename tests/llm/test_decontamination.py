@@ -70,6 +70,53 @@ def test_repetitive_texts_equal_a_full_alignment(items, texts, error_rate):
     assert_equals_full_alignment(items, texts, MatchRule(20, error_rate, 4, 4))
 
 
+def assert_equals_aligning_every_passage(items: list[str], texts: list[str], rule: MatchRule) -> int:
+    found = PassageIndex([item.encode() for item in items], rule).search([text.encode() for text in texts])
+    size = rule.passage_chars
+    passages = [[item[at : at + size] for at in range(len(item) - size + 1)] for item in items]
+
+    def close_ones(item: int, text: str) -> list[int]:
+        return [d for passage in passages[item] if (d := least_edits(passage, text)) <= size * rule.error_rate + 1e-9]
+
+    for text, matches in zip(texts, found):
+        close = {item: distances for item in range(len(items)) if (distances := close_ones(item, text))}
+        expected = [(item, min(distances), len(distances) / len(passages[item])) for item, distances in close.items()]
+        assert [(item, edits, share) for item, _, _, edits, share in matches] == expected
+        assert all(close_ones(item, text[start:end]) == close[item] for item, start, end, _, _ in matches)
+    return sum(map(len, found))
+
+
+@pytest.mark.parametrize("edits", [0, 5, 10])
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(edits):
+    chance = random.Random(edits)
+    item, before, after = (prose(chance, 90).replace(" ", "")[:length] for length in (300, 40, 40))
+    excerpts = [item[at : at + 100] for at in range(len(item) - 99)]
+    texts = [before + corrupt(chance, excerpt, edits) + after for excerpt in excerpts]
+    found = PassageIndex([item.encode()], MatchRule()).search([text.encode() for text in texts])
+    assert [len(matches) for matches in found] == [1] * 201
+    assert all(match[3] <= least_edits(excerpt, text) for (match,), excerpt, text in zip(found, excerpts, texts))
+
+
+@pytest.mark.parametrize("q, hits_at_once", [(8, 1 << 20), (3, 50)])
+def test_excerpts_at_every_offset_equal_aligning_every_passage(monkeypatch, q, hits_at_once):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
+    chance = random.Random(q)
+    item = prose(chance, 40).replace(" ", "")[:80]
+    texts = [corrupt(chance, item[at : at + chance.randint(26, 40)], chance.randrange(7)) for at in range(51)]
+    texts = ["z" * chance.randrange(9) + text + chance.choice(["", "", *texts[::25]]) for text in texts]
+    assert 20 < assert_equals_aligning_every_passage([item], texts, MatchRule(30, q=q)) < len(texts)
+
+
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(
+    st.lists(st.text("ab", min_size=10, max_size=30), max_size=3),
+    st.lists(st.text("ab", max_size=50), min_size=1, max_size=4),
+    st.sampled_from([0.0, 0.1, 0.25, 0.4]),
+)
+def test_long_repetitive_items_equal_aligning_every_passage(items, texts, error_rate):
+    assert_equals_aligning_every_passage(items, texts, MatchRule(10, error_rate, 4, 4))
+
+
 def test_an_item_is_not_found_across_two_documents():
     item = prose(random.Random(1), 30)[:90].encode()
     assert PassageIndex([item], MatchRule()).search([item[:45], item[45:]]) == [[], []]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 
@@ -24,8 +24,8 @@ _OUTSIDE = 0xFFFFFFFF
 class MatchRule:
     """What counts as an occurrence of a benchmark item.
 
-    Texts are compared in lower case, with one separator for each run of anything but letters and digits. An item is
-    cut into passages of ``passage_chars`` that overlap by half or more, and a shorter item is one passage. A passage
+    Texts are compared in lower case, with one separator for each run of anything but letters and digits. Every run
+    of ``passage_chars`` in an item is a passage, wherever it starts, and a shorter item is one passage. A passage
     occurs where at most ``error_rate`` of its length in edits turns it into a piece of the text. Items below
     ``min_chars`` occur everywhere by chance and never match. ``q`` changes the speed but not the result.
     """
@@ -56,22 +56,26 @@ class _Normalized:
 
 
 class PassageIndex:
-    """The q-grams of some items' passages in a hash table. Collisions only add hits, so they lose no match."""
+    """The q-grams of some items in a hash table. Collisions only add hits, so they lose no match.
+
+    A passage is known by the position of its first character among the characters of all items.
+    """
 
     def __init__(self, items: Sequence[bytes], rule: MatchRule):
         text = _Normalized(items)
-        cuts = [cut for item, span in enumerate(zip(text.starts, text.ends)) for cut in _passages(item, *span, rule)]
-        self._codes = text.codes
-        self._items, self._starts, self._lengths = np.array(cuts, np.int64).reshape(-1, 3).T
-        self._passage_counts = np.bincount(self._items)
+        sizes = text.ends - text.starts
+        self._codes, self._starts = text.codes, text.starts
+        self._lengths = np.minimum(sizes, rule.passage_chars)
+        self._passage_counts = sizes - self._lengths + 1
         self._budgets = (self._lengths * rule.error_rate + 1e-9).astype(np.int64)
         self._longest, self._most_edits = rule.passage_chars, int(self._budgets.max(initial=0))
         # The lemma promises a shared q-gram only up to this length, so short passages get a table of their own.
-        gram_lengths = np.minimum(rule.q, self._lengths // (self._budgets + 1))
+        gram_lengths = np.minimum(rule.q, self._lengths // (self._budgets + 1)) * (sizes >= rule.min_chars)
+        self._last_grams = self._lengths - gram_lengths
         self._least_hits = self._lengths + 1 - gram_lengths * (self._budgets + 1)
         self._tables = [
-            _GramTable(self._codes, self._starts, self._lengths, np.flatnonzero(gram_lengths == q), int(q))
-            for q in np.unique(gram_lengths)
+            _GramTable(self._codes, self._starts, sizes, np.flatnonzero(gram_lengths == q), int(q))
+            for q in np.unique(gram_lengths[gram_lengths > 0])
         ]
 
     def search(self, texts: Sequence[bytes]) -> list[list[tuple[int, int, int, int, float]]]:
@@ -81,48 +85,114 @@ class PassageIndex:
         is that of the best passage, and ``share`` is the part of the item's passages that were found.
         """
         text = _Normalized(texts)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for passages, diagonals, owners in self._candidate_bands(text):
-            for owner, passage, edits, start, end in self._align(text, passages, diagonals, owners):
-                place = (edits, end, -start)
-                best[owner, passage] = min(place, best.get((owner, passage), place))
         found = [[] for _ in texts]
-        for (owner, item), keys in groupby(sorted(best), lambda key: (key[0], int(self._items[key[1]]))):
-            edits, ends, negated_starts = zip(*map(best.get, keys))
-            start, end = max(-max(negated_starts), text.starts[owner]), min(max(ends), text.ends[owner])
-            share = len(edits) / int(self._passage_counts[item])
-            found[owner].append((item, text.offset(owner, start), text.offset(owner, end - 1) + 1, min(edits), share))
-        return found
+        for places in (places for table in self._tables for places in self._best_places(text, table)):
+            for first, after in pairwise([*_group_starts(places[:2]), places.shape[1]]):
+                (owner, item), (edits, starts, ends) = places[:2, first].tolist(), places[3:, first:after]
+                start = text.offset(owner, max(starts.min(), text.starts[owner]))
+                end = text.offset(owner, min(ends.max(), text.ends[owner]) - 1) + 1
+                found[owner].append((item, start, end, int(edits.min()), len(edits) / int(self._passage_counts[item])))
+        return [sorted(matches) for matches in found]
+
+    def _best_places(self, text: _Normalized, table: _GramTable) -> Iterator[np.ndarray]:
+        """Batches of (text, item, passage, edits, start, end). A text is handed on whole, once the scan is past it."""
+        reach = self._longest + 3 * (self._most_edits + 1)
+        best = np.empty((6, 0), np.int64)
+        for positions, items, offsets in table.hits(text.codes, reach):
+            passed = text.ends[best[0]] + reach < positions[0]
+            yield best[:, passed]
+            bands = self._with_close_cores(text, self._candidate_bands(text, positions, items, offsets))
+            best = np.hstack([best[:, ~passed], *self._places(text, bands)])
+            owners, _, passages, edits, starts, ends = best
+            best = best[:, np.lexsort([-starts, ends, edits, passages, owners])]
+            best = best[:, _group_starts(best[:3])]
+        yield best
+
+    def _candidate_bands(
+        self, text: _Normalized, positions: np.ndarray, items: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """(text, item, passage, lowest diagonal) for the bands in which a passage meets the lemma's bound.
 
-    def _candidate_bands(self, text: _Normalized) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of (passage, lowest diagonal, text) for the bands that meet the lemma's bound.
+        An item's hits are counted in bins of k + 1 diagonals. A band is a bin and the next, so neighbouring bands
+        overlap. Only where the whole item has enough hits are they counted again for each of its passages.
+        """
+        width, shift = self._most_edits + 1, len(self._codes)
+        bins = items << 32 | (positions - offsets + shift) // width
+        order = np.argsort(bins)
+        firsts = _group_starts(bins[None, order])
+        bands, counts = bins[order[firsts]], np.diff(firsts, append=len(bins))
+        counts[:-1] += counts[1:] * (np.diff(bands) == 1)
+        enough = counts >= self._least_hits[bands >> 32]
+        bands, firsts, counts = bands[enough], firsts[enough], counts[enough]
+        own, offsets = self._slide(bands >> 32, counts, offsets[order[ranges(firsts, counts)]])
+        items, diagonals = bands[own] >> 32, (bands[own] & 0xFFFFFFFF) * width - shift - self._most_edits + offsets
+        # A band near the end of one text may as well belong to the next.
+        first = np.searchsorted(text.ends, diagonals, "right")
+        n_texts = np.searchsorted(text.starts, diagonals + self._lengths[items] + 3 * width) - first
+        candidates = np.repeat([items, self._starts[items] + offsets, diagonals], n_texts, axis=1)
+        candidates = np.vstack([ranges(first, n_texts), candidates])
+        return candidates[:, np.argsort(candidates[0], kind="stable")]
+
+    def _slide(self, items: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(band, offset in its item) of each passage with enough hits, given ``counts`` hits of each band in turn.
 
-        Hits are counted in bins of k + 1 diagonals. A band is a bin and the next, so neighbouring bands overlap.
+        If t hits are needed, those are the passages that hold both some hit and the one t - 1 further on in the item.
         """
-        width = self._most_edits + 1
-        for positions, passages, offsets in (
-            hits for table in self._tables for hits in table.hits(text.codes, self._longest + width)
-        ):
-            bins = passages << 32 | (positions - offsets + self._longest) // width
-            bins, counts = np.unique(bins, return_counts=True)
-            counts[:-1] += counts[1:] * (np.diff(bins) == 1)
-            bins = bins[counts >= self._least_hits[bins >> 32]]
-            passages, diagonals = bins >> 32, (bins & 0xFFFFFFFF) * width - self._longest - self._most_edits
-            # A band near the end of one text may as well belong to the next.
-            first = np.searchsorted(text.ends, diagonals, "right")
-            n_texts = np.searchsorted(text.starts, diagonals + self._lengths[passages] + 3 * width) - first
-            bands = np.stack([np.repeat(passages, n_texts), np.repeat(diagonals, n_texts), ranges(first, n_texts)])
-            for at in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                yield bands[:, at : at + _BANDS_AT_ONCE]
-
-    def _align(
-        self, text: _Normalized, passages: np.ndarray, diagonals: np.ndarray, owners: np.ndarray
-    ) -> Iterator[list[int]]:
-        """``(text, passage, edits, start, end)`` of the best alignment in each band, if it is within the budget.
+        bands = np.repeat(np.arange(len(items)), counts)
+        hits, items = np.sort(bands << 32 | offsets), items[bands]
+        further = np.arange(len(hits)) + self._least_hits[items] - 1
+        in_band = further < np.cumsum(counts)[bands]
+        origins, items = bands[in_band] << 32, items[in_band]
+        firsts = np.maximum(hits[further[in_band]] - self._last_grams[items], origins)
+        ends = np.minimum(hits[in_band] + 1, origins + self._passage_counts[items])
+        # Both bounds only rise, so beginning where the range before has ended lists each passage once.
+        firsts[1:] = np.maximum(firsts[1:], ends[:-1])
+        return np.divmod(ranges(firsts, np.maximum(ends - firsts, 0)), 1 << 32)
+
+    def _with_close_cores(self, text: _Normalized, bands: np.ndarray) -> np.ndarray:
+        """Neighbouring passages in a band share a core. If that alone exceeds the budget, so does each of them."""
+        owners, items, passages, diagonals = bands
+        firsts = _group_starts(np.stack([owners, items, diagonals - passages, 2 * passages // self._longest]))
+        counts = np.diff(firsts, append=len(owners))
+        cores, close = bands[:, firsts + counts - 1], np.zeros(len(firsts), bool)
+        lengths = passages[firsts] + self._lengths[cores[1]] - cores[2]
+        for batch in _batches(len(firsts)):
+            for aligned, *_ in self._align(text, cores[:, batch], lengths[batch]):
+                close[batch.start + aligned] = True
+        return bands[:, np.repeat(close, counts)]
+
+    def _places(self, text: _Normalized, bands: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of (text, item, passage, edits, start, end) for the bands in which their passage occurs."""
+        for batch in _batches(bands.shape[1]):
+            copied, copies = self._find_copies(text, bands[:, batch])
+            yield copies
+            others = np.delete(bands[:, batch], copied, axis=1)
+            for aligned, *place in self._align(text, others, self._lengths[others[1]]):
+                yield np.vstack([others[:3, aligned], *place])
+
+    def _find_copies(self, text: _Normalized, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bands that hold their passage verbatim and so need no alignment, and its earliest place in each."""
+        owners, items, passages, diagonals = bands
+        lengths = self._lengths[items]
+        starts = diagonals + np.arange(3 * self._most_edits + 1)[:, None]
+        possible = (starts >= text.starts[owners]) & (starts + lengths <= text.ends[owners])
+        live, lanes = np.nonzero(possible.T)
+        starts = starts[lanes, live]
+        for row in range(lengths.max()):
+            at = np.minimum(row, lengths[live] - 1)
+            same = text.codes[starts + at] == self._codes[passages[live] + at]
+            live, starts = live[same], starts[same]
+        copied, earliest = np.unique(live, return_index=True)
+        starts = starts[earliest]
+        return copied, np.vstack([bands[:3, copied], np.zeros_like(starts), starts, starts + lengths[copied]])
+
+    def _align(self, text: _Normalized, bands: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of (band, edits, start, end) of the best alignments of ``lengths`` characters within the budget.
 
         All bands advance together, a passage character at a time. A cell holds its edits times the band's width, plus
         a remainder that tells where its alignment began. A band is given up once all its cells exceed the budget.
         """
+        owners, items, passages, diagonals = bands
         width = 3 * self._most_edits + 1
         lanes = np.arange(width, dtype=np.int32)[:, None]
         positions = diagonals + np.arange(self._longest + width)[:, None]
@@ -131,40 +201,39 @@ class PassageIndex:
         cells = np.repeat(width - 1 - lanes, len(passages), axis=1)
         live = np.arange(len(passages))
         for row in range(self._longest):
-            own = passages[live]
-            differs = window[row : row + width, live] != self._codes[self._starts[own] + row]
+            if not len(live):
+                return
+            differs = window[row : row + width, live] != self._codes[passages[live] + row]
             reached = cells + np.int32(width) * differs
             np.minimum(reached[:-1], cells[1:] + width, out=reached[:-1])
             cells = np.minimum.accumulate(reached - lanes * width) + lanes * width
-            affordable = cells.min(axis=0) // width <= self._budgets[own]
-            complete = self._lengths[own] == row + 1
+            affordable = cells.min(axis=0) // width <= self._budgets[items[live]]
+            complete = lengths[live] == row + 1
             if (done := affordable & complete).any():
                 lane, band = (cells[:, done] // width).argmin(axis=0), live[done]
                 edits, remainder = np.divmod(cells[lane, done], width)
                 start, end = diagonals[band] + width - 1 - remainder, diagonals[band] + lane + row + 1
-                yield from np.column_stack([owners[band], own[done], edits, start, end]).tolist()
+                yield band, edits, start, end
             live, cells = live[affordable & ~complete], cells[:, affordable & ~complete]
-            if not len(live):
-                return
 
 
 class _GramTable:
-    """Where each q-gram stands in the chosen passages."""
+    """Where each q-gram stands in the chosen items."""
 
     def __init__(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray, q: int):
         n_grams = lengths[chosen] - q + 1
         self._q, self._bits = q, min(24, int(n_grams.sum()).bit_length() + 4)
-        passages, offsets = np.repeat(chosen, n_grams), ranges(np.zeros_like(n_grams), n_grams)
-        buckets = self._buckets(codes)[starts[passages] + offsets]
+        items, offsets = np.repeat(chosen, n_grams), ranges(np.zeros_like(n_grams), n_grams)
+        buckets = self._buckets(codes)[starts[items] + offsets]
         order = np.argsort(buckets, kind="stable")
-        self._passages, self._offsets = passages[order], offsets[order]
+        self._items, self._offsets = items[order], offsets[order]
         self._edges = np.zeros((1 << self._bits) + 1, np.int32)
         np.add.at(self._edges, buckets + 1, 1)
         self._used = self._edges[1:] > 0
         np.cumsum(self._edges, out=self._edges)
 
     def hits(self, codes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(position in the text, passage, offset in it) of shared q-grams, in stretches that overlap by ``reach``."""
+        """(position in the text, item, offset in it) of shared q-grams, in stretches that overlap by ``reach``."""
         buckets = self._buckets(codes)
         positions = np.flatnonzero(self._used.take(buckets))
         buckets = buckets[positions]
@@ -174,7 +243,7 @@ class _GramTable:
         for first, end in pairwise([*cuts, len(positions)]):
             stretch = slice(first, np.searchsorted(positions, positions[end - 1] + reach))
             entries = ranges(firsts[stretch], counts[stretch])
-            yield np.repeat(positions[stretch], counts[stretch]), self._passages[entries], self._offsets[entries]
+            yield np.repeat(positions[stretch], counts[stretch]), self._items[entries], self._offsets[entries]
 
     def _buckets(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(0, len(codes) - self._q + 1), np.uint32)
@@ -184,11 +253,10 @@ class _GramTable:
         return hashes >> (32 - self._bits)
 
 
-def _passages(item: int, start: int, end: int, rule: MatchRule) -> list[tuple[int, int, int]]:
-    """``(item, start, length)`` of evenly spaced passages that cover the item."""
-    if end - start < rule.min_chars:
-        return []
-    length = min(end - start, rule.passage_chars)
-    slack = end - start - length
-    steps = -(-2 * slack // length)
-    return [(item, start + slack * step // max(steps, 1), length) for step in range(steps + 1)]
+def _batches(n_bands: int) -> Iterator[slice]:
+    return (slice(at, at + _BANDS_AT_ONCE) for at in range(0, n_bands, _BANDS_AT_ONCE))
+
+
+def _group_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal columns begins. The first row must not be negative."""
+    return np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
