@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -117,6 +118,22 @@ def test_long_repetitive_items_equal_aligning_every_passage(items, texts, error_
     assert_equals_aligning_every_passage(items, texts, MatchRule(10, error_rate, 4, 4))
 
 
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("ab ", max_size=12), max_size=4), st.lists(st.text("ab ", max_size=60), min_size=1, max_size=4))
+def test_short_items_equal_a_search_for_whole_words(items, texts):
+    index = PassageIndex([item.encode() for item in [*items, "z" * 100]], MatchRule(q=3))
+    patterns = {number: rf"\b{' +'.join(item.split())}\b" for number, item in enumerate(items) if item.strip()}
+    for text, matches in zip(texts, index.search([text.encode() for text in texts])):
+        places = {number: re.search(pattern, text) for number, pattern in patterns.items()}
+        assert matches == [(number, *place.span(), 0, 1.0) for number, place in places.items() if place]
+
+
+def test_a_short_item_is_found_only_without_edits_and_as_whole_words(spark):
+    docs = documents(["WHO wrote  Kobami", "Who wrote Kobamis? Who wrote Kobami?", "Who wrote Kobani?", "Who wrote"])
+    found = mark_contamination(docs, frame(ITEMS, [(1, "Who wrote Kobami?"), (2, "rote"), (3, "?!")]))
+    assert rows(found.selectExpr(*EACH_MATCH)) == [(0, 1, 0, 17, 0, 1.0), (1, 1, 19, 35, 0, 1.0)]
+
+
 def test_an_item_is_not_found_across_two_documents():
     item = prose(random.Random(1), 30)[:90].encode()
     assert PassageIndex([item], MatchRule()).search([item[:45], item[45:]]) == [[], []]
@@ -138,11 +155,13 @@ def test_odd_rows_give_the_same_with_the_benchmark_whole_or_in_parts(spark, inde
     first, second, clean = (prose(random.Random(seed), 14) for seed in range(3))
     benchmark = frame(ITEMS, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, clean[:9])])
     records = [(1, first), (1, first), (None, f"{second} {first}"), (3, None), (4, ""), (5, clean), (6, "?!")]
+    records.append((7, f"z{clean}"))
     docs = with_clashing(documents(records), "item_id", "start", "matches")
     found = mark_contamination(docs, with_clashing(benchmark, "doc_id"), index_chars=index_chars)
-    assert rows(found.selectExpr(*EACH_MATCH), "doc_id", "item_id") == [(None, None), (None, 1), (1, 1), (1, 1)]
+    expected = [(None, None), (None, 1), (1, 1), (1, 1), (5, 5)]
+    assert rows(found.selectExpr(*EACH_MATCH), "doc_id", "item_id") == expected
     kept = drop_contaminated(docs, benchmark, index_chars=index_chars)
-    assert kept.columns == docs.columns and rows(kept, "doc_id") == [(3,), (4,), (5,), (6,)]
+    assert kept.columns == docs.columns and rows(kept, "doc_id") == [(3,), (4,), (6,), (7,)]
     assert "Exchange" not in physical_plan(kept)
 
 

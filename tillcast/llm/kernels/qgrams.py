@@ -27,7 +27,8 @@ class MatchRule:
     Texts are compared in lower case, with one separator for each run of anything but letters and digits. Every run
     of ``passage_chars`` in an item is a passage, wherever it starts, and a shorter item is one passage. A passage
     occurs where at most ``error_rate`` of its length in edits turns it into a piece of the text. Items below
-    ``min_chars`` occur everywhere by chance and never match. ``q`` changes the speed but not the result.
+    ``min_chars`` would come that close by chance, so they occur only without edits and as whole words. ``q`` changes
+    the speed but not the result.
     """
 
     passage_chars: int = 100
@@ -67,10 +68,11 @@ class PassageIndex:
         self._codes, self._starts = text.codes, text.starts
         self._lengths = np.minimum(sizes, rule.passage_chars)
         self._passage_counts = sizes - self._lengths + 1
-        self._budgets = (self._lengths * rule.error_rate + 1e-9).astype(np.int64)
+        self._is_short = sizes < rule.min_chars
+        self._budgets = np.where(self._is_short, 0, self._lengths * rule.error_rate + 1e-9).astype(np.int64)
         self._longest, self._most_edits = rule.passage_chars, int(self._budgets.max(initial=0))
         # The lemma promises a shared q-gram only up to this length, so short passages get a table of their own.
-        gram_lengths = np.minimum(rule.q, self._lengths // (self._budgets + 1)) * (sizes >= rule.min_chars)
+        gram_lengths = np.minimum(rule.q, self._lengths // (self._budgets + 1))
         self._last_grams = self._lengths - gram_lengths
         self._least_hits = self._lengths + 1 - gram_lengths * (self._budgets + 1)
         self._tables = [
@@ -167,6 +169,7 @@ class PassageIndex:
             copied, copies = self._find_copies(text, bands[:, batch])
             yield copies
             others = np.delete(bands[:, batch], copied, axis=1)
+            others = others[:, self._budgets[others[1]] > 0]
             for aligned, *place in self._align(text, others, self._lengths[others[1]]):
                 yield np.vstack([others[:3, aligned], *place])
 
@@ -182,8 +185,11 @@ class PassageIndex:
             at = np.minimum(row, lengths[live] - 1)
             same = text.codes[starts + at] == self._codes[passages[live] + at]
             live, starts = live[same], starts[same]
-        copied, earliest = np.unique(live, return_index=True)
-        starts = starts[earliest]
+        # The last text ends in a separator, which also serves as the one before the first text.
+        whole_words = (text.codes[starts - 1] == 0) & (text.codes[starts + lengths[live]] == 0)
+        accepted = whole_words | ~self._is_short[items[live]]
+        copied, earliest = np.unique(live[accepted], return_index=True)
+        starts = starts[accepted][earliest]
         return copied, np.vstack([bands[:3, copied], np.zeros_like(starts), starts, starts + lengths[copied]])
 
     def _align(self, text: _Normalized, bands: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
