@@ -62,6 +62,27 @@ def test_a_huge_conversation_is_cut_into_parts_even_if_its_turn_numbers_repeat()
     assert rows(sizes) == [(0, 1000, 0, 0), (1, 300, 700, 700), (2, 0, 500, 499)]
 
 
+@pytest.mark.parametrize("part_turns", [1000, 2])
+def test_all_parts_of_a_pair_are_usable_or_none(part_turns):
+    ask, other, good, bad = ("user", "a"), ("user", "b"), ("assistant", "good"), ("assistant", "bad")
+    pairs = [
+        ([ask, good, ask, good, ask, good], [ask, good, ask, bad], True),
+        ([ask, good], [ask, other, ask, bad], True),
+        ([ask, ask, good], [ask, other, good], True),
+        ([ask, good, ask, good], [ask, good, ask, good], False),
+        ([ask, good, good, good], [ask, good, good, other], False),
+        ([ask, good, ask, good], [], False),
+    ]
+    records = [
+        (number, side, turn, *own)
+        for number, pair in enumerate(pairs)
+        for side, turns in zip(("chosen", "rejected"), pair)
+        for turn, own in enumerate(turns)
+    ]
+    result = format_preferences(frame(TURNS, records), part_turns=part_turns)
+    assert set(rows(result, "pair_id", "usable")) == {(number, pair[2]) for number, pair in enumerate(pairs)}
+
+
 def test_odd_rows():
     records = [
         *[(1, "chosen", 0, None, None)] * 2,

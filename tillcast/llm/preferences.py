@@ -47,6 +47,7 @@ def format_preferences(
 
     A pair is one row with ``part`` 0, unless a side has more than ``part_turns`` turns. It then goes on in further rows
     of so many turns each, so that no conversation must fit into one task. Their texts, joined in order, are the pair's.
+    ``usable`` is judged on the whole pair and is the same in all its parts.
 
     Turns are ordered by number, null last, then by role and text, and are equal if role and text are. A null role
     becomes ``unknown`` and a null text the empty one. Repeated rows count once, and rows without a pair or a valid side
@@ -60,9 +61,10 @@ def format_preferences(
     sizes = aggregate(entries, ["pair_id AS row_key"], **{side: f"count_if(side = '{side}')" for side in _SIDES})
     long_pairs = materialize(sizes.where(f"greatest(chosen, rejected) > {part_turns}").select("row_key"))
     split = _compare_sides(derive(join_listing(entries, "pair_id", long_pairs, "left_anti"), part="0L"))
+    split = derive(split, usable=" AND ".join(f"{_last_trained(side, template)} > common" for side in _SIDES))
     if not long_pairs.isEmpty():
         long_entries = join_listing(entries, "pair_id", long_pairs, "left_semi")
-        split = split.unionByName(_compare_in_parts(long_entries, part_turns))
+        split = split.unionByName(_compare_in_parts(long_entries, template, part_turns))
     rendered = derive_once(
         split,
         shared=_render("slice(chosen, 1, common)", template),
@@ -78,7 +80,7 @@ def format_preferences(
         "concat_ws('', bad.text) AS rejected",
         f"{_mask('good', template)} AS chosen_mask",
         f"{_mask('bad', template)} AS rejected_mask",
-        "array_contains(good.trained, true) AND array_contains(bad.trained, true) AS usable",
+        "usable",
     )
 
 
@@ -90,16 +92,33 @@ def _compare_sides(entries: DataFrame) -> DataFrame:
     return derive_once(aggregate(entries, ["pair_id", "part"], **sides), common=common)
 
 
-def _compare_in_parts(entries: DataFrame, part_turns: int) -> DataFrame:
-    """``_compare_sides`` for conversations of any length. After the sides have forked, no part has common turns."""
+def _compare_in_parts(entries: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """``_compare_sides`` for conversations of any length, and whether each part's whole pair is ``usable``.
+
+    After the sides have forked, no part has common turns. Only a few numbers of each part meet in the pair's task.
+    """
     numbered = running_total(entries.distinct(), ["pair_id", "side"], "entry", "1", "place")
     parts = materialize(_compare_sides(derive(numbered, part=f"(place - 1) DIV {part_turns}")))
-    forked = f"any(common < greatest(size(chosen), size(rejected))) {over(['pair_id'], 'part', EARLIER_ROWS)}"
-    forks = parts.selectExpr("struct(pair_id, part) AS row_key", f"{forked} AS forked")
+    outlines = parts.selectExpr(
+        "pair_id",
+        "part",
+        "common",
+        "common < greatest(size(chosen), size(rejected)) AS differs",
+        *(f"{_last_trained(side, template)} AS last_{side}" for side in _SIDES),
+    )
+    outlines = derive(outlines, forked=f"any(differs) {over(['pair_id'], 'part', EARLIER_ROWS)}")
+    usable = " AND ".join(f"any(last_{side} > if(forked, 0, common)) {over(['pair_id'])}" for side in _SIDES)
+    forks = outlines.selectExpr("struct(pair_id, part) AS row_key", "forked", f"{usable} AS usable")
     marked = join_listing(parts, "struct(pair_id, part)", forks, "inner")
     return derive(marked, common="if(forked, 0, common)").drop("forked")
 
 
+def _last_trained(turns: str, template: ChatTemplate) -> str:
+    """The place, from 1, of the last turn in a trained role, or 0 if there is none."""
+    places = f"transform({turns}, (own, i) -> if({one_of('own.role', template.trained_roles)}, i + 1, 0))"
+    return f"coalesce(array_max({places}), 0)"
+
+
 def _defuse(text: str, template: ChatTemplate) -> str:
     """The text with a space after the first character of each mark, so that it cannot open or close a turn."""
     inside = "|".join(f"(?<={re.escape(m[0])})(?={re.escape(m[1:])})" for m in (template.opening, template.closing))
