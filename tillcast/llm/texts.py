@@ -23,8 +23,13 @@ def utf8(text: str = "text") -> Column:
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows, each holding at most ``size`` bytes besides its first text. No text is cut."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // size
-    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+    return bounded_slices(pc.binary_length(texts).to_numpy(), size)
+
+
+def bounded_slices(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive ranges of rows whose lengths, besides that of the first, add up to at most ``size``."""
+    filled = np.cumsum(lengths) // size
+    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(lengths)]
     return (slice(first, end) for first, end in pairwise(edges))
 
 
