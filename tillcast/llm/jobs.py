@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.sql import derive
+from tillcast.llm.conversation_repair import repair_conversations, repair_report
 from tillcast.llm.decontamination import mark_contamination
 from tillcast.llm.language_model import train_language_model
 from tillcast.llm.mixing import Recipe, cycled_weights, plan_mix
@@ -18,10 +19,13 @@ from tillcast.llm.pseudonyms import pseudonymize
 from tillcast.llm.quality import KEEP_SHARE, rate_quality
 from tillcast.llm.rows import join_listing
 from tillcast.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, group_near_duplicates
+from tillcast.llm.substrings import WINDOW_WORDS, remove_repeated_passages
 from tillcast.llm.tables import load_table
+from tillcast.llm.token_alignment import TokenizerPair, align_tokens, count_links, score_links
 from tillcast.llm.token_counts import TokenCounter, count_tokens
 from tillcast.llm.toxicity import MAX_DOCUMENTS, THRESHOLD, ToxicityModel, score_toxicity, train_on_documents
 from tillcast.session import output_folder
+from tillcast.sources.snapshots import write_snapshot
 
 WEIGHT_PATTERN = (1.0, 2.0, 3.0)
 KEY_FILE_SETTING = "spark.tillcast.pseudonymKeyFile"
@@ -101,6 +105,49 @@ def nearest_embeddings(
     return search_index(build_index(vectors), vectors.where(f"vec_id % {query_step} = 0"), k, beam)
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Give the documents without any passage of ``window_words`` words that has occurred before, and what went."""
+    return remove_repeated_passages(load_table(spark, data_dir, "documents"), window_words)
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Tell how many words each document loses to ``deduplicated_passages``, with a checksum of the words it keeps."""
+    cut = remove_repeated_passages(load_table(spark, data_dir, "documents").select("doc_id", "text"), window_words)
+    kept = r"trim(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]{2,}|[\\x09-\\x0D]', ' '))"
+    return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept}, 256) AS kept_sha256", "removed")
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    tokenizer_a: str = "byte_bpe_50k.json",
+    tokenizer_b: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and tell how usual its links are in the corpus.
+
+    Texts are encoded once. Their ids are stored in ``tokens``, and the documents per pair of ids in ``link_counts``.
+    """
+    files, folder = tokenizer_dir or os.environ["TOKENIZER_DIR"], output_folder(spark, output_dir)
+    tokenizers = TokenizerPair(os.path.join(files, tokenizer_a), os.path.join(files, tokenizer_b))
+    aligned = align_tokens(load_table(spark, data_dir, "documents"), tokenizers)
+    checksum = "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    tokens = write_snapshot(aligned.selectExpr("doc_id", "a_ids", "b_ids", checksum), f"{folder}/tokens")
+    counts = write_snapshot(count_links(tokens, tokenizers.identity), f"{folder}/link_counts")
+    return score_links(tokens, counts, tokenizers.identity).selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the conversations with legal roles and without blank or duplicate turns, and the edits that this took."""
+    return repair_conversations(load_table(spark, data_dir, "conversations"))
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each conversation's faults, and give the cost, the audit and the checksum of its cheapest repair."""
+    return repair_report(repaired_conversations(spark, data_dir))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
     """The model learnt from the labelled documents, of which a fixed fifth is held out for evaluation."""
     labels = load_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
