@@ -58,6 +58,17 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 def many_partitions(spark):
     """Shuffle and join as on large data: without merging small partitions and without broadcasts."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    yield from _with_settings(spark, settings)
+
+
+@pytest.fixture
+def small_pieces(spark):
+    """Split small files over tasks, and hand small batches to Python, as happens with large data."""
+    settings = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    yield from _with_settings(spark, settings)
+
+
+def _with_settings(spark, settings: dict[str, str]):
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

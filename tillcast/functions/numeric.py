@@ -10,6 +10,11 @@ def sum_or_zero(amount: str, where: str | None = None) -> str:
     return f"coalesce(sum({amount}){f' FILTER (WHERE {where})' if where else ''}, 0)"
 
 
+def exact_mean(value: str) -> str:
+    """Aggregate: the mean of numbers below ten billion, summed as decimals so that no digit depends on their order."""
+    return f"double(avg(try_cast({value} AS decimal(28, 18))))"
+
+
 def to_euros(cents: str) -> str:
     """Whole cents as euros. Sum first and convert once, so that totals do not depend on the order of adding."""
     return f"(({cents}) / 100)"

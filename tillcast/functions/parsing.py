@@ -53,9 +53,14 @@ def parse_hour(text: str) -> str:
     return f"(if({one_of(hour, _HOUR_SPELLINGS)}, 1, NULL) * try_cast({hour} AS int))"
 
 
+def parse_whole(text: str, digits: int) -> str:
+    """A whole number of up to so many digits, after an optional minus."""
+    return f"if({matches(text, f'-?[0-9]{{1,{digits}}}')}, try_cast({text} AS bigint), NULL)"
+
+
 def parse_cents(text: str) -> str:
     """A whole amount of up to twelve digits, negative for a refund."""
-    return f"if({matches(text, '-?[0-9]{1,12}')}, try_cast({text} AS bigint), NULL)"
+    return parse_whole(text, 12)
 
 
 def parse_decimal(text: str, signed: bool = True) -> str:

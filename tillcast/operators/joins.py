@@ -1,6 +1,6 @@
 """Joins that add columns to a series without adding or removing a row.
 
-None of them forces a broadcast: Spark broadcasts a side whose size is below its threshold, and shuffles otherwise.
+Only a side that has been counted is forced into a broadcast. Otherwise Spark decides by its threshold.
 The time is part of the join key, so that a town or district with many shops still spreads over many tasks.
 """
 
@@ -17,12 +17,30 @@ from tillcast.operators.series import with_valid_until
 # As-of joins cut time into blocks. The last one begins around the year 2100 and has no end.
 _BLOCK_DAYS, _LAST_BLOCK = 64, 742
 
+MOST_BROADCAST_ROWS = 200_000
+
 
 def never_broadcast(df: DataFrame) -> DataFrame:
     """Mark a join side that keeps few columns but most rows of a raw table, whose size Spark would underestimate."""
     return df.hint("merge")
 
 
+def broadcast_if_few(df: DataFrame) -> DataFrame:
+    """Mark a stored join side of narrow rows: for a broadcast up to ``MOST_BROADCAST_ROWS``, else for a shuffle."""
+    return df.hint("broadcast" if df.count() <= MOST_BROADCAST_ROWS else "shuffle_hash")
+
+
+def join_by_series(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join what ``table`` holds about each series, such as its model, by an ``inner`` or a ``left`` join.
+
+    Without keys there is one series, and the table's few rows reach every row as the value of a subquery.
+    """
+    if keys:
+        return df.join(table, list(keys), how)
+    listed = df.withColumn("_listed", table.selectExpr("collect_list(struct(*))").scalar())
+    return listed.selectExpr("*", f"{'inline' if how == 'inner' else 'inline_outer'}(_listed)").drop("_listed")
+
+
 def join_covariates(df: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Left-join ``(table, key columns)`` pairs in turn. Each table must hold a key at most once."""
     for table, on in tables:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.functions.numeric import to_euros
+from tillcast.functions.parsing import parse_hour
 from tillcast.functions.sql import ROWS_SO_FAR, aggregate, derive, one_of, over
 from tillcast.operators.cleaning import union_tables
 from tillcast.operators.revenue import revenue_by_day
@@ -16,6 +18,7 @@ from tillcast.sources.bucket import (
     holiday_lines,
     indicator_readings,
     order_lines,
+    read_order_folder,
     read_uploaded_files,
 )
 from tillcast.sources.csv_files import read_csv_with_preamble, read_features, write_csv
@@ -45,6 +48,19 @@ def order_files_daily_revenue(spark: SparkSession, data_dir: str, output_dir: st
     return write_csv(daily, f"{output_folder(spark, output_dir)}/daily_revenue")
 
 
+def revenue_from_order_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's revenue, lines, files and units by day and hour, from its order files below ``<data_dir>/<shop_id>``.
+
+    Every file is read under its own header, so layouts may be mixed at will. Bad lines and files are left out, and
+    lines without a readable time count under the hour -1.
+    """
+    lines = read_order_folder(spark, data_dir).where(IS_ACCEPTED)
+    slot = [*SHOP, "order_date AS ds", f"coalesce({parse_hour('order_time')}, -1) AS hour"]
+    by_file = aggregate(lines, [*slot, "file_id"], cents="sum(item_price)", n_lines="count(*)", units="sum(quantity)")
+    totals = {"y": to_euros("sum(cents)"), "n_lines": "sum(n_lines)", "n_files": "count(*)", "units": "sum(units)"}
+    return aggregate(by_file, [*SHOP, "ds", "hour"], **totals)
+
+
 def ingest_holiday_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's own holidays. Where its lists disagree about a date, the day off wins."""
     lines = holiday_lines(load_table(spark, data_dir, "bucket_files"))

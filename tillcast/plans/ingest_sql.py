@@ -20,7 +20,7 @@ def _iso_date(text: str) -> str:
     return f"CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END"
 
 
-_ORDER_LINES = _split_lines(r"regexp_matches(file_path, 'orders\d{4}\.csv$')", "';'", 1)
+_RAW_ORDER_LINES = _split_lines(r"regexp_matches(file_path, 'orders\d{4}\.csv$')", "';'", 1)
 _HOLIDAY_LINES = _split_lines("ends_with(file_path, '/holidays.csv')", "','", 2)
 _INDICATOR_LINES = _split_lines(
     r"regexp_matches(file_path, '/(inflation_rate|consumption_climate|unemployment)\.csv$')",
@@ -28,7 +28,7 @@ _INDICATOR_LINES = _split_lines(
     1,
 )
 
-INGEST_ORDER_FILES = rf"""
+ORDER_LINES = rf"""
 WITH judged AS (
     SELECT *, fields[list_position(names, 'date')] AS day_text, {_iso_date("day_text")} AS day,
            fields[list_position(names, 'item_price')] AS price,
@@ -36,14 +36,17 @@ WITH judged AS (
                 WHEN day IS NULL THEN 'bad_date'
                 WHEN regexp_full_match(price, '-?\d{{1,12}}') THEN 'ok'
                 ELSE 'bad_price' END AS status
-    FROM ({_ORDER_LINES}))
+    FROM ({_RAW_ORDER_LINES}))
 SELECT file_id, line_no, shop_id, status,
        if(status = 'ok', day, NULL) AS order_date,
        if(status = 'ok', nullif(fields[list_position(names, 'time')], ''), NULL) AS order_time,
        if(status = 'ok', nullif(fields[list_position(names, 'item_name')], ''), NULL) AS item_name,
-       if(status = 'ok', try_cast(price AS BIGINT), NULL) AS item_price
+       if(status = 'ok', try_cast(price AS BIGINT), NULL) AS item_price,
+       fields[list_position(names, 'quantity')] AS quantity
 FROM judged"""
 
+INGEST_ORDER_FILES = f"SELECT * EXCLUDE (quantity) FROM ({ORDER_LINES})"
+
 ORDER_FILES_DAILY_REVENUE = f"""
 SELECT shop_id, order_date AS ds, sum(item_price) / 100 AS y, count(*) AS n_lines, count(DISTINCT file_id) AS n_files
 FROM ({INGEST_ORDER_FILES}) WHERE status = 'ok' GROUP BY 1, 2"""

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.functions.parsing import DAY_FIRST_DATE, ISO_DATE, parse_cents, parse_date, parse_decimal
+from tillcast.functions.parsing import DAY_FIRST_DATE, ISO_DATE, parse_cents, parse_date, parse_decimal, parse_whole
 from tillcast.functions.sql import derive, derive_once, literal
 from tillcast.operators.cleaning import union_tables
+from tillcast.sources.folders import Folder
+from tillcast.sources.headed_files import HeadedFiles
 
 IS_ACCEPTED = "status = 'ok'"
 
@@ -21,6 +23,7 @@ ORDER_FIELDS = {"date": "order_date", "time": "order_time", "item_name": "item_n
 HOLIDAY_FIELDS = {"ds": "ds", "Holiday": "holiday"}
 
 _ORDER_FILE = literal(r"orders[0-9]{4}\.csv\z")
+_ORDER_GLOB = "*orders[0-9][0-9][0-9][0-9].csv"
 _STORED_FILE = literal(r"/(-?[0-9]+)/(-?[0-9]+)-([^/]+)\z")
 _HOLIDAY_FILE = "holidays.csv"
 _HOLIDAY_HEADER_LINE = 2
@@ -65,20 +68,22 @@ def order_lines(files: DataFrame) -> DataFrame:
     The status is the first fault found (``field_count``, ``bad_date``, ``bad_price``) or ``ok``. Only lines that are
     ``ok`` have typed values.
     """
-    typed = derive_once(
-        _named_fields(files.where(f"rlike(file_path, {_ORDER_FILE})"), ";", 1, ORDER_FIELDS),
-        order_date=parse_date("text.order_date"),
-        order_time="nullif(text.order_time, '')",
-        item_name="nullif(text.item_name, '')",
-        item_price=parse_cents("text.item_price"),
-    )
-    status = """
-        CASE WHEN is_ragged THEN 'field_count'
-             WHEN order_date IS NULL THEN 'bad_date'
-             WHEN item_price IS NULL THEN 'bad_price'
-             ELSE 'ok' END"""
-    values = [f"if({IS_ACCEPTED}, {name}, NULL) AS {name}" for name in ORDER_FIELDS.values()]
-    return derive(typed, status=status).selectExpr("file_id", "line_no", "shop_id", "status", *values, "line")
+    named = _named_fields(files.where(f"rlike(file_path, {_ORDER_FILE})"), ";", 1, ORDER_FIELDS)
+    return _validated(named).select("file_id", "line_no", "shop_id", "status", *ORDER_FIELDS.values(), "line")
+
+
+def read_order_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``order_lines`` from the real order files at any depth below ``<folder>/<shop_id>``, each under its own header.
+
+    Files may be of any size. Lines have their ``file_path`` instead of a number, and their ``quantity`` if it can be
+    read. Repeats of the header, other files, and folders that are not named after a shop are left alone.
+    """
+    depth = len([part for part in Folder(spark, folder).uri.split("/") if part])
+    labels = {"shop_id": f"try_cast(get(array_remove(split(file_path, '/'), ''), {depth}) AS bigint)"}
+    files = HeadedFiles(spark, [folder], ORDER_FIELDS | {"quantity": "quantity"}, ";", _ORDER_GLOB, labels)
+    quantity = f"if({IS_ACCEPTED}, {parse_whole('text.quantity', 9)}, NULL) AS quantity"
+    lines = _validated(files.plain_lines().where("shop_id IS NOT NULL"))
+    return lines.selectExpr("file_id", "file_path", "shop_id", "status", *ORDER_FIELDS.values(), quantity, "line")
 
 
 def holiday_lines(files: DataFrame) -> DataFrame:
@@ -122,6 +127,23 @@ def file_layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def _validated(named: DataFrame) -> DataFrame:
+    typed = derive_once(
+        named,
+        order_date=parse_date("text.order_date"),
+        order_time="nullif(text.order_time, '')",
+        item_name="nullif(text.item_name, '')",
+        item_price=parse_cents("text.item_price"),
+    )
+    status = """
+        CASE WHEN is_ragged THEN 'field_count'
+             WHEN order_date IS NULL THEN 'bad_date'
+             WHEN item_price IS NULL THEN 'bad_price'
+             ELSE 'ok' END"""
+    values = {name: f"if({IS_ACCEPTED}, {name}, NULL)" for name in ORDER_FIELDS.values()}
+    return derive(derive(typed, status=status), **values)
+
+
 def _readings_of_kind(files: DataFrame, kind: IndicatorFile) -> DataFrame:
     own = files.where(f"endswith(file_path, {literal('/' + kind.name)})")
     headed = derive_once(own, header=f"transform({_header(kind.separator, 1)}, name -> replace(lower(name), ' ', '_'))")

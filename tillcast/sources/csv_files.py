@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions.parsing import ISO_DATE, parse_cents, parse_date
-from tillcast.operators.cleaning import conform_columns, union_tables
+from tillcast.functions.sql import quoted
+from tillcast.sources.headed_files import HeadedFiles
 from tillcast.sources.snapshots import latest_attempt, write_attempt
 
 # By default Spark trims text and cuts times to milliseconds.
@@ -52,18 +53,18 @@ def read_sales(
 ) -> DataFrame:
     """Till exports as ``(file_path, order_date, order_time, item_price)``. Unreadable dates and prices become null.
 
-    Each path is a file, folder or glob whose files share one header. Columns are matched by name, so the layout may
-    differ from path to path, as it does from year to year. ``keys`` names further columns to keep, with their types.
-    ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
+    Each path is a file, folder or glob. Every file is read under its own header, so the layout may differ from file to
+    file, as it does from year to year. ``keys`` names further columns to keep, with their types. ``multi_line`` allows
+    line breaks inside quoted fields, at the price of one task per file.
     """
-    reader = spark.read.options(sep=sep, header=True, multiLine=multi_line)
-    exports = (reader.csv(path).select("*", "_metadata.file_path") for path in paths)
-    return union_tables(map(conform_columns, exports)).selectExpr(
+    names = {name: name for name in (*(keys or {}), "date", "time", "item_price")}
+    records = HeadedFiles(spark, paths, names, sep).records(multi_line)
+    return records.selectExpr(
         "file_path",
-        *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in (keys or {}).items()),
-        f"{parse_date('trim(date)')} AS order_date",
-        "trim(time) AS order_time",
-        f"{parse_cents('trim(item_price)')} AS item_price",
+        *_typed(keys or {}),
+        f"{parse_date('trim(text.date)')} AS order_date",
+        "trim(text.time) AS order_time",
+        f"{parse_cents('trim(text.item_price)')} AS item_price",
     )
 
 
@@ -85,9 +86,18 @@ def read_csv_with_preamble(spark: SparkSession, path: str, schema: str, sep: str
 def read_prefix(
     spark: SparkSession, uri: str, schema: StructType | str, glob: str = "*.csv", sep: str = ","
 ) -> DataFrame:
-    """All files below ``uri``, at any depth, whose name matches ``glob``, with the ``file_path`` of each row."""
-    rows = spark.read.csv(uri, schema, sep=sep, header=True, recursiveFileLookup=True, pathGlobFilter=glob)
-    return rows.select("_metadata.file_path", "*")
+    """All files below ``uri``, at any depth, whose name matches ``glob``, with the ``file_path`` of each row.
+
+    The columns of ``schema`` are found by name in each file's own header. Lacking and unreadable fields become null.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    types = {field.name: field.dataType.simpleString() for field in declared}
+    records = HeadedFiles(spark, [uri], {name: name for name in types}, sep, glob).records()
+    return records.selectExpr("file_path", *_typed(types))
+
+
+def _typed(types: Mapping[str, str]) -> list[str]:
+    return [f"try_cast(text.{quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()]
 
 
 def _read_written(spark: SparkSession, folder: str, schema: StructType, sep: str) -> DataFrame:
