@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from tillcast.plans.ingest import covariate_calendar, ingest_order_files
 from tillcast.plans.storage import cached_monthly_revenue
 from tillcast.session import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tillcast.sources import csv_files
-from tillcast.sources.model_store import load_models, save_models
+from tillcast.sources.model_store import load_models, load_tables, save_models, save_tables
 from tillcast.sources.snapshots import cached_query, latest_snapshot, write_snapshot
 from tillcast.sources.tables import SCHEMAS, SchemaError, check_tables
 from tillcast.sources.warehouse import read_table, write_table
@@ -136,14 +137,37 @@ def test_the_cache_runs_a_query_once_unless_refreshed(spark, tmp_path):
     assert [(rows(df), hit) for df, hit in answers] == [([(1,)], False), ([(1,)], True), ([], False), ([], True)]
 
 
-def test_cached_revenue_belongs_to_its_input_and_can_be_refreshed(spark, tmp_path):
+def test_the_cache_misses_when_a_file_is_added_changed_or_left_out(spark, tmp_path):
+    def lines(*folders: str) -> tuple[list[str], bool]:
+        inputs = [str(tmp_path / name) for name in folders]
+        query = partial(spark.read.text, inputs, recursiveFileLookup=True)
+        answer, hit = cached_query(spark, query, str(tmp_path / "cache"), inputs=inputs)
+        return [line for (line,) in rows(answer)], hit
+
+    write_files(tmp_path, {"a/1.txt": "one", "b/2.txt": "two"})
+    assert [lines("a", "b"), lines("b", "a")] == [(["one", "two"], False), (["one", "two"], True)]
+    assert lines("a") == (["one"], False)
+    write_files(tmp_path, {"a/deep/3.txt": "three"})
+    assert [lines("a"), lines("a")] == [(["one", "three"], False), (["one", "three"], True)]
+    write_files(tmp_path, {"a/1.txt": "uno"})
+    assert lines("a") == (["three", "uno"], False)
+
+
+def test_tables_that_were_learnt_together_are_loaded_together(spark, tmp_path):
+    save_tables({"a": spark.range(1), "b": spark.range(0)}, str(tmp_path))
+    with pytest.raises(SparkRuntimeException):
+        save_tables({"a": spark.range(2), "b": spark.range(1).selectExpr("int(raise_error('lost'))")}, str(tmp_path))
+    assert {name: table.count() for name, table in load_tables(spark, str(tmp_path)).items()} == {"a": 1, "b": 0}
+
+
+def test_cached_revenue_belongs_to_its_input_and_follows_its_changes(spark, tmp_path):
     def revenue(chain: str, cents: int, refresh: bool = False) -> float:
         (tmp_path / chain).mkdir(exist_ok=True)
         line = {"shop_id": 1, "order_date": date(2022, 1, 1), "item_price": cents}
         helpers.write_table(str(tmp_path / chain), "till_lines", [line])
         return cached_monthly_revenue(spark, str(tmp_path / chain), str(tmp_path / "cache"), refresh).first().revenue
 
-    assert [revenue("a", 100), revenue("b", 200), revenue("a", 300), revenue("a", 300, refresh=True)] == [1, 2, 1, 3]
+    assert [revenue("a", 100), revenue("b", 200), revenue("a", 300), revenue("a", 300, refresh=True)] == [1, 2, 3, 3]
 
 
 def test_a_half_written_snapshot_is_never_served(spark, tmp_path):

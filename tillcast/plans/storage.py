@@ -13,9 +13,10 @@ from tillcast.functions.numeric import sum_or_zero, to_euros
 from tillcast.functions.sql import aggregate, derive, literal
 from tillcast.session import materialize, output_folder
 from tillcast.settings import REPORT_END, REPORT_START, SHOP
-from tillcast.sources.snapshots import cached_query, input_key
-from tillcast.sources.tables import load_table
-from tillcast.sources.warehouse import read_table, write_table
+from tillcast.sources.mirror import MONTH, MonthlyMirror
+from tillcast.sources.snapshots import cached_query
+from tillcast.sources.tables import SCHEMAS, load_table, table_path
+from tillcast.sources.warehouse import Layout, read_table, write_table
 from tillcast.streaming.revenue import DailyRevenueView
 
 
@@ -58,15 +59,30 @@ def cached_monthly_revenue(
 ) -> DataFrame:
     """Warm the cache of ``monthly_revenue``, then answer as any later caller would be answered: ``from_cache``.
 
-    Each ``data_dir`` has a cache of its own. ``refresh`` computes it anew after the till lines have changed.
+    The answer is computed anew when a file of the till lines has been added, changed or removed, or with ``refresh``.
     """
-    cache = f"{output_folder(spark, output_dir)}/monthly_revenue/{input_key(data_dir)}"
+    cache, inputs = f"{output_folder(spark, output_dir)}/monthly_revenue", [table_path(data_dir, "till_lines")]
     query = partial(monthly_revenue, spark, data_dir)
-    cached_query(spark, query, cache, refresh)
-    answer, from_cache = cached_query(spark, query, cache)
+    cached_query(spark, query, cache, refresh, inputs)
+    answer, from_cache = cached_query(spark, query, cache, inputs=inputs)
     return derive(answer, from_cache=literal(from_cache))
 
 
+def refresh_sales_table(
+    spark: SparkSession, data_dir: str, table: str, location: str | None = None, n_buckets: int = Layout.n_buckets
+) -> DataFrame:
+    """Bring a named table in step with the Parquet files of till lines below ``data_dir``, and sum it by month.
+
+    Only the months of which an added, changed or removed file holds or held lines are reloaded. A new table is created
+    below ``location``, by default the warehouse, partitioned by month and bucketed by shop.
+    """
+    mirror = MonthlyMirror(spark, data_dir, SCHEMAS["till_lines"], "order_date", table)
+    mirror.create(location or spark.conf.get("spark.sql.warehouse.dir"), *SHOP, n_buckets)
+    mirror.refresh()
+    totals = {"revenue": to_euros(sum_or_zero("item_price")), "n_lines": "count(*)"}
+    return aggregate(read_table(spark, table), [*SHOP, MONTH], **totals, loaded_in_run="max(loaded_in_run)")
+
+
 def merge_late_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the stored ``daily_revenue`` table with one batch per year of upload, oldest first, and return it.
 

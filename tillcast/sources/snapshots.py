@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillcast.sources.folders import Folder
+from tillcast.sources.versions import files_digest
 
 _ATTEMPT = re.compile(r"(\d{6})-[0-9a-f]{32}")
 
@@ -29,11 +30,16 @@ def latest_attempt(spark: SparkSession, path: str) -> str | None:
     return next((folder.child(name) for name in reversed(_attempts(folder)) if folder.has(f"{name}/_SUCCESS")), None)
 
 
-def write_attempt(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
-    """Have ``writer`` store the newest result under ``path``, in its own format, and return the folder."""
+def new_attempt(spark: SparkSession, path: str) -> str:
+    """The folder for the next result under ``path``. It counts once it holds a file ``_SUCCESS``."""
     folder = Folder(spark, path)
     number = max((int(name[:6]) for name in _attempts(folder)), default=0) + 1
-    target = folder.child(f"{number:06}-{uuid.uuid4().hex}")
+    return folder.child(f"{number:06}-{uuid.uuid4().hex}")
+
+
+def write_attempt(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
+    """Have ``writer`` store the newest result under ``path``, in its own format, and return the folder."""
+    target = new_attempt(spark, path)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(target)
     return target
 
@@ -51,12 +57,19 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def cached_query(
-    spark: SparkSession, query: str | Callable[[], DataFrame], path: str, refresh: bool = False
+    spark: SparkSession,
+    query: str | Callable[[], DataFrame],
+    path: str,
+    refresh: bool = False,
+    inputs: Sequence[str] = (),
 ) -> tuple[DataFrame, bool]:
     """The result of ``query`` (SQL text, or a function that builds it) and whether it came from the cache.
 
-    On a hit the query is not even planned. On a miss, or with ``refresh``, it runs and its result is stored.
+    On a hit the query is not even planned. On a miss, or with ``refresh``, it runs and its result is stored. A result
+    is served only while the files at or below ``inputs`` have the paths, sizes and times that they had for it.
     """
+    if inputs:
+        path = f"{path}/{files_digest(spark, inputs)}"
     stored = None if refresh else latest_snapshot(spark, path)
     if stored is not None:
         return stored, True

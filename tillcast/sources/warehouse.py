@@ -1,8 +1,38 @@
-"""Named tables in the session's catalog."""
+"""Named tables in the session's catalog, and their layout in partitions and buckets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tillcast.functions.sql import derive, literal
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A folder per value of ``partition_by``, and in each ``n_buckets`` sets of files by the hash of ``bucket_by``.
+
+    A filter on the first skips folders. Grouping by the second needs no shuffle, nor does joining on it with a table of
+    as many buckets; such a job has one task per bucket, so choose their number by the size that the table will reach.
+    """
+
+    partition_by: str | None = None
+    bucket_by: str | None = None
+    n_buckets: int = 8
+
+    def writer(self, df: DataFrame) -> DataFrameWriter:
+        """The rows of a file are gathered first. Spark splits those of an oversized one over several tasks."""
+        folders = [self.partition_by] if self.partition_by else []
+        if not self.bucket_by:
+            return (df.hint("rebalance", *folders) if folders else df).write.partitionBy(*folders)
+        placed = derive(df, _bucket=f"pmod(hash({self.bucket_by}), {self.n_buckets})")
+        gathered = placed.hint("rebalance", *folders, "_bucket").drop("_bucket")
+        return gathered.write.partitionBy(*folders).bucketBy(self.n_buckets, self.bucket_by).sortBy(self.bucket_by)
 
 
 def safe_column_name(name: str) -> str:
@@ -10,17 +40,70 @@ def safe_column_name(name: str) -> str:
     return name if name[:1].isalpha() or name.startswith("_") else f"_{name}"
 
 
-def write_table(df: DataFrame, name: str, replace: bool, location: str | None = None) -> None:
+def write_table(
+    df: DataFrame, name: str, replace: bool, location: str | None = None, layout: Layout = Layout()
+) -> None:
     """Load ``df`` into a table, replacing its rows or adding to them. Column names are made safe first.
 
     The table is created if needed, at ``location`` or else where the catalog keeps its tables.
     """
-    safe = df.toDF(*map(safe_column_name, df.columns))
+    writer = layout.writer(df.toDF(*map(safe_column_name, df.columns)))
     options = {"path": location} if location else {}
-    safe.write.saveAsTable(name, format="parquet", mode="overwrite" if replace else "append", **options)
+    writer.saveAsTable(name, format="parquet", mode="overwrite" if replace else "append", **options)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """The current rows of a table, including loads that other sessions made since this one last looked."""
     spark.catalog.refreshTable(name)
     return spark.read.table(name)
+
+
+def replace_partitions(df: DataFrame, name: str, also: Collection = ()) -> None:
+    """Replace the partitions of which ``df`` holds rows, and empty those of ``also`` of which it holds none.
+
+    This is Spark's dynamic overwrite without its deleting. The rows go to a new folder in the table's own layout, and
+    only then does the catalog point each partition there. So a reader sees a partition wholly old or wholly new, and a
+    stopped load can be repeated. All other partitions, and the superseded files, stay as they are. The table must be
+    partitioned by one column without nulls, and must have been given a location.
+    """
+    spark = df.sparkSession
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} has no location of its own, so dropping a partition would delete files")
+    layout, load = table_layout(spark, name), f"load_{uuid.uuid4().hex}"
+    folder = f"{table_location(spark, name)}/{load}"
+    # Spark writes buckets only into a table, so the new folder is one for a moment.
+    write_table(df.to(spark.table(name).schema), load, False, folder, layout)
+    places = {value: literal(f"{folder}/{subfolder}") for value, subfolder in _partitions(spark, load).items()}
+    spark.sql(f"DROP TABLE {load}")
+
+    def partition(value: str) -> str:
+        return f"PARTITION ({layout.partition_by} = {literal(value)})"
+
+    present = set(_partitions(spark, name))
+    if new := [f"{partition(value)} LOCATION {places[value]}" for value in sorted(places.keys() - present)]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+    for value in sorted(present & places.keys()):
+        spark.sql(f"ALTER TABLE {name} {partition(value)} SET LOCATION {places[value]}")
+    if emptied := sorted(present.intersection(map(str, also)) - places.keys()):
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, emptied))}")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a table."""
+    return _described(spark, name)["location"]
+
+
+def table_layout(spark: SparkSession, name: str) -> Layout:
+    """The layout with which a table was created."""
+    about = _described(spark, name)
+    (partition_by,), (bucket_by,) = (about.get(kind) or [None] for kind in ("partition_columns", "bucket_columns"))
+    return Layout(partition_by, bucket_by, about.get("num_buckets", Layout.n_buckets))
+
+
+def _partitions(spark: SparkSession, name: str) -> dict[str, str]:
+    """The values of a table's partitions as text, each with the name of its folder."""
+    return {unquote(own.partition("=")[2]): own for (own,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+
+def _described(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
