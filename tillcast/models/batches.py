@@ -45,12 +45,13 @@ def map_batches(
     A batch receives its series once for all its fits. So the shuffle grows with the batches rather than with the fits,
     a long series with hundreds of origins is shared among tasks, and no batch exceeds one aggregated series. Where
     ``max_origins`` promises that a series' origins fit into one batch, the shuffle that deals them out is saved.
+    Without keys, all rows are one series.
     """
-    if not keys:
-        raise ValueError("Models need at least one key column to tell series apart")
     history_columns, request_columns = history.columns, requests.columns
-    rows = union_tables([history, requests]).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    group = list(keys)
+    rows = union_tables([history, requests])
+    if not keys:
+        rows, keys = derive(rows, _series="'only'"), ["_series"]
+    rows, group = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), list(keys)
     if max_origins is None or max_origins > origins_per_batch:
         rows, group = _deal_out(rows, keys, origins_per_batch), [*keys, "_batch"]
 

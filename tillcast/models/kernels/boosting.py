@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +13,24 @@ import numpy as np
 _RESOLUTION = 2.0**-32
 
 
+class Tree(NamedTuple):
+    """The nodes of a tree, root first. A row goes right if its feature exceeds the threshold. A leaf has feature -1."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+
+class Ensemble(NamedTuple):
+    """A prediction is ``base`` plus the value of the row's leaf in each tree, which is at most ``depth`` cuts away."""
+
+    base: float
+    depth: int
+    trees: list[Tree]
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """The settings of an ensemble. ``shrinkage`` is the L2 penalty on leaf values, counted in rows.
@@ -31,35 +51,64 @@ class BoostedTrees:
 
         The ensembles share nothing. They are grown side by side only to give each NumPy call more to do.
         """
+        return self._boost(inputs, targets)
+
+    def fit(self, inputs: list[np.ndarray], targets: list[np.ndarray]) -> list[Ensemble]:
+        """The ensembles that ``fit_predict`` predicts with."""
+        steps = np.array([self.learning_rate * _unit(y) for y in targets])
+        edges = [self._bin_edges(rows[: len(y)]) if self.n_bins else None for rows, y in zip(inputs, targets)]
+        ensembles = [Ensemble(y.mean(), self.max_depth, []) for y in targets]
+
+        def keep(node_values: list[np.ndarray], cuts: list[tuple]) -> None:
+            for ensemble, marks, tree in zip(ensembles, edges, _separate_trees(node_values, cuts, steps)):
+                if marks is not None:
+                    tree = tree._replace(threshold=marks[tree.threshold.astype(int), tree.feature])
+                ensemble.trees.append(tree)
+
+        self._boost(inputs, targets, keep)
+        return ensembles
+
+    def _boost(
+        self, inputs: list[np.ndarray], targets: list[np.ndarray], keep: Callable | None = None
+    ) -> list[np.ndarray]:
         sizes, n_train = [len(rows) for rows in inputs], np.array([len(y) for y in targets])
         features = np.concatenate([self._binned(rows, n) for rows, n in zip(inputs, n_train)])
         root = np.repeat(np.arange(len(inputs)), sizes)
         wanted = np.concatenate([np.append(y, np.full(size - len(y), np.nan)) for size, y in zip(sizes, targets)])
         columns = _sorted_columns(features, root, np.flatnonzero(~np.isnan(wanted)))
-        prediction, unit = np.array([(y.mean(), _RESOLUTION * (np.ptp(y) or 1)) for y in targets])[root].T.copy()
+        prediction, unit = np.array([(y.mean(), _unit(y)) for y in targets])[root].T.copy()
         for _ in range(self.n_trees):
             residual = np.rint((wanted - prediction) / unit)
-            prediction += self.learning_rate * unit * self._tree_values(features, columns, n_train, root, residual)
+            values, *levels = self._grow(features, columns, n_train, root, residual)
+            prediction += self.learning_rate * unit * values
+            if keep:
+                keep(*levels)
         return np.split(prediction, np.cumsum(sizes)[:-1])
 
     def _binned(self, rows: np.ndarray, n_train: int) -> np.ndarray:
         if self.n_bins is None:
             return rows
-        edges = np.quantile(rows[:n_train], np.arange(1, self.n_bins) / self.n_bins, axis=0)
+        edges = self._bin_edges(rows[:n_train])
         return np.column_stack([np.searchsorted(marks, column) for marks, column in zip(edges.T, rows.T)])
 
-    def _tree_values(
+    def _bin_edges(self, rows: np.ndarray) -> np.ndarray:
+        return np.quantile(rows, np.arange(1, self.n_bins) / self.n_bins, axis=0)
+
+    def _grow(
         self, features: np.ndarray, columns: np.ndarray, counts: np.ndarray, node: np.ndarray, residual: np.ndarray
-    ) -> np.ndarray:
+    ) -> tuple[np.ndarray, list[np.ndarray], list[tuple]]:
         """Grow one tree from each root ``node``, which has ``counts`` training rows, and give every row its leaf value.
 
         On each level, ``rows`` are those whose node may still split. Moving all left children ahead of all right ones
-        keeps every column grouped by node and sorted within it, so nothing is ever sorted again.
+        keeps every column grouped by node and sorted within it, so nothing is ever sorted again. Each level's node
+        values and cuts are returned too.
         """
         values, rows, row_mask = np.zeros(len(node)), np.arange(len(node)), _row_mask(len(node))
+        node_values, cuts = [], []
         for depth in range(self.max_depth + 1):
             totals = np.add.reduceat(residual[columns[0] & row_mask], np.cumsum(counts) - counts)
-            values[rows] = (totals / (counts + self.shrinkage))[node]
+            node_values.append(totals / (counts + self.shrinkage))
+            values[rows] = node_values[-1][node]
             if depth == self.max_depth:
                 break
             parents, feature, place, n_left = self._best_cuts(columns, counts, totals, residual)
@@ -67,6 +116,7 @@ class BoostedTrees:
                 break
             below, above = (features[columns[feature, at] & row_mask, feature] for at in (place, place + 1))
             threshold = np.minimum((below + above) / 2, np.nextafter(above, below))
+            cuts.append((parents, feature, threshold))
             split = np.full(len(counts), -1)
             split[parents] = np.arange(len(parents))
             still_open = np.flatnonzero(split[node] >= 0)
@@ -77,7 +127,7 @@ class BoostedTrees:
             sides = side.take(columns & row_mask).ravel()
             columns = np.hstack([columns.compress(sides == own).reshape(len(columns), -1) for own in (1, 2)])
             node, counts = split + len(parents) * goes_right, np.concatenate([n_left, counts[parents] - n_left])
-        return values
+        return values, node_values, cuts
 
     def _best_cuts(
         self, columns: np.ndarray, counts: np.ndarray, totals: np.ndarray, residual: np.ndarray
@@ -104,6 +154,28 @@ class BoostedTrees:
         return parents, gain[:, place].argmax(axis=0), place, n_left[place]
 
 
+def _unit(target: np.ndarray) -> float:
+    return _RESOLUTION * (np.ptp(target) or 1)
+
+
+def _separate_trees(node_values: list[np.ndarray], cuts: list[tuple], steps: np.ndarray) -> list[Tree]:
+    """The trees that were grown side by side, each with its own numbering and its values times its step."""
+    value, first = np.concatenate(node_values), 0
+    (feature, left, right), threshold = np.full((3, len(value)), -1, np.int32), np.zeros(len(value))
+    owner = np.arange(len(value))
+    for level, (parents, *cut) in zip(node_values, cuts):
+        parents, first = first + parents, first + len(level)
+        children = first + np.arange(2 * len(parents)).reshape(2, -1)
+        (feature[parents], threshold[parents]), (left[parents], right[parents]) = cut, children
+        owner[children] = owner[parents]
+    trees, number = [], np.full(len(value) + 1, -1, np.int32)
+    for place, step in enumerate(steps):
+        own = np.flatnonzero(owner == place)
+        number[own] = np.arange(len(own))
+        trees.append(Tree(feature[own], threshold[own], number[left[own]], number[right[own]], step * value[own]))
+    return trees
+
+
 def _row_mask(n_rows: int) -> int:
     return (1 << n_rows.bit_length()) - 1
 

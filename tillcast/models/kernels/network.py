@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +13,23 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 _CLEAR_EVERY, _NEGLIGIBLE = 100, 1e-25
 
 
+class Network(NamedTuple):
+    """A trained network: the scale of its inputs, ``(activation, matrix, bias)`` per layer, and that of its output."""
+
+    center: np.ndarray
+    spread: np.ndarray
+    layers: list[tuple[str, np.ndarray, np.ndarray]]
+    base: float
+    y_spread: float
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        """The output for each row of inputs."""
+        signal = _standardized(rows, self.center, self.spread)
+        for layer in self.layers:
+            signal = _layer_output(signal, *layer)
+        return self.base + self.y_spread * signal.ravel()
+
+
 @dataclass(frozen=True)
 class DenseNetwork:
     """The settings of a network.
@@ -39,16 +57,21 @@ class DenseNetwork:
         Inputs and target are standardised on the training rows. The networks share nothing; they are stacked only to
         give each NumPy call more to do.
         """
-        scaled = [_standardized(rows, len(y)) for rows, y in zip(inputs, targets)]
-        tables = [np.column_stack([rows[: len(y)], _standardized(y, len(y))]) for rows, y in zip(scaled, targets)]
+        return [network.predict(rows) for network, rows in zip(self.fit(inputs, targets), inputs)]
+
+    def fit(self, inputs: list[np.ndarray], targets: list[np.ndarray]) -> list[Network]:
+        """The networks that ``fit_predict`` predicts with."""
+        known = [rows[: len(y)] for rows, y in zip(inputs, targets)]
+        tables = [np.column_stack([_standardized(own, *_scale(own)) for own in pair]) for pair in zip(known, targets)]
         longest_first = np.argsort([-len(y) for y in targets], kind="stable")
         weights = self._train([tables[place] for place in longest_first])[np.argsort(longest_first)]
-        predictions = []
+        networks = []
         # Predicting in single precision would let a row's last digits depend on its place in the matrix.
-        for own, rows, y in zip(weights.astype(float), scaled, targets):
-            output = self._forward(self._layers(own[None], rows.shape[1]), rows[None])[-1]
-            predictions.append(y.mean() + y.std() * output.ravel())
-        return predictions
+        for own, rows, y in zip(weights.astype(float), known, targets):
+            stacked = zip((*self.activations, "linear"), self._layers(own[None], rows.shape[1]))
+            layers = [(activation, matrix[0], bias[0, 0]) for activation, (matrix, bias) in stacked]
+            networks.append(Network(*_scale(rows), layers, y.mean(), y.std()))
+        return networks
 
     def _train(self, tables: list[np.ndarray]) -> np.ndarray:
         """One row of weights per table of inputs and target. Shorter tables must come later, as they finish first."""
@@ -102,13 +125,7 @@ class DenseNetwork:
     def _forward(self, layers: list, rows: np.ndarray) -> list[np.ndarray]:
         signals = [rows]
         for (matrix, bias), activation in zip(layers, (*self.activations, "linear")):
-            signal = signals[-1] @ matrix
-            signal += bias
-            if activation == "tanh":
-                np.tanh(signal, out=signal)
-            elif activation == "relu":
-                np.maximum(signal, 0, out=signal)
-            signals.append(signal)
+            signals.append(_layer_output(signals[-1], activation, matrix, bias))
         return signals
 
     def _backward(self, layers: list, signals: list[np.ndarray], error: np.ndarray, slopes: list) -> None:
@@ -141,8 +158,20 @@ def _adam_step(gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, step:
     return change
 
 
-def _standardized(values: np.ndarray, n_train: int) -> np.ndarray:
-    """Standard scores by the first rows. A column that is constant there is 0 throughout, as nothing is known of it."""
-    known = values[:n_train]
-    spread = np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), np.inf)
-    return ((values - known.mean(axis=0)) / spread).astype(np.float32)
+def _layer_output(signal: np.ndarray, activation: str, matrix: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    signal = signal @ matrix
+    signal += bias
+    if activation == "tanh":
+        np.tanh(signal, out=signal)
+    elif activation == "relu":
+        np.maximum(signal, 0, out=signal)
+    return signal
+
+
+def _scale(known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and spread. A constant column gets an infinite spread and so is 0 throughout: nothing is known of it."""
+    return known.mean(axis=0), np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), np.inf)
+
+
+def _standardized(values: np.ndarray, center: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    return ((values - center) / spread).astype(np.float32)

@@ -21,7 +21,7 @@ TANH_NETWORK = DenseNetwork()
 RELU_NETWORK = DenseNetwork(activations=("relu", "relu"), loss="squared")
 
 # This many models are trained side by side, be they origins of one series or different series.
-_STACK_SIZE = 10
+STACK_SIZE = 10
 
 
 def forecast_from_features(
@@ -39,12 +39,17 @@ def forecast_from_features(
     """
 
     def forecast(batches: Iterator[Batch]) -> Iterator[pa.Table]:
-        for stack in batched(_single_origins(batches), _STACK_SIZE):
+        for stack in batched(_single_origins(batches), STACK_SIZE):
             yield from _forecast_stack(stack, features, learner)
 
     rows = history.selectExpr(*keys, "ds", "y", *features).where(is_finite(["y", *features]))
     schema = StructType([*future.schema, *StructType.fromDDL("yhat double, train_mae double")])
-    return map_batches(rows, future, keys, _STACK_SIZE, forecast, schema, max_origins)
+    return map_batches(rows, future, keys, STACK_SIZE, forecast, schema, max_origins)
+
+
+def feature_matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:
+    """The features as columns of numbers, with NaN for null."""
+    return np.column_stack([table[name].to_numpy().astype(float) for name in features])
 
 
 def _single_origins(batches: Iterator[Batch]) -> Iterator[Batch]:
@@ -56,11 +61,8 @@ def _single_origins(batches: Iterator[Batch]) -> Iterator[Batch]:
 
 
 def _forecast_stack(stack: Sequence[Batch], features: Sequence[str], learner: Learner) -> Iterator[pa.Table]:
-    def matrix(table: pa.Table) -> np.ndarray:
-        return np.column_stack([table[name].to_numpy().astype(float) for name in features])
-
     trained = [batch for batch in stack if batch.past.num_rows]
-    inputs = [np.concatenate([matrix(past), matrix(wanted)]) for past, wanted in trained]
+    inputs = [np.concatenate([feature_matrix(rows, features) for rows in batch]) for batch in trained]
     targets = [past["y"].to_numpy() for past, _ in trained]
     outputs = learner.fit_predict(inputs, targets) if trained else []
     for (_, wanted), rows, y, output in zip(trained, inputs, targets, outputs):

@@ -2,7 +2,7 @@
 
 A ``frame`` holds the times ``ds`` to predict and the ``features`` that regressors may name; any other name has a null
 value. It meets the models by an equi-join, and the result keeps the frame's columns and those that label a model.
-A null parameter or a zero divisor gives null in all that depends on it.
+A single series needs no key. A null parameter or a zero divisor gives null in all that depends on it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tillcast.functions.dates import epoch_days
 from tillcast.functions.sql import derive, literal, quoted
 from tillcast.models.kernels.uncertainty import deviation_quantiles
 from tillcast.models.spec import ADDITIVE, LOGISTIC, MULTIPLICATIVE
+from tillcast.operators.joins import join_by_series
 from tillcast.session import spread
 
 _SCALARS = ("growth", "t_days", "y_scale", "floor", "cap", "k", "m", "sigma")
@@ -179,7 +180,7 @@ def _evaluate(
         sums.append(f"{_sum(f'_scaling_{name}', terms.term)} AS _scaled_{name}")
         sums.append(f"{_sum(f'_adding_{name}', terms.term)} AS _added_{name}")
     rows = derive(frame, _day=epoch_days("ds"), **_regressor_inputs(frame, features))
-    return rows.join(models.selectExpr(*on, *_labels(models, frame.columns), *prepared), list(on)).selectExpr(
+    return join_by_series(rows, models.selectExpr(*on, *_labels(models, frame.columns), *prepared), on).selectExpr(
         "*",
         "try_divide(_day - _m.start, _m.t_days) AS _t",
         f"_m.k * _t + _m.m + {_sum('_bends', 'x.delta * if(_t < x.s, 0D, _t - x.s)')} AS _line",
