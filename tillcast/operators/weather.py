@@ -10,6 +10,7 @@ from datetime import date, time
 
 from pyspark.sql import DataFrame
 
+from tillcast.functions.dates import day_anchor
 from tillcast.functions.numeric import expected_amount, round_aggregate, round_half_even, sum_or_zero
 from tillcast.functions.parsing import parse_date, parse_local_time, parse_utc_time
 from tillcast.functions.sql import aggregate, derive, derive_once
@@ -19,6 +20,8 @@ from tillcast.operators.joins import join_covariates
 from tillcast.operators.series import add_daily_stats
 from tillcast.settings import DAILY_WEATHER, DAYTIME_HOURS, HOURLY_WEATHER, LOCATION, SHOP
 
+PRECIPITATION = ("rain", "snow")
+
 _NOON = time(12)
 _AT_TIME = (*LOCATION, "ds")
 _FORECAST_STAMPS = {"issued_at": "forecast_dt_iso", "ds": "slice_dt_iso"}
@@ -52,6 +55,19 @@ def hourly_readings(history: DataFrame, columns: Sequence[str] = HOURLY_WEATHER)
     return keep_first(timed, _AT_TIME, "reading_id", count_as="n_readings")
 
 
+def precipitation_intervals(history: DataFrame) -> DataFrame:
+    """``(location_id, label, first_ds, last_ds)``: the full hours of each one- or three-hour total of rain or snow.
+
+    A total ends with the hour of its reading. Every reading counts, copies and corrections too.
+    """
+    totals = {f"{label}_{hours}h": (label, hours) for label in PRECIPITATION for hours in (1, 3)}
+    wet = _parsed(history.where(" OR ".join(f"{name} > 0" for name in totals)), ds=parse_local_time("dt_iso"))
+    listed = ", ".join(f"'{label}', {hours}, {name}" for name, (label, hours) in totals.items())
+    reports = wet.selectExpr(*_AT_TIME, f"stack({len(totals)}, {listed}) AS (label, n_hours, amount)")
+    first, last = (day_anchor("ds", hour=hour) for hour in ("hour(ds) + 1 - n_hours", "hour(ds)"))
+    return reports.where("amount > 0").selectExpr(*LOCATION, "label", f"{first} AS first_ds", f"{last} AS last_ds")
+
+
 def readings_before(history: DataFrame, day: date, hours: tuple[int, int]) -> DataFrame:
     """The observations of earlier days within some clock hours. Testing the raw text lets the date reach the scan."""
     return history.where(f"dt_iso < '{day}' AND {_within_hours('dt_iso', hours)}")
