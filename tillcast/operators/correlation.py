@@ -21,7 +21,11 @@ _DIGITS = 9
 
 def correlation_matrix(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``(*keys, feature_a, feature_b, n, correlation)`` for every ordered pair of columns. One half is mirrored."""
-    half = _correlate(df, keys, list(combinations_with_replacement(columns, 2)))
+    return mirrored(_correlate(df, keys, list(combinations_with_replacement(columns, 2))), keys)
+
+
+def mirrored(half: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The whole matrix from one row per unordered pair of the column names ``_first`` and ``_second``."""
     both_ways = "struct(_first AS feature_a, _second AS feature_b), struct(_second AS feature_a, _first AS feature_b)"
     with_exact_diagonal = "if(_first = _second, sign(correlation), correlation) AS correlation"
     return half.selectExpr(*keys, f"inline(array_distinct(array({both_ways})))", "n", with_exact_diagonal)
@@ -50,7 +54,7 @@ def rank_categories(df: DataFrame, keys: Sequence[str], target: str, column: str
         described.where(f"{column} IS NOT NULL"),
         [*keys, column, "n"],
         n_with="count(*)",
-        correlation=_settled(pearson, "bool_or(_min < _max)"),
+        correlation=settled(pearson, "bool_or(_min < _max)"),
     )
     return _rank(flags, keys, column)
 
@@ -77,7 +81,7 @@ def _correlate(
         return f"{low} < {high}" if digits is None else f"round({low}, {digits}) < round({high}, {digits})"
 
     pearson = "try_divide(regr_sxy(_b, _a), sqrt(regr_sxx(_b, _a) * regr_syy(_b, _a)))"
-    correlation = _settled(pearson, f"{varies('_a', '_b')} AND {varies('_b', '_a')}")
+    correlation = settled(pearson, f"{varies('_a', '_b')} AND {varies('_b', '_a')}")
     return aggregate(paired, [*keys, "_pair"], n="regr_count(_b, _a)", correlation=correlation).selectExpr(
         *keys,
         f"{literal(names)}[{firsts}[_pair]] AS _first",
@@ -87,7 +91,7 @@ def _correlate(
     )
 
 
-def _settled(pearson: str, varies: str) -> str:
+def settled(pearson: str, varies: str) -> str:
     """Remove the traces of rounding: beside a constant column, around 0 and beyond 1."""
     bounded = f"if(abs({pearson}) > 1, sign({pearson}), {pearson})"
     return f"if({varies}, if(abs({pearson}) < 1e-{_DIGITS}, 0, {bounded}), NULL)"

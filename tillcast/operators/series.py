@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillcast.functions.sql import aggregate, derive, literal, over
+from tillcast.functions.sql import aggregate, derive, derive_once, literal, over
 
 
 def with_stats(df: DataFrame, keys: Sequence[str], /, **stats: str) -> DataFrame:
@@ -67,6 +67,17 @@ def add_daily_stats(df: DataFrame, keys: Sequence[str], column: str, label: str)
     return with_stats(df, [*keys, "date(ds)"], **{f"{kind}_{label}": function for kind, function in stats.items()})
 
 
+def add_lags(daily: DataFrame, keys: Sequence[str], columns: Sequence[str], max_lag: int) -> DataFrame:
+    """Add ``<column>_lag<n>``, the value ``n`` calendar days earlier, up to ``max_lag``. A missing day gives null."""
+    values = ", ".join(f"double({name})" for name in columns)
+    recent = over(keys, "unix_date(ds)", f"RANGE BETWEEN {max_lag} PRECEDING AND CURRENT ROW")
+    listed = derive(daily, _recent=f"collect_list(struct(ds, array({values}))) {recent}")
+    lags = range(1, max_lag + 1)
+    earlier = derive_once(listed, **{f"_lag{n}": f"map_from_entries(_recent)[date_sub(ds, {n})]" for n in lags})
+    lagged = (f"_lag{n}[{at}] AS {name}_lag{n}" for at, name in enumerate(columns) for n in lags)
+    return earlier.selectExpr(*daily.columns, *lagged)
+
+
 def slice_series(
     df: DataFrame, keys: Sequence[str], n: int, offset: int = 0, from_end: bool | str = False
 ) -> DataFrame:

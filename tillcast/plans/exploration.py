@@ -10,7 +10,9 @@ from tillcast.operators.cleaning import filter_outliers, normalize_types, union_
 from tillcast.operators.correlation import correlation_matrix, rank_categories, rank_features
 from tillcast.operators.distributions import binned_kernel_density, density_grid, histogram, kernel_density
 from tillcast.operators.revenue import regular_hours
+from tillcast.operators.series import add_lags
 from tillcast.operators.statistics import QUARTILES, approximate_profile, box_stats, describe_series, profile
+from tillcast.operators.wide_correlation import wide_correlation_matrix
 from tillcast.plans.features import CANDIDATE_FEATURES, RAIN_MEASURES, attach_features, training_days, wide_features
 from tillcast.plans.revenue import daily_revenue, hourly_revenue, regular_days
 from tillcast.session import materialize, output_folder
@@ -19,6 +21,7 @@ from tillcast.sources.csv_files import write_csv
 from tillcast.sources.tables import load_table
 
 _NEGLIGIBLE_DENSITY = 1e-12
+_MEASURES = ("y", *(name for name in CANDIDATE_FEATURES if name != "weather_main"))
 
 
 def revenue_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,8 +87,18 @@ def approx_hourly_revenue_density(spark: SparkSession, data_dir: str, points: in
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop, revenue and all numeric candidate features correlated with each other, to spot redundant ones."""
-    measures = ["y", *(name for name in CANDIDATE_FEATURES if name != "weather_main")]
-    return correlation_matrix(wide_features(spark, data_dir), SHOP, measures)
+    return correlation_matrix(wide_features(spark, data_dir), SHOP, _MEASURES)
+
+
+def lagged_correlation_matrix(
+    spark: SparkSession, data_dir: str, max_lag: int = 14, by_shop: bool = False
+) -> DataFrame:
+    """Revenue, the numeric candidate features and their values up to ``max_lag`` days earlier, all correlated.
+
+    It shows how long weather and trade echo on, and which lags are redundant. All shops are pooled unless ``by_shop``.
+    """
+    lagged = add_lags(wide_features(spark, data_dir).select(*SHOP, "ds", *_MEASURES), SHOP, _MEASURES, max_lag)
+    return wide_correlation_matrix(lagged, SHOP if by_shop else (), lagged.drop(*SHOP, "ds").columns)
 
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
