@@ -7,15 +7,17 @@ import random
 from collections import Counter
 from itertools import accumulate, pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.helpers import rows
+from tests.helpers import frame, rows
 from tests.llm.corpora import documents, prose, with_clashing
 from tillcast.llm.kernels.token_groups import NO_TWIN
+from tillcast.llm.kernels.word_tokens import encode_texts
 from tillcast.llm.token_alignment import TokenizerPair, align_tokens, count_links, score_links
 from tillcast.llm.vocabularies import load_vocabulary
 
@@ -33,8 +35,8 @@ class PlainAlignment:
         a_path, b_path = tokenizer_paths()
         self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(b_path)
         self.a.encode_special_tokens = True
-        self.token_bytes = [load_vocabulary(path).token_bytes() for path in (a_path, b_path)]
-        self.groups = [self._groups(text) for text in texts]
+        self.token_bytes = [load_vocabulary(path).token_bytes.to_pylist() for path in (a_path, b_path)]
+        self.groups = [self.groups_of(text) for text in texts]
         self.links = [[link for group in own for link in product(*group)] for own in self.groups]
         self.counts = Counter(link for own in self.links for link in set(own))
         self.highest = {a: count for (a, _), count in reversed(self.counts.most_common())}
@@ -54,7 +56,7 @@ class PlainAlignment:
             for groups, links in zip(self.groups, self.links)
         ]
 
-    def _groups(self, text: str | None) -> list[tuple[list[int], list[int]]]:
+    def groups_of(self, text: str | None) -> list[tuple[list[int], list[int]]]:
         if not text:
             return []
         sides = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
@@ -104,13 +106,19 @@ def test_twins_are_exactly_the_ids_with_equal_bytes(plain, tokenizers):
         assert b_bytes[twin] == token if token in shared else twin == NO_TWIN
 
 
-def test_encoding_word_by_word_changes_no_token(plain):
-    vocabulary = load_vocabulary(tokenizer_paths()[0])
+@pytest.mark.parametrize("by_word", [True, False])
+def test_encoding_each_different_word_once_changes_no_token(plain, tokenizers, monkeypatch, by_word):
+    assert all(side.splits_words for side in tokenizers.sides)
+    monkeypatch.setattr(tokenizers.sides[0], "splits_words", by_word)
+    tricky = st.text("   \n\t\x1c\x85\xa0\u180e\u2003\u3000\u2581'stlé1.-日", max_size=30)
 
-    @settings(max_examples=500, deadline=None, database=None)
-    @given(st.text("   \n\t\x1c\x85\xa0᠎ 　'stlé1.-日", max_size=30) | st.text(max_size=30))
-    def check(text):
-        assert list(vocabulary.encode(text)) == plain.a.encode(" " + text, add_special_tokens=False).ids
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.lists(tricky | st.text(" a.", max_size=30) | st.text(max_size=30), min_size=1))
+    def check(texts):
+        found = encode_texts([text.encode() for text in texts], tokenizers.sides, np.dtype("<u2"))
+        for side, column in enumerate(found):
+            expected = [[number for group in plain.groups_of(text) for number in group[side]] for text in texts]
+            assert [np.frombuffer(own, "<u2").tolist() for own in column.to_pylist()] == expected
 
     check()
 
@@ -144,12 +152,9 @@ def test_pairs_that_another_corpus_lacks_count_nothing(aligned, texts, tokenizer
 
 
 def test_one_vast_group_is_counted_without_listing_its_links(spark, tokenizers):
-    aligned = align_tokens(documents(["ab" * 200_000]), tokenizers)
-    a, b = (dict(zip(load_vocabulary(path).token_bytes(), range(10**6))) for path in tokenizer_paths())
-    staggered = aligned.selectExpr(
-        f"array_repeat({a[b'ab']}, 200000) AS a_ids",
-        f"array({b[b'a']}) || array_repeat({b[b'ba']}, 199999) || array({b[b'b']}) AS b_ids",
-    )
+    a, b = ({token: at for at, token in enumerate(side.token_bytes.to_pylist())} for side in tokenizers.sides)
+    sides = [a[b"ab"]] * 200_000, [b[b"a"], *[b[b"ba"]] * 199_999, b[b"b"]]
+    staggered = frame("a_ids binary, b_ids binary", [tuple(np.array(ids, "<u2").tobytes() for ids in sides)])
     scored = score_links(staggered, count_links(staggered, tokenizers.identity), tokenizers.identity)
     assert rows(scored) == [(200_000, 200_001, 1, *[200_000 * 200_001] * 3)]
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillcast.llm.kernels.characters import ranges
+from tillcast.llm.texts import binary_content
 
 NO_TWIN = -1
 
@@ -35,21 +36,22 @@ class IdentityMap:
         self.twin = np.array([b_ids.get(token, NO_TWIN) for token in a_bytes])
         self.a_lengths, self.b_lengths = (np.array([*map(len, own)], np.int32) for own in (a_bytes, b_bytes))
         self.n_a, self.n_b = len(a_bytes), len(b_bytes)
+        self.id_type = np.dtype("<u2" if max(self.n_a, self.n_b) <= 1 << 16 else "<u4")
 
 
 class Groups:
-    """The groups of texts given as two list arrays of ids, which must cover the same bytes text by text."""
+    """The groups of texts given as two columns of packed ids, which must cover the same bytes text by text."""
 
     def __init__(self, identity: IdentityMap, a_ids: pa.Array, b_ids: pa.Array):
         self._identity = identity
-        self._a, self._b = (ids.flatten().to_numpy().astype(np.intp) for ids in (a_ids, b_ids))
+        (a, text_edges), (b, _) = (binary_content(ids, identity.id_type) for ids in (a_ids, b_ids))
+        self._a, self._b = a.astype(np.intp), b.astype(np.intp)
         a_ends, b_ends = np.cumsum(identity.a_lengths[self._a]), np.cumsum(identity.b_lengths[self._b])
         self._a_starts, self._b_starts = (
             np.append(0, np.flatnonzero(np.isin(own, other, kind="table")) + 1)
             for own, other in ((a_ends, b_ends), (b_ends, a_ends))
         )
-        offsets = a_ids.offsets.to_numpy()
-        self._text_starts = np.searchsorted(self._a_starts, offsets - offsets[0])
+        self._text_starts = np.searchsorted(self._a_starts, text_edges)
         self.per_text = np.diff(self._text_starts)
 
     def links(self) -> tuple[Links, Links]:

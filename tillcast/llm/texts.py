@@ -23,13 +23,8 @@ def utf8(text: str = "text") -> Column:
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows, each holding at most ``size`` bytes besides its first text. No text is cut."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), size)
-
-
-def bounded_slices(lengths: np.ndarray, size: int) -> Iterator[slice]:
-    """Consecutive ranges of rows whose lengths, besides that of the first, add up to at most ``size``."""
-    filled = np.cumsum(lengths) // size
-    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(lengths)]
+    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // size
+    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return (slice(first, end) for first, end in pairwise(edges))
 
 
@@ -49,3 +44,17 @@ def lists_by_text(owners: np.ndarray, n_texts: int, **fields: np.ndarray) -> pa.
     """One list of structs for each text, from columns whose rows are sorted by the text that owns them."""
     offsets = np.searchsorted(owners, np.arange(n_texts + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+
+def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Rows of bytes that hold so many of the values each."""
+    offsets = np.cumsum(np.append(0, sizes * values.itemsize), dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def binary_content(rows: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The values in rows of bytes, and the place where each row starts and the last one ends."""
+    _, offsets, data = rows.buffers()
+    edges = np.frombuffer(offsets, np.int32, len(rows) + 1, 4 * rows.offset)
+    values = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]].view(dtype)
+    return values, (edges - edges[0]) // values.itemsize

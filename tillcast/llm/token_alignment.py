@@ -15,23 +15,24 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.functions.sql import aggregate, derive, quoted
 from tillcast.llm.kernels.token_groups import Groups, IdentityMap, Links, id_labels
-from tillcast.llm.rows import unused_name
-from tillcast.llm.texts import bounded_slices, lists_by_text, map_texts
+from tillcast.llm.kernels.word_tokens import encode_texts
+from tillcast.llm.texts import chunks, lists_by_text, utf8
 from tillcast.llm.vocabularies import load_vocabulary
 from tillcast.session import materialize
 
 MOST_BROADCAST_PAIRS = 2_000_000
 
-_ALIGNED = {"a_ids": "array<int>", "b_ids": "array<int>", "groups": "string"}
+_ALIGNED = {"a_ids": "binary", "b_ids": "binary", "groups": "string"}
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-_CHUNK_TOKENS = 1 << 17
+# Bytes of text whose repeated words are encoded once, and bytes of ids that are grouped within the processor's cache.
+_ENCODED_AT_ONCE, _GROUPED_AT_ONCE = 6 << 20, 1 << 18
 _CHUNKS_PER_SUM = 64
 
 
@@ -39,37 +40,31 @@ class TokenizerPair:
     """The tokenizers A and B, each from a byte-level ``.json`` or a SentencePiece ``.model`` file."""
 
     def __init__(self, a_path: str, b_path: str):
-        self._sides = [load_vocabulary(path) for path in (a_path, b_path)]
-        token_bytes = [side.token_bytes() for side in self._sides]
-        self._token_bytes = [pa.array(own, pa.binary()) for own in token_bytes]
-        self.identity = IdentityMap(*token_bytes)
-
-    def __call__(self, texts: list[bytes]) -> pa.Array:
-        a_ids, b_ids = (pa.array(side, pa.list_(pa.int32())) for side in zip(*map(self._encode, texts)))
-        written = Groups(self.identity, a_ids, b_ids).written(self._labels)
-        return pa.StructArray.from_arrays([a_ids, b_ids, written], list(_ALIGNED))
-
-    def _encode(self, text: bytes) -> list[np.ndarray]:
-        """Both sides' ids, or none if the tokens of either do not spell the text after one space."""
-        sides = [side.encode(text.decode(errors="replace")) for side in self._sides]
-        spelt = (table.take(ids).buffers()[2] for table, ids in zip(self._token_bytes, sides))
-        return sides if text and all(own == b" " + text for own in spelt) else [ids[:0] for ids in sides]
-
-    @cached_property
-    def _labels(self) -> pa.Array:
-        return id_labels(self.identity)
+        self.sides = [load_vocabulary(path) for path in (a_path, b_path)]
+        self.identity = IdentityMap(*(side.token_bytes.to_pylist() for side in self.sides))
 
 
 def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """Add the ``a_ids`` and ``b_ids`` of each whole ``text``, and its ``groups`` in the form ``a1,a2|b1;a3|b2,b3``.
+    """``docs`` with ``a_ids``, ``b_ids`` and the ``groups``, written ``a1,a2|b1;a3|b2,b3``, in place of each ``text``.
 
+    The ids are packed as in training files: unsigned, little-endian, and of two bytes where both vocabularies allow.
     A text has no tokens and no groups if it is null or empty, or if either tokenizer does not give back its bytes, as
-    with invalid UTF-8. The new columns replace those of the same names. Every row is kept, and nothing is shuffled.
+    with invalid UTF-8. Texts of any length are encoded whole. The new columns replace those of the same names. Every
+    row and all other columns are kept, and nothing is shuffled.
     """
-    name = unused_name()
-    fields = ", ".join(f"{field} {kind}" for field, kind in _ALIGNED.items())
-    aligned = docs.withColumn(name, map_texts(tokenizers, fields))
-    return derive(aligned, **{field: f"{name}.{field}" for field in _ALIGNED}).drop(name)
+    identity, kept = tokenizers.identity, _other_columns(docs, "text")
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = id_labels(identity)
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _ENCODED_AT_ONCE)):
+            a_ids, b_ids = encode_texts(chunk["text"].to_pylist(), tokenizers.sides, identity.id_type)
+            for rows in chunks(a_ids, _GROUPED_AT_ONCE):
+                written = Groups(identity, a_ids[rows], b_ids[rows]).written(labels)
+                yield pa.record_batch([chunk["kept"][rows], a_ids[rows], b_ids[rows], written], ["kept", *_ALIGNED])
+
+    packed = docs.select(_packed(kept), utf8().alias("text"))
+    schema = StructType([packed.schema["kept"], *StructType.fromDDL(", ".join(map(" ".join, _ALIGNED.items())))])
+    return packed.mapInArrow(align, schema).select(*(f"kept.{name}" for name in kept), *_ALIGNED)
 
 
 def count_links(aligned: DataFrame, identity: IdentityMap) -> DataFrame:
@@ -114,7 +109,7 @@ def score_links(
     ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count a text's tokens, groups and links. ``count_sum`` adds up the
     count of every link's pair, and ``n_best`` counts the links whose pair has the highest count of its A id, ties
     included. A pair that ``counts`` lacks adds to neither. A text without tokens gets zeros. The figures replace
-    columns of the same names. All rows and other columns are kept, and are shuffled once, so leave the text out.
+    columns of the same names. All rows and other columns are kept, and are shuffled once.
 
     Twins and the frequent pairs, fewer than ``most_broadcast``, are looked up in the task. Rare pairs are joined, and
     being rare they make no hot key.
@@ -129,10 +124,10 @@ def score_links(
     def look_up(a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
         return pa.concat_arrays([_Frequent(*shared.value).score(groups) for groups in _chunks(identity, a_ids, b_ids)])
 
-    kept = [name for name in aligned.columns if name.lower() not in (*_ALIGNED, *_FIGURES)]
+    kept = _other_columns(aligned, *_FIGURES)
     narrow = aligned.select(
-        F.struct(*map(quoted, kept)).alias("kept"),
-        *(F.expr(f"bigint(size({side}_ids)) AS n_{side}") for side in "ab"),
+        _packed(kept),
+        *(F.expr(f"length({side}_ids) div {identity.id_type.itemsize} AS n_{side}") for side in "ab"),
         look_up("a_ids", "b_ids").alias("found"),
     )
     rows = materialize(narrow.selectExpr("monotonically_increasing_id() AS row_no", "kept", "n_a", "n_b", "found.*"))
@@ -144,7 +139,7 @@ def score_links(
         more_sum="sum(n_links * n_docs)",
     )
     return rows.join(rest, "row_no", "left").selectExpr(
-        *(f"kept.{quoted(name)}" for name in kept),
+        *(f"kept.{name}" for name in kept),
         *_FIGURES[:-2],
         "n_best + coalesce(more_best, 0) AS n_best",
         "count_sum + coalesce(more_sum, 0) AS count_sum",
@@ -196,8 +191,16 @@ class _Frequent(NamedTuple):
 
 
 def _chunks(identity: IdentityMap, a_ids: pa.Array, b_ids: pa.Array) -> Iterator[Groups]:
-    sizes = a_ids.value_lengths().to_numpy()
-    return (Groups(identity, a_ids[rows], b_ids[rows]) for rows in bounded_slices(sizes, _CHUNK_TOKENS))
+    return (Groups(identity, a_ids[rows], b_ids[rows]) for rows in chunks(a_ids, _GROUPED_AT_ONCE))
+
+
+def _other_columns(df: DataFrame, *replaced: str) -> list[str]:
+    return [quoted(name) for name in df.columns if name.lower() not in (*_ALIGNED, *replaced)]
+
+
+def _packed(columns: list[str]) -> Column:
+    """The columns, which may be none, as the one struct ``kept``."""
+    return F.struct(F.lit(0).alias("groups"), *columns).alias("kept")
 
 
 def _texts_by_key(links: Links) -> tuple[np.ndarray, np.ndarray]:

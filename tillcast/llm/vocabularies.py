@@ -1,23 +1,21 @@
 """Tokenizers whose tokens stand for bytes, so that the tokens of two of them can be laid side by side.
 
 Each holds its file's content and travels with the tasks, so only the caller needs the file. Both kinds encode a text
-as if a space stood before it, add no special token, and take the strings of special tokens for plain text.
+as if a space stood before it, add no special token, and take the strings of special tokens for plain text. They have
+the ``token_bytes`` of every id, and ``splits_words`` tells that cutting a text between a visible character and a space
+changes no token.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
-_CACHED_WORDS = 1 << 19
-# The byte-level split pattern never joins a space to a visible character before it, so a text may be cut there.
-_BEFORE_SPACES = re.compile(r"(?= )(?<=[^\s᠎])")
 # Byte-level vocabularies write these bytes as the Latin-1 characters that they are, and all others from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -27,36 +25,28 @@ class ByteLevelVocabulary:
 
     def __init__(self, model: bytes):
         self._model = model
-
-    def token_bytes(self) -> list[bytes]:
-        """The bytes of every id."""
-        hidden = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-        to_latin_1 = dict(enumerate(hidden, 0x100))
-        tokenizer = self._load()
-        added = tokenizer.get_added_tokens_decoder()
-        entries = enumerate(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
-        return [own.encode() if at in added else own.translate(to_latin_1).encode("latin-1") for at, own in entries]
+        settings = json.loads(model)
+        to_latin_1 = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 0x100))
+        added = {own["id"]: own["content"].encode() for own in settings["added_tokens"]}
+        entries = ((at, own) for own, at in settings["model"]["vocab"].items() if at not in added)
+        tokens = {at: own.translate(to_latin_1).encode("latin-1") for at, own in entries} | added
+        self.token_bytes = pa.array([tokens.get(at, b"") for at in range(max(tokens) + 1)])
+        splitter = settings["pre_tokenizer"] or {}
+        by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        is_plain = not settings["normalizer"] and all(own["special"] for own in settings["added_tokens"])
+        self.splits_words = by_pattern and is_plain
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a space and the text."""
-        return np.frombuffer(self._encode(" " + text), np.int32)
-
-    @cached_property
-    def _encode(self) -> Callable[[str], bytes]:
-        """Where words are encoded independently, the frequent ones are remembered, which is several times faster."""
-        tokenizer, settings = self._load(), json.loads(self._model)
+        (encoding,) = self._tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)
+        return np.array(encoding.ids, int)
 
-        def encode(text: str) -> bytes:
-            return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def __getstate__(self) -> dict:
+        """A loaded tokenizer would forget on the way how to treat special tokens, so each task loads its own."""
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
-        splitter = settings["pre_tokenizer"] or {}
-        splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not splits_words or settings["normalizer"] or not all(own["special"] for own in settings["added_tokens"]):
-            return encode
-        remembered = lru_cache(_CACHED_WORDS)(encode)
-        return lambda text: b"".join(map(remembered, _BEFORE_SPACES.split(text)))
-
-    def _load(self):
+    @cached_property
+    def _tokenizer(self):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_buffer(self._model)
@@ -70,29 +60,19 @@ class PieceVocabulary:
     """A tokenizer from a SentencePiece ``.model`` file, which adds the leading space itself."""
 
     def __init__(self, model: bytes):
-        self._model = model
+        from sentencepiece import SentencePieceProcessor
 
-    def token_bytes(self) -> list[bytes]:
-        """The bytes of every id."""
-        pieces = self._load()
-        entries = enumerate(map(pieces.id_to_piece, range(len(pieces))))
-        return [
-            bytes([int(own[1:-1], 16)]) if pieces.is_byte(at) else own.replace("▁", " ").encode()
-            for at, own in entries
+        self._pieces = SentencePieceProcessor(model_proto=model)
+        tokens = [
+            bytes([int(own[1:-1], 16)]) if self._pieces.is_byte(at) else own.replace("\N{LOWER ONE EIGHTH BLOCK}", " ")
+            for at, own in enumerate(map(self._pieces.id_to_piece, range(len(self._pieces))))
         ]
+        self.token_bytes = pa.array(tokens, pa.binary())
+        self.splits_words = not any(re.search(b"[^ ] ", own) for own in self.token_bytes.to_pylist())
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a space and the text."""
-        return np.array(self._encode(text), np.int32)
-
-    @cached_property
-    def _encode(self) -> Callable[[str], list[int]]:
-        return self._load().encode
-
-    def _load(self):
-        from sentencepiece import SentencePieceProcessor
-
-        return SentencePieceProcessor(model_proto=self._model)
+        return np.array(self._pieces.encode(text), int)
 
 
 Vocabulary = ByteLevelVocabulary | PieceVocabulary
