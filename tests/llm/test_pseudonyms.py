@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests.helpers import physical_plan, rows
 from tests.llm.corpora import documents, with_clashing
 from tillcast.llm.kernels.feistel import Permutation
-from tillcast.llm.kernels.identifiers import Cipher
+from tillcast.llm.kernels.identifiers import FORMATS, Cipher
 from tillcast.llm.pseudonyms import pseudonymize, rewrite
 
 KEY = b"made-up test key"
@@ -23,6 +24,11 @@ VALUES = {
     "3782 822463 10005": "card",
     "DE89370400440532013000": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "ES91 2100 0418 4502 0005 1332": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
+    "202 555 0143": "phone",
+    "+351 21 123 4567": "phone",
     "+1 (202) 555-0143": "phone",
     "202.555.0199": "phone",
     "+44 20 7946 0958": "phone",
@@ -35,6 +41,7 @@ VALUES = {
 LOOK_ALIKES = """
     4111111111111112 DE88370400440532013000 666-05-1120 203.0.113.256 1.2.3.4.5 2023-02-29 1850-01-01
     0.4111111111111111 a4111111111111111f version 4.0. @handle"""
+PIECES = [*VALUES, *LOOK_ALIKES.split(), "24", "BBVA"]
 
 
 def changed(text: str, key: bytes = KEY, inverse: bool = False) -> str:
@@ -91,6 +98,39 @@ def test_values_in_a_row_are_all_replaced_and_restored(parts):
     assert changed(changed(text), inverse=True) == text
 
 
+@pytest.mark.parametrize("follower", [" 250 euros", " BBVA", " 24 hours", " 2024"])
+def test_a_value_gets_one_pseudonym_whatever_follows_it(follower):
+    for value in VALUES:
+        assert changed(f"pay {value}{follower}") == f"pay {changed(value)}{follower}"
+    of_unknown_length = "+49 30 1234567"
+    assert changed(of_unknown_length + follower).startswith(changed(of_unknown_length))
+    assert changed("+44 (0)20 7946 0958") == changed("+44 20 7946 0958").replace(" ", " (0)", 1)
+
+
+@pytest.mark.parametrize(
+    "first, last",
+    [("01.02.2020", "03.02.2020"), ("203.0.113.42", "203.0.113.50"), ("2020-02-01", "2020-02-03"), ("10.0.0.1", "9")],
+)
+def test_both_ends_of_a_range_are_replaced(first, last):
+    assert changed(f"{first}-{last}") == f"{changed(first)}-{changed(last)}" != f"{first}-{last}"
+
+
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.sampled_from(PIECES), st.sampled_from(" -.,")), max_size=4))
+def test_the_search_equals_trying_every_substring(parts):
+    text, cipher, taken, expected = "".join(map("".join, parts)), Cipher(KEY), set(), []
+    for own, start in product(FORMATS, range(len(text))):
+        for end in range(len(text), start, -1):
+            match = own.pattern.fullmatch(text, start, end)
+            if match and taken.isdisjoint(range(start, end)) and own.stands_alone(match) and own.rewrite(match, cipher):
+                expected.append((start, end, own.rewrite(match, cipher)))
+                taken.update(range(start, end))
+    plain = text
+    for start, end, pseudonym in sorted(expected, reverse=True):
+        plain = plain[:start] + pseudonym + plain[end:]
+    assert changed(text) == plain
+
+
 def test_documents_keep_their_rows_and_columns(spark):
     card, filler = "4111111111111111", "word 1 " * 200_000
     records = [(None, card), (1, None), (2, ""), (3, f"{card} {card}"), (3, f"{card} {card}"), (4, filler + card)]

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import pairwise
 from math import prod
 
 from tillcast.llm.kernels.feistel import Permutation
@@ -15,6 +16,42 @@ from tillcast.llm.kernels.feistel import Permutation
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _MONTHS = "january february march april may june july august september october november december".split()
 
+# The length of an IBAN by country. For any other country, the longest valid reading is taken.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_LENGTH = {country: length for length, countries in _IBAN_LENGTHS.items() for country in countries.split()}
+
+# Calling codes by the most digits that usually follow them. Elsewhere a number runs on for up to 15 digits in all.
+_NATIONAL_DIGITS = {
+    8: "45 47 65",
+    9: "27 31 32 33 34 36 40 41 46 48 61 351 353 380 420 972",
+    10: "7 20 30 44 52 81 82 90 91",
+    11: "39 55 86",
+}
+_SHARED_BY_CODES = {code[:2] for codes in _NATIONAL_DIGITS.values() for code in codes.split() if len(code) == 3}
+_LEAST_PHONE_DIGITS = 8
+
+_LONGEST_VALUE = 48
+_RUNS_ON, _AFTER_HYPHEN, _BEFORE_HYPHEN = map(re.compile, (r"[A-Za-z0-9]|\.[0-9]", r"(?<=[0-9]-)", r"-[0-9]"))
+
 
 @dataclass(frozen=True)
 class Cipher:
@@ -49,6 +86,29 @@ class Format:
     kind: str
     pattern: re.Pattern
     rewrite: Callable[[re.Match, Cipher], str | None]
+    needs_bounds: bool = True
+
+    def readings(self, longest: re.Match) -> Iterator[re.Match]:
+        """A match and the shorter ones from its start, as far as they stand alone. It may have run into other words."""
+        text, start = longest.string, longest.start()
+        matches = (self.pattern.fullmatch(text, start, end) for end in range(longest.end(), start, -1))
+        return (match for match in matches if match and self.stands_alone(match))
+
+    def stands_alone(self, match: re.Match) -> bool:
+        """Whether a match is no part of a word, a decimal fraction or a longer dotted or hyphenated number.
+
+        A hyphen before a digit makes a range, unless it could belong to the match and no like value is at its far end.
+        """
+        text, (start, end) = match.string, match.span()
+        if not self.needs_bounds:
+            return True
+        if _RUNS_ON.match(text, end):
+            return False
+        if "-" not in match[0] and not match[0].isdigit():
+            return True
+        earlier = (self.pattern.fullmatch(text, at, start - 1) for at in range(max(start - _LONGEST_VALUE, 0), start))
+        free_before = not _AFTER_HYPHEN.match(text, start) or any(earlier)
+        return free_before and (not _BEFORE_HYPHEN.match(text, end) or bool(self.pattern.match(text, end + 1)))
 
 
 def _email(match: re.Match, cipher: Cipher) -> str:
@@ -63,7 +123,8 @@ def _iban(match: re.Match, cipher: Cipher) -> str | None:
     """The country stays, and the two check digits are computed anew."""
     value = _bare(match[0])
     country, check, account = value[:2], value[2:4], value[4:]
-    if not 15 <= len(value) <= 34 or check != _iban_check(country, account):
+    has_its_length = 15 <= len(value) == _IBAN_LENGTH.get(country, len(value)) <= 34
+    if not has_its_length or check != _iban_check(country, account):
         return None
     account = cipher.characters(f"iban {country}", account)
     return _laid_out(country + _iban_check(country, account) + account, match[0])
@@ -103,10 +164,23 @@ def _north_american_phone(match: re.Match, cipher: Cipher) -> str:
     return _laid_out(digits[:-10] + cipher.characters("phone 1", digits[-10:]), match[0])
 
 
-def _international_phone(match: re.Match, cipher: Cipher) -> str:
-    """The first two digits, which tell the country or its region, stay."""
-    digits = _bare(match[0])
-    return _laid_out(digits[:2] + cipher.characters(f"phone {digits[:2]}", digits[2:]), match[0])
+def _international_phone(match: re.Match, cipher: Cipher) -> str | None:
+    """The calling code stays, or else the first two digits. The number ends with the group that completes it.
+
+    Where no length is known, a following number may be taken for part of it. So each digit beyond the shortest length
+    is permuted under those before it, and what follows a phone number never changes its pseudonym.
+    """
+    digits = _bare(match[0].replace("(0)", ""))
+    known = ((code, size) for size, codes in _NATIONAL_DIGITS.items() for code in codes.split())
+    code, size = next((own for own in known if digits.startswith(own[0])), (digits[:2], len(digits)))
+    if len(digits) < _LEAST_PHONE_DIGITS or len(digits) - len(re.split(r"\D", match[0])[-1]) >= len(code) + size:
+        return None
+    kept = 3 if digits[:2] in _SHARED_BY_CODES else 2
+    permuted = digits[:kept]
+    for start, end in pairwise([kept, *range(_LEAST_PHONE_DIGITS, len(digits) + 1)]):
+        real_start = permuted if cipher.inverse else digits[:start]
+        permuted += cipher.characters(f"phone {real_start}", digits[start:end])
+    return _laid_out(permuted, match[0].replace("(0)", "\0")).replace("\0", "(0)")
 
 
 def _date(match: re.Match, cipher: Cipher) -> str | None:
@@ -131,9 +205,9 @@ def _date(match: re.Match, cipher: Cipher) -> str | None:
     return written
 
 
-def _standing_alone(pattern: str, flags: int = 0) -> re.Pattern:
-    """The pattern where it is no part of a word, a decimal fraction or a longer dotted or hyphenated number."""
-    return re.compile(rf"(?<![A-Za-z0-9])(?<!\d[.-])(?:{pattern})(?![A-Za-z0-9])(?![.-]\d)", re.ASCII | flags)
+def _at_start(pattern: str, flags: int = 0) -> re.Pattern:
+    """The pattern where it does not begin inside a word, a decimal fraction or a dotted number."""
+    return re.compile(rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{pattern})", re.ASCII | flags)
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
@@ -142,19 +216,20 @@ _MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS + [name[:3] for name in _MONTHS])})"
 # Where matches overlap, the earlier format wins.
 FORMATS = (
     Format("email", re.compile(r"\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}"), _email),
-    Format("iban", _standing_alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"), _iban),
-    Format("phone", _standing_alone(r"\+1\d{10}"), _north_american_phone),
-    Format("phone", _standing_alone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _north_american_phone),
-    Format("phone", _standing_alone(r"\+1 \d{3} \d{3}[ .-]?\d{4}"), _north_american_phone),
-    Format("card", _standing_alone(r"(?<!\+)(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"), _card),
-    Format("ssn", _standing_alone(r"\d{3}-\d\d-\d{4}"), _social_security_number),
-    Format("ip", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Format("date", _standing_alone(rf"{_YEAR}([-/]){_MONTH}\2{_DAY}(?:T[\d:.+-]{{4,24}}Z?)?"), _date),
-    Format("date", _standing_alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
-    Format("date", _standing_alone(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
-    Format("date", _standing_alone(rf"{_MONTH_NAME} {_DAY},? {_YEAR}", re.IGNORECASE), _date),
-    Format("date", _standing_alone(rf"{_DAY} {_MONTH_NAME},? {_YEAR}", re.IGNORECASE), _date),
-    Format("phone", _standing_alone(r"\+[2-9](?:[ ()/-]{0,2}\d){7,14}"), _international_phone),
+    Format("iban", _at_start(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
+    Format("phone", _at_start(r"\+1\d{10}"), _north_american_phone),
+    Format("phone", _at_start(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _north_american_phone),
+    Format("phone", _at_start(r"\+1 \d{3} \d{3}[ .-]?\d{4}"), _north_american_phone),
+    Format("card", _at_start(r"(?<!\+)(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"), _card),
+    Format("ssn", _at_start(r"\d{3}-\d\d-\d{4}"), _social_security_number),
+    Format("ip", _at_start(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Format("date", _at_start(rf"{_YEAR}([-/]){_MONTH}\2{_DAY}(?:T[\d:.+-]{{4,24}}Z?)?"), _date),
+    Format("date", _at_start(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
+    Format("date", _at_start(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
+    Format("date", _at_start(rf"{_MONTH_NAME} {_DAY},? {_YEAR}", re.IGNORECASE), _date),
+    Format("date", _at_start(rf"{_DAY} {_MONTH_NAME},? {_YEAR}", re.IGNORECASE), _date),
+    Format("phone", _at_start(r"\+[2-9](?:[ ()/-]{0,2}\d){7,15}"), _international_phone),
+    Format("phone", _at_start(r"\d{3} \d{3}[ -]\d{4}"), _north_american_phone),
 )
 
 

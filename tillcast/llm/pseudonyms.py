@@ -30,14 +30,15 @@ def pseudonymize(
 ) -> DataFrame:
     """``docs`` with every valid value of the given ``kinds`` in ``text`` replaced by its pseudonym.
 
-    Card numbers must pass the Luhn check and IBANs theirs. Dates must exist and lie in 1900 to 2099, and those with
-    slashes and the year last are read month first. IPv4 addresses and US social security numbers must be in range.
-    Phone numbers and e-mail addresses are known by their shape. A pseudonym passes the same checks, and whatever fails
-    them is left alone. With ``inverse``, pseudonyms are turned back into their values.
+    Card numbers must pass the Luhn check, and IBANs theirs at their country's length. Dates must exist and lie in 1900
+    to 2099, and those with slashes and the year last are read month first. IPv4 addresses and US social security
+    numbers must be in range. Phone numbers and e-mail addresses are known by their shape. Both ends of a range count.
+    A pseudonym passes the same checks, and whatever fails them is left alone. With ``inverse``, pseudonyms are turned
+    back into their values.
 
     ``spans`` names a column, added or replaced, that lists the ``kind``, ``start`` (from 0) and ``end`` (exclusive) of
     each replacement in the new text. All rows and all other columns are kept. Texts are searched whole, and a null or
-    empty one stays as it is, with no spans.
+    empty one stays as it is, with no spans. An empty table gives an empty one.
     """
     if not key:
         raise ValueError("The key is empty")
@@ -78,10 +79,11 @@ def _replacements(text: str, low: int, high: int, cipher: Cipher, formats: Seque
     for own in formats:
         position = low
         while match := own.pattern.search(text, position, high):
-            start, end = match.span()
-            pseudonym = None if any(claimed[start - low : end - low]) else own.rewrite(match, cipher)
-            if pseudonym:
-                found.append((start, end, own.kind, pseudonym))
-                claimed[start - low : end - low] = b"\1" * (end - start)
-            position = end if pseudonym else start + 1
+            position = match.start() + 1
+            for reading in own.readings(match):
+                start, end = reading.span()
+                if not any(claimed[start - low : end - low]) and (pseudonym := own.rewrite(reading, cipher)):
+                    found.append((start, end, own.kind, pseudonym))
+                    claimed[start - low : end - low], position = b"\1" * (end - start), end
+                    break
     return sorted(found)
