@@ -26,7 +26,7 @@ def trained(parts: list, side: str) -> list[str]:
     return [part[side][span.start : span.end] for part in parts for span in part[f"{side}_mask"]]
 
 
-@pytest.mark.parametrize("part_turns", [1000, 3])
+@pytest.mark.parametrize("part_turns", [None, 3])
 def test_pairs_equal_a_plain_renderer_whole_or_in_parts(part_turns):
     chance = random.Random(0)
 
@@ -54,15 +54,16 @@ def test_pairs_equal_a_plain_renderer_whole_or_in_parts(part_turns):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_a_huge_conversation_is_cut_into_parts_even_if_its_turn_numbers_repeat():
+def test_a_huge_conversation_is_one_row_or_on_request_parts_even_if_its_turn_numbers_repeat():
     turns = [(turn % 2 or None, "assistant", f"{turn:04}") for turn in range(2500)]
     records = [(1, "chosen", *own) for own in turns] + [(1, "rejected", *own) for own in turns if own[2] != "0100"]
-    parts = format_preferences(frame(TURNS, records), SHORT)
-    sizes = parts.selectExpr("part", "prompt_turns", "size(chosen_mask) AS good", "size(rejected_mask) AS bad")
-    assert rows(sizes) == [(0, 1000, 0, 0), (1, 300, 700, 700), (2, 0, 500, 499)]
+    sizes = ("part", "prompt_turns", "size(chosen_mask) AS good", "size(rejected_mask) AS bad")
+    whole, parts = (format_preferences(frame(TURNS, records), SHORT, own).selectExpr(*sizes) for own in (None, 1000))
+    assert rows(whole) == [(0, 1300, 1200, 1199)]
+    assert rows(parts) == [(0, 1000, 0, 0), (1, 300, 700, 700), (2, 0, 500, 499)]
 
 
-@pytest.mark.parametrize("part_turns", [1000, 2])
+@pytest.mark.parametrize("part_turns", [None, 2])
 def test_all_parts_of_a_pair_are_usable_or_none(part_turns):
     ask, other, good, bad = ("user", "a"), ("user", "b"), ("assistant", "good"), ("assistant", "bad")
     pairs = [

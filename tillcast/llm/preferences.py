@@ -12,8 +12,6 @@ from tillcast.llm.rows import join_listing
 from tillcast.operators.ranking import running_total
 from tillcast.session import materialize
 
-PART_TURNS = 1_000
-
 _SIDES = ("chosen", "rejected")
 
 
@@ -36,7 +34,7 @@ class ChatTemplate:
 
 
 def format_preferences(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = None
 ) -> DataFrame:
     """Render each pair's longest common prefix of turns once, as its prompt, and the rest as two masked completions.
 
@@ -45,26 +43,26 @@ def format_preferences(
     and ``chosen_mask`` and ``rejected_mask``, which list the characters to train on as ``start`` (from 0) and ``end``
     (exclusive). ``usable`` says that both masks hold something, which is not so for equal or one-sided pairs.
 
-    A pair is one row with ``part`` 0, unless a side has more than ``part_turns`` turns. It then goes on in further rows
-    of so many turns each, so that no conversation must fit into one task. Their texts, joined in order, are the pair's.
-    ``usable`` is judged on the whole pair and is the same in all its parts.
+    A pair is one row with ``part`` 0, however long. Where a pair might not fit into a task, ask for ``part_turns``: one
+    with more turns on a side then goes on in further rows of so many turns each. Those are no examples by themselves;
+    their texts, joined in order, are the pair's, and ``usable`` is that of the whole pair.
 
     Turns are ordered by number, null last, then by role and text, and are equal if role and text are. A null role
     becomes ``unknown`` and a null text the empty one. Repeated rows count once, and rows without a pair or a valid side
-    are ignored. A space is put into marks of the template that occur inside a turn.
+    are ignored. A space is put into marks of the template that occur inside a turn. An empty table gives an empty one.
     """
     entries = turns.where(f"pair_id IS NOT NULL AND {one_of('side', _SIDES)}").selectExpr(
         "pair_id",
         "side",
         "struct(turn IS NULL, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS entry",
     )
-    sizes = aggregate(entries, ["pair_id AS row_key"], **{side: f"count_if(side = '{side}')" for side in _SIDES})
-    long_pairs = materialize(sizes.where(f"greatest(chosen, rejected) > {part_turns}").select("row_key"))
-    split = _compare_sides(derive(join_listing(entries, "pair_id", long_pairs, "left_anti"), part="0L"))
-    split = derive(split, usable=" AND ".join(f"{_last_trained(side, template)} > common" for side in _SIDES))
-    if not long_pairs.isEmpty():
-        long_entries = join_listing(entries, "pair_id", long_pairs, "left_semi")
-        split = split.unionByName(_compare_in_parts(long_entries, template, part_turns))
+    if part_turns is None:
+        split = _compare_whole(entries, template)
+    else:
+        sizes = aggregate(entries, ["pair_id AS row_key"], **{side: f"count_if(side = '{side}')" for side in _SIDES})
+        long_pairs = materialize(sizes.where(f"greatest(chosen, rejected) > {part_turns}").select("row_key"))
+        short, long = (join_listing(entries, "pair_id", long_pairs, how) for how in ("left_anti", "left_semi"))
+        split = _compare_whole(short, template).unionByName(_compare_in_parts(long, template, part_turns))
     rendered = derive_once(
         split,
         shared=_render("slice(chosen, 1, common)", template),
@@ -92,6 +90,11 @@ def _compare_sides(entries: DataFrame) -> DataFrame:
     return derive_once(aggregate(entries, ["pair_id", "part"], **sides), common=common)
 
 
+def _compare_whole(entries: DataFrame, template: ChatTemplate) -> DataFrame:
+    usable = " AND ".join(f"{_last_trained(side, template)} > common" for side in _SIDES)
+    return derive(_compare_sides(derive(entries, part="0L")), usable=usable)
+
+
 def _compare_in_parts(entries: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
     """``_compare_sides`` for conversations of any length, and whether each part's whole pair is ``usable``.
 
