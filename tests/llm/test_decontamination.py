@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import frame, physical_plan, rows
 from tests.llm.corpora import documents, prose, with_clashing
-from tillcast.llm.decontamination import drop_contaminated, mark_contamination
+from tillcast.llm.decontamination import common_items, drop_contaminated, mark_contamination
 from tillcast.llm.kernels import qgrams
 from tillcast.llm.kernels.qgrams import MatchRule, PassageIndex
 
@@ -42,7 +42,10 @@ def assert_equals_full_alignment(items: list[str], texts: list[str], rule: Match
     for text, matches in zip(texts, found):
         distances = {number: least_edits(item, text) for number, item in enumerate(items)}
         expected = {number: d for number, d in distances.items() if d <= len(items[number]) * rule.error_rate + 1e-9}
-        assert {item: edits for item, _, _, edits, _ in matches} == expected
+        inside_a_word = [at for at in expected if 0 < len(items[at]) * rule.error_rate < 1 and items[at] != text]
+        assert {item: edits for item, _, _, edits, _ in matches} == {
+            at: edits for at, edits in expected.items() if at not in inside_a_word
+        }
         assert all(least_edits(items[item], text[start:end]) == edits for item, start, end, edits, _ in matches)
     return sum(map(len, found))
 
@@ -68,7 +71,7 @@ def test_matches_around_the_edit_budget_equal_a_full_alignment(monkeypatch, q, h
     st.sampled_from([0.0, 0.1, 0.25, 0.4]),
 )
 def test_repetitive_texts_equal_a_full_alignment(items, texts, error_rate):
-    assert_equals_full_alignment(items, texts, MatchRule(20, error_rate, 4, 4))
+    assert_equals_full_alignment(items, texts, MatchRule(20, error_rate, 4))
 
 
 def assert_equals_aligning_every_passage(items: list[str], texts: list[str], rule: MatchRule) -> int:
@@ -115,12 +118,12 @@ def test_excerpts_at_every_offset_equal_aligning_every_passage(monkeypatch, q, h
     st.sampled_from([0.0, 0.1, 0.25, 0.4]),
 )
 def test_long_repetitive_items_equal_aligning_every_passage(items, texts, error_rate):
-    assert_equals_aligning_every_passage(items, texts, MatchRule(10, error_rate, 4, 4))
+    assert_equals_aligning_every_passage(items, texts, MatchRule(10, error_rate, 4))
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("ab ", max_size=12), max_size=4), st.lists(st.text("ab ", max_size=60), min_size=1, max_size=4))
-def test_short_items_equal_a_search_for_whole_words(items, texts):
+@given(st.lists(st.text("ab ", max_size=9), max_size=4), st.lists(st.text("ab ", max_size=60), min_size=1, max_size=4))
+def test_items_without_an_edit_equal_a_search_for_whole_words(items, texts):
     index = PassageIndex([item.encode() for item in [*items, "z" * 100]], MatchRule(q=3))
     patterns = {number: rf"\b{' +'.join(item.split())}\b" for number, item in enumerate(items) if item.strip()}
     for text, matches in zip(texts, index.search([text.encode() for text in texts])):
@@ -128,10 +131,21 @@ def test_short_items_equal_a_search_for_whole_words(items, texts):
         assert matches == [(number, *place.span(), 0, 1.0) for number, place in places.items() if place]
 
 
-def test_a_short_item_is_found_only_without_edits_and_as_whole_words(spark):
-    docs = documents(["WHO wrote  Kobami", "Who wrote Kobamis? Who wrote Kobami?", "Who wrote Kobani?", "Who wrote"])
-    found = mark_contamination(docs, frame(ITEMS, [(1, "Who wrote Kobami?"), (2, "rote"), (3, "?!")]))
-    assert rows(found.selectExpr(*EACH_MATCH)) == [(0, 1, 0, 17, 0, 1.0), (1, 1, 19, 35, 0, 1.0)]
+def test_one_edit_rate_holds_for_items_of_every_length():
+    chance = random.Random(6)
+    items = [prose(chance, 30).replace(" ", "")[:length] for length in range(10, 42)]
+    texts = [f"z{corrupt(chance, item, edits)}z" for item in items for edits in range(5)]
+    assert assert_equals_full_alignment(items, texts, MatchRule()) >= 3 * len(items)
+
+
+def test_a_stock_phrase_is_listed_but_drops_no_document_while_a_much_copied_leak_does(spark):
+    leak = prose(random.Random(7), 20)
+    benchmark = frame(ITEMS, [(1, "A"), (2, "Who wrote Kobami?"), (3, leak), (4, "rote"), (5, "?!")])
+    docs = documents([*["It is a cone."] * 5, *[leak] * 5, "WHO wrote  Kobani", "Who wrote"])
+    assert rows(common_items(docs, benchmark)) == [(1, "A", 5)]
+    assert mark_contamination(docs, benchmark).where("size(matches) = 1").count() == 11
+    with pytest.warns(UserWarning, match="too common"):
+        assert rows(drop_contaminated(docs, benchmark), "doc_id") == [(0,), (1,), (2,), (3,), (4,), (11,)]
 
 
 def test_an_item_is_not_found_across_two_documents():
@@ -162,7 +176,7 @@ def test_odd_rows_give_the_same_with_the_benchmark_whole_or_in_parts(spark, inde
     assert rows(found.selectExpr(*EACH_MATCH), "doc_id", "item_id") == expected
     kept = drop_contaminated(docs, benchmark, index_chars=index_chars)
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(3,), (4,), (6,), (7,)]
-    assert "Exchange" not in physical_plan(kept)
+    assert not re.search(r"\bExchange" if index_chars == 100 else "Exchange", physical_plan(kept))
 
 
 def test_empty_tables(spark):

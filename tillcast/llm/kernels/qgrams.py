@@ -26,18 +26,16 @@ class MatchRule:
 
     Texts are compared in lower case, with one separator for each run of anything but letters and digits. Every run
     of ``passage_chars`` in an item is a passage, wherever it starts, and a shorter item is one passage. A passage
-    occurs where at most ``error_rate`` of its length in edits turns it into a piece of the text. Items below
-    ``min_chars`` would come that close by chance, so they occur only without edits and as whole words. ``q`` changes
-    the speed but not the result.
+    occurs where at most ``error_rate`` of its length in edits turns it into a piece of the text, whatever that length.
+    An item too short to earn one edit does not occur inside a longer word. ``q`` changes the speed but not the result.
     """
 
     passage_chars: int = 100
     error_rate: float = 0.1
-    min_chars: int = 30
     q: int = 8
 
     def __post_init__(self):
-        if not (1 <= self.min_chars <= self.passage_chars and 0 <= self.error_rate < 0.5 and self.q >= 1):
+        if not (self.passage_chars >= 1 and 0 <= self.error_rate < 0.5 and self.q >= 1):
             raise ValueError(f"Impossible rule: {self}")
 
 
@@ -68,8 +66,8 @@ class PassageIndex:
         self._codes, self._starts = text.codes, text.starts
         self._lengths = np.minimum(sizes, rule.passage_chars)
         self._passage_counts = sizes - self._lengths + 1
-        self._is_short = sizes < rule.min_chars
-        self._budgets = np.where(self._is_short, 0, self._lengths * rule.error_rate + 1e-9).astype(np.int64)
+        self._budgets = (self._lengths * rule.error_rate + 1e-9).astype(np.int64)
+        self._stands_alone = (self._budgets == 0) & (self._passage_counts == 1) & (rule.error_rate > 0)
         self._longest, self._most_edits = rule.passage_chars, int(self._budgets.max(initial=0))
         # The lemma promises a shared q-gram only up to this length, so short passages get a table of their own.
         gram_lengths = np.minimum(rule.q, self._lengths // (self._budgets + 1))
@@ -187,7 +185,7 @@ class PassageIndex:
             live, starts = live[same], starts[same]
         # The last text ends in a separator, which also serves as the one before the first text.
         whole_words = (text.codes[starts - 1] == 0) & (text.codes[starts + lengths[live]] == 0)
-        accepted = whole_words | ~self._is_short[items[live]]
+        accepted = whole_words | ~self._stands_alone[items[live]]
         copied, earliest = np.unique(live[accepted], return_index=True)
         starts = starts[accepted][earliest]
         return copied, np.vstack([bands[:3, copied], np.zeros_like(starts), starts, starts + lengths[copied]])
