@@ -12,6 +12,8 @@ import pytest
 
 from tests.helpers import frame, physical_plan, rows
 from tests.llm.corpora import documents, prose, vocabulary, with_clashing
+from tillcast.llm import toxicity
+from tillcast.llm.kernels import crf
 from tillcast.llm.kernels.crf import Words, fit_tagger, forward_backward
 from tillcast.llm.model_files import load_toxicity_model, save_toxicity_model
 from tillcast.llm.toxicity import drop_toxic, score_toxicity, train_on_documents, train_on_spans
@@ -78,6 +80,31 @@ def test_document_labels_suffice_to_find_the_words_in_unseen_texts(model):
         assert marked.split() == re.findall("|".join(INSULTS), text)
 
 
+def test_scores_and_spans_equal_those_from_summing_over_all_taggings(model):
+    chance, tagger = random.Random(6), model.tagger
+    texts = [" ".join(chance.choices(vocabulary(chance, 6) + INSULTS, k=size)) for size in [*range(1, 11)] * 3]
+    for (_, score, spans), text in zip(rows(score_toxicity(documents(texts), model)), texts, strict=True):
+        words, places = Words([text.encode()]), [own.span() for own in re.finditer(r"\S+", text)]
+        emissions = tagger.bias + crf._emissions(words, tagger.weights[crf._slots(tagger.features, words)])
+        taggings = np.array(list(product([0, 1], repeat=len(places))))
+        weights = np.exp(taggings @ emissions + tagger.coupling * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+        marginals = weights @ taggings / weights.sum()
+        peaks = [*sorted(marginals, reverse=True), 0, 0][:3]
+        assert score == pytest.approx(1 / (1 + np.exp(-np.dot([1, *peaks], model.pooling))))
+        likely = re.finditer("1+", "".join(str(int(own >= 0.5)) for own in marginals))
+        assert [span[:2] for span in spans] == [(places[run.start()][0], places[run.end() - 1][1]) for run in likely]
+
+
+def test_a_fit_that_has_not_settled_says_so():
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        crf.minimize(lambda point: (np.exp(9 - point).sum(), -np.exp(9 - point)), 1, penalty=1e-3, most_steps=2)
+
+
+def test_the_training_sample_is_bounded_in_bytes(spark):
+    sample = documents(prose(random.Random(size), size) for size in range(100))
+    assert 4000 < sum(len(text.encode()) for _, text in rows(toxicity._within_bytes(sample, 5000))) <= 5000
+
+
 def test_a_saved_model_scores_the_same(spark, model, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_toxicity_model(spark, str(tmp_path))

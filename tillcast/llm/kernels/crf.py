@@ -6,6 +6,7 @@ that one number stands for the whole transition matrix, and a forward or backwar
 
 from __future__ import annotations
 
+import warnings
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -111,7 +112,7 @@ def forward_backward(emissions: np.ndarray, couplings: np.ndarray) -> tuple[np.n
     return joint / (joint + odds), both / (1 + before + backward + both), float(np.log1p(forward).sum())
 
 
-def minimize(loss: Callable, n_parameters: int, penalty: float, most_steps: int = 100) -> np.ndarray:
+def minimize(loss: Callable, n_parameters: int, penalty: float, most_steps: int = 1000) -> np.ndarray:
     """The minimum of a convex ``loss``, which gives its value and gradient, plus a ridge penalty, by L-BFGS."""
 
     def penalised(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -128,6 +129,8 @@ def minimize(loss: Callable, n_parameters: int, penalty: float, most_steps: int
             direction /= 2
         history.append((-direction, trial[1] - gradient))
         point, (value, gradient) = point - direction, trial
+    else:
+        warnings.warn(f"The fit had not settled after {most_steps} steps", RuntimeWarning, stacklevel=2)
     return point
 
 

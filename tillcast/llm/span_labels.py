@@ -21,8 +21,6 @@ from tillcast.llm.kernels.crf import Words
 from tillcast.llm.texts import chunks, lists_by_text, map_texts, utf8
 from tillcast.session import materialize
 
-MOST_CANDIDATES = 20_000
-
 _LEAST_USES = 3
 _CREDIT_LEFT_PER_WORD = 0.6
 _LEAST_GAIN = 0.2
@@ -31,8 +29,8 @@ _LEAST_GAIN = 0.2
 def find_cues(labelled: DataFrame) -> pd.Index:
     """The hashed cues that explain ``(text, toxic)``.
 
-    ``labelled`` is a stored sample of distinct texts with 0/1 labels. The ``MOST_CANDIDATES`` best-attested cues, and
-    their uses in its toxic texts, are gathered to choose from.
+    ``labelled`` is a stored sample of distinct texts with 0/1 labels. All well-attested cues, and their uses in its
+    toxic texts, are gathered to choose from, so the sample's bytes must be bounded.
     """
     toxic_share = labelled.selectExpr("avg(toxic)").first()[0] or 0.0
     uses = labelled.select(utf8().alias("text"), "toxic").mapInArrow(_count_uses, "cue bigint, toxic double, n double")
@@ -44,9 +42,8 @@ def find_cues(labelled: DataFrame) -> pd.Index:
     candidates = (
         derive(counted, precision="toxic / (n + 1)")
         .where(f"precision >= {(1 + toxic_share) / 2} AND {surprise} > ln({counted.count() + 1})")
-        .orderBy(F.desc("toxic"), "cue")
-        .limit(MOST_CANDIDATES)
         .toArrow()
+        .sort_by([("toxic", "descending"), ("cue", "ascending")])
     )
     cues = pd.Index(candidates["cue"].to_numpy().view(np.uint64))
     found = map_texts(partial(_find_uses, cues=cues), "array<struct<word: bigint, cue_no: bigint>>")

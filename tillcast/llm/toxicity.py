@@ -25,6 +25,7 @@ from tillcast.session import materialize
 
 THRESHOLD = 0.5
 MAX_DOCUMENTS = 20_000
+MAX_BYTES = 100_000_000
 MAX_PASSAGES = 8_000
 
 _PASSAGE_WORDS = 16
@@ -59,7 +60,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span has character offsets ``start`` (from 0) and ``end`` (exclusive), and its likeliest word's ``probability``.
     A null, empty or wordless text has no spans and the score of a text without evidence. Ids are only passed through,
-    repeated rows stay, and other columns are ignored.
+    repeated rows stay, other columns are ignored, and an empty table gives an empty one.
     """
     assessed = docs.select("doc_id", _assessment(model).alias("assessment"))
     return assessed.select("doc_id", "assessment.score", "assessment.spans")
@@ -81,17 +82,22 @@ def train_on_spans(annotated: DataFrame, max_passages: int = MAX_PASSAGES) -> To
 
 
 def train_on_documents(
-    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS, max_passages: int = MAX_PASSAGES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_DOCUMENTS,
+    max_passages: int = MAX_PASSAGES,
+    max_bytes: int = MAX_BYTES,
 ) -> ToxicityModel:
-    """Fit a model to ``labels`` (``doc_id``, ``toxic``) of whole documents, at most ``max_documents`` picked by hash.
+    """Fit a model to ``labels`` (``doc_id``, ``toxic``) of whole documents.
 
+    They are picked by hash: at most ``max_documents``, with at most ``max_bytes`` of text between them.
     Word labels are derived from them, the field is fitted to those, and the score is calibrated on the documents.
     Labels other than 0 and 1 are ignored, as are null ids and texts. Copies count once, and as toxic if any one is.
     """
     known = aggregate(labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL"), ["doc_id"], toxic="int(max(toxic))")
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
-    sample = materialize(aggregate(texts, ["text"], toxic="max(toxic)"))
+    sample = _within_bytes(materialize(aggregate(texts, ["text"], toxic="max(toxic)")), max_bytes)
     tag = partial(tag_by_cues, cues=find_cues(sample))
     model = _fit(sample.select(utf8().alias("text"), "toxic"), tag, max_passages)
     scored = sample.select(_assessment(model)["peaks"].alias("peaks"), "toxic").collect()
@@ -99,6 +105,13 @@ def train_on_documents(
     return replace(model, pooling=_calibrate(rows[:, :-1], rows[:, -1], np.array(model.pooling)))
 
 
+def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The texts with the lowest hashes that fit. The sample's rows are bounded, so their sizes can be gathered."""
+    sizes = sample.selectExpr("xxhash64(text) AS hash", "octet_length(text) AS size").toArrow().sort_by("hash")
+    n_fitting = np.searchsorted(sizes["size"].to_numpy().cumsum(dtype=np.int64), max_bytes, "right")
+    return sample if n_fitting == len(sizes) else sample.where(F.xxhash64("text") < sizes["hash"][n_fitting].as_py())
+
+
 def _assessment(model: ToxicityModel) -> Column:
     return map_texts(model, _RESULT)
 
