@@ -68,6 +68,13 @@ def test_sources_reach_their_targets_with_whole_documents_in_even_shards(docs):
     assert (mix.source != mix.source.shift()).sum() > 300
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_several_small_documents_close_the_gap_that_a_huge_one_leaves(spark, seed):
+    docs = frame(DOCS, [(number, "a", "w " * size) for number, size in enumerate([*[1000] * 9, *[100] * 10])])
+    taken = plan_mix(docs, {"a": 1}, Recipe(share=0.04, seed=seed)).by_document().where("taken > 0")
+    assert rows(taken, "taken") == [(100,)] * 4
+
+
 def test_another_seed_gives_another_mix(docs):
     assert rows(plan_mix(docs, WEIGHTS).by_document()) != rows(plan_mix(docs, WEIGHTS, Recipe(seed=1)).by_document())
 

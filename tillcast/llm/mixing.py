@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.sql import aggregate, derive, over
 from tillcast.llm.kernels.feistel import Permutation
 from tillcast.llm.rows import drop_repeats, join_listing
+from tillcast.operators.cleaning import union_tables
 from tillcast.operators.ranking import running_total
 from tillcast.session import materialize
 
@@ -35,6 +36,7 @@ _WORD_COUNT = r"coalesce(bigint(regexp_count(text, r'[^\x20\x09-\x0D]+')), 0)"
 _ROW_KEY = "struct(doc_id, xxhash64(source IS NULL, source, text) AS text_hash)"
 # NumPy draws hypergeometric numbers from fewer than a billion items.
 _MOST_BLOCKS = 900_000_000
+_CLOSING_DOCUMENTS, _NEAR_ENOUGH = 16, 0.01
 
 
 @dataclass(frozen=True)
@@ -206,14 +208,26 @@ def _copies(listing: DataFrame) -> DataFrame:
     """One row for each copy taken, with its ``epoch`` and its ``offset`` in words in the source's stream.
 
     The last, partial epoch takes documents for as long as they fit. Of those left over, the one whose size is nearest
-    to the remaining gap closes the stream, provided that this brings it nearer to the target.
+    to the remaining gap closes the stream, provided that this brings it nearer to the target. While a gap of over 1% of
+    the target remains, up to 15 more follow in the same way.
     """
     docs = derive(listing.where("size > 0"), epochs="int(floor(target / source_size))")
     docs = derive(docs, room="target - epochs * source_size")
     fitting = docs.selectExpr("*", "posexplode(array_repeat(start, epochs + int(start + size <= room))) AS (epoch, at)")
     left_over = docs.where("start + size > room")
-    filled = aggregate(left_over, ["source_no"], at="min(start)")
-    helpful = left_over.join(F.broadcast(filled), "source_no").where("size < 2 * (room - at)")
+    return derive(union_tables([fitting, *_closing(left_over)]), offset="epoch * source_size + at")
+
+
+def _closing(left_over: DataFrame) -> Iterator[DataFrame]:
+    """The closing documents, one per source at a time. Only a source of few or very uneven ones needs a second."""
+    gaps = derive(aggregate(left_over, ["source_no"], at="min(start)"), used="array()::array<bigint>")
     nearest = "min_by(struct(*, epochs AS epoch), struct(abs(at + size - room), start))"
-    closing = aggregate(helpful, ["source_no"], nearest=nearest).select("nearest.*")
-    return derive(fitting.unionByName(closing), offset="epoch * source_size + at")
+    for _ in range(_CLOSING_DOCUMENTS):
+        unused = left_over.join(F.broadcast(gaps), "source_no").where("NOT array_contains(used, start)")
+        helpful = unused.where("size < 2 * (room - at)")
+        closing = materialize(aggregate(helpful, ["source_no"], nearest=nearest).select("nearest.*"))
+        yield closing.drop("used")
+        still_open = closing.where(f"room - at - size > {_NEAR_ENOUGH} * target")
+        if still_open.isEmpty():
+            return
+        gaps = still_open.selectExpr("source_no", "at + size AS at", "array_append(used, start) AS used")
