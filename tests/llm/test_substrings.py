@@ -12,7 +12,7 @@ import pytest
 
 from tests.helpers import physical_plan, rows
 from tests.llm.corpora import documents, prose, with_clashing
-from tillcast.llm.kernels.count_min import CountMin, merged_counts
+from tillcast.llm.kernels.count_min import CountMin, merged_totals
 from tillcast.llm.substrings import Prefilter, remove_repeated_passages, suspected_windows
 
 
@@ -76,7 +76,7 @@ def test_merged_partition_sketches_estimate_like_one_dense_sketch():
     sketches = [count_min.sketch(own) for own in items]
     listed = pa.concat_tables(own.append_column("owner", pa.repeat(at, len(own))) for at, own in enumerate(sketches))
     shards = [listed.filter(pc.field("shard") == shard) for shard in range(3)]
-    merged = pa.concat_tables(own.drop("counts").append_column("counts", merged_counts(own)) for own in shards)
+    merged = pa.concat_tables(own.append_column("totals", merged_totals(own)) for own in shards)
     for at, own in enumerate(items):
         estimates = count_min.estimates(own, merged.filter(pc.field("owner") == at))
         np.testing.assert_array_equal(estimates, dense[count_min._counters(own)].min(axis=0).clip(max=2))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillcast.llm.kernels.characters import scramble
+from tillcast.llm.kernels.characters import ranges, scramble
 
 REPEATED = 2
 
@@ -40,10 +40,12 @@ class CountMin:
         """Each item's least counter, given the ``merged`` rows of these same items' sketch. It is never too low."""
         counters = self._counters(hashes).ravel()
         order = np.argsort(counters)
-        counters.sort()
-        listed_at = np.cumsum(np.diff(counters, prepend=counters[:1]) > 0)
+        counters = counters[order]
+        is_new = np.diff(counters, prepend=-1) > 0
+        sizes = np.unique(counters[is_new] // _SHARD_COUNTERS, return_counts=True)[1]
+        totals = 1 + np.unpackbits(_joined(merged.sort_by("shard")["totals"]))[_bit_places(sizes)]
         values = np.empty(len(counters), np.uint8)
-        values[order] = _joined(merged.sort_by("shard")["counts"])[listed_at]
+        values[order] = totals[np.cumsum(is_new) - 1]
         return values.reshape(self.depth, -1).min(axis=0)
 
     def _counters(self, hashes: np.ndarray) -> np.ndarray:
@@ -51,13 +53,21 @@ class CountMin:
         return np.stack([column.view(np.int64) + row * self.width for row, column in enumerate(columns)])
 
 
-def merged_counts(shard: pa.Table) -> pa.Array:
-    """Add up all partitions' rows for one shard, and give each row the totals in place of its own ``counts``."""
+def merged_totals(shard: pa.Table) -> pa.Array:
+    """Add up all partitions' rows for one shard, and give each row its counters' totals: 1 or 2, in one bit."""
     low, middle, high = _joined(shard["addresses"]).reshape(-1, _ADDRESS_BYTES).T.astype(np.intp)
-    addresses = low | middle << 8 | high << 16
+    addresses, sizes = low | middle << 8 | high << 16, pc.binary_length(shard["counts"]).to_numpy()
     totals = np.zeros(addresses.max() + 1, np.uint32)
     np.add.at(totals, addresses, _joined(shard["counts"]).astype(np.uint32))
-    return _cut(totals[addresses].clip(max=REPEATED), pc.binary_length(shard["counts"]).to_numpy())
+    bits = np.zeros(sizes.sum() + 8 * len(sizes), bool)
+    bits[_bit_places(sizes)] = totals[addresses] >= REPEATED
+    return _cut(np.packbits(bits), (sizes + 7) // 8)
+
+
+def _bit_places(sizes: np.ndarray) -> np.ndarray:
+    """Where the bits of rows of these sizes lie, if each row begins a new byte."""
+    padded = (sizes + 7) // 8 * 8
+    return ranges(np.cumsum(padded) - padded, sizes)
 
 
 def _cut(values: np.ndarray, sizes: np.ndarray) -> pa.Array:

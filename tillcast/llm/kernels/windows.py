@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import pairwise
 
@@ -33,12 +34,16 @@ class Windows:
         """A quick 64-bit hash of every window. Different windows may share one."""
         return SubstringHashes(self._spaced)(self._places[self.all], self._places[self.all + self._size])
 
-    def digests(self, windows: np.ndarray) -> np.ndarray:
-        """The 128-bit BLAKE2 digest of the given windows' words, as two columns of whole numbers."""
-        spaced = self._spaced.tobytes()
-        spans = zip(self._places[windows].data, self._places[windows + self._size].data)
-        digests = (blake2b(spaced[start:end], digest_size=16).digest() for start, end in spans)
-        return np.fromiter(digests, "S16", len(windows)).view("<i8").reshape(-1, 2)
+    def digests(self) -> np.ndarray:
+        """The 128-bit BLAKE2 digest of every window's words, as two columns of whole numbers."""
+        digests = (blake2b(words, digest_size=16).digest() for words in self._words(self.all, self.all))
+        return np.fromiter(digests, "S16", len(self.all)).view("<i8").reshape(-1, 2)
+
+    def passages(self, windows: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The first window and the words of each unbroken run among the given windows."""
+        apart = np.diff(windows + self.locate(windows)[0], prepend=-2, append=-2) != 1
+        firsts = windows[apart[:-1]]
+        return firsts, pa.array(self._words(firsts, windows[apart[1:]]), pa.binary())
 
     def locate(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text in which each of the windows lies, and the number of its first word there."""
@@ -68,3 +73,7 @@ class Windows:
             "n_removed": np.bincount(owners, ends - starts, n_texts).astype(np.int64),
             "removed": lists_by_text(owners, n_texts, start=starts - shifted[owners], end=ends - shifted[owners]),
         }
+
+    def _words(self, firsts: np.ndarray, lasts: np.ndarray) -> Iterator[bytes]:
+        spaced, spans = self._spaced.tobytes(), zip(self._places[firsts].data, self._places[lasts + self._size].data)
+        return (spaced[start:end] for start, end in spans)

@@ -10,6 +10,7 @@ one and the same shuffle of the texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -19,14 +20,17 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 from tillcast.functions.sql import aggregate, derive, quoted
-from tillcast.llm.kernels.count_min import REPEATED, CountMin, merged_counts
+from tillcast.llm.kernels.count_min import REPEATED, CountMin, merged_totals
 from tillcast.llm.kernels.windows import Windows
+from tillcast.llm.texts import chunks
 from tillcast.operators.cleaning import union_tables
 
 WINDOW_WORDS = 20
 
 _ADDED = {"n_words": "bigint", "n_removed": "bigint", "removed": "array<struct<start: bigint, end: bigint>>"}
 _HASH_BITS = 62
+# A window's ``spot`` is its block times this, plus its number in the block.
+_BLOCK_SPOTS = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -60,9 +64,7 @@ def remove_repeated_passages(
     """
     passes = _Passes.over(docs, window_words, prefilter)
     merged = passes.merged_sketches()
-    # Only first occurrences travel back, so a passage with any number of copies is one row after the partial aggregate.
-    firsts = aggregate(passes.suspects(merged), ["high", "low"], first="min(struct(doc_id, block, window))")
-    cut = passes.cut(union_tables([merged, firsts.select("first.block", "first.window")]))
+    cut = passes.cut(union_tables([merged, _first_occurrences(passes.suspects(merged), window_words)]))
     kept = {name: f"row.{quoted(name)}" for name in docs.columns if name.lower() not in _ADDED}
     kept["text"] = "if(row.text, string(content), NULL)"
     return cut.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in kept.items()), *_ADDED)
@@ -73,7 +75,29 @@ def suspected_windows(
 ) -> DataFrame:
     """``(doc_id, start)`` of the windows that pass the prefilter: all repeated ones, and the false alarms."""
     passes = _Passes.over(docs, window_words, prefilter)
-    return passes.suspects(passes.merged_sketches()).select("doc_id", "start")
+    last = f"start + octet_length(words) - octet_length(replace(string(words), ' ')) - {window_words}"
+    return passes.suspects(passes.merged_sketches()).selectExpr("doc_id", f"explode(sequence(start, {last})) AS start")
+
+
+def _first_occurrences(suspects: DataFrame, window_words: int) -> DataFrame:
+    """``(block, window)`` of the earliest among each group of equal suspected windows.
+
+    Of equal passages only the earliest can hold such a window, so those are grouped before they are cut into windows.
+    Both steps are partial aggregates, which leave one row per task of anything that has very many copies.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for passages in (batch[rows] for batch in batches for rows in chunks(batch["words"])):
+            windows = Windows(passages["words"].to_pylist(), window_words)
+            (high, low), (owners, starts) = windows.digests().T, windows.locate(windows.all)
+            spots = passages["spot"].to_numpy()[owners] + starts
+            yield pa.record_batch({"doc_id": passages["doc_id"].take(owners), "spot": spots, "high": high, "low": low})
+
+    earliest = "min(struct(doc_id, spot))"
+    schema = StructType([suspects.schema["doc_id"], *StructType.fromDDL("spot bigint, high bigint, low bigint")])
+    windows = aggregate(suspects, ["words"], first=earliest).select("first.*", "words").mapInArrow(digest, schema)
+    firsts = aggregate(windows, ["high", "low"], first=earliest)
+    return firsts.selectExpr(f"first.spot div {_BLOCK_SPOTS} AS block", f"first.spot % {_BLOCK_SPOTS} AS window")
 
 
 @dataclass(frozen=True)
@@ -89,10 +113,9 @@ class _Block:
 
     def suspects(self, rows: pa.Table, merged: pa.Table) -> pa.Table:
         rows, windows = self._read(rows)
-        suspects = self._estimated_repeated(windows, merged)
-        (high, low), (owners, starts) = windows.digests(suspects).T, windows.locate(suspects)
-        places = {name: rows[name].take(owners) for name in ("doc_id", "block")}
-        return pa.table({**places, "window": suspects, "start": starts, "high": high, "low": low})
+        firsts, words = windows.passages(self._estimated_repeated(windows, merged))
+        (owners, starts), spots = windows.locate(firsts), rows["block"][0].as_py() * _BLOCK_SPOTS + firsts
+        return pa.table({"doc_id": rows["doc_id"].take(owners), "spot": spots, "start": starts, "words": words})
 
     def cut(self, rows: pa.Table, findings: pa.Table) -> pa.Table:
         rows, windows = self._read(rows)
@@ -136,20 +159,20 @@ class _Passes:
         return cls(blocks, n_blocks, _Block(window_words, count_min))
 
     def merged_sketches(self) -> DataFrame:
-        """``(block, shard, counts)``: the corpus-wide totals of the counters that each block has raised."""
+        """``(block, shard, totals)``: the corpus-wide totals of the counters that each block has raised."""
         task = self.task
 
         def merge(shard: pa.Table) -> pa.Table:
-            return shard.select(["block", "shard"]).append_column("counts", merged_counts(shard))
+            return shard.select(["block", "shard"]).append_column("totals", merged_totals(shard))
 
         schema = "shard bigint, addresses binary, counts binary, block bigint"
         sketches = self._grouped(self.rows).applyInArrow(lambda rows: task.sketch(rows), schema)
-        return self._grouped(sketches, "shard").applyInArrow(merge, "block bigint, shard bigint, counts binary")
+        return self._grouped(sketches, "shard").applyInArrow(merge, "block bigint, shard bigint, totals binary")
 
     def suspects(self, merged: DataFrame) -> DataFrame:
-        """The place and the digest (``high``, ``low``) of every window that is estimated to be repeated."""
+        """The ``words`` of every run of windows that are estimated to be repeated, and where it starts."""
         task = self.task
-        schema = self._schema("doc_id", dict.fromkeys(["block", "window", "start", "high", "low"], "bigint"))
+        schema = self._schema("doc_id", {"spot": "bigint", "start": "bigint", "words": "binary"})
         both = self._grouped(self.rows).cogroup(self._grouped(merged))
         return both.applyInArrow(lambda rows, own: task.suspects(rows, own), schema)
 
