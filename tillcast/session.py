@@ -62,12 +62,16 @@ def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataF
 
     Adaptive execution sizes tasks by bytes and would merge such input into a few of them; an explicit count stops it.
     """
-    spark = df.sparkSession
+    return df.repartition(task_count(df.sparkSession, tasks_per_core), *map(F.expr, keys))
+
+
+def task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
+    """How many tasks it takes to keep the cluster busy."""
     tasks = tasks_per_core * spark.sparkContext.defaultParallelism
     if not _is_single_machine(spark):
         # Under dynamic allocation most executors may be yet to come.
         tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *map(F.expr, keys))
+    return tasks
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
