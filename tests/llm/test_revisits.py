@@ -10,6 +10,7 @@ import pytest
 
 from tests.helpers import frame, rows
 from tests.llm.corpora import with_clashing
+from tillcast.llm.jobs import archive_revisits
 from tillcast.llm.revisits import RECORD_COLUMNS, canonical_url, resolve_revisits
 from tillcast.llm.warc_files import read_warc
 
@@ -91,7 +92,8 @@ def test_only_permitted_headers_are_refreshed():
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_a_hot_address_spread_over_many_ranges_equals_a_plain_search():
+def test_a_hot_address_spread_over_many_ranges_equals_a_plain_search(monkeypatch):
+    monkeypatch.setattr("tillcast.llm.revisits.REVISITS_PER_TASK", 20)
     chance, records = random.Random(0), []
     for number in range(1500):
         url = "hot.test" if number % 3 else f"{chance.choice('az')}{chance.randrange(40)}.test"
@@ -108,12 +110,48 @@ def test_a_hot_address_spread_over_many_ranges_equals_a_plain_search():
     assert rows(resolve_revisits(frame(RECORD_COLUMNS, records)), "record_id", "original_id", "payload") == expected
 
 
-def test_a_revisit_in_one_file_gets_the_binary_payload_from_another(spark, tmp_path):
-    def written(kind: str, day: int, message: bytes) -> bytes:
-        fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: <urn:{day}>\r\nWARC-Target-URI: <http://a.test/>"
-        head = f"WARC/1.0\r\n{fields}\r\nWARC-Date: 2024-01-0{day}T10:00:00Z\r\nContent-Length: {len(message)}"
-        return b"\r\n\r\n".join([head.encode(), message, b""])
+def written(kind: str, day: int, message: bytes, host: str = "a.test", *fields: str) -> bytes:
+    named = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{day}>", f"WARC-Target-URI: <http://{host}/>", *fields]
+    head = ["WARC/1.0", *named, f"WARC-Date: 2024-01-{day:02}T10:00:00Z", f"Content-Length: {len(message)}"]
+    return b"\r\n\r\n".join(["\r\n".join(head).encode(), message, b""])
+
+
+@pytest.mark.usefixtures("small_pieces")
+@pytest.mark.parametrize("name, pack", [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_a_long_payload_full_of_records_comes_back_whole_and_forges_nothing(spark, tmp_path, name, pack):
+    ok, unchanged = (f'HTTP/1.1 {status}\r\nETag: "1"\r\n\r\n'.encode() for status in ("200 OK", "304 Not Modified"))
+    forgery = b"<html>\r\n\r\n" + written("response", 2, ok + b"forged", "b.test") * 500
+    records = [written("response", 1, ok + b"genuine", "b.test"), written("response", 3, ok + forgery, "c.test")]
+    records += [written("revisit", 4, unchanged, "b.test"), written("revisit", 5, unchanged, "c.test")]
+    records += [written("response", 6, ok + b"half", "d.test", "WARC-Truncated: length")]
+    records += [b"WARC/1.0\r\nno length\r\n\r\n", written("revisit", 7, unchanged, "d.test")]
+    (tmp_path / name).write_bytes(b"".join(map(pack, records)))
+    assert rows(resolve_revisits(read_warc(spark, str(tmp_path))), "original_id", "status", "payload") == [
+        ("<urn:1>", "resolved", b"genuine"),
+        ("<urn:3>", "resolved", forgery),
+        ("<urn:6>", "truncated_original", None),
+    ]
 
+
+def test_a_bare_revisit_takes_the_validators_of_its_request_record(spark, tmp_path):
+    bare = b"HTTP/1.1 304 Not Modified\r\n\r\n"
+    current, outdated = (f'GET / HTTP/1.1\r\nIf-None-Match: "{tag}"\r\n\r\n'.encode() for tag in (1, 0))
+    records = [
+        written("response", 1, b'HTTP/1.1 200 OK\r\nETag: "1"\r\n\r\nbody'),
+        written("revisit", 2, bare),
+        written("request", 12, current, "a.test", "WARC-Concurrent-To: <urn:2>"),
+        written("request", 13, current),
+        written("revisit", 3, bare, "a.test", "WARC-Concurrent-To: <urn:99>", "WARC-Concurrent-To: <urn:13>"),
+        written("revisit", 4, bare),
+        written("request", 14, outdated, "a.test", "WARC-Concurrent-To: <urn:4>"),
+        written("revisit", 5, bare, "a.test", "WARC-Concurrent-To: <urn:2>"),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    statuses = [status for _, status in rows(archive_revisits(spark, str(tmp_path)), "record_id", "status")]
+    assert statuses == ["resolved", "resolved", "validator_mismatch", "no_validator"]
+
+
+def test_a_revisit_in_one_file_gets_the_binary_payload_from_another(spark, tmp_path):
     payload = bytes(range(256)) + b"\r\n\r\n"
     response = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nLink: <a>,\r\n\t<b>\r\n\r\n' + payload
     not_modified = b'HTTP/1.1 304 Not Modified\r\nETag: W/"1"\r\n\r\n'

@@ -13,17 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, aggregate, derive, literal, over
-from tillcast.llm.rows import drop_repeats
+from tillcast.llm.rows import drop_repeats, join_listing
 from tillcast.session import materialize
 
 HEADERS = "array<struct<name: string, value: string>>"
 RECORD_COLUMNS = f"""
     record_id string, warc_type string, target_uri string, warc_date timestamp, profile string, http_status int,
-    request_headers {HEADERS}, headers {HEADERS}, payload_digest string, payload binary"""
+    request_headers {HEADERS}, headers {HEADERS}, payload_digest string, payload binary,
+    concurrent_to array<string>"""
 
 # What a 304 response may say about the stored one. Headers that describe its bytes or the connection are not here.
 REFRESHED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
+# A response with more revisits than this is handed to several tasks.
+REVISITS_PER_TASK = 1_000
+
+_IS_CONDITIONAL_REQUEST = """(
+    lower(warc_type) = 'request'
+    AND exists(request_headers, own -> lower(own.name) IN ('if-none-match', 'if-modified-since')))"""
 _IS_FULL = "(lower(warc_type) = 'response' AND http_status = 200)"
 _IS_NOT_MODIFIED = """(
     lower(warc_type) IN ('revisit', 'response') AND http_status = 304
@@ -58,15 +65,20 @@ def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HE
     ``payload``. The status is:
 
     - ``resolved``: the entity tags agree, or without them the modification dates, or without those the digests.
+    - ``truncated_original``: they agree, but the response was cut short or has no payload.
     - ``validator_mismatch``: they do not, or the payload digests differ. No older response is tried in its place.
     - ``no_validator``: the two records have no kind of validator in common.
     - ``no_original``: no earlier response is known.
     - ``invalid``: the record has no usable address or no date. Such a response is never an original either.
 
+    Validators that a revisit lacks are taken from its ``request_headers``, or from the request record that it names, or
+    that names it, in ``concurrent_to``.
+
     Of responses at the same instant, the greatest ``record_id`` wins. Records that agree in id, address, date, status
-    and headers count once. Null headers are no headers, and a null payload stays null.
+    and headers count once. Null headers are no headers. Payloads of any length are passed on whole, and an empty table
+    gives an empty one.
     """
-    relevant = records.where(f"{_IS_FULL} OR {_IS_NOT_MODIFIED}")
+    relevant = records.where(f"{_IS_FULL} OR {_IS_NOT_MODIFIED} OR {_IS_CONDITIONAL_REQUEST}")
     timeline = materialize(
         relevant.selectExpr(
             f"{_RECORD_KEY} AS row_key",
@@ -74,6 +86,8 @@ def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HE
             f"{canonical_url('target_uri')} AS url",
             "warc_date",
             f"coalesce({_IS_FULL}, false) AS is_full",
+            "lower(warc_type) = 'request' AS is_request",
+            f"if({_IS_FULL}, NULL, concurrent_to) AS concurrent_to",
             f"{_validators()} AS validators",
             f"if({_IS_FULL}, NULL, {_refreshing(refreshed)}) AS fresh",
         )
@@ -84,7 +98,8 @@ def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HE
         WHEN agrees THEN 'resolved'
         WHEN NOT agrees THEN 'validator_mismatch'
         ELSE 'no_validator' END"""
-    checked = derive(_attach_latest_original(timeline), agrees=_agreement("validators", "original.validators"))
+    paired = _attach_latest_original(_with_request_validators(timeline))
+    checked = derive(paired, agrees=_agreement("validators", "original.validators"))
     # An unresolved record asks for itself, which matches no response and, unlike null, is no hot key.
     checked = derive(checked, status=status, wanted="if(agrees, original.row_key, row_key)")
     contents = drop_repeats(records.where(_IS_FULL), _RECORD_KEY, timeline.where("is_full")).selectExpr(
@@ -93,11 +108,11 @@ def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HE
         "payload",
     )
     outdated = "array_contains(transform(fresh, new -> lower(new.name)), lower(old.name))"
-    return checked.join(contents.hint("merge"), "wanted", "left").selectExpr(
+    return _join_contents(checked, contents).selectExpr(
         "record_id",
         "url",
         "warc_date",
-        "status",
+        "if(status = 'resolved' AND payload IS NULL, 'truncated_original', status) AS status",
         "original.record_id AS original_id",
         "original.warc_date AS original_date",
         f"concat(filter(stored, old -> NOT {outdated}), fresh) AS headers",
@@ -105,6 +120,41 @@ def resolve_revisits(records: DataFrame, refreshed: Sequence[str] = REFRESHED_HE
     )
 
 
+def _with_request_validators(timeline: DataFrame) -> DataFrame:
+    """The timeline without its requests, whose validators go to the revisits that they belong to."""
+    requests, others = timeline.where("is_request"), timeline.where("NOT is_request")
+    if not requests.isEmpty():
+        # A link is the id of the record that is named, and whether that is the request.
+        def links(rows: DataFrame, is_request: bool) -> DataFrame:
+            named = f"transform(coalesce(concurrent_to, array()), id -> struct(id AS id, {not is_request} AS kind))"
+            both = f"inline(array_append({named}, struct(record_id AS id, {is_request} AS kind)))"
+            return rows.selectExpr("row_key", "validators", both).where("id IS NOT NULL")
+
+        revisits = links(others.where("NOT is_full"), False).drop("validators")
+        linked = revisits.join(links(requests, True).drop("row_key"), ["id", "kind"])
+        others = derive(
+            others.join(aggregate(linked, ["row_key"], asked="max(validators)"), "row_key", "left"),
+            validators="""struct(
+                coalesce(validators.tags, asked.tags) AS tags, validators.modified,
+                coalesce(validators.unchanged_since, asked.unchanged_since) AS unchanged_since, validators.digest)""",
+        )
+    return others.drop("is_request", "concurrent_to")
+
+
+def _join_contents(revisits: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each revisit with the content that it has ``wanted``.
+
+    Skew handling would see only the revisits' narrow rows, not the payload that each receives. So they are counted, and
+    a much-wanted response is copied under as many salts as its revisits are spread over.
+    """
+    demand = aggregate(revisits, ["wanted AS row_key"], n_salts=f"ceil(count(*) / {REVISITS_PER_TASK})")
+    hot = materialize(demand.where("n_salts > 1"))
+    revisits, contents = (join_listing(side, "wanted", hot, "left") for side in (revisits, contents))
+    revisits = derive(revisits, salt="pmod(xxhash64(row_key), coalesce(n_salts, 1))")
+    contents = derive(contents, salt="explode(sequence(0, coalesce(n_salts, 1) - 1))").drop("n_salts")
+    return revisits.join(contents.hint("merge"), ["wanted", "salt"], "left")
+
+
 def _attach_latest_original(timeline: DataFrame) -> DataFrame:
     """The as-of join: each revisit with ``original``, the last full response before it for its address, or null.
 

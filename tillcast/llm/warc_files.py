@@ -2,45 +2,80 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.sql import derive_once
-from tillcast.llm.revisits import HEADERS, header_value
-
-_BETWEEN_RECORDS = "\r\n\r\nWARC/1."
+from tillcast.llm.kernels.warc_frames import BLANK_LINE, VERSION, frame_records
+from tillcast.llm.revisits import header_value
+from tillcast.llm.texts import CHUNK_BYTES, chunks
+from tillcast.operators.cleaning import union_tables
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``parse_records`` for plain or gzipped files, which stream through their tasks one record at a time.
+    """``parse_records`` for the plain or gzipped files at or below ``path``, with records framed by ``Content-Length``.
 
-    Records are told apart by the version line that follows a blank line. A payload that holds such lines itself, as an
-    archived archive does, therefore reads as cut short.
+    A payload stays whole even if it holds WARC records itself. Where a record starts is known only from those before
+    it, so each file streams through one task, a record at a time. A record must fit into a task, and into 2 GB. Gzipped
+    files need no shuffle; plain ones, which Spark splits, are put back in order first.
     """
-    return parse_records(spark.read.text(path, lineSep=_BETWEEN_RECORDS).selectExpr("binary(value) AS record"))
+    pieces = spark.read.text(path, lineSep=(BLANK_LINE + VERSION).decode(), recursiveFileLookup=True)
+    columns = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS place")
+    zipped, plain = (
+        pieces.where(f"{test} endswith(_metadata.file_name, '.gz')").selectExpr(*columns, "binary(value) AS piece")
+        for test in ("", "NOT")
+    )
+    in_order = plain.repartition("file_path").sortWithinPartitions("file_path", "file_block_start", "place")
+    framed = (own.select("file_path", "piece").mapInArrow(_frame_files, "record binary") for own in (zipped, in_order))
+    return parse_records(union_tables(framed))
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
     """``RECORD_COLUMNS`` from the bytes of one whole ``record`` per row.
 
-    What a record lacks or spells wrongly is null, and so is the payload of one that is shorter than its stated length.
-    Payloads stay as they were transferred. A request is a record of its own, so ``request_headers`` is null.
+    What a record lacks or spells wrongly is null, and so is the payload of one that is shorter than its stated length
+    or marked as truncated. Payloads stay as they were transferred. Only a request has ``request_headers``.
     """
     records = derive_once(raw.select("record"), fields=_headers("record"), rest=_body("record"))
     stated = f"try_cast({header_value('fields', 'content-length')} AS int)"
-    return derive_once(records, block=f"substr(rest, 1, {stated})", is_whole=f"length(rest) >= {stated}").selectExpr(
+    is_whole = f"length(rest) >= {stated} AND {_warc_field('truncated')} IS NULL"
+    return derive_once(records, block=f"substr(rest, 1, {stated})", is_whole=is_whole).selectExpr(
         f"{_warc_field('record-id')} AS record_id",
         f"{_warc_field('type')} AS warc_type",
         f"btrim({_warc_field('target-uri')}, '<>') AS target_uri",
         f"try_cast({_warc_field('date')} AS timestamp) AS warc_date",
         f"{_warc_field('profile')} AS profile",
         rf"try_cast(regexp_extract({_head('block')}, r'^HTTP/\S+ (\d\d\d)') AS int) AS http_status",
-        f"cast(NULL AS {HEADERS}) AS request_headers",
+        f"if(lower({_warc_field('type')}) = 'request', {_headers('block')}, NULL) AS request_headers",
         f"{_headers('block')} AS headers",
         f"{_warc_field('payload-digest')} AS payload_digest",
         f"if(is_whole, {_body('block')}, NULL) AS payload",
+        "filter(fields, own -> lower(own.name) = 'warc-concurrent-to').value AS concurrent_to",
     )
 
 
+def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for few in chunks(batch["piece"]) for row in batch[few].to_pylist())
+    files = (_with_separators(map(itemgetter("piece"), own)) for _, own in groupby(rows, itemgetter("file_path")))
+    ready, size = [], 0
+    for record in chain.from_iterable(map(frame_records, files)):
+        ready.append(record)
+        if (size := size + len(record)) >= CHUNK_BYTES:
+            yield pa.record_batch({"record": ready})
+            ready, size = [], 0
+    yield pa.record_batch({"record": pa.array(ready, pa.binary())})
+
+
+def _with_separators(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """Put back what the reader has cut a file at."""
+    for place, (piece, following) in enumerate(pairwise(chain(pieces, [None]))):
+        yield b"".join([VERSION * (place > 0), piece, BLANK_LINE * (following is not None)])
+
+
 def _warc_field(name: str) -> str:
     return header_value("fields", f"warc-{name}")
 
