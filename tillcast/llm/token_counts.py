@@ -94,12 +94,14 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache_dir: str, normali
     contents = docs.selectExpr("doc_id", f"{normalize} AS content")
     listing = materialize(contents.selectExpr(f"{_ROW_KEY} AS row_key", "bigint(octet_length(content)) AS n_bytes"))
     digests = listing.select("row_key.*", "n_bytes")
-    misses = materialize(aggregate(digests, ["digest"], doc_id="min(doc_id)").join(cache.read(), "digest", "left_anti"))
+    distinct = aggregate(digests, ["digest"], doc_id="min(doc_id)")
+    misses = materialize(distinct.join(cache.read(), "digest", "left_anti"))
     if not misses.isEmpty():
         wanted = misses.selectExpr("struct(doc_id, digest) AS row_key")
         texts = join_listing(drop_repeats(contents, _ROW_KEY, listing), _ROW_KEY, wanted, "left_semi")
         counted = texts.withColumn("n_tokens", map_texts(counter, "bigint", "content"))
         cache.append(counted.selectExpr(f"{_ROW_KEY}.digest AS digest", "n_tokens"))
     # With both sides stored, adaptive execution can split the partition of a text with very many copies.
-    counts = materialize(aggregate(cache.read(), ["digest"], n_tokens="min(n_tokens)"))
+    needed = cache.read().join(distinct, "digest", "left_semi")
+    counts = materialize(aggregate(needed, ["digest"], n_tokens="min(n_tokens)"))
     return digests.join(counts.hint("merge"), "digest").select("doc_id", "n_bytes", "n_tokens")
