@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import partial
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -11,18 +12,24 @@ import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tests.helpers import assert_same_rows, run_sql, run_together
+from tests.helpers import arrow_table, assert_same_rows, rows, run_sql, run_together
+from tests.llm.test_conversation_repair import plain_report
 from tests.llm.test_simhash import close_pairs, plain_fingerprint, smallest_reachable
+from tests.llm.test_token_alignment import FIGURES, PlainAlignment
 from tillcast import cli
 from tillcast.llm import jobs, jobs_sql
+from tillcast.llm.tables import SCHEMAS
 from tillcast.sources.tables import table_path
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*anybody can undo the pseudonyms")
 
+WITH_OTHER_INPUTS = (jobs.archive_revisits, jobs.preference_examples)
+
 
 @pytest.fixture(scope="module")
 def result(spark, medium_dir):
-    results = run_together({name: partial(job, spark, medium_dir) for name, job in cli.jobs_in(jobs).items()})
+    on_tables = (job for job in cli.jobs_in(jobs).values() if job not in WITH_OTHER_INPUTS)
+    results = run_together({job.__name__: partial(job, spark, medium_dir) for job in on_tables})
     return lambda job: results[job.__name__].result()
 
 
@@ -99,6 +106,32 @@ def test_nearest_embeddings(result, medium_dir):
     assert_same_rows(result(jobs.nearest_embeddings), run_sql(jobs_sql.NEAREST_EMBEDDINGS, medium_dir))
 
 
+def test_repeated_passages(result, medium_dir):
+    expected = run_sql(jobs_sql.REPEATED_PASSAGE_REPORT, medium_dir)
+    assert_same_rows(result(jobs.repeated_passage_report).select(expected.column_names), expected)
+    assert_same_rows(result(jobs.deduplicated_passages).select(expected.column_names[:3]), expected.select([0, 1, 2]))
+
+
+def test_tokenizer_alignment(by_document):
+    docs = by_document(jobs.tokenizer_alignment)
+    plain = PlainAlignment(list(docs.text))
+    assert list(docs[list(FIGURES)].itertuples(index=False, name=None)) == plain.figures()
+    assert list(docs.groups_sha256) == [own and sha256(own.encode()).hexdigest() for own in plain.written()]
+
+
+def test_conversation_faults(result, medium_dir):
+    turns = pq.read_table(table_path(medium_dir, "conversations")).to_pandas().groupby("conv_id")
+    expected = [(number, *plain_report(own[["turn", "role", "text"]].values.tolist())) for number, own in turns]
+    assert sorted(tuple(row.values()) for row in result(jobs.conversation_faults).to_pylist()) == sorted(expected)
+
+
+def test_preference_examples_are_read_from_their_own_table(spark, tmp_path):
+    # The turns are made up.
+    turns = [(1, "chosen", 0, "assistant", "Yes."), (1, "rejected", 0, "assistant", "No.")]
+    pq.write_table(arrow_table(SCHEMAS["preferences"], turns), table_path(str(tmp_path), "preferences"))
+    assert rows(jobs.preference_examples(spark, str(tmp_path)), "pair_id", "prompt", "usable") == [(1, "", True)]
+
+
 def test_pseudonyms_without_a_secret_key_come_with_a_warning(spark):
     with pytest.warns(UserWarning, match=jobs.KEY_FILE_SETTING):
         jobs.pseudonym_key(spark)

@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.sql import derive
 from tillcast.llm.conversation_repair import repair_conversations, repair_report
-from tillcast.llm.decontamination import mark_contamination
-from tillcast.llm.language_model import train_language_model
+from tillcast.llm.decontamination import common_items, mark_contamination
 from tillcast.llm.mixing import Recipe, cycled_weights, plan_mix
 from tillcast.llm.neighbours import SEARCH_BEAM, build_index, search_index
+from tillcast.llm.preferences import format_preferences
 from tillcast.llm.pseudonyms import pseudonymize
-from tillcast.llm.quality import KEEP_SHARE, rate_quality
-from tillcast.llm.rows import join_listing
+from tillcast.llm.quality import KEEP_SHARE, rate_against_trusted
+from tillcast.llm.revisits import resolve_revisits
 from tillcast.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, group_near_duplicates
 from tillcast.llm.substrings import WINDOW_WORDS, remove_repeated_passages
 from tillcast.llm.tables import load_table
 from tillcast.llm.token_alignment import TokenizerPair, align_tokens, count_links, score_links
 from tillcast.llm.token_counts import TokenCounter, count_tokens
 from tillcast.llm.toxicity import MAX_DOCUMENTS, THRESHOLD, ToxicityModel, score_toxicity, train_on_documents
+from tillcast.llm.warc_files import read_warc
 from tillcast.session import output_folder
 from tillcast.sources.snapshots import write_snapshot
 
@@ -40,6 +41,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "matches")
 
 
+def common_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the short benchmark items that occur in so many documents that none is dropped for them."""
+    return common_items(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +64,11 @@ def document_token_counts(
     return derive(counts, over_limit=f"n_tokens > {limit}")
 
 
+def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each not-modified record in the WARC files below ``data_dir`` to its content and refreshed headers."""
+    return resolve_revisits(read_warc(spark, data_dir))
+
+
 def source_mix(
     spark: SparkSession, data_dir: str, weights: tuple[float, ...] = WEIGHT_PATTERN, share: float = 1.0, seed: int = 0
 ) -> DataFrame:
@@ -76,10 +87,14 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str, keep_share: float = KEEP_SHARE) -> DataFrame:
-    """Score each document under a model of all those labelled as good, and keep each language's most fluent share."""
-    docs = load_table(spark, data_dir, "documents")
-    good = load_table(spark, data_dir, "labels").where("quality = 1").selectExpr("doc_id AS row_key")
-    return rate_quality(docs, train_language_model(join_listing(docs, "doc_id", good, "left_semi")), keep_share)
+    """Score each document under a model of those labelled as good, and keep each language's most fluent share."""
+    good = load_table(spark, data_dir, "labels").where("quality = 1")
+    return rate_against_trusted(load_table(spark, data_dir, "documents"), good, keep_share)
+
+
+def preference_examples(spark: SparkSession, data_dir: str, part_turns: int | None = None) -> DataFrame:
+    """Turn each pair of the table ``preferences`` into a prompt and two masked completions."""
+    return format_preferences(load_table(spark, data_dir, "preferences"), part_turns=part_turns)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
@@ -114,7 +129,7 @@ def repeated_passage_report(spark: SparkSession, data_dir: str, window_words: in
     """Tell how many words each document loses to ``deduplicated_passages``, with a checksum of the words it keeps."""
     cut = remove_repeated_passages(load_table(spark, data_dir, "documents").select("doc_id", "text"), window_words)
     kept = r"trim(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]{2,}|[\\x09-\\x0D]', ' '))"
-    return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept}, 256) AS kept_sha256", "removed")
+    return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept}, 256) AS kept_sha256")
 
 
 def tokenizer_alignment(
@@ -131,7 +146,7 @@ def tokenizer_alignment(
     """
     files, folder = tokenizer_dir or os.environ["TOKENIZER_DIR"], output_folder(spark, output_dir)
     tokenizers = TokenizerPair(os.path.join(files, tokenizer_a), os.path.join(files, tokenizer_b))
-    aligned = align_tokens(load_table(spark, data_dir, "documents"), tokenizers)
+    aligned = align_tokens(load_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizers)
     checksum = "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
     tokens = write_snapshot(aligned.selectExpr("doc_id", "a_ids", "b_ids", checksum), f"{folder}/tokens")
     counts = write_snapshot(count_links(tokens, tokenizers.identity), f"{folder}/link_counts")

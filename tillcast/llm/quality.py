@@ -5,17 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillcast.functions.sql import aggregate, derive
-from tillcast.llm.language_model import LanguageModel
+from tillcast.llm.language_model import LanguageModel, train_language_model
 from tillcast.llm.likelihoods import log_likelihoods
 from tillcast.llm.rows import join_listing
 from tillcast.session import materialize
 
 KEEP_SHARE = 0.9
+HOLD_OUT_ONE_IN = 10
 
 _STEPS_PER_NAT = 1000
 
 
-def rate_quality(docs: DataFrame, model: LanguageModel, keep_share: float = KEEP_SHARE) -> DataFrame:
+def rate_against_trusted(
+    docs: DataFrame, trusted_ids: DataFrame, keep_share: float = KEEP_SHARE, hold_out_one_in: int = HOLD_OUT_ONE_IN
+) -> DataFrame:
+    """``rate_quality`` under a model of those among ``docs`` whose ``doc_id`` is in ``trusted_ids``.
+
+    A model finds its own training texts far more fluent than equally good others, so they must not set the thresholds.
+    Instead one trusted text in ``hold_out_one_in``, picked by hash with its copies, is not trained on and stands in for
+    that many. The thresholds are then those of the whole corpus as unseen text, however much of it is trusted.
+    """
+    ids = trusted_ids.selectExpr("doc_id AS row_key")
+    listed = join_listing(docs.select("doc_id", "text"), "doc_id", ids, "left_semi")
+    trusted = derive(listed, weight=f"if(pmod(xxhash64(text), {hold_out_one_in}) = 0, {hold_out_one_in}, 0)")
+    weights = aggregate(trusted, ["doc_id"], weight="min(weight)")
+    return rate_quality(docs, train_language_model(trusted.where("weight = 0")), keep_share, weights)
+
+
+def rate_quality(
+    docs: DataFrame, model: LanguageModel, keep_share: float = KEEP_SHARE, weights: DataFrame | None = None
+) -> DataFrame:
     """``(doc_id, lang, n_tokens, perplexity, threshold, keep)`` for every row of ``docs``.
 
     ``docs`` has ``doc_id``, ``lang`` and ``text``; other columns are ignored. ``threshold`` is the ``keep_share``
@@ -24,7 +43,10 @@ def rate_quality(docs: DataFrame, model: LanguageModel, keep_share: float = KEEP
 
     A null or blank text has no perplexity, is not kept and does not count for the quantile. Rows that share a
     ``doc_id`` are pooled, so repeated rows get the figures of a single one. A row without an id is scored by itself.
-    The model has seen its trusted texts, so those score far better than others of the same quality.
+    An empty table gives an empty one.
+
+    ``weights`` lists ``(doc_id, weight)`` for documents that count more or less than once for the quantile. Those that
+    the model has seen need a weight of 0. A language in which none counts has no threshold, and all its texts are kept.
     """
     if not 0 < keep_share <= 1:
         raise ValueError(f"The share to keep must lie above 0 and at most at 1: {keep_share}")
@@ -37,17 +59,19 @@ def rate_quality(docs: DataFrame, model: LanguageModel, keep_share: float = KEEP
         "document", "n_tokens DIV n_rows AS n_tokens", "if(n_tokens > n_rows, -log_likelihood / n_tokens, NULL) AS loss"
     )
     scored = materialize(derive(listing.join(materialize(scores), "document"), step=f"ceil(loss * {_STEPS_PER_NAT})"))
-    return join_listing(scored, "struct(lang)", _thresholds(scored, keep_share), "left").selectExpr(
+    counted = derive(scored, weight="1") if weights is None else scored.join(weights, "doc_id", "left")
+    return join_listing(scored, "struct(lang)", _thresholds(counted, keep_share), "left").selectExpr(
         "doc_id",
         "lang",
         "n_tokens",
         "exp(loss) AS perplexity",
         f"exp(last_step / {_STEPS_PER_NAT}) AS threshold",
-        "coalesce(step <= last_step, false) AS keep",
+        "coalesce(step <= last_step, step IS NOT NULL) AS keep",
     )
 
 
 def _thresholds(scored: DataFrame, keep_share: float) -> DataFrame:
     """Each language's exact quantile. Tasks pass on only a count for each of a few thousand steps."""
     quantile = f"bigint(percentile_disc({keep_share}) WITHIN GROUP (ORDER BY step))"
-    return aggregate(scored, ["struct(lang) AS row_key"], last_step=quantile)
+    repeated = scored.selectExpr("lang", "explode(array_repeat(step, coalesce(weight, 1))) AS step")
+    return aggregate(repeated, ["struct(lang) AS row_key"], last_step=quantile)

@@ -14,6 +14,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "preferences": "pair_id bigint, side string, turn bigint, role string, text string",
 }
 
 
