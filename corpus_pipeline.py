@@ -7,6 +7,7 @@ texts, and is left out of the mix, to which it adds no word. The operators' docs
 
 from __future__ import annotations
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from tillcast.llm.tables import load_table
 from tillcast.llm.toxicity import drop_toxic
 from tillcast.session import output_folder
 from tillcast.sources.snapshots import cached_query, input_key
+from tillcast.sources.tables import table_path
+from tillcast.sources.versions import files_digest
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +65,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``, and return the mix.
 
-    Each stage's result is written as Parquet and read back for the next. A run on the same ``sf_dir`` and
-    ``output_dir`` resumes after the last stage that was finished, so changed tables need a new ``output_dir``.
+    Each stage's result is written as Parquet and read back for the next. A run on the same ``output_dir`` resumes after
+    the last stage that was finished, unless a file or the key that went into it has changed since.
     """
-    folder = f"{output_folder(spark, output_dir)}/{input_key(sf_dir)}"
+    folder, key = output_folder(spark, output_dir), ""
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs, _ = cached_query(spark, partial(stage, spark, docs, sf_dir), f"{folder}/{name}")
+        key = input_key(key, _own_inputs(spark, sf_dir, name))
+        docs, _ = cached_query(spark, partial(stage, spark, docs, sf_dir), f"{folder}/{name}/{key}")
     return docs
+
+
+def _own_inputs(spark: SparkSession, sf_dir: str, name: str) -> str:
+    """A digest of what a stage reads besides its predecessor's result."""
+    if name == "pii":
+        return hashlib.sha256(b"resume " + pseudonym_key(spark)).hexdigest()
+    tables = {"toxicity": ("documents", "labels"), "decontamination": ("benchmark",)}.get(name)
+    return files_digest(spark, [table_path(sf_dir, table) for table in tables]) if tables else ""
