@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import shutil
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.helpers import frame
+from tests.helpers import arrow_table, frame, rows
 from tests.llm.corpora import prose, with_clashing
 from tillcast.llm import jobs
 from tillcast.llm.tables import SCHEMAS, load_table
@@ -25,6 +28,27 @@ def secret_key(spark, tmp_path_factory):
     spark.conf.unset(jobs.KEY_FILE_SETTING)
 
 
+def results_by_stage(folder: Path) -> list[int]:
+    return [len(list((folder / name).rglob("_SUCCESS"))) for name, _ in corpus_pipeline.STAGES]
+
+
+def test_a_changed_benchmark_or_key_recomputes_the_stages_concerned(spark, small_dir, tmp_path):
+    tables, output = shutil.copytree(small_dir, tmp_path / "tables", copy_function=shutil.copyfile), tmp_path / "out"
+    corpus_pipeline.run(spark, str(tables), str(output))
+    Path(spark.conf.get(jobs.KEY_FILE_SETTING)).write_bytes(b"another made-up key")
+    leaked = corpus_pipeline.run(spark, str(tables), str(output)).where("n_chars > 200").first()
+    assert results_by_stage(output) == [1, 1, 1, 2, 2]
+    pq.write_table(arrow_table(SCHEMAS["benchmark"], [(1, leaked.text[:200])]), tables / "benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tables), str(output)).where(f"doc_id = {leaked.doc_id}").isEmpty()
+    assert results_by_stage(output) == [1, 1, 2, 3, 3]
+
+
+def test_the_mix_is_the_same_when_no_listing_is_broadcast(spark, small_dir, monkeypatch):
+    broadcast = rows(corpus_pipeline.run(spark, small_dir))
+    monkeypatch.setattr("tillcast.llm.rows.MOST_BROADCAST_ROWS", -1)
+    assert rows(corpus_pipeline.run(spark, small_dir)) == broadcast
+
+
 def test_every_stage_works_on_what_the_one_before_kept(spark, medium_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
@@ -33,12 +57,12 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, medium_dir, tmp_pa
         patch.setattr(corpus_pipeline, "drop_contaminated", stop)
         corpus_pipeline.run(spark, medium_dir, str(tmp_path))
     mix = corpus_pipeline.run(spark, medium_dir, str(tmp_path)).toPandas()
-    (folder,) = tmp_path.iterdir()
-    assert [len(list((folder / name).iterdir())) for name, _ in corpus_pipeline.STAGES] == [1] * 5
+    assert results_by_stage(tmp_path) == [1] * 5
 
     inputs = ("documents", "labels", "benchmark")
     raw, labels, benchmark = (load_table(spark, medium_dir, name).toPandas() for name in inputs)
-    stored = [latest_snapshot(spark, str(folder / name)).toPandas() for name, _ in corpus_pipeline.STAGES[:4]]
+    folders = (next((tmp_path / name).iterdir()) for name, _ in corpus_pipeline.STAGES[:4])
+    stored = [latest_snapshot(spark, str(folder)).toPandas() for folder in folders]
     civil, distinct, clean, private = stored
     assert all(list(own) == list(raw) for own in stored)
     assert set(raw.doc_id) > set(civil.doc_id) > set(distinct.doc_id) > set(clean.doc_id) == set(private.doc_id)
