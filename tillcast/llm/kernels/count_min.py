@@ -14,27 +14,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillcast.llm.kernels.characters import ranges, scramble
+from tillcast.llm.texts import binary_array
 
 REPEATED = 2
 
-_ADDRESS_BYTES = 3
-_SHARD_COUNTERS = 256**_ADDRESS_BYTES
+# A counter is listed by its gap to the one before. Each byte of that has a column, as the upper ones compress well.
+GAP_BYTES = ("gap_low", "gap_middle", "gap_high")
 
 
 @dataclass(frozen=True)
 class CountMin:
-    """The shape that all partitions' sketches share: ``depth`` rows of ``width`` counters."""
+    """The shape of all partitions' sketches: ``depth`` rows of ``width`` counters, in ``min_shards`` or more."""
 
     width: int
     depth: int
+    min_shards: int = 1
 
     def sketch(self, hashes: np.ndarray) -> pa.Table:
-        """``(shard, addresses, counts)``: the counters that these items raise, and their values."""
+        """``(shard, counts, *GAP_BYTES)``: the values of the counters that these items raise, and where those lie."""
         counters, counts = np.unique(self._counters(hashes), return_counts=True)
-        shards, sizes = np.unique(counters // _SHARD_COUNTERS, return_counts=True)
-        addresses = counters.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :_ADDRESS_BYTES]
-        columns = [shards, _cut(addresses, _ADDRESS_BYTES * sizes), _cut(counts.clip(max=REPEATED), sizes)]
-        return pa.table(columns, ["shard", "addresses", "counts"])
+        shards, addresses = np.divmod(counters, self._shard_counters)
+        gaps = np.minimum(np.diff(counters, prepend=0), addresses)
+        shards, sizes = np.unique(shards, return_counts=True)
+        listed = {"counts": counts.clip(max=REPEATED)} | {name: gaps >> 8 * at for at, name in enumerate(GAP_BYTES)}
+        columns = {name: binary_array(values.astype(np.uint8), sizes) for name, values in listed.items()}
+        return pa.table({"shard": shards.astype(np.int32), **columns})
 
     def estimates(self, hashes: np.ndarray, merged: pa.Table) -> np.ndarray:
         """Each item's least counter, given the ``merged`` rows of these same items' sketch. It is never too low."""
@@ -42,12 +46,16 @@ class CountMin:
         order = np.argsort(counters)
         counters = counters[order]
         is_new = np.diff(counters, prepend=-1) > 0
-        sizes = np.unique(counters[is_new] // _SHARD_COUNTERS, return_counts=True)[1]
+        sizes = np.unique(counters[is_new] // self._shard_counters, return_counts=True)[1]
         totals = 1 + np.unpackbits(_joined(merged.sort_by("shard")["totals"]))[_bit_places(sizes)]
         values = np.empty(len(counters), np.uint8)
         values[order] = totals[np.cumsum(is_new) - 1]
         return values.reshape(self.depth, -1).min(axis=0)
 
+    @property
+    def _shard_counters(self) -> int:
+        return min(self.width * self.depth // self.min_shards + 1, 256 ** len(GAP_BYTES))
+
     def _counters(self, hashes: np.ndarray) -> np.ndarray:
         columns = (scramble(hashes + np.uint64(row)) % np.uint64(self.width) for row in range(self.depth))
         return np.stack([column.view(np.int64) + row * self.width for row, column in enumerate(columns)])
@@ -55,13 +63,14 @@ class CountMin:
 
 def merged_totals(shard: pa.Table) -> pa.Array:
     """Add up all partitions' rows for one shard, and give each row its counters' totals: 1 or 2, in one bit."""
-    low, middle, high = _joined(shard["addresses"]).reshape(-1, _ADDRESS_BYTES).T.astype(np.intp)
-    addresses, sizes = low | middle << 8 | high << 16, pc.binary_length(shard["counts"]).to_numpy()
+    gaps = sum(_joined(shard[name]).astype(np.intp) << 8 * at for at, name in enumerate(GAP_BYTES))
+    reached, sizes = np.cumsum(np.append(0, gaps)), pc.binary_length(shard["counts"]).to_numpy()
+    addresses = reached[1:] - np.repeat(reached[np.cumsum(sizes) - sizes], sizes)
     totals = np.zeros(addresses.max() + 1, np.uint32)
     np.add.at(totals, addresses, _joined(shard["counts"]).astype(np.uint32))
     bits = np.zeros(sizes.sum() + 8 * len(sizes), bool)
     bits[_bit_places(sizes)] = totals[addresses] >= REPEATED
-    return _cut(np.packbits(bits), (sizes + 7) // 8)
+    return binary_array(np.packbits(bits), (sizes + 7) // 8)
 
 
 def _bit_places(sizes: np.ndarray) -> np.ndarray:
@@ -70,10 +79,5 @@ def _bit_places(sizes: np.ndarray) -> np.ndarray:
     return ranges(np.cumsum(padded) - padded, sizes)
 
 
-def _cut(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets, content = np.cumsum(np.append(0, sizes), dtype=np.int32), np.ascontiguousarray(values, np.uint8)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
-
-
 def _joined(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_numpy()), np.uint8)

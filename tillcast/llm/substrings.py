@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 from tillcast.functions.sql import aggregate, derive, quoted
-from tillcast.llm.kernels.count_min import REPEATED, CountMin, merged_totals
+from tillcast.llm.kernels.count_min import GAP_BYTES, REPEATED, CountMin, merged_totals
 from tillcast.llm.kernels.windows import Windows
 from tillcast.llm.texts import chunks
 from tillcast.operators.cleaning import union_tables
+from tillcast.session import task_count
 
 WINDOW_WORDS = 20
 
@@ -97,7 +98,7 @@ def _first_occurrences(suspects: DataFrame, window_words: int) -> DataFrame:
     schema = StructType([suspects.schema["doc_id"], *StructType.fromDDL("spot bigint, high bigint, low bigint")])
     windows = aggregate(suspects, ["words"], first=earliest).select("first.*", "words").mapInArrow(digest, schema)
     firsts = aggregate(windows, ["high", "low"], first=earliest)
-    return firsts.selectExpr(f"first.spot div {_BLOCK_SPOTS} AS block", f"first.spot % {_BLOCK_SPOTS} AS window")
+    return firsts.selectExpr(f"int(first.spot div {_BLOCK_SPOTS}) AS block", f"first.spot % {_BLOCK_SPOTS} AS window")
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,7 @@ class _Passes:
         if window_words < 1:
             raise ValueError("A window needs at least one word")
         n_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0) + count(*)").first()[0]
-        n_blocks = max(ceil(n_bytes / prefilter.block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        n_blocks = max(ceil(n_bytes / prefilter.block_bytes), task_count(docs.sparkSession))
         others = ", ".join(quoted(name) for name in docs.columns if name != "text")
         rows = docs.selectExpr(
             "doc_id",
@@ -154,8 +155,8 @@ class _Passes:
             f"struct(text IS NOT NULL AS text, {others}) AS row",
             f"shiftrightunsigned(xxhash64(doc_id, text), {64 - _HASH_BITS}) AS row_hash",
         )
-        count_min = CountMin(ceil(n_bytes * prefilter.counters_per_byte) + 1, prefilter.depth)
-        blocks = derive(rows, block=f"row_hash div {2**_HASH_BITS // n_blocks + 1}")
+        count_min = CountMin(ceil(n_bytes * prefilter.counters_per_byte) + 1, prefilter.depth, n_blocks)
+        blocks = derive(rows, block=f"int(row_hash div {2**_HASH_BITS // n_blocks + 1})")
         return cls(blocks, n_blocks, _Block(window_words, count_min))
 
     def merged_sketches(self) -> DataFrame:
@@ -165,9 +166,9 @@ class _Passes:
         def merge(shard: pa.Table) -> pa.Table:
             return shard.select(["block", "shard"]).append_column("totals", merged_totals(shard))
 
-        schema = "shard bigint, addresses binary, counts binary, block bigint"
+        schema = f"shard int, counts binary, {' binary, '.join(GAP_BYTES)} binary, block int"
         sketches = self._grouped(self.rows).applyInArrow(lambda rows: task.sketch(rows), schema)
-        return self._grouped(sketches, "shard").applyInArrow(merge, "block bigint, shard bigint, totals binary")
+        return self._grouped(sketches, "shard").applyInArrow(merge, "block int, shard int, totals binary")
 
     def suspects(self, merged: DataFrame) -> DataFrame:
         """The ``words`` of every run of windows that are estimated to be repeated, and where it starts."""
@@ -184,7 +185,7 @@ class _Passes:
         return both.applyInArrow(lambda rows, own: task.cut(rows, own), schema)
 
     def _grouped(self, df: DataFrame, key: str = "block") -> GroupedData:
-        return df.repartition(self.n_blocks, key).groupBy(key)
+        return df.repartitionById(self.n_blocks, key).groupBy(key)
 
     def _schema(self, kept: str, added: dict[str, str]) -> StructType:
         fields = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in added.items()))
