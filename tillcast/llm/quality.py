@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillcast.functions.sql import aggregate, derive
+from tillcast.functions.sql import aggregate, derive, literal, over
 from tillcast.llm.language_model import LanguageModel, train_language_model
 from tillcast.llm.likelihoods import log_likelihoods
 from tillcast.llm.rows import join_listing
@@ -23,17 +23,17 @@ def rate_against_trusted(
 
     A model finds its own training texts far more fluent than equally good others, so they must not set the thresholds.
     Instead one trusted text in ``hold_out_one_in``, picked by hash with its copies, is not trained on and stands in for
-    that many. The thresholds are then those of the whole corpus as unseen text, however much of it is trusted.
+    the others. The thresholds are then those of the whole corpus as unseen text, however much of it is trusted.
     """
     ids = trusted_ids.selectExpr("doc_id AS row_key")
     listed = join_listing(docs.select("doc_id", "text"), "doc_id", ids, "left_semi")
-    trusted = derive(listed, weight=f"if(pmod(xxhash64(text), {hold_out_one_in}) = 0, {hold_out_one_in}, 0)")
-    weights = aggregate(trusted, ["doc_id"], weight="min(weight)")
-    return rate_quality(docs, train_language_model(trusted.where("weight = 0")), keep_share, weights)
+    trusted = derive(listed, is_seen=f"pmod(xxhash64(text), {hold_out_one_in}) > 0")
+    model = train_language_model(trusted.where("is_seen"))
+    return rate_quality(docs, model, keep_share, aggregate(trusted, ["doc_id"], is_seen="any(is_seen)"))
 
 
 def rate_quality(
-    docs: DataFrame, model: LanguageModel, keep_share: float = KEEP_SHARE, weights: DataFrame | None = None
+    docs: DataFrame, model: LanguageModel, keep_share: float = KEEP_SHARE, trusted: DataFrame | None = None
 ) -> DataFrame:
     """``(doc_id, lang, n_tokens, perplexity, threshold, keep)`` for every row of ``docs``.
 
@@ -45,8 +45,8 @@ def rate_quality(
     ``doc_id`` are pooled, so repeated rows get the figures of a single one. A row without an id is scored by itself.
     An empty table gives an empty one.
 
-    ``weights`` lists ``(doc_id, weight)`` for documents that count more or less than once for the quantile. Those that
-    the model has seen need a weight of 0. A language in which none counts has no threshold, and all its texts are kept.
+    ``trusted`` lists ``(doc_id, is_seen)``. For the quantile, those that the model has seen pass their weight to the
+    unseen ones of their language. A language with only seen texts has no threshold, and keeps them all.
     """
     if not 0 < keep_share <= 1:
         raise ValueError(f"The share to keep must lie above 0 and at most at 1: {keep_share}")
@@ -59,7 +59,7 @@ def rate_quality(
         "document", "n_tokens DIV n_rows AS n_tokens", "if(n_tokens > n_rows, -log_likelihood / n_tokens, NULL) AS loss"
     )
     scored = materialize(derive(listing.join(materialize(scores), "document"), step=f"ceil(loss * {_STEPS_PER_NAT})"))
-    counted = derive(scored, weight="1") if weights is None else scored.join(weights, "doc_id", "left")
+    counted = derive(scored, is_seen="boolean(NULL)") if trusted is None else scored.join(trusted, "doc_id", "left")
     return join_listing(scored, "struct(lang)", _thresholds(counted, keep_share), "left").selectExpr(
         "doc_id",
         "lang",
@@ -71,7 +71,11 @@ def rate_quality(
 
 
 def _thresholds(scored: DataFrame, keep_share: float) -> DataFrame:
-    """Each language's exact quantile. Tasks pass on only a count for each of a few thousand steps."""
-    quantile = f"bigint(percentile_disc({keep_share}) WITHIN GROUP (ORDER BY step))"
-    repeated = scored.selectExpr("lang", "explode(array_repeat(step, coalesce(weight, 1))) AS step")
-    return aggregate(repeated, ["struct(lang) AS row_key"], last_step=quantile)
+    """Each language's exact quantile. Tasks pass on only a few counts for each of a few thousand steps."""
+    kinds = {"n_seen": "count_if(is_seen)", "n_held": "count_if(NOT is_seen)", "n_other": "count_if(is_seen IS NULL)"}
+    counts = aggregate(scored.where("step IS NOT NULL"), ["lang", "step"], **kinds)
+    whole, so_far = over(["lang"]), over(["lang"], "step")
+    weighted = derive(counts, weight=f"n_other + n_held * (1 + sum(n_seen) {whole} / greatest(sum(n_held) {whole}, 1))")
+    shares = derive(weighted, share=f"try_divide(sum(weight) {so_far}, sum(weight) {whole})")
+    enough = shares.where(f"share >= {literal(keep_share)}")
+    return aggregate(enough, ["struct(lang) AS row_key"], last_step="min(step)")
