@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,8 +14,9 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import assert_same_rows, frame, rows, run_sql, write_table
 from tillcast.plans import features_sql, revenue_sql, storage_sql, weather_sql
 from tillcast.plans.storage import merge_late_revenue
-from tillcast.sources.folders import Folder
+from tillcast.sources import merge_table
 from tillcast.sources.merge_table import MergeTable
+from tillcast.sources.snapshots import latest_attempt, write_snapshot
 from tillcast.sources.tables import SCHEMAS, table_path
 from tillcast.streaming.jobs import VIEWS, follow_uploads
 from tillcast.streaming.revenue import DailyRevenueView
@@ -29,18 +31,18 @@ BATCH_RESULTS = {
 }
 
 
-def stop_at_commit(monkeypatch, number: int, after_writing: bool) -> None:
-    """Make the given commit of a table fail, just before or just after it takes effect."""
-    create_text = Folder.create_text
+def stop_at_write(monkeypatch, number: int, after_writing: bool) -> None:
+    """Make a table's given write from now on fail: before the success marker that makes it count, or just after."""
+    numbers = count(1)
 
-    def interrupted(folder: Folder, name: str, text: str) -> None:
-        is_due = int(Path(name).stem) == number
-        if after_writing or not is_due:
-            create_text(folder, name, text)
-        if is_due:
+    def interrupted(df, path: str) -> None:
+        write_snapshot(df, path)
+        if next(numbers) == number:
+            if not after_writing:
+                Path(latest_attempt(df.sparkSession, path), "_SUCCESS").unlink()
             raise OSError("stopped")
 
-    monkeypatch.setattr(Folder, "create_text", interrupted)
+    monkeypatch.setattr(merge_table, "write_snapshot", interrupted)
 
 
 @pytest.mark.parametrize(
@@ -60,7 +62,7 @@ def test_a_stopped_stream_resumes_without_loss_or_double_counting(
 
     deliver_and_follow(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        stop_at_commit(patch, 2, after_writing)
+        stop_at_write(patch, 1, after_writing)
         deliver_and_follow(1)
     expected = run_sql(BATCH_RESULTS[view], awkward_dir)
     assert_same_rows(deliver_and_follow(2).select(*expected.column_names), expected)
@@ -78,7 +80,7 @@ def test_the_hourly_limit_applies_to_the_final_sum(spark, awkward_dir, tmp_path)
 
 def test_a_stopped_backfill_can_be_run_again(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_at_commit(patch, 3, after_writing=False)
+        stop_at_write(patch, 3, after_writing=False)
         merge_late_revenue(spark, awkward_dir, str(tmp_path))
     merged = merge_late_revenue(spark, awkward_dir, str(tmp_path))
     assert_same_rows(merged, run_sql(storage_sql.MERGE_LATE_REVENUE, awkward_dir))
@@ -126,30 +128,30 @@ def test_a_batch_writes_only_its_own_rows_and_compaction_only_the_periods_touche
 
     assert rows(table.read()) == []
     assert table.merge(frame(schema, [(day, 1) for day in days]), "till", 5)
-    assert rows_written(table.compact) == 90
+    # Besides its days, a month lists its batches, and so does the table as a whole.
+    assert rows_written(table.compact) == 90 + 3 + 1
     assert rows_written(lambda: table.merge(frame(schema, [(days[-1], 10)]), "till", 3)) == 1
     assert table.merge(frame(schema, []), "till", 4)
     assert not any(table.merge(frame(schema, [(days[0], 100)]), "till", number) for number in (3, 4, 5))
     expected = [*((day, 1) for day in days[:-1]), (days[-1], 11)]
     assert rows(table.read()) == expected
-    assert rows_written(table.compact) == 31
+    assert rows_written(table.compact) == 31 + 2 + 3
     assert rows(table.read()) == expected
-    assert [Path(folder).name for folder in table.obsolete_folders() if "period=" in folder] == ["period=2022-03-01"]
 
 
-def test_a_merge_table_removes_only_replaced_folders_of_its_own_run(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("number, after_writing", [(2, False), (2, True), (4, False)])
+def test_a_compaction_may_stop_between_periods_and_deletes_nothing(spark, tmp_path, monkeypatch, number, after_writing):
     schema = "ds date, n bigint"
-    batches = [frame(schema, [(date(2022, 1, 9), 10**number)]) for number in range(5)]
-    open_table = partial(MergeTable, spark, str(tmp_path), schema, ["ds"], {"n": "sum(n)"})
+    batches = [frame(schema, [(date(2022, month, 9), 10**power) for month in (1, 2)]) for power in range(4)]
+    open_table = partial(MergeTable, spark, str(tmp_path), schema, ["ds"], {"n": "sum(n)"}, compact_after=2)
     open_table().merge(batches[0], "till", 0)
-    table = open_table(compact_after=2)
-    for number in range(1, 4):
-        table.merge(batches[number], "till", number)
-    assert rows(table.read(), "n") == [(1111,)]
-    assert rows(spark.read.parquet(*table.obsolete_folders()), "n") == [(1,), (11,), (100,), (1000,)]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_at_commit(patch, 8, after_writing=False)
-        open_table(compact_after=1).merge(batches[4], "till", 4)
-    assert not open_table().merge(batches[4], "till", 4) and rows(table.read(), "n") == [(11111,)]
+        stop_at_write(patch, number, after_writing)
+        open_table().merge(batches[1], "till", 1)
+    assert rows(open_table().read(), "n") == [(11,)] * 2
+    written = set(tmp_path.rglob("*"))
+    assert [open_table().merge(batch, "till", at) for at, batch in enumerate(batches)] == [False, False, True, True]
+    assert rows(open_table().read(), "n") == rows(open_table(period="year").read(), "n") == [(1111,)] * 2
+    assert written < set(tmp_path.rglob("*")) and not any("batches" in own for own in open_table().read().inputFiles())
     with pytest.raises(ValueError, match="Unknown period"):
         open_table(period="day")

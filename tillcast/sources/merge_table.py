@@ -1,14 +1,20 @@
-"""A stored table of aggregates that batches are merged into exactly once."""
+"""A stored table of aggregates that batches are merged into exactly once.
+
+Every batch is a Parquet snapshot named after its source and number, so Spark's success marker is the only record that
+it has been applied. Reading is a ``groupBy`` over those snapshots. To keep that small, they are folded now and then
+into one snapshot per period, which lists the batches that it includes.
+"""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.sql import aggregate, derive, literal
+from tillcast.operators.cleaning import union_tables
 from tillcast.sources.folders import Folder
+from tillcast.sources.snapshots import input_key, latest_attempt, latest_snapshot, write_snapshot
 
 PERIOD = "month"
 COMPACT_AFTER = 32
@@ -17,15 +23,9 @@ COMPACT_AFTER = 32
 class MergeTable:
     """Parquet rows keyed by ``keys``, one of which is the time ``ds``, which is never null.
 
-    ``combine`` maps every other column to the associative aggregate that merges rows of one key. A batch is stored as a
-    delta of its own size, and reading combines the deltas with the settled rows. After ``compact_after`` deltas they
-    are folded into the settled rows, which lie in one folder per ``period`` (``week``, ``month``, ``quarter`` or
-    ``year``); only periods that the deltas touch are rewritten.
-
-    A small commit file, written last, names the current folders and the batches applied so far. Until it exists a
-    change has not happened, so a job may stop at any point and run again. One job writes at a time. A compaction
-    removes the folders that the same job's compaction before it replaced, which leaves readers time to finish. Those
-    of earlier runs stay; ``obsolete_folders`` lists them.
+    ``combine`` maps every other column to the associative aggregate that merges rows of one key. After every
+    ``compact_after`` batches of a source, the periods (``week``, ``month``, ``quarter`` or ``year``) that batches have
+    touched are written anew. A job may stop at any point and run again. One job writes at a time, and deletes nothing.
     """
 
     def __init__(
@@ -40,43 +40,32 @@ class MergeTable:
     ):
         if period not in ("year", "quarter", "month", "week"):
             raise ValueError(f"Unknown period: {period}")
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._schema = schema
-        self._keys = keys
-        self._combine = combine
-        self._commits = Folder(spark, f"{self.path}/commits")
-        self._data = Folder(spark, f"{self.path}/data")
-        self._unit = period
-        self._compact_after = compact_after
-        self._known_commit = 0
-        self._replaced: list[str] = []
-        commit = self._last_commit()
-        if "deltas" not in commit:
-            raise ValueError(f"{self.path} has the layout of version 0.1; build the table anew in another folder")
-        self._period = f"string(trunc(date(ds), {literal(commit['unit'])}))"
+        self.spark, self.path = spark, path.rstrip("/")
+        if Folder(spark, self.path).has("commits"):
+            raise ValueError(f"{self.path} was written by an earlier version; build the table anew in another folder")
+        self._schema, self._keys, self._combine, self._compact_after = schema, keys, combine, compact_after
+        self._batches, self._named, self._periods = (f"{self.path}/{own}" for own in ("batches", "named", f"{period}s"))
+        self._folded = f"{self.path}/folded_into_{period}s"
+        self._period = f"string(trunc(date(ds), {literal(period)}))"
 
     def read(self) -> DataFrame:
-        """The rows as of the last commit. Settled periods that no delta touches are passed on without a shuffle."""
-        commit = self._last_commit()
-        pending = [*commit["deltas"], *(batch["folder"] for batch in commit["named"].values())]
-        touched = self._settled_folders_touched_by(pending, commit)
-        untouched = [folder for folder in commit["settled"].values() if folder not in touched]
-        return self._rows(untouched).unionByName(self._combined([*pending, *touched]))
+        """The rows of all batches so far. Periods that no newer batch touches are passed on without a shuffle."""
+        recent = self._rows([*self._unfolded().values(), *self._newest(self._named).values()]).where("ds IS NOT NULL")
+        periods = self._newest(self._periods)
+        touched = [periods.pop(own) for own in (self._periods_of(recent) if periods else ()) if own in periods]
+        untouched = self._rows(periods.values()).where("_batch IS NULL").drop("_batch")
+        return untouched.unionByName(self._combined(recent, touched))
 
     def merge(self, batch: DataFrame, source: str, batch_no: int) -> bool:
         """Insert the batch's new keys and update its known ones. A batch applied before is skipped, giving False.
 
         Each ``source`` numbers its batches independently of all others.
         """
-        commit = self._last_commit()
-        applied = commit["applied"].get(source, [])
-        if any(first <= batch_no <= last for first, last in applied):
+        name = f"{input_key(source)}-{batch_no}"
+        if latest_attempt(self.spark, f"{self._batches}/{name}"):
             return False
-        commit["deltas"].append(self._write_delta(batch))
-        commit["applied"][source] = _including(batch_no, applied)
-        self._commit(commit)
-        if len(commit["deltas"]) >= self._compact_after:
+        write_snapshot(derive(batch, _batch=literal(name)), f"{self._batches}/{name}")
+        if (batch_no + 1) % self._compact_after == 0:
             self.compact()
         return True
 
@@ -84,85 +73,53 @@ class MergeTable:
         """Merge one of a few large batches that may be delivered again with other rows, as ``checksum`` tells.
 
         The same delivery is skipped, giving False, and a changed one takes the place of the earlier. So that it can,
-        these batches are never compacted. Once numbered batches have been merged, a new or changed one is refused, as
+        these batches are never folded. Once numbered batches have been merged, a new or changed one is refused, as
         they may already have brought the same rows.
         """
-        commit = self._last_commit()
-        if commit["named"].get(name, {}).get("checksum") == checksum:
+        path = f"{self._named}/{input_key(name)}"
+        stored = latest_snapshot(self.spark, path)
+        if stored is not None and not stored.where(f"_batch = {literal(checksum)}").isEmpty():
             return False
-        if commit["applied"]:
+        if Folder(self.spark, self._batches).names():
             raise ValueError(f"Batch {name} is new or has changed, but a stream may already have delivered its rows")
-        commit["named"][name] = {"checksum": checksum, "folder": self._write_delta(batch)}
-        self._commit(commit)
+        write_snapshot(union_tables([batch, self._listing([checksum])]), path)
         return True
 
     def compact(self) -> None:
-        """Fold the deltas into the settled periods. The table's rows stay the same."""
-        commit = self._last_commit()
-        replaced = [*commit["deltas"], *self._settled_folders_touched_by(commit["deltas"], commit)]
-        version = self._data.claim()
-        periods = derive(self._combined(replaced), period=self._period).hint("rebalance", "period")
-        periods.write.partitionBy("period").parquet(self._data.child(version))
-        written = (name for name in self._data.names(version) if name.startswith("period="))
-        commit["settled"].update({name.removeprefix("period="): f"{version}/{name}" for name in written})
-        self._commit(commit | {"deltas": []})
-        for folder in self._replaced:
-            self._data.discard(folder)
-        self._replaced = replaced
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that the last commit no longer names. They can be archived while no merge is running."""
-        commit = self._last_commit()
-        live = {*commit["settled"].values(), *commit["deltas"], *(own["folder"] for own in commit["named"].values())}
-        written = []
-        for version in self._data.names():
-            written += [f"{version}/{name}" for name in self._data.names(version) if "period=" in name] or [version]
-        return [self._data.child(name) for name in written if name not in live]
-
-    def _write_delta(self, batch: DataFrame) -> str:
-        folder = self._data.claim()
-        batch.write.parquet(self._data.child(folder))
-        return folder
-
-    def _settled_folders_touched_by(self, deltas: list[str], commit: dict) -> list[str]:
-        if not (deltas and commit["settled"]):
-            return []
-        periods = self._rows(deltas).selectExpr(f"collect_set({self._period})").first()[0]
-        return [commit["settled"][period] for period in periods if period in commit["settled"]]
-
-    def _commit(self, commit: dict) -> None:
-        number = commit["number"] + 1
-        self._commits.create_text(_commit_name(number), json.dumps(commit | {"number": number}))
-
-    def _last_commit(self) -> dict:
-        """Commits are numbered without gaps, so the last is found by a galloping search and not by listing them all."""
-        step = 1
-        while step:
-            if self._commits.has(_commit_name(self._known_commit + step)):
-                self._known_commit, step = self._known_commit + step, 2 * step
-            else:
-                step //= 2
-        if not self._known_commit:
-            return {"number": 0, "unit": self._unit, "settled": {}, "deltas": [], "named": {}, "applied": {}}
-        return json.loads(self._commits.read_text(_commit_name(self._known_commit)))
-
-    def _combined(self, folders: Iterable[str]) -> DataFrame:
-        return aggregate(self._rows(folders), self._keys, **self._combine)
+        """Fold the batches into the periods that they touch. The table's rows stay the same at every step."""
+        batches, periods = self._unfolded(), self._newest(self._periods)
+        recent = self._rows(batches.values())
+        for period in self._periods_of(recent):
+            own, earlier = recent.where(f"{self._period} = '{period}'"), [periods[period]] if period in periods else []
+            included = aggregate(own.union(self._rows(earlier)).where("_batch IS NOT NULL"), ["_batch"], ds="min(ds)")
+            write_snapshot(union_tables([self._combined(own, earlier), included]), f"{self._periods}/{period}")
+        write_snapshot(self._listing([*self._folded_names(), *batches]), self._folded)
+
+    def _combined(self, recent: DataFrame, period_folders: Sequence[str]) -> DataFrame:
+        """Those periods with the recent rows, except of batches that a stopped compaction has already put there."""
+        if period_folders:
+            stored, recent = (derive(own, _period=self._period) for own in (self._rows(period_folders), recent))
+            missing = recent.join(stored.where("_batch IS NOT NULL"), ["_batch", "_period"], "left_anti")
+            recent = stored.where("_batch IS NULL").unionByName(missing)
+        return aggregate(recent, self._keys, **self._combine)
+
+    def _unfolded(self) -> dict[str, str]:
+        return self._newest(self._batches, self._folded_names())
+
+    def _folded_names(self) -> set[str]:
+        """The batches that are in all their periods. This list only saves reading them."""
+        listed = latest_snapshot(self.spark, self._folded)
+        return set() if listed is None else {name for (name,) in listed.collect()}
+
+    def _newest(self, path: str, skip: Iterable[str] = ()) -> dict[str, str]:
+        names = sorted(set(Folder(self.spark, path).names()).difference(skip))
+        return {name: folder for name in names if (folder := latest_attempt(self.spark, f"{path}/{name}"))}
+
+    def _periods_of(self, rows: DataFrame) -> list[str]:
+        return sorted(rows.selectExpr(f"collect_set({self._period})").first()[0])
 
     def _rows(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*map(self._data.child, folders))
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:010}.json"
-
+        return self.spark.read.schema(f"{self._schema}, _batch string").parquet(*folders)
 
-def _including(number: int, runs: list[list[int]]) -> list[list[int]]:
-    """Add a number to runs of consecutive numbers, which keep the record short however long a stream lasts."""
-    joined: list[list[int]] = []
-    for first, last in sorted([*runs, [number, number]]):
-        if joined and joined[-1][1] + 1 == first:
-            joined[-1][1] = last
-        else:
-            joined.append([first, last])
-    return joined
+    def _listing(self, names: Sequence[str]) -> DataFrame:
+        return self.spark.sql(f"SELECT explode({literal(names)}::array<string>) AS _batch")
