@@ -68,6 +68,8 @@ def fit_pooled_trees(history: DataFrame, features: Sequence[str], settings: Boos
         stepSize=settings.learning_rate / 2,
         maxBins=settings.n_bins or DEFAULT_BINS,
         minInstancesPerNode=settings.min_leaf_rows,
+        # Until a checkpoint, every task is sent all trees since the last one.
+        checkpointInterval=2,
         seed=0,
     )
     rows = materialize(dealt.select(_vector(features).alias("_features"), "_mean", "_copies"))
