@@ -19,30 +19,31 @@ from tillcast.operators.joins import broadcast_if_few
 from tillcast.operators.ranking import running_total
 from tillcast.session import materialize
 
-_ERROR = "nanvl(abs(yhat - y_true), NULL)"
 # Errors are first counted in bands, each about 3% wider than the one before.
-_BAND = "floor(32 * log1p(_error))"
+_BAND = "floor(32 * ln(_error + 1e-9))"
 
 
 def calibrate_intervals(
-    forecasts: DataFrame, by: Sequence[str], origins: Sequence[date], coverage: float = 0.8
+    forecasts: DataFrame, by: Sequence[str], origins: Sequence[date], coverage: float = 0.8, scale: str = "1"
 ) -> DataFrame:
     """Add ``conformal_margins``, the interval ``yhat_lower`` to ``yhat_upper``, and whether it ``covered`` ``y_true``.
 
-    ``forecasts`` is read several times, so materialise a costly one.
+    Errors are measured in units of the positive expression ``scale``, such as ``yhat``, and each row's ``margin`` is
+    scaled back. ``forecasts`` is read several times, so materialise a costly one.
     """
-    margins = broadcast_if_few(materialize(conformal_margins(forecasts, by, origins, coverage)))
+    margins = broadcast_if_few(materialize(conformal_margins(forecasts, by, origins, coverage, scale)))
     return derive(
         forecasts.join(margins, [*by, "origin"], "left"),
         n_errors="coalesce(n_errors, 0)",
-        yhat_lower="yhat - margin",
-        yhat_upper="yhat + margin",
-        covered=f"{_ERROR} <= margin",
+        margin=f"margin * ({scale})",
+        yhat_lower=f"yhat - margin * ({scale})",
+        yhat_upper=f"yhat + margin * ({scale})",
+        covered=f"{_error(scale)} <= margin",
     )
 
 
 def conformal_margins(
-    forecasts: DataFrame, by: Sequence[str], origins: Sequence[date], coverage: float = 0.8
+    forecasts: DataFrame, by: Sequence[str], origins: Sequence[date], coverage: float = 0.8, scale: str = "1"
 ) -> DataFrame:
     """``(*by, origin, n_errors, margin)`` from each group's absolute errors on days before the origin.
 
@@ -53,7 +54,7 @@ def conformal_margins(
     if not 0 < coverage < 1:
         raise ValueError("The coverage must lie between 0 and 1")
     group = [*by, "origin"]
-    scored = forecasts.selectExpr(*by, "date(ds) AS ds", f"{_ERROR} AS _error")
+    scored = forecasts.selectExpr(*by, "date(ds) AS ds", f"{_error(scale)} AS _error")
     errors = derive(scored.where("ds IS NOT NULL AND _error IS NOT NULL"), _band=_BAND)
     targets = materialize(_bands_of_margins(_known_by_band(errors, by, origins), group, Fraction(str(coverage))))
     candidates = errors.join(broadcast_if_few(targets), [*by, "_band"]).where("ds < origin")
@@ -63,6 +64,10 @@ def conformal_margins(
     return targets.join(margins, group, "left").selectExpr(*group, "n_errors", "margin")
 
 
+def _error(scale: str) -> str:
+    return f"nanvl(try_divide(abs(yhat - y_true), {scale}), NULL)"
+
+
 def _known_by_band(errors: DataFrame, by: Sequence[str], origins: Sequence[date]) -> DataFrame:
     """How many errors of each band are ``_known`` at each origin. This table does not grow with the series."""
     band = [*by, "_band"]

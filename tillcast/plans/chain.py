@@ -32,6 +32,8 @@ from tillcast.settings import (
     SPLIT,
     SUMMER_ORIGIN,
 )
+from tillcast.sources.model_store import load_pooled_trees, save_pooled_trees
+from tillcast.sources.tables import load_table
 
 
 def chain_forecast(
@@ -60,14 +62,18 @@ def pooled_tree_forecast(
     origin: date = SUMMER_ORIGIN,
     require_open: bool = True,
     learner: BoostedTrees = TREES,
+    model_path: str | None = None,
 ) -> DataFrame:
     """16 days for every open shop, even on its first day, from one tree model learnt from all shops' earlier days.
 
     The shop is no feature, so equal conditions give equal forecasts. ``own_yhat`` and ``own_error`` come from trees of
     the shop's own ``n_train`` days, where it has two or more, and show from what age on a shop is better off alone.
+    With a ``model_path``, the pooled model is saved there for ``forecast_from_pooled_path``.
     """
     setup = DailySetup.prepare(spark, data_dir, DAILY_FEATURES, [origin], require_open)
     pooled = fit_pooled_trees(setup.history.where(f"ds < {literal(origin)}"), DAILY_FEATURES, learner)
+    if model_path:
+        save_pooled_trees(spark, pooled, model_path)
     open_shops = setup.assessed.where("status != 'closed'").selectExpr(*SPLIT, "n_train")
     alone = setup.forecast_with(learner, days_ahead(open_shops, data_dir, DAILY_FEATURES, [origin]))
     both = pooled.predict(derive(alone, own_yhat=f"if(n_train >= {MIN_TRAINING_ROWS}, yhat, NULL)"))
@@ -75,6 +81,15 @@ def pooled_tree_forecast(
     return scored.selectExpr(*SHOP, "ds", "n_train", "n_pooled", "yhat", "own_yhat", "y_true", "error", "own_error")
 
 
+def forecast_from_pooled_path(
+    spark: SparkSession, data_dir: str, model_path: str, origin: date = SUMMER_ORIGIN
+) -> DataFrame:
+    """16 days from saved pooled trees for every shop in the register, even one yet to open. No sales are read."""
+    pooled = load_pooled_trees(spark, model_path)
+    shops = load_table(spark, data_dir, "shops").selectExpr(*SHOP, f"{literal(origin)} AS origin")
+    return pooled.predict(days_ahead(shops, data_dir, pooled.features, [origin])).select(*SHOP, "ds", "yhat")
+
+
 def calibrated_intervals(
     spark: SparkSession,
     data_dir: str,
@@ -88,10 +103,29 @@ def calibrated_intervals(
     An error counts once its day lies before the origin, so the first origins have no interval. To serve a new forecast,
     add its origin to past ones. The ``coverage`` holds over the chain: more for small shops, and less for large ones.
     """
+    return _calibrated(DailySetup.prepare(spark, data_dir, spec.features, origins, require_open), spec, coverage, "1")
+
+
+def shop_scaled_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    origins: Sequence[date] = BACKTEST_ORIGINS,
+    coverage: float = 0.8,
+    require_open: bool = True,
+    spec: ModelSpec = MAIN,
+) -> DataFrame:
+    """``calibrated_intervals`` from errors relative to the forecast, so that a margin grows with the shop and the day.
+
+    Small and large shops then come much nearer to the same ``coverage``.
+    """
     setup = DailySetup.prepare(spark, data_dir, spec.features, origins, require_open)
+    return _calibrated(setup, spec, coverage, "yhat")
+
+
+def _calibrated(setup: DailySetup, spec: ModelSpec, coverage: float, scale: str) -> DataFrame:
     predicted = predict(setup.fit(spec), setup.future(), SPLIT, spec.features)
     raised = derive(predicted, yhat=clip_lower("yhat", DAILY_FORECAST_FLOOR))
     issued = (*SPLIT, "ds", "lead_day", "yhat")
     scored = materialize(setup.with_actuals(raised).selectExpr(*issued, "y_true"))
-    calibrated = calibrate_intervals(scored, ["lead_day"], origins, coverage)
+    calibrated = calibrate_intervals(scored, ["lead_day"], setup.origins, coverage, scale)
     return calibrated.selectExpr(*issued, "n_errors", "margin", "yhat_lower", "yhat_upper", "y_true", "covered")
