@@ -6,9 +6,11 @@ Legal role initials are ``(s?(ua)+)?``. A stretch is given by its ``shape``: for
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import batched
 from math import inf
+from operator import itemgetter
 from typing import NamedTuple
 
 BLANK, DUPLICATE, TRUNCATED, SOUND = "bdt-"
@@ -24,6 +26,7 @@ _INSERTS_TO_CLOSE = (0, 2, 1, 0)
 
 _PASSAGES = [(entry, goal) for entry in range(CLOSED) for goal in range(min(entry, ASKED), CLOSED + 1)]
 _IMPOSSIBLE = (inf, "")
+_BY_BOUND, _BY_AUDIT = itemgetter(0), itemgetter(1)
 
 
 class Way(NamedTuple):
@@ -37,28 +40,13 @@ class Way(NamedTuple):
 def cheapest_edits(shape: str, entry: int = EMPTY, goal: int = CLOSED) -> tuple[float, str]:
     """The least ``(cost, audit)`` that leads through the turns from ``entry`` to ``goal``; infinite if none does.
 
-    A node is the number of turns done and the state. A prefix is dropped if even its lower bound cannot beat the
-    incumbent, or if a prefix at least as good has reached its node. The stack is empty only when every other prefix has
-    been dropped for one of these reasons, which proves the incumbent optimal.
+    A first search tries the most promising edits first, and proves the least cost. A second, starting from that
+    incumbent, tries them in the order of their letters, and proves the least audit. Neither enters a node again unless
+    it comes there more cheaply, so the many ties between audits cannot make the work explode.
     """
     turns = list(batched(shape, 2))
-    bounds = _suffix_bounds(turns)
-    incumbent, dominant, stack = _IMPOSSIBLE, {}, [(0, "", 0, 0, entry)]
-    while stack:
-        at_least, audit, cost, done, state = stack.pop()
-        if (at_least, audit) >= incumbent or (cost, audit) >= dominant.get((done, state), _IMPOSSIBLE):
-            continue
-        dominant[done, state] = cost, audit
-        if done < len(turns):
-            branches = [
-                (cost + price + bounds[done + step][after], audit + edit, cost + price, done + step, after)
-                for edit, price, step, after in _edits(state, *turns[done])
-                if goal >= min(after, ASKED)
-            ]
-            stack += sorted(branches, reverse=True)
-        elif goal in (state, CLOSED):
-            incumbent = min(incumbent, _closed(cost, audit, state) if goal == CLOSED else (cost, audit))
-    return incumbent
+    search = partial(_branch_and_bound, turns, _suffix_bounds(turns), entry, goal)
+    return search(search(_IMPOSSIBLE, _BY_BOUND), _BY_AUDIT)
 
 
 def edited_turns(shape: str, entry: int, audit: str) -> Iterator[tuple[int | None, str | None]]:
@@ -105,6 +93,37 @@ def choose_ways(stretches: Sequence[Sequence[Way]], entry: int, goal: int) -> tu
     return cost, chosen
 
 
+def _branch_and_bound(
+    turns: Sequence[tuple[str, str]],
+    bounds: Sequence[Sequence[int]],
+    entry: int,
+    goal: int,
+    incumbent: tuple[float, str],
+    order: Callable,
+) -> tuple[float, str]:
+    """Search depth first. A node is the number of turns done and the state.
+
+    A prefix is dropped if even its lower bound cannot beat the incumbent, or if an earlier one has reached its node at
+    no greater cost. The stack is empty only when every prefix has been finished or dropped for one of these reasons.
+    """
+    dominant, stack = {}, [(0, "", 0, 0, entry)]
+    while stack:
+        at_least, audit, cost, done, state = stack.pop()
+        if (at_least, audit) >= incumbent or cost >= dominant.get((done, state), inf):
+            continue
+        dominant[done, state] = cost
+        if done < len(turns):
+            branches = [
+                (cost + price + bounds[done + step][after], audit + edit, cost + price, done + step, after)
+                for edit, price, step, after in _edits(state, *turns[done])
+                if goal >= min(after, ASKED)
+            ]
+            stack += sorted(branches, key=order, reverse=True)
+        elif goal in (state, CLOSED):
+            incumbent = min(incumbent, _closed(cost, audit, state) if goal == CLOSED else (cost, audit))
+    return incumbent
+
+
 def _edits(state: int, initial: str, fault: str) -> Iterator[tuple[str, int, int, int]]:
     """``(letter, cost, turns done, next state)`` of each edit that is open at a turn."""
     yield "D", _DELETE_COST, 1, state
