@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import accumulate, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -116,7 +117,7 @@ def test_encoding_each_different_word_once_changes_no_token(plain, tokenizers, m
     @given(st.lists(tricky | st.text(" a.", max_size=30) | st.text(max_size=30), min_size=1))
     def check(texts):
         found = encode_texts([text.encode() for text in texts], tokenizers.sides, np.dtype("<u2"))
-        for side, column in enumerate(found):
+        for side, column in enumerate(map(pa.concat_arrays, zip(*found))):
             expected = [[number for group in plain.groups_of(text) for number in group[side]] for text in texts]
             assert [np.frombuffer(own, "<u2").tolist() for own in column.to_pylist()] == expected
 

@@ -7,42 +7,47 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillcast.llm.kernels.characters import ranges
 from tillcast.llm.texts import binary_array, binary_content
 from tillcast.llm.vocabularies import Vocabulary
 
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL, _WORDS_PER_BATCH = 1024, 1 << 15
 # Words are encoded behind this one, so that the first of them is no special case.
 _OPENING = b" ."
 
 
-def encode_texts(texts: Sequence[bytes], sides: Sequence[Vocabulary], id_type: np.dtype) -> list[pa.Array]:
-    """For each side, the packed ids of a space and each text. None for an empty text, or if a side misspells it."""
-    spaced = [text and b" " + text for text in texts]
-    data, text_edges = np.frombuffer(b"".join(spaced), np.uint8), np.cumsum([0, *map(len, spaced)])
+def encode_texts(texts: Sequence[bytes], sides: Sequence[Vocabulary], id_type: np.dtype) -> Iterator[list[pa.Array]]:
+    """For a few texts at a time, each side's packed ids of a space and the text; none if it is empty or misspelt."""
     by_word = all(side.splits_words for side in sides)
+    words, first_words = _numbered_words(texts, by_word)
+    encoded = [_encode_words(words.dictionary, side, by_word) for side in sides]
+    misspelt = np.any([sizes == 0 for _, sizes in encoded], axis=0)
+    tables = [binary_array(ids.astype(id_type), sizes) for ids, sizes in encoded]
+    cuts = np.flatnonzero(np.diff(first_words[:-1] // _WORDS_PER_BATCH, prepend=-1))
+    for first, end in pairwise([*cuts, len(texts)]):
+        numbers = words.indices[first_words[first] : first_words[end]].to_numpy()
+        owners = np.repeat(np.arange(end - first), np.diff(first_words[first : end + 1]))
+        kept = ~np.isin(owners, owners[misspelt[numbers]])
+        offsets = np.searchsorted(owners[kept], np.arange(end - first + 1)).astype(np.int32)
+        yield [pc.binary_join(pa.ListArray.from_arrays(offsets, own.take(numbers[kept])), b"") for own in tables]
+
+
+def _numbered_words(texts: Sequence[bytes], by_word: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts' words, each with the white space before it, and where each text's first word stands."""
+    data = np.frombuffer(b" ".join([b"", *filter(None, texts)]), np.uint8)
+    text_edges = np.cumsum([0, *(len(text) + bool(text) for text in texts)])
     is_cut = _after_visible(data) & np.append(data == ord(" "), False) & by_word
     is_cut[text_edges] = True
     cuts = np.flatnonzero(is_cut)
-    words = binary_array(data, np.diff(cuts)).dictionary_encode()
-    encoded = [_encode_words(words.dictionary, side, by_word) for side in sides]
-
-    numbers, n_words = words.indices.to_numpy(), np.diff(np.searchsorted(cuts, text_edges))
-    owners = np.repeat(np.arange(len(texts)), n_words)
-    misspelt = np.any([sizes == 0 for _, sizes in encoded], axis=0)
-    kept = ~np.isin(owners, owners[misspelt[numbers]])
-    numbers, owners, packed = numbers[kept], owners[kept], []
-    for ids, sizes in encoded:
-        tokens = ids.astype(id_type)[ranges((np.cumsum(sizes) - sizes)[numbers], sizes[numbers])]
-        packed.append(binary_array(tokens, np.bincount(owners, sizes[numbers], len(texts)).astype(int)))
-    return packed
+    return binary_array(data, np.diff(cuts)).dictionary_encode(), np.searchsorted(cuts, text_edges)
 
 
 def _after_visible(data: np.ndarray) -> np.ndarray:
     """For each offset up to the end, whether it follows printable ASCII or a character from U+00C0 to U+07FF."""
     padded = np.pad(data, (2, 0))
-    return (padded[1:] > 0x20) & (padded[1:] < 0x7F) | (padded[:-1] >= 0xC3) & (padded[:-1] <= 0xDF)
+    lead, last = padded[:-1], padded[1:]
+    return (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF) & (last >= 0x80)
 
 
 def _encode_words(words: pa.Array, side: Vocabulary, may_join: bool) -> tuple[np.ndarray, np.ndarray]:

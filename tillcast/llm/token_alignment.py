@@ -8,7 +8,6 @@ an array from A ids to B ids and counted in vectors as long as A's vocabulary; o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
 
@@ -32,7 +31,7 @@ MOST_BROADCAST_PAIRS = 2_000_000
 _ALIGNED = {"a_ids": "binary", "b_ids": "binary", "groups": "string"}
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 # Bytes of text whose repeated words are encoded once, and bytes of ids that are grouped within the processor's cache.
-_ENCODED_AT_ONCE, _GROUPED_AT_ONCE = 6 << 20, 1 << 18
+_ENCODED_AT_ONCE, _GROUPED_AT_ONCE = 16 << 20, 1 << 18
 _CHUNKS_PER_SUM = 64
 
 
@@ -57,10 +56,11 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = id_labels(identity)
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _ENCODED_AT_ONCE)):
-            a_ids, b_ids = encode_texts(chunk["text"].to_pylist(), tokenizers.sides, identity.id_type)
-            for rows in chunks(a_ids, _GROUPED_AT_ONCE):
-                written = Groups(identity, a_ids[rows], b_ids[rows]).written(labels)
-                yield pa.record_batch([chunk["kept"][rows], a_ids[rows], b_ids[rows], written], ["kept", *_ALIGNED])
+            waiting = chunk["kept"]
+            for a_ids, b_ids in encode_texts(chunk["text"].to_pylist(), tokenizers.sides, identity.id_type):
+                written = Groups(identity, a_ids, b_ids).written(labels)
+                yield pa.record_batch([waiting[: len(a_ids)], a_ids, b_ids, written], ["kept", *_ALIGNED])
+                waiting = waiting[len(a_ids) :]
 
     packed = docs.select(_packed(kept), utf8().alias("text"))
     schema = StructType([packed.schema["kept"], *StructType.fromDDL(", ".join(map(" ".join, _ALIGNED.items())))])

@@ -9,6 +9,7 @@ changes no token.
 from __future__ import annotations
 
 import json
+import os
 import re
 from functools import cached_property
 from pathlib import Path
@@ -49,6 +50,8 @@ class ByteLevelVocabulary:
     def _tokenizer(self):
         from tokenizers import Tokenizer
 
+        # Spark gives a task one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._model)
         tokenizer.no_truncation()
         tokenizer.no_padding()
