@@ -82,6 +82,14 @@ def test_merged_partition_sketches_estimate_like_one_dense_sketch():
         np.testing.assert_array_equal(estimates, dense[count_min._counters(own)].min(axis=0).clip(max=2))
 
 
+def test_a_sketch_as_wide_as_a_petabyte_needs_no_more_memory():
+    count_min, items = CountMin(width=10**15, depth=2), np.arange(5000, dtype=np.uint64) % 4990
+    sketch = count_min.sketch(items)
+    alone = [np.packbits(np.frombuffer(counts, np.uint8) - 1).tobytes() for counts in sketch["counts"].to_pylist()]
+    estimates = count_min.estimates(items, sketch.append_column("totals", pa.array(alone)))
+    np.testing.assert_array_equal(estimates, 1 + (items < 10))
+
+
 def test_kept_words_keep_their_white_space(spark):
     result = remove_repeated_passages(documents(["a b c", " x\n\na  b\tc y\n", "z a b c \n"]), 3)
     assert rows(result, "doc_id", "text") == [(0, "a b c"), (1, " x\n\ny\n"), (2, "z ")]

@@ -35,18 +35,16 @@ class CountMin:
         counters, counts = np.unique(self._counters(hashes), return_counts=True)
         shards, addresses = np.divmod(counters, self._shard_counters)
         gaps = np.minimum(np.diff(counters, prepend=0), addresses)
-        shards, sizes = np.unique(shards, return_counts=True)
+        shards, sizes = _run_lengths(shards)
         listed = {"counts": counts.clip(max=REPEATED)} | {name: gaps >> 8 * at for at, name in enumerate(GAP_BYTES)}
         columns = {name: binary_array(values.astype(np.uint8), sizes) for name, values in listed.items()}
         return pa.table({"shard": shards.astype(np.int32), **columns})
 
     def estimates(self, hashes: np.ndarray, merged: pa.Table) -> np.ndarray:
         """Each item's least counter, given the ``merged`` rows of these same items' sketch. It is never too low."""
-        counters = self._counters(hashes).ravel()
-        order = np.argsort(counters)
-        counters = counters[order]
+        counters, order = _sorted_with_order(self._counters(hashes).ravel())
         is_new = np.diff(counters, prepend=-1) > 0
-        sizes = np.unique(counters[is_new] // self._shard_counters, return_counts=True)[1]
+        _, sizes = _run_lengths(counters[is_new] // self._shard_counters)
         totals = 1 + np.unpackbits(_joined(merged.sort_by("shard")["totals"]))[_bit_places(sizes)]
         values = np.empty(len(counters), np.uint8)
         values[order] = totals[np.cumsum(is_new) - 1]
@@ -73,6 +71,21 @@ def merged_totals(shard: pa.Table) -> pa.Array:
     return binary_array(np.packbits(bits), (sizes + 7) // 8)
 
 
+def _sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a value and its place fit into one number, sorting those is several times faster than ``argsort``."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(values)
+        return values[order], order
+    both = np.sort(values << bits | np.arange(len(values)))
+    return both >> bits, both & (1 << bits) - 1
+
+
+def _run_lengths(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[firsts], np.diff(firsts, append=len(ordered))
+
+
 def _bit_places(sizes: np.ndarray) -> np.ndarray:
     """Where the bits of rows of these sizes lie, if each row begins a new byte."""
     padded = (sizes + 7) // 8 * 8

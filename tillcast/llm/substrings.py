@@ -30,6 +30,7 @@ WINDOW_WORDS = 20
 
 _ADDED = {"n_words": "bigint", "n_removed": "bigint", "removed": "array<struct<start: bigint, end: bigint>>"}
 _HASH_BITS = 62
+_BLOCKS_PER_TASK = 32
 # A window's ``spot`` is its block times this, plus its number in the block.
 _BLOCK_SPOTS = 1 << 32
 
@@ -185,7 +186,8 @@ class _Passes:
         return both.applyInArrow(lambda rows, own: task.cut(rows, own), schema)
 
     def _grouped(self, df: DataFrame, key: str = "block") -> GroupedData:
-        return df.repartitionById(self.n_blocks, key).groupBy(key)
+        n_tasks = max(ceil(self.n_blocks / _BLOCKS_PER_TASK), task_count(df.sparkSession))
+        return df.repartitionById(n_tasks, key).groupBy(key)
 
     def _schema(self, kept: str, added: dict[str, str]) -> StructType:
         fields = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in added.items()))
