@@ -62,6 +62,14 @@ def test_only_line_one_names_the_columns_and_bad_lines_stop_nothing(spark, tmp_p
     ]
 
 
+@pytest.mark.usefixtures("small_pieces")
+def test_half_a_line_end_spoils_only_the_last_line(spark, tmp_path):
+    whole = "date;item_price\r\n" + "2022-01-01;7\r\n" * 2000
+    write_files(tmp_path, {"1/orders2022.csv": whole, "2/orders2022.csv": whole[:-1], "3/orders2022.csv": whole[:-2]})
+    counts = read_order_folder(spark, str(tmp_path)).groupBy("shop_id", "status").count()
+    assert rows(counts) == [(1, "ok", 2000), (2, "bad_price", 1), (2, "ok", 1999), (3, "ok", 2000)]
+
+
 def test_a_prefix_of_mixed_quoted_layouts_is_united_by_name(spark, tmp_path):
     files = {
         "a.csv": 'price,quantity,name\n900,3,"cone, large"\n',

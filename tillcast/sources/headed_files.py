@@ -7,12 +7,13 @@ no file is read whole.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from tillcast.functions.sql import aggregate, derive, derive_once, literal, quoted
+from tillcast.functions.sql import aggregate, derive, derive_once, literal, over, quoted
 from tillcast.operators.joins import broadcast_if_few
 from tillcast.session import materialize
 
@@ -45,9 +46,9 @@ class HeadedFiles:
         ``text``, and ``is_ragged`` if it has not as many fields as the header. Lines end in LF or CRLF.
         """
         cut, scan = literal(_verbatim(self.sep)), self._text()
-        lines = scan.selectExpr(*_PLACE, f"{_LINE} AS line").where("line != ''")
-        headed = self._with_layouts(lines, self._layouts(scan, f"split(_header, {cut})"))
-        split = derive_once(headed.where("NOT line <=> _header"), _fields=f"split(line, {cut})")
+        layouts = self._layouts(scan, f"split(_header, {cut})")
+        lines = _without_line_ends(self._with_layouts(scan.selectExpr(*_PLACE, "value"), layouts), layouts)
+        split = derive_once(lines.where("line != '' AND NOT line <=> _header"), _fields=f"split(line, {cut})")
         ragged = "NOT size(_fields) <=> _width AS is_ragged"
         return split.selectExpr("file_path", "file_id", *self.labels, "line", ragged, self._picked("trim({})"))
 
@@ -69,19 +70,34 @@ class HeadedFiles:
     def _layouts(self, scan: DataFrame, header_names: str) -> DataFrame:
         """One row per file. A task reads its lines in order, so line 1 is the first of the split that starts at 0.
 
-        Only lines that hold a wanted name keep their text. All others fold into one row per file before the shuffle.
+        Only lines that hold a wanted name keep their text. All others fold into one row per split before the shuffle.
         """
         sep, names = _verbatim(self.sep), "|".join(map(_verbatim, self.columns))
         mentions = " OR ".join(f"contains(value, {literal(name)})" for name in self.columns)
         as_field = literal(rf'(\A|{sep})[ "]*({names})[ "]*({sep}|\r?\z)')
-        lines = scan.where("_metadata.file_block_start = 0").selectExpr(
+        lines = scan.selectExpr(
             "_metadata.file_path",
             "_metadata.file_size AS _size",
-            f"if(({mentions}) AND rlike(value, {as_field}), {_LINE}, NULL) AS _text",
+            "_metadata.file_block_start AS _start",
+            f"if(_start = 0 AND ({mentions}) AND rlike(value, {as_field}), {_LINE}, NULL) AS _text",
             "monotonically_increasing_id() AS _place",
+            "value",
+        )
+        extents = aggregate(
+            lines,
+            ["file_path", "_size", "_start", "_text"],
+            _first="min(_place)",
+            _last="max(_place)",
+            _bytes="sum(octet_length(value) + 1)",
+            _with_cr=r"max_by(if(endswith(value, '\r'), xxhash64(value), NULL), _place)",
+        )
+        lacks_last_lf = f"_size + 1 - sum(_bytes) IN (0, {len(BOM_UTF8)})"
+        headers = aggregate(
+            extents,
+            ["file_path", "_size"],
+            _header="min_by(_text, struct(_start, _first))",
+            _cut_off=f"if({lacks_last_lf}, max_by(_with_cr, struct(_start, _last)), NULL)",
         )
-        earliest = aggregate(lines, ["file_path", "_size", "_text"], _place="min(_place)")
-        headers = aggregate(earliest, ["file_path", "_size"], _header="min_by(_text, _place)")
         named = derive(headers, _names=f"transform({header_names}, name -> trim(name))", **self.labels)
         places = f"transform({literal(self.columns)}, name -> int(array_position(_names, name)) - 1)"
         layouts = derive(named, file_id="monotonically_increasing_id()", _width="size(_names)", _places=places)
@@ -102,6 +118,15 @@ class HeadedFiles:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.glob)
 
 
+def _without_line_ends(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add the ``line``. A CR at the very end of a file is no line end, so one of the lines like its last keeps it."""
+    if layouts.where("_cut_off IS NOT NULL").isEmpty():
+        return derive(rows, line=_LINE)
+    like_last, is_last = "_cut_off <=> xxhash64(value)", f"row_number() {over(['file_id'], '_stretch DESC')} = 1"
+    candidates = derive(rows.where(like_last), line=f"if({is_last}, value, {_LINE})")
+    return derive(rows.where(f"NOT {like_last}"), line=_LINE).union(candidates)
+
+
 def _verbatim(text: str) -> str:
     """A pattern for just this text. A single character stays one that Spark can split at without matching."""
     return "".join(character if character.isalnum() else "\\" + character for character in text)
