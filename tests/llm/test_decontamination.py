@@ -183,3 +183,26 @@ def test_empty_tables(spark):
     text = prose(random.Random(3), 20)
     assert rows(mark_contamination(documents([]), frame(ITEMS, [(1, text)]))) == []
     assert rows(drop_contaminated(documents([text]), frame(ITEMS, []))) == [(0, text)]
+
+
+@pytest.mark.parametrize("edit", ["x", "", "xy"], ids=["replacing", "deleting", "inserting"])
+def test_evenly_spread_edits_that_spare_the_fewest_q_grams_hide_no_passage(edit):
+    item, texts = prose(random.Random(5), 60).replace(" ", "")[:160], []
+    for start in range(8):
+        for first, step in [(first, step) for step in (4, 8, 9, 10) for first in range(10)]:
+            letters = list(item[start : start + 100])
+            for at in range(first, first + 10 * step, step):
+                letters[at] = edit.replace("y", letters[at])
+            texts.append("".join(letters).encode())
+    assert all(PassageIndex([item.encode()], MatchRule()).search(texts))
+
+
+def test_a_phrase_that_all_items_and_texts_share_is_hardly_ever_aligned(monkeypatch):
+    chance, aligned = random.Random(6), []
+    items, texts = (
+        [f"{prose(chance, 25)} which of the following is {prose(chance, 25)}".encode() for _ in range(100)]
+        for _ in range(2)
+    )
+    monkeypatch.setattr(PassageIndex, "_align", lambda self, text, bands, lengths: aligned.extend(bands.T) or ())
+    assert not any(PassageIndex(items, MatchRule()).search(texts))
+    assert len({(text, item) for text, item, *_ in aligned}) < 0.1 * len(items) * len(texts)

@@ -3,6 +3,10 @@
 An edit destroys at most q of a passage's q-grams. So a passage of m characters that occurs with at most k edits shares
 at least m + 1 - q(k + 1) of them with the text, and they lie on at most k + 1 neighbouring diagonals, a diagonal being
 the position in the text less that in the passage. Only bands of diagonals with so many hits need to be aligned.
+
+The lemma also holds for the q-grams at every s-th offset, of which an edit destroys at most q / s, rounded up. It is
+applied twice in that form. Long q-grams, which seldom meet by chance, are looked up to open bands. A shared phrase is
+enough for that, so q-grams of half the length, most of which must be shared, are then counted in the open bands only.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from tillcast.llm.kernels.characters import fold, ranges
 
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
+_LEAST_SPARSE_HITS = 3
 _OUTSIDE = 0xFFFFFFFF
 
 
@@ -71,11 +76,15 @@ class PassageIndex:
         self._longest, self._most_edits = rule.passage_chars, int(self._budgets.max(initial=0))
         # The lemma promises a shared q-gram only up to this length, so short passages get a table of their own.
         gram_lengths = np.minimum(rule.q, self._lengths // (self._budgets + 1))
-        self._last_grams = self._lengths - gram_lengths
-        self._least_hits = self._lengths + 1 - gram_lengths * (self._budgets + 1)
+        strides = np.ones_like(sizes)
+        for stride in range(2, rule.q + 1):
+            strides[self._least_hits(gram_lengths, stride) >= _LEAST_SPARSE_HITS] = stride
+        self._opening_hits = self._least_hits(gram_lengths, strides)
+        self._half_hits = self._least_hits(_half(gram_lengths), _half(gram_lengths))
         self._tables = [
-            _GramTable(self._codes, self._starts, sizes, np.flatnonzero(gram_lengths == q), int(q))
+            _GramTable(self._codes, self._starts[own], sizes[own], strides[own], int(q))
             for q in np.unique(gram_lengths[gram_lengths > 0])
+            for own in [gram_lengths == q]
         ]
 
     def search(self, texts: Sequence[bytes]) -> list[list[tuple[int, int, int, int, float]]]:
@@ -94,60 +103,87 @@ class PassageIndex:
                 found[owner].append((item, start, end, int(edits.min()), len(edits) / int(self._passage_counts[item])))
         return [sorted(matches) for matches in found]
 
+    def _least_hits(self, q: np.ndarray, stride: np.ndarray | int) -> np.ndarray:
+        """For each item, how many of its q-grams at every ``stride``-th offset survive in a passage that occurs."""
+        return (self._lengths - q + 1) // stride - self._budgets * -(-q // stride)
+
     def _best_places(self, text: _Normalized, table: _GramTable) -> Iterator[np.ndarray]:
         """Batches of (text, item, passage, edits, start, end). A text is handed on whole, once the scan is past it."""
         reach = self._longest + 3 * (self._most_edits + 1)
         best = np.empty((6, 0), np.int64)
-        for positions, items, offsets in table.hits(text.codes, reach):
+        nearby = _marks_nearby(_marks(text.codes, _half(table.q)), 3 * self._most_edits + 1)
+        for positions, places in table.hits(text.codes, reach):
             passed = text.ends[best[0]] + reach < positions[0]
             yield best[:, passed]
-            bands = self._with_close_cores(text, self._candidate_bands(text, positions, items, offsets))
+            opened = self._open_bands(positions, places, table.q)
+            kept = [self._recount(opened[:, batch], table, nearby) for batch in _batches(opened.shape[1])]
+            bands = self._with_close_cores(text, self._in_texts(text, np.hstack([opened[:, :0], *kept])))
             best = np.hstack([best[:, ~passed], *self._places(text, bands)])
             owners, _, passages, edits, starts, ends = best
             best = best[:, np.lexsort([-starts, ends, edits, passages, owners])]
             best = best[:, _group_starts(best[:3])]
         yield best
 
-    def _candidate_bands(
-        self, text: _Normalized, positions: np.ndarray, items: np.ndarray, offsets: np.ndarray
-    ) -> np.ndarray:
-        """(text, item, passage, lowest diagonal) for the bands in which a passage meets the lemma's bound.
+    def _open_bands(self, positions: np.ndarray, places: np.ndarray, q: int) -> np.ndarray:
+        """(lowest diagonal, first, end) of the runs of passages that meet the lemma's bound in a band.
 
-        An item's hits are counted in bins of k + 1 diagonals. A band is a bin and the next, so neighbouring bands
-        overlap. Only where the whole item has enough hits are they counted again for each of its passages.
+        Hits fall into bins of k + 1 diagonals. A band is a bin and the next, so every hit counts in two bands; its
+        lowest bit is set in the band that begins with its bin. Hits that all lie in a band's second bin are left to
+        the next band.
         """
-        width, shift = self._most_edits + 1, len(self._codes)
-        bins = items << 32 | (positions - offsets + shift) // width
-        order = np.argsort(bins)
-        firsts = _group_starts(bins[None, order])
-        bands, counts = bins[order[firsts]], np.diff(firsts, append=len(bins))
-        counts[:-1] += counts[1:] * (np.diff(bands) == 1)
-        enough = counts >= self._least_hits[bands >> 32]
-        bands, firsts, counts = bands[enough], firsts[enough], counts[enough]
-        own, offsets = self._slide(bands >> 32, counts, offsets[order[ranges(firsts, counts)]])
-        items, diagonals = bands[own] >> 32, (bands[own] & 0xFFFFFFFF) * width - shift - self._most_edits + offsets
+        width = self._most_edits + 1
+        shift = len(self._codes) + width
+        keys = ((positions - places + shift) // width << 32 | places) << 1
+        keys = np.sort(np.concatenate([keys + 1, keys - (2 << 32)]))
+        bands, firsts, ends = self._slide(keys >> 1, keys & 1, self._opening_hits, q)
+        return np.stack([bands * width - shift - self._most_edits, firsts, ends])
+
+    def _recount(self, runs: np.ndarray, table: _GramTable, nearby: np.ndarray) -> np.ndarray:
+        """The parts of the runs whose passages also meet the bound for q-grams of half the length, laid end to end."""
+        diagonals, firsts, ends = runs
+        q = _half(table.q)
+        n_grams = (ends - firsts - 1 + self._lengths[self._items_at(firsts)]) // q
+        own = np.repeat(np.arange(len(firsts)), n_grams)
+        places = firsts[own] + q * ranges(np.zeros_like(n_grams), n_grams)
+        seen = nearby.take(places + diagonals[own], axis=1, mode="clip") >> table.half_marks.take(places, axis=1)
+        hits = (own << 32 | places)[seen[0] & seen[1] & 1 == 1]
+        own, since, until = self._slide(hits, np.ones_like(hits), self._half_hits, q)
+        return np.stack([diagonals[own], np.maximum(since, firsts[own]), np.minimum(until, ends[own])])
+
+    def _slide(self, hits: np.ndarray, needed: np.ndarray, least_hits: np.ndarray, q: int) -> tuple[np.ndarray, ...]:
+        """(band, first, end) of the runs of passages with their item's ``least_hits``, one of them a ``needed`` one.
+
+        The hits are sorted, and hold their band above their place. If t hits are wanted, those are the passages that
+        hold both some hit and the one t - 1 further on.
+        """
+        fewest = least_hits[least_hits > 0].min()
+        near = np.flatnonzero(hits[fewest - 1 :] - hits[: max(0, len(hits) - fewest + 1)] < self._longest)
+        origins, items = hits[near] >> 32 << 32, self._items_at(hits[near] & 0xFFFFFFFF)
+        further, n_needed = near + least_hits[items] - 1, np.cumsum(needed)
+        origins += self._starts[items]
+        firsts = np.maximum(hits.take(further, mode="clip") + q - self._lengths[items], origins)
+        ends = np.minimum(hits[near] + 1, origins + self._passage_counts[items])
+        has_needed = n_needed.take(further, mode="clip") > n_needed[near] - needed[near]
+        firsts, ends = (bound[(further < len(hits)) & (firsts < ends) & has_needed] for bound in (firsts, ends))
+        # Both bounds only rise, so a run goes on until a range begins after the one before it has ended.
+        begins = firsts > np.append(-1, ends)[:-1]
+        firsts, ends = firsts[begins], ends[np.roll(begins, -1)]
+        return firsts >> 32, firsts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
+    def _items_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._starts, places, "right") - 1
+
+    def _in_texts(self, text: _Normalized, runs: np.ndarray) -> np.ndarray:
+        """(text, item, passage, lowest diagonal) for each passage of the runs."""
+        diagonals, firsts, ends = runs
+        counts = np.maximum(ends - firsts, 0)
+        items, passages = np.repeat(self._items_at(firsts), counts), ranges(firsts, counts)
+        diagonals = np.repeat(diagonals, counts) + passages
         # A band near the end of one text may as well belong to the next.
         first = np.searchsorted(text.ends, diagonals, "right")
-        n_texts = np.searchsorted(text.starts, diagonals + self._lengths[items] + 3 * width) - first
-        candidates = np.repeat([items, self._starts[items] + offsets, diagonals], n_texts, axis=1)
-        candidates = np.vstack([ranges(first, n_texts), candidates])
-        return candidates[:, np.argsort(candidates[0], kind="stable")]
-
-    def _slide(self, items: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(band, offset in its item) of each passage with enough hits, given ``counts`` hits of each band in turn.
-
-        If t hits are needed, those are the passages that hold both some hit and the one t - 1 further on in the item.
-        """
-        bands = np.repeat(np.arange(len(items)), counts)
-        hits, items = np.sort(bands << 32 | offsets), items[bands]
-        further = np.arange(len(hits)) + self._least_hits[items] - 1
-        in_band = further < np.cumsum(counts)[bands]
-        origins, items = bands[in_band] << 32, items[in_band]
-        firsts = np.maximum(hits[further[in_band]] - self._last_grams[items], origins)
-        ends = np.minimum(hits[in_band] + 1, origins + self._passage_counts[items])
-        # Both bounds only rise, so beginning where the range before has ended lists each passage once.
-        firsts[1:] = np.maximum(firsts[1:], ends[:-1])
-        return np.divmod(ranges(firsts, np.maximum(ends - firsts, 0)), 1 << 32)
+        n_texts = np.searchsorted(text.starts, diagonals + self._lengths[items] + 3 * (self._most_edits + 1)) - first
+        bands = np.vstack([ranges(first, n_texts), np.repeat([items, passages, diagonals], n_texts, axis=1)])
+        return bands[:, np.argsort(bands[0], kind="stable")]
 
     def _with_close_cores(self, text: _Normalized, bands: np.ndarray) -> np.ndarray:
         """Neighbouring passages in a band share a core. If that alone exceeds the budget, so does each of them."""
@@ -222,22 +258,22 @@ class PassageIndex:
 
 
 class _GramTable:
-    """Where each q-gram stands in the chosen items."""
-
-    def __init__(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray, q: int):
-        n_grams = lengths[chosen] - q + 1
-        self._q, self._bits = q, min(24, int(n_grams.sum()).bit_length() + 4)
-        items, offsets = np.repeat(chosen, n_grams), ranges(np.zeros_like(n_grams), n_grams)
-        buckets = self._buckets(codes)[starts[items] + offsets]
-        order = np.argsort(buckets, kind="stable")
-        self._items, self._offsets = items[order], offsets[order]
+    """The places of some items' q-grams, at every ``strides``-th offset of each."""
+
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, strides: np.ndarray, q: int):
+        n_grams = (lengths - q) // strides + 1
+        self.q, self.half_marks = q, _marks(codes, _half(q))
+        self._bits = min(24, int(n_grams.sum()).bit_length() + 4)
+        places = np.repeat(starts, n_grams) + np.repeat(strides, n_grams) * ranges(np.zeros_like(n_grams), n_grams)
+        buckets = self._buckets(codes)[places]
+        self._places = places[np.argsort(buckets, kind="stable")]
         self._edges = np.zeros((1 << self._bits) + 1, np.int32)
         np.add.at(self._edges, buckets + 1, 1)
         self._used = self._edges[1:] > 0
         np.cumsum(self._edges, out=self._edges)
 
-    def hits(self, codes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(position in the text, item, offset in it) of shared q-grams, in stretches that overlap by ``reach``."""
+    def hits(self, codes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(position in the text, place among the items) of shared q-grams, in stretches that overlap by ``reach``."""
         buckets = self._buckets(codes)
         positions = np.flatnonzero(self._used.take(buckets))
         buckets = buckets[positions]
@@ -246,15 +282,39 @@ class _GramTable:
         cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_AT_ONCE, prepend=-1))
         for first, end in pairwise([*cuts, len(positions)]):
             stretch = slice(first, np.searchsorted(positions, positions[end - 1] + reach))
-            entries = ranges(firsts[stretch], counts[stretch])
-            yield np.repeat(positions[stretch], counts[stretch]), self._items[entries], self._offsets[entries]
+            yield np.repeat(positions[stretch], counts[stretch]), self._places[ranges(firsts[stretch], counts[stretch])]
 
     def _buckets(self, codes: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(max(0, len(codes) - self._q + 1), np.uint32)
-        for shift in range(self._q):
-            hashes += codes[shift : shift + len(hashes)]
-            hashes *= np.uint32(0x9E3779B1)
-        return hashes >> (32 - self._bits)
+        return _hashes(codes, self.q) >> (32 - self._bits)
+
+
+def _half(q: np.ndarray | int) -> np.ndarray:
+    return np.maximum(1, q // 2)
+
+
+def _hashes(codes: np.ndarray, q: int) -> np.ndarray:
+    hashes = np.zeros(max(0, len(codes) - q + 1), np.uint32)
+    for shift in range(q):
+        hashes += codes[shift : shift + len(hashes)]
+        hashes *= np.uint32(0x9E3779B1)
+    return hashes
+
+
+def _marks(codes: np.ndarray, q: int) -> np.ndarray:
+    """Two numbers below 64 for the q-gram at each position."""
+    hashes = _hashes(codes, q)
+    return np.stack([(hashes >> shift).astype(np.uint8) & 63 for shift in (26, 20)])
+
+
+def _marks_nearby(marks: np.ndarray, width: int) -> np.ndarray:
+    """For each position, a Bloom filter of two words with the marks of the ``width`` positions from there on."""
+    words, covered = np.uint64(1) << marks, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        for word in words:
+            word[:-step] |= word[step:]
+        covered += step
+    return words
 
 
 def _batches(n_bands: int) -> Iterator[slice]:
