@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import frame, rows
 from tests.llm.corpora import with_clashing
+from tillcast.llm.kernels.cells import fit_cells
 from tillcast.llm.kernels.pruned_graph import GraphShape, beam_search, build_graph, robust_prune
 from tillcast.llm.model_files import load_index, save_index
 from tillcast.llm.neighbours import build_index, measure_recall, search_index
@@ -61,6 +62,51 @@ def test_shards_and_query_blocks_merge_into_exactly_scored_ranks(spark, tmp_path
     assert rows(search_index(load_index(spark, str(tmp_path)), queries, beam=14)) == results
 
 
+def cells_visited(points: np.ndarray, n_cells: int) -> float:
+    """The mean number of cells that a query visits, having checked that they hold all its true neighbours."""
+    cells, queries = fit_cells(points[: 32 * n_cells], n_cells), np.arange(60)
+    homes, radii = cells.locate(points), []
+    distances = np.array([np.linalg.norm(points - points[query], axis=1) for query in queries])
+    for query in queries:
+        radii.append(np.sort(np.append(distances[query, homes == homes[query]], [np.inf] * 11))[10])
+    others = cells.others_within(points[queries], homes[queries], np.array(radii))
+    for query in queries:
+        assert set(homes[distances[query] <= np.sort(distances[query])[10]]) <= {homes[query], *others[query]}
+    return 1 + np.mean([len(own) for own in others])
+
+
+@pytest.mark.parametrize("layout", ["uniform", "grid with ties", "far from the origin", "one huge", "tiny"])
+def test_no_skipped_cell_holds_a_neighbour(layout):
+    points = np.random.default_rng(2).normal(size=(2000, 3))
+    changed = {
+        "grid with ties": np.rint(3 * points) + 0.5,
+        "far from the origin": points + 1e12,
+        "one huge": np.vstack([[1e150, 0, 0], points]),
+        "tiny": points * 1e-200,
+    }
+    assert 1 <= cells_visited(changed.get(layout, points), 25) <= 25
+
+
+def test_visits_per_query_grow_far_slower_than_a_clustered_table():
+    def visits(n_topics: int) -> float:
+        chance = np.random.default_rng(3)
+        topics = 6 * chance.normal(size=(n_topics, 32))[chance.integers(n_topics, size=100 * n_topics)]
+        return cells_visited(topics + chance.normal(size=topics.shape), n_topics // 2)
+
+    assert visits(256) < 3 * visits(16)
+
+
+@pytest.mark.parametrize("max_cells", [12, 2], ids=["a shard per cell", "many shards per cell"])
+def test_searching_only_the_cells_in_reach_equals_brute_force(spark, max_cells):
+    points = np.random.default_rng(4).normal(size=(900, 2))
+    points[:3] += 500
+    vectors = frame(VECTORS, list(enumerate(points.tolist())))
+    index = build_index(vectors, shard_vectors=75, max_cells=max_cells)
+    assert index.nodes.groupBy("cell", "shard").count().selectExpr("max(count)").first()[0] < 150
+    found = rows(search_index(index, vectors.where("vec_id % 10 = 0")), "query_id", "rank", "vec_id")
+    assert found == [(q, at, own) for q in range(0, 900, 10) for at, (_, own) in enumerate(nearest(points, q), 1)]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (2, [1, 1]), (1, [1, -1]), (3, [1e150, 0]), (4, [1, 0, 0]), (5, [4, 4, 0])]
     unusable = [[0, 0], [-0.0, 0], [], None, [1, None], [1, float("nan")], [1, float("-inf")]]

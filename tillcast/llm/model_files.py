@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.llm.kernels.cells import Cells
 from tillcast.llm.kernels.crf import Tagger
 from tillcast.llm.kernels.trigrams import Layout, Smoothing
 from tillcast.llm.language_model import LanguageModel
@@ -57,14 +58,18 @@ def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
 
 
 def save_index(index: GraphIndex, path: str) -> None:
-    """Store the graphs, one row per node."""
-    write_snapshot(index.nodes, path)
+    """Store the graphs, one row per node, and one further row without a node for the cells."""
+    centres = index.cells.centres
+    cells = _as_row(index.nodes.sparkSession, centres=centres, shape=centres.shape, shard_counts=index.shard_counts)
+    write_snapshot(union_tables([index.nodes, cells]), path)
 
 
 def load_index(spark: SparkSession, path: str) -> GraphIndex:
     """The newest index stored by ``save_index``."""
-    nodes = _newest(spark, path)
-    return GraphIndex(nodes, nodes.selectExpr("coalesce(max(shard), 0) + 1").first()[0])
+    rows = _newest(spark, path)
+    stored = _from_row(rows.where("node IS NULL").select("centres", "shape", "shard_counts"))
+    cells = Cells(stored["centres"].reshape(stored["shape"]))
+    return GraphIndex(rows.where("node IS NOT NULL").drop(*stored), cells, stored["shard_counts"])
 
 
 def _newest(spark: SparkSession, path: str) -> DataFrame:

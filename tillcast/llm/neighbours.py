@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, from one robust-pruned graph per shard.
 
-Vectors are dealt to shards by the hash of their id, so shards are even however the vectors cluster or repeat. Queries
-visit every shard in blocks, and the shards' best candidates are measured exactly and merged.
+Space is divided into cells, and each cell's vectors are dealt by the hash of their id to as many shards as they fill,
+so no shard grows large however the vectors cluster or repeat. A query first searches the shards of its own cell. It
+then searches every other shard, unless that provably holds nothing as near as what has been found. The shards' best
+candidates are measured exactly and merged.
 
 Vectors come as ``(vec_id, embedding)``; other columns are ignored. A row takes no part if its id or vector is null, or
 the vector is empty or zero or has a null or non-finite component. Rows with one id count once, with their least vector.
@@ -18,17 +20,21 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillcast.functions.sql import aggregate, derive, over
+from tillcast.functions.sql import aggregate, derive, literal, over
+from tillcast.llm.kernels.cells import Cells, fit_cells
 from tillcast.llm.kernels.pruned_graph import GraphShape, beam_search, build_graph
 from tillcast.session import materialize
 
 SHARD_VECTORS = 8_192
 BLOCK_QUERIES = 8_192
 SEARCH_BEAM = 128
+MAX_CELLS = 1_024
+SAMPLE_PER_CELL = 32
 
-_NODES = "shard int, node int, vec_ids array<bigint>, embedding array<double>, neighbours array<int>"
+_NODES = "cell int, shard int, node int, vec_ids array<bigint>, embedding array<double>, neighbours array<int>"
 _USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
@@ -36,34 +42,66 @@ _USABLE = """
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """``nodes`` has ``(shard, node, vec_ids, embedding, neighbours)`` and can be stored like any table."""
+    """``nodes`` has ``(cell, shard, node, vec_ids, embedding, neighbours)`` and can be stored like any table.
+
+    Each cell numbers its shards from 0, and ``shard_counts`` tells how many it has.
+    """
 
     nodes: DataFrame
-    n_shards: int
+    cells: Cells
+    shard_counts: np.ndarray
 
 
-def build_index(vectors: DataFrame, shape: GraphShape = GraphShape(), shard_vectors: int = SHARD_VECTORS) -> GraphIndex:
-    """Index every usable vector, in shards of about ``shard_vectors``. Equal vectors in a shard share one node."""
-    n_shards = max(1, ceil(vectors.count() / shard_vectors))
-    sharded = derive(_usable(vectors), shard=f"int(pmod(xxhash64(vec_id), {n_shards}))")
-    by_shard = sharded.repartitionById(n_shards, "shard").groupBy("shard", "length")
-    return GraphIndex(materialize(by_shard.applyInArrow(lambda rows: _build_shard(rows, shape), _NODES)), n_shards)
+def build_index(
+    vectors: DataFrame, shape: GraphShape = GraphShape(), shard_vectors: int = SHARD_VECTORS, max_cells: int = MAX_CELLS
+) -> GraphIndex:
+    """Index every usable vector, in shards of about ``shard_vectors``. Equal vectors in a shard share one node.
+
+    There are about as many cells as shards, up to ``max_cells``. Their centres are fitted to a sample of at most
+    ``SAMPLE_PER_CELL`` vectors for each, picked by hash.
+    """
+    usable = materialize(_usable(vectors))
+    n_vectors = usable.count()
+    cells = _sampled_cells(usable, n_vectors, min(max_cells, ceil(n_vectors / shard_vectors)))
+    located = usable.withColumn("cell", _home_cell(cells))
+    sizes = _rows_per_cell(located, cells)
+    counts = np.maximum(sizes > 0, np.rint(sizes / shard_vectors)).astype(int)
+    sharded = derive(located, shard=f"int(pmod(xxhash64(vec_id), {_of_cell(counts)}))")
+    tasks = derive(sharded, task=f"{_of_cell(counts.cumsum() - counts)} + shard")
+    by_shard = tasks.repartitionById(max(1, int(counts.sum())), "task").groupBy("task", "length")
+    return GraphIndex(materialize(by_shard.applyInArrow(lambda rows: _build_shard(rows, shape), _NODES)), cells, counts)
 
 
 def search_index(
-    index: GraphIndex, queries: DataFrame, k: int = 10, beam: int = SEARCH_BEAM, block_queries: int = BLOCK_QUERIES
+    index: GraphIndex,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int = SEARCH_BEAM,
+    block_queries: int = BLOCK_QUERIES,
+    reach: float = 1.0,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each query, its own id left out.
 
     ``score`` is the exact distance in double precision, ranks start at 1, and ties go to the smaller id. A wider
     ``beam`` finds more of the true neighbours; ``measure_recall`` tells how many.
+
+    A cell is skipped if it lies further off than ``reach`` times the ``k``-th distance found in the query's own. At 1
+    that loses nothing. Less skips more cells, at a cost in recall.
     """
-    return _nearest(index, queries, k, block_queries, partial(_walk_graph, width=max(beam, k + 1)))
+    walk = partial(_walk_graph, width=max(beam, k + 1))
+    asked = materialize(_usable(queries).withColumn("cell", _home_cell(index.cells)))
+    at_home = materialize(_ranked(_candidates(index, asked, k, block_queries, walk), k))
+    radii = at_home.where(f"rank = {k}").selectExpr("query_id AS vec_id", f"{literal(reach)} * score AS radius")
+    bounded = asked.join(radii, "vec_id", "left")
+    routes = materialize(bounded.withColumn("cell", _other_cells(index.cells)))
+    elsewhere = _candidates(index, derive(routes, cell="explode(cell)"), k, block_queries, walk)
+    return _ranked(at_home.drop("rank").union(elsewhere), k)
 
 
 def measure_recall(index: GraphIndex, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
     """The share of the queries' true ``k`` nearest that ``found`` holds, by comparing them with all indexed vectors."""
-    exact = _nearest(index, queries, k, BLOCK_QUERIES, _all_nodes)
+    everywhere = derive(materialize(_usable(queries)), cell=f"explode(sequence(0, {len(index.shard_counts) - 1}))")
+    exact = _ranked(_candidates(index, everywhere, k, BLOCK_QUERIES, _all_nodes), k)
     hits = exact.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
@@ -73,6 +111,56 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return derive(aggregate(usable, ["vec_id"], embedding="min(embedding)"), length="size(embedding)")
 
 
+def _sampled_cells(usable: DataFrame, n_vectors: int, n_cells: int) -> Cells:
+    """Cells for the sample's most common length. A first thinning keeps the tasks from each sending a full sample."""
+    size = max(1, n_cells) * SAMPLE_PER_CELL
+    thinned = usable.where(f"pmod(xxhash64(vec_id, 1), {max(1, n_vectors // (2 * size))}) = 0")
+    sample = thinned.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()["embedding"].combine_chunks()
+    alike = [matrix for _, matrix in _by_length(sample)]
+    return fit_cells(max(alike, key=len), n_cells) if alike else Cells(np.empty((0, 0)))
+
+
+def _home_cell(cells: Cells) -> Column:
+    @F.arrow_udf("int")
+    def locate(embeddings: pa.Array) -> pa.Array:
+        homes = np.zeros(len(embeddings), np.int32)
+        for rows, vectors in _by_length(embeddings):
+            homes[rows] = cells.locate(vectors)
+        return pa.array(homes)
+
+    return locate("embedding")
+
+
+def _other_cells(cells: Cells) -> Column:
+    """The cells besides ``cell`` that reach into the ``radius`` around a vector. A null radius has no end."""
+
+    @F.arrow_udf("array<int>")
+    def route(embeddings: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
+        routes = {}
+        for rows, vectors in _by_length(embeddings):
+            routes.update(zip(rows, cells.others_within(vectors, homes.to_numpy()[rows], radii.to_numpy()[rows])))
+        return pa.array([routes[row].astype(np.int32) for row in range(len(embeddings))], pa.list_(pa.int32()))
+
+    return route("embedding", "cell", F.expr("coalesce(radius, double('inf'))"))
+
+
+def _rows_per_cell(rows: DataFrame, cells: Cells) -> np.ndarray:
+    counted = aggregate(rows, ["cell"], n="count(*)").toArrow()
+    return np.bincount(counted["cell"].to_numpy(), counted["n"].to_numpy(), len(cells.centres) + 1)
+
+
+def _of_cell(numbers: np.ndarray) -> str:
+    return f"{literal(numbers.tolist())}[cell]"
+
+
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each length, and their vectors."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _matrix(embeddings.take(rows))
+
+
 def _matrix(lists: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().astype(dtype).reshape(len(lists), -1)
 
@@ -95,6 +183,7 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     id_edges = np.cumsum([0, *np.bincount(nodes)], dtype=np.int32)
     return pa.table(
         {
+            "cell": rows["cell"][: len(vectors)],
             "shard": rows["shard"][: len(vectors)],
             "node": np.arange(len(vectors), dtype=np.int32),
             "vec_ids": pa.ListArray.from_arrays(id_edges, ids[np.lexsort([ids, nodes])]),
@@ -104,22 +193,26 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     )
 
 
-def _nearest(index: GraphIndex, queries: DataFrame, k: int, block_queries: int, propose: Callable) -> DataFrame:
-    """Bring each block of queries together with each shard, and keep the best of what ``propose`` offers there."""
-    queries = materialize(_usable(queries))
-    n_blocks, n_shards = max(1, ceil(queries.count() / block_queries)), index.n_shards
-    blocked = derive(queries, first=f"int(pmod(hash(vec_id), {n_blocks})) * {n_shards}")
-    sides = (
-        blocked.selectExpr(f"explode(sequence(first, first + {n_shards - 1})) AS task", *queries.columns),
-        index.nodes.selectExpr(
-            f"explode(sequence(shard, {n_blocks * n_shards - 1}, {n_shards})) AS task", "size(embedding) AS length", "*"
-        ),
-    )
-    asked, known = (side.repartitionById(n_blocks * n_shards, "task").groupBy("task", "length") for side in sides)
-    candidates = asked.cogroup(known).applyInArrow(
+def _candidates(index: GraphIndex, visits: DataFrame, k: int, block_queries: int, propose: Callable) -> DataFrame:
+    """Bring the queries that visit a cell together with its shards, and keep the best of what ``propose`` offers.
+
+    A shard is sent once for each block of its visitors, and not at all if it has none.
+    """
+    blocks = np.ceil(_rows_per_cell(visits, index.cells) / block_queries).astype(int)
+    tasks = blocks * index.shard_counts
+    first, n_blocks, n_shards, n_tasks = map(_of_cell, (tasks.cumsum() - tasks, blocks, index.shard_counts, tasks))
+    asked = derive(visits.where(f"{n_tasks} > 0"), shard=f"explode(sequence(0, {n_shards} - 1))")
+    known = derive(index.nodes.where(f"{n_tasks} > 0"), block=f"explode(sequence(0, {n_blocks} - 1))")
+    sides = derive(asked, block=f"pmod(hash(vec_id), {n_blocks})"), derive(known, length="size(embedding)")
+    placed = (derive(side, task=f"{first} + block * {n_shards} + shard") for side in sides)
+    asked, known = (side.repartitionById(max(1, int(tasks.sum())), "task").groupBy("task", "length") for side in placed)
+    return asked.cogroup(known).applyInArrow(
         lambda block, shard: _best_in_shard(block, shard.sort_by("node"), k, propose),
         "query_id bigint, vec_id bigint, score double",
     )
+
+
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     rank = f"row_number() {over(['query_id'], 'score, vec_id')} AS rank"
     return candidates.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
