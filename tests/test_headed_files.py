@@ -12,7 +12,7 @@ import pytest
 from tests.helpers import physical_plan, rows
 from tests.test_sources import write_files
 from tillcast.operators import joins
-from tillcast.plans.ingest import revenue_from_order_folder
+from tillcast.plans.ingest import audit_order_folder, revenue_from_order_folder
 from tillcast.sources import headed_files
 from tillcast.sources.bucket import read_order_folder
 from tillcast.sources.csv_files import read_prefix, read_sales
@@ -70,6 +70,28 @@ def test_half_a_line_end_spoils_only_the_last_line(spark, tmp_path):
     assert rows(counts) == [(1, "ok", 2000), (2, "bad_price", 1), (2, "ok", 1999), (3, "ok", 2000)]
 
 
+def test_the_audit_names_lost_files_bad_lines_and_days_that_were_sent_twice(spark, tmp_path):
+    files = {
+        "1/orders2021.csv": "date;time;item_price\n2021-12-30;9:00;100\n2021-12-31;9:00;200\n2021-12-31;9:30;300\n",
+        "1/orders2022.csv": "item_price;time;date\n300;9:30;2021-12-31\n200;9:00;2021-12-31\n100;9:01;2021-12-30\n",
+        "2/orders2021.csv": "date;time;item_price\n2021-12-30;9:00;100\n2021-12-32;9:00;1\n2021-12-30;9:00\n",
+        "2/orders2022.csv": "date;price\n2022-01-01;5\n",
+        "2/orders2023.csv": "Export\n2023-01-01;5\n",
+    }
+    write_files(tmp_path, files)
+    audit = audit_order_folder(spark, str(tmp_path)).cache()
+    counts = ("lacks", "n_ok", "n_field_count", "n_bad_date", "n_bad_price", "n_days", "n_shared_days", "resent_revenue")
+    assert [row[1:] for row in rows(audit, "file_path", *counts)] == [
+        ("item_name,quantity", 3, 0, 0, 0, 2, 2, 0.0),
+        ("item_name,quantity", 3, 0, 0, 0, 2, 2, 5.0),
+        ("item_name,quantity", 1, 1, 1, 0, 1, 0, 0.0),
+        ("time,item_name,item_price,quantity", 0, 0, 0, 1, 0, 0, 0.0),
+        ("date,time,item_name,item_price,quantity", 0, 2, 0, 0, 0, 0, 0.0),
+    ]
+    revenue = revenue_from_order_folder(spark, str(tmp_path))
+    assert rows(audit.groupBy("shop_id").sum("revenue")) == rows(revenue.groupBy("shop_id").sum("y"))
+
+
 def test_a_prefix_of_mixed_quoted_layouts_is_united_by_name(spark, tmp_path):
     files = {
         "a.csv": 'price,quantity,name\n900,3,"cone, large"\n',
@@ -82,4 +104,5 @@ def test_a_prefix_of_mixed_quoted_layouts_is_united_by_name(spark, tmp_path):
 
 def test_a_folder_without_such_files_gives_no_rows(spark, tmp_path):
     assert rows(revenue_from_order_folder(spark, str(tmp_path))) == []
+    assert rows(audit_order_folder(spark, str(tmp_path))) == []
     assert rows(read_prefix(spark, str(tmp_path), "n int")) == []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.functions.numeric import to_euros
+from tillcast.functions.numeric import sum_or_zero, to_euros
 from tillcast.functions.parsing import parse_hour
 from tillcast.functions.sql import ROWS_SO_FAR, aggregate, derive, one_of, over
 from tillcast.operators.cleaning import union_tables
@@ -14,6 +14,7 @@ from tillcast.session import output_folder
 from tillcast.settings import SHOP
 from tillcast.sources.bucket import (
     IS_ACCEPTED,
+    LINE_FAULTS,
     file_layouts,
     holiday_lines,
     indicator_readings,
@@ -61,6 +62,37 @@ def revenue_from_order_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(by_file, [*SHOP, "ds", "hour"], **totals)
 
 
+def audit_order_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``revenue_from_order_folder`` takes from each order file that has lines, what it leaves out, and why.
+
+    ``lacks`` lists the known columns that the header does not name; without ``date`` or ``item_price`` the whole file
+    is lost. ``n_shared_days`` are days that another file of the shop holds too. Where one with an earlier path has the
+    very same times and prices on such a day, it was probably sent twice, and ``resent_revenue`` is counted twice.
+
+    Lines are reduced to one row per file and day inside the scan, and days are compared by a sum of their lines' hashes.
+    """
+    lines = derive(read_order_folder(spark, data_dir), lacks="array_join(lacks, ',')")
+    file, day = [*SHOP, "file_path", "lacks"], [*SHOP, "order_date"]
+    counts = {f"n_{status}": f"count_if(status = '{status}')" for status in ("ok", *LINE_FAULTS)}
+    content = "sum(cast(xxhash64(order_time, item_price) AS decimal(20)))"
+    compared = derive(
+        aggregate(lines, [*file, "order_date"], **counts, cents="sum(item_price)", content=content),
+        is_shared=f"n_ok > 0 AND count(*) {over(day)} > 1",
+        is_resent=f"n_ok > 0 AND row_number() {over([*day, 'content'], 'file_path')} > 1",
+    )
+    return aggregate(
+        compared,
+        file,
+        **{name: f"sum({name})" for name in counts},
+        first_ds="min(order_date)",
+        last_ds="max(order_date)",
+        n_days="count(order_date)",
+        revenue=to_euros(sum_or_zero("cents")),
+        n_shared_days="count_if(is_shared)",
+        resent_revenue=to_euros(sum_or_zero("cents", "is_resent")),
+    )
+
+
 def ingest_holiday_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's own holidays. Where its lists disagree about a date, the day off wins."""
     lines = holiday_lines(load_table(spark, data_dir, "bucket_files"))

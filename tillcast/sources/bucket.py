@@ -17,6 +17,7 @@ from tillcast.sources.folders import Folder
 from tillcast.sources.headed_files import HeadedFiles
 
 IS_ACCEPTED = "status = 'ok'"
+LINE_FAULTS = ("field_count", "bad_date", "bad_price")
 
 # Header names in order files and holiday lists, and the columns that they fill.
 ORDER_FIELDS = {"date": "order_date", "time": "order_time", "item_name": "item_name", "item_price": "item_price"}
@@ -75,15 +76,17 @@ def order_lines(files: DataFrame) -> DataFrame:
 def read_order_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``order_lines`` from the real order files at any depth below ``<folder>/<shop_id>``, each under its own header.
 
-    Files may be of any size. Lines have their ``file_path`` instead of a number, and their ``quantity`` if it can be
-    read. Repeats of the header, other files, and folders that are not named after a shop are left alone.
+    Files may be of any size. Lines have their ``file_path`` instead of a number, the names that their header ``lacks``,
+    and their ``quantity`` if it can be read. Repeats of the header, other files, and folders that are not named after
+    a shop are left alone.
     """
     depth = len([part for part in Folder(spark, folder).uri.split("/") if part])
     labels = {"shop_id": f"try_cast(get(array_remove(split(file_path, '/'), ''), {depth}) AS bigint)"}
     files = HeadedFiles(spark, [folder], ORDER_FIELDS | {"quantity": "quantity"}, ";", _ORDER_GLOB, labels)
     quantity = f"if({IS_ACCEPTED}, {parse_whole('text.quantity', 9)}, NULL) AS quantity"
     lines = _validated(files.plain_lines().where("shop_id IS NOT NULL"))
-    return lines.selectExpr("file_id", "file_path", "shop_id", "status", *ORDER_FIELDS.values(), quantity, "line")
+    of_file = ("file_id", "file_path", "shop_id", "lacks")
+    return lines.selectExpr(*of_file, "status", *ORDER_FIELDS.values(), quantity, "line")
 
 
 def holiday_lines(files: DataFrame) -> DataFrame:

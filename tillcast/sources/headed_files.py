@@ -43,14 +43,16 @@ class HeadedFiles:
         """The non-empty lines of files without quoting, other than the header and its repeats.
 
         Each has its file's ``file_path``, ``file_id`` and labels, the ``line``, its trimmed fields in the struct
-        ``text``, and ``is_ragged`` if it has not as many fields as the header. Lines end in LF or CRLF.
+        ``text``, ``is_ragged`` if it has not as many fields as the header, and the wanted names that the header
+        ``lacks``. Lines end in LF or CRLF.
         """
         cut, scan = literal(_verbatim(self.sep)), self._text()
         layouts = self._layouts(scan, f"split(_header, {cut})")
         lines = _without_line_ends(self._with_layouts(scan.selectExpr(*_PLACE, "value"), layouts), layouts)
         split = derive_once(lines.where("line != '' AND NOT line <=> _header"), _fields=f"split(line, {cut})")
         ragged = "NOT size(_fields) <=> _width AS is_ragged"
-        return split.selectExpr("file_path", "file_id", *self.labels, "line", ragged, self._picked("trim({})"))
+        of_file = ("file_path", "file_id", *self.labels, "lacks")
+        return split.selectExpr(*of_file, "line", ragged, self._picked("trim({})"))
 
     def records(self, multi_line: bool = False) -> DataFrame:
         """The records of files with quoting: ``file_path``, ``file_id``, the labels, and the fields in ``text``.
@@ -101,7 +103,8 @@ class HeadedFiles:
         named = derive(headers, _names=f"transform({header_names}, name -> trim(name))", **self.labels)
         places = f"transform({literal(self.columns)}, name -> int(array_position(_names, name)) - 1)"
         layouts = derive(named, file_id="monotonically_increasing_id()", _width="size(_names)", _places=places)
-        return materialize(layouts.drop("_names"))
+        lacks = f"array_except({literal(self.columns)}, coalesce(_names, array()))"
+        return materialize(derive(layouts, lacks=lacks).drop("_names"))
 
     def _with_layouts(self, rows: DataFrame, layouts: DataFrame) -> DataFrame:
         stretches = derive(layouts, _stretch=f"explode(sequence(0, _size div {_STRETCH_BYTES}))")
