@@ -13,10 +13,10 @@ import pytest
 from tests.helpers import assert_same_rows, frame, physical_plan, rows, run_together
 from tillcast.models.kernels.boosting import BoostedTrees
 from tillcast.models.kernels.network import DenseNetwork
-from tillcast.models.rival_tables import fit_rivals, predict_rivals
+from tillcast.models.rival_tables import explain_trees, fit_rivals, predict_rivals
 from tillcast.models.rivals import forecast_from_features
 from tillcast.plans.forecasts import boosted_tree_forecast, neural_forecast
-from tillcast.plans.workflows import forecast_from_rivals_path, forecast_from_saved_rivals
+from tillcast.plans.workflows import forecast_from_rivals_path, forecast_from_saved_rivals, saved_tree_effects
 from tillcast.settings import AUTUMN_ORIGIN
 
 FEATURES = ["a", "b", "flat"]
@@ -71,3 +71,45 @@ def test_saved_models_forecast_like_fresh_ones_without_sales_or_python(spark, aw
     later = forecast_from_rivals_path(spark, without_sales, str(tmp_path / "rivals"))
     assert_same_rows(later, saved.select(later.columns), 0)
     assert "Python" not in physical_plan(later) and "InArrow" not in physical_plan(later)
+
+
+def walk_trees(trees: list, x: tuple) -> list[float]:
+    """The baseline and each feature's effect, by following one row through one tree after another."""
+    baseline, effects = trees[0].base, [0.0] * len(x)
+    for tree in trees:
+        node = tree.nodes[0]
+        baseline += node.value
+        while node.feature >= 0:
+            child = tree.nodes[node.right if x[node.feature] > node.threshold else node.left]
+            effects[node.feature] += child.value - node.value
+            node = child
+    return [baseline, *effects]
+
+
+@pytest.mark.parametrize("keys", [["shop"], []], ids=["many series", "one series"])
+def test_effects_equal_a_walk_through_the_trees_and_add_up_to_the_prediction(days, keys):
+    own, parts = days if keys else days.where("shop = 3"), ["baseline", "a_effect", "b_effect", "flat_effect"]
+    splits = own.where("shop != 2").selectExpr(*keys, "DATE '2022-06-21' AS origin").distinct()
+    models = fit_rivals(own, splits, keys, FEATURES, LEARNERS["exact trees"]).cache()
+    twice, trees = own.union(own), models.collect()
+    explained = rows(explain_trees(models, twice, keys, FEATURES[::-1]), "shop", "ds", *FEATURES, *parts)
+    predicted = rows(predict_rivals(models, twice, keys, FEATURES), "shop", "ds", "yhat")
+    assert [row[:2] for row in explained] == [row[:2] for row in predicted]
+    for (shop, _, a, b, flat, *found), (*_, yhat) in zip(explained, predicted):
+        if b is None:
+            assert found == [None] * 4 and yhat is None
+            continue
+        expected = walk_trees([tree for tree in trees if not keys or tree.shop == shop], (a, b, flat))
+        assert [*found, sum(found)] == pytest.approx([*expected, yhat], abs=1e-8) and found[-1] == 0
+
+
+def test_saved_effects_explain_the_tree_forecast(spark, awkward_dir):
+    jobs = {"effects": saved_tree_effects, "trees": boosted_tree_forecast}
+    few = LEARNERS["exact trees"]
+    results = run_together({name: partial(job, spark, awkward_dir, learner=few) for name, job in jobs.items()})
+    assert_same_rows(*(own.result().select(["shop_id", "ds", "yhat"]) for own in results.values()))
+    explained = results["effects"].result().to_pandas()
+    pulls = explained.filter(like="_effect").abs()
+    moved = pulls.max(axis=1) > 0
+    assert moved.any() and (moved == explained.main_cause.notna()).all()
+    assert (explained.main_cause[moved] + "_effect" == pulls[moved].idxmax(axis=1)).all()
