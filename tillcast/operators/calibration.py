@@ -13,6 +13,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from tillcast.functions.numeric import exact_mean
 from tillcast.functions.sql import ROWS_SO_FAR, aggregate, derive, literal, over
 from tillcast.operators.cleaning import distinct_rows, union_tables
 from tillcast.operators.joins import broadcast_if_few
@@ -64,6 +65,28 @@ def conformal_margins(
     return targets.join(margins, group, "left").selectExpr(*group, "n_errors", "margin")
 
 
+def interval_scores(intervals: DataFrame, by: Sequence[str], coverage: float = 0.8) -> DataFrame:
+    """How well each group's intervals held, over the ``n_rows`` that have ``yhat_lower``, ``yhat_upper`` and ``y_true``.
+
+    Gives the shares of actuals inside, below and above, and the mean width. Width alone buys coverage, so they are
+    weighed up in the ``interval_score`` of Gneiting and Raftery (2007): the width, plus each miss's distance times
+    2 / (1 - ``coverage``). Lower is better.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError("The coverage must lie between 0 and 1")
+    width, miss = "yhat_upper - yhat_lower", "greatest(yhat_lower - y_true, y_true - yhat_upper, 0)"
+    return aggregate(
+        intervals.dropna(subset=["yhat_lower", "yhat_upper", "y_true"]),
+        by,
+        n_rows="count(*)",
+        share_inside=f"avg(int({miss} = 0))",
+        share_below="avg(int(y_true < yhat_lower))",
+        share_above="avg(int(y_true > yhat_upper))",
+        mean_width=exact_mean(width),
+        interval_score=exact_mean(f"{width} + {literal(2 / (1 - coverage))} * {miss}"),
+    )
+
+
 def _error(scale: str) -> str:
     return f"nanvl(try_divide(abs(yhat - y_true), {scale}), NULL)"
 

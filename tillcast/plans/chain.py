@@ -8,16 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.numeric import clip_lower, exact_mean
-from tillcast.functions.sql import aggregate, derive, literal
+from tillcast.functions.sql import aggregate, derive, literal, over
 from tillcast.models.fitting import fit_models
 from tillcast.models.kernels.boosting import BoostedTrees
 from tillcast.models.pooled import fit_pooled_trees
 from tillcast.models.rivals import TREES
 from tillcast.models.scoring import predict, predict_intervals
 from tillcast.models.spec import MAIN, ModelSpec
-from tillcast.operators.calibration import calibrate_intervals
+from tillcast.operators.calibration import calibrate_intervals, interval_scores
+from tillcast.operators.cleaning import union_tables
 from tillcast.operators.joins import attach_actuals
 from tillcast.operators.metrics import with_errors
+from tillcast.operators.ranking import flag_best
+from tillcast.operators.sizes import latest_sizes, relative_sizes
 from tillcast.operators.splits import MIN_TRAINING_ROWS, assess_origins, future_days, valid_origins
 from tillcast.plans.forecasts import DailySetup
 from tillcast.plans.frames import days_ahead
@@ -35,6 +38,11 @@ from tillcast.settings import (
 from tillcast.sources.model_store import load_pooled_trees, save_pooled_trees
 from tillcast.sources.tables import load_table
 
+SIZED_TREES = BoostedTrees(n_trees=40, max_depth=5, learning_rate=0.2, min_leaf_rows=5)
+
+_CALENDAR_FEATURES = {"day_of_week": "weekday(ds)", "day_of_year": "dayofyear(ds)"}
+_ERROR_SCALES = {"calibrated": "1", "shop_scaled": "yhat"}
+
 
 def chain_forecast(
     spark: SparkSession, data_dir: str, origin: date = SUMMER_ORIGIN, require_open: bool = True, spec: ModelSpec = MAIN
@@ -90,6 +98,29 @@ def forecast_from_pooled_path(
     return pooled.predict(days_ahead(shops, data_dir, pooled.features, [origin])).select(*SHOP, "ds", "yhat")
 
 
+def sized_pooled_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    origin: date = SUMMER_ORIGIN,
+    require_open: bool = True,
+    learner: BoostedTrees = SIZED_TREES,
+) -> DataFrame:
+    """16 days for every open shop: what pooled trees expect of an average shop, times this shop's latest ``size``.
+
+    The trees learn weather, weekday and season from all shops' revenue per unit of size. A shop thus needs its own
+    days for one number only, and one without any counts as average.
+    """
+    setup = DailySetup.prepare(spark, data_dir, DAILY_FEATURES, [origin], require_open)
+    sized = materialize(relative_sizes(setup.history, SHOP, origin))
+    per_unit = derive(sized, y="y / size", **_CALENDAR_FEATURES)
+    pooled = fit_pooled_trees(per_unit, [*DAILY_FEATURES, *_CALENDAR_FEATURES], learner)
+    open_shops = setup.assessed.where("status != 'closed'").join(latest_sizes(sized, SHOP), list(SHOP), "left")
+    splits = open_shops.selectExpr(*SPLIT, "n_train", "coalesce(size, 1) AS size")
+    average = pooled.predict(derive(days_ahead(splits, data_dir, DAILY_FEATURES, [origin]), **_CALENDAR_FEATURES))
+    scored = setup.with_actuals(derive(average, yhat="size * yhat"))
+    return scored.selectExpr(*SHOP, "ds", "n_train", "size", "yhat", "y_true", "error")
+
+
 def calibrated_intervals(
     spark: SparkSession,
     data_dir: str,
@@ -122,6 +153,27 @@ def shop_scaled_intervals(
     return _calibrated(setup, spec, coverage, "yhat")
 
 
+def interval_scorecard(
+    spark: SparkSession, data_dir: str, origins: Sequence[date] = BACKTEST_ORIGINS, spec: ModelSpec = MAIN
+) -> DataFrame:
+    """Which 80% interval to show each shop: the ``model``'s own, the ``calibrated`` or the ``shop_scaled`` one.
+
+    One set of fits serves all three, and each ``method`` is scored on the past forecasts for which all have an
+    interval. ``is_best`` marks a shop's lowest interval score.
+    """
+    setup = DailySetup.prepare(spark, data_dir, spec.features, origins)
+    predicted = predict_intervals(setup.fit(spec), setup.future(), SPLIT, spec.features)
+    raised = derive(predicted, **{name: clip_lower(name, DAILY_FORECAST_FLOOR) for name in INTERVAL})
+    scored = materialize(setup.with_actuals(raised).selectExpr(*SPLIT, "ds", "lead_day", *INTERVAL, "y_true"))
+    methods = {"model": scored} | {
+        name: calibrate_intervals(scored, ["lead_day"], origins, scale=scale) for name, scale in _ERROR_SCALES.items()
+    }
+    stacked = union_tables(derive(own.select(*scored.columns), method=literal(name)) for name, own in methods.items())
+    counted = derive(stacked, _offered=f"count(yhat_lower) {over([*SPLIT, 'ds'])}")
+    scores = interval_scores(counted.where(f"_offered = {len(methods)}"), [*SHOP, "method"])
+    return flag_best(scores, SHOP, "interval_score", "method")
+
+
 def _calibrated(setup: DailySetup, spec: ModelSpec, coverage: float, scale: str) -> DataFrame:
     predicted = predict(setup.fit(spec), setup.future(), SPLIT, spec.features)
     raised = derive(predicted, yhat=clip_lower("yhat", DAILY_FORECAST_FLOOR))
