@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.helpers import frame, rows, run_sql
+from tests.helpers import frame, physical_plan, rows, run_sql
 from tillcast.operators import encoding, metrics
 from tillcast.operators.correlation import correlation_matrix, rank_features
 from tillcast.operators.distributions import binned_kernel_density, histogram, kernel_density
@@ -83,6 +83,18 @@ def test_whole_table_statistics_need_no_keys():
     assert rows(box_stats(column(values), [], "x")) == [(6, 2.25, 3.5, 4.75, 1.0, 5.0, 0, 1)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_whole_table_quartiles_are_exact_without_gathering_the_values():
+    values = np.random.default_rng(5).standard_t(2, 3001).round(2)
+    values[::3] = 0.25
+    df, (q1, median, q3) = column([*values, None]), np.quantile(values, [0.25, 0.5, 0.75])
+    box, scaled = box_stats(df, [], "x"), encoding.scale_robust(df, [], ["x"])
+    assert "percentile" not in physical_plan(box) + physical_plan(scaled)
+    assert rows(box)[0] == pytest.approx(rows(box_stats(df.selectExpr("1 AS key", "x"), ["key"], "x"))[0][1:])
+    np.testing.assert_allclose(np.ravel(rows(scaled)[1:]), (np.sort(values) - median) / (q3 - q1))
+    assert rows(encoding.scale_robust(column([None]), [], ["x"])) == [(None,)]
+
+
 def test_histogram_edges():
     counts = histogram(column([0.0, 0.1, 0.2, 0.3, None]), [], ["x"], 3)
     assert rows(counts, "bin", "n") == [(1, 1), (2, 1), (3, 2)]

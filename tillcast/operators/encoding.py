@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillcast.functions.sql import derive, literal
 from tillcast.operators.series import with_stats
-from tillcast.operators.statistics import quartiles
+from tillcast.operators.statistics import with_quartiles
 
 MAX_CATEGORIES = 1000
 
@@ -48,9 +48,9 @@ def scale_minmax(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit
 
 def scale_robust(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: str = "true") -> DataFrame:
     """Centre each series on its median and divide by its interquartile range. ``fit_on`` is as in ``scale_minmax``."""
-    stats = {f"_marks_{name}": quartiles(f"if({fit_on}, {name}, NULL)") for name in columns}
+    stats = {f"_marks_{name}": f"if({fit_on}, {name}, NULL)" for name in columns}
     scaled = {name: _rescaled(name, f"_marks_{name}[1]", f"_marks_{name}[2] - _marks_{name}[0]") for name in columns}
-    return derive(with_stats(df, keys, **stats), **scaled).drop(*stats)
+    return derive(with_quartiles(df, keys, **stats), **scaled).drop(*stats)
 
 
 def _rescaled(value: str, center: str, width: str) -> str:

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillcast.functions.sql import aggregate, literal, quoted
-from tillcast.operators.joins import join_on_common
+from tillcast.functions.sql import aggregate, derive, literal, quoted
+from tillcast.operators.joins import join_by_series, join_on_common
 from tillcast.operators.ranking import add_place, running_total
 from tillcast.operators.series import with_stats
 
@@ -19,6 +19,18 @@ def quartiles(value: str) -> str:
     return f"percentile({value}, {literal(QUARTILES.values())})"
 
 
+def with_quartiles(df: DataFrame, keys: Sequence[str], /, **values: str) -> DataFrame:
+    """Put the three quartiles of each expression, as an array, beside the rows of each series.
+
+    Without keys they cover the whole table, and come from ``profile``, so that no task has to hold all its values.
+    """
+    if keys:
+        return with_stats(df, keys, **{name: quartiles(value) for name, value in values.items()})
+    described, marks = profile(derive(df, **values), (), list(values)), f"max(array({', '.join(QUARTILES)}))"
+    own = {name: f"{marks} FILTER (WHERE column_name = {literal(name)})" for name in values}
+    return join_by_series(df, aggregate(described, (), **own), ())
+
+
 def value_counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """How often each non-null ``label`` occurs per group and ``column_name``, with its ``place`` by frequency."""
     labels = df.unpivot(list(keys), list(columns), "column_name", "label").where("label IS NOT NULL")
@@ -99,7 +111,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], column: str, whisker: float =
     reach = f"{literal(whisker)} * (_marks[2] - _marks[0])"
     is_low, is_high = f"{column} < _marks[0] - {reach}", f"{column} > _marks[2] + {reach}"
     return aggregate(
-        with_stats(df, keys, _marks=quartiles(column)),
+        with_quartiles(df, keys, _marks=column),
         keys,
         n=f"count({column})",
         **{name: f"max({mark})" for name, mark in _unpacked("_marks").items()},
