@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pytest
 
 from tests.helpers import frame, rows
 from tests.llm.corpora import with_clashing
+from tillcast.llm.kernels.feistel import Permutation
 from tillcast.llm.mixing import Recipe, capped_targets, cycled_weights, mix_sources, plan_mix, shard_quotas
 
 DOCS = "doc_id bigint, source string, text string"
@@ -68,6 +70,49 @@ def test_sources_reach_their_targets_with_whole_documents_in_even_shards(docs):
     assert (mix.source != mix.source.shift()).sum() > 300
 
 
+def stream_of(queue: list, target: float) -> list:
+    """The documents of one source in the order taken: round and round while they fit, then the best closing ones."""
+    taken, room = [], target
+    while queue[len(taken) % len(queue)].size <= room:
+        taken.append(queue[len(taken) % len(queue)])
+        room -= taken[-1].size
+    left_over = queue[len(taken) % len(queue) :]
+    while helpful := [doc for doc in left_over if doc.size < 2 * room]:
+        taken.append(min(helpful, key=lambda doc: abs(doc.size - room)))
+        left_over.remove(taken[-1])
+        if (room := room - taken[-1].size) <= 0.01 * target:
+            break
+    return taken
+
+
+def deal_blocks(piles: list[list], low: int, high: int, edges: list[int]) -> list[list]:
+    """The shuffled blocks of the shards from ``low`` to ``high``, by really cutting the sources' piles in two."""
+    if high - low == 1:
+        blocks = sum(piles, [])
+        return [[blocks[at] for at in np.argsort(np.random.default_rng([0, low, high]).permutation(len(blocks)))]]
+    middle, chance = (low + high) // 2, np.random.default_rng([0, low, high])
+    cuts = chance.multivariate_hypergeometric([len(pile) for pile in piles], edges[middle] - edges[low])
+    left, right = zip(*((pile[:cut], pile[cut:]) for pile, cut in zip(piles, cuts)))
+    return deal_blocks(left, low, middle, edges) + deal_blocks(right, middle, high, edges)
+
+
+def test_every_shard_equals_one_dealt_out_by_hand(docs):
+    plan, contents, piles = plan_mix(docs, WEIGHTS, SMALL_SHARDS), {}, []
+    listing = plan.listing.orderBy("start").collect()
+    for source in range(5):
+        queue, offset = [doc for doc in listing if doc.source_no == source], 0
+        for doc in stream_of(queue, queue[0].target):
+            contents.setdefault((source, offset // SMALL_SHARDS.block_words), []).append(doc.row_key.doc_id)
+            offset += doc.size
+        quota = ceil(queue[0].target / SMALL_SHARDS.block_words)
+        piles.append([(source, Permutation(b"0", f"blocks {source}", quota)(at)) for at in range(quota)])
+    edges = [sum(map(len, piles)) * shard // plan.n_shards for shard in range(plan.n_shards + 1)]
+    dealt = deal_blocks(piles, 0, plan.n_shards, edges)
+    expected = [(shard, doc) for shard, own in enumerate(dealt) for block in own for doc in contents.get(block, [])]
+    placed = rows(plan.placements.select("shard", "position", "row_key.doc_id"))
+    assert [(shard, doc) for shard, _, doc in placed] == expected
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_several_small_documents_close_the_gap_that_a_huge_one_leaves(spark, seed):
     docs = frame(DOCS, [(number, "a", "w " * size) for number, size in enumerate([*[1000] * 9, *[100] * 10])])
