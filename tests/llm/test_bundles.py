@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tillcast.llm.kernels.bundles import Counts, Lookup, deal
 from tillcast.llm.kernels.characters import SubstringHashes
+from tillcast.llm.relay import Relay
 
 REPEATABLE = settings(deadline=None, derandomize=True, database=None)
 WORDS = st.integers(0, 3) | st.sampled_from([-1, (1 << 32) - 1, 1 << 48, (1 << 63) - 1, -(1 << 63)])
@@ -43,6 +44,14 @@ def test_every_entry_reaches_its_destination_once_across_several_bundles():
     np.testing.assert_array_equal(np.sort(np.hstack([own for _, own in dealt])[0]), entries)
 
 
+def test_bundles_for_forty_thousand_destinations_stay_large_and_keep_their_addresses():
+    entries, relay = np.arange(1_000_000), Relay.among(40_000)
+    dealt = list(deal([relay.to_hubs(entries % 40_000, entries[None])]))
+    assert {own.shape[1] for _, own in dealt} == {5000}
+    for destinations, (own,) in (relay.from_hub(*bundle) for bundle in dealt):
+        assert (destinations == own % 40_000).all() and len(set(destinations)) == 200
+
+
 def test_a_substring_has_the_same_hash_wherever_it_stands():
     codes = np.random.default_rng(0).integers(1, 4, 5000, np.uint8)
     starts, lengths = np.tile(np.arange(len(codes) - 4), 5), np.repeat(np.arange(1, 6), len(codes) - 4)

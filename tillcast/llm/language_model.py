@@ -5,13 +5,14 @@ A trigram that ends in a frequent word is kept with its context, and one that en
 word, so that its context needs only a total. No shard thus grows with a hot word, a hot context or the vocabulary.
 
 N-grams travel in compressed bundles, one for each shard and each million words. As rows of their own they would
-take several times the size of the corpus in every shuffle.
+take several times the size of the corpus in every shuffle. Where shards are very many, a ``Relay`` keeps bundles large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -24,6 +25,7 @@ from tillcast.functions.sql import aggregate
 from tillcast.llm.kernels import trigrams
 from tillcast.llm.kernels.bundles import Counts, by_destination, deal
 from tillcast.llm.kernels.trigrams import COUNT_CLASSES, Layout, Smoothing
+from tillcast.llm.relay import Relay
 from tillcast.llm.scratch import scratch_tables
 from tillcast.llm.texts import chunks, utf8
 from tillcast.session import materialize
@@ -76,9 +78,10 @@ def train_language_model(
     with scratch_tables(trusted.sparkSession) as store:
         words = store(aggregate(texts.mapInArrow(_count_words, "key bigint, n bigint"), ["key"], n="sum(n)"))
         layout = _lay_out(words, shard_words, frequent_share)
-        fields = broadcast(astuple(layout))
-        own = store(_sum_parts(texts.mapInArrow(given_layout(_count_trigrams, fields), _COUNTS), layout))
-        told = store(_sum_parts(own.mapInArrow(given_layout(_tell_contexts, fields), _COUNTS), layout))
+        fields, relay = broadcast(astuple(layout)), Relay.among(layout.word_shards.stop)
+        count, tell = (given_layout(partial(step, relay=relay), fields) for step in (_count_trigrams, _tell_contexts))
+        own = store(_sum_parts(texts.mapInArrow(count, _COUNTS), layout, relay))
+        told = store(_sum_parts(own.mapInArrow(tell, _COUNTS), layout, relay))
         tallies = own.union(told).mapInArrow(given_layout(_tally, fields), "order int, key bigint, n bigint")
         tallies = store(aggregate(tallies, ["order", "key"], n="sum(n)")).toArrow()
         shards = materialize(own.union(told.mapInArrow(given_layout(_copy_divided_words, fields), _COUNTS)))
@@ -119,7 +122,8 @@ def _write_part(shard: int, part: str, packed: bytes) -> pa.RecordBatch:
     return pa.record_batch([[shard], [part], [packed]], schema=_COUNTS_SCHEMA)
 
 
-def _send(part: str, counts: Counts, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _send(part: str, shards: np.ndarray, keys: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    counts = Counts(keys, sums)
     return (_write_part(shard, part, counts.where(own).pack()) for shard, own in by_destination(shards))
 
 
@@ -137,34 +141,39 @@ def _lay_out(words: DataFrame, shard_words: int, frequent_share: float) -> Layou
     return Layout(frequent["key"].to_numpy(), np.append(0, frequent["n"].to_numpy().cumsum()), n_words, shard_words)
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(batches: Iterator[pa.RecordBatch], layout: Layout, relay: Relay) -> Iterator[pa.RecordBatch]:
     tables = (layout.trigrams(hashes) for _, hashes in read_words(batches))
-    for shard, own in deal((layout.shard_of_trigram(table), table) for table in tables):
+    for shard, own in deal(relay.to_hubs(layout.shard_of_trigram(table), table) for table in tables):
         yield _write_part(shard, TRIGRAMS, Counts.of(own).pack())
 
 
-def _sum_parts(pieces: DataFrame, layout: Layout) -> DataFrame:
+def _sum_parts(pieces: DataFrame, layout: Layout, relay: Relay) -> DataFrame:
     """One row for each part of each shard. Its pieces stream through the task and are summed as they come."""
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counts.total(counts for _, _, counts in read_parts(batches))
         yield _write_part(key[0].as_py(), key[1].as_py(), total.pack())
 
-    by_shard = pieces.repartitionById(layout.word_shards.stop, "shard")
+    def repack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Counts.total(counts for _, _, counts in read_parts(batches))
+        return _send(key[1].as_py(), *relay.from_hub(key[0].as_py(), total.keys), total.sums)
+
+    by_shard = relay.forward(pieces, repack).repartitionById(layout.word_shards.stop, "shard")
     return by_shard.groupBy("shard", "part").applyInArrow(add_up, _COUNTS)
 
 
-def _tell_contexts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _tell_contexts(batches: Iterator[pa.RecordBatch], layout: Layout, relay: Relay) -> Iterator[pa.RecordBatch]:
     """Word shards report their totals to the contexts. The bigrams of a divided word meet in its first shard."""
     for shard, _, counts in read_parts(batches):
         bigrams = trigrams.continuations(counts)
         if shard in layout.word_shards:
             for part, ngrams in {TRIGRAM_CONTEXTS: counts, BIGRAM_CONTEXTS: bigrams}.items():
                 totals = trigrams.contexts(ngrams)
-                yield from _send(part, totals, layout.shard_of_context(totals.keys))
+                yield from _send(part, *relay.to_hubs(layout.shard_of_context(totals.keys), totals.keys), totals.sums)
         else:
             divided = bigrams.where(layout.is_divided(bigrams.keys[0]))
-            yield from _send(BIGRAMS, divided, layout.shard_of_context(divided.keys[:1]))
+            first_shards = layout.shard_of_context(divided.keys[:1])
+            yield from _send(BIGRAMS, *relay.to_hubs(first_shards, divided.keys), divided.sums)
 
 
 def _copy_divided_words(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:

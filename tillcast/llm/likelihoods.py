@@ -31,6 +31,7 @@ from tillcast.llm.language_model import (
     read_parts,
     read_words,
 )
+from tillcast.llm.relay import Relay
 from tillcast.llm.scratch import scratch_tables
 from tillcast.llm.texts import utf8
 from tillcast.operators.cleaning import union_tables
@@ -60,7 +61,8 @@ def log_likelihoods(
     measure = given_layout(_measure_load, model.layout_fields)
     load = aggregate(texts.sample(_LOAD_SAMPLE, 0).mapInArrow(measure, "key bigint, n bigint"), ["key"], n="sum(n)")
     load = dense(load.toArrow(), layout.word_shards.stop) / _LOAD_SAMPLE / passes
-    tasks = _Tasks(np.cumsum([0, *(load // task_words + 1)]).astype(np.int32))
+    edges = np.cumsum([0, *(load // task_words + 1)]).astype(np.int32)
+    tasks = _Tasks(edges, Relay.among(int(edges[-1])))
     request, results = given_layout(partial(_request, tasks=tasks), model.layout_fields), []
     with scratch_tables(spark) as keep:
         for number in range(passes):
@@ -68,7 +70,7 @@ def log_likelihoods(
             with scratch_tables(spark) as store:
                 first = store(_join_counts(requests, model, layout.context_shards, tasks, _answer_for_contexts))
                 second = _join_counts(first.where("NOT is_answer"), model, layout.word_shards, tasks, _answer_for_words)
-                answers = first.where("is_answer").union(second).groupBy("task")
+                answers = tasks.deliver(first.where("is_answer").union(second)).groupBy("task")
                 results.append(keep(answers.applyInArrow(_add_answers, "document bigint, n bigint, units bigint")))
         sums = union_tables(results)
         return materialize(sums.selectExpr("document", "n AS n_tokens", f"units / {_LOG_UNIT} AS log_likelihood"))
@@ -79,18 +81,28 @@ class _Tasks:
     """Addresses the messages. Shard ``s`` is served by the tasks from ``edges[s]`` up to the next edge."""
 
     edges: np.ndarray
+    relay: Relay
 
     def ask(self, addressed: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         """Bundle requests, which come with their shards. The sender's number picks among a shard's copies."""
-        sender = TaskContext.get().partitionId()
-        for shard, requests in bundles.deal(addressed):
-            first, end = self.edges[shard : shard + 2].tolist()
-            yield _message(first + sender % (end - first), False, bundles.pack(requests))
+        picked = self.edges[:-1] + TaskContext.get().partitionId() % np.diff(self.edges)
+        return _requests(self.relay.to_hubs(picked.take(shards), table) for shards, table in addressed)
 
     def answer(self, sums: Counts) -> Iterator[pa.RecordBatch]:
         """Documents' sums, bundled so that all those of one document meet."""
-        for task, own in bundles.by_destination(bundles.hashed(sums.keys) % int(self.edges[-1])):
-            yield _message(task, True, sums.where(own).pack())
+        return _answers(*self.relay.to_hubs(bundles.hashed(sums.keys) % int(self.edges[-1]), sums.keys), sums.sums)
+
+    def deliver(self, messages: DataFrame) -> DataFrame:
+        """The messages of ``ask`` and ``answer``, each under the ``task`` that it is meant for."""
+
+        def repack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hub, packed = key[0].as_py(), (own.as_py() for batch in batches for own in batch["bundle"])
+            if not key[1].as_py():
+                return _requests(self.relay.from_hub(hub, bundles.unpack(own)) for own in packed)
+            total = Counts.total(map(Counts.unpack, packed))
+            return _answers(*self.relay.from_hub(hub, total.keys), total.sums)
+
+        return self.relay.forward(messages, repack)
 
 
 @dataclass(frozen=True)
@@ -116,6 +128,15 @@ def _message(task: int, is_answer: bool, bundle: bytes) -> pa.RecordBatch:
     return pa.record_batch([[task], [is_answer], [bundle]], schema=_MESSAGES_SCHEMA)
 
 
+def _requests(addressed: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    return (_message(task, False, bundles.pack(table)) for task, table in bundles.deal(addressed))
+
+
+def _answers(tasks: np.ndarray, documents: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    counts = Counts(documents, sums)
+    return (_message(task, True, counts.where(own).pack()) for task, own in bundles.by_destination(tasks))
+
+
 def _measure_load(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for _, hashes in read_words(batches):
         *context, last = layout.trigrams(hashes)
@@ -145,7 +166,7 @@ def _join_counts(requests: DataFrame, model: LanguageModel, shards: range, tasks
     counts = model.shards.join(F.broadcast(requests.sparkSession.createDataFrame(copies)), "shard")
     counts = counts.selectExpr("explode(sequence(first, end - 1)) AS task", *model.shards.columns)
     n_tasks = int(tasks.edges[shards.stop] - tasks.edges[shards.start])
-    asked, known = (side.repartitionById(n_tasks, "task").groupBy("task") for side in (requests, counts))
+    asked, known = (side.repartitionById(n_tasks, "task").groupBy("task") for side in (tasks.deliver(requests), counts))
     return asked.cogroup(known).applyInArrow(serve, _MESSAGES)
 
 
