@@ -12,7 +12,7 @@ import pytest
 
 from tests.helpers import frame, physical_plan, rows
 from tests.llm.corpora import documents, prose, vocabulary, with_clashing
-from tillcast.llm import toxicity
+from tillcast.llm import span_labels, toxicity
 from tillcast.llm.kernels import crf
 from tillcast.llm.kernels.crf import Words, fit_tagger, forward_backward
 from tillcast.llm.model_files import load_toxicity_model, save_toxicity_model
@@ -95,6 +95,15 @@ def test_scores_and_spans_equal_those_from_summing_over_all_taggings(model):
         assert [span[:2] for span in spans] == [(places[run.start()][0], places[run.end() - 1][1]) for run in likely]
 
 
+def test_the_same_cues_are_chosen_however_few_are_weighed_at_once(spark, monkeypatch):
+    chance = random.Random(3)
+    texts = [(insulting(chance), 1) if number % 4 == 0 else (prose(chance, 60), 0) for number in range(240)]
+    labelled = frame("text string, toxic int", texts)
+    together = span_labels.find_cues(labelled)
+    monkeypatch.setattr(span_labels, "_CUES_AT_ONCE", 2)
+    assert len(together) >= 3 and list(span_labels.find_cues(labelled)) == list(together)
+
+
 def test_a_fit_that_has_not_settled_says_so():
     with pytest.warns(RuntimeWarning, match="not settled"):
         crf.minimize(lambda point: (np.exp(9 - point).sum(), -np.exp(9 - point)), 1, penalty=1e-3, most_steps=2)

@@ -16,21 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.sql import aggregate, derive
+from tillcast.functions.sql import aggregate, derive, literal, over
 from tillcast.llm.kernels.crf import Words
 from tillcast.llm.texts import chunks, lists_by_text, map_texts, utf8
+from tillcast.operators.joins import broadcast_if_few
 from tillcast.session import materialize
 
 _LEAST_USES = 3
 _CREDIT_LEFT_PER_WORD = 0.6
 _LEAST_GAIN = 0.2
+_CUES_AT_ONCE = 256
 
 
 def find_cues(labelled: DataFrame) -> pd.Index:
     """The hashed cues that explain ``(text, toxic)``.
 
-    ``labelled`` is a stored sample of distinct texts with 0/1 labels. All well-attested cues, and their uses in its
-    toxic texts, are gathered to choose from, so the sample's bytes must be bounded.
+    ``labelled`` is a stored sample of distinct texts with 0/1 labels. The gains of all cues are computed in Spark.
+    Gains only ever fall, so several cues can then be chosen among the leading ones, for as long as they beat the first
+    cue left out. Only counts of the leading cues by text are gathered for that, however long the texts are.
     """
     toxic_share = labelled.selectExpr("avg(toxic)").first()[0] or 0.0
     uses = labelled.select(utf8().alias("text"), "toxic").mapInArrow(_count_uses, "cue bigint, toxic double, n double")
@@ -39,16 +42,17 @@ def find_cues(labelled: DataFrame) -> pd.Index:
         f"coalesce({seen} * ln(try_divide({seen}, n * {share}D)), 0)"
         for seen, share in {"toxic": toxic_share, "(n - toxic)": 1 - toxic_share}.items()
     )
-    candidates = (
-        derive(counted, precision="toxic / (n + 1)")
-        .where(f"precision >= {(1 + toxic_share) / 2} AND {surprise} > ln({counted.count() + 1})")
-        .toArrow()
-        .sort_by([("toxic", "descending"), ("cue", "ascending")])
-    )
-    cues = pd.Index(candidates["cue"].to_numpy().view(np.uint64))
-    found = map_texts(partial(_find_uses, cues=cues), "array<struct<word: bigint, cue_no: bigint>>")
-    evidence = labelled.where("toxic = 1").select(F.xxhash64("text").alias("text_no"), F.inline(found)).toArrow()
-    return cues[_choose_cues(evidence.to_pandas(), candidates["precision"].to_numpy())]
+    is_attested = f"precision >= {(1 + toxic_share) / 2} AND {surprise} > ln({counted.count() + 1})"
+    candidates = derive(counted, precision="toxic / (n + 1)").where(is_attested)
+    found = map_texts(_list_uses, "array<struct<word: bigint, cue: bigint>>")
+    evidence = labelled.where("toxic = 1").select(F.xxhash64("text").alias("text_no"), F.inline(found))
+    attested = evidence.join(broadcast_if_few(candidates), "cue")
+    words = aggregate(attested, ["text_no", "word"], cues="sort_array(collect_list(cue))")
+    alike, chosen, has_more = materialize(aggregate(words, ["text_no", "cues"], n_words="count(*)")), [], True
+    while has_more:
+        further, has_more = _next_cues(alike, candidates, chosen)
+        chosen += further
+    return pd.Index(np.array(chosen, np.int64).view(np.uint64))
 
 
 def tag_by_cues(words: Words, chunk: pa.RecordBatch, cues: pd.Index) -> np.ndarray:
@@ -87,29 +91,49 @@ def _cue_numbers(words: Words, cues: pd.Index) -> np.ndarray:
     return cues.get_indexer(words.spellings.ravel()).reshape(words.spellings.shape)
 
 
-def _find_uses(texts: list[bytes], cues: pd.Index) -> pa.Array:
+def _list_uses(texts: list[bytes]) -> pa.Array:
     words = Words(texts)
     owners, types = _distinct_words(words)
-    numbers = _cue_numbers(words, cues)[types]
-    uses, columns = np.nonzero(numbers >= 0)
-    word = words.spellings[types[uses], 0].view(np.int64)
-    return lists_by_text(owners[uses], len(texts), word=word, cue_no=numbers[uses, columns])
-
-
-def _choose_cues(evidence: pd.DataFrame, precisions: np.ndarray) -> list[int]:
-    """Take the cue that uses up the most credit of toxic texts, again and again, while that gain is worth a cue."""
+    spellings = words.spellings[types].view(np.int64)
+    uses, columns = np.nonzero(spellings)
+    return lists_by_text(owners[uses], len(texts), word=spellings[uses, 0], cue=spellings[uses, columns])
+
+
+def _next_cues(alike: DataFrame, candidates: DataFrame, chosen: list[int]) -> tuple[list[int], bool]:
+    """The cues that follow the ``chosen`` ones, and whether yet more may. ``alike`` counts a text's words by cues."""
+    is_marked, left = f"arrays_overlap(cues, {literal(chosen)}::array<bigint>)", literal(_CREDIT_LEFT_PER_WORD)
+    credited = derive(alike, credit=f"pow({left}, sum(if({is_marked}, n_words, 0)) {over(['text_no'])})")
+    unmarked, text = credited.where(f"NOT {is_marked}"), ["text_no", "credit"]
+    by_text = aggregate(derive(unmarked, cue="explode(cues)"), [*text, "cue"], n_words="sum(n_words)")
+    by_cue = aggregate(by_text, ["cue"], used=f"sum(credit * (1 - pow({left}, n_words)))").join(candidates, "cue")
+    worthy = derive(by_cue, gain="round(used * precision * precision, 9)").where(f"gain >= {_LEAST_GAIN}")
+    ranked = worthy.orderBy(F.desc("gain"), F.desc("toxic"), "cue").limit(_CUES_AT_ONCE + 1).toArrow()
+    if not len(ranked):
+        return [], False
+    leading = ranked[:_CUES_AT_ONCE].sort_by([("toxic", "descending"), ("cue", "ascending")])
+    cues, left_out = leading["cue"].to_pylist(), ranked["gain"].to_pylist()[_CUES_AT_ONCE:]
+    narrowed = derive(unmarked, cues=f"array_intersect(cues, {literal(cues)})").where("size(cues) > 0")
+    counted = aggregate(narrowed, [*text, "cues"], n_words="sum(n_words)")
+    evidence = counted.selectExpr(*text, "n_words", "xxhash64(cues) AS word", "explode(cues) AS cue").toArrow()
+    numbered = evidence.to_pandas().assign(cue_no=pd.Index(cues).get_indexer(evidence["cue"].to_numpy()))
+    picks = _choose_cues(numbered, leading["precision"].to_numpy(), left_out[0] + 1e-9 if left_out else _LEAST_GAIN)
+    return [cues[pick] for pick in picks], bool(left_out)
+
+
+def _choose_cues(evidence: pd.DataFrame, precisions: np.ndarray, least_gain: float) -> list[int]:
+    """Take the cue that uses up the most credit of toxic texts, and again for as long as that gains ``least_gain``."""
     evidence = evidence.sort_values(["cue_no", "text_no", "word"])
-    cues, (texts, distinct_texts) = evidence["cue_no"].to_numpy(), pd.factorize(evidence["text_no"])
+    cues, texts = evidence["cue_no"].to_numpy(), pd.factorize(evidence["text_no"])[0]
     words, pairs = (evidence.groupby(keys).ngroup().to_numpy() for keys in (["text_no", "word"], ["cue_no", "text_no"]))
-    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
-    credits, unmarked, chosen = np.ones(len(distinct_texts)), np.ones(len(evidence), bool), []
-    while len(evidence):
-        shrinkage = _CREDIT_LEFT_PER_WORD ** np.bincount(pairs, unmarked[words])
+    firsts, n_words = np.flatnonzero(np.diff(pairs, prepend=-1)), evidence["n_words"].to_numpy()
+    credits = evidence["credit"].groupby(texts).first().to_numpy(copy=True)
+    unmarked, chosen = np.ones(len(evidence), bool), []
+    while True:
+        shrinkage = _CREDIT_LEFT_PER_WORD ** np.bincount(pairs, unmarked[words] * n_words)
         gains = np.bincount(cues[firsts], credits[texts[firsts]] * (1 - shrinkage), len(precisions)) * precisions**2
-        if gains[best := int(gains.argmax())] < _LEAST_GAIN:
-            break
+        if gains[best := int(gains.argmax())] < least_gain and chosen:
+            return chosen
         chosen.append(best)
         own = cues[firsts] == best
         credits[texts[firsts[own]]] *= shrinkage[own]
         unmarked[words[cues == best]] = False
-    return chosen
