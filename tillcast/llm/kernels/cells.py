@@ -65,7 +65,7 @@ class Cells:
 
 
 def fit_cells(sample: np.ndarray, n_cells: int) -> Cells:
-    """Up to ``n_cells`` centres for non-zero vectors: k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd's steps."""
+    """Up to ``n_cells`` centres for non-zero vectors: k-means++ seeding, and then Lloyd's steps."""
     scale, chance = np.abs(sample).max(), np.random.default_rng(0)
     points, seeds, gaps = sample / scale, [0], np.full(len(sample), np.inf)
     while len(seeds) < n_cells:
