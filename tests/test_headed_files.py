@@ -80,8 +80,8 @@ def test_the_audit_names_lost_files_bad_lines_and_days_that_were_sent_twice(spar
     }
     write_files(tmp_path, files)
     audit = audit_order_folder(spark, str(tmp_path)).cache()
-    counts = ("lacks", "n_ok", "n_field_count", "n_bad_date", "n_bad_price", "n_days", "n_shared_days", "resent_revenue")
-    assert [row[1:] for row in rows(audit, "file_path", *counts)] == [
+    counts = ("n_ok", "n_field_count", "n_bad_date", "n_bad_price", "n_days", "n_shared_days", "resent_revenue")
+    assert [row[1:] for row in rows(audit, "file_path", "lacks", *counts)] == [
         ("item_name,quantity", 3, 0, 0, 0, 2, 2, 0.0),
         ("item_name,quantity", 3, 0, 0, 0, 2, 2, 5.0),
         ("item_name,quantity", 1, 1, 1, 0, 1, 0, 0.0),

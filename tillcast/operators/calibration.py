@@ -66,7 +66,7 @@ def conformal_margins(
 
 
 def interval_scores(intervals: DataFrame, by: Sequence[str], coverage: float = 0.8) -> DataFrame:
-    """How well each group's intervals held, over the ``n_rows`` that have ``yhat_lower``, ``yhat_upper`` and ``y_true``.
+    """How well each group's intervals held, over the ``n_rows`` with ``yhat_lower``, ``yhat_upper`` and ``y_true``.
 
     Gives the shares of actuals inside, below and above, and the mean width. Width alone buys coverage, so they are
     weighed up in the ``interval_score`` of Gneiting and Raftery (2007): the width, plus each miss's distance times

@@ -69,7 +69,7 @@ def audit_order_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     is lost. ``n_shared_days`` are days that another file of the shop holds too. Where one with an earlier path has the
     very same times and prices on such a day, it was probably sent twice, and ``resent_revenue`` is counted twice.
 
-    Lines are reduced to one row per file and day inside the scan, and days are compared by a sum of their lines' hashes.
+    Lines are reduced to one row per file and day inside the scan, and days are compared by a sum of line hashes.
     """
     lines = derive(read_order_folder(spark, data_dir), lacks="array_join(lacks, ',')")
     file, day = [*SHOP, "file_path", "lacks"], [*SHOP, "order_date"]
