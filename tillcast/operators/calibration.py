@@ -70,16 +70,17 @@ def interval_scores(intervals: DataFrame, by: Sequence[str], coverage: float = 0
 
     Gives the shares of actuals inside, below and above, and the mean width. Width alone buys coverage, so they are
     weighed up in the ``interval_score`` of Gneiting and Raftery (2007): the width, plus each miss's distance times
-    2 / (1 - ``coverage``). Lower is better.
+    2 / (1 - ``coverage``). Lower is better. A group without such rows stays, with null figures.
     """
     if not 0 < coverage < 1:
         raise ValueError("The coverage must lie between 0 and 1")
     width, miss = "yhat_upper - yhat_lower", "greatest(yhat_lower - y_true, y_true - yhat_upper, 0)"
+    names = ("yhat_lower", "yhat_upper", "y_true")
     return aggregate(
-        intervals.dropna(subset=["yhat_lower", "yhat_upper", "y_true"]),
+        derive(intervals, **{name: f"if(({' + '.join(names)}) IS NULL, NULL, {name})" for name in names}),
         by,
-        n_rows="count(*)",
-        share_inside=f"avg(int({miss} = 0))",
+        n_rows="count(y_true)",
+        share_inside="avg(int(y_true BETWEEN yhat_lower AND yhat_upper))",
         share_below="avg(int(y_true < yhat_lower))",
         share_above="avg(int(y_true > yhat_upper))",
         mean_width=exact_mean(width),

@@ -159,7 +159,7 @@ def interval_scorecard(
     """Which 80% interval to show each shop: the ``model``'s own, the ``calibrated`` or the ``shop_scaled`` one.
 
     One set of fits serves all three, and each ``method`` is scored on the past forecasts for which all have an
-    interval. ``is_best`` marks a shop's lowest interval score.
+    interval. ``is_best`` marks a shop's lowest interval score. A shop without such forecasts has no scores yet.
     """
     setup = DailySetup.prepare(spark, data_dir, spec.features, origins)
     predicted = predict_intervals(setup.fit(spec), setup.future(), SPLIT, spec.features)
@@ -169,8 +169,8 @@ def interval_scorecard(
         name: calibrate_intervals(scored, ["lead_day"], origins, scale=scale) for name, scale in _ERROR_SCALES.items()
     }
     stacked = union_tables(derive(own.select(*scored.columns), method=literal(name)) for name, own in methods.items())
-    counted = derive(stacked, _offered=f"count(yhat_lower) {over([*SPLIT, 'ds'])}")
-    scores = interval_scores(counted.where(f"_offered = {len(methods)}"), [*SHOP, "method"])
+    all_offered = f"count(yhat_lower) {over([*SPLIT, 'ds'])} = {len(methods)}"
+    scores = interval_scores(derive(stacked, y_true=f"if({all_offered}, y_true, NULL)"), [*SHOP, "method"])
     return flag_best(scores, SHOP, "interval_score", "method")
 
 
