@@ -12,10 +12,10 @@ import pytest
 from tests.helpers import physical_plan, rows
 from tests.test_sources import write_files
 from tillcast.operators import joins
-from tillcast.plans.ingest import audit_order_folder, revenue_from_order_folder
+from tillcast.plans.ingest import audit_order_folder, revenue_from_order_folder, track_order_layouts
 from tillcast.sources import headed_files
 from tillcast.sources.bucket import read_order_folder
-from tillcast.sources.csv_files import read_prefix, read_sales
+from tillcast.sources.csv_files import read_csv_with_preamble, read_features, read_prefix, read_sales
 
 
 @pytest.mark.usefixtures("small_pieces")
@@ -102,7 +102,38 @@ def test_a_prefix_of_mixed_quoted_layouts_is_united_by_name(spark, tmp_path):
     assert rows(found.drop("file_path")) == [(None, None, None), (None, 500, 2), ("cone, large", 900, 3)]
 
 
+@pytest.mark.parametrize("title", ["", "Indicators, low, high\n"], ids=["header first", "below a title"])
+def test_feature_files_in_every_column_order_never_swap_values(spark, tmp_path, title):
+    values = {"Day": "2022-01-31", "low": "1.5", "high": "9.5"}
+    layouts = [(names, map(values.get, names)) for names in permutations(values)]
+    layouts += [(["a", "b", "c"], values.values()), (["x", "high", '"ds"', "low"], ['"y, z"', "9.5,2022-01-31,1.5"])]
+    write_files(tmp_path, {f"{at}.csv": title + "\n".join(map(",".join, own)) for at, own in enumerate(layouts)})
+    read = read_csv_with_preamble if title else read_features
+    found = read(spark, str(tmp_path), "ds date, low double, high double")
+    assert rows(found, "ds", "low", "high") == [(date(2022, 1, 31), 1.5, 9.5)] * len(layouts)
+
+
+def test_layout_changes_are_told_against_the_shops_file_before(spark, tmp_path):
+    files = {
+        "1/z-orders2018.csv": "date;time;item_price\n2018-01-01;9:00;100\n",
+        "1/orders2019.csv": " date ;time;item_price;receipt\r\n",
+        "1/orders2020.csv": "Export\ndate;item_price\n",
+        "1/orders2021.csv": "date;quantity;receipt;item_price",
+        "1/orders2022.csv": "date;quantity\n",
+        "2/orders2022.csv": "item_price;date\n",
+    }
+    write_files(tmp_path, files)
+    assert rows(track_order_layouts(spark, str(tmp_path)).drop("file_path", "header")) == [
+        (1, 2018, None, None, None, False),
+        (1, 2019, "receipt", "", "", False),
+        (1, 2021, "quantity", "time", "receipt;item_price", True),
+        (1, 2022, "", "receipt;item_price", "", False),
+        (2, 2022, None, None, None, False),
+    ]
+
+
 def test_a_folder_without_such_files_gives_no_rows(spark, tmp_path):
     assert rows(revenue_from_order_folder(spark, str(tmp_path))) == []
     assert rows(audit_order_folder(spark, str(tmp_path))) == []
     assert rows(read_prefix(spark, str(tmp_path), "n int")) == []
+    assert rows(track_order_layouts(spark, str(tmp_path))) == []

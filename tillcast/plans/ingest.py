@@ -20,6 +20,7 @@ from tillcast.sources.bucket import (
     indicator_readings,
     order_lines,
     read_order_folder,
+    read_order_headers,
     read_uploaded_files,
 )
 from tillcast.sources.csv_files import read_csv_with_preamble, read_features, write_csv
@@ -93,6 +94,27 @@ def audit_order_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def track_order_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each shop's order files below ``<data_dir>/<shop_id>`` change their header, in order of year and path.
+
+    A file lists the names that it has ``added``, ``dropped`` and ``moved`` since the shop's file before, joined by
+    ``;``; the first has nulls. It ``breaks_positions`` if a place that both have now holds another column, which a
+    reader by position would silently take for the old one. Files whose line 1 names no known column are left out.
+    """
+    before = f"lag(column_names) {over(SHOP, 'year, file_path')}"
+    has_moved = "name -> array_position(before, name) != array_position(column_names, name)"
+    return derive(read_order_headers(spark, data_dir), before=before).selectExpr(
+        *SHOP,
+        "year",
+        "file_path",
+        "array_join(column_names, ';') AS header",
+        "array_join(array_except(column_names, before), ';') AS added",
+        "array_join(array_except(before, column_names), ';') AS dropped",
+        f"array_join(filter(array_intersect(column_names, before), {has_moved}), ';') AS moved",
+        "size(filter(column_names, (name, at) -> name != get(before, at))) > 0 AS breaks_positions",
+    )
+
+
 def ingest_holiday_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's own holidays. Where its lists disagree about a date, the day off wins."""
     lines = holiday_lines(load_table(spark, data_dir, "bucket_files"))

@@ -80,15 +80,18 @@ def read_order_folder(spark: SparkSession, folder: str) -> DataFrame:
     and their ``quantity`` if it can be read. Repeats of the header, other files, and folders that are not named after
     a shop are left alone.
     """
-    depth = len([part for part in Folder(spark, folder).uri.split("/") if part])
-    labels = {"shop_id": f"try_cast(get(array_remove(split(file_path, '/'), ''), {depth}) AS bigint)"}
-    files = HeadedFiles(spark, [folder], ORDER_FIELDS | {"quantity": "quantity"}, ";", _ORDER_GLOB, labels)
     quantity = f"if({IS_ACCEPTED}, {parse_whole('text.quantity', 9)}, NULL) AS quantity"
-    lines = _validated(files.plain_lines().where("shop_id IS NOT NULL"))
+    lines = _validated(_order_files(spark, folder).plain_lines().where("shop_id IS NOT NULL"))
     of_file = ("file_id", "file_path", "shop_id", "lacks")
     return lines.selectExpr(*of_file, "status", *ORDER_FIELDS.values(), quantity, "line")
 
 
+def read_order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, shop_id, column_names, year)`` of the files of ``read_order_folder`` that name a known column."""
+    headers = _order_files(spark, folder).plain_headers().where("shop_id IS NOT NULL")
+    return derive(headers, year=f"int(left(right(file_path, {len('yyyy.csv')}), 4))")
+
+
 def holiday_lines(files: DataFrame) -> DataFrame:
     """The well-formed lines of the holiday lists as ``(shop_id, ds, holiday)``. An empty flag means 0."""
     lists = files.where(f"endswith(file_path, '/{_HOLIDAY_FILE}')")
@@ -130,6 +133,12 @@ def file_layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def _order_files(spark: SparkSession, folder: str) -> HeadedFiles:
+    depth = len([part for part in Folder(spark, folder).uri.split("/") if part])
+    labels = {"shop_id": f"try_cast(get(array_remove(split(file_path, '/'), ''), {depth}) AS bigint)"}
+    return HeadedFiles(spark, [folder], ORDER_FIELDS | {"quantity": "quantity"}, ";", _ORDER_GLOB, labels)
+
+
 def _validated(named: DataFrame) -> DataFrame:
     typed = derive_once(
         named,

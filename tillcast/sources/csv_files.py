@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions.parsing import ISO_DATE, parse_cents, parse_date
-from tillcast.functions.sql import quoted
-from tillcast.sources.headed_files import HeadedFiles
+from tillcast.functions.sql import derive, derive_once, literal, quoted
+from tillcast.sources.headed_files import HeadedFiles, header_places, quoted_names
 from tillcast.sources.snapshots import latest_attempt, write_attempt
 
 # By default Spark trims text and cuts times to milliseconds.
@@ -40,8 +40,13 @@ def latest_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",
 def read_features(
     spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", date_format: str = ISO_DATE
 ) -> DataFrame:
-    """Files with a header and the columns of ``schema``, in that order. Unreadable fields become null."""
-    return spark.read.csv(path, schema, sep=sep, header=True, dateFormat=date_format)
+    """Files with the columns of ``schema``, each read under its own header. Unreadable fields become null.
+
+    Columns that a header names otherwise than the schema take its remaining places, in the schema's order.
+    """
+    types = _column_types(schema)
+    records = HeadedFiles(spark, [path], {name: name for name in types}, sep, rest_in_order=True).records()
+    return records.selectExpr(*_typed(types, date_format))
 
 
 def read_sales(
@@ -71,15 +76,24 @@ def read_sales(
 def read_csv_with_preamble(spark: SparkSession, path: str, schema: str, sep: str = ",", skip: int = 1) -> DataFrame:
     """Files whose header stands below ``skip`` title lines, whatever those hold, with the ``file_path`` of each row.
 
-    Lines have no order in Spark, so each of these lists is read whole by one task in order to count them.
+    Columns are found as in ``read_features``. Lines have no order in Spark, so each of these lists is read whole by one
+    task in order to count them.
     """
-    files = spark.read.text(path, wholetext=True)
-    lines = files.select("_metadata.file_path", F.posexplode(F.split("value", r"\r?\n")).alias("line_no", "line"))
+    types, files = _column_types(schema), spark.read.text(path, wholetext=True)
+    split = files.select("_metadata.file_path", F.split("value", r"\r?\n").alias("lines"))
+    headed = derive(split, names=quoted_names(f"get(lines, {skip})", sep))
+    width = headed.selectExpr(f"greatest(max(size(names)), {len(types)})").first()[0]
+    placed = derive_once(headed, places=header_places(list(types), "names", rest_in_order=True))
+    lines = placed.selectExpr("file_path", "places", "posexplode(lines) AS (line_no, line)")
     options = {"sep": sep, "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    fields = F.from_csv("line", ", ".join(f"_{place} string" for place in range(width)), options)
+    picked = ", ".join(f"get(fields, places[{at}]) AS {quoted(name)}" for at, name in enumerate(types))
     return (
         lines.where(f"line_no > {skip} AND line != ''")
-        .select("file_path", F.from_csv("line", schema, options).alias("fields"))
-        .select("file_path", "fields.*")
+        .withColumn("fields", fields)
+        .selectExpr("file_path", "places", "array(fields.*) AS fields")
+        .selectExpr("file_path", f"struct({picked}) AS text")
+        .selectExpr("file_path", *_typed(types))
     )
 
 
@@ -90,14 +104,22 @@ def read_prefix(
 
     The columns of ``schema`` are found by name in each file's own header. Lacking and unreadable fields become null.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    types = {field.name: field.dataType.simpleString() for field in declared}
+    types = _column_types(schema)
     records = HeadedFiles(spark, [uri], {name: name for name in types}, sep, glob).records()
     return records.selectExpr("file_path", *_typed(types))
 
 
-def _typed(types: Mapping[str, str]) -> list[str]:
-    return [f"try_cast(text.{quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()]
+def _column_types(schema: StructType | str) -> dict[str, str]:
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return {field.name: field.dataType.simpleString() for field in declared}
+
+
+def _typed(types: Mapping[str, str], date_format: str | None = None) -> list[str]:
+    def parsed(text: str, kind: str) -> str:
+        is_formatted = date_format and kind == "date"
+        return f"try_to_date(trim({text}), {literal(date_format)})" if is_formatted else f"try_cast({text} AS {kind})"
+
+    return [f"{parsed(f'text.{quoted(name)}', kind)} AS {quoted(name)}" for name, kind in types.items()]
 
 
 def _read_written(spark: SparkSession, folder: str, schema: StructType, sep: str) -> DataFrame:

@@ -29,7 +29,7 @@ class HeadedFiles:
 
     ``columns`` maps header names to the columns that they fill. Names are trimmed of spaces and case matters. A
     repeated name means its first column, and a missing one null. ``labels`` are further columns, computed once per file
-    from its ``file_path``. A byte order mark is ignored.
+    from its ``file_path``. A byte order mark is ignored. ``rest_in_order`` is as in ``header_places``.
     """
 
     spark: SparkSession
@@ -38,6 +38,13 @@ class HeadedFiles:
     sep: str = ","
     glob: str = "*"
     labels: Mapping[str, str] = field(default_factory=dict)
+    rest_in_order: bool = False
+
+    def plain_headers(self) -> DataFrame:
+        """``file_path``, the labels and the trimmed ``column_names`` of each file whose line 1 has a wanted name."""
+        names = f"split(_header, {literal(_verbatim(self.sep))})"
+        headed = self._layouts(self._text(), names).where(f"size(lacks) < {len(self.columns)}")
+        return headed.selectExpr("file_path", *self.labels, f"transform({names}, name -> trim(name)) AS column_names")
 
     def plain_lines(self) -> DataFrame:
         """The non-empty lines of files without quoting, other than the header and its repeats.
@@ -60,10 +67,9 @@ class HeadedFiles:
         Empty and lacking fields are null. ``multi_line`` allows line breaks inside quoted fields below the header, at
         the price of one task per file.
         """
-        outside_quotes = literal(f'{_verbatim(self.sep)}(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)')
-        names = f"""transform(split(_header, {outside_quotes}), name -> trim(BOTH '"' FROM trim(name)))"""
-        layouts = self._layouts(self._text(), names)
-        slots = [f"_{place}" for place in range(layouts.selectExpr("max(_width)").first()[0] or 1)]
+        layouts = self._layouts(self._text(), quoted_names("_header", self.sep))
+        width = layouts.selectExpr(f"greatest(max(_width), {len(self.columns)})").first()[0]
+        slots = [f"_{place}" for place in range(width)]
         reader = self._reader().options(sep=self.sep, header=True, multiLine=multi_line)
         scan = reader.csv(list(self.paths), ", ".join(f"{slot} string" for slot in slots))
         headed = self._with_layouts(scan.selectExpr(*_PLACE, f"array({', '.join(slots)}) AS _fields"), layouts)
@@ -101,7 +107,7 @@ class HeadedFiles:
             _cut_off=f"if({lacks_last_lf}, max_by(_with_cr, struct(_start, _last)), NULL)",
         )
         named = derive(headers, _names=f"transform({header_names}, name -> trim(name))", **self.labels)
-        places = f"transform({literal(self.columns)}, name -> int(array_position(_names, name)) - 1)"
+        places = header_places(list(self.columns), "_names", self.rest_in_order)
         layouts = derive(named, file_id="monotonically_increasing_id()", _width="size(_names)", _places=places)
         lacks = f"array_except({literal(self.columns)}, coalesce(_names, array()))"
         return materialize(derive(layouts, lacks=lacks).drop("_names"))
@@ -121,6 +127,25 @@ class HeadedFiles:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.glob)
 
 
+def header_places(wanted: Sequence[str], names: str, rest_in_order: bool = False) -> str:
+    """Where each wanted column lies among a header's ``names``, from 0, or -1 if it is not named.
+
+    With ``rest_in_order``, the columns that are not named take the places that are left, from left to right. So
+    ``Date,rate`` and ``rate,Date`` both serve the columns ``ds`` and ``rate``.
+    """
+    named = f"transform({literal(wanted)}, name -> coalesce(int(array_position({names}, name)), 0) - 1)"
+    if not rest_in_order:
+        return named
+    left = f"array_except(sequence(0, {len(wanted) - 1}), named)[size(filter(slice(named, 1, at), own -> own < 0))]"
+    return f"transform(array({named}), named -> transform(named, (place, at) -> if(place < 0, {left}, place)))[0]"
+
+
+def quoted_names(header: str, sep: str) -> str:
+    """The names in a header line that may quote them."""
+    outside_quotes = literal(f'{_verbatim(sep)}(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)')
+    return f"""transform(split({header}, {outside_quotes}), name -> trim(BOTH '"' FROM trim(name)))"""
+
+
 def _without_line_ends(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Add the ``line``. A CR at the very end of a file is no line end, so one of the lines like its last keeps it."""
     if layouts.where("_cut_off IS NOT NULL").isEmpty():
