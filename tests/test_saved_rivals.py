@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -13,10 +14,22 @@ import pytest
 from tests.helpers import assert_same_rows, frame, physical_plan, rows, run_together
 from tillcast.models.kernels.boosting import BoostedTrees
 from tillcast.models.kernels.network import DenseNetwork
-from tillcast.models.rival_tables import explain_trees, fit_rivals, predict_rivals
+from tillcast.models.rival_tables import (
+    best_tree_counts,
+    explain_trees,
+    fit_rivals,
+    keep_first_trees,
+    predict_by_stage,
+    predict_rivals,
+)
 from tillcast.models.rivals import forecast_from_features
 from tillcast.plans.forecasts import boosted_tree_forecast, neural_forecast
-from tillcast.plans.workflows import forecast_from_rivals_path, forecast_from_saved_rivals, saved_tree_effects
+from tillcast.plans.workflows import (
+    early_stopped_tree_forecast,
+    forecast_from_rivals_path,
+    forecast_from_saved_rivals,
+    saved_tree_effects,
+)
 from tillcast.settings import AUTUMN_ORIGIN
 
 FEATURES = ["a", "b", "flat"]
@@ -113,3 +126,34 @@ def test_saved_effects_explain_the_tree_forecast(spark, awkward_dir):
     moved = pulls.max(axis=1) > 0
     assert moved.any() and (moved == explained.main_cause.notna()).all()
     assert (explained.main_cause[moved] + "_effect" == pulls[moved].idxmax(axis=1)).all()
+
+
+@pytest.mark.parametrize("keys", [["shop"], []], ids=["many series", "one series"])
+def test_each_stage_is_a_smaller_ensemble_and_the_best_one_is_kept(days, keys):
+    own, learner = days if keys else days.where("shop = 1"), BoostedTrees(n_trees=12, learning_rate=0.7)
+    held_out = own.where("ds >= '2022-06-21'").selectExpr("*", "DATE '2022-06-21' AS origin")
+    trees = fit_rivals(own, held_out.select(*keys, "origin").distinct(), keys, FEATURES, learner).cache()
+    stages = predict_by_stage(trees, held_out, keys, FEATURES[::-1]).cache()
+    smaller = forecast_from_features(own, held_out, keys, FEATURES, replace(learner, n_trees=5))
+    assert rows(stages.where("n_trees = 5"), "shop", "ds", "yhat") == rows(smaller, "shop", "ds", "yhat")
+
+    listed = stages.toArrow().to_pandas()
+    errors = (listed.yhat - listed.y).abs().groupby([listed.shop, listed.n_trees]).mean().unstack()
+    assert list(errors.columns) == list(range(1, 13))
+    counts = best_tree_counts(trees, held_out, keys, FEATURES).cache()
+    np.testing.assert_allclose([row[-2:] for row in rows(counts)], np.c_[errors.idxmin(axis=1), errors.min(axis=1)])
+    cut = predict_rivals(keep_first_trees(trees, counts, keys), held_out, keys, FEATURES)
+    assert rows(cut, "shop", "ds", "yhat") == rows(stages.join(counts, [*keys, "n_trees"]), "shop", "ds", "yhat")
+    undecided = best_tree_counts(trees, held_out.where("b IS NULL"), keys, FEATURES)
+    assert keep_first_trees(trees, undecided, keys).count() == trees.count()
+
+
+def test_early_stopping_saves_fewer_trees_that_forecast_the_same_later(spark, awkward_dir, tmp_path):
+    jobs = {"stopped": partial(early_stopped_tree_forecast, output_dir=str(tmp_path)), "full": boosted_tree_forecast}
+    few = LEARNERS["exact trees"]
+    results = run_together({name: partial(job, spark, awkward_dir, learner=few) for name, job in jobs.items()})
+    stopped, full = (own.result().to_pandas().sort_values(["shop_id", "ds"]) for own in results.values())
+    np.testing.assert_array_equal(stopped[["shop_id", "full_yhat", "full_error"]], full[["shop_id", "yhat", "error"]])
+    assert stopped.n_trees.between(1, few.n_trees).all() and stopped.n_trees.min() < few.n_trees
+    later = forecast_from_rivals_path(spark, awkward_dir, str(tmp_path / "trees"), [AUTUMN_ORIGIN])
+    np.testing.assert_array_equal(later.orderBy("shop_id", "ds").toArrow()["yhat"], stopped.yhat)
