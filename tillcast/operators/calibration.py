@@ -25,14 +25,19 @@ _BAND = "floor(32 * ln(_error + 1e-9))"
 
 
 def calibrate_intervals(
-    forecasts: DataFrame, by: Sequence[str], origins: Sequence[date], coverage: float = 0.8, scale: str = "1"
+    forecasts: DataFrame,
+    by: Sequence[str],
+    origins: Sequence[date],
+    coverage: float = 0.8,
+    scale: str = "1",
+    memory_days: int | None = None,
 ) -> DataFrame:
     """Add ``conformal_margins``, the interval ``yhat_lower`` to ``yhat_upper``, and whether it ``covered`` ``y_true``.
 
     Errors are measured in units of the positive expression ``scale``, such as ``yhat``, and each row's ``margin`` is
     scaled back. ``forecasts`` is read several times, so materialise a costly one.
     """
-    margins = broadcast_if_few(materialize(conformal_margins(forecasts, by, origins, coverage, scale)))
+    margins = broadcast_if_few(materialize(conformal_margins(forecasts, by, origins, coverage, scale, memory_days)))
     return derive(
         forecasts.join(margins, [*by, "origin"], "left"),
         n_errors="coalesce(n_errors, 0)",
@@ -44,27 +49,57 @@ def calibrate_intervals(
 
 
 def conformal_margins(
-    forecasts: DataFrame, by: Sequence[str], origins: Sequence[date], coverage: float = 0.8, scale: str = "1"
+    forecasts: DataFrame,
+    by: Sequence[str],
+    origins: Sequence[date],
+    coverage: float = 0.8,
+    scale: str = "1",
+    memory_days: int | None = None,
 ) -> DataFrame:
     """``(*by, origin, n_errors, margin)`` from each group's absolute errors on days before the origin.
 
     The margin is exactly the k-th smallest, and null while there are too few. A group may be of any size, and its
     errors are neither sorted nor repeated per origin: a histogram shows in which band each margin lies, and only the
     errors in that band are ranked.
+
+    With ``memory_days``, only the errors of so many days before the origin count, so that margins follow a drift.
     """
+    if memory_days is not None and memory_days < 1:
+        raise ValueError("Errors must be remembered for at least one day")
     if not 0 < coverage < 1:
         raise ValueError("The coverage must lie between 0 and 1")
     group = [*by, "origin"]
     scored = forecasts.selectExpr(*by, "date(ds) AS ds", f"{_error(scale)} AS _error")
     errors = derive(scored.where("ds IS NOT NULL AND _error IS NOT NULL"), _band=_BAND)
-    targets = materialize(_bands_of_margins(_known_by_band(errors, by, origins), group, Fraction(str(coverage))))
+    known = _known_by_band(errors, by, origins, memory_days)
+    targets = materialize(_bands_of_margins(known, group, Fraction(str(coverage))))
     candidates = errors.join(broadcast_if_few(targets), [*by, "_band"]).where("ds < origin")
+    if memory_days:
+        candidates = candidates.where(f"datediff(origin, ds) <= {memory_days}")
     counted = aggregate(candidates, [*group, "_rank", "_error"], _copies="count(*)")
     ranked = running_total(counted, group, "_error", "_copies", "_up_to")
     margins = aggregate(ranked.where("_up_to >= _rank"), group, margin="min(_error)")
     return targets.join(margins, group, "left").selectExpr(*group, "n_errors", "margin")
 
 
+def period_means(forecasts: DataFrame, keys: Sequence[str], horizons: Sequence[int]) -> DataFrame:
+    """Each forecast's first ``horizon`` days as one forecast of the mean day, ready for ``calibrate_intervals``.
+
+    ``yhat`` is the mean of the ``n_predicted`` predictions, so it is known at the origin, and ``y_true`` that of the
+    ``n_actuals`` actuals. ``ds`` is the period's last day, so that its error counts only once the period is over.
+    """
+    periods = derive(forecasts, horizon=f"explode({literal(sorted(set(horizons)))})")
+    means = aggregate(
+        periods.where("datediff(ds, origin) BETWEEN 0 AND horizon - 1"),
+        [*keys, "origin", "horizon"],
+        n_predicted="count(yhat)",
+        yhat=exact_mean("yhat"),
+        n_actuals="count(y_true)",
+        y_true=exact_mean("y_true"),
+    )
+    return derive(means, ds="date_add(origin, horizon - 1)")
+
+
 def interval_scores(intervals: DataFrame, by: Sequence[str], coverage: float = 0.8) -> DataFrame:
     """How well each group's intervals held, over the ``n_rows`` with ``yhat_lower``, ``yhat_upper`` and ``y_true``.
 
@@ -92,11 +127,13 @@ def _error(scale: str) -> str:
     return f"nanvl(try_divide(abs(yhat - y_true), {scale}), NULL)"
 
 
-def _known_by_band(errors: DataFrame, by: Sequence[str], origins: Sequence[date]) -> DataFrame:
+def _known_by_band(errors: DataFrame, by: Sequence[str], origins: Sequence[date], memory_days: int | None) -> DataFrame:
     """How many errors of each band are ``_known`` at each origin. This table does not grow with the series."""
     band = [*by, "_band"]
     counts = aggregate(errors, [*band, "ds"], _n="count(*)")
     moments = derive(distinct_rows(counts, band), ds=f"explode({literal(sorted(set(origins)))})")
+    if memory_days:
+        counts = counts.unionByName(derive(counts, ds=f"date_add(ds, {memory_days})", _n="-_n"))
     so_far = f"coalesce(sum(_n) {over(band, 'ds, _n NULLS FIRST', ROWS_SO_FAR)}, 0)"
     running = derive(union_tables([counts, moments]), _known=so_far)
     return running.where("_n IS NULL").selectExpr(*band, "ds AS origin", "_known")

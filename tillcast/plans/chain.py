@@ -15,7 +15,7 @@ from tillcast.models.pooled import fit_pooled_trees
 from tillcast.models.rivals import TREES
 from tillcast.models.scoring import predict, predict_intervals
 from tillcast.models.spec import MAIN, ModelSpec
-from tillcast.operators.calibration import calibrate_intervals, interval_scores
+from tillcast.operators.calibration import calibrate_intervals, interval_scores, period_means
 from tillcast.operators.cleaning import union_tables
 from tillcast.operators.joins import attach_actuals
 from tillcast.operators.metrics import with_errors
@@ -34,11 +34,13 @@ from tillcast.settings import (
     SHOP,
     SPLIT,
     SUMMER_ORIGIN,
+    WEEK_DAYS,
 )
 from tillcast.sources.model_store import load_pooled_trees, save_pooled_trees
 from tillcast.sources.tables import load_table
 
 SIZED_TREES = BoostedTrees(n_trees=40, max_depth=5, learning_rate=0.2, min_leaf_rows=5)
+SEASON_DAYS = 13 * WEEK_DAYS
 
 _CALENDAR_FEATURES = {"day_of_week": "weekday(ds)", "day_of_year": "dayofyear(ds)"}
 _ERROR_SCALES = {"calibrated": "1", "shop_scaled": "yhat"}
@@ -153,6 +155,29 @@ def shop_scaled_intervals(
     return _calibrated(setup, spec, coverage, "yhat")
 
 
+def calibrated_period_means(
+    spark: SparkSession,
+    data_dir: str,
+    origins: Sequence[date] = BACKTEST_ORIGINS,
+    horizons: Sequence[int] = (WEEK_DAYS, HORIZON_DAYS),
+    coverage: float = 0.8,
+    memory_days: int = SEASON_DAYS,
+    require_open: bool = True,
+    spec: ModelSpec = MAIN,
+) -> DataFrame:
+    """Each shop's mean revenue per trading day over the next week and 16 days, with intervals, for stock and rotas.
+
+    Daily intervals cannot be averaged, since the days' errors partly cancel. These are sized by all shops' relative
+    errors on periods of the same length that ended in the ``memory_days`` before the origin.
+    """
+    if not horizons or not 1 <= min(horizons) <= max(horizons) <= HORIZON_DAYS:
+        raise ValueError(f"Periods must be 1 to {HORIZON_DAYS} days long")
+    setup = DailySetup.prepare(spark, data_dir, spec.features, origins, require_open)
+    periods = materialize(period_means(_issued(setup, spec), SHOP, horizons))
+    calibrated = calibrate_intervals(periods, ["horizon"], origins, coverage, "yhat", memory_days)
+    return calibrated.select(*SPLIT, "horizon", "n_predicted", "n_errors", *INTERVAL, "n_actuals", "y_true", "covered")
+
+
 def interval_scorecard(
     spark: SparkSession, data_dir: str, origins: Sequence[date] = BACKTEST_ORIGINS, spec: ModelSpec = MAIN
 ) -> DataFrame:
@@ -174,10 +199,13 @@ def interval_scorecard(
     return flag_best(scores, SHOP, "interval_score", "method")
 
 
-def _calibrated(setup: DailySetup, spec: ModelSpec, coverage: float, scale: str) -> DataFrame:
+def _issued(setup: DailySetup, spec: ModelSpec) -> DataFrame:
     predicted = predict(setup.fit(spec), setup.future(), SPLIT, spec.features)
-    raised = derive(predicted, yhat=clip_lower("yhat", DAILY_FORECAST_FLOOR))
+    return setup.with_actuals(derive(predicted, yhat=clip_lower("yhat", DAILY_FORECAST_FLOOR)))
+
+
+def _calibrated(setup: DailySetup, spec: ModelSpec, coverage: float, scale: str) -> DataFrame:
     issued = (*SPLIT, "ds", "lead_day", "yhat")
-    scored = materialize(setup.with_actuals(raised).selectExpr(*issued, "y_true"))
+    scored = materialize(_issued(setup, spec).selectExpr(*issued, "y_true"))
     calibrated = calibrate_intervals(scored, ["lead_day"], setup.origins, coverage, scale)
     return calibrated.selectExpr(*issued, "n_errors", "margin", "yhat_lower", "yhat_upper", "y_true", "covered")

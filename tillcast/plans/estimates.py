@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import lead_day
 from tillcast.functions.sql import derive
+from tillcast.operators.calibration import calibrate_intervals
 from tillcast.operators.cleaning import conform_columns, distinct_rows
 from tillcast.operators.joins import attach_actuals
 from tillcast.operators.metrics import (
@@ -18,6 +19,7 @@ from tillcast.operators.metrics import (
     smoothed_horizon_metrics,
 )
 from tillcast.plans.revenue import regular_days
+from tillcast.session import materialize
 from tillcast.settings import SHOP
 from tillcast.sources.tables import load_table
 
@@ -64,6 +66,28 @@ def compare_planners(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_sources(accuracy(_with_actuals(spark, data_dir), _SHEET), SHOP, "planner", digits=6)
 
 
+def calibrated_planner_ranges(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
+    """A range for each estimate that holds, from the errors that this role had made on that lead day in all shops.
+
+    Only days before the sheet's origin count, and while they are too few there is no range. ``covered`` tells whether
+    the new range held the actual, and ``covered_by_own`` whether the planner's own did. Only the sheets' different
+    dates are collected.
+    """
+    kept = (*_SHEET, "ds", "lead_day", "y_true")
+    own = "if(yhat_lower + yhat_upper IS NULL, NULL, y_true BETWEEN yhat_lower AND yhat_upper) AS covered_by_own"
+    scored = materialize(_with_actuals(spark, data_dir).selectExpr(*kept, "yhat", own))
+    origins = scored.selectExpr("collect_set(origin)").first()[0]
+    return calibrate_intervals(scored, ["planner", "lead_day"], origins, coverage).selectExpr(
+        *kept,
+        "yhat AS estimate",
+        "n_errors",
+        "yhat_lower AS calibrated_low",
+        "yhat_upper AS calibrated_high",
+        "covered",
+        "covered_by_own",
+    )
+
+
 def _with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different estimates under the column names of a forecast. Closed days and outliers have no actual."""
     estimates = conform_columns(distinct_rows(load_table(spark, data_dir, "planner_estimates")), rename=_AS_FORECAST)

@@ -51,3 +51,16 @@ SELECT shop_id, planner, count(sheet_mae) AS n_origins, avg(sheet_mae) AS mae, a
        mae IS NOT NULL AND row_number() OVER (PARTITION BY shop_id ORDER BY round(mae, 6) NULLS LAST, planner) = 1
            AS is_best
 FROM sheets GROUP BY 1, 2"""
+
+CALIBRATED_PLANNER_RANGES = f"""
+WITH errors AS ({_ERRORS}),
+margins AS (
+    SELECT s.planner, s.lead_day, s.origin, count(*) AS n_errors,
+           list_sort(list(abs_error))[(4 * (count(*) + 1) + 4) // 5] AS margin
+    FROM (SELECT DISTINCT planner, lead_day, origin FROM errors) s
+    JOIN errors e ON e.planner = s.planner AND e.lead_day = s.lead_day AND e.ds < s.origin
+    WHERE abs_error IS NOT NULL GROUP BY 1, 2, 3)
+SELECT shop_id, planner, origin, ds, lead_day, y_true, estimate, coalesce(n_errors, 0) AS n_errors,
+       estimate - margin AS calibrated_low, estimate + margin AS calibrated_high, abs_error <= margin AS covered,
+       if(estimate_low + estimate_high IS NULL, NULL, y_true BETWEEN estimate_low AND estimate_high) AS covered_by_own
+FROM errors LEFT JOIN margins USING (planner, lead_day, origin)"""
