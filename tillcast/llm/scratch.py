@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,10 @@ from tillcast.sources.folders import Folder
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By session, the value that each open block found in the setting. The first is the session's own.
+_found_values: dict[SparkSession, list[str]] = {}
+_lock = Lock()
+
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -21,7 +26,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     collector happens to find their plan.
     """
     folder = Folder(spark, output_folder(spark))
-    with ExitStack() as at_end:
+    with ExitStack() as at_end, _prompt_cleanup(spark):
 
         def store(df: DataFrame) -> DataFrame:
             name = folder.claim()
@@ -29,6 +34,19 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
             df.write.parquet(folder.child(name))
             return spark.read.schema(df.schema).parquet(folder.child(name))
 
-        at_end.callback(spark.conf.set, _CLEANUP_SETTING, spark.conf.get(_CLEANUP_SETTING))
-        spark.conf.set(_CLEANUP_SETTING, "true")
         yield store
+
+
+@contextmanager
+def _prompt_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only per session. It stays on until the last of several overlapping jobs is done."""
+    with _lock:
+        _found_values.setdefault(spark, []).append(spark.conf.get(_CLEANUP_SETTING))
+        spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(_CLEANUP_SETTING, _found_values[spark].pop())
+            if not _found_values[spark]:
+                del _found_values[spark]
