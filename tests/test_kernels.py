@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tillcast.models import spec
+from tillcast.models.kernels import trend
 from tillcast.models.kernels.boosting import BoostedTrees
 from tillcast.models.kernels.network import DenseNetwork
 from tillcast.models.kernels.posterior import Problem, maximize_posterior
@@ -202,3 +203,28 @@ def test_predictions_do_not_depend_on_the_order_of_the_new_rows(learner):
 def test_impossible_settings_are_refused(build):
     with pytest.raises(ValueError):
         build()
+
+
+def seasonal_series(n: int) -> Series:
+    random, days = np.random.default_rng(9), np.arange(float(n))
+    x = random.normal(size=n)
+    y = (500 + days.clip(max=300)) * (1 + 0.3 * np.sin(2 * np.pi * days / 365.25)) + 40 * x + random.normal(0, 60, n)
+    return Series(days, y, {"x": x})
+
+
+def test_candidates_are_fitted_from_sums_as_they_would_be_from_their_rows(monkeypatch):
+    def numbers(model: dict) -> list[float]:
+        listed = (entry[-1] for name in ("changepoints", "waves", "regressors") for entry in model[name])
+        return [model["converged"], model["k"], model["m"], model["sigma"], *listed]
+
+    modes, series = (spec.ADDITIVE, spec.MULTIPLICATIVE), seasonal_series(800)
+    specs = [spec.PROPORTIONAL.plus("x", mode=mode, prior=prior) for mode in modes for prior in (0.1, 10.0)]
+    specs += [spec.BASELINE, spec.ModelSpec(), replace(specs[0], n_changepoints=0), replace(specs[0], max_steps=2)]
+    requests = [(n, each) for n in (200, 790, 800) for each in specs]
+    with monkeypatch.context() as patch:
+        patch.delattr(trend, "maximize_posterior")
+        stacked = series.fit_each(requests)
+        assert stacked == [next(series.fit(n, [each])) for n, each in requests]
+    monkeypatch.setattr(trend, "maximize_posteriors", lambda candidates: [None] * len(candidates))
+    for found, expected in zip(stacked, series.fit_each(requests), strict=True):
+        np.testing.assert_allclose(numbers(found), numbers(expected), rtol=0, atol=1e-7)
