@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tillcast.models import spec
-from tillcast.models.kernels import trend
+from tillcast.models.kernels import boosting, trend
 from tillcast.models.kernels.boosting import BoostedTrees
 from tillcast.models.kernels.network import DenseNetwork
 from tillcast.models.kernels.posterior import Problem, maximize_posterior
@@ -228,3 +228,12 @@ def test_candidates_are_fitted_from_sums_as_they_would_be_from_their_rows(monkey
     monkeypatch.setattr(trend, "maximize_posteriors", lambda candidates: [None] * len(candidates))
     for found, expected in zip(stacked, series.fit_each(requests), strict=True):
         np.testing.assert_allclose(numbers(found), numbers(expected), rtol=0, atol=1e-7)
+
+
+def test_only_the_smaller_side_of_a_cut_is_summed_again(monkeypatch):
+    moved, move = [], boosting._Cells.move
+    monkeypatch.setattr(boosting._Cells, "move", lambda cells, rows: (moved.append(rows.tolist()), move(cells, rows)))
+    x, y = np.c_[np.arange(500.0), np.arange(500.0)], 100.0 * (np.arange(500) >= 497)
+    (ensemble,) = BoostedTrees(n_trees=1).fit([x], [y])
+    assert moved == [[497, 498, 499]]
+    assert ensemble.trees[0].feature.tolist() == [0, -1, -1] and ensemble.trees[0].threshold[0] == 496.5
