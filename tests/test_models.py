@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, frame, rows
+from tests.helpers import assert_same_rows, frame, physical_plan, rows
 from tillcast.functions.sql import derive
 from tillcast.models import spec
 from tillcast.models.fitting import fit_every_series, fit_models
@@ -205,3 +205,10 @@ def test_rivals_learn_a_bent_response_on_held_out_days(learner):
     assert (days.yhat.isna() == (days.idle.isna() | (days.shop_id == 0))).all()
     assert miss[~is_past].mean() < 1.1 * NOISE
     np.testing.assert_allclose(days.groupby("shop_id").train_mae.max(), miss[is_past].groupby(days.shop_id).mean())
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_models_of_folds_are_scored_where_they_are_fitted(history):
+    folds = Folds.lay_out(history, KEYS, FoldScheme("late", 1000, 16, 16))
+    after_fitting, _ = physical_plan(folds.score(ADDITIVE_MODEL, spec.BASELINE)).split("MapInArrow")
+    assert after_fitting.count("Exchange") == 1 and "Join" not in after_fitting and "Sort" not in after_fitting
