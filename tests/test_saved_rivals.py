@@ -22,7 +22,7 @@ from tillcast.models.rival_tables import (
     predict_by_stage,
     predict_rivals,
 )
-from tillcast.models.rivals import forecast_from_features
+from tillcast.models.rivals import forecast_from_features, stacks_by_length
 from tillcast.plans.forecasts import boosted_tree_forecast, neural_forecast
 from tillcast.plans.workflows import (
     early_stopped_tree_forecast,
@@ -157,3 +157,10 @@ def test_early_stopping_saves_fewer_trees_that_forecast_the_same_later(spark, aw
     assert stopped.n_trees.between(1, few.n_trees).all() and stopped.n_trees.min() < few.n_trees
     later = forecast_from_rivals_path(spark, awkward_dir, str(tmp_path / "trees"), [AUTUMN_ORIGIN])
     np.testing.assert_array_equal(later.orderBy("shop_id", "ds").toArrow()["yhat"], stopped.yhat)
+
+
+def test_models_are_stacked_with_others_of_their_length():
+    models = [(range(size), place) for place, size in enumerate([900, 20] * 10)]
+    stacks = list(stacks_by_length(iter(models)))
+    assert [{len(past) for past, _ in stack} for stack in stacks] == [{900}, {20}]
+    assert sorted(place for stack in stacks for _, place in stack) == list(range(20))
