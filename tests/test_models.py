@@ -212,3 +212,10 @@ def test_the_models_of_folds_are_scored_where_they_are_fitted(history):
     folds = Folds.lay_out(history, KEYS, FoldScheme("late", 1000, 16, 16))
     after_fitting, _ = physical_plan(folds.score(ADDITIVE_MODEL, spec.BASELINE)).split("MapInArrow")
     assert after_fitting.count("Exchange") == 1 and "Join" not in after_fitting and "Sort" not in after_fitting
+
+
+def test_a_further_trial_does_not_gather_the_folds_again(history):
+    folds = Folds.lay_out(history, KEYS, FoldScheme("late", 1000, 16, 16))
+    _, before_fitting = physical_plan(folds.score(ADDITIVE_MODEL)).split("MapInArrow")
+    assert "Aggregate" not in before_fitting
+    assert (folds.splits.count(), folds.tests.count()) == (5 * 9, 5 * 144)
