@@ -237,3 +237,11 @@ def test_only_the_smaller_side_of_a_cut_is_summed_again(monkeypatch):
     (ensemble,) = BoostedTrees(n_trees=1).fit([x], [y])
     assert moved == [[497, 498, 499]]
     assert ensemble.trees[0].feature.tolist() == [0, -1, -1] and ensemble.trees[0].threshold[0] == 496.5
+
+
+def test_a_grid_of_priors_sums_the_rows_of_a_fold_once(monkeypatch):
+    summed, sum_moments = [], trend.sum_moments
+    monkeypatch.setattr(trend, "sum_moments", lambda t, *rest: summed.append(len(t)) or sum_moments(t, *rest))
+    grid = [replace(spec.PROPORTIONAL, changepoint_prior=a, seasonality_prior=b) for a in (0.01, 1) for b in (0.1, 10)]
+    models = seasonal_series(800).fit_each([(n, each) for n in (784, 800) for each in grid])
+    assert summed == [784, 800] and len({model["sigma"] for model in models}) == 8
