@@ -72,3 +72,9 @@ def test_weather_is_deduplicated_by_hashing_and_reads_only_what_is_used(spark, s
 
 def test_bucket_files_are_parsed_without_a_shuffle(spark, small_dir):
     assert "Exchange" not in physical_plan(ingest.bucket_inventory(spark, small_dir))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_hours_meet_their_model_without_being_sorted(spark, small_dir):
+    first_join = re.search(r"\w+Join", physical_plan(hourly.explain_hourly_model(spark, small_dir)))
+    assert first_join.group() == "ShuffledHashJoin"

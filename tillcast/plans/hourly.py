@@ -138,6 +138,8 @@ def explain_hourly_model(
     write_snapshot(coefficients, f"{output_folder(spark, output_dir)}/hourly_coefficients")
     hours = union_tables([derive(setup.history, is_future="false"), derive(setup.future(), is_future="true")])
     cycles = [cycle.name for cycle in HOURLY.cycles]
-    explained = components(models, spread(hours, SHOP), SHOP, HOURLY_WEATHER, cycles, itemized=HOURLY_WEATHER)
+    # A shop has one model and many hours, which a merge join would sort.
+    models, hours = models.hint("shuffle_hash"), spread(hours, SHOP, tasks_per_core=3)
+    explained = components(models, hours, SHOP, HOURLY_WEATHER, cycles, itemized=HOURLY_WEATHER)
     effects = (f"{name}_effect" for name in HOURLY_WEATHER)
     return explained.selectExpr(*SHOP, "ds", "is_future", "y", "trend", *cycles, *effects, "yhat")
