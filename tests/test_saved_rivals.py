@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import date, timedelta
@@ -164,3 +165,14 @@ def test_models_are_stacked_with_others_of_their_length():
     stacks = list(stacks_by_length(iter(models)))
     assert [{len(past) for past, _ in stack} for stack in stacks] == [{900}, {20}]
     assert sorted(place for stack in stacks for _, place in stack) == list(range(20))
+
+
+@pytest.fixture(scope="module")
+def planned_trees(days):
+    splits = days.selectExpr("shop", "DATE '2022-06-21' AS origin").distinct()
+    return fit_rivals(days, splits, ["shop"], FEATURES, BoostedTrees(n_trees=4))
+
+
+def test_held_out_rows_are_gathered_with_one_tree_and_not_with_each(days, planned_trees):
+    plan = physical_plan(predict_by_stage(planned_trees, days, ["shop"], FEATURES))
+    assert re.search(r"if \(\(part_no#\d+ = 0\)\) _cases#\d+ else null", plan)
