@@ -176,3 +176,11 @@ def planned_trees(days):
 def test_held_out_rows_are_gathered_with_one_tree_and_not_with_each(days, planned_trees):
     plan = physical_plan(predict_by_stage(planned_trees, days, ["shop"], FEATURES))
     assert re.search(r"if \(\(part_no#\d+ = 0\)\) _cases#\d+ else null", plan)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_saved_trees_are_shuffled_once_and_never_sorted(spark, days, planned_trees, tmp_path):
+    planned_trees.write.parquet(str(tmp_path / "trees"))
+    plan = physical_plan(explain_trees(spark.read.parquet(str(tmp_path / "trees")), days, ["shop"], FEATURES))
+    down_to_trees = plan.split("ShuffledHashJoin")[1].split("FileScan")[0]
+    assert down_to_trees.count("Exchange") == 1 and "Sort" not in down_to_trees
