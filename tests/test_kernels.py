@@ -245,3 +245,22 @@ def test_a_grid_of_priors_sums_the_rows_of_a_fold_once(monkeypatch):
     grid = [replace(spec.PROPORTIONAL, changepoint_prior=a, seasonality_prior=b) for a in (0.01, 1) for b in (0.1, 10)]
     models = seasonal_series(800).fit_each([(n, each) for n in (784, 800) for each in grid])
     assert summed == [784, 800] and len({model["sigma"] for model in models}) == 8
+
+
+def test_ensembles_are_grown_side_by_side_up_to_a_bounded_number_of_rows(monkeypatch):
+    held, restart = [], boosting._Cells.restart
+    monkeypatch.setattr(boosting._Cells, "restart", lambda cells, rows: (held.append(len(rows)), restart(cells, rows)))
+    inputs = [np.random.default_rng(n).normal(size=(n, 2)) for n in (30000, 10000, 9000, 8000, 5)]
+    learner, targets = BoostedTrees(n_trees=1), [rows[:, 0] ** 2 for rows in inputs]
+    together = learner.fit_predict(inputs, targets)
+    assert held == [30000, 19000, 8005]
+    assert [ensemble.base for ensemble in learner.fit(inputs, targets)] == [y.mean() for y in targets]
+    for rows, y, found in zip(inputs, targets, together, strict=True):
+        np.testing.assert_array_equal(found, learner.fit_predict([rows], [y])[0])
+
+
+@pytest.mark.parametrize("n", [65534, 65536, 131070, 400000])
+def test_the_sums_of_a_very_long_series_do_not_overflow(n):
+    y = 1000.0 * (np.arange(n) % 2)
+    (found,) = BoostedTrees(n_trees=1, learning_rate=1, shrinkage=0).fit_predict([y[:, None]], [y])
+    np.testing.assert_array_equal(found, y)
