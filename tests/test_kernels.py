@@ -14,6 +14,7 @@ from tillcast.models.kernels import boosting, trend
 from tillcast.models.kernels.boosting import BoostedTrees
 from tillcast.models.kernels.network import DenseNetwork
 from tillcast.models.kernels.posterior import Problem, maximize_posterior
+from tillcast.models.kernels.stacked import _Stack
 from tillcast.models.kernels.trend import Series
 from tillcast.models.kernels.uncertainty import deviation_quantiles
 
@@ -264,3 +265,13 @@ def test_the_sums_of_a_very_long_series_do_not_overflow(n):
     y = 1000.0 * (np.arange(n) % 2)
     (found,) = BoostedTrees(n_trees=1, learning_rate=1, shrinkage=0).fit_predict([y[:, None]], [y])
     np.testing.assert_array_equal(found, y)
+
+
+def test_a_grid_of_priors_shares_its_first_derivatives_and_solves_only_for_free_changes(monkeypatch):
+    derived, solved, derivatives, solve = [], [], _Stack._derivatives, np.linalg.solve
+    monkeypatch.setattr(_Stack, "_derivatives", lambda *given: derived.append(len(given[1])) or derivatives(*given))
+    monkeypatch.setattr(np.linalg, "solve", lambda system, sides: solved.append(sides.shape) or solve(system, sides))
+    grid = [replace(spec.PROPORTIONAL, changepoint_prior=0.01, seasonality_prior=prior) for prior in (0.1, 1, 10)]
+    models = seasonal_series(800).fit_each([(n, each) for n in (784, 800) for each in grid])
+    assert derived[:2] == [2, 6] and all(model["converged"] for model in models)
+    assert max(size for _, size, n_sides in solved if n_sides == 1) < grid[0].n_changepoints

@@ -11,6 +11,7 @@ Here the weights run: changes of slope, slope, offset (together the line), multi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,8 @@ from tillcast.models.kernels.posterior import (
 
 # The squared error is a difference of large sums. Below this variance too few of its digits are left.
 _LEAST_VARIANCE = 1e-5
+# Small systems are padded to a multiple of this size, so that many can be solved in one call.
+_SIZE_STEP = 10
 
 
 class Moments(NamedTuple):
@@ -112,10 +115,13 @@ class _Stack:
 
     def __init__(self, candidates: Sequence[Candidate]):
         moments, change_priors, term_priors, max_steps = zip(*candidates)
-        n_rows, ramps, self.scaled, mixed, added = zip(*moments)
-        self.n_rows, self.ramps, self.mixed, self.added = map(np.array, (n_rows, ramps, mixed, added))
+        n_rows, ramps, self.scaled, self.mixed, added = zip(*moments)
+        self.n_rows, self.ramps, self.added = map(np.array, (n_rows, ramps, added))
+        self.designs = np.cumsum([0, *(one is not other for one, other in pairwise(moments))])
         self.change_priors, self.max_steps = np.array(change_priors), np.array(max_steps)
-        count, n_line, _, self.width = self.mixed.shape
+        count, (n_line, _, self.width) = len(moments), self.mixed[0].shape
+        if self.width == 1:
+            self.scaled, self.mixed = np.array(self.scaled), np.array(self.mixed)
         self.n_changes, self.line = n_line - 2, slice(0, n_line)
         self.scaling, self.adding = slice(n_line, n_line + self.width - 1), slice(n_line + self.width - 1, None)
         of_line = np.tile([0.0] * self.n_changes + [LINE_PRIOR**-2] * 2, (count, 1))
@@ -126,7 +132,7 @@ class _Stack:
 
     def maximize(self) -> list[Fit | None]:
         own, start = np.arange(len(self.n_rows)), np.zeros(self.precision.shape)
-        start[:, self.n_changes + 1] = self.mixed[:, -1, -1, 0] / self.n_rows
+        start[:, self.n_changes + 1] = np.array([mixed[-1, -1, 0] for mixed in self.mixed]) / self.n_rows
         points, gain, fits = self._evaluate(own, start), np.full(len(own), np.inf), [None] * len(own)
         for steps in range(self.max_steps.max() + 1):
             variance = noise_variance(points.squares, self.n_rows[own])
@@ -138,15 +144,31 @@ class _Stack:
                 break
             if not going.all():
                 own, points, gain, variance = own[going], _chosen(points, going), gain[going], variance[going]
-            points, gain = self._advance(own, points, self._steps(own, points, variance, gain), variance)
+            derivatives = self._derivatives(own, points) if steps else self._first_derivatives(own, points)
+            points, gain = self._advance(own, points, self._steps(own, points, derivatives, variance, gain), variance)
         return fits
 
     def _fit(self, weights: np.ndarray, variance: float, gain: float) -> Fit:
         parts = weights[self.n_changes : self.line.stop], weights[: self.n_changes], weights[self.line.stop :]
         return Fit(np.concatenate(parts), variance**0.5, bool(abs(gain) <= TOLERANCE))
 
-    def _mixed(self, own: np.ndarray) -> np.ndarray:
-        return self.mixed if len(own) == len(self.mixed) else self.mixed[own]
+    def _weighted(self, sums: Sequence[np.ndarray], own: np.ndarray, weights: np.ndarray, inner: int) -> np.ndarray:
+        """Weight each candidate's ``sums`` along the axis whose entries lie ``inner`` apart, and flatten the rest.
+
+        Candidates of one design read the same array, which is never copied and stays in the processor's cache. Only
+        without multiplicative terms are the sums so small that one call on copies is faster.
+        """
+        if self.width == 1:
+            return _times(sums[own].reshape(len(own), -1, weights.shape[1]), weights)
+        starts, size = np.flatnonzero(np.diff(self.designs[own], prepend=-1)).tolist(), weights.shape[1]
+        products = np.empty((len(own), sums[0].size // (size * inner), 1, inner))
+        for start, stop in pairwise([*starts, len(own)]):
+            shared, theirs = sums[own[start]].reshape(-1, size, inner), slice(start, stop)
+            if inner == 1:
+                np.matmul(shared[:, :, 0], weights[theirs, :, None], out=products[theirs, :, 0])
+            else:
+                np.matmul(weights[theirs, None, None], shared, out=products[theirs])
+        return products.reshape(len(own), -1)
 
     def _term_weights(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights of ``s`` in the seasonal factor, and of ``e`` in what the additive terms leave of ``y``."""
@@ -160,11 +182,10 @@ class _Stack:
         if last and self.width == 1:
             factored, lines = last.factored, last.lines
         else:
-            factored = np.array([self.scaled[at].dot(each) for at, each in zip(own.tolist(), factor)])
-            factored = factored.reshape(len(own), -1, self.width)
+            factored = self._weighted(self.scaled, own, factor, 1).reshape(len(own), -1, self.width)
             lines = self.ramps[own] @ _times(factored, factor).reshape(len(own), -1, 2).mT
             lines = np.where(self.earlier, lines, lines.mT)
-        targets = np.einsum("ales,ae->als", self._mixed(own), target)
+        targets = self._weighted(self.mixed, own, target, self.width).reshape(len(own), -1, self.width)
         overlap, power = np.vecdot(line, _times(targets, factor)), np.vecdot(line, _times(lines, line))
         precision, bends = self.precision[own], np.abs(line[:, :-2]).sum(axis=1) / self.change_priors[own]
         if last and self.width > 1:
@@ -175,15 +196,18 @@ class _Stack:
         squares = np.vecdot(target, _times(self.added[own], target)) - 2 * overlap + power
         return _Points(weights, squares, np.vecdot(precision, weights**2) / 2 + bends, factored, lines, targets)
 
-    def _steps(self, own: np.ndarray, points: _Points, variance: np.ndarray, gain: np.ndarray) -> np.ndarray:
-        system, descent, bend = self._derivatives(own, points)
+    def _steps(
+        self, own: np.ndarray, points: _Points, derivatives: tuple, variance: np.ndarray, gain: np.ndarray
+    ) -> np.ndarray:
+        system, descent, bend = derivatives
         ridge, cost = variance[:, None] * self.precision[own], variance / self.change_priors[own]
         diagonal = np.einsum("aii->ai", system)
         diagonal += ridge + DAMPING * (diagonal + 1)
         descent -= ridge * points.weights
         close = (gain < CLOSE_GAIN) & (self.width > 1)
         plain = system[:, self.line, self.scaling].copy()
-        _set_pair(system, self.line, self.scaling, plain - close[:, None, None] * bend)
+        if close.any():
+            _set_pair(system, self.line, self.scaling, plain - close[:, None, None] * bend)
         steps, failed = _proximal_steps(system, descent, points.weights[:, : self.n_changes], cost, close)
         if failed.any():
             system, changes = system[failed], points.weights[failed, : self.n_changes]
@@ -191,12 +215,17 @@ class _Stack:
             steps[failed], _ = _proximal_steps(system, descent[failed], changes, cost[failed], ~close[failed])
         return steps
 
+    def _first_derivatives(self, own: np.ndarray, points: _Points) -> tuple[np.ndarray, ...]:
+        """All candidates of a design start from the same weights, so the first of them stands for the others."""
+        _, firsts, places = np.unique(self.designs[own], return_index=True, return_inverse=True)
+        return tuple(part[places] for part in self._derivatives(own[firsts], _chosen(points, firsts)))
+
     def _derivatives(self, own: np.ndarray, points: _Points) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The Gauss-Newton matrix, the descent, and the second derivatives by the line and a multiplicative term."""
         (factor, target), line = self._term_weights(points.weights), points.weights[:, self.line]
-        mixed, added, (count, size) = self._mixed(own), self.added[own], points.weights.shape
+        added, (count, size) = self.added[own], points.weights.shape
         system, descent = np.empty((count, size, size)), np.empty((count, size))
-        with_added = _times(mixed.reshape(count, -1, self.width), factor).reshape(mixed.shape[:3])
+        with_added = self._weighted(self.mixed, own, factor, 1).reshape(count, self.line.stop, -1)
         system[:, self.line, self.line], system[:, self.adding, self.adding] = points.lines, added[:, :-1, :-1]
         _set_pair(system, self.line, self.adding, with_added[:, :, :-1])
         descent[:, self.line] = _times(points.targets, factor) - _times(points.lines, line)
@@ -211,9 +240,9 @@ class _Stack:
         np.einsum("aiik->aik", mix)[:] = weighted + self.earlier.T.astype(float) @ weighted
         mix = mix.reshape(count, self.line.stop, -1)
         with_scaled, squared = mix @ points.factored, _times(mix.mT, line)
-        for at, each, block in zip(own.tolist(), squared, system[:, self.scaling, self.scaling]):
-            block[:] = each.dot(self.scaled[at].reshape(len(each), -1)).reshape(self.width, -1)[1:, 1:]
-        both = (line[:, None] @ mixed.reshape(count, self.line.stop, -1)).reshape(count, -1, self.width)
+        of_scaled = self._weighted(self.scaled, own, squared, self.width**2).reshape(count, self.width, -1)
+        system[:, self.scaling, self.scaling] = of_scaled[:, 1:, 1:]
+        both = self._weighted(self.mixed, own, line, self.mixed[0][0].size).reshape(count, -1, self.width)
         _set_pair(system, self.line, self.scaling, with_scaled[:, :, 1:])
         _set_pair(system, self.adding, self.scaling, both[:, :-1, 1:])
         bend = points.targets - with_scaled
@@ -253,10 +282,8 @@ def _proximal_steps(
     own, point, signs, unchecked = np.arange(len(system)), changes.copy(), np.sign(changes), check
     for _ in range(10 * system.shape[1] if changes.size else 0):
         free, each = signs != 0, np.arange(len(own))
-        held = np.where(free[:, None] & free[:, :, None], reduced, np.eye(free.shape[1]))
-        if unchecked.any():
-            failed[own[unchecked]] |= _indefinite(held[unchecked])
-        move = np.linalg.solve(held, (free * (pull - cost[:, None] * signs))[:, :, None])[:, :, 0]
+        move, has_no_minimum = _free_moves(reduced, free * (pull - cost[:, None] * signs), free, unchecked)
+        failed[own[has_no_minimum]] = True
         reach = np.where(signs * (point + move) < 0, -point / move, np.inf)
         first = reach.argmin(axis=1)
         crossed = reach[each, first] < np.inf
@@ -280,6 +307,28 @@ def _proximal_steps(
     return np.hstack([moves, solved[:, :, -1] - _times(solved[:, :, :-1], moves)]), failed
 
 
+def _free_moves(
+    systems: np.ndarray, pull: np.ndarray, free: np.ndarray, check: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solve each system for its ``free`` changes alone, and tell which of those to ``check`` have no minimum.
+
+    Most changes are held at 0. A system is padded by its own number of free ones, so no digit depends on the others.
+    """
+    moves, failed, width = np.zeros(pull.shape), np.zeros(len(pull), bool), pull.shape[1]
+    order, counts = np.argsort(~free, axis=1, kind="stable"), free.sum(axis=1)
+    sizes = np.minimum(-(-counts // _SIZE_STEP) * _SIZE_STEP, width)
+    for size in set(sizes.tolist()) - {0}:
+        (own,) = (sizes == size).nonzero()
+        columns, used = order[own, :size], np.arange(size) < counts[own, None]
+        rows = columns + width * own[:, None]
+        entries = systems.take(width * rows[:, :, None] + columns[:, None])
+        held = np.where(used[:, None] & used[:, :, None], entries, np.eye(size))
+        if (checked := check[own]).any():
+            failed[own[checked]] = _indefinite(held[checked])
+        moves.put(rows, np.linalg.solve(held, pull.take(rows)[:, :, None]))
+    return moves, failed
+
+
 def _indefinite(matrices: np.ndarray) -> np.ndarray:
     if is_positive_definite(matrices):
         return np.zeros(len(matrices), bool)

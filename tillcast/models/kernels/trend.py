@@ -15,7 +15,7 @@ from tillcast.models.spec import LOGISTIC, MULTIPLICATIVE, Cycle, ModelSpec
 
 _EPOCH = datetime(1970, 1, 1)
 # Fits wait for others of their shape until there are this many, which bounds the moments in memory.
-_STACK_SIZE = 64
+_STACK_SIZE = 128
 
 
 class _Block(NamedTuple):
