@@ -275,3 +275,12 @@ def test_a_grid_of_priors_shares_its_first_derivatives_and_solves_only_for_free_
     models = seasonal_series(800).fit_each([(n, each) for n in (784, 800) for each in grid])
     assert derived[:2] == [2, 6] and all(model["converged"] for model in models)
     assert max(size for _, size, n_sides in solved if n_sides == 1) < grid[0].n_changepoints
+
+
+def test_training_steps_write_their_products_into_the_same_arrays(monkeypatch):
+    written, matmul = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda *factors, out: written.append(out) or matmul(*factors, out=out))
+    x = np.random.default_rng(10).normal(size=(70, 11))
+    DenseNetwork(activations=("relu", "relu"), loss="squared", epochs=4).fit([x], [x[:, 0]])
+    of_first_layer = [product for product in written if product.shape == (1, 32, 64)]
+    assert len(of_first_layer) == 2 * 4 * 3 and len({product.ctypes.data for product in of_first_layer}) == 2

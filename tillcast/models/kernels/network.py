@@ -82,17 +82,17 @@ class DenseNetwork:
         schedule = self._schedule([len(table) for table in tables])
         used = schedule[..., None] >= 0
         sizes, alive = used.sum(axis=2, keepdims=True, dtype=np.float32), used[:, :, 0, 0].sum(axis=1).tolist()
+        shares = used * ((1 if self.loss == "absolute" else 2) / sizes.clip(1))
         for running, steps in groupby(range(len(schedule)), alive.__getitem__):
-            gradient, mean, square = state[:, :running]
-            layers, slopes = self._layers(weights[:running], n_inputs), self._layers(gradient, n_inputs)
+            own, (gradient, mean, square) = weights[:running], state[:, :running]
+            space = _Workspace(self, self._layers(own, n_inputs), self._layers(gradient, n_inputs))
             for step in steps:
-                rows = pool.take(schedule[step, :running], axis=0)
-                signals = self._forward(layers, rows[:, :, :-1])
-                miss = signals[-1] - rows[:, :, -1:]
-                share = used[step, :running] / sizes[step, :running]
-                error = share * (np.sign(miss) if self.loss == "absolute" else 2 * miss)
-                self._backward(layers, signals, error, slopes)
-                weights[:running] -= _adam_step(gradient, mean, square, step + 1, self.learning_rate)
+                error = space.misses(pool, schedule[step, :running])
+                if self.loss == "absolute":
+                    np.sign(error, out=error)
+                error *= shares[step, :running]
+                space.propagate()
+                own -= _adam_step(gradient, mean, square, step + 1, self.learning_rate)
         return weights
 
     def _schedule(self, sizes: list[int]) -> np.ndarray:
@@ -122,24 +122,46 @@ class DenseNetwork:
             start += (fan_in + 1) * fan_out
         return layers
 
-    def _forward(self, layers: list, rows: np.ndarray) -> list[np.ndarray]:
-        signals = [rows]
-        for (matrix, bias), activation in zip(layers, (*self.activations, "linear")):
-            signals.append(_layer_output(signals[-1], activation, matrix, bias))
-        return signals
-
-    def _backward(self, layers: list, signals: list[np.ndarray], error: np.ndarray, slopes: list) -> None:
-        ones = np.ones((1, self.batch_size), np.float32)
-        for depth in reversed(range(len(layers))):
-            np.matmul(signals[depth].mT, error, out=slopes[depth][0])
-            np.matmul(ones, error, out=slopes[depth][1])
-            if depth:
-                backwards = layers[depth][0].mT
-                error = error * backwards if error.shape[2] == 1 else error @ backwards
-                if self.activations[depth - 1] == "tanh":
-                    error *= 1 - signals[depth] ** 2
-                elif self.activations[depth - 1] == "relu":
-                    error *= signals[depth] > 0
+
+class _Workspace:
+    """The arrays and views that a training step of a stack needs. They are laid out once and serve all its steps."""
+
+    def __init__(self, settings: DenseNetwork, layers: list, slopes: list):
+        count, n_inputs, _ = layers[0][0].shape
+        self.rows = np.empty((count, settings.batch_size, n_inputs + 1), np.float32)
+        self.ones, self.targets = np.ones((1, settings.batch_size), np.float32), self.rows[:, :, -1:]
+        self.forward, self.backward, source, blame = [], [], self.rows[:, :, :-1], None
+        for (matrix, bias), slope, activation in zip(layers, slopes, (*settings.activations, "linear")):
+            # NumPy takes the maximum with an array of zeros much faster than with a single zero.
+            signal, error, zeros = np.zeros((3, count, settings.batch_size, matrix.shape[2]), np.float32)
+            self.forward.append((activation, source, matrix, bias, zeros, signal))
+            self.backward.insert(0, (activation, signal, error, source.mT, *slope, matrix.mT, blame))
+            source, blame = signal, error
+        self.outputs, self.errors = source, blame
+
+    def misses(self, pool: np.ndarray, batches: np.ndarray) -> np.ndarray:
+        """Each network's outputs less the targets, for its batch of rows in the ``pool``."""
+        pool.take(batches, axis=0, out=self.rows, mode="wrap")
+        for activation, source, matrix, bias, zeros, signal in self.forward:
+            np.matmul(source, matrix, out=signal)
+            signal += bias
+            if activation == "tanh":
+                np.tanh(signal, out=signal)
+            elif activation == "relu":
+                np.maximum(signal, zeros, out=signal)
+        return np.subtract(self.outputs, self.targets, out=self.errors)
+
+    def propagate(self) -> None:
+        """Fill the gradient, once the ``misses`` have been overwritten with the loss's derivatives by them."""
+        for activation, signal, error, sources, of_matrix, of_bias, backwards, blame in self.backward:
+            if activation == "tanh":
+                error *= np.subtract(1, np.square(signal, out=signal), out=signal)
+            elif activation == "relu":
+                error *= signal > 0
+            np.matmul(sources, error, out=of_matrix)
+            np.matmul(self.ones, error, out=of_bias)
+            if blame is not None:
+                (np.multiply if error.shape[2] == 1 else np.matmul)(error, backwards, out=blame)
 
 
 def _adam_step(gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, step: int, rate: float) -> np.ndarray:
