@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import arrow_table, frame, physical_plan, rows
+from tillcast.plans.storage import refresh_sales_table
 from tillcast.sources import mirror
 from tillcast.sources.warehouse import Layout, read_table, replace_partitions, write_table
 
@@ -88,3 +89,12 @@ def test_tables_bucketed_by_shop_join_and_group_without_a_shuffle(spark, tmp_pat
     assert rows(totals.sum("item_price")) == [(shop, shop + 1) for shop in range(15)]
     with pytest.raises(ValueError, match="no location"):
         replace_partitions(lines, "register")
+
+
+def test_monthly_totals_are_not_read_by_one_task_per_bucket(spark, tmp_path):
+    source = Source(spark, tmp_path)
+    source.deliver("a.parquet", (JANUARY, 100), (JANUARY, 100), (FEBRUARY, 50))
+    totals = refresh_sales_table(spark, str(source.folder), source.mirror.table)
+    assert "Bucketed: false" in physical_plan(totals)
+    assert totals.columns == ["shop_id", "month_start", "revenue", "n_lines", "loaded_in_run"]
+    assert rows(totals) == [(1, JANUARY, 2.0, 2, 1), (1, FEBRUARY, 0.5, 1, 1)]

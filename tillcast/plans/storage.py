@@ -80,7 +80,10 @@ def refresh_sales_table(
     mirror.create(location or spark.conf.get("spark.sql.warehouse.dir"), *SHOP, n_buckets)
     mirror.refresh()
     totals = {"revenue": to_euros(sum_or_zero("item_price")), "n_lines": "count(*)"}
-    return aggregate(read_table(spark, table), [*SHOP, MONTH], **totals, loaded_in_run="max(loaded_in_run)")
+    # Grouped by the bare shop, a task would read a whole bucket, however large. A struct lets Spark split by size.
+    keyed = derive(read_table(spark, table), _key=f"struct({', '.join(SHOP)}, {MONTH})")
+    summed = aggregate(keyed, ["_key"], **totals, loaded_in_run="max(loaded_in_run)")
+    return summed.select("_key.*", *totals, "loaded_in_run")
 
 
 def merge_late_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
