@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tillcast.models import spec
-from tillcast.models.kernels import boosting, trend
+from tillcast.models.kernels import boosting, trend, uncertainty
 from tillcast.models.kernels.boosting import BoostedTrees
 from tillcast.models.kernels.network import DenseNetwork
 from tillcast.models.kernels.posterior import Problem, maximize_posterior
@@ -284,3 +284,20 @@ def test_training_steps_write_their_products_into_the_same_arrays(monkeypatch):
     DenseNetwork(activations=("relu", "relu"), loss="squared", epochs=4).fit([x], [x[:, 0]])
     of_first_layer = [product for product in written if product.shape == (1, 32, 64)]
     assert len(of_first_layer) == 2 * 4 * 3 and len({product.ctypes.data for product in of_first_layer}) == 2
+
+
+def test_intervals_come_from_few_draws_and_equal_those_from_all(monkeypatch):
+    random, sorted_sizes, sort = np.random.default_rng(11), [], np.sort
+    changes, drift = random.choice([0, 0.1, 0.5, 30], 4000), random.uniform(0, 1e-3, 4000)
+    line, height = random.choice([np.nan, -1, 2], 4000), random.uniform(-500, 2000, 4000)
+    noise = random.uniform(100, 300, 4000)
+    odd_noise = np.r_[0, np.nan, noise[2:]]
+    cases = [(changes, own, line, height, scale) for own in (drift, 1e4 * drift) for scale in (noise, odd_noise)]
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "sort", lambda draws: sorted_sizes.append(draws.size) or sort(draws))
+        deviation_quantiles(*cases[0], 0.8, 0)
+    assert sum(sorted_sizes) < 50 * len(changes)
+    found = [deviation_quantiles(*case, width, 0) for case in cases for width in (0.001, 0.8, 0.999)]
+    monkeypatch.setattr(uncertainty, "_contenders", lambda *given: (slice(None), given[-1]))
+    expected = [deviation_quantiles(*case, width, 0) for case in cases for width in (0.001, 0.8, 0.999)]
+    np.testing.assert_array_equal(found, expected)

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tests.helpers import physical_plan
+from tests.helpers import frame, physical_plan, rows
+from tillcast.operators.metrics import mean_over_horizons, smoothed_horizon_metrics
 from tillcast.plans import estimates, exploration, features, frames, hourly, imported, ingest, revenue, weather
 from tillcast.settings import SUMMER_ORIGIN
 
@@ -78,3 +79,12 @@ def test_bucket_files_are_parsed_without_a_shuffle(spark, small_dir):
 def test_hours_meet_their_model_without_being_sorted(spark, small_dir):
     first_join = re.search(r"\w+Join", physical_plan(hourly.explain_hourly_model(spark, small_dir)))
     assert first_join.group() == "ShuffledHashJoin"
+
+
+def test_errors_are_summed_per_horizon_before_any_shuffle():
+    columns = "shop_id bigint, horizon int, y_true double, yhat_lower double, yhat double, yhat_upper double"
+    tested = frame(columns, [(1, horizon, 8.0, 0.0, 8.0 + horizon, 20.0) for horizon in (1, 3) for _ in range(10)])
+    summary = mean_over_horizons(smoothed_horizon_metrics(tested, ["shop_id"]), ["shop_id"])
+    first_stage = physical_plan(summary).split("Exchange")[-1]
+    assert "partial_sum" in first_stage and "collect_list" not in first_stage
+    assert rows(summary) == [(1, 2, 2.0, 0.25)]

@@ -7,7 +7,7 @@ from statistics import NormalDist
 import numpy as np
 
 _DRAWS = 1000
-_ROWS_AT_ONCE = 64
+_ROWS_AT_ONCE = 256
 # Expected numbers of changes are matched to a geometric grid. Above it their sum is normal, below it none occur.
 _LEVELS_PER_DOUBLING = 8
 _FEWEST_CHANGES, _MOST_CHANGES = 2.0**-12, 2.0**7
@@ -30,20 +30,41 @@ def deviation_quantiles(
     """
     unit_noise = np.array([NormalDist().inv_cdf((draw + 0.5) / _DRAWS) for draw in range(_DRAWS)])
     tail = max(round(_DRAWS * (1 - width) / 2), 1)
+    ranks = np.array([tail - 1, _DRAWS - tail, tail, _DRAWS - tail - 1])
+    with np.errstate(all="ignore"):
+        leverage = height * drift / np.maximum(noise, 0)
     doublings = np.log2(np.clip(changes, _FEWEST_CHANGES, _MOST_CHANGES) / _FEWEST_CHANGES)
     levels = np.rint(_LEVELS_PER_DOUBLING * doublings)
     quantiles = np.full((len(changes), 2), np.nan)
     for level in np.unique(levels[~np.isnan(levels)]):
         unit_drift, members = _unit_drift(int(level), seed), np.flatnonzero(levels == level)
         for rows in np.array_split(members, 1 + len(members) // _ROWS_AT_ONCE):
-            shift, start = drift[rows, None] * unit_drift, line[rows, None]
+            near, places = _contenders(unit_drift, unit_noise, leverage[rows], ranks)
+            shift, start = drift[rows, None] * unit_drift[near], line[rows, None]
             curved = ~np.isnan(line[rows])
             shift[curved] = (np.tanh((start[curved] + shift[curved]) / 2) - np.tanh(start[curved] / 2)) / 2
-            draws = np.sort(height[rows, None] * shift + noise[rows, None] * unit_noise)
-            quantiles[rows] = (draws[:, [tail - 1, -tail]] + draws[:, [tail, -tail - 1]]) / 2
+            draws = np.sort(height[rows, None] * shift + noise[rows, None] * unit_noise[near])
+            quantiles[rows] = (draws[:, places[:2]] + draws[:, places[2:]]) / 2
     return quantiles
 
 
+def _contenders(
+    unit_drift: np.ndarray, unit_noise: np.ndarray, leverage: np.ndarray, ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The draws that can take one of the ``ranks`` in any of some rows, and the places of those ranks among them.
+
+    In units of a row's noise, a draw lies from its own noise to that plus ``leverage`` times its drift, since the
+    logistic curve only shortens a shift. The sorted ends of these ranges enclose the value of each rank.
+    """
+    if not np.isfinite(leverage).all():
+        return np.ones(_DRAWS, bool), ranks
+    ends = unit_noise + np.outer([leverage.min(initial=0), leverage.max(initial=0)], unit_drift)
+    least, most = np.minimum(*ends), np.maximum(*ends)
+    below, above = most < np.sort(least)[ranks, None], least > np.sort(most)[ranks, None]
+    far = (below | above).all(axis=0)
+    return ~far, ranks - (below & far).sum(axis=1)
+
+
 def _unit_drift(level: int, seed: int) -> np.ndarray:
     """Draws, with deviation 1, of a sum of Laplace changes that have each acted for a uniform share of the time.
 

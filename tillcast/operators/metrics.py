@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillcast.functions.numeric import error_columns
-from tillcast.functions.sql import ROWS_SO_FAR, aggregate, derive, literal, over
+from tillcast.functions.sql import ROWS_SO_FAR, aggregate, derive, literal, over, quoted
 from tillcast.operators.ranking import flag_best
 
 _COVERED = "if(y_true BETWEEN yhat_lower AND yhat_upper, 1D, 0D)"
@@ -73,32 +73,48 @@ def smoothed_horizon_metrics(forecast: DataFrame, keys: Sequence[str], share: fl
     The shortest one reached counts in part, and whole for the median. Horizons with too few rows behind them have no
     result, so a share of 1 gives one overall row. A missing interval counts as not covering.
 
-    Each row is sent to the few windows that hold it, and weighted there.
+    Rows are summed per horizon first. Only those sums are sent to the few windows that hold them, and weighted there.
     """
-    ranked = derive(
+    averaged = {
+        "mse": "error * error",
+        "mae": "abs_error",
+        "mape": "abs_pct_error / 100",
+        "smape": "try_divide(2 * abs_error, abs(y_true) + abs(yhat))",
+        "coverage": _COVERED,
+    }
+    by_horizon = aggregate(
         with_errors(forecast).where("error IS NOT NULL"),
-        _size=f"greatest(bigint(count(*) {over(keys)} * {share}BD), 1)",
-        _start=f"rank() {over(keys, 'horizon')} - 1",
-        _end=f"count(*) {over(keys, 'horizon')}",
+        [*keys, "horizon"],
+        _rows="count(*)",
+        _fractions=f"collect_list({averaged['mape']})",
+        **{f"_sum_{name}": f"sum({value})" for name, value in averaged.items()},
+        **{f"_count_{name}": f"count({value})" for name, value in averaged.items()},
+    )
+    ranked = derive(
+        by_horizon,
+        _size=f"greatest(bigint(sum(_rows) {over(keys)} * {share}BD), 1)",
+        _end=f"sum(_rows) {over(keys, 'horizon')}",
     )
     listed = derive(ranked, _windows=f"collect_set(struct(horizon, _end AS ends_at)) {over(keys)}")
     holding = "filter(_windows, w -> w.ends_at >= greatest(_end, _size) AND w.ends_at - _size < _end)"
     sent = derive(listed, _window=f"explode({holding})")
 
-    def mean(value: str) -> str:
-        return f"sum(_weight * {value}) / sum(if({value} IS NULL, NULL, _weight))"
+    def mean(name: str) -> str:
+        return f"try_divide(sum(_weight * _sum_{name}), sum(_weight * _count_{name}))"
 
-    return aggregate(
-        derive(sent, _weight="(_end - greatest(_start, _window.ends_at - _size)) / (_end - _start)"),
+    smoothed = aggregate(
+        derive(sent, _weight="least(_rows, _end - _window.ends_at + _size) / _rows"),
         [*keys, "_window.horizon AS horizon"],
-        mse=mean("error * error"),
-        rmse=f"sqrt({mean('error * error')})",
-        mae=mean("abs_error"),
-        mape=mean("abs_pct_error / 100"),
-        mdape="median(abs_pct_error / 100)",
-        smape=mean("try_divide(2 * abs_error, abs(y_true) + abs(yhat))"),
-        coverage=mean(_COVERED),
+        mse=mean("mse"),
+        rmse=f"sqrt({mean('mse')})",
+        mae=mean("mae"),
+        mape=mean("mape"),
+        mdape="sort_array(flatten(collect_list(_fractions)))",
+        smape=mean("smape"),
+        coverage=mean("coverage"),
     )
+    lower, upper = (f"double(get(mdape, int((size(mdape) - {back}) div 2)))" for back in (1, 0))
+    return derive(smoothed, mdape=f"({lower} + {upper}) / 2").selectExpr(*map(quoted, smoothed.columns))
 
 
 def mean_over_horizons(by_horizon: DataFrame, keys: Sequence[str]) -> DataFrame:
